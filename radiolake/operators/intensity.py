@@ -124,26 +124,32 @@ def cohort_summary(pooled: DataFrame, percentiles: Sequence[int] = (25, 50, 75))
     return cohort_mode(levels, F.max("mean").alias("mean"), F.sqrt(variance).alias("std"), *quantiles)
 
 
-def cohort_distances(pooled: DataFrame, cohorts: Sequence[str], mask: tuple[int, int] = TISSUE_MASK) -> DataFrame:
+def cohort_distances(
+    pooled: DataFrame, cohorts: Sequence[str], mask: tuple[int, int] = TISSUE_MASK
+) -> DataFrame:
     """Kolmogorov-Smirnov and earth mover's distances between the named cohorts' levels."""
-    names = sorted(cohorts)
+    steps = _cumulative(pooled.where((F.col("n") > 0) & F.col("cohort").isin(list(cohorts))))
     next_level = F.lead("level", 1, mask[1]).over(Window.partitionBy("cohort").orderBy("level"))
-    steps = _cumulative(pooled.where(F.col("n") > 0)).withColumn("next_level", next_level)
-    every_level = steps.select(
-        "cohort",
-        (F.col("up_to") / F.col("total")).alias("share"),
-        F.explode(F.sequence("level", F.col("next_level") - 1)).alias("level"),
-    )
-    shares = every_level.groupBy("level").agg(
-        F.map_from_entries(F.collect_list(F.struct("cohort", "share"))).alias("shares")
-    )
-    pairs = shares.withColumn("pair", F.explode(F.lit([list(pair) for pair in combinations(names, 2)])))
+    run = F.array_repeat(F.col("up_to") / F.col("total"), next_level - F.col("level"))
+    # One share per level of the mask: 0 below the darkest level, then ever higher runs.
+    below_darkest = F.array_repeat(F.lit(0.0), F.min("level") - mask[0] - 1)
+    shares = F.concat(below_darkest, F.flatten(F.sort_array(F.collect_list("run"))))
+    per_cohort = steps.withColumn("run", run).groupBy("cohort").agg(shares.alias("shares"))
+    by_name = F.map_from_entries(F.collect_list(F.struct("cohort", "shares")))
+
+    pairs = F.explode(F.lit([list(pair) for pair in combinations(sorted(cohorts), 2)]))
     first, second = F.get("pair", 0), F.get("pair", 1)
-    gap = F.abs(F.try_element_at("shares", first) - F.try_element_at("shares", second))
-    return (
-        pairs.where(gap.isNotNull())
-        .groupBy(first.alias("cohort_a"), second.alias("cohort_b"))
-        .agg(F.max(gap).alias("max_gap"), F.sum(gap).alias("mover_distance"))
+    gaps = F.zip_with(
+        F.try_element_at("shares", first),
+        F.try_element_at("shares", second),
+        lambda left, right: F.abs(left - right),
+    )
+    compared = per_cohort.agg(by_name.alias("shares")).withColumn("pair", pairs)
+    return compared.where(gaps.isNotNull()).select(
+        first.alias("cohort_a"),
+        second.alias("cohort_b"),
+        F.array_max(gaps).alias("max_gap"),
+        F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap).alias("mover_distance"),
     )
 
 

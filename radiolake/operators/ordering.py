@@ -17,7 +17,7 @@ from radiolake.session import task_count
 
 MIN_SLICE_ROWS = 20_000
 MAX_SLICES = 8_192
-_SAMPLED_ROWS_PER_SLICE = 50
+SAMPLED_ROWS_PER_SLICE = 50
 
 
 class Running(NamedTuple):
@@ -54,10 +54,10 @@ def slice_large_groups(rows: DataFrame, by: Sequence[str], order: str) -> Column
         return None
 
     is_large = group.isin(list(large))
-    wanted = min(4 * tasks, MAX_SLICES) * _SAMPLED_ROWS_PER_SLICE
+    wanted = min(4 * tasks, MAX_SLICES) * SAMPLED_ROWS_PER_SLICE
     sample = rows.where(is_large).select(order).sample(min(1.0, wanted / sum(large.values())), 0)
     values = sorted(value for (value,) in sample.collect())
-    cuts = sorted(set(values[_SAMPLED_ROWS_PER_SLICE::_SAMPLED_ROWS_PER_SLICE]))
+    cuts = sorted(set(values[SAMPLED_ROWS_PER_SLICE::SAMPLED_ROWS_PER_SLICE]))
     return F.when(is_large, _cuts_at_or_below(F.col(order), cuts))
 
 

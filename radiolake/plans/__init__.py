@@ -5,10 +5,13 @@ Each takes ``(spark, archive_dir)`` and returns a DataFrame. Those that store ta
 file beside a module states in DuckDB's SQL what the query of the same name returns.
 """
 
+from collections.abc import Callable
 from importlib import resources
 
 
-def sql_definition(query) -> str:
+def sql_definition(query: Callable) -> str:
     """The DuckDB statement, over views named like the archive's tables, that defines ``query``."""
+    shared = resources.files(__name__).joinpath("populations.sql").read_text()
     package = query.__module__.rpartition(".")[0]
-    return resources.files(package).joinpath(f"{query.__name__}.sql").read_text(encoding="utf-8")
+    own = resources.files(package).joinpath(f"{query.__name__}.sql").read_text()
+    return f"{shared}SELECT * FROM (\n{own})"

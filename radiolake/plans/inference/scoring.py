@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from radiolake.functions.metrics import apply_threshold
 from radiolake.operators import scoring, transforms
 from radiolake.operators.scoring import SharedLayers
+from radiolake.plans.inference.models import scoring_model
 from radiolake.plans.populations import labelled_images
 from radiolake.protocol import SCREENING_THRESHOLD, VALIDATION_THRESHOLD
 from radiolake.sources.archive import Archive
-from radiolake.sources.locations import Location, output_folder
-from radiolake.sources.models import Model, backbone_of, load_model, read_layers
+from radiolake.sources.locations import output_folder
+from radiolake.sources.models import backbone_of
 from radiolake.sources.rasters import sound_rasters
 from radiolake.sources.scans import measure_image_files
 from radiolake.sources.tables import write_results
@@ -24,7 +25,7 @@ def extract_features(
 ) -> DataFrame:
     """The backbone's output for every 8-bit raster, written once as ``features`` for later fits."""
     archive = Archive(spark, archive_dir)
-    backbone = SharedLayers(spark, backbone_of(image_model(archive, model_dir).layers))
+    backbone = SharedLayers(spark, backbone_of(scoring_model(spark, archive_dir, model_dir).layers))
     features = scoring.extract_features(_eight_bit(archive), backbone, transforms.validation_input())
     return write_results(features, output_folder(spark, output_dir, "extract_features") / "features")
 
@@ -34,7 +35,7 @@ def score_images(
 ) -> DataFrame:
     """Score and decide every study's PNG file, null if it has no readable one. Writes ``scores``."""
     archive = Archive(spark, archive_dir)
-    model = image_model(archive, model_dir)
+    model = scoring_model(spark, archive_dir, model_dir)
     network, prepare = SharedLayers(spark, model.layers), transforms.PREPARATIONS[model.preparation]
     scored = measure_image_files(
         labelled_images(archive),
@@ -54,7 +55,7 @@ def preprocessing_mismatch(
     archive = Archive(spark, archive_dir)
     scored = scoring.score_images(
         _eight_bit(archive),
-        SharedLayers(spark, image_model(archive, model_dir).layers),
+        SharedLayers(spark, scoring_model(spark, archive_dir, model_dir).layers),
         training_score=transforms.validation_input(),
         screening_score=transforms.screening_input(),
     )
@@ -63,20 +64,5 @@ def preprocessing_mismatch(
     return scored.withColumn("verdict_differs", in_training != in_screening)
 
 
-def image_model(
-    archive: Archive,
-    model_dir: str | None,
-    preparation: str = "rescale",
-    threshold: float = VALIDATION_THRESHOLD,
-) -> Model:
-    """A saved model with its own settings, or else the archive's network with the given ones."""
-    if model_dir is None:
-        return Model(read_layers(archive.location("model_layers")), preparation, threshold)
-    model = load_model(Location(archive.spark, str(model_dir)))
-    if model.preparation not in transforms.PREPARATIONS:
-        raise ValueError(f"the model in {model_dir} takes {model.preparation}, not images")
-    return model
-
-
 def _eight_bit(archive: Archive) -> DataFrame:
     return sound_rasters(archive.read_spread("rasters")).where(F.col("dtype") == "uint8")

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from radiolake.functions.metrics import is_probability, verdict
 from radiolake.operators.eligibility import check_eligibility
 from radiolake.operators.screening import Screener, set_aside
-from radiolake.plans.inference.scoring import image_model
+from radiolake.plans.inference.models import screening_model
 from radiolake.protocol import SCREENING_THRESHOLD
 from radiolake.sources.archive import Archive
 from radiolake.sources.dicom import TAG_COLUMNS, current_results, parse_dicom
 from radiolake.sources.incremental import upsert_table
 from radiolake.sources.locations import output_folder
-from radiolake.sources.models import Model
 from radiolake.sources.tables import write_results
 
 # Published verdicts are partitioned by run_id modulo this, so a reader of one run skips the rest.
@@ -35,7 +34,7 @@ def screen_dicom(
     archive = Archive(spark, archive_dir)
     archive.check("dicom_files")
     output = output_folder(spark, output_dir, "screen_dicom")
-    screener = Screener(spark, screening_model(archive, model_dir))
+    screener = Screener(spark, screening_model(spark, archive_dir, model_dir))
     screened = current_results(screener.screen(archive.read_spread("dicom_files")))
     verdicts = write_results(screened, output / "verdicts")
     write_results(set_aside(verdicts), output / "set_aside")
@@ -66,8 +65,3 @@ def publish_verdicts(
     )
     table.commit(verdicts)
     return table.read().drop("run_bucket")
-
-
-def screening_model(archive: Archive, model_dir: str | None = None) -> Model:
-    """A saved model as it was trained, or else the archive's network on standardised images."""
-    return image_model(archive, model_dir, "standardize", SCREENING_THRESHOLD)

@@ -43,6 +43,10 @@ SCHEMAS = {
 }
 
 
+def declared_columns(table: str) -> list[str]:
+    return StructType.fromDDL(SCHEMAS[table]).names
+
+
 class Archive:
     """Reads the tables of one archive folder with their declared schemas."""
 
@@ -68,6 +72,5 @@ class Archive:
         """Fail if a stored table lacks a declared column, which would otherwise read as null."""
         for table in tables:
             stored = self.spark.read.parquet(self.location(table).path).columns
-            expected = StructType.fromDDL(SCHEMAS[table]).names
-            if missing := [name for name in expected if name not in stored]:
+            if missing := [name for name in declared_columns(table) if name not in stored]:
                 raise ValueError(f"table {table} lacks the columns {', '.join(missing)}")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiolake.functions.ages import parse_age
+from radiolake.functions.metrics import is_finite
 
 # The declared schema of a line. The sample layout has its age as text, and the full layout ends
 # in one more field, which is dropped.
@@ -41,35 +42,45 @@ _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
 
 
 def parse_exports(files: DataFrame) -> DataFrame:
-    """One row per data line of each file: ``line_no``, ``line``, ``status`` and the study fields.
+    """``parse_lines`` for the data lines in each file's ``content``, numbered by ``line_no``."""
+    return parse_lines(_data_lines(files)).drop("age_text")
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add ``status``, the study fields and the ``age_text`` to rows of ``(layout, line)``.
 
     ``status`` is the first that applies of ``field_count``, ``no_image`` and ``bad_number``, else
-    ``ok``. The fields are null unless it is ``ok``. Other columns of ``files`` are kept.
+    ``ok``. The fields are null unless it is ``ok``. Spark's own CSV reader can't draw these lines:
+    it repairs stray quotes, and judges a line only by the columns that a query selects.
     """
-    lines = _data_lines(files)
-    text = {name: F.nullif(F.get("_fields", place), F.lit("")) for place, name in enumerate(STUDY_FIELDS)}
-    raw = lines.withColumn("_fields", _fields(F.col("line"))).withColumns(text)
+    texts = {
+        name: F.nullif(F.get("_fields", place), F.lit("")) for place, name in enumerate(STUDY_FIELDS)
+    }
+    numbers = {name: kind for name, kind in STUDY_FIELDS.items() if kind in NUMBER_FORMATS}
+    raw = (
+        lines.withColumn("_fields", _fields(F.col("line")))
+        .withColumns(texts)
+        .withColumns({f"_{name}": _number(F.col(name), kind) for name, kind in numbers.items()})
+    )
 
     is_sample = F.col("layout") == SAMPLE
-    typed = {name: _typed(F.col(name), kind) for name, kind in STUDY_FIELDS.items()}
-    malformed = {
-        name: F.col(name).isNotNull() & typed[name].isNull()
-        for name, kind in STUDY_FIELDS.items()
-        if kind in NUMBER_FORMATS
-    }
-    typed["age"] = F.when(is_sample, parse_age("age")).otherwise(typed["age"])
+    values = {name: F.col(f"_{name}" if name in numbers else name) for name in STUDY_FIELDS}
+    values["age"] = F.when(is_sample, parse_age("age")).otherwise(values["age"])
+    values["age_text"] = F.col("age")
+    malformed = {name: F.isnotnull(name) & F.isnull(f"_{name}") for name in numbers}
     malformed["age"] &= ~is_sample
 
-    expected = F.when(is_sample, FIELD_COUNTS[SAMPLE]).when(F.col("layout") == FULL, FIELD_COUNTS[FULL])
+    expected = F.when(is_sample, FIELD_COUNTS[SAMPLE])
+    expected = expected.when(F.col("layout") == FULL, FIELD_COUNTS[FULL])
     status = (
         F.when(~F.size("_fields").eqNullSafe(expected), "field_count")
-        .when(F.col("image_id").isNull(), "no_image")
+        .when(F.isnull("image_id"), "no_image")
         .when(F.greatest(*malformed.values()), "bad_number")
         .otherwise(OK)
     )
     is_ok = F.col("status") == OK
-    values = [F.when(is_ok, value).alias(name) for name, value in typed.items()]
-    return raw.withColumn("status", status).select(*lines.columns, "status", *values)
+    kept = [F.when(is_ok, value).alias(name) for name, value in values.items()]
+    return raw.withColumn("status", status).select(*lines.columns, "status", *kept)
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
@@ -106,12 +117,8 @@ def _fields(line: Column) -> Column:
     )
 
 
-def _typed(text: Column, kind: str) -> Column:
-    """The value of a field, or null if it is misspelt or beyond its type."""
-    if kind not in NUMBER_FORMATS:
-        return text
+def _number(text: Column, kind: str) -> Column:
+    """The value of a numeric field, or null if it is misspelt or beyond its type."""
     value = text.try_cast(kind)
     is_valid = text.rlike(NUMBER_FORMATS[kind])
-    if kind == "double":
-        is_valid &= F.abs(value) < float("inf")
-    return F.when(is_valid, value)
+    return F.when(is_valid & is_finite(value) if kind == "double" else is_valid, value)

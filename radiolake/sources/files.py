@@ -4,26 +4,25 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from radiolake.kernels import dicom
-from radiolake.sources.archive import SCHEMAS
+from radiolake.sources import exports
 from radiolake.sources.dicom import DicomReader, parse_dicom
 from radiolake.sources.locations import Location
 from radiolake.sources.scans import decode_png, select_scans
 
+# Both layouts' headers start with this name, perhaps quoted or after a byte-order mark.
+HEADER_LINE = r'\A\uFEFF?"?Image Index"?,'
 
-def read_studies(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files in the full layout, of any size; their nameless last column is dropped.
 
-    ``bad_line`` holds the text of a line that doesn't fit the schema, and is null otherwise.
-    """
-    return _read_csv(spark, path, f"{SCHEMAS['studies']}, unnamed string").drop("unnamed")
+def read_studies(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of CSV files in the full layout, of any size, as ``parse_lines`` types them."""
+    return _read_csv(spark, path, exports.FULL)
 
 
 def read_sample_studies(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files in the sample layout, whose ages are text; ``bad_line`` as in ``read_studies``."""
-    return _read_csv(spark, path, SCHEMAS["sample_studies"])
+    """Like ``read_studies`` for the sample layout, whose ages are text."""
+    return _read_csv(spark, path, exports.SAMPLE)
 
 
 def read_png_files(spark: SparkSession, root: str) -> DataFrame:
@@ -58,14 +57,10 @@ def read_dicom(spark: SparkSession, root: str, reader: DicomReader = dicom.read)
     return parse_dicom(read_dicom_files(spark, root), reader=reader)
 
 
-def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.csv(
-        str(path),
-        schema=StructType.fromDDL(schema).add("bad_line", "string"),
-        header=True,
-        escape='"',
-        columnNameOfCorruptRecord="bad_line",
-    )
+def _read_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    lines = spark.read.text(str(path)).toDF("line").withColumn("layout", F.lit(layout))
+    data = lines.where((F.col("line") != "") & ~F.col("line").rlike(HEADER_LINE))
+    return exports.parse_lines(data).drop("layout")
 
 
 def _files_below(spark: SparkSession, root: str) -> DataFrame:
