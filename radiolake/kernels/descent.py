@@ -97,7 +97,7 @@ def backpropagate(
             error = error * (after > 0)
         if layer.learns:
             error = error.reshape(-1, len(layer.bias))
-            np.matmul(receptive_fields(layer, before).T, error, out=slopes[number].weights)
+            np.matmul(receptive_fields(layer, before), error, out=slopes[number].weights)
             error.sum(axis=0, out=slopes[number].bias)
             if number:
                 error = error @ layer.weights.T

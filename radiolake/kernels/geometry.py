@@ -18,8 +18,14 @@ def resize_bilinear(
     pixels: np.ndarray, height: int, width: int, anti_alias: bool = True
 ) -> np.ndarray:
     """Linear interpolation along both axes, after Gaussian smoothing of an axis that shrinks."""
-    narrowed = _resample_rows(pixels.swapaxes(0, 1), width, anti_alias)
-    return _resample_rows(narrowed.swapaxes(0, 1), height, anti_alias)
+
+    def across(values: np.ndarray) -> np.ndarray:
+        return _resample_rows(values.swapaxes(0, 1), width, anti_alias).swapaxes(0, 1)
+
+    # Resampling across needs a transposed copy, so it is done while there are the fewest rows.
+    if pixels.shape[0] < height:
+        return _resample_rows(across(pixels), height, anti_alias)
+    return across(_resample_rows(pixels, height, anti_alias))
 
 
 def warp_affine(
@@ -45,24 +51,23 @@ def warp_affine(
 
 
 def _resample_rows(values: np.ndarray, size: int, anti_alias: bool) -> np.ndarray:
-    values = np.ascontiguousarray(values, np.float64)
+    """Each result row is a weighted sum of nearby rows, smoothing and interpolating at once."""
     length = len(values)
     below, fraction = _split_position((np.arange(size) + 0.5) * length / size - 0.5, length)
-    sigma = (length / size - 1) / 2 if anti_alias else 0.0
-    lower, upper = _smoothed_rows(values, below, sigma), _smoothed_rows(values, below + 1, sigma)
-    return _blend(lower, upper, fraction[:, None, None])
+    bell = _gaussian((length / size - 1) / 2 if anti_alias else 0.0)
+    weights = np.outer(1 - fraction, [*bell, 0]) + np.outer(fraction, [0, *bell])
+    nearby = np.add.outer(below - len(bell) // 2, np.arange(len(bell) + 1))
+    rows = values.reshape(length, -1).take(nearby, axis=0, mode="clip")
+    return (weights[:, None, :] @ rows).reshape(size, *values.shape[1:])
 
 
-def _smoothed_rows(values: np.ndarray, rows: np.ndarray, sigma: float) -> np.ndarray:
+def _gaussian(sigma: float) -> np.ndarray:
+    """Weights that add up to 1, at whole offsets up to four deviations either way."""
     radius = math.floor(4 * sigma + 0.5)
     if radius < 1:
-        return values.take(rows, axis=0, mode="clip")
-    offsets = np.arange(-radius, radius + 1)
-    weights = np.exp(-0.5 * (offsets / sigma) ** 2)
-    return sum(
-        weight * values.take(rows + offset, axis=0, mode="clip")
-        for offset, weight in zip(offsets, weights / weights.sum())
-    )
+        return np.ones(1)
+    weights = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
+    return weights / weights.sum()
 
 
 def _interpolate(pixels: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:

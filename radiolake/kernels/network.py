@@ -42,6 +42,7 @@ def forward(layers: Sequence[Layer], values: np.ndarray) -> np.ndarray:
 
 
 def apply_layer(layer: Layer, values: np.ndarray) -> np.ndarray:
+    """One layer's output, computed in the precision of its input."""
     if layer.kind == "pool":
         values = _max_pool(values, layer.size)
     elif layer.kind == "flatten":
@@ -49,24 +50,26 @@ def apply_layer(layer: Layer, values: np.ndarray) -> np.ndarray:
     elif layer.kind == "normalize":
         values = values * layer.weights + layer.bias
     elif layer.learns:
-        outputs = receptive_fields(layer, values) @ layer.weights
-        outputs += layer.bias
-        values = outputs.reshape(*values.shape[:-1], -1)
+        weights = layer.weights.astype(np.result_type(values, np.float32), copy=False)
+        outputs = weights.T @ receptive_fields(layer, values)
+        outputs += layer.bias[:, None]
+        values = outputs.T.reshape(*values.shape[:-1], -1)
     if layer.activation == "relu":
         return np.maximum(values, 0)
     return sigmoid(values) if layer.activation == "sigmoid" else values
 
 
 def receptive_fields(layer: Layer, values: np.ndarray) -> np.ndarray:
-    """One row per output position, holding the inputs that the layer's weights multiply."""
-    if layer.kind == "conv":
-        images, height, width, channels = values.shape
-        edge = layer.size // 2
-        padded = np.zeros((images, height + 2 * edge, width + 2 * edge, channels), values.dtype)
-        padded[:, edge : edge + height, edge : edge + width] = values
-        windows = sliding_window_view(padded, (layer.size, layer.size), axis=(1, 2))
-        values = windows.transpose(0, 1, 2, 4, 5, 3)
-    return values.reshape(-1, len(layer.weights))
+    """One column per output position, holding the inputs that the layer's weights multiply."""
+    if layer.kind == "dense":
+        return values.T
+    # With each channel as a plane of its own, the copies run along whole rows of the image.
+    images, height, width, channels = values.shape
+    edge = layer.size // 2
+    planes = np.zeros((channels, images, height + 2 * edge, width + 2 * edge), values.dtype)
+    planes[..., edge : edge + height, edge : edge + width] = values.transpose(3, 0, 1, 2)
+    windows = sliding_window_view(planes, (layer.size, layer.size), axis=(2, 3))
+    return windows.transpose(4, 5, 0, 1, 2, 3).reshape(len(layer.weights), -1)
 
 
 def for_grey_input(layers: Sequence[Layer], channels: int) -> list[Layer]:

@@ -7,7 +7,9 @@ import numpy as np
 
 MAX_PASSES = 60
 # A fit has converged once a full step would lower its loss by less than this share.
-_TOLERANCE = 1e-10
+_TOLERANCE = 1e-13
+# A loss that rises by less than this share has only been summed in another order.
+_NOISE = 1e-11
 
 
 class Minimum(NamedTuple):
@@ -47,7 +49,7 @@ def minimize(
     best_loss, converged = np.full(models, np.inf), np.zeros(models, bool)
     for _ in range(max_passes):
         loss, gradient, hessian = np.split(terms_at(best + step), [1, 1 + size], axis=1)
-        improved = ~converged & (loss[:, 0] <= best_loss * (1 + _TOLERANCE))
+        improved = ~converged & (loss[:, 0] <= best_loss * (1 + _NOISE))
         step[~converged & ~improved] /= 2
         best[improved] += step[improved]
         best_loss[improved] = loss[improved, 0]

@@ -15,7 +15,11 @@ CHANNELS = {0: 1, 2: 3, 6: 4}
 # The row filters, by their number in the file.
 NONE, SUB, UP, AVERAGE, PAETH = range(5)
 # Restoring this many samples one by one takes as long as one vectorised diagonal.
-_SAMPLES_PER_DIAGONAL = 80
+_SAMPLES_PER_DIAGONAL = 30
+# Two samples differ by -255 to 255.
+_GAPS = 511
+_NO_GAPS = 255 * _GAPS + 255
+_guess_memo = []
 
 
 def decode(content: bytes | None) -> np.ndarray:
@@ -67,6 +71,19 @@ def _inflate(compressed: bytes, size: int) -> np.ndarray:
     return np.frombuffer(raw, np.uint8)
 
 
+def _guesses() -> np.ndarray:
+    """What each filter predicts for a sample, relative to its upper left neighbour, the corner.
+
+    There is one row per filter, indexed by ``_NO_GAPS + (left - corner) * _GAPS + (up - corner)``.
+    """
+    if not _guess_memo:
+        left, up = np.indices((_GAPS, _GAPS), np.int16).reshape(2, -1) - 255
+        to_left, to_up, to_corner = abs(up), abs(left), abs(left + up)
+        paeth = np.where(to_left <= np.minimum(to_up, to_corner), left, up * (to_up <= to_corner))
+        _guess_memo.append(np.stack([0 * up, left, up, (left + up) >> 1, paeth]).astype(np.uint8))
+    return _guess_memo[0]
+
+
 def _restore_by_rows(residuals: np.ndarray, filters: np.ndarray) -> np.ndarray:
     height, width, channels = residuals.shape
     image = np.zeros((height + 1, width + 1, channels), np.uint8)
@@ -78,41 +95,29 @@ def _restore_by_rows(residuals: np.ndarray, filters: np.ndarray) -> np.ndarray:
         elif kind == UP:
             row += above
         else:
-            row.flat = _restore_samples(row.ravel().tolist(), above.ravel().tolist(), channels, kind)
+            guesses, samples, upper = _guesses()[kind].data, row.ravel().data, above.tobytes()
+            for at, (corner, up) in enumerate(zip(upper, upper[channels:])):
+                guess = guesses[_NO_GAPS + (samples[at] - corner) * _GAPS + up - corner]
+                samples[at + channels] = (samples[at + channels] + corner + guess) & 0xFF
     return image[1:, 1:]
 
 
-def _restore_samples(row: list[int], above: list[int], channels: int, kind: int) -> list[int]:
-    for at in range(channels, len(row)):
-        left, up, corner = row[at - channels], above[at], above[at - channels]
-        if kind == AVERAGE:
-            guess = (left + up) >> 1
-        else:
-            to_left, to_up = abs(up - corner), abs(left - corner)
-            to_corner = abs(left + up - 2 * corner)
-            if to_left <= to_up and to_left <= to_corner:
-                guess = left
-            else:
-                guess = up if to_up <= to_corner else corner
-        row[at] = (row[at] + guess) & 0xFF
-    return row
-
-
 def _restore_by_diagonals(residuals: np.ndarray, filters: np.ndarray) -> np.ndarray:
     """A pixel depends on its left and upper neighbours only, so an anti-diagonal is one step."""
     height, width, channels = residuals.shape
-    image = np.zeros((height + 1, width + 1, channels), np.int16)
-    image[1:, 1:] = residuals
-    flat = image.reshape(-1, channels)
+    image, plain = residuals.copy(), filters == NONE
+    # Unfiltered rows predict 0, which is no offset from the corner, so they become SUB rows.
+    image[plain, 1:] -= residuals[plain, :-1]
+    starts = (np.maximum(filters, SUB).astype(np.int32) * _GAPS**2 + _NO_GAPS)[:, None]
+    flat, guesses, stride = image.reshape(-1, channels), _guesses().ravel(), width - 1
+    older, previous, current = np.zeros((3, height + 1, channels), np.int32)
     for diagonal in range(height + width - 1):
-        top, bottom = max(0, diagonal - width + 1), min(height - 1, diagonal)
-        start, stop = diagonal + top * width, diagonal + bottom * width + 1
-        corner, up, left, here = (
-            flat[start + offset : stop + offset : width] for offset in (0, 1, width + 1, width + 2)
-        )
-        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-        nearest = np.where(to_up <= to_corner, up, corner)
-        nearest = np.where(to_left <= np.minimum(to_up, to_corner), left, nearest)
-        here += np.choose(filters[top : bottom + 1, None], (0, left, up, (left + up) >> 1, nearest))
-        here &= 0xFF
-    return image[1:, 1:].astype(np.uint8)
+        top, end = max(0, diagonal - stride), min(height, diagonal + 1)
+        here = flat[diagonal + top * stride : diagonal + (end - 1) * stride + 1 : stride]
+        left, up, corner = previous[top + 1 : end + 1], previous[top:end], older[top:end]
+        restored = guesses.take(starts[top:end] + (left - corner) * _GAPS + (up - corner))
+        restored += here
+        restored += corner.astype(np.uint8)
+        current[top + 1 : end + 1] = here[:] = restored
+        older, previous, current = previous, current, older
+    return image

@@ -3,7 +3,7 @@
 An epoch *improves* if its ``val_loss`` is finite and below every earlier finite one of its run.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiolake.functions.metrics import is_finite
@@ -11,8 +11,8 @@ from radiolake.operators.ordering import (
     Running,
     accumulate,
     latest_per_key,
+    running_count,
     running_min,
-    running_sum,
     slice_large_groups,
 )
 from radiolake.protocol import PATIENCE
@@ -44,7 +44,7 @@ def best_checkpoints(logs: DataFrame) -> DataFrame:
     slices = slice_large_groups(logs, RUN, "epoch")
     epochs = accumulate(current_entries(logs), RUN, ["epoch"], slices, best=_best_so_far())
     improving = epochs.where(F.col("best.epoch") == F.col("epoch")).select(*RUN, "epoch", "val_loss")
-    numbered = accumulate(improving, RUN, ["epoch"], slices, number=running_sum(F.lit(1)))
+    numbered = accumulate(improving, RUN, ["epoch"], slices, number=running_count())
     return numbered.select(
         *improving.columns,
         F.col("number").cast("int").alias("checkpoint_no"),
@@ -55,7 +55,7 @@ def best_checkpoints(logs: DataFrame) -> DataFrame:
 def early_stop(logs: DataFrame, patience: int = PATIENCE) -> DataFrame:
     """Where each run stops after ``patience`` logged epochs without improving, and what it keeps."""
     slices = slice_large_groups(logs, RUN, "epoch")
-    epochs = accumulate(current_entries(logs), RUN, ["epoch"], slices, place=running_sum(F.lit(1)))
+    epochs = accumulate(current_entries(logs), RUN, ["epoch"], slices, place=running_count())
     epochs = accumulate(epochs, RUN, ["epoch"], slices, best=_best_so_far("place"))
     waited = F.col("place") - F.zeroifnull("best.place")
     runs = epochs.groupBy(*RUN).agg(
@@ -63,7 +63,7 @@ def early_stop(logs: DataFrame, patience: int = PATIENCE) -> DataFrame:
         F.min("best").alias("overall"),
         F.count("*").alias("logged"),
     )
-    kept: Column = F.when(F.col("stop").isNull(), F.col("overall")).otherwise(F.col("stop.best"))
+    kept = F.when(F.col("stop").isNull(), F.col("overall")).otherwise(F.col("stop.best"))
     return runs.select(
         *RUN,
         F.col("stop.epoch").alias("stop_epoch"),

@@ -11,7 +11,7 @@ from radiolake.functions.labels import disease_array, has_label, label_array
 from radiolake.operators.cleaning import collect_small
 from radiolake.operators.ordering import (
     accumulate,
-    running_sum,
+    running_count,
     slice_large_groups,
     top_per_group,
 )
@@ -29,7 +29,7 @@ def explode_labels(rows: DataFrame, *keep: str) -> DataFrame:
 def class_index(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of a table of distinct names alphabetically, as ``index`` of ``size``."""
     slices = slice_large_groups(rows, by, column)
-    numbered = accumulate(rows, by, [column], slices, number=running_sum(F.lit(1)))
+    numbered = accumulate(rows, by, [column], slices, number=running_count())
     return numbered.select(
         *rows.columns,
         (F.col("number") - 1).cast("int").alias("index"),
@@ -72,8 +72,12 @@ def multi_hot(
     else:
         raise ValueError(f"match must be 'token' or 'substring', not {match!r}")
     labels = _text_array(flag_vocabulary(rows) if vocabulary is None else vocabulary)
-    flags = F.transform(labels, lambda label: holds(F.col("_findings"), label).cast("int"))
-    return rows.withColumn("_findings", findings).withColumn("flags", flags).drop("_findings")
+
+    def flags(found: Column) -> Column:
+        return F.transform(labels, lambda label: holds(found, label).cast("int"))
+
+    # Passed as a lambda's argument, the findings are split once per image and not once per label.
+    return rows.withColumn("flags", F.get(F.transform(F.array(findings), flags), 0))
 
 
 def label_totals(

@@ -1,8 +1,8 @@
 """Ranks and running aggregates that stay parallel when one group holds much of the table.
 
 A plain window sorts each group in a single task. Here a large group is cut into *slices*,
-consecutive ranges of its order. Each slice gets its own window, and a small table with one row
-per slice carries the aggregate of the earlier slices into it.
+consecutive ranges of its order, and each slice gets its own window. Two extra rows stand in for
+the rest of the group there: one for all earlier slices and one for all later ones.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,29 +11,34 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from radiolake.functions import ColumnOrName
+from radiolake.functions import ColumnOrName, as_column
 from radiolake.functions.draws import seeded_hash
 from radiolake.session import task_count
 
 MIN_SLICE_ROWS = 20_000
 MAX_SLICES = 8_192
 SAMPLED_ROWS_PER_SLICE = 50
+# Where a row sorts within its slice's window.
+_BEFORE, _INSIDE, _AFTER = -1, 0, 1
 
 
 class Running(NamedTuple):
-    """An associative aggregate of ``value``, and how two of its partial results merge."""
+    """An aggregate of ``value`` that can also be applied to its own partial results."""
 
     aggregate: Callable[[ColumnOrName], Column]
-    merge: Callable[[ColumnOrName, ColumnOrName], Column]
-    value: ColumnOrName
+    value: Column
 
 
 def running_sum(value: ColumnOrName) -> Running:
-    return Running(F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right), value)
+    return Running(F.sum, as_column(value))
+
+
+def running_count() -> Running:
+    return running_sum(F.lit(1))
 
 
 def running_min(value: ColumnOrName) -> Running:
-    return Running(F.min, F.least, value)
+    return Running(F.min, as_column(value))
 
 
 def slice_large_groups(rows: DataFrame, by: Sequence[str], order: str) -> Column | None:
@@ -74,28 +79,27 @@ def accumulate(
     ``order`` must be unique within a group. ``slices`` must never fall as ``order`` rises;
     groups for which it is null, or all groups if it is None, are left in one piece.
     """
-    direction = F.desc if descending else F.asc
+    direction, columns = F.desc if descending else F.asc, rows.columns
+    rows = rows.withColumns({f"_{name}": running.value for name, running in aggregates.items()})
     if slices is None:
-        piece = Window.partitionBy(*by)
+        piece = Window.partitionBy(*by).orderBy(*map(direction, order))
     else:
-        rows = rows.withColumn("_piece", F.struct(*by, slices.alias("_slice")))
-        piece = Window.partitionBy("_piece")
-    so_far = piece.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, 0)
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within = {}
-    for name, (aggregate, _, value) in aggregates.items():
-        within[name] = aggregate(value).over(so_far)
-        within[f"{name}_total"] = aggregate(value).over(whole)
-    if slices is None:
-        return rows.withColumns(within)
-
-    merged = {}
-    for name, running in aggregates.items():
-        merged[name] = running.merge(f"_carried.{name}", name)
-        merged[f"{name}_total"] = F.coalesce(f"_carried.{name}_total", f"{name}_total")
-    carried = _carried_into_slices(rows, by, direction("_piece._slice"), aggregates)
-    joined = rows.withColumns(within).join(carried, "_piece", "left")
-    return joined.withColumns(merged).drop("_piece", "_carried")
+        rows = rows.withColumns({"_slice": slices, "_side": F.lit(_INSIDE)})
+        stand_ins = _stand_ins(rows, by, direction("_slice"), aggregates)
+        rows = rows.unionByName(stand_ins, allowMissingColumns=True)
+        piece = Window.partitionBy(*by, "_slice").orderBy("_side", *map(direction, order))
+
+    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    results = {
+        f"{name}{suffix}": running.aggregate(f"_{name}").over(frame)
+        for name, running in aggregates.items()
+        for suffix, frame in (("", so_far), ("_total", whole))
+    }
+    rows = rows.withColumns(results)
+    if slices is not None:
+        rows = rows.where(F.col("_side") == _INSIDE)
+    return rows.select(*columns, *results)
 
 
 def shuffle_order(
@@ -105,7 +109,7 @@ def shuffle_order(
     slice_bits = min(4 * task_count(rows.sparkSession), MAX_SLICES).bit_length() - 1
     drawn = rows.withColumn("_draw", seeded_hash(seed, purpose, *by, *keys))
     slices = F.shiftright("_draw", 64 - slice_bits)
-    ranked = accumulate(drawn, by, ["_draw", *keys], slices, place=running_sum(F.lit(1)))
+    ranked = accumulate(drawn, by, ["_draw", *keys], slices, place=running_count())
     return ranked.select(*rows.columns, (F.col("place") - 1).alias("place"))
 
 
@@ -135,23 +139,28 @@ def first_rows(rows: DataFrame, n: int = 5, order: Sequence[str] = ("image_id",)
     return rows.orderBy(*order).limit(n)
 
 
-def _carried_into_slices(
+def _stand_ins(
     rows: DataFrame, by: Sequence[str], slice_order: Column, aggregates: dict[str, Running]
 ) -> DataFrame:
-    """For each slice, the aggregates of the slices before it and of its whole group."""
-    partial = (
-        rows.where(F.col("_piece._slice").isNotNull())
-        .groupBy("_piece")
-        .agg(*[aggregate(value).alias(name) for name, (aggregate, _, value) in aggregates.items()])
+    """Two rows per slice, holding the aggregates of the slices before it and after it."""
+    functions = {f"_{name}": running.aggregate for name, running in aggregates.items()}
+    per_slice = (
+        rows.where(F.isnotnull("_slice"))
+        .groupBy(*by, "_slice")
+        .agg(*[aggregate(name).alias(name) for name, aggregate in functions.items()])
+    )
+    group = Window.partitionBy(*by).orderBy(slice_order)
+
+    def stand_in(side: int, first: int, last: int) -> Column:
+        frame = group.rowsBetween(first, last)
+        values = [aggregate(name).over(frame).alias(name) for name, aggregate in functions.items()]
+        return F.struct(F.lit(side).alias("_side"), *values)
+
+    both = F.array(
+        stand_in(_BEFORE, Window.unboundedPreceding, -1),
+        stand_in(_AFTER, 1, Window.unboundedFollowing),
     )
-    group = Window.partitionBy(*[f"_piece.{name}" for name in by]).orderBy(slice_order)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    fields = []
-    for name, running in aggregates.items():
-        fields.append(running.aggregate(name).over(earlier).alias(name))
-        fields.append(running.aggregate(name).over(whole).alias(f"{name}_total"))
-    return partial.select("_piece", F.struct(*fields).alias("_carried"))
+    return per_slice.withColumn("_both", both).select(*by, "_slice", F.inline("_both"))
 
 
 def _cuts_at_or_below(value: Column, cuts: list) -> Column:

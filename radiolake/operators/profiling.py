@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from radiolake.functions import ColumnOrName, as_column
@@ -35,40 +35,27 @@ def attribute_values(
     return long.where(F.col("value").isNotNull())
 
 
-def attach_group_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row the columns of its group's row in ``summary``. Null keys form a group."""
-    values = F.struct(*[name for name in summary.columns if name not in by]).alias("_summary")
-    if by:
-        group = F.struct(*by).alias("_group")
-        attached = rows.select("*", group).join(summary.select(group, values), "_group")
-    else:
-        attached = rows.withColumn("_summary", summary.select(values).scalar())
-    return attached.select(*rows.columns, "_summary.*")
-
-
 def histogram(
     rows: DataFrame, column: str, bins: int = 10, weight: str | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """Equal-width bins from the least to the greatest value, as ``(bin, lo, hi, n)``.
 
     Bins are closed below and the last also above. Empty bins are kept, nulls are left out, and a
-    single distinct value spans that value plus and minus 0.5.
+    single distinct value spans that value plus and minus 0.5. The column should have a limited
+    domain, like ages or grey levels: rows are counted per value, and only the counts are binned.
     """
     counts = (
         rows.dropna(subset=[column])
         .groupBy(*by, F.col(column).cast("double").alias("value"))
         .agg(F.sum(weight or F.lit(1)).alias("n"))
     )
-    margin = F.when(F.col("least") == F.col("greatest"), 0.5).otherwise(0.0)
-    ranges = column_range(counts.where(F.col("n") > 0), "value", by).select(
-        *by,
-        (F.col("least") - margin).alias("start"),
-        (F.col("greatest") - F.col("least") + 2 * margin).alias("span"),
-    )
+    group = Window.partitionBy(*by)
+    least, greatest = F.min("value").over(group), F.max("value").over(group)
+    margin = F.when(least == greatest, 0.5).otherwise(0.0)
     start, span, number = F.col("start"), F.col("span"), F.col("bin")
     holding = F.least(F.floor((F.col("value") - start) * bins / span), F.lit(bins - 1))
     filled = (
-        attach_group_summary(counts, ranges, by)
+        counts.withColumns({"start": least - margin, "span": greatest - least + 2 * margin})
         .groupBy(*by, "start", "span", holding.cast("int").alias("bin"))
         .agg(F.sum("n").alias("n"))
         .groupBy(*by, "start", "span")

@@ -24,13 +24,17 @@ from radiolake.session import task_count
 
 TRAIN, VALIDATION, UNUSED = "train", "validation", "unused"
 MAX_CLASSES = 1_000
+# A sample up to this size is kept in a heap per task; a larger one takes a distributed ranking.
+MAX_TOP_ROWS = 10_000
 
 
 def sample_rows(
     rows: DataFrame, n: int, seed: int = DEFAULT_SEED, key: str = "image_id"
 ) -> DataFrame:
     """Exactly ``n`` rows without replacement, or all if there are fewer."""
-    return rows.orderBy(seeded_hash(seed, "sample", key), key).limit(n)
+    if n <= MAX_TOP_ROWS:
+        return rows.orderBy(seeded_hash(seed, "sample", key), key).limit(n)
+    return shuffle_order(rows, [key], seed, "sample").where(F.col("place") < n).drop("place")
 
 
 def training_quotas(sizes: dict[Hashable, int], validation_fraction: float) -> dict[Hashable, int]:

@@ -3,7 +3,7 @@
 In every epoch Spark deals the examples into fresh random shards. Each shard takes mini-batch Adam
 steps from the same weights, and the shards' weights are then averaged (McDonald et al., 2010).
 Shards, batch order and dropout follow from the seed alone, so a retried task, a resumed run and a
-cluster of another size all arrive at the same model.
+cluster of another size all arrive at the same model, up to rounding.
 """
 
 import math
@@ -47,34 +47,34 @@ class TrainingSettings:
     seed: int = protocol.DEFAULT_SEED
     # The examples per shard of a large training set, and the most weights averaged in one place.
     shard_rows: int = 4_096
-    merge_bytes: int = 256 * 2**20
+    merge_bytes: int = 64 * 2**20
 
 
 class Examples(NamedTuple):
-    """Rows of ``(image_id, label, features)``, where ``features`` is a flat array of ``shape``."""
+    """Rows of ``(image_id, label, features)``, where ``features`` is a flat array of ``shape``.
 
-    training: Callable[[int], DataFrame]
+    ``for_epoch`` gives the rows of ``training`` as augmented for one epoch.
+    """
+
+    training: DataFrame
+    for_epoch: Callable[[int], DataFrame]
     validation: DataFrame
     shape: tuple[int, ...]
 
 
 def fit_classifier(
-    base: Model,
-    unfrozen: int,
-    training_set: DataFrame,
-    examples: Examples,
-    folder: Location,
-    settings: TrainingSettings,
+    base: Model, unfrozen: int, examples: Examples, folder: Location, settings: TrainingSettings
 ) -> tuple[Model, Epoch]:
     """Train a new dense head, and the last ``unfrozen`` layers of ``base`` with it.
 
-    ``training_set`` lists the ``image_id`` and ``label`` of the training examples, and ``examples``
-    supplies the frozen layers' output for each epoch. A run that finds its own checkpoints in
+    The ``examples`` hold the frozen layers' output. A run that finds its own checkpoints in
     ``folder`` resumes from the latest. Returns the best checkpoint as reloaded, and its metrics.
     """
-    size, checksum = training_set.agg(F.count("*"), F.bit_xor(F.xxhash64("image_id", "label"))).first()
-    if not size or examples.validation.isEmpty():
+    members = F.bit_xor(F.xxhash64("image_id", "label"))
+    size, checksum = examples.training.agg(F.count("*"), members).first()
+    if not size or not examples.validation.count():
         raise ValueError("training needs at least one training and one validation image")
+    # The budget is no part of a run's identity, so a finished run can be given more epochs.
     recipe = replace(settings, epochs=0, patience=0, hidden_units=tuple(settings.hidden_units))
     journal = TrainingJournal(folder, f"{size} {checksum} {digest(base.layers)} {recipe}")
     frozen = list(base.layers[: len(base.layers) - unfrozen])
@@ -92,7 +92,8 @@ def fit_classifier(
     epoch = best.epoch
     while epoch < min(settings.epochs, best.epoch + settings.patience):
         epoch += 1
-        layers, *fit = train_epoch(examples.training(epoch), examples.shape, size, layers, epoch, settings)
+        augmented = examples.for_epoch(epoch)
+        layers, *fit = train_epoch(augmented, examples.shape, size, layers, epoch, settings)
         metrics = Epoch(epoch, *fit, *_validate(examples, layers))
         if metrics.val_loss < best.val_loss:
             best = metrics
@@ -154,7 +155,7 @@ def _with_new_head(
         values = forward(front, as_matrix(batch[0]).reshape(-1, *shape)).astype(np.float64)
         total += values.sum(axis=0), np.square(values).sum(axis=0)
 
-    features = examples.training(1).select("features")
+    features = examples.training.select("features")
     mean, square = sum_over_batches(features, add_moments, (2, width)) / size
     deviation = math.sqrt(max(np.mean(square - mean**2), 0.0)) or 1.0
     scale, shift = np.full((1, width), 1 / deviation, np.float32), np.float32(-mean / deviation)

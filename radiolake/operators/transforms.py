@@ -79,7 +79,12 @@ def grey() -> Transform:
 
 def rescale(divisor: float = FULL_SCALE) -> Transform:
     """Every sample divided by a constant, without clipping."""
-    return Transform(lambda pixels: pixels / divisor)
+    return Transform(lambda pixels: pixels * (1 / divisor))
+
+
+def single_precision() -> Transform:
+    """The samples as 32-bit floats, on which a network runs twice as fast."""
+    return Transform(lambda pixels: pixels.astype(np.float32))
 
 
 def standardize() -> Transform:
@@ -146,7 +151,7 @@ def augment(draws: dict[str, Column]) -> Transform:
 
 def training_input(draws: dict[str, Column]) -> Transform:
     """The grey model input that training learns from."""
-    return chain(grey(), resize_nearest(), augment(draws))
+    return chain(grey(), resize_nearest(), augment(draws), single_precision())
 
 
 def validation_input() -> Transform:

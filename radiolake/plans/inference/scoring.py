@@ -3,11 +3,13 @@
 These jobs use the archive's own network unless ``model_dir`` names a model saved by training.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolake.functions.metrics import apply_threshold
-from radiolake.operators import scoring, transforms
+from radiolake.operators import curves, sampling, scoring, transforms
 from radiolake.operators.scoring import SharedLayers
 from radiolake.plans.inference.models import scoring_model
 from radiolake.plans.populations import labelled_images
@@ -17,7 +19,7 @@ from radiolake.sources.locations import output_folder
 from radiolake.sources.models import backbone_of
 from radiolake.sources.rasters import sound_rasters
 from radiolake.sources.scans import measure_image_files
-from radiolake.sources.tables import write_results
+from radiolake.sources.tables import cached, write_results
 
 
 def extract_features(
@@ -36,18 +38,33 @@ def score_images(
     """Score and decide every study's PNG file, null if it has no readable one. Writes ``scores``."""
     archive = Archive(spark, archive_dir)
     model = scoring_model(spark, archive_dir, model_dir)
-    network, prepare = SharedLayers(spark, model.layers), transforms.PREPARATIONS[model.preparation]
-    scored = measure_image_files(
-        labelled_images(archive),
-        archive.read_spread("png_files"),
-        lambda images: scoring.score_images(images, network, score=prepare()),
-        selective=False,
-    )
+    files = archive.read_spread("png_files")
+    scored = measure_image_files(labelled_images(archive), files, _scorer(spark, model), selective=False)
     predicted = apply_threshold("score", model.threshold).alias("predicted")
     scores = scored.select("image_id", "label", "score", predicted)
     return write_results(scores, output_folder(spark, output_dir, "score_images") / "scores")
 
 
+def validate_saved_model(
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """A model's ROC area, average precision and F1 near its threshold on the two balanced sets.
+
+    A gap between the sets shows overfitting. Writes the ``scores`` behind the figures.
+    """
+    archive, model = Archive(spark, archive_dir), scoring_model(spark, archive_dir, model_dir)
+    output = output_folder(spark, output_dir, "validate_saved_model")
+    splits = sampling.balanced_splits(labelled_images(archive), seed=seed)
+    with cached(splits.where(F.col("split") != sampling.UNUSED)) as used:
+        scored = measure_image_files(used, archive.read_spread("png_files"), _scorer(spark, model))
+        scores = write_results(scored, output / "scores")
+    return curves.operating_point(curves.score_curve(scores, ["split"]), model.threshold, ["split"])
+
+
 def preprocessing_mismatch(
     spark: SparkSession, archive_dir: str, model_dir: str | None = None
 ) -> DataFrame:
@@ -64,5 +81,10 @@ def preprocessing_mismatch(
     return scored.withColumn("verdict_differs", in_training != in_screening)
 
 
+def _scorer(spark: SparkSession, model: Model) -> Callable[[DataFrame], DataFrame]:
+    network, prepare = SharedLayers(spark, model.layers), transforms.PREPARATIONS[model.preparation]
+    return lambda images: scoring.score_images(images, network, score=prepare())
+
+
 def _eight_bit(archive: Archive) -> DataFrame:
     return sound_rasters(archive.read_spread("rasters")).where(F.col("dtype") == "uint8")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from radiolake.functions.ages import age_band
+from radiolake.functions.ages import age_band, in_range, parse_age
 from radiolake.functions.labels import class_name, disease_array, label_array, label_flag
 from radiolake.operators import labels, sketches
 from radiolake.operators.cleaning import distinct_images, union_rows
@@ -28,6 +28,17 @@ def raw_age_histogram(spark: SparkSession, archive_dir: str, bins: int = 10) ->
     return histogram(distinct_images(rows, "source", "age"), "age", bins, by=["source"])
 
 
+def sample_age_spellings(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The images with each text age of the sample, and how converting or marking it decides.
+
+    ``rules_disagree`` shows the spellings, such as ``000D``, that count as adult only one way.
+    """
+    images = distinct_images(Archive(spark, archive_dir).read("sample_studies"), "age_text")
+    readings = {"age": parse_age("age_text"), "marked_age": parse_age("age_text", sentinel=True)}
+    spellings = value_counts(images, "age_text").withColumns(readings)
+    return spellings.withColumn("rules_disagree", in_range("age") != in_range("marked_age"))
+
+
 def age_histogram_by_label(spark: SparkSession, archive_dir: str, bins: int = 10) -> DataFrame:
     """The ages of the adults with each finding, binned over that finding's own range."""
     images = adults(Archive(spark, archive_dir).read("studies"), "finding_labels", "age")

@@ -1,18 +1,37 @@
 """The nearest-mode rule: call an image by the disease whose most frequent level is nearest its own."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radiolake.functions.labels import label_flag
+from radiolake.kernels.levels import Mask
 from radiolake.operators import intensity
-from radiolake.operators.profiling import value_counts
+from radiolake.operators.cohorts import cohort_examples
+from radiolake.operators.profiling import histogram, value_counts
 from radiolake.plans.populations import adults, sample_cohorts
+from radiolake.protocol import TISSUE_MASK
 from radiolake.sources.archive import Archive
 from radiolake.sources.locations import output_folder
 from radiolake.sources.scans import measure_image_files, readable, unreadable
 from radiolake.sources.tables import cached, materialize, write_together
 
 
+def cohort_example_histograms(
+    spark: SparkSession, archive_dir: str, n: int = 1, bins: int = 256
+) -> DataFrame:
+    """The unmasked histograms of each cohort's first ``n`` readable PNG files, side by side.
+
+    Single cases show the background and saturation peaks that the mask has to cut off.
+    """
+    members = _measured_members(Archive(spark, archive_dir), mask=None)
+    examples = cohort_examples(readable(members), n)
+    by = ["cohort", "place", "image_id"]
+    levels = examples.select(*by, F.inline(F.arrays_zip("levels", "counts")))
+    return histogram(levels, "levels", bins, weight="counts", by=by)
+
+
 def intensity_classifier(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -58,9 +77,9 @@ def intensity_classifier_holdout(spark: SparkSession, archive_dir: str) -> DataF
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("label")))
 
 
-def _measured_members(archive: Archive) -> DataFrame:
-    files = archive.read("png_files")
-    return measure_image_files(sample_cohorts(archive), files, intensity.level_counts)
+def _measured_members(archive: Archive, mask: Mask = TISSUE_MASK) -> DataFrame:
+    count = partial(intensity.level_counts, mask=mask)
+    return measure_image_files(sample_cohorts(archive), archive.read("png_files"), count)
 
 
 def _modes(pooled: DataFrame) -> dict[str, int]:

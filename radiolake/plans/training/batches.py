@@ -72,8 +72,9 @@ def _store_tensors(batches: DataFrame, prepare: transforms.Transform, output: Lo
     """Write the full tensors, with two means by which a reader can check what it has loaded."""
 
     def with_means(grey: np.ndarray) -> tuple:
+        tensor = with_channels(grey.astype(np.float32, copy=False), INPUT_CHANNELS)
         corner = grey[: grey.shape[0] // 2, : grey.shape[1] // 2]
-        return *pack(with_channels(grey.astype(np.float32), INPUT_CHANNELS)), grey.mean(), corner.mean()
+        return *pack(tensor), grey.mean(dtype=np.float64), corner.mean(dtype=np.float64)
 
     returns = f"{PIXEL_SCHEMA}, tensor_mean double, corner_mean double"
     return write_results(prepare.measure(batches, with_means, returns), output / "tensors")

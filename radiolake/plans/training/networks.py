@@ -45,8 +45,8 @@ def fit_dense_head(
     usable = images.where(F.isnotnull("features"))
     training, validation = (usable.where(F.col("split") == name) for name in (TRAIN, VALIDATION))
     base = Model([], "features", VALIDATION_THRESHOLD, (FEATURE_WIDTH,))
-    examples = Examples(lambda epoch: training, validation, (FEATURE_WIDTH,))
-    model, best = fit_classifier(base, 0, training, examples, output, settings)
+    examples = Examples(training, lambda epoch: training, validation, (FEATURE_WIDTH,))
+    model, best = fit_classifier(base, 0, examples, output, settings)
     save_model(model, output / "model")
     score = feature_score(SharedLayers(spark, model.layers)).alias("score")
     return usable.select("image_id", "label", "split", score, F.lit(best.epoch).alias("best_epoch"))
@@ -101,10 +101,13 @@ def _train_on_images(
         draws = transforms.augmentation_draws(epoch, settings.seed)
         return extract_features(training, frozen, transforms.training_input(draws))
 
-    held_out = extract_features(validation, frozen, transforms.validation_input())
-    with cached(training), cached(held_out):
-        examples = Examples(augmented, held_out, shape)
-        model, best = fit_classifier(base, unfrozen, training, examples, output, settings)
+    plain, held_out = (
+        extract_features(rows, frozen, transforms.validation_input())
+        for rows in (training, validation)
+    )
+    with cached(training), cached(plain), cached(held_out):
+        examples = Examples(plain, augmented, held_out, shape)
+        model, best = fit_classifier(base, unfrozen, examples, output, settings)
     save_model(model, output / "model")
 
     prepare = transforms.PREPARATIONS[model.preparation]()

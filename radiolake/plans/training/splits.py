@@ -76,11 +76,15 @@ def balanced_splits(
 ) -> DataFrame:
     """The 80/20 split balanced to 1:1 for training and 1:4 for validation.
 
-    Fails if negatives run short. Writes ``splits`` with one partition, a table of its own, per set.
+    Fails if negatives run short. Writes every image's place in ``splits``, and the two sets as the
+    tables ``train`` and ``validation``.
     """
     splits = sampling.balanced_splits(labelled_images(Archive(spark, archive_dir)), seed=seed)
     output = output_folder(spark, output_dir, "balanced_splits")
-    return write_results(splits, output / "splits", partition_by=["split"])
+    stored = write_results(splits, output / "splits")
+    sets = {name: stored.where(F.col("split") == name).drop("split") for name in (TRAIN, VALIDATION)}
+    write_together(output, **sets)
+    return stored
 
 
 def split_profile(spark: SparkSession, archive_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

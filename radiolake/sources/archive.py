@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from radiolake.sources.locations import Location
 
+# Spark doesn't cut files into parts smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 _GEOMETRY = "original_width int, original_height int, spacing_x double, spacing_y double"
 
 SCHEMAS = {
@@ -63,10 +66,13 @@ class Archive:
     def read_spread(self, table: str) -> DataFrame:
         """Read a table for costly per-row work, using every core.
 
-        Only a table so small that it splits into fewer tasks than there are cores is shuffled.
+        Only a table too small for Spark to give each core a part of it is shuffled.
         """
         rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+        few_files = len(rows.inputFiles()) < cores
+        if few_files and self.location(table).size() < cores * SMALLEST_SPLIT_BYTES:
+            return rows.repartition(cores)
+        return rows
 
     def check(self, *tables: str) -> None:
         """Fail if a stored table lacks a declared column, which would otherwise read as null."""

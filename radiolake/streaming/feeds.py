@@ -1,5 +1,6 @@
 """Reading an inbox folder as a stream, and running a job over it."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ from radiolake.sources.archive import SCHEMAS
 from radiolake.sources.locations import Location
 
 FILES_PER_BATCH = 1_000
+_PAIRING_FILE = "_stream"
 
 
 def read_feed(
@@ -35,11 +37,24 @@ class StreamRun:
 
     def consume(self, feed: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Pass each micro-batch and its number to ``apply_batch``."""
-        restart_dir = str(self.restart_dir or (self.output / "restart").path)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", restart_dir)
-        query = writer.trigger(**trigger).start()
+        writer = feed.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+        query = writer.option("checkpointLocation", self._paired_restart().path).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _paired_restart(self) -> Location:
+        """The restart folder. Its batch numbers mean nothing to tables that another one filled."""
+        restart = self.output / "restart"
+        if self.restart_dir:
+            restart = Location(self.output.spark, str(self.restart_dir))
+        if not (restart / _PAIRING_FILE).exists():
+            restart.add_file(_PAIRING_FILE, uuid.uuid4().hex.encode())
+        token = (restart / _PAIRING_FILE).read_text()
+        if not (self.output / _PAIRING_FILE).exists():
+            self.output.add_file(_PAIRING_FILE, token.encode())
+        elif (self.output / _PAIRING_FILE).read_text() != token:
+            raise ValueError(f"{self.output.path} was filled from another restart folder")
+        return restart

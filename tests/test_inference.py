@@ -7,6 +7,7 @@ from numpy.testing import assert_allclose
 from radiolake.operators import transforms
 from radiolake.operators.scoring import predict_images
 from radiolake.plans.inference import scoring, screening
+from radiolake.plans.training.splits import balanced_splits
 from radiolake.sources import tables
 from radiolake.sources.archive import SCHEMAS
 from radiolake.sources.tables import read_results
@@ -37,6 +38,24 @@ def test_score_images(spark, archive):
     assert_same_rows(scoring.score_images(spark, archive), expected)
 
 
+def test_validate_saved_model(spark, archive):
+    greys, expected = slow.image_greys(archive), []
+    dealt = [row for row in rows_of(balanced_splits(spark, archive)) if row["image_id"] in greys]
+    for split in ("train", "validation"):
+        used = [row for row in dealt if row["split"] == split]
+        truth = np.array([row["label"] for row in used])
+        inputs = (slow.nearest(greys[row["image_id"]]) / 255 for row in used)
+        scores = np.array([slow.probability(archive, grey) for grey in inputs])
+        precisions = [truth[scores >= score].mean() for score in scores[truth == 1]]
+        areas = slow.pairwise_auc(truth, scores), np.mean(precisions)
+        threshold = min(scores, key=lambda score: abs(score - 0.35))
+        called = truth[scores >= threshold]
+        f1 = 2 * called.sum() / (len(called) + truth.sum()) or None
+        point = threshold, called.mean(), called.sum() / truth.sum(), f1
+        expected.append((split, len(used), truth.sum(), *areas, *point))
+    assert_same_rows(scoring.validate_saved_model(spark, archive), expected)
+
+
 def test_preprocessing_mismatch(spark, archive):
     expected = []
     for name, grey in eight_bit(archive).items():

@@ -61,8 +61,8 @@ def test_finding_files_does_not_read_them(spark, awkward_archive, plan_of, name)
 
 
 @pytest.mark.parametrize("name", ["cohort_histogram", "dicom_eligibility", "intensity_classifier_holdout"])
-def test_pixels_are_reduced_before_any_shuffle(spark, awkward_archive, plan_of, configure, name):
-    configure("spark.sql.files.maxPartitionBytes", 512)
+def test_pixels_are_reduced_before_any_shuffle(spark, awkward_archive, plan_of, monkeypatch, name):
+    monkeypatch.setattr("radiolake.sources.archive.SMALLEST_SPLIT_BYTES", 512)
     shuffled = shuffled_columns(plan_of(JOBS[name](spark, awkward_archive)))
     assert shuffled and not shuffled & {"content", "data"}
 

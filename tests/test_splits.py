@@ -60,8 +60,8 @@ def test_balanced_splits_thin_out_the_stratified_split(spark, archive, output):
     for split, ratio in (("train", 1), ("validation", 4)):
         positives = labels_in(sides.values(), split)[1]
         assert labels_in(rows.values(), split) == {1: positives, 0: ratio * positives}
-        stored = spark.read.parquet(f"{output.path}/splits/version=1/split={split}")
-        assert stored.count() == (1 + ratio) * positives
+        members = [(name, row["label"]) for name, row in rows.items() if row["split"] == split]
+        assert_same_rows(read_results(output / split), members)
 
 
 def test_balancing_a_hundred_rows(spark):
@@ -132,6 +132,13 @@ def test_random_sample(spark, archive):
     assert splits.random_study_sample(spark, archive, n=10**6).count() == len(studies)
 
 
+def test_a_large_sample_draws_what_a_small_one_would(spark, monkeypatch):
+    rows = population(spark, 1_000, 0)
+    expected = rows_of(sampling.sample_rows(rows, 300))
+    monkeypatch.setattr(sampling, "MAX_TOP_ROWS", 10)
+    assert_same_rows(sampling.sample_rows(rows, 300), expected)
+
+
 def test_case_control_sample(spark, archive):
     positives = sum(study["label"] for study in slow.studies(archive).values())
     rows = keyed(splits.case_control_sample(spark, archive, ratio=3), "image_id").values()

@@ -124,3 +124,10 @@ def test_a_smaller_path_replaces_an_image_even_if_it_is_unreadable(spark, tmp_pa
     for folder, content, expected in steps:
         feed = inbox.deliver([{"path": f"images_{folder}/images/a.png", "content": content}])
         assert_same_rows(archive_streams.cohort_mode_stream(feed, StreamRun(output), members), expected)
+
+
+def test_tables_are_not_continued_from_another_restart_folder(spark, tmp_path, output):
+    feed = Inbox(spark, tmp_path, "predictions").deliver([(1, "a.png", 1, 0.5, moment())])
+    runs.confusion_stream(feed, StreamRun(output))
+    with pytest.raises(ValueError, match="another restart folder"):
+        runs.confusion_stream(feed, StreamRun(output, str(tmp_path / "elsewhere")))
