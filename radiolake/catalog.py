@@ -27,6 +27,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
+    and function.__module__ == module.__name__
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "archive_dir"]
 }

@@ -74,14 +74,15 @@ def _top_level_elements(content: memoryview) -> dict[tuple[int, int], memoryview
     return elements
 
 
-def _element_header(content: memoryview, position: int, explicit: bool):
+def _element_header(content: memoryview, position: int, explicit: bool) -> tuple:
     """The tag, value representation, value length and value position of one element."""
-    group, element, kind, length = struct.unpack_from("<HH2sH", content, position)
+    group, element, kind = struct.unpack_from("<HH2s", content, position)
     if not explicit or group == ITEM_END[0]:
-        return (group, element), b"", struct.unpack_from("<I", content, position + 4)[0], position + 8
-    if kind in LONG_VALUES:
-        return (group, element), kind, struct.unpack_from("<I", content, position + 8)[0], position + 12
-    return (group, element), kind, length, position + 8
+        kind, layout = b"", "<4xI"
+    else:
+        layout = "<8xI" if kind in LONG_VALUES else "<6xH"
+    (length,) = struct.unpack_from(layout, content, position)
+    return (group, element), kind, length, position + struct.calcsize(layout)
 
 
 def _pixels(elements: dict[tuple[int, int], memoryview]) -> np.ndarray:

@@ -23,7 +23,9 @@ def mode(levels: np.ndarray, counts: np.ndarray) -> int | None:
     return int(levels[counts.argmax()]) if len(levels) else None
 
 
-def bin_levels(levels: np.ndarray, counts: np.ndarray, bins: int) -> tuple[float, float, np.ndarray]:
+def bin_levels(
+    levels: np.ndarray, counts: np.ndarray, bins: int
+) -> tuple[float, float, np.ndarray]:
     """The start, span and counts of equal-width bins from the least to the greatest level."""
     start, span = int(levels[0]), int(levels[-1] - levels[0])
     if span:

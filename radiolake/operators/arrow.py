@@ -64,22 +64,35 @@ def map_rows(
     returns: str,
 ) -> DataFrame:
     """``map_chunks`` for a function of one row's input values."""
-    return map_chunks(rows, inputs, lambda: lambda chunk: [function(*row) for row in chunk], returns)
+
+    def on_chunk(chunk: list[tuple]) -> list[tuple | None]:
+        return [function(*row) for row in chunk]
+
+    return map_chunks(rows, inputs, lambda: on_chunk, returns)
 
 
 def map_images(
-    images: DataFrame, function: Callable[..., tuple], returns: str, arguments: Sequence[Column] = ()
+    images: DataFrame,
+    function: Callable[..., tuple],
+    returns: str,
+    arguments: Sequence[Column] = (),
 ) -> DataFrame:
     """Replace the pixel columns by ``function(pixels, *arguments)``; nulls without pixels."""
 
-    def on_row(height, width, channels, dtype, data, *values):
-        if data is None:
-            return None
-        return function(unpack(height, width, channels, dtype, data), *values)
+    def on_row(*row) -> tuple | None:
+        pixels, values = image_and_arguments(*row)
+        return None if pixels is None else function(pixels, *values)
 
     return map_rows(images, [*PIXEL_COLUMNS, *arguments], on_row, returns)
 
 
+def image_and_arguments(
+    height: int, width: int, channels: int, dtype: str, data: bytes | None, *values
+) -> tuple[np.ndarray | None, tuple]:
+    """Split a row that starts with the pixel columns into its array, if any, and the rest."""
+    return None if data is None else unpack(height, width, channels, dtype, data), values
+
+
 def map_groups(
     rows: DataFrame, by: Sequence[str], function: Callable[[pa.Table], list[tuple]], returns: str
 ) -> DataFrame:

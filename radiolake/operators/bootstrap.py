@@ -48,7 +48,9 @@ def bootstrap_intervals(
 
     def intervals(group: pa.Table) -> list[tuple]:
         group = group.sort_by("cell")
-        pos, neg, tp, fp, wins = (group[name].to_numpy() for name in ("pos", "neg", "tp", "fp", "wins"))
+        pos, neg, tp, fp, wins = (
+            group[name].to_numpy() for name in ("pos", "neg", "tp", "fp", "wins")
+        )
         random = np.random.default_rng(group["seed"][0].as_py())
         metrics = {
             "roc_auc": _redraw_area(pos, neg, wins.sum(), replicates, random),
@@ -59,7 +61,9 @@ def bootstrap_intervals(
             for metric, (estimate, redrawn) in metrics.items()
         ]
 
-    return map_groups(cells, by, intervals, "metric string, estimate double, low double, high double")
+    return map_groups(
+        cells, by, intervals, "metric string, estimate double, low double, high double"
+    )
 
 
 def _rank_cell(running: str, here: str, total: str) -> Column:

@@ -24,7 +24,9 @@ LARGE_GROUPS_PER_PASS = 100_000
 _FIT_SCHEMA = "n bigint, slope double, intercept double, loss double, converged boolean"
 
 
-def calibrate(scores: DataFrame, by: Sequence[str], task_rows: int = MAX_ROWS_IN_ONE_TASK) -> DataFrame:
+def calibrate(
+    scores: DataFrame, by: Sequence[str], task_rows: int = MAX_ROWS_IN_ONE_TASK
+) -> DataFrame:
     """The ``slope`` and ``intercept`` on each group's log-odds that minimise its ``loss``.
 
     Targets are smoothed by the class sizes, so a minimum exists even for separable classes.

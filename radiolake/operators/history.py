@@ -34,7 +34,9 @@ def current_entries(logs: DataFrame) -> DataFrame:
 
 def history_series(logs: DataFrame) -> DataFrame:
     """One ``(metric, value)`` row per epoch and curve; the value is null unless it is finite."""
-    values = [F.when(is_finite(column), F.col(column)).alias(name) for name, column in SERIES.items()]
+    values = [
+        F.when(is_finite(column), F.col(column)).alias(name) for name, column in SERIES.items()
+    ]
     entries = current_entries(logs).select(*RUN, "epoch", *values)
     return entries.unpivot([*RUN, "epoch"], list(SERIES), "metric", "value")
 
@@ -43,7 +45,8 @@ def best_checkpoints(logs: DataFrame) -> DataFrame:
     """The improving epochs, numbered by ``checkpoint_no``; a run's last one ``is_best``."""
     slices = slice_large_groups(logs, RUN, "epoch")
     epochs = accumulate(current_entries(logs), RUN, ["epoch"], slices, best=_best_so_far())
-    improving = epochs.where(F.col("best.epoch") == F.col("epoch")).select(*RUN, "epoch", "val_loss")
+    is_new_low = F.col("best.epoch") == F.col("epoch")
+    improving = epochs.where(is_new_low).select(*RUN, "epoch", "val_loss")
     numbered = accumulate(improving, RUN, ["epoch"], slices, number=running_count())
     return numbered.select(
         *improving.columns,
@@ -53,7 +56,7 @@ def best_checkpoints(logs: DataFrame) -> DataFrame:
 
 
 def early_stop(logs: DataFrame, patience: int = PATIENCE) -> DataFrame:
-    """Where each run stops after ``patience`` logged epochs without improving, and what it keeps."""
+    """Each run's stop after ``patience`` logged epochs without improving, and its best epoch.""",
     slices = slice_large_groups(logs, RUN, "epoch")
     epochs = accumulate(current_entries(logs), RUN, ["epoch"], slices, place=running_count())
     epochs = accumulate(epochs, RUN, ["epoch"], slices, best=_best_so_far("place"))

@@ -121,7 +121,9 @@ def cohort_summary(pooled: DataFrame, percentiles: Sequence[int] = (25, 50, 75))
         F.min(F.when(F.col("up_to") * 100 >= total * percent, level)).alias(f"p{percent}")
         for percent in percentiles
     ]
-    return cohort_mode(levels, F.max("mean").alias("mean"), F.sqrt(variance).alias("std"), *quantiles)
+    return cohort_mode(
+        levels, F.max("mean").alias("mean"), F.sqrt(variance).alias("std"), *quantiles
+    )
 
 
 def cohort_distances(
@@ -156,7 +158,7 @@ def cohort_distances(
 def nearest_profile(
     images: DataFrame, modes: dict[str, int], prefer: str = TARGET_LABEL
 ) -> DataFrame:
-    """Add the cohort whose mode is nearest to ``image_mode``, as ``predicted`` and ``predicted_mode``.
+    """Add ``predicted``, the cohort whose ``predicted_mode`` is nearest to ``image_mode``.
 
     Ties go to ``prefer`` and then to the smaller name. Without a mode the prediction is null.
     """
@@ -174,7 +176,7 @@ def nearest_profile(
 
 
 def profile_match_rate(assigned: DataFrame, target: str = TARGET_LABEL) -> DataFrame:
-    """How often ``nearest_profile`` gives each cohort's images to it, and how often to the target."""
+    """How often ``nearest_profile`` gives a cohort's images to that cohort, and to the target.""",
     predicted = F.col("predicted")
     matches = predicted == F.col("cohort")
     return assigned.groupBy("cohort").agg(

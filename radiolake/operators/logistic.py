@@ -84,8 +84,8 @@ def held_out_scores(
     def score_all(in_fold: pa.Array, features: pa.Array) -> pa.Array:
         design, scores = _design(features), np.full((len(features), len(penalties)), np.nan)
         for fit in fits:
-            held_out = in_fold.to_numpy() == fit.held_out
-            scores[held_out, penalties.index(fit.penalty)] = sigmoid(design[held_out] @ fit.parameters)
+            unseen = in_fold.to_numpy() == fit.held_out
+            scores[unseen, penalties.index(fit.penalty)] = sigmoid(design[unseen] @ fit.parameters)
         return pa.array(list(scores), pa.list_(pa.float64()), from_pandas=True)
 
     scored = examples.withColumns(

@@ -118,7 +118,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 
-    Spark applies the limit in every map task, so at most ``k`` rows per task reach a group.
+    For ``k`` up to 1,000 Spark applies the limit in every map task too, so however large a group
+    is, only ``k`` of its rows per task are shuffled.
     """
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)

@@ -13,7 +13,9 @@ from radiolake.operators.cleaning import union_rows
 
 def table_shape(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``row_count`` and the list of ``columns``."""
-    return rows.groupBy(*by).agg(F.count("*").alias("row_count"), F.lit(rows.columns).alias("columns"))
+    return rows.groupBy(*by).agg(
+        F.count("*").alias("row_count"), F.lit(rows.columns).alias("columns")
+    )
 
 
 def column_range(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -103,7 +105,6 @@ def demographic_profile(
         .groupBy(by, F.col("attribute").alias("section"), F.col("value").alias("item"))
         .agg(F.sum("n").alias("n"))
     )
-    ages = histogram(rows, "age", by=[by]).select(
-        by, F.lit("age").alias("section"), F.col("bin").cast("string").alias("item"), "n", "lo", "hi"
-    )
+    bin_names = F.lit("age").alias("section"), F.col("bin").cast("string").alias("item")
+    ages = histogram(rows, "age", by=[by]).select(by, *bin_names, "n", "lo", "hi")
     return union_rows(ages, counts)

@@ -9,8 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolake.kernels.network import Layer, for_grey_input, forward
-from radiolake.kernels.pixels import unpack
-from radiolake.operators.arrow import CHUNK_ROWS, PIXEL_COLUMNS, as_matrix, map_chunks
+from radiolake.operators.arrow import (
+    CHUNK_ROWS,
+    PIXEL_COLUMNS,
+    as_matrix,
+    image_and_arguments,
+    map_chunks,
+)
 from radiolake.operators.transforms import Transform
 from radiolake.protocol import INPUT_CHANNELS
 from radiolake.sources.models import MAX_MODEL_BYTES
@@ -59,29 +64,26 @@ def predict_images(
     """
     arguments, preparations = [], []
     for prepare in outputs.values():
-        first = len(PIXEL_COLUMNS) + len(arguments)
-        preparations.append((prepare.function, slice(first, first + len(prepare.arguments))))
+        own = slice(len(arguments), len(arguments) + len(prepare.arguments))
+        preparations.append((prepare.function, own))
         arguments.extend(prepare.arguments)
     dtype = {"float": np.float32, "double": np.float64}[value_type]
 
-    def make_function():
-        predict = make_predictor()
-
-        def on_chunk(rows: list[tuple]) -> list[tuple | None]:
-            present = {number: row for number, row in enumerate(rows) if row[4] is not None}
-            if not present:
-                return [None] * len(rows)
-            columns = []
-            for function, taken in preparations:
-                stack = np.stack([function(unpack(*row[:5]), *row[taken]) for row in present.values()])
-                columns.append(predict(stack).reshape(len(stack), -1).astype(dtype))
-            results = dict(zip(present, zip(*columns)))
-            return [results.get(number) for number in range(len(rows))]
-
-        return on_chunk
+    def on_chunk(predict: Predictor, rows: list[tuple]) -> list[tuple | None]:
+        decoded = [image_and_arguments(*row) for row in rows]
+        present = [(pixels, values) for pixels, values in decoded if pixels is not None]
+        columns = []
+        for function, own in preparations if present else ():
+            stack = np.stack([function(pixels, *values[own]) for pixels, values in present])
+            columns.append(predict(stack).reshape(len(stack), -1).astype(dtype))
+        results = zip(*columns)
+        return [None if pixels is None else next(results) for pixels, _ in decoded]
 
     returns = ", ".join(f"{name} array<{value_type}>" for name in outputs)
-    return map_chunks(images, [*PIXEL_COLUMNS, *arguments], make_function, returns, batch_size)
+    inputs = [*PIXEL_COLUMNS, *arguments]
+    return map_chunks(
+        images, inputs, lambda: partial(on_chunk, make_predictor()), returns, batch_size
+    )
 
 
 def extract_features(images: DataFrame, backbone: SharedLayers, prepare: Transform) -> DataFrame:

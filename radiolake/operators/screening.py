@@ -22,13 +22,15 @@ class Screener:
         self._threshold = model.threshold
 
     def screen(self, files: DataFrame) -> DataFrame:
-        """Replace ``content`` by the tags, ``status``, ``reject_reasons``, ``score`` and ``verdict``."""
+        """Replace ``content`` by tags, a ``status`` with reasons, ``score`` and ``verdict``."""
         eligible = F.col("eligible")
         checked = check_eligibility(parse_dicom(files))
         admitted = checked.withColumn("data", F.when(eligible, F.col("data")))
         scored = score_images(admitted, self._network, score=self._prepare)
         status = F.when(eligible, SCORED).when(F.isnull("error"), REJECTED).otherwise(UNREADABLE)
-        decided = scored.withColumns({"status": status, "verdict": verdict("score", self._threshold)})
+        decided = scored.withColumns(
+            {"status": status, "verdict": verdict("score", self._threshold)}
+        )
         return decided.drop("eligible")
 
 

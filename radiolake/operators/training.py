@@ -205,6 +205,10 @@ def _average_in_tiers(updates: DataFrame, shards: int, fan_in: int) -> tuple:
 def _average(updates: pa.Table) -> tuple:
     """One update that stands for several, their weights weighted by the examples they saw."""
     rows = sorted(updates.to_pylist(), key=itemgetter("shard"))
-    seen, loss, correct = (sum(row[name] for row in rows) for name in ("examples", "loss", "correct"))
-    vector = sum(np.frombuffer(row["vector"], np.float32) * (row["examples"] / seen) for row in rows)
+    seen, loss, correct = (
+        sum(row[name] for row in rows) for name in ("examples", "loss", "correct")
+    )
+    vector = sum(
+        np.frombuffer(row["vector"], np.float32) * (row["examples"] / seen) for row in rows
+    )
     return rows[0]["shard"], seen, loss, correct, vector.tobytes()

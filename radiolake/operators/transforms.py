@@ -134,7 +134,9 @@ def warp_affine(
     return Transform(geometry.warp_affine, tuple(F.lit(value) for value in parameters))
 
 
-def augmentation_draws(epoch: int, seed: int = DEFAULT_SEED, key: str = "image_id") -> dict[str, Column]:
+def augmentation_draws(
+    epoch: int, seed: int = DEFAULT_SEED, key: str = "image_id"
+) -> dict[str, Column]:
     """The random warp parameters and ``flipped`` of each image in one epoch."""
     draws = {
         name: uniform(seed, f"{name}:{epoch}", key, lo=lo, hi=hi)

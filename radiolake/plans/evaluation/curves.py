@@ -67,7 +67,9 @@ def bootstrap_metric_intervals(
     return bootstrap_intervals(_curve(spark, archive_dir), threshold, RUN, seed=seed)
 
 
-def calibrate_scores(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+def calibrate_scores(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The sigmoid that turns each run's scores into probabilities at the observed prevalence.
 
     Writes the ``calibrations``, where ``converged`` is false for a fit that didn't settle.

@@ -48,7 +48,9 @@ def worst_errors(
     spark: SparkSession, archive_dir: str, k: int = 50, threshold: float = VALIDATION_THRESHOLD
 ) -> DataFrame:
     """Each run's ``k`` most confident false positives and ``k`` most confident false negatives."""
-    return decisions.worst_errors(Archive(spark, archive_dir).read("predictions"), threshold, k, RUN)
+    return decisions.worst_errors(
+        Archive(spark, archive_dir).read("predictions"), threshold, k, RUN
+    )
 
 
 def subgroup_performance(

@@ -1,5 +1,6 @@
 SELECT run_id, positives + negatives AS n, positives,
-       sum(pos * (negatives - fp + neg / 2)) OVER whole / nullif(positives * negatives, 0) AS roc_auc,
+       sum(pos * (negatives - fp + neg / 2)) OVER whole
+       / nullif(positives * negatives, 0) AS roc_auc,
        sum(pos * tp / (tp + fp)) OVER whole / nullif(positives, 0) AS average_precision,
        threshold, tp / (tp + fp) AS precision, tp / nullif(positives, 0) AS recall,
        2 * nullif(tp, 0) / (tp + fp + positives) AS f1

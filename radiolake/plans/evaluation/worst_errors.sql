@@ -9,4 +9,5 @@ SELECT run_id, outcome,
        (row_number() OVER (PARTITION BY run_id, outcome ORDER BY rank, image_id))::INTEGER AS place,
        image_id, score
 FROM mistakes
+WHERE image_id IS NOT NULL
 QUALIFY place <= 50

@@ -13,33 +13,42 @@ from radiolake.operators import curves, sampling, scoring, transforms
 from radiolake.operators.scoring import SharedLayers
 from radiolake.plans.inference.models import scoring_model
 from radiolake.plans.populations import labelled_images
-from radiolake.protocol import SCREENING_THRESHOLD, VALIDATION_THRESHOLD
+from radiolake.protocol import DEFAULT_SEED, SCREENING_THRESHOLD, VALIDATION_THRESHOLD
 from radiolake.sources.archive import Archive
 from radiolake.sources.locations import output_folder
-from radiolake.sources.models import backbone_of
+from radiolake.sources.models import Model, backbone_of
 from radiolake.sources.rasters import sound_rasters
 from radiolake.sources.scans import measure_image_files
 from radiolake.sources.tables import cached, write_results
 
 
 def extract_features(
-    spark: SparkSession, archive_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The backbone's output for every 8-bit raster, written once as ``features`` for later fits."""
-    archive = Archive(spark, archive_dir)
+    images = _eight_bit(Archive(spark, archive_dir))
+    output = output_folder(spark, output_dir, "extract_features")
     backbone = SharedLayers(spark, backbone_of(scoring_model(spark, archive_dir, model_dir).layers))
-    features = scoring.extract_features(_eight_bit(archive), backbone, transforms.validation_input())
-    return write_results(features, output_folder(spark, output_dir, "extract_features") / "features")
+    features = scoring.extract_features(images, backbone, transforms.validation_input())
+    return write_results(features, output / "features")
 
 
 def score_images(
-    spark: SparkSession, archive_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Score and decide every study's PNG file, null if it has no readable one. Writes ``scores``."""
+    """Score and decide every study, or give null without a readable file. Writes ``scores``."""
     archive = Archive(spark, archive_dir)
     model = scoring_model(spark, archive_dir, model_dir)
     files = archive.read_spread("png_files")
-    scored = measure_image_files(labelled_images(archive), files, _scorer(spark, model), selective=False)
+    scored = measure_image_files(
+        labelled_images(archive), files, _scorer(spark, model), selective=False
+    )
     predicted = apply_threshold("score", model.threshold).alias("predicted")
     scores = scored.select("image_id", "label", "score", predicted)
     return write_results(scores, output_folder(spark, output_dir, "score_images") / "scores")

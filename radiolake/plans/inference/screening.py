@@ -25,7 +25,10 @@ def dicom_eligibility(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def screen_dicom(
-    spark: SparkSession, archive_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Give each DICOM file's latest version a verdict, or say why it gets none.
 

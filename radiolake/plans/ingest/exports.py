@@ -13,13 +13,17 @@ from radiolake.sources.locations import Location, output_folder
 from radiolake.sources.tables import cached, write_together
 
 
-def ingest_full_csv(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_full_csv(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every data line of the full-layout exports, typed. Writes ``studies`` and ``quarantine``."""
     output = output_folder(spark, output_dir, "ingest_full_csv")
     return _ingest_layout(Archive(spark, archive_dir), exports.FULL, output)
 
 
-def ingest_sample_csv(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_sample_csv(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Like ``ingest_full_csv`` for the sample layout, whose text ages become whole years."""
     output = output_folder(spark, output_dir, "ingest_sample_csv")
     return _ingest_layout(Archive(spark, archive_dir), exports.SAMPLE, output)
@@ -46,7 +50,8 @@ def merge_study_deliveries(
             entries = union_rows(entries, listed.withColumn("was_listed", F.lit(True)))
         table.commit(entries)
 
-    origin = F.when(F.isnull("path"), "kept").when(F.col("was_listed"), "updated").otherwise("inserted")
+    from_line = F.when(F.col("was_listed"), "updated").otherwise("inserted")
+    origin = F.when(F.isnull("path"), "kept").otherwise(from_line)
     return table.read().select(
         "image_id", *CLINICAL_COLUMNS, origin.alias("origin"), F.col("path").alias("source_path")
     )

@@ -12,7 +12,9 @@ from radiolake.sources.scans import decode_png, scan_name, select_scans
 from radiolake.sources.tables import write_results
 
 
-def image_file_catalog(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+def image_file_catalog(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each image's file, its size and its number of copies. Writes ``catalog``."""
     scans = select_scans(Archive(spark, archive_dir).read("png_files"), "length")
     output = output_folder(spark, output_dir, "image_file_catalog")
@@ -26,15 +28,19 @@ def reconcile_files(spark: SparkSession, archive_dir: str) -> DataFrame:
     return lookups.reconcile_files(archive.read("studies"), files)
 
 
-def ingest_png_images(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_png_images(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Decode every scan once into the table ``images``; damaged files go to ``quarantine``."""
     scans = select_scans(Archive(spark, archive_dir).read_spread("png_files"), "content")
     images = _store(decode_png(scans), output_folder(spark, output_dir, "ingest_png_images"))
     return images.select("path", "image_id", "readable", "height", "width", "channels", "data")
 
 
-def ingest_dicom_files(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The tags and pixels of each DICOM file's latest version. Writes ``images`` and ``quarantine``."""
+def ingest_dicom_files(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Read each DICOM file's latest version into ``images``; bad ones go to ``quarantine``."""
     files = current_files(Archive(spark, archive_dir).read("dicom_files"))
     images = _store(parse_dicom(files), output_folder(spark, output_dir, "ingest_dicom_files"))
     return images.select("path", "readable", *TAG_COLUMNS, *PIXEL_COLUMNS)

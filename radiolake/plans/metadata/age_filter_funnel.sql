@@ -8,5 +8,6 @@ WITH steps AS (
     FROM (VALUES ('full'), ('sample')) sources(source) LEFT JOIN list_rows USING (source)
     GROUP BY source
 )
-SELECT *, coalesce(lag(remaining) OVER (PARTITION BY source ORDER BY step) - remaining, 0) AS removed
+SELECT *,
+       coalesce(lag(remaining) OVER (PARTITION BY source ORDER BY step) - remaining, 0) AS removed
 FROM steps

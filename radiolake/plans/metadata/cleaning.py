@@ -89,7 +89,9 @@ def label_vocabulary(spark: SparkSession, archive_dir: str) -> DataFrame:
     return labels.label_vocabulary(rows, by=["source"])
 
 
-def multi_hot_labels(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+def multi_hot_labels(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A 0/1 flag per image and finding. Writes ``vocabulary``, which names the flags."""
     studies = Archive(spark, archive_dir).read("studies")
     vocabulary = labels.flag_vocabulary(studies)

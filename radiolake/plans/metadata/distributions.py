@@ -135,7 +135,9 @@ def sample_representativeness(spark: SparkSession, archive_dir: str) -> DataFram
             "source", F.lit("label").alias("attribute"), F.explode(label_array()).alias("value")
         ),
     )
-    sizes = [F.count_if(F.col("source") == source).alias(f"{source}_n") for source in (FULL, SAMPLE)]
+    sizes = [
+        F.count_if(F.col("source") == source).alias(f"{source}_n") for source in (FULL, SAMPLE)
+    ]
     shares = {
         f"{source}_share": F.try_divide(f"{source}_n", f"totals.{source}_n")
         for source in (FULL, SAMPLE)

@@ -37,7 +37,9 @@ def metadata_exploration_report(
         f"{source}_adults": labels.multi_hot(adults(rows, *CLINICAL_COLUMNS), vocabulary)
         for source, rows in lists.items()
     }
-    stored = write_together(output, vocabulary=labels.vocabulary_table(spark, vocabulary), **cleaned)
+    stored = write_together(
+        output, vocabulary=labels.vocabulary_table(spark, vocabulary), **cleaned
+    )
 
     images = by_source({source: stored[f"{source}_adults"] for source in lists})
     every_label = stored["vocabulary"].withColumn("source", F.explode(F.lit(list(lists))))

@@ -1,4 +1,4 @@
-"""The nearest-mode rule: call an image by the disease whose most frequent level is nearest its own."""
+"""The nearest-mode rule: an image has the disease whose commonest level is nearest its own."""
 
 from functools import partial
 
@@ -72,7 +72,9 @@ def intensity_classifier_holdout(spark: SparkSession, archive_dir: str) -> DataF
     )
     files = archive.read_spread("png_files")
     measured = measure_image_files(unseen, files, intensity.image_mode, selective=False)
-    assigned = intensity.nearest_profile(measured.withColumnRenamed("mode_level", "image_mode"), modes)
+    assigned = intensity.nearest_profile(
+        measured.withColumnRenamed("mode_level", "image_mode"), modes
+    )
     counts = value_counts(assigned, "predicted", by=["label"])
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("label")))
 

@@ -66,7 +66,9 @@ def augment_images(
     return augmented.select("image_id", "height", "width", *draws, "pixels")
 
 
-def resize_nearest(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+def resize_nearest(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write ``images`` at the model's size as training resizes them; return each one's digest."""
 
     def with_digest(pixels: np.ndarray) -> tuple:
@@ -80,7 +82,9 @@ def resize_nearest(spark: SparkSession, archive_dir: str, output_dir: str | None
     return stored.select("image_id", "channels", "dtype", "data_sha256")
 
 
-def resize_bilinear(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+def resize_bilinear(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write ``images`` at the model's size as screening resizes them; return a summary of each."""
 
     def with_summary(pixels: np.ndarray) -> tuple:

@@ -81,7 +81,8 @@ current_epochs AS (
 judged_epochs AS (
     SELECT run_id, epoch, val_loss,
            coalesce(isfinite(val_loss) AND val_loss < coalesce(
-               min(val_loss) FILTER (isfinite(val_loss)) OVER earlier, 'infinity'), false) AS improves
+               min(val_loss) FILTER (isfinite(val_loss)) OVER earlier, 'infinity'
+           ), false) AS improves
     FROM current_epochs
     WINDOW earlier AS (PARTITION BY run_id ORDER BY epoch
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

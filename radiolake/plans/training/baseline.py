@@ -42,7 +42,7 @@ def fit_logistic_head(
 def model_save_and_reload(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score every complete vector before saving the ``model`` and after loading it from its files."""
+    """Score every complete vector before saving the ``model`` and after loading it again."""
     archive = Archive(spark, archive_dir)
     with cached(_examples(archive)) as examples:
         fitted = _fit(examples, PENALTY)
@@ -112,8 +112,10 @@ def _fit(examples: DataFrame, penalty: float) -> Model | None:
 
 def _reported(fits: list[logistic.LogisticFit]) -> list[logistic.LogisticFit]:
     for fit in fits:
-        level, outcome = (logging.INFO, "converged") if fit.converged else (logging.WARNING, "did not converge")
-        _log.log(level, "the fit with penalty %g %s at loss %g", fit.penalty, outcome, fit.objective)
+        if fit.converged:
+            _log.info("the fit with penalty %g converged at %g", fit.penalty, fit.objective)
+        else:
+            _log.warning("the fit with penalty %g did not converge", fit.penalty)
     return fits
 
 

@@ -55,7 +55,8 @@ def decoded_sets(archive: Archive, sets: Sequence[str], output: Location, seed:
     splits = sampling.balanced_splits(labelled_images(archive), seed=seed)
     shrink = transforms.chain(transforms.grey(), transforms.shrink_nearest())
     with cached(splits.where(F.col("split").isin(list(sets)))) as wanted:
-        images = materialize(measure_image_files(wanted, archive.read("png_files"), shrink), "images")
+        decoded = measure_image_files(wanted, archive.read("png_files"), shrink)
+        images = materialize(decoded, "images")
     write_results(unreadable(images, "split"), output / "unusable_images")
     return readable(images).select("image_id", "label", "split", *PIXEL_COLUMNS)
 
@@ -68,7 +69,9 @@ def _in_batches(images: DataFrame, batch_size: int, epoch: int, seed: int) -> Da
     return spread.sortWithinPartitions("batch_id", "slot")
 
 
-def _store_tensors(batches: DataFrame, prepare: transforms.Transform, output: Location) -> DataFrame:
+def _store_tensors(
+    batches: DataFrame, prepare: transforms.Transform, output: Location
+) -> DataFrame:
     """Write the full tensors, with two means by which a reader can check what it has loaded."""
 
     def with_means(grey: np.ndarray) -> tuple:

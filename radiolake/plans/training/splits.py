@@ -18,7 +18,9 @@ from radiolake.sources.scans import select_scans
 from radiolake.sources.tables import write_results, write_together
 
 
-def training_manifest(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+def training_manifest(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every image with its file, findings and class, and with untrusted ages blanked.
 
     Writes the ``manifest`` with label flags, their ``vocabulary``, and the ``reconciliation`` of
@@ -54,9 +56,12 @@ def random_study_sample(
 
 
 def case_control_sample(
-    spark: SparkSession, archive_dir: str, ratio: int = VALIDATION_NEGATIVES, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    archive_dir: str,
+    ratio: int = VALIDATION_NEGATIVES,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Every pneumonia image and ``ratio`` random others for each: a test set of fixed prevalence."""
+    """Every pneumonia image and ``ratio`` random others for each: a set of fixed prevalence."""
     return sampling.sample_negatives(labelled_images(Archive(spark, archive_dir)), ratio, seed=seed)
 
 
@@ -65,7 +70,9 @@ def stratified_split(spark: SparkSession, archive_dir: str, seed: int = DEFAULT_
     return sampling.stratified_split(labelled_images(Archive(spark, archive_dir)), seed=seed)
 
 
-def patient_grouped_split(spark: SparkSession, archive_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def patient_grouped_split(
+    spark: SparkSession, archive_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """All patients split 80/20, so that no one is validated on after being trained on."""
     images = labelled_images(Archive(spark, archive_dir), "patient_id")
     return sampling.grouped_split(images, seed=seed)
@@ -82,7 +89,9 @@ def balanced_splits(
     splits = sampling.balanced_splits(labelled_images(Archive(spark, archive_dir)), seed=seed)
     output = output_folder(spark, output_dir, "balanced_splits")
     stored = write_results(splits, output / "splits")
-    sets = {name: stored.where(F.col("split") == name).drop("split") for name in (TRAIN, VALIDATION)}
+    sets = {
+        name: stored.where(F.col("split") == name).drop("split") for name in (TRAIN, VALIDATION)
+    }
     write_together(output, **sets)
     return stored
 
@@ -91,10 +100,14 @@ def split_profile(spark: SparkSession, archive_dir: str, seed: int = DEFAULT_SEE
     """The sizes, ages and genders of the two balanced sets, which should look alike."""
     images = labelled_images(Archive(spark, archive_dir), "age", "gender")
     used = sampling.balanced_splits(images, seed=seed).where(F.col("split") != UNUSED)
-    return demographic_profile(null_outliers(used), "split", [TRAIN, VALIDATION], {"gender": "gender"})
+    return demographic_profile(
+        null_outliers(used), "split", [TRAIN, VALIDATION], {"gender": "gender"}
+    )
 
 
-def split_patient_overlap(spark: SparkSession, archive_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def split_patient_overlap(
+    spark: SparkSession, archive_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Each patient's images in the two balanced sets; a patient in both ``leaks``."""
     images = labelled_images(Archive(spark, archive_dir), "patient_id")
     splits = sampling.balanced_splits(images, seed=seed).dropna(subset=["patient_id"])

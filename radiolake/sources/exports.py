@@ -54,7 +54,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     it repairs stray quotes, and judges a line only by the columns that a query selects.
     """
     texts = {
-        name: F.nullif(F.get("_fields", place), F.lit("")) for place, name in enumerate(STUDY_FIELDS)
+        name: F.nullif(F.get("_fields", place), F.lit(""))
+        for place, name in enumerate(STUDY_FIELDS)
     }
     numbers = {name: kind for name, kind in STUDY_FIELDS.items() if kind in NUMBER_FORMATS}
     raw = (
@@ -97,7 +98,9 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 def _data_lines(files: DataFrame) -> DataFrame:
     """The non-empty lines after the header, dealt out evenly since one file may hold most."""
     others = [name for name in files.columns if name != "content"]
-    lines = files.select(*others, F.posexplode(F.split("content", r"\r?\n")).alias("before", "line"))
+    lines = files.select(
+        *others, F.posexplode(F.split("content", r"\r?\n")).alias("before", "line")
+    )
     return (
         lines.where((F.col("before") > 0) & (F.col("line") != ""))
         .select(*others, (F.col("before") + 1).alias("line_no"), "line")

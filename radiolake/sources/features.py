@@ -10,5 +10,5 @@ FEATURE_WIDTH = 32
 
 def complete_vectors(vectors: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
     """Each image once whose ``features`` are exactly ``width`` finite numbers."""
-    is_complete = (F.size("features") == width) & F.forall("features", lambda value: is_finite(value))
+    is_complete = (F.size("features") == width) & F.forall("features", is_finite)
     return vectors.where(is_complete).dropDuplicates(["image_id"])

@@ -46,7 +46,8 @@ class IncrementalTable:
         self._commits = [
             _Commit(int(match[1]), match[2] == "snapshot", location / name)
             for name in location.names()
-            if (match := _COMMIT_NAME.fullmatch(name)) and (location / name / COMPLETE_MARK).exists()
+            if (match := _COMMIT_NAME.fullmatch(name))
+            and (location / name / COMPLETE_MARK).exists()
         ]
         self._schema = None
         if (location / _SCHEMA_FILE).exists():
@@ -63,7 +64,9 @@ class IncrementalTable:
         if number == self.last_commit:
             return
         if number != self.last_commit + 1:
-            raise ValueError(f"{self._location.path} is at commit {self.last_commit}, not {number - 1}")
+            raise ValueError(
+                f"{self._location.path} is at commit {self.last_commit}, not {number - 1}"
+            )
         if self._schema is None:
             self._schema = rows.schema
             self._location.add_file(_SCHEMA_FILE, rows.schema.json().encode())
@@ -101,9 +104,10 @@ class IncrementalTable:
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if self._schema is None:
             raise FileNotFoundError(f"nothing has been committed to {self._location.path}")
-        reader = self._location.spark.read.schema(self._schema).option("basePath", self._location.path)
-        rows = reader.parquet(*[commit.folder.path for commit in commits]).select(*self._schema.names)
-        return rows if commits else rows.limit(0)
+        reader = self._location.spark.read.schema(self._schema)
+        folders = [commit.folder.path for commit in commits]
+        rows = reader.option("basePath", self._location.path).parquet(*folders)
+        return (rows if folders else rows.limit(0)).select(*self._schema.names)
 
 
 def upsert_table(

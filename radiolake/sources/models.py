@@ -79,7 +79,9 @@ def read_layers(table: Location) -> list[Layer]:
     rows = table.spark.read.parquet(table.path).toArrow().sort_by("layer_no")
     layers = []
     for number, row in enumerate(rows.drop_columns(["weights", "bias"]).to_pylist()):
-        layer = Layer(row["layer_name"], row["section"], row["kind"], row["size"], row["activation"])
+        layer = Layer(
+            row["layer_name"], row["section"], row["kind"], row["size"], row["activation"]
+        )
         if layer.kind not in KINDS or layer.activation not in ACTIVATIONS:
             raise ValueError(f"layer {layer.name} is unsupported: {layer.kind}, {layer.activation}")
         weights, bias = (rows[name][number].values.to_numpy() for name in ("weights", "bias"))

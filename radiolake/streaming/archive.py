@@ -47,7 +47,7 @@ def label_totals_stream(files: DataFrame, run: StreamRun) -> DataFrame:
 def cohort_mode_stream(files: DataFrame, run: StreamRun, members: DataFrame) -> DataFrame:
     """The size and mode of fixed cohorts over all PNG files so far, from their ``level_counts``.
 
-    ``members`` lists ``(cohort, image_id)``. The counts of each image's file are kept in ``entries``.
+    ``members`` lists ``(cohort, image_id)``. Each image's own counts are kept in ``entries``.
     """
     entries = upsert_table(run.output / "entries", ["image_id"], ["path"], keep="least")
     pooled = totals_table(run.output / "level_counts", ["cohort", "level"], commits_per_snapshot=1)

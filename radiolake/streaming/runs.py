@@ -17,7 +17,9 @@ def confusion_stream(
 ) -> DataFrame:
     """Each run's confusion matrix and mean score per UTC day, kept in ``daily_counts``."""
     daily = totals_table(run.output / "daily_counts", [*RUN, "day"])
-    totals = [*confusion_cells(threshold), F.count("*").alias("n"), F.sum("score").alias("score_sum")]
+    totals = [
+        *confusion_cells(threshold), F.count("*").alias("n"), F.sum("score").alias("score_sum")
+    ]
     dated = predictions.where(is_usable()).withColumn("day", utc_day("scored_at"))
 
     def apply_batch(scores: DataFrame, number: int) -> None:

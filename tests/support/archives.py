@@ -82,7 +82,9 @@ def toy_network() -> list[tuple]:
     for number, (section, kind, size, inputs, outputs, activation) in enumerate(plan):
         weights = random.normal(0.02, 0.25, inputs * outputs * (9 if kind == "conv" else 1))
         description = (f"{kind}_{number}", 10 * number, section, kind, size, inputs, outputs)
-        rows.append((*description, activation, weights.tolist(), random.normal(0, 0.1, outputs).tolist()))
+        rows.append(
+            (*description, activation, weights.tolist(), random.normal(0, 0.1, outputs).tolist())
+        )
     return rows[::-1]
 
 
@@ -137,7 +139,9 @@ def _rasters(names, random) -> list[tuple]:
         (random.integers(-900, 900, (700, 5)), "int16"),
         (random.integers(0, 256, (230, 460, 3)), "uint8"),
     ]
-    kinds = [(1, 0, 256, "uint8")] * 4 + [(3, 0, 256, "uint8"), (4, 0, 600, "uint16"), (3, -99, 300, "int16")]
+    kinds = [(1, 0, 256, "uint8")] * 4 + [
+        (3, 0, 256, "uint8"), (4, 0, 600, "uint16"), (3, -99, 300, "int16")
+    ]
     noisy = [(_noise(random, *kind[:3]), kind[3]) for kind in (_pick(random, kinds) for _ in names)]
     rows = [raster(name, *image) for name, image in zip(names[8:], special + noisy)]
     unsound = [
@@ -155,15 +159,21 @@ def _rasters(names, random) -> list[tuple]:
 
 def _png_files(names, random) -> list[tuple]:
     def scan() -> bytes:
-        pixels = _noise(random, _pick(random, [1, 1, 1, 3, 4]), *_pick(random, [(0, 256), (15, 40)]))
+        pixels = _noise(
+            random, _pick(random, [1, 1, 1, 3, 4]), *_pick(random, [(0, 256), (15, 40)])
+        )
         return png_file(pixels, random.integers(0, 5, 3).tolist())
 
-    files = {f"images_2/images/{name}": scan() for name in [*names[:90], *names[95:150], *names[158:]]}
+    files = {
+        f"images_2/images/{name}": scan() for name in [*names[:90], *names[95:150], *names[158:]]
+    }
     # Deliberately damaged files, and second copies that sort before or after the first.
     damaged = [None, b"", b"<html>", scan()[:-9], png_file(np.zeros((4, 4))), png_file([[255]])] * 3
     files |= {f"images_1/rescans/{name}": content for name, content in zip(names[5::13], damaged)}
     files |= {f"images_{1 + 2 * (n % 2)}/again/{name}": scan() for n, name in enumerate(names[::7])}
-    strays = ["images_0/091.png", "drafts/images/092.png", "images_0/a/b/093.png", "images_0/a/094.PNG"]
+    strays = [
+        "images_0/091.png", "drafts/images/092.png", "images_0/a/b/093.png", "images_0/a/094.PNG"
+    ]
     files |= {path: scan() for path in [*strays, "Images_0/a/090.png", "images/a/orphan.png"]}
     return [
         (path, path.split("/")[0], moment(number), len(content or b"?"), content)
@@ -196,7 +206,11 @@ def _dicom_files(random) -> list[tuple]:
         None,
     ]
     rows = [(f"in/{n}.dcm", moment(5 * n), content) for n, content in enumerate(contents)]
-    resent = [("in/0.dcm", moment(90), None), ("in/1.dcm", moment(-3), contents[7]), ("in/14.dcm", moment(99), contents[0])]
+    resent = [
+        ("in/0.dcm", moment(90), None),
+        ("in/1.dcm", moment(-3), contents[7]),
+        ("in/14.dcm", moment(99), contents[0]),
+    ]
     return rows + resent + rows[2:3] * 12
 
 
@@ -205,7 +219,13 @@ def _features(studies, random) -> list[tuple]:
         ill = "Pneumonia" in (study["finding_labels"] or "").split("|")
         return (random.normal(0.6 * ill, 1, 32) * np.linspace(0.2, 3, 32)).tolist()
 
-    broken = [None, [], [1.0] * 31, [1.0] * 33, *([0.0] * 31 + [bad] for bad in (None, math.nan, math.inf, -math.inf))]
+    broken = [
+        None,
+        [],
+        [1.0] * 31,
+        [1.0] * 33,
+        *([0.0] * 31 + [bad] for bad in (None, math.nan, math.inf, -math.inf)),
+    ]
     rows = [(study["image_id"], vector(study)) for study in studies[12:]]
     rows += [(study["image_id"], values) for study, values in zip(studies, [[0.0] * 32, *broken])]
     return rows + rows[:4] + [("orphan.png", [0.5] * 32)]
@@ -215,9 +235,13 @@ def _predictions(names, random) -> list[tuple]:
     def logged(run, count, score, labels=(0, 0, 1)):
         truths = (_pick(random, labels) for _ in range(count))
         images = [*names, None, "unknown.png"]
-        return [(run, _pick(random, images), y, score(y), moment(random.integers(-2, 60))) for y in truths]
+        return [
+            (run, _pick(random, images), y, score(y), moment(random.integers(-2, 60)))
+            for y in truths
+        ]
 
     edges = [0.0, 0.32, 0.35, 0.5, 1.0]
+    unusable = [None, math.nan, -1.0, 1.5, math.inf]
     rows = [
         *logged(1, 900, lambda y: random.beta(2 + y, 3)),
         *logged(2, 300, lambda y: 0.5 + 1e-6 * random.normal(y)),
@@ -227,8 +251,9 @@ def _predictions(names, random) -> list[tuple]:
         *logged(6, 20, lambda y: random.random(), labels=[1]),
         *logged(7, 1, lambda y: 0.9),
         *logged(8, 60, lambda y: 0.1 + 0.8 * y + 0.05 * random.random()),
-        *logged(9, 90, lambda y: _pick(random, [*edges, None, math.nan, -1.0, 1.5, math.inf]), [0, 1, None, -1, 2]),
+        *logged(9, 90, lambda y: _pick(random, edges + unusable), [0, 1, None, -1, 2]),
         *logged(10, 3, lambda y: math.nan),
+        (1, None, 0, 0.999, moment()),
         *[(-11, "000.png", 0, 0.25, moment()), (-11, "000.png", 1, 0.45, moment())],
     ]
     return rows + rows[:40]
@@ -238,9 +263,13 @@ def _epoch_logs(random) -> list[tuple]:
     losses = [0.5, 0.5, 0.6, 0.7, 0.0, None, math.nan, math.inf, -math.inf]
     rows = []
     for run in range(40):
-        epochs = [epoch for epoch in range(1, 400 if run == 0 else 2 + run % 19) if random.random() < 0.9]
+        epochs = [
+            epoch for epoch in range(1, 400 if run == 0 else 2 + run % 19) if random.random() < 0.9
+        ]
         for hour, epoch in enumerate([*epochs, *epochs[2:5]]):
-            metrics = [_pick(random, [*losses, *random.uniform(0.1, 1, 9).tolist()]) for _ in range(4)]
+            metrics = [
+                _pick(random, [*losses, *random.uniform(0.1, 1, 9).tolist()]) for _ in range(4)
+            ]
             metrics[2] = {0: random.random() - epoch / 50, 9: None}.get(run, metrics[2])
             rows.append((run, epoch, moment(hour), *metrics))
     return [rows[number] for number in random.permutation(len(rows))] + rows[:20]
@@ -248,9 +277,16 @@ def _epoch_logs(random) -> list[tuple]:
 
 def _exports(names, random) -> list[tuple]:
     def line(layout: str) -> str:
-        age = _pick(random, ["45", "17", "120", "", "-3"] if layout == "full" else ["045Y", "011M", "n/a", ""])
-        labels = _pick(random, ["Edema", "Edema|Mass", '"Mass, ""left"""', "", '""', "Hernia|Hernia"])
-        fields = [_pick(random, [*names[:25], "new.png", '"new 2.png"']), labels, "1", "7", age, "F", "PA"]
+        age = _pick(
+            random,
+            ["45", "17", "120", "", "-3"] if layout == "full" else ["045Y", "011M", "n/a", ""],
+        )
+        labels = _pick(
+            random, ["Edema", "Edema|Mass", '"Mass, ""left"""', "", '""', "Hernia|Hernia"]
+        )
+        fields = [
+            _pick(random, [*names[:25], "new.png", '"new 2.png"']), labels, "1", "7", age, "F", "PA"
+        ]
         return ",".join([*fields, "2000", "2100", "0.14", "1", *[""] * (layout == "full")])
 
     # Deliberately malformed lines.
@@ -259,7 +295,10 @@ def _exports(names, random) -> list[tuple]:
         ",Edema,1,7,45,F,PA,2000,2100,0.14,0.14",
         'x.png,"open,1,7,45,F,PA,2000,2100,0.14,0.14',
         'x.png,a"b,1,7,45,F,PA,2000,2100,0.14,0.14',
-        *(f"x.png,Edema,{bad},7,45,F,PA,2000,2100,0.14,0.14" for bad in ("+1", " 1", "1.0", "2147483648")),
+        *(
+            f"x.png,Edema,{bad},7,45,F,PA,2000,2100,0.14,0.14"
+            for bad in ("+1", " 1", "1.0", "2147483648")
+        ),
         *(f"x.png,Edema,1,7,45,F,PA,2000,2100,{bad},0.14" for bad in (".5", "5.", "1e3", "NaN")),
         "",
         " ",
@@ -268,7 +307,8 @@ def _exports(names, random) -> list[tuple]:
     for number in range(12):
         layout, ending = ("full", "sample")[number % 2], ("\n", "\r\n", "\n")[number % 3]
         lines = [line(layout) for _ in range(9)]
-        lines[4:4] = [fault + "," * bool(fault and layout == "full") for fault in faults] * (number < 2)
+        if number < 2:
+            lines[4:4] = [fault + "," * bool(fault and layout == "full") for fault in faults]
         content = ending.join(["﻿header", *lines]) + ending * (number % 4 > 0)
         rows.append((f"{layout}/{number}.csv", layout, moment(number // 5), content))
     return rows

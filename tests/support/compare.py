@@ -15,7 +15,9 @@ def rows_of(frame: DataFrame) -> list[dict]:
 def keyed(frame: DataFrame, *keys: str) -> dict:
     """The rows by their key, which must be unique."""
     rows = rows_of(frame)
-    by_key = {row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys): row for row in rows}
+    by_key = {
+        row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys): row for row in rows
+    }
     assert len(by_key) == len(rows), f"{keys} is not unique"
     return by_key
 
@@ -27,13 +29,16 @@ def run_sql(statement: str, archive: str) -> list[dict]:
         return connection.sql(statement).to_arrow_table().to_pylist()
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: list, tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | list[dict], expected: list, tolerance: float = 1e-9
+) -> None:
     """Equal rows in any order. Expected rows are dicts, or tuples in the order of the columns."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     assert len(actual) == len(expected)
     if actual and isinstance(expected[0], dict):
         assert list(actual[0]) == list(expected[0])
-    for got, wanted in zip(*(sorted(map(_values, rows), key=_order) for rows in (actual, expected))):
+    actual, expected = (sorted(map(_values, rows), key=_order) for rows in (actual, expected))
+    for got, wanted in zip(actual, expected):
         assert _close(got, wanted, tolerance), f"{got} != {wanted}"
 
 
@@ -47,7 +52,9 @@ def _order(values: list) -> list:
 
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, list) and isinstance(wanted, list):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        return len(got) == len(wanted) and all(
+            _close(*pair, tolerance) for pair in zip(got, wanted)
+        )
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance / 1000)
     return got == wanted

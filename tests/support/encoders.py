@@ -37,7 +37,9 @@ def png_file(pixels, filters=(0,), depth=8, colour=None, interlace=0) -> bytes:
     return b"".join(
         [
             b"\x89PNG\r\n\x1a\n",
-            png_chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlace)),
+            png_chunk(
+                b"IHDR", struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlace)
+            ),
             png_chunk(b"tEXt", b"Comment\0made up"),
             png_chunk(b"IDAT", compressed[:5]),
             png_chunk(b"IDAT", compressed[5:]),
@@ -92,7 +94,13 @@ def dicom_file(
         0x0103: int(pixels.dtype.kind == "i"),
     }
     parts = [bytes(128), b"DICM", element(0x0002, 0x0010, "UI", syntax.encode())]
-    parts += [element(*tag, "CS", text.encode(), explicit) for tag, text in texts.items() if text is not None]
-    parts += [element(0x0028, tag, "US", struct.pack("<H", n), explicit) for tag, n in numbers.items()]
+    parts += [
+        element(*tag, "CS", text.encode(), explicit)
+        for tag, text in texts.items()
+        if text is not None
+    ]
+    parts += [
+        element(0x0028, tag, "US", struct.pack("<H", n), explicit) for tag, n in numbers.items()
+    ]
     data = pixels.tobytes() if data is None else data
     return b"".join([*parts, extra, element(0x7FE0, 0x0010, "OW", data, explicit)])

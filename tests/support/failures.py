@@ -18,7 +18,9 @@ def stop_at_write(module: ModuleType, table: str, after: int = 0) -> Iterator[No
 
     def interrupted(rows, folder, *arguments):
         if f"/{table}/" in folder.path and next(writes) == after:
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
+                folder.path
+            )
             raise Stopped(folder.path)
         write(rows, folder, *arguments)
 

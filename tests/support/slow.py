@@ -35,7 +35,9 @@ def is_adult(age: int | None) -> bool:
 def studies(archive: str) -> dict[str, dict]:
     """Each image's row, with its pneumonia ``label``."""
     rows = read_rows(archive, "studies")
-    return {r["image_id"]: r | {"label": int("Pneumonia" in labels(r["finding_labels"]))} for r in rows}
+    return {
+        r["image_id"]: r | {"label": int("Pneumonia" in labels(r["finding_labels"]))} for r in rows
+    }
 
 
 def cohort_members(archive: str) -> set[tuple[str, str]]:
@@ -49,7 +51,10 @@ def cohort_members(archive: str) -> set[tuple[str, str]]:
 
 
 def vectors(archive: str) -> dict[str, np.ndarray]:
-    rows = {r["image_id"]: np.array(r["features"] or [], float) for r in read_rows(archive, "image_features")}
+    rows = {
+        r["image_id"]: np.array(r["features"] or [], float)
+        for r in read_rows(archive, "image_features")
+    }
     return {name: x for name, x in rows.items() if len(x) == 32 and np.isfinite(x).all()}
 
 
@@ -125,7 +130,8 @@ def rasters(archive: str) -> dict[str, np.ndarray]:
     images = {}
     for row in read_rows(archive, "rasters"):
         shape = row["height"] or 0, row["width"] or 0, row["channels"]
-        if row["dtype"] in ("uint8", "uint16", "int16") and min(shape[:2]) > 0 and shape[2] in (1, 3, 4):
+        is_shaped = min(shape[:2]) > 0 and shape[2] in (1, 3, 4)
+        if is_shaped and row["dtype"] in ("uint8", "uint16", "int16"):
             if len(row["data"] or b"") == math.prod(shape) * np.dtype(row["dtype"]).itemsize:
                 images[row["image_id"]] = np.frombuffer(row["data"], row["dtype"]).reshape(shape)
     return images
@@ -180,7 +186,9 @@ def dicom_record(content: bytes | None) -> tuple | None:
         return None
     if not size or len(data) != size + size % 2:
         return None
-    pixels = np.frombuffer(data[:size], f"<{'ui'[signed]}{bits // 8}").reshape(height, width, channels)
+    pixels = np.frombuffer(data[:size], f"<{'ui'[signed]}{bits // 8}").reshape(
+        height, width, channels
+    )
     texts = (tags.get(tag, b"") for tag in ((0x8, 0x60), (0x18, 0x15), (0x18, 0x5100)))
     return *(text.decode().rstrip(" ") or None for text in texts), pixels
 
@@ -207,7 +215,9 @@ def reject_reasons(record: tuple | None) -> list[str]:
     if record is None:
         return ["unreadable"]
     passed = record[0] == "DX", record[1] == "CHEST", record[2] in ("PA", "AP")
-    return [rule for rule, ok in zip(["modality", "body_part", "patient_position"], passed) if not ok]
+    return [
+        rule for rule, ok in zip(["modality", "body_part", "patient_position"], passed) if not ok
+    ]
 
 
 def current_deliveries(archive: str) -> dict[str, dict]:
@@ -257,7 +267,9 @@ def z_scores(grey: np.ndarray) -> np.ndarray:
 
 
 def nearest(pixels: np.ndarray) -> np.ndarray:
-    rows, columns = ([(2 * at + 1) * n // (2 * SIDE) for at in range(SIDE)] for n in pixels.shape[:2])
+    rows, columns = (
+        [(2 * at + 1) * n // (2 * SIDE) for at in range(SIDE)] for n in pixels.shape[:2]
+    )
     return pixels[np.ix_(rows, columns)]
 
 
@@ -278,7 +290,9 @@ def bilinear(grey: np.ndarray) -> np.ndarray:
             sigma = (length / SIDE - 1) / 2
             reach = int(4 * sigma + 0.5)
             kernel = np.exp(-(np.arange(-reach, reach + 1) ** 2) / (2 * sigma**2))
-            padded = np.pad(grey, [(reach, reach) if at == axis else (0, 0) for at in (0, 1)], "edge")
+            padded = np.pad(
+                grey, [(reach, reach) if at == axis else (0, 0) for at in (0, 1)], "edge"
+            )
             grey = np.apply_along_axis(np.convolve, axis, padded, kernel / kernel.sum(), "valid")
     rows, columns = np.indices((SIDE, SIDE)) + 0.5
     return sample(grey, rows * grey.shape[0] / SIDE - 0.5, columns * grey.shape[1] / SIDE - 0.5)
@@ -313,14 +327,17 @@ def run_layers(layers: list[dict], grey: np.ndarray) -> np.ndarray:
         weights, size = np.array(layer["weights"]), layer["size"]
         if layer["kind"] == "pool":
             side = len(values) // size
-            values = values[: side * size, : side * size].reshape(side, size, side, size, -1).max((1, 3))
+            covered = values[: side * size, : side * size]
+            values = covered.reshape(side, size, side, size, -1).max((1, 3))
         elif layer["kind"] == "conv":
             side, padded = len(values), np.pad(values, [(1, 1), (1, 1), (0, 0)])
             kernel = weights.reshape(3, 3, layer["inputs"], layer["outputs"])
-            shifted = (padded[a : a + side, b : b + side] @ kernel[a, b] for a, b in np.ndindex(3, 3))
+            shifted = (
+                padded[a : a + side, b : b + side] @ kernel[a, b] for a, b in np.ndindex(3, 3)
+            )
             values = sum(shifted) + layer["bias"]
         elif layer["kind"] == "dense":
-            values = values.ravel() @ weights.reshape(layer["inputs"], layer["outputs"]) + layer["bias"]
+            values = values.ravel() @ weights.reshape(layer["inputs"], -1) + layer["bias"]
         elif layer["kind"] == "normalize":
             values = values.ravel() * weights + layer["bias"]
         if layer["activation"] != "none":
@@ -334,10 +351,14 @@ def probability(folder: str, grey: np.ndarray) -> float:
 
 
 def daily_intake(archive: str) -> list[tuple]:
-    files = {(row["path"], row["sent_at"]): row["content"] for row in read_rows(archive, "dicom_files")}
+    files = {
+        (row["path"], row["sent_at"]): row["content"] for row in read_rows(archive, "dicom_files")
+    }
     days = defaultdict(Counter)
     for (_, sent_at), content in files.items():
-        days[sent_at.date()].update(["received", *(reject_reasons(dicom_record(content)) or ["eligible"])])
+        days[sent_at.date()].update(
+            ["received", *(reject_reasons(dicom_record(content)) or ["eligible"])]
+        )
     counted = ("received", "unreadable", "eligible", "modality", "body_part", "patient_position")
     return [(day, *(counts[name] for name in counted)) for day, counts in days.items()]
 
@@ -349,9 +370,13 @@ def current_verdicts(archive: str) -> list[tuple]:
 
 def exported_label_totals(archive: str) -> list[tuple]:
     entries = [line["values"] for line in winning_lines(archive).values()]
-    return list(Counter(name for entry in entries if is_adult(entry[4]) for name in labels(entry[1])).items())
+    found = [name for entry in entries if is_adult(entry[4]) for name in labels(entry[1])]
+    return list(Counter(found).items())
 
 
 def cohort_modes(archive: str) -> list[tuple]:
-    pooled = {name: (len(images), sum(images, Counter())) for name, images in cohort_tissue(archive).items()}
+    pooled = {
+        name: (len(images), sum(images, Counter()))
+        for name, images in cohort_tissue(archive).items()
+    }
     return [(name, size, counts.total(), mode(counts)) for name, (size, counts) in pooled.items()]

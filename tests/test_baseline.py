@@ -19,7 +19,8 @@ from tests.support.compare import assert_same_rows, keyed, rows_of
 def labelled(archive):
     studies, vectors = slow.studies(archive), slow.vectors(archive)
     names = sorted(studies.keys() & vectors.keys())
-    return names, np.array([vectors[n] for n in names]), np.array([studies[n]["label"] for n in names])
+    features = np.array([vectors[name] for name in names])
+    return names, features, np.array([studies[name]["label"] for name in names])
 
 
 def probabilities(features, parameters):
@@ -88,7 +89,9 @@ def test_newton_recovers_from_overshooting_and_admits_not_converging():
 
 @pytest.fixture
 def saved(spark, awkward_archive, output):
-    model = Model(read_layers(Archive(spark, awkward_archive).location("model_layers")), "rescale", 0.4)
+    model = Model(
+        read_layers(Archive(spark, awkward_archive).location("model_layers")), "rescale", 0.4
+    )
     save_model(model, output)
     return model
 
@@ -99,7 +102,8 @@ def test_saved_layers_are_the_ones_that_were_read(spark, awkward_archive, output
     assert stored.dtypes == original.dtypes
     assert_same_rows(stored.drop("layer_no"), rows_of(original.drop("layer_no")), tolerance=0)
     loaded = load_model(output)
-    assert (loaded.preparation, loaded.threshold, loaded.input_shape) == ("rescale", 0.4, [224, 224, 3])
+    assert (loaded.preparation, loaded.threshold) == ("rescale", 0.4)
+    assert loaded.input_shape == [224, 224, 3]
 
 
 @pytest.mark.parametrize("files", [[], ["model.json"], ["model_layers.parquet"]])

@@ -44,7 +44,9 @@ def test_reading_loose_files(spark, loose):
     first = ("a b.png", 'Mass, "left"|Pneumonia', 0, 7, 58, "F", "PA", 2000, 2100, 0.14, 0.15)
     assert files.read_studies(spark, loose / "full.csv").select(*STUDY_FIELDS).first() == first
     assert files.read_sample_studies(spark, loose / "sample.csv").first().age_text == "058Y"
-    scans = [("a b.png", "images_001/images/a b.png"), ("broken.png", "images_002/images/broken.png")]
+    scans = [
+        ("a b.png", "images_001/images/a b.png"), ("broken.png", "images_002/images/broken.png")
+    ]
     assert_same_rows(files.list_images(spark, loose / "image root").drop("length"), scans)
     decoded = (2, 2, 1, "uint8", PIXELS.tobytes())
     assert_same_rows(
@@ -58,17 +60,29 @@ def test_reading_loose_files(spark, loose):
 
 
 def test_another_dicom_reader_can_be_plugged_in(spark, loose):
-    read = files.read_dicom(spark, loose / "dicom", lambda _: ("CT", None, None, np.ones((1, 1, 1), "int16")))
+    read = files.read_dicom(
+        spark, loose / "dicom", lambda _: ("CT", None, None, np.ones((1, 1, 1), "int16"))
+    )
     assert_same_rows(read.select("modality", "dtype"), [("CT", "int16")])
 
 
 def test_import_then_query(spark, loose, output):
     locations = ["--archive", str(loose / "archive"), "--output", output.path]
-    inputs = {"studies_csv": "full.csv", "sample_csv": "sample.csv", "image_root": "image root", "dicom_root": "dicom"}
-    cli.main(["run", "import_files", *locations, *(f"--set={k}={loose / v}" for k, v in inputs.items())])
+    inputs = {
+        "studies_csv": "full.csv",
+        "sample_csv": "sample.csv",
+        "image_root": "image root",
+        "dicom_root": "dicom",
+    }
+    cli.main(
+        ["run", "import_files", *locations, *(f"--set={k}={loose / v}" for k, v in inputs.items())]
+    )
     sizes = [("studies", 2), ("sample_studies", 1), ("png_files", 3), ("dicom_files", 1)]
     assert_same_rows(read_results(output / "result").drop("columns"), sizes)
-    assert_same_rows(read_results(output / "studies_quarantine").select("status"), [("bad_number",), ("field_count",)])
+    assert_same_rows(
+        read_results(output / "studies_quarantine").select("status"),
+        [("bad_number",), ("field_count",)],
+    )
 
     cli.main(["run", "reconcile_files", *locations])
     assert_same_rows(read_results(output / "result"), [(2, 2, 2, 1, 1, 1, 1)])

@@ -29,7 +29,9 @@ def test_patients_per_label(spark, archive):
 
 def test_sketches_of_overlapping_deliveries_merge(spark):
     def delivery(start, stop):
-        rows = spark.range(start, stop).toDF("patient_id").withColumn("finding_labels", F.lit("Edema"))
+        rows = spark.range(start, stop).toDF("patient_id").withColumn(
+            "finding_labels", F.lit("Edema")
+        )
         return sketches.patient_sketches(rows)
 
     both = delivery(0, 300_000).union(delivery(200_000, 500_000))
@@ -46,7 +48,8 @@ def test_score_quantiles(spark, archive):
                 row = rows.pop((run, label, percentile))
                 ranks = np.flatnonzero(own == row["score"]) + 1
                 assert row["n"] == len(own)
-                assert min(abs(ranks - math.ceil(len(own) * percentile / 100))) <= len(own) / 100 + 1
+                wanted = math.ceil(len(own) * percentile / 100)
+                assert min(abs(ranks - wanted)) <= len(own) / 100 + 1
     assert not rows
 
 
@@ -109,13 +112,17 @@ def test_calibration_reaches_the_minimum(spark, archive, output):
         scores = scores.clip(1e-7, 1 - 1e-7)
         if len(set(truth)) == 2 and len(set(scores)) > 1:
             row, odds, positives = rows.pop(run), np.log(scores / (1 - scores)), truth.sum()
-            targets = np.where(truth, (positives + 1) / (positives + 2), 1 / (len(truth) - positives + 2))
+            targets = np.where(
+                truth, (positives + 1) / (positives + 2), 1 / (len(truth) - positives + 2)
+            )
             margin = row["slope"] * odds + row["intercept"]
             errors = 1 / (1 + np.exp(-margin)) - targets
             gradient = errors.mean(), np.mean(errors * (odds - odds.mean()) / odds.std())
             assert row["n"] == len(truth)
             assert gradient == pytest.approx((0, 0), abs=1e-9)
-            assert row["loss"] == pytest.approx(np.mean(np.logaddexp(0, margin) - targets * margin), 1e-8)
+            assert row["loss"] == pytest.approx(
+                np.mean(np.logaddexp(0, margin) - targets * margin), 1e-8
+            )
     assert not rows
     assert read_results(output / "calibrations").where("not converged").isEmpty()
 

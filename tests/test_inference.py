@@ -33,8 +33,11 @@ def test_extract_features(spark, archive):
 def test_score_images(spark, archive):
     greys, expected = slow.image_greys(archive), []
     for name, study in slow.studies(archive).items():
-        score = slow.probability(archive, slow.nearest(greys[name]) / 255) if name in greys else None
-        expected.append((name, study["label"], score, None if score is None else int(score > 0.35)))
+        if name in greys:
+            score = slow.probability(archive, slow.nearest(greys[name]) / 255)
+            expected.append((name, study["label"], score, int(score > 0.35)))
+        else:
+            expected.append((name, study["label"], None, None))
     assert_same_rows(scoring.score_images(spark, archive), expected)
 
 
@@ -93,7 +96,9 @@ def test_screening_after_a_stop(spark, archive, output):
     assert_same_rows(read_results(output / "set_aside").select("path", "reject_reasons"), refused)
 
 
-def test_publishing_in_instalments_or_twice_changes_nothing(spark, awkward_archive, tmp_path, output):
+def test_publishing_in_instalments_or_twice_changes_nothing(
+    spark, awkward_archive, tmp_path, output
+):
     logged = read_rows(awkward_archive, "predictions")
     for number, rows in enumerate([logged[::2], [], logged[1::2], logged[::2]]):
         instalment = write_archive(tmp_path / str(number), predictions=rows)

@@ -12,8 +12,17 @@ from pyspark.sql import functions as F
 from radiolake.functions.ages import parse_age
 from radiolake.functions.labels import label_array
 from radiolake.functions.metrics import apply_threshold
-from radiolake.operators import cleaning, cohorts, curves, decisions, history, labels, lookups
-from radiolake.operators import ordering, profiling
+from radiolake.operators import (
+    cleaning,
+    cohorts,
+    curves,
+    decisions,
+    history,
+    labels,
+    lookups,
+    ordering,
+    profiling,
+)
 from radiolake.plans.metadata.cleaning import multi_hot_labels
 from radiolake.plans.metadata.cohorts import resolve_cohort_files
 from radiolake.sources.archive import SCHEMAS
@@ -66,7 +75,9 @@ def test_parse_age(spark):
         (None, None, None),
     ]
     texts = spark.createDataFrame([case[:1] for case in cases], "text string")
-    parsed = texts.withColumns({"years": parse_age("text"), "marked": parse_age("text", sentinel=True)})
+    parsed = texts.withColumns(
+        {"years": parse_age("text"), "marked": parse_age("text", sentinel=True)}
+    )
     assert_same_rows(parsed, cases)
 
 
@@ -76,7 +87,8 @@ def test_labels_can_have_any_separator(spark):
 
 def test_a_decision_needs_a_score_strictly_above_the_threshold(spark):
     values = spark.createDataFrame([(0.35,), (0.36,), (math.nan,), (None,)], "score double")
-    assert [row[0] for row in values.select(apply_threshold("score", 0.35)).collect()] == [0, 1, None, None]
+    decided = values.select(apply_threshold("score", 0.35))
+    assert [decision for (decision,) in decided.collect()] == [0, 1, None, None]
 
 
 def test_project_refuses_unknown_columns(studies):
@@ -117,7 +129,9 @@ def test_histogram_without_groups(studies):
 
 def test_histogram_keeps_the_null_group_and_widens_a_single_value(studies):
     binned = profiling.histogram(studies, "age", bins=2, weight="patient_id", by=["gender"])
-    assert_same_rows(binned.where("gender is null"), [(None, 0, 97.5, 98.0, 0), (None, 1, 98.0, 98.5, 5)])
+    assert_same_rows(
+        binned.where("gender is null"), [(None, 0, 97.5, 98.0, 0), (None, 1, 98.0, 98.5, 5)]
+    )
 
 
 def test_flags_match_tokens_unless_asked_for_substrings(studies):
@@ -131,7 +145,8 @@ def test_the_written_vocabulary_names_the_flags(spark, awkward_archive, output):
     rows = rows_of(multi_hot_labels(spark, awkward_archive, output.path))
     names = dict(read_results(output / "vocabulary").collect())
     for row in rows:
-        assert {names[at] for at in np.flatnonzero(row["flags"])} == slow.labels(row["finding_labels"])
+        flagged = {names[at] for at in np.flatnonzero(row["flags"])}
+        assert flagged == slow.labels(row["finding_labels"])
 
 
 def test_cohorts(studies):
@@ -146,7 +161,9 @@ def test_missing_files_are_listed_before_the_job_fails(spark, awkward_archive, o
     with pytest.raises(FileNotFoundError, match="images have no file"):
         resolve_cohort_files(spark, awkward_archive, output.path, on_missing="error")
     scanned = {path.split("/")[2] for path in slow.scans(awkward_archive)}
-    missing = [member for member in slow.cohort_members(awkward_archive) if member[1] not in scanned]
+    missing = [
+        member for member in slow.cohort_members(awkward_archive) if member[1] not in scanned
+    ]
     assert_same_rows(read_results(output / "missing_files"), missing)
 
 
@@ -162,9 +179,13 @@ def test_a_crowded_bitmap_still_passes_every_listed_key(spark, monkeypatch):
 
 def test_curve_of_eight_scores(scores):
     curve = curves.score_curve(scores)
-    expected = [(0.9, 1, 0), (0.8, 1, 1), (0.6, 2, 2), (0.35, 3, 2), (0.32, 3, 3), (0.2, 3, 4), (0.1, 3, 5)]
+    expected = [
+        (0.9, 1, 0), (0.8, 1, 1), (0.6, 2, 2), (0.35, 3, 2), (0.32, 3, 3), (0.2, 3, 4), (0.1, 3, 5)
+    ]
     assert_same_rows(curve.select("threshold", "tp", "fp"), expected)
-    assert_same_rows(curves.operating_point(curve, 0.35), [(8, 3, 23 / 30, 0.7, 0.35, 0.6, 1.0, 0.75)])
+    assert_same_rows(
+        curves.operating_point(curve, 0.35), [(8, 3, 23 / 30, 0.7, 0.35, 0.6, 1.0, 0.75)]
+    )
     assert_same_rows(decisions.confusion_counts(scores, [0.35]), [(0.35, 2, 2, 1, 3, 2 / 3, 0.6)])
     assert_same_rows(decisions.loss_and_accuracy(scores), [(8, 2, 0.613238, 0.625)], tolerance=1e-6)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
@@ -194,16 +215,24 @@ def test_history_of_ten_epochs(spark):
 def test_sliced_running_aggregates_match_a_loop(spark, monkeypatch, descending):
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 100)
     draw = random.Random(0)
-    rows = [(draw.choice([None, None, "a", str(n % 9)]), n, draw.randint(-99, 99)) for n in range(1_500)]
+    rows = [
+        (draw.choice([None, None, "a", str(n % 9)]), n, draw.randint(-99, 99)) for n in range(1_500)
+    ]
     table = spark.createDataFrame(rows, "key string, place int, value int")
     slices = ordering.slice_large_groups(table, ["key"], "place")
     assert table.select(slices).distinct().count() > 10
 
     expected = []
     for key in {row[0] for row in rows}:
-        group = sorted((row for row in rows if row[0] == key), key=lambda row: row[1], reverse=descending)
+        group = sorted(
+            (row for row in rows if row[0] == key), key=lambda row: row[1], reverse=descending
+        )
         values = [row[2] for row in group]
         for seen, row in enumerate(group, start=1):
-            expected.append((*row, sum(values[:seen]), sum(values), min(values[:seen]), min(values)))
+            expected.append(
+                (*row, sum(values[:seen]), sum(values), min(values[:seen]), min(values))
+            )
     aggregates = {"added": ordering.running_sum("value"), "least": ordering.running_min("value")}
-    assert_same_rows(ordering.accumulate(table, ["key"], ["place"], slices, descending, **aggregates), expected)
+    assert_same_rows(
+        ordering.accumulate(table, ["key"], ["place"], slices, descending, **aggregates), expected
+    )

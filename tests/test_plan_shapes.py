@@ -51,8 +51,12 @@ def largest_task_share(frame) -> float:
         "subgroup_performance",
     ],
 )
-def test_tabular_queries_need_neither_python_nor_a_product_of_tables(spark, awkward_archive, plan_of, name):
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(JOBS[name](spark, awkward_archive)))
+def test_tabular_queries_need_neither_python_nor_a_product_of_tables(
+    spark, awkward_archive, plan_of, name
+):
+    assert not re.search(
+        "Python|Arrow|Cartesian|NestedLoop", plan_of(JOBS[name](spark, awkward_archive))
+    )
 
 
 @pytest.mark.parametrize("name", ["reconcile_files", "cohort_examples", "resolve_cohort_files"])
@@ -60,7 +64,9 @@ def test_finding_files_does_not_read_them(spark, awkward_archive, plan_of, name)
     assert "content" not in plan_of(JOBS[name](spark, awkward_archive))
 
 
-@pytest.mark.parametrize("name", ["cohort_histogram", "dicom_eligibility", "intensity_classifier_holdout"])
+@pytest.mark.parametrize(
+    "name", ["cohort_histogram", "dicom_eligibility", "intensity_classifier_holdout"]
+)
 def test_pixels_are_reduced_before_any_shuffle(spark, awkward_archive, plan_of, monkeypatch, name):
     monkeypatch.setattr("radiolake.sources.archive.SMALLEST_SPLIT_BYTES", 512)
     shuffled = shuffled_columns(plan_of(JOBS[name](spark, awkward_archive)))
@@ -69,7 +75,9 @@ def test_pixels_are_reduced_before_any_shuffle(spark, awkward_archive, plan_of,
 
 def test_chosen_files_are_found_without_moving_their_content(spark, awkward_archive, plan_of):
     archive = Archive(spark, awkward_archive)
-    measured = measure_image_files(sample_cohorts(archive), archive.read("png_files"), intensity.image_mode)
+    measured = measure_image_files(
+        sample_cohorts(archive), archive.read("png_files"), intensity.image_mode
+    )
     assert not shuffled_columns(plan_of(measured)) & {"content", "data"}
 
 

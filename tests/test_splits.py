@@ -26,7 +26,9 @@ def population(spark, size, positives):
 def training_places(labels) -> Counter:
     sizes = Counter(labels)
     places = 4 * sizes.total() // 5
-    (zeros, zero_rest), (ones, one_rest) = (divmod(places * sizes[c], sizes.total()) for c in (0, 1))
+    (zeros, zero_rest), (ones, one_rest) = (
+        divmod(places * sizes[c], sizes.total()) for c in (0, 1)
+    )
     quotas = Counter({0: zeros, 1: ones})
     quotas[int(one_rest > zero_rest)] += places - zeros - ones
     return quotas
@@ -72,7 +74,10 @@ def test_balancing_a_hundred_rows(spark):
 
 @pytest.mark.parametrize(
     ("positives", "message"),
-    [(30, "validation set needs 24 but has only 14"), (60, "training set needs 48 but has only 32")],
+    [
+        (30, "validation set needs 24 but has only 14"),
+        (60, "training set needs 48 but has only 32"),
+    ],
 )
 def test_too_few_negatives_fail(spark, positives, message):
     with pytest.raises(ValueError, match=message):
@@ -86,7 +91,8 @@ def test_without_positives_nothing_is_used(spark, size):
 
 
 def test_patient_grouped_split(spark, archive):
-    rows, groups = keyed(splits.patient_grouped_split(spark, archive), "image_id"), defaultdict(list)
+    rows = keyed(splits.patient_grouped_split(spark, archive), "image_id")
+    groups = defaultdict(list)
     assert rows.keys() == slow.studies(archive).keys()
     for name, row in rows.items():
         groups[name if row["patient_id"] is None else row["patient_id"]].append(row)
@@ -163,7 +169,9 @@ def test_epoch_batches_are_independent_permutations(spark, archive):
     [
         lambda rows: sampling.sample_rows(rows, 50),
         lambda rows: sampling.balanced_splits(rows),
-        lambda rows: sampling.grouped_split(rows.withColumn("patient_id", F.crc32("image_id") % 300)),
+        lambda rows: sampling.grouped_split(
+            rows.withColumn("patient_id", F.crc32("image_id") % 300)
+        ),
         lambda rows: sampling.assign_batches(rows.withColumn("epoch", F.lit(1)), 32),
     ],
     ids=["sample", "balanced", "grouped", "batches"],
@@ -179,7 +187,9 @@ def test_every_stretch_of_the_table_is_equally_likely_to_be_chosen(spark):
     dealt = sampling.balanced_splits(population(spark, 44_000, 4_000)).where("label = 0")
     per_thousand = dealt.groupBy(F.substring("image_id", 1, 3), "split").count()
     expected = {"train": 80, "validation": 80, "unused": 840}
-    deviations = [(n - expected[split]) ** 2 / expected[split] for _, split, n in per_thousand.collect()]
+    deviations = [
+        (n - expected[split]) ** 2 / expected[split] for _, split, n in per_thousand.collect()
+    ]
     assert len(deviations) == 120 and 40 < sum(deviations) < 130
 
 
@@ -188,10 +198,13 @@ def test_every_stretch_of_the_table_is_equally_likely_to_be_chosen(spark):
     [(batches.training_batches, "train", 32), (batches.validation_batches, "validation", 256)],
 )
 def test_batches_of_model_input(spark, archive, output, job, split, size):
-    chosen = keyed(splits.balanced_splits(spark, archive).where(F.col("split") == split), "image_id")
+    chosen = keyed(
+        splits.balanced_splits(spark, archive).where(F.col("split") == split), "image_id"
+    )
     greys, rows = slow.image_greys(archive), keyed(job(spark, archive, output.path), "image_id")
     assert rows.keys() == chosen.keys() & greys.keys()
-    assert keyed(read_results(output / "unusable_images"), "image_id").keys() == chosen.keys() - greys.keys()
+    unusable = keyed(read_results(output / "unusable_images"), "image_id")
+    assert unusable.keys() == chosen.keys() - greys.keys()
     assert sorted(row["batch_id"] for row in rows.values()) == [n // size for n in range(len(rows))]
 
     stored = keyed(read_results(output / "tensors"), "image_id")
@@ -199,7 +212,9 @@ def test_batches_of_model_input(spark, archive, output, job, split, size):
         resized = slow.nearest(greys[name])
         grey = slow.augmented(resized, row) if split == "train" else resized / 255
         assert row["label"] == chosen[name]["label"]
-        assert_allclose([row["tensor_mean"], row["corner_mean"]], [grey.mean(), grey[:112, :112].mean()])
+        assert_allclose(
+            [row["tensor_mean"], row["corner_mean"]], [grey.mean(), grey[:112, :112].mean()]
+        )
         assert_allclose(np.frombuffer(stored[name]["data"], "<f4"), grey.repeat(3), atol=1e-7)
 
 

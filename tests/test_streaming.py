@@ -1,4 +1,4 @@
-"""Each stream reaches the batch result, whatever the order of arrival and wherever it is stopped."""
+"""Each stream reaches the batch result, in any order of arrival and wherever it is stopped."""
 
 import random
 from collections import Counter, defaultdict
@@ -80,8 +80,12 @@ def test_dicom_intake(awkward_archive, rough_ride, stop_in):
 
 def test_screening(spark, awkward_archive, rough_ride, output):
     job = partial(dicom.screen_dicom_stream, model=screening_model(spark, awkward_archive))
-    assert_same_rows(rough_ride("dicom_files", job, "set_aside"), slow.current_verdicts(awkward_archive))
-    refused = sum(received - eligible for _, received, _, eligible, *_ in slow.daily_intake(awkward_archive))
+    assert_same_rows(
+        rough_ride("dicom_files", job, "set_aside"), slow.current_verdicts(awkward_archive)
+    )
+    refused = sum(
+        received - eligible for _, received, _, eligible, *_ in slow.daily_intake(awkward_archive)
+    )
     assert incremental.distinct_table(output / "set_aside").read().count() == refused
 
 
@@ -94,7 +98,9 @@ def test_label_totals(awkward_archive, rough_ride, stop_in):
 def test_cohort_modes(spark, awkward_archive, rough_ride):
     members = sample_cohorts(Archive(spark, awkward_archive))
     job = partial(archive_streams.cohort_mode_stream, members=members)
-    assert_same_rows(rough_ride("png_files", job, "level_counts"), slow.cohort_modes(awkward_archive))
+    assert_same_rows(
+        rough_ride("png_files", job, "level_counts"), slow.cohort_modes(awkward_archive)
+    )
 
 
 def test_a_relogged_epoch_withdraws_a_stop(spark, tmp_path, output):
@@ -123,7 +129,9 @@ def test_a_smaller_path_replaces_an_image_even_if_it_is_unreadable(spark, tmp_pa
     ]
     for folder, content, expected in steps:
         feed = inbox.deliver([{"path": f"images_{folder}/images/a.png", "content": content}])
-        assert_same_rows(archive_streams.cohort_mode_stream(feed, StreamRun(output), members), expected)
+        assert_same_rows(
+            archive_streams.cohort_mode_stream(feed, StreamRun(output), members), expected
+        )
 
 
 def test_tables_are_not_continued_from_another_restart_folder(spark, tmp_path, output):

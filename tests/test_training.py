@@ -67,7 +67,9 @@ def test_steps_match_textbook_adam():
         gradient = loss_and_gradient(expected, dropout=0.0)[1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         expected -= 0.01 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-7)
-    vector, seen, *_ = descent.descend(small_network(), [small_batch()] * 5, 0.01, 0.0, np.random.default_rng())
+    vector, seen, *_ = descent.descend(
+        small_network(), [small_batch()] * 5, 0.01, 0.0, np.random.default_rng()
+    )
     assert seen == 30
     assert_allclose(vector, expected, atol=1e-5)
 
@@ -78,7 +80,9 @@ def test_averaging_in_tiers_and_partitioning_do_not_change_an_epoch(spark):
     at_once = TrainingSettings(shard_rows=20, batch_size=8, learning_rate=0.01)
     (first, *first_fit), (second, *second_fit) = (
         training.train_epoch(table, (5, 5, 2), 200, small_network(), 1, settings)
-        for table, settings in [(examples, at_once), (examples.repartition(3), replace(at_once, merge_bytes=1))]
+        for table, settings in [
+            (examples, at_once), (examples.repartition(3), replace(at_once, merge_bytes=1))
+        ]
     )
     assert_allclose(descent.to_vector(first), descent.to_vector(second), atol=1e-6)
     assert first_fit == pytest.approx(second_fit)
@@ -108,8 +112,8 @@ def columns(rows, *names):
 def test_dense_head_separates_held_out_images(spark, data_dir, output):
     archive = str(data_dir / "sf0.1")
     rows = keyed(networks.fit_dense_head(spark, archive, output.path), "image_id")
-    dealt, vectors = keyed(splits.balanced_splits(spark, archive), "image_id"), slow.vectors(archive)
-    assert rows.keys() == dealt.keys() & vectors.keys()
+    dealt = keyed(splits.balanced_splits(spark, archive), "image_id")
+    assert rows.keys() == dealt.keys() & slow.vectors(archive).keys()
     assert all(dealt[name].items() <= row.items() for name, row in rows.items())
     assert read_results(output / "unusable_images").count() == len(dealt) - len(rows)
 
@@ -142,32 +146,43 @@ def test_classifier_learns_from_pixels(spark, data_dir, output, job, changed):
 
 
 def test_the_saved_model_gives_the_scores_and_can_screen(spark, awkward_archive, output):
-    rows = keyed(networks.finetune_last_convolution(spark, awkward_archive, output.path, **SMALL), "image_id")
+    rows = keyed(
+        networks.finetune_last_convolution(spark, awkward_archive, output.path, **SMALL), "image_id"
+    )
     saved, greys = f"{output.path}/model/version=1", slow.image_greys(awkward_archive)
     held_out = splits.balanced_splits(spark, awkward_archive).where("split = 'validation'")
     assert rows.keys() == keyed(held_out, "image_id").keys() & greys.keys()
     for name, row in rows.items():
-        assert row["score"] == pytest.approx(slow.probability(saved, slow.nearest(greys[name]) / 255))
+        assert row["score"] == pytest.approx(
+            slow.probability(saved, slow.nearest(greys[name]) / 255)
+        )
 
     deliveries = slow.current_deliveries(awkward_archive)
-    verdicts = rows_of(screen_dicom(spark, awkward_archive, model_dir=f"{output.path}/model").dropna())
+    verdicts = rows_of(
+        screen_dicom(spark, awkward_archive, model_dir=f"{output.path}/model").dropna()
+    )
     assert verdicts
     for row in verdicts:
-        score = slow.probability(saved, slow.nearest(deliveries[row["path"]]["record"][3][:, :, 0]) / 255)
+        score = slow.probability(
+            saved, slow.nearest(deliveries[row["path"]]["record"][3][:, :, 0]) / 255
+        )
         assert row["score"] == pytest.approx(score)
         assert row["verdict"] == ("positive" if score > 0.35 else "negative")
 
 
 def test_training_stops_once_patience_runs_out(spark, awkward_archive, output):
     stuck = SMALL | {"learning_rate": 0.0, "epochs": 10, "patience": 2, "batch_size": 1_000}
-    assert networks.fit_dense_head(spark, awkward_archive, output.path, **stuck).first().best_epoch == 1
+    scored = networks.fit_dense_head(spark, awkward_archive, output.path, **stuck)
+    assert scored.first().best_epoch == 1
     assert [epoch["epoch"] for epoch in history(spark, output.path)] == [1, 2, 3]
     assert checkpoint_epochs(output.path) == [1]
 
 
 def test_a_stopped_run_resumes_to_the_same_model(spark, awkward_archive, tmp_path, monkeypatch):
     def run(folder, **settings):
-        return networks.fit_dense_head(spark, awkward_archive, str(tmp_path / folder), **SMALL | settings)
+        return networks.fit_dense_head(
+            spark, awkward_archive, str(tmp_path / folder), **SMALL | settings
+        )
 
     expected = rows_of(run("whole"))
     log, train_epoch, trained = TrainingJournal.log, training.train_epoch, []
