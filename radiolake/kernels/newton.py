@@ -20,6 +20,11 @@ class Minimum(NamedTuple):
     converged: np.ndarray
 
 
+def term_count(size: int) -> int:
+    """The length of ``logistic_terms`` for a model with ``size`` parameters."""
+    return 1 + size + size * size
+
+
 def logistic_terms(
     design: np.ndarray, positives: np.ndarray, totals: np.ndarray | float, parameters: np.ndarray
 ) -> np.ndarray:

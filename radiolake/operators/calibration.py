@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from radiolake.functions.metrics import clipped, is_usable, log_odds
-from radiolake.kernels.newton import Minimum, logistic_terms, minimize
+from radiolake.kernels.newton import Minimum, logistic_terms, minimize, term_count
 from radiolake.operators.arrow import map_groups, sum_over_batches
 from radiolake.operators.cleaning import union_rows
 from radiolake.sources.tables import cached, materialize
@@ -34,12 +34,11 @@ def calibrate(
     """
     usable = scores.where(is_usable()).select(F.struct(*by).alias("group"), "label", "score")
     large = _summaries(usable).where(F.col("n") > task_rows)
-    fits = [
-        materialize(_fit_across_tasks(usable, page), "calibration")
-        for page in batched(large.toLocalIterator(), LARGE_GROUPS_PER_PASS)
-    ]
-    if fits:
-        usable = usable.join(large.select("group"), "group", "left_anti")
+    fits = []
+    for page in batched(large.toLocalIterator(), LARGE_GROUPS_PER_PASS):
+        numbers = F.broadcast(_numbered(usable, page))
+        fits.append(_fit_across_tasks(usable.join(numbers, "group"), page))
+        usable = usable.join(numbers, "group", "left_anti")
     fits.append(map_groups(_points(usable, "group"), ["group"], _fit_in_task, _FIT_SCHEMA))
     return union_rows(*fits).select("group.*", *StructType.fromDDL(_FIT_SCHEMA).names)
 
@@ -67,31 +66,38 @@ def _fit_in_task(group: pa.Table) -> list[tuple]:
     if not _can_fit(*summary):
         return []
     minimum = minimize(lambda at: _terms(z, pos, rows, summary, at[0])[None], np.zeros((1, 2)))
-    return _results(summary[None], minimum)
+    return [_result(summary, minimum)]
+
+
+def _numbered(usable: DataFrame, page: Sequence[Row]) -> DataFrame:
+    schema = StructType([usable.schema["group"]]).add("number", "integer")
+    numbers = [(row.group, number) for number, row in enumerate(page)]
+    return usable.sparkSession.createDataFrame(numbers, schema)
 
 
-def _fit_across_tasks(usable: DataFrame, page: Sequence[Row]) -> DataFrame:
-    spark, group = usable.sparkSession, usable.schema["group"]
-    page = [row for row in page if _can_fit(*row[1:])]
+def _fit_across_tasks(numbered: DataFrame, page: Sequence[Row]) -> DataFrame:
     summaries = np.array([row[1:] for row in page], np.float64)
-    numbers = spark.createDataFrame(
-        [(row.group, number) for number, row in enumerate(page)],
-        StructType([group]).add("number", "integer"),
-    )
+    fittable = np.array([_can_fit(*summary) for summary in summaries])
 
     def terms_at(parameters: np.ndarray) -> np.ndarray:
         def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
             owners, *columns = (column.to_numpy() for column in batch.sort_by("number").columns)
             present, starts = np.unique(owners, return_index=True)
-            for number, *points in zip(present, *(np.split(c, starts[1:]) for c in columns)):
-                total[number] += _terms(*points, summaries[number], parameters[number])
+            for number, *own in zip(present, *(np.split(values, starts[1:]) for values in columns)):
+                if fittable[number]:
+                    total[number] += _terms(*own, summaries[number], parameters[number])
 
-        return sum_over_batches(numbered, add_batch, (len(page), 1 + 2 + 2 * 2))
+        return sum_over_batches(points, add_batch, (len(page), term_count(2)))
 
-    with cached(_points(usable.join(F.broadcast(numbers), "group"), "number")) as numbered:
-        results = _results(summaries, minimize(terms_at, np.zeros((len(page), 2))))
-    schema = StructType([group, *StructType.fromDDL(_FIT_SCHEMA)])
-    return spark.createDataFrame([(row.group, *fit) for row, fit in zip(page, results)], schema)
+    with cached(_points(numbered, "number")) as points:
+        minimum = minimize(terms_at, np.zeros((len(page), 2)))
+    fits = [
+        (row.group, *_result(summaries[number], minimum, number))
+        for number, row in enumerate(page)
+        if fittable[number]
+    ]
+    schema = StructType([numbered.schema["group"], *StructType.fromDDL(_FIT_SCHEMA)])
+    return materialize(numbered.sparkSession.createDataFrame(fits, schema), "calibration")
 
 
 def _can_fit(n: float, positives: float, least: float, greatest: float) -> bool:
@@ -108,9 +114,9 @@ def _terms(
     return logistic_terms(design, targets / n, rows / n, parameters)
 
 
-def _results(summaries: np.ndarray, minimum: Minimum) -> list[tuple]:
-    results = []
-    for (n, _, least, greatest), (rise, start), loss, converged in zip(summaries, *minimum):
-        slope = float(rise / (greatest - least))
-        results.append((int(n), slope, float(start - slope * least), float(loss), bool(converged)))
-    return results
+def _result(summary: np.ndarray, minimum: Minimum, model: int = 0) -> tuple:
+    """One model's fit, expressed in the group's own log-odds again."""
+    (n, _, least, greatest), (rise, start) = summary.tolist(), minimum.parameters[model].tolist()
+    slope = rise / (greatest - least)
+    loss, converged = minimum.loss[model].item(), minimum.converged[model].item()
+    return int(n), slope, start - slope * least, loss, converged

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiolake.kernels.network import Layer, sigmoid
-from radiolake.kernels.newton import logistic_terms, minimize
+from radiolake.kernels.newton import logistic_terms, minimize, term_count
 from radiolake.operators.arrow import as_matrix, sum_over_batches
 
 
@@ -62,7 +62,7 @@ def fit_logistic(
                 weight = (in_fold != held_out) / remaining[held_out].sum()
                 total[model] += logistic_terms(design, labels * weight, weight, parameters[model])
 
-        terms = sum_over_batches(rows, add_batch, (len(models), 1 + size + size * size))
+        terms = sum_over_batches(rows, add_batch, (len(models), term_count(size)))
         for model, ((_, penalty), at) in enumerate(zip(models, parameters)):
             terms[model] += penalty * np.hstack([at @ ridge @ at / 2, ridge @ at, ridge.ravel()])
         return terms

@@ -10,7 +10,7 @@ from radiolake.plans.inference.models import screening_model
 from radiolake.protocol import SCREENING_THRESHOLD
 from radiolake.sources.archive import Archive
 from radiolake.sources.dicom import TAG_COLUMNS, current_results, parse_dicom
-from radiolake.sources.incremental import upsert_table
+from radiolake.sources.incremental import UpsertTable
 from radiolake.sources.locations import output_folder
 from radiolake.sources.tables import write_results
 
@@ -60,7 +60,7 @@ def publish_verdicts(
         "scored_at",
         F.pmod("run_id", RUN_BUCKETS).cast("int").alias("run_bucket"),
     )
-    table = upsert_table(
+    table = UpsertTable(
         output_folder(spark, output_dir, "publish_verdicts") / "verdicts",
         keys=["run_bucket", *keys],
         version=["scored_at", "score"],

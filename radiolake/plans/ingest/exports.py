@@ -8,11 +8,22 @@ from radiolake.plans.populations import CLINICAL_COLUMNS
 from radiolake.sources import exports
 from radiolake.sources.archive import Archive
 from radiolake.sources.exports import LINE_ORDER
-from radiolake.sources.incremental import IncrementalTable, distinct_table
+from radiolake.sources.incremental import DistinctTable, IncrementalTable
 from radiolake.sources.locations import Location, output_folder
 from radiolake.sources.tables import cached, write_together
 
 
+class StudyTable(IncrementalTable):
+    """Each image's winning entry as a whole. An entry that came from no line loses to any line."""
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        winner = F.max_by(F.struct(*CLINICAL_COLUMNS, *LINE_ORDER), F.struct(*LINE_ORDER))
+        merged = rows.groupBy("image_id").agg(
+            winner.alias("entry"), F.bool_or("was_listed").alias("was_listed")
+        )
+        return merged.select("image_id", "entry.*", "was_listed")
+
+
 def ingest_full_csv(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -39,9 +50,9 @@ def merge_study_deliveries(
     """
     archive = Archive(spark, archive_dir)
     output = output_folder(spark, output_dir, "merge_study_deliveries")
-    table = IncrementalTable(output / "studies", _newest_entries)
+    table = StudyTable(output / "studies")
     with cached(exports.parse_exports(archive.read("metadata_files"))) as lines:
-        distinct_table(output / "quarantine").commit(exports.bad_lines(lines))
+        DistinctTable(output / "quarantine").commit(exports.bad_lines(lines))
         entries = exports.good_lines(lines).select(
             "image_id", *CLINICAL_COLUMNS, *LINE_ORDER, F.lit(False).alias("was_listed")
         )
@@ -67,12 +78,3 @@ def _ingest_layout(archive: Archive, layout: str, output: Location) -> DataFrame
         stored["quarantine"].select("path", "line_no", F.col("reason").alias("status")),
         stored["studies"].withColumn("status", F.lit(exports.OK)),
     )
-
-
-def _newest_entries(entries: DataFrame) -> DataFrame:
-    """Each image's winning entry as a whole. An entry that came from no line loses to any line."""
-    winner = F.max_by(F.struct(*CLINICAL_COLUMNS, *LINE_ORDER), F.struct(*LINE_ORDER))
-    merged = entries.groupBy("image_id").agg(
-        winner.alias("entry"), F.bool_or("was_listed").alias("was_listed")
-    )
-    return merged.select("image_id", "entry.*", "was_listed")

@@ -79,8 +79,8 @@ def parse_sample_ages(spark: SparkSession, archive_dir: str) -> DataFrame:
 def studies_in_sample(spark: SparkSession, archive_dir: str) -> DataFrame:
     """What the full list says about the images of the sample."""
     archive = Archive(spark, archive_dir)
-    chosen = rows_by_key(archive.read("studies"), archive.read("sample_studies"))
-    return distinct_images(chosen, *CLINICAL_COLUMNS)
+    images = distinct_images(archive.read("studies"), *CLINICAL_COLUMNS)
+    return rows_by_key(images, archive.read("sample_studies"))
 
 
 def label_vocabulary(spark: SparkSession, archive_dir: str) -> DataFrame:

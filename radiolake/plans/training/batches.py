@@ -12,11 +12,10 @@ from radiolake.operators.arrow import PIXEL_COLUMNS, PIXEL_SCHEMA
 from radiolake.operators.sampling import TRAIN, VALIDATION
 from radiolake.plans.populations import labelled_images
 from radiolake.protocol import DEFAULT_SEED, INPUT_CHANNELS, TRAINING_BATCH, VALIDATION_BATCH
-from radiolake.session import task_count
 from radiolake.sources.archive import Archive
 from radiolake.sources.locations import Location, output_folder
 from radiolake.sources.scans import measure_image_files, readable, unreadable
-from radiolake.sources.tables import cached, materialize, write_results
+from radiolake.sources.tables import cached, materialize, tasks_for, write_results
 
 
 def training_batches(
@@ -65,7 +64,7 @@ def _in_batches(images: DataFrame, batch_size: int, epoch: int, seed: int) -> Da
     """Number the batches and lay the rows out in their order, while the images are still small."""
     batches = sampling.assign_batches(images.withColumn("epoch", F.lit(epoch)), batch_size, seed)
     part = F.floor(F.col("slot") / TRAINING_BATCH)
-    spread = batches.repartition(task_count(images.sparkSession), "batch_id", part)
+    spread = batches.repartition(tasks_for(images), "batch_id", part)
     return spread.sortWithinPartitions("batch_id", "slot")
 
 

@@ -20,12 +20,11 @@ from radiolake.operators.training import Examples, TrainingSettings, fit_classif
 from radiolake.plans.populations import labelled_images
 from radiolake.plans.training.batches import decoded_sets
 from radiolake.protocol import VALIDATION_THRESHOLD
-from radiolake.session import task_count
 from radiolake.sources.archive import Archive
 from radiolake.sources.features import FEATURE_WIDTH, complete_vectors
 from radiolake.sources.locations import Location, output_folder
 from radiolake.sources.models import Model, backbone_of, read_layers, save_model
-from radiolake.sources.tables import cached, materialize, write_results
+from radiolake.sources.tables import cached, materialize, tasks_for, write_results
 
 
 def fit_dense_head(
@@ -93,7 +92,7 @@ def _train_on_images(
     shape = forward(frozen.get(), np.zeros((1, *base.input_shape))).shape[1:]
     images = decoded_sets(archive, [TRAIN, VALIDATION], output, settings.seed)
     training, validation = (
-        images.where(F.col("split") == name).repartition(task_count(spark), "image_id")
+        images.where(F.col("split") == name).repartition(tasks_for(images), "image_id")
         for name in (TRAIN, VALIDATION)
     )
 

@@ -9,14 +9,16 @@ has one writer at a time.
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from radiolake.operators.ordering import first_per_key, latest_per_key
+from radiolake.operators.cleaning import union_rows
+from radiolake.operators.ordering import first_per_key
 from radiolake.sources.locations import Location
 from radiolake.sources.tables import COMPLETE_MARK, write_parquet
 
@@ -31,17 +33,16 @@ class _Commit(NamedTuple):
     folder: Location
 
 
-class IncrementalTable:
-    """A table whose rows are ``fold`` of everything committed. Folding twice must be harmless."""
+class IncrementalTable(ABC):
+    """A table whose rows are the ``fold`` of everything committed."""
 
     def __init__(
         self,
         location: Location,
-        fold: Callable[[DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
         commits_per_snapshot: int = COMMITS_PER_SNAPSHOT,
     ):
-        self._location, self._fold, self._partition_by = location, fold, partition_by
+        self._location, self._partition_by = location, partition_by
         self._commits_per_snapshot = commits_per_snapshot
         self._commits = [
             _Commit(int(match[1]), match[2] == "snapshot", location / name)
@@ -53,6 +54,10 @@ class IncrementalTable:
         if (location / _SCHEMA_FILE).exists():
             self._schema = StructType.fromJson(json.loads((location / _SCHEMA_FILE).read_text()))
 
+    @abstractmethod
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """Combine rows. Folding any of them beforehand must not change the result."""
+
     @property
     def last_commit(self) -> int:
         """The number of the newest commit, or -1 for a new table."""
@@ -77,7 +82,7 @@ class IncrementalTable:
             rows = self._scan(live).unionByName(rows)
         kind = "snapshot" if is_snapshot else "changes"
         folder = self._location / f"commit={number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        write_parquet(self._fold(rows), folder, self._partition_by)
+        write_parquet(self.fold(rows), folder, self._partition_by)
         self._commits.append(_Commit(number, is_snapshot, folder))
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -88,8 +93,8 @@ class IncrementalTable:
         live = self._live(self.last_commit if as_of is None else as_of)
         rows = self._scan(live)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return (self._fold(rows) if len(live) > 1 else rows).select(*self._schema.names)
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        return (self.fold(rows) if len(live) > 1 else rows).select(*self._schema.names)
 
     def superseded(self) -> list[str]:
         """Folders that neither readers nor a repeated last commit need, and that may be expired."""
@@ -110,28 +115,53 @@ class IncrementalTable:
         return (rows if folders else rows.limit(0)).select(*self._schema.names)
 
 
-def upsert_table(
-    location: Location,
-    keys: Sequence[str],
-    version: Sequence[str],
-    keep: Literal["greatest", "least"] = "greatest",
-    **options,
-) -> IncrementalTable:
+class UpsertTable(IncrementalTable):
     """A table that keeps, for each key, the row with the greatest or least ``version`` columns."""
-    choose = {"greatest": latest_per_key, "least": first_per_key}[keep]
-    return IncrementalTable(location, lambda rows: choose(rows, keys, version), **options)
 
+    def __init__(
+        self,
+        location: Location,
+        keys: Sequence[str],
+        version: Sequence[str],
+        keep: Literal["greatest", "least"] = "greatest",
+        **options,
+    ):
+        super().__init__(location, **options)
+        direction = {"greatest": F.desc, "least": F.asc}[keep]
+        self._keys, self._order = keys, [direction(name) for name in version]
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self._keys, self._order)
 
-def totals_table(location: Location, keys: Sequence[str], **options) -> IncrementalTable:
+    def replace(self, rows: DataFrame, number: int) -> DataFrame:
+        """Commit ``rows``, and return the rows that this took out (``sign`` -1) and put in (1).
+
+        The result is the same when the last commit is repeated. ``rows`` is read several times.
+        """
+        self.commit(rows, number)
+        stored = self.read(as_of=number - 1, matching=rows.select(*self._keys))
+        rivals = union_rows(
+            stored.withColumn("_stored", F.lit(1)), self.fold(rows).withColumn("_stored", F.lit(0))
+        )
+        wins = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*self._order)) == 1
+        signed = rivals.withColumn("sign", wins.cast("bigint") - F.col("_stored"))
+        return signed.where(F.col("sign") != 0).drop("_stored")
+
+
+class TotalsTable(IncrementalTable):
     """A table that adds up all its other columns for each key."""
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-        return rows.groupBy(*keys).agg(*sums)
+    def __init__(self, location: Location, keys: Sequence[str], **options):
+        super().__init__(location, **options)
+        self._keys = keys
 
-    return IncrementalTable(location, add_up, **options)
+    def fold(self, rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in self._keys]
+        return rows.groupBy(*self._keys).agg(*sums)
 
 
-def distinct_table(location: Location, **options) -> IncrementalTable:
+class DistinctTable(IncrementalTable):
     """A table that keeps each different row once."""
-    return IncrementalTable(location, lambda rows: rows.distinct(), **options)
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()

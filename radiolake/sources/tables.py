@@ -16,6 +16,7 @@ from pyspark.sql.types import BinaryType, StructType
 from radiolake.sources.locations import Location, new_folder
 
 COMPLETE_MARK = "_SUCCESS"
+_RESIZE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _VERSION = re.compile(r"version=(\d+)")
 
 # A row of pixels can take megabytes. Small row groups keep a reader's column batch in memory,
@@ -87,11 +88,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return read_parquet(folder, rows.schema)
 
 
+def tasks_for(stored: DataFrame) -> int:
+    """The tasks for costly work on a stored table: one per file, and at least one per core."""
+    return max(len(stored.inputFiles()), stored.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the actions of a ``with`` block."""
+    """Keep ``rows`` on the executors, in partitions sized to the data, for a ``with`` block."""
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_RESIZE_CACHED)
+    settings.set(_RESIZE_CACHED, True)
+    try:
+        rows.persist()
+    finally:
+        settings.set(_RESIZE_CACHED, earlier)
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -12,12 +12,7 @@ from radiolake.operators.cleaning import filter_range
 from radiolake.operators.labels import explode_labels
 from radiolake.operators.lookups import possibly_listed
 from radiolake.sources import exports
-from radiolake.sources.incremental import (
-    IncrementalTable,
-    distinct_table,
-    totals_table,
-    upsert_table,
-)
+from radiolake.sources.incremental import DistinctTable, TotalsTable, UpsertTable
 from radiolake.sources.scans import decode_png, readable, select_scans
 from radiolake.sources.tables import cached
 from radiolake.streaming.feeds import StreamRun
@@ -28,15 +23,15 @@ def label_totals_stream(files: DataFrame, run: StreamRun) -> DataFrame:
 
     Each image's latest line is kept in ``entries``, and bad lines go to ``quarantine``.
     """
-    entries = upsert_table(run.output / "entries", ["image_id"], exports.LINE_ORDER)
-    totals = totals_table(run.output / "label_totals", ["label"], commits_per_snapshot=1)
-    quarantine = distinct_table(run.output / "quarantine")
+    entries = UpsertTable(run.output / "entries", ["image_id"], exports.LINE_ORDER)
+    totals = TotalsTable(run.output / "label_totals", ["label"], commits_per_snapshot=1)
+    quarantine = DistinctTable(run.output / "quarantine")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         with cached(batch) as lines:
             quarantine.commit(exports.bad_lines(lines), number)
             columns = ("image_id", "finding_labels", "age", *exports.LINE_ORDER)
-            changes = _replace_entries(entries, exports.good_lines(lines).select(*columns), number)
+            changes = entries.replace(exports.good_lines(lines).select(*columns), number)
             labels = explode_labels(filter_range(changes), "sign")
             totals.commit(labels.select("label", F.col("sign").alias("images")), number)
 
@@ -49,25 +44,14 @@ def cohort_mode_stream(files: DataFrame, run: StreamRun, members: DataFrame) ->
 
     ``members`` lists ``(cohort, image_id)``. Each image's own counts are kept in ``entries``.
     """
-    entries = upsert_table(run.output / "entries", ["image_id"], ["path"], keep="least")
-    pooled = totals_table(run.output / "level_counts", ["cohort", "level"], commits_per_snapshot=1)
+    entries = UpsertTable(run.output / "entries", ["image_id"], ["path"], keep="least")
+    pooled = TotalsTable(run.output / "level_counts", ["cohort", "level"], commits_per_snapshot=1)
 
     def apply_batch(scans: DataFrame, number: int) -> None:
         with cached(intensity.level_counts(decode_png(possibly_listed(scans, members)))) as counts:
-            changes = readable(_replace_entries(entries, counts, number)).join(members, "image_id")
+            changes = readable(entries.replace(counts, number)).join(members, "image_id")
             pooled.commit(intensity.pool_levels(changes, weight=F.col("sign")), number)
 
     with cached(members):
         run.consume(select_scans(files, "content"), apply_batch)
     return intensity.cohort_mode(pooled.read()).where(F.col("images") > 0)
-
-
-def _replace_entries(entries: IncrementalTable, arrived: DataFrame, number: int) -> DataFrame:
-    """Upsert a batch; return its images' entries from before (``sign`` -1) and after it (1)."""
-    entries.commit(arrived, number)
-    images = arrived.select("image_id").distinct()
-    before, after = (
-        entries.read(as_of, images).withColumn("sign", F.lit(sign).cast("bigint"))
-        for as_of, sign in ((number - 1, -1), (number, 1))
-    )
-    return before.unionByName(after)

@@ -7,7 +7,7 @@ from radiolake.functions.dates import utc_day
 from radiolake.operators.eligibility import UNREADABLE, check_eligibility
 from radiolake.operators.screening import Screener, set_aside
 from radiolake.sources.dicom import parse_dicom
-from radiolake.sources.incremental import distinct_table, totals_table, upsert_table
+from radiolake.sources.incremental import DistinctTable, TotalsTable, UpsertTable
 from radiolake.sources.models import Model
 from radiolake.sources.tables import cached
 from radiolake.streaming.feeds import StreamRun
@@ -20,8 +20,8 @@ def screen_dicom_stream(files: DataFrame, run: StreamRun, model: Model) -> DataF
 
     Every delivery that is unreadable or rejected is recorded in ``set_aside`` with its reasons.
     """
-    verdicts = upsert_table(run.output / "verdicts", ["path"], ["sent_at"])
-    refused = distinct_table(run.output / "set_aside")
+    verdicts = UpsertTable(run.output / "verdicts", ["path"], ["sent_at"])
+    refused = DistinctTable(run.output / "set_aside")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         with cached(batch) as screened:
@@ -37,8 +37,8 @@ def dicom_intake_stream(files: DataFrame, run: StreamRun) -> DataFrame:
 
     Keeps the ``daily_counts``, and the ``deliveries`` seen so that a repeat never counts again.
     """
-    seen = distinct_table(run.output / "deliveries")
-    daily = totals_table(run.output / "daily_counts", ["day"], commits_per_snapshot=1)
+    seen = DistinctTable(run.output / "deliveries")
+    daily = TotalsTable(run.output / "daily_counts", ["day"], commits_per_snapshot=1)
     totals = [
         F.count("*").alias("received"),
         F.count_if(F.array_contains("reject_reasons", UNREADABLE)).alias("unreadable"),

@@ -8,7 +8,7 @@ from radiolake.functions.metrics import is_usable
 from radiolake.operators.decisions import CONFUSION_COLUMNS, confusion_cells
 from radiolake.operators.history import RUN, early_stop
 from radiolake.protocol import PATIENCE, VALIDATION_THRESHOLD
-from radiolake.sources.incremental import totals_table, upsert_table
+from radiolake.sources.incremental import TotalsTable, UpsertTable
 from radiolake.streaming.feeds import StreamRun
 
 
@@ -16,7 +16,7 @@ def confusion_stream(
     predictions: DataFrame, run: StreamRun, threshold: float = VALIDATION_THRESHOLD
 ) -> DataFrame:
     """Each run's confusion matrix and mean score per UTC day, kept in ``daily_counts``."""
-    daily = totals_table(run.output / "daily_counts", [*RUN, "day"])
+    daily = TotalsTable(run.output / "daily_counts", [*RUN, "day"])
     totals = [
         *confusion_cells(threshold), F.count("*").alias("n"), F.sum("score").alias("score_sum")
     ]
@@ -36,12 +36,12 @@ def early_stop_stream(logs: DataFrame, run: StreamRun, patience: int = PATIENCE)
     A late or relogged epoch can move or withdraw a stop, so the current ``entries`` are stored and
     the runs that a batch touches are judged again from them.
     """
-    entries = upsert_table(run.output / "entries", [*RUN, "epoch"], ["logged_at"])
-    states = upsert_table(run.output / "run_states", RUN, ["batch"])
+    entries = UpsertTable(run.output / "entries", [*RUN, "epoch"], ["logged_at"])
+    states = UpsertTable(run.output / "run_states", RUN, ["batch"])
 
     def apply_batch(logged: DataFrame, number: int) -> None:
         entries.commit(logged, number)
-        judged = early_stop(entries.read(matching=logged.select(*RUN).distinct()), patience)
+        judged = early_stop(entries.read(matching=logged.select(*RUN)), patience)
         states.commit(judged.withColumn("batch", F.lit(number).cast("bigint")), number)
 
     run.consume(logs.select(*RUN, "epoch", "logged_at", "val_loss"), apply_batch)

@@ -9,7 +9,7 @@ from radiolake.catalog import JOBS
 from radiolake.plans.ingest.loose_files import import_files
 from radiolake.sources import files
 from radiolake.sources.exports import STUDY_FIELDS
-from radiolake.sources.incremental import upsert_table
+from radiolake.sources.incremental import UpsertTable
 from radiolake.sources.tables import read_results
 from radiolake.streaming.jobs import STREAMS
 from tests.support.archives import arrow_table, moment
@@ -103,7 +103,7 @@ def test_stream_command(spark, awkward_archive, tmp_path, output):
     folders = [f"--{name}={tmp_path / name}" for name in ("inbox", "output", "restart")]
     for _ in range(2):
         cli.main(["stream", "screen_dicom_stream", *folders, "--archive", awkward_archive])
-    verdicts = upsert_table(output / "verdicts", ["path"], ["sent_at"])
+    verdicts = UpsertTable(output / "verdicts", ["path"], ["sent_at"])
     assert_same_rows(verdicts.read().select("path", "status"), [("1.dcm", "scored")])
     assert verdicts.last_commit == 0 and (tmp_path / "restart" / "commits").exists()
 

@@ -127,7 +127,10 @@ def test_calibration_reaches_the_minimum(spark, archive, output):
     assert read_results(output / "calibrations").where("not converged").isEmpty()
 
 
-def test_large_runs_are_calibrated_across_tasks_to_the_same_values(spark, awkward_archive):
+def test_large_runs_are_calibrated_across_tasks_to_the_same_values(
+    spark, awkward_archive, monkeypatch
+):
+    monkeypatch.setattr("radiolake.operators.calibration.LARGE_GROUPS_PER_PASS", 4)
     scores = Archive(spark, awkward_archive).read("predictions")
     expected = rows_of(calibrate(scores, ["run_id"]))
     assert_same_rows(calibrate(scores, ["run_id"], task_rows=25), expected, tolerance=1e-7)

@@ -1,6 +1,7 @@
 """What keeps the jobs scalable: what is read, what is shuffled and how evenly."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +110,20 @@ def test_a_random_order_within_two_classes_is_spread(spark, configure):
     configure("spark.sql.shuffle.partitions", 16)
     rows = spark.range(50_000).withColumn("label", (F.col("id") % 20 == 0).cast("int"))
     assert largest_task_share(shuffle_order(rows, ["id"], 0, "test", by=["label"])) < 0.15
+
+
+def test_an_image_with_most_of_the_scores_is_split_in_the_join(
+    spark, awkward_archive, tmp_path, plan_of, configure
+):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 10_000)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000)
+    shutil.copy(f"{awkward_archive}/studies.parquet", tmp_path)
+    spark.range(20_000, numPartitions=8).selectExpr(
+        "id % 7 as run_id",
+        "format_string('%03d.png', if(id % 3 = 0, id % 200, 1)) as image_id",
+        "int(id % 2) as label",
+        "id / 20000 as score",
+    ).write.parquet(str(tmp_path / "predictions.parquet"))
+    result = JOBS["subgroup_performance"](spark, str(tmp_path))
+    result.collect()
+    assert "skew=true" in plan_of(result)
