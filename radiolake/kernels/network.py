@@ -1,5 +1,6 @@
 """A sequential network applied to one mini-batch of shape (images, height, width, channels)."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -9,6 +10,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 KINDS = ("pool", "conv", "flatten", "normalize", "dropout", "dense")
 ACTIVATIONS = ("none", "relu", "sigmoid")
+# Images go through the layers in groups whose intermediate arrays stay near this many values.
+_WORKING_VALUES = 2**18
 
 
 class Layer(NamedTuple):
@@ -36,9 +39,13 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 def forward(layers: Sequence[Layer], values: np.ndarray) -> np.ndarray:
     """Apply the layers in order, as when scoring: dropout has no effect."""
-    for layer in layers:
-        values = apply_layer(layer, values)
-    return values
+    at_once = max(1, _WORKING_VALUES // _widest_input(layers, values.shape))
+    blocks = np.split(values, range(at_once, len(values), at_once))
+    for number, block in enumerate(blocks):
+        for layer in layers:
+            block = apply_layer(layer, block)
+        blocks[number] = block
+    return np.concatenate(blocks)
 
 
 def apply_layer(layer: Layer, values: np.ndarray) -> np.ndarray:
@@ -85,6 +92,17 @@ def for_grey_input(layers: Sequence[Layer], channels: int) -> list[Layer]:
     return folded
 
 
+def _widest_input(layers: Sequence[Layer], shape: tuple[int, ...]) -> int:
+    """The most values per image that any layer's ``receptive_fields`` hold."""
+    positions, widest = math.prod(shape[1:-1]), 1
+    for layer in layers:
+        if layer.kind == "pool":
+            positions //= layer.size**2
+        elif layer.learns:
+            widest = max(widest, len(layer.weights) * (positions if layer.kind == "conv" else 1))
+    return widest
+
+
 def _max_pool(values: np.ndarray, size: int) -> np.ndarray:
     height, width = (length - length % size for length in values.shape[1:3])
     rows = reduce(np.maximum, (values[:, offset:height:size] for offset in range(size)))

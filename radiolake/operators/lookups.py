@@ -1,10 +1,14 @@
 """Joins between metadata and files."""
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from radiolake.functions import ColumnOrName
+from radiolake.operators.ordering import first_per_key
+
 # The key bitmap has at most this many 64-bit words, which bounds its broadcast at 64 MiB of
 # values however many keys there are.
 BITMAP_WORDS = 2**22
@@ -29,6 +33,13 @@ def surely_unlisted(rows: DataFrame, keys: DataFrame, key: str = "image_id") ->
     return _probe_bitmap(rows, keys, key, "left_anti")
 
 
+def without_rivals(rows: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
+    """``first_per_key`` for large rows, shuffling little more than those whose key repeats."""
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1)
+    winners = first_per_key(possibly_listed(rows, repeated, key), [key], order)
+    return surely_unlisted(rows, repeated, key).unionByName(winners)
+
+
 def file_catalog(scans: DataFrame) -> DataFrame:
     """One row per image: its smallest ``path``, that file's ``length``, and its ``copies``."""
     return scans.groupBy("image_id").agg(
@@ -44,9 +55,7 @@ def attach_paths(rows: DataFrame, scans: DataFrame) -> DataFrame:
     return rows.join(paths, "image_id", "left")
 
 
-def resolve_images(
-    linked: DataFrame, on_missing: Literal["error", "drop"] = "error"
-) -> DataFrame:
+def resolve_images(linked: DataFrame, on_missing: Literal["error", "drop"] = "error") -> DataFrame:
     """The rows of ``attach_paths`` that have a file; with ``"error"``, all of them must."""
     if on_missing not in ("error", "drop"):
         raise ValueError(f"on_missing must be 'error' or 'drop', not {on_missing!r}")

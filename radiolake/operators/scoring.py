@@ -22,9 +22,6 @@ from radiolake.sources.models import MAX_MODEL_BYTES
 
 Predictor = Callable[[np.ndarray], np.ndarray]
 
-# Feature vectors go through a head this many at a time, which bounds its intermediate arrays.
-_FEATURE_ROWS = 256
-
 
 class SharedLayers:
     """A network's layers, sent to each executor once after a check of their size."""
@@ -104,9 +101,7 @@ def feature_score(head: SharedLayers, shape: Sequence[int] = (-1,)) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         layers = head.get()
         for vectors in batches:
-            inputs = as_matrix(vectors).reshape(len(vectors), *shape)
-            blocks = np.split(inputs, range(_FEATURE_ROWS, len(inputs), _FEATURE_ROWS))
-            scores = [forward(layers, block.astype(np.float64))[:, 0] for block in blocks]
-            yield pa.array(np.concatenate(scores))
+            inputs = as_matrix(vectors).reshape(len(vectors), *shape).astype(np.float64)
+            yield pa.array(forward(layers, inputs)[:, 0])
 
     return score("features")

@@ -1,13 +1,15 @@
-"""Starting an archive from metadata CSVs and folders of image files."""
+"""Filling an archive from metadata CSVs and folders of image files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from radiolake.operators.lookups import possibly_listed, surely_unlisted, without_rivals
 from radiolake.operators.profiling import table_shape
 from radiolake.plans.populations import by_source
 from radiolake.sources import exports, files
 from radiolake.sources.archive import Archive, declared_columns
 from radiolake.sources.locations import Location, output_folder
+from radiolake.sources.scans import decode_png, readable, select_scans
 from radiolake.sources.tables import cached, write_parquet, write_results
 
 
@@ -19,28 +21,43 @@ def import_files(
     sample_csv: str | None = None,
     image_root: str | None = None,
     dicom_root: str | None = None,
+    folders: str = "",
 ) -> DataFrame:
-    """Pack loose files into new archive tables, and return the shape of each.
+    """Pack loose files into the archive's tables, and return the shape of each.
 
-    Listing and opening millions of files is slow, so it is done once here. A table that already
-    exists is an error. CSV lines that give no row are written to ``<table>_quarantine``.
+    Listing and opening millions of files is slow, so it is done once here. Only new image files
+    are added; import a very large root in instalments, with a glob of its ``folders`` at a time.
+    A metadata list is imported once, and its bad lines are written to ``<table>_quarantine``.
     """
     archive, output = Archive(spark, archive_dir), output_folder(spark, output_dir, "import_files")
-    inputs = {
-        "studies": (files.read_studies, studies_csv),
-        "sample_studies": (files.read_sample_studies, sample_csv),
-        "png_files": (files.read_png_files, image_root),
-        "dicom_files": (files.read_dicom_files, dicom_root),
+    given = {
+        "studies": studies_csv,
+        "sample_studies": sample_csv,
+        "png_files": image_root,
+        "dicom_files": dicom_root,
     }
-    tables = {name: read(spark, path) for name, (read, path) in inputs.items() if path}
-    if not tables:
+    if not any(given.values()):
         raise ValueError("name at least one of studies_csv, sample_csv, image_root and dicom_root")
-    for name, rows in tables.items():
-        if "line" in rows.columns:
-            _import_list(rows, archive, name, output)
-        else:
-            write_parquet(rows, archive.location(name))
-    return by_source({name: table_shape(archive.read(name)) for name in tables})
+    if studies_csv:
+        _import_list(files.read_studies(spark, studies_csv), archive, "studies", output)
+    if sample_csv:
+        lines = files.read_sample_studies(spark, sample_csv)
+        _import_list(lines, archive, "sample_studies", output)
+    if image_root:
+        _add_files(files.read_png_files(spark, image_root, folders), archive, "png_files")
+    if dicom_root:
+        deliveries = files.read_dicom_files(spark, dicom_root, folders)
+        _add_files(deliveries, archive, "dicom_files", "sent_at")
+    return by_source({table: table_shape(archive.read(table)) for table in given if given[table]})
+
+
+def import_rasters(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Decode each image's readable PNG file into the archive's new table ``rasters``."""
+    archive = Archive(spark, archive_dir)
+    scans = without_rivals(select_scans(archive.read("png_files"), "content"), "image_id", ["path"])
+    rasters = readable(decode_png(scans)).select(*declared_columns("rasters"))
+    write_parquet(rasters, archive.location("rasters"))
+    return table_shape(archive.read("rasters"))
 
 
 def _import_list(lines: DataFrame, archive: Archive, table: str, output: Location) -> None:
@@ -55,3 +72,11 @@ def _import_list(lines: DataFrame, archive: Archive, table: str, output: Locatio
                 "apply corrections with merge_study_deliveries instead"
             )
         write_parquet(rows, archive.location(table))
+
+
+def _add_files(found: DataFrame, archive: Archive, table: str, *version: str) -> None:
+    if archive.location(table).exists():
+        stored = archive.read(table).select("path", *version)
+        doubtful = possibly_listed(found, stored, "path").join(stored, stored.columns, "left_anti")
+        found = surely_unlisted(found, stored, "path").unionByName(doubtful)
+    write_parquet(found, archive.location(table), append=True)

@@ -1,8 +1,8 @@
 """Training the dense classifier head.
 
 All three jobs write the ``history`` per epoch, ``checkpoints`` and the kept ``model``. Run again
-with the same ``output_dir``, they resume from the latest checkpoint. Further keyword arguments
-are ``TrainingSettings``.
+with the same ``output_dir``, they resume from the latest checkpoint. The backbone is that of the
+archive's network, or of the model in ``model_dir``. Other keywords are ``TrainingSettings``.
 """
 
 from collections.abc import Sequence
@@ -17,13 +17,14 @@ from radiolake.operators import curves, sampling, transforms
 from radiolake.operators.sampling import TRAIN, VALIDATION
 from radiolake.operators.scoring import SharedLayers, extract_features, feature_score, score_images
 from radiolake.operators.training import Examples, TrainingSettings, fit_classifier
+from radiolake.plans.inference.models import scoring_model
 from radiolake.plans.populations import labelled_images
 from radiolake.plans.training.batches import decoded_sets
 from radiolake.protocol import VALIDATION_THRESHOLD
 from radiolake.sources.archive import Archive
 from radiolake.sources.features import FEATURE_WIDTH, complete_vectors
 from radiolake.sources.locations import Location, output_folder
-from radiolake.sources.models import Model, backbone_of, read_layers, save_model
+from radiolake.sources.models import Model, backbone_of, save_model
 from radiolake.sources.tables import cached, materialize, tasks_for, write_results
 
 
@@ -52,7 +53,11 @@ def fit_dense_head(
 
 
 def train_pneumonia_classifier(
-    spark: SparkSession, archive_dir: str, output_dir: str | None = None, **settings
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Train the head on the frozen backbone, from PNG files augmented afresh in every epoch.
 
@@ -61,24 +66,25 @@ def train_pneumonia_classifier(
     """
     archive = Archive(spark, archive_dir)
     output = output_folder(spark, output_dir, "train_pneumonia_classifier")
-    return _train_on_images(archive, _backbone(archive), 0, output, TrainingSettings(**settings))
+    backbone = backbone_of(scoring_model(spark, archive_dir, model_dir).layers)
+    return _train_on_images(archive, backbone, 0, output, TrainingSettings(**settings))
 
 
 def finetune_last_convolution(
-    spark: SparkSession, archive_dir: str, output_dir: str | None = None, **settings
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Like ``train_pneumonia_classifier``, but the backbone's last convolution learns as well."""
     archive = Archive(spark, archive_dir)
     output = output_folder(spark, output_dir, "finetune_last_convolution")
-    backbone = _backbone(archive)
+    backbone = backbone_of(scoring_model(spark, archive_dir, model_dir).layers)
     unfrozen = 1 + [layer.kind for layer in reversed(backbone)].index("conv")
     return _train_on_images(archive, backbone, unfrozen, output, TrainingSettings(**settings))
 
 
-def _backbone(archive: Archive) -> list[Layer]:
-    return backbone_of(read_layers(archive.location("model_layers")))
-
-
 def _train_on_images(
     archive: Archive,
     backbone: Sequence[Layer],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from radiolake.kernels import dicom
 from radiolake.kernels.pixels import UnreadableFile, pack
 from radiolake.operators.arrow import PIXEL_COLUMNS, PIXEL_SCHEMA, map_rows
-from radiolake.operators.lookups import possibly_listed, surely_unlisted
+from radiolake.operators.lookups import without_rivals
 from radiolake.operators.ordering import latest_per_key
 
 TAG_COLUMNS = ("modality", "body_part", "patient_position")
@@ -47,6 +47,4 @@ def current_results(results: DataFrame) -> DataFrame:
 
 def current_files(files: DataFrame) -> DataFrame:
     """Each path's latest delivery, shuffling only the content of paths that were sent again."""
-    resent = files.groupBy("path").count().where(F.col("count") > 1)
-    contested = possibly_listed(files, resent, "path")
-    return surely_unlisted(files, resent, "path").unionByName(current_results(contested))
+    return without_rivals(files, "path", [F.desc("sent_at")])

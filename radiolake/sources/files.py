@@ -1,7 +1,5 @@
 """Loose files on any file system that Spark can reach, read into the archive's layouts."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +23,9 @@ def read_sample_studies(spark: SparkSession, path: str) -> DataFrame:
     return _read_csv(spark, path, exports.SAMPLE)
 
 
-def read_png_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-empty file below the image root, in the layout of the ``png_files`` table."""
-    return _files_below(spark, root).select(
+def read_png_files(spark: SparkSession, root: str, folders: str = "") -> DataFrame:
+    """The non-empty files below ``root``, or a glob of its ``folders``, as ``png_files``."""
+    return _files_below(spark, root, folders).select(
         "path",
         F.substring_index("path", "/", 1).alias("folder"),
         F.col("modificationTime").alias("modified_at"),
@@ -36,9 +34,9 @@ def read_png_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_dicom_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-empty file below ``root``, in the layout of the ``dicom_files`` table."""
-    files = _files_below(spark, root)
+def read_dicom_files(spark: SparkSession, root: str, folders: str = "") -> DataFrame:
+    """The non-empty files below ``root``, or a glob of its ``folders``, as ``dicom_files``."""
+    files = _files_below(spark, root, folders)
     return files.select("path", F.col("modificationTime").alias("sent_at"), "content")
 
 
@@ -63,7 +61,7 @@ def _read_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
     return exports.parse_lines(data).drop("layout")
 
 
-def _files_below(spark: SparkSession, root: str) -> DataFrame:
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root))
-    prefix = Location(spark, str(root)).qualified().rstrip("/")
-    return files.withColumn("path", F.regexp_replace("path", rf"\A{re.escape(prefix)}/", ""))
+def _files_below(spark: SparkSession, root: str, folders: str) -> DataFrame:
+    prefix = f"{Location(spark, str(root)).qualified().rstrip('/')}/"
+    files = spark.read.load(prefix + folders, format="binaryFile", recursiveFileLookup=True)
+    return files.withColumn("path", F.substr("path", F.lit(len(prefix) + 1)))

@@ -59,7 +59,7 @@ def measure_image_files(
 
 
 def readable(measured: DataFrame) -> DataFrame:
-    """The rows of ``measure_image_files`` that have measurements."""
+    """The rows whose file could be decoded."""
     return measured.where(F.isnull("error"))
 
 

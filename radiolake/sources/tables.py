@@ -28,14 +28,17 @@ _WIDE_ROW_OPTIONS = {
 _WIDE_COLUMN_SWITCHES = ("parquet.enable.dictionary", "parquet.column.statistics.enabled")
 
 
-def write_parquet(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` to a folder that doesn't exist yet, and mark it complete."""
+def write_parquet(
+    rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), append: bool = False
+) -> None:
+    """Write ``rows`` to a new folder, or ``append`` them to one, and mark it complete."""
     options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     for field in rows.schema:
         if isinstance(field.dataType, BinaryType):
             options |= _WIDE_ROW_OPTIONS
             options |= {f"{switch}#{field.name}": "false" for switch in _WIDE_COLUMN_SWITCHES}
-    rows.write.options(**options).parquet(folder.path, partitionBy=list(partition_by) or None)
+    writer = rows.write.options(**options).mode("append" if append else "errorifexists")
+    writer.parquet(folder.path, partitionBy=list(partition_by) or None)
 
 
 def read_parquet(folder: Location, schema: StructType) -> DataFrame:

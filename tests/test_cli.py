@@ -6,13 +6,13 @@ import pytest
 
 from radiolake import cli
 from radiolake.catalog import JOBS
-from radiolake.plans.ingest.loose_files import import_files
+from radiolake.plans.ingest.loose_files import import_files, import_rasters
 from radiolake.sources import files
 from radiolake.sources.exports import STUDY_FIELDS
 from radiolake.sources.incremental import UpsertTable
 from radiolake.sources.tables import read_results
 from radiolake.streaming.jobs import STREAMS
-from tests.support.archives import arrow_table, moment
+from tests.support.archives import arrow_table, moment, raster, read_rows
 from tests.support.compare import assert_same_rows
 from tests.support.encoders import dicom_file, png_file
 
@@ -90,6 +90,16 @@ def test_import_then_query(spark, loose, output):
     assert read_results(output / "result").count() == 1
 
 
+def test_images_are_imported_in_instalments_and_then_decoded(spark, loose):
+    root, archive = loose / "image root", str(loose / "archive")
+    (root / "images_002" / "images" / "a b.png").write_bytes(png_file(PIXELS + 1))
+    for folders, stored in [("images_00[2-9]", 2), ("images*", 3), ("", 4), ("", 4)]:
+        imported = import_files(spark, archive, image_root=root, folders=folders)
+        assert imported.first().row_count == stored
+    import_rasters(spark, archive)
+    assert_same_rows(read_rows(archive, "rasters"), [raster("a b.png", PIXELS)])
+
+
 def test_import_refuses_conflicting_entries(spark, tmp_path):
     (tmp_path / "full.csv").write_text("a.png,Edema,,,,,,,,,,\na.png,Mass,,,,,,,,,,")
     with pytest.raises(ValueError, match="a.png is listed with different values"):
