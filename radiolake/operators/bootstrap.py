@@ -77,6 +77,10 @@ def _redraw_area(
     def cell_wins(pos: np.ndarray, neg: np.ndarray) -> np.ndarray:
         return np.sum(neg * (np.cumsum(pos, axis=-1) - pos / 2), axis=-1)
 
+    # Neighbouring cells of one and the same class can't change any pair's order, so they merge.
+    content = np.sign(pos) - np.sign(neg)
+    starts = np.flatnonzero(np.append(True, (content[1:] != content[:-1]) | (content[1:] == 0)))
+    pos, neg = np.add.reduceat(pos, starts), np.add.reduceat(neg, starts)
     redrawn = [random.multinomial(rows.sum(), rows / rows.sum(), replicates) for rows in (pos, neg)]
     # Pairs inside one cell count as ties; adding back what that loses recentres the replicates.
     inside_cells = wins - cell_wins(pos, neg)

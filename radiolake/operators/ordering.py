@@ -85,7 +85,7 @@ def accumulate(
         piece = Window.partitionBy(*by).orderBy(*map(direction, order))
     else:
         rows = rows.withColumns({"_slice": slices, "_side": F.lit(_INSIDE)})
-        stand_ins = _stand_ins(rows, by, direction("_slice"), aggregates)
+        stand_ins = _stand_ins(rows, by, descending, aggregates)
         rows = rows.unionByName(stand_ins, allowMissingColumns=True)
         piece = Window.partitionBy(*by, "_slice").orderBy("_side", *map(direction, order))
 
@@ -141,7 +141,7 @@ def first_rows(rows: DataFrame, n: int = 5, order: Sequence[str] = ("image_id",)
 
 
 def _stand_ins(
-    rows: DataFrame, by: Sequence[str], slice_order: Column, aggregates: dict[str, Running]
+    rows: DataFrame, by: Sequence[str], descending: bool, aggregates: dict[str, Running]
 ) -> DataFrame:
     """Two rows per slice, holding the aggregates of the slices before it and after it."""
     functions = {f"_{name}": running.aggregate for name, running in aggregates.items()}
@@ -150,17 +150,14 @@ def _stand_ins(
         .groupBy(*by, "_slice")
         .agg(*[aggregate(name).alias(name) for name, aggregate in functions.items()])
     )
-    group = Window.partitionBy(*by).orderBy(slice_order)
 
-    def stand_in(side: int, first: int, last: int) -> Column:
-        frame = group.rowsBetween(first, last)
-        values = [aggregate(name).over(frame).alias(name) for name, aggregate in functions.items()]
+    def stand_in(side: int, from_the_top: bool) -> Column:
+        passed = Window.partitionBy(*by).orderBy(F.desc("_slice") if from_the_top else "_slice")
+        passed = passed.rowsBetween(Window.unboundedPreceding, -1)
+        values = [aggregate(name).over(passed).alias(name) for name, aggregate in functions.items()]
         return F.struct(F.lit(side).alias("_side"), *values)
 
-    both = F.array(
-        stand_in(_BEFORE, Window.unboundedPreceding, -1),
-        stand_in(_AFTER, 1, Window.unboundedFollowing),
-    )
+    both = F.array(stand_in(_BEFORE, descending), stand_in(_AFTER, not descending))
     return per_slice.withColumn("_both", both).select(*by, "_slice", F.inline("_both"))
 
 

@@ -26,6 +26,7 @@ from radiolake.kernels.network import Layer, forward
 from radiolake.operators.arrow import as_matrix, map_groups, sum_over_batches
 from radiolake.operators.decisions import loss_and_accuracy
 from radiolake.operators.scoring import SharedLayers, feature_score
+from radiolake.session import concurrent_jobs
 from radiolake.sources.journal import Epoch, TrainingJournal
 from radiolake.sources.locations import Location
 from radiolake.sources.models import Model, digest
@@ -38,6 +39,8 @@ _UPDATE_SCHEMA = "shard int, examples bigint, loss double, correct bigint, vecto
 
 @dataclass(frozen=True)
 class TrainingSettings:
+    """The shape of the head, how it learns and for how long."""
+
     hidden_units: Sequence[int] = protocol.HIDDEN_UNITS
     dropout: float = protocol.DROPOUT
     learning_rate: float = protocol.LEARNING_RATE
@@ -49,6 +52,10 @@ class TrainingSettings:
     shard_rows: int = 4_096
     merge_bytes: int = 64 * 2**20
 
+    def last_epoch(self, best_epoch: int) -> int:
+        """The epoch that ends the run, unless one after ``best_epoch`` improves on it."""
+        return min(self.epochs, best_epoch + self.patience)
+
 
 class Examples(NamedTuple):
     """Rows of ``(image_id, label, features)``, where ``features`` is a flat array of ``shape``.
@@ -83,22 +90,28 @@ def fit_classifier(
         model, best = resumed
         layers = model.layers[len(frozen) :]
         journal.log(best)
-        if journal.has_logged(min(settings.epochs, best.epoch + settings.patience)):
+        if journal.has_logged(settings.last_epoch(best.epoch)):
             return resumed
     else:
         layers = _with_new_head(base.layers[len(frozen) :], examples, size, settings)
         best = Epoch(0, math.nan, math.nan, math.inf, math.nan)
 
-    epoch = best.epoch
-    while epoch < min(settings.epochs, best.epoch + settings.patience):
-        epoch += 1
-        augmented = examples.for_epoch(epoch)
-        layers, *fit = train_epoch(augmented, examples.shape, size, layers, epoch, settings)
-        metrics = Epoch(epoch, *fit, *_validate(examples, layers))
-        if metrics.val_loss < best.val_loss:
-            best = metrics
-            journal.save_checkpoint(replace(base, layers=frozen + layers), metrics)
-        journal.log(metrics)
+    def train(layers: Sequence[Layer], epoch: int) -> tuple[list[Layer], float, float]:
+        return train_epoch(examples.for_epoch(epoch), examples.shape, size, layers, epoch, settings)
+
+    epoch, upcoming = best.epoch, None
+    with concurrent_jobs(folder.spark) as start:
+        while epoch < settings.last_epoch(best.epoch):
+            epoch += 1
+            layers, *fit = upcoming.result() if upcoming else train(layers, epoch)
+            # An epoch that is sure to be needed trains while this one is validated and saved.
+            is_needed = epoch < settings.last_epoch(best.epoch)
+            upcoming = start(train, layers, epoch + 1) if is_needed else None
+            metrics = Epoch(epoch, *fit, *_validate(examples, layers))
+            if metrics.val_loss < best.val_loss:
+                best = metrics
+                journal.save_checkpoint(replace(base, layers=frozen + layers), metrics)
+            journal.log(metrics)
     if not best.epoch:
         raise ValueError("no epoch reached a finite validation loss")
     return journal.latest_checkpoint()

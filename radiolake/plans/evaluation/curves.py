@@ -72,13 +72,14 @@ def calibrate_scores(
 ) -> DataFrame:
     """The sigmoid that turns each run's scores into probabilities at the observed prevalence.
 
-    Writes the ``calibrations``, where ``converged`` is false for a fit that didn't settle.
+    Writes the ``calibrations``, and reports any fit that didn't settle in ``unconverged_runs``.
     """
     fits = calibration.calibrate(Archive(spark, archive_dir).read("predictions"), RUN)
-    table = output_folder(spark, output_dir, "calibrate_scores") / "calibrations"
-    stored = write_results(fits, table)
-    if unsettled := stored.where(~F.col("converged")).count():
-        _log.warning("%d runs did not converge; they are marked in %s", unsettled, table.path)
+    output = output_folder(spark, output_dir, "calibrate_scores")
+    stored = write_results(fits, output / "calibrations")
+    unconverged = write_results(stored.where(~F.col("converged")), output / "unconverged_runs")
+    if not unconverged.isEmpty():
+        _log.warning("the calibration of %d runs did not converge", unconverged.count())
     return stored.drop("converged")
 
 

@@ -66,5 +66,5 @@ def publish_verdicts(
         version=["scored_at", "score"],
         partition_by=["run_bucket"],
     )
-    table.commit(verdicts)
+    table.upsert(verdicts)
     return table.read().drop("run_bucket")

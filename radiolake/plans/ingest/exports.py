@@ -8,14 +8,17 @@ from radiolake.plans.populations import CLINICAL_COLUMNS
 from radiolake.sources import exports
 from radiolake.sources.archive import Archive
 from radiolake.sources.exports import LINE_ORDER
-from radiolake.sources.incremental import DistinctTable, IncrementalTable
+from radiolake.sources.incremental import UpsertTable
 from radiolake.sources.locations import Location, output_folder
 from radiolake.sources.tables import cached, write_together
 
 
-class StudyTable(IncrementalTable):
+class StudyTable(UpsertTable):
     """Each image's winning entry as a whole. An entry that came from no line loses to any line."""
 
+    def __init__(self, location: Location):
+        super().__init__(location, ["image_id"], LINE_ORDER)
+
     def fold(self, rows: DataFrame) -> DataFrame:
         winner = F.max_by(F.struct(*CLINICAL_COLUMNS, *LINE_ORDER), F.struct(*LINE_ORDER))
         merged = rows.groupBy("image_id").agg(
@@ -51,15 +54,16 @@ def merge_study_deliveries(
     archive = Archive(spark, archive_dir)
     output = output_folder(spark, output_dir, "merge_study_deliveries")
     table = StudyTable(output / "studies")
+    quarantine = UpsertTable(output / "quarantine", ["path", "line_no"], ["line"])
     with cached(exports.parse_exports(archive.read("metadata_files"))) as lines:
-        DistinctTable(output / "quarantine").commit(exports.bad_lines(lines))
+        quarantine.upsert(exports.bad_lines(lines))
         entries = exports.good_lines(lines).select(
             "image_id", *CLINICAL_COLUMNS, *LINE_ORDER, F.lit(False).alias("was_listed")
         )
         if table.last_commit < 0:
             listed = archive.read("studies").select("image_id", *CLINICAL_COLUMNS)
             entries = union_rows(entries, listed.withColumn("was_listed", F.lit(True)))
-        table.commit(entries)
+        table.upsert(entries)
 
     from_line = F.when(F.col("was_listed"), "updated").otherwise("inserted")
     origin = F.when(F.isnull("path"), "kept").otherwise(from_line)

@@ -48,5 +48,5 @@ def labelled_images(archive: Archive, *columns: ColumnOrName) -> DataFrame:
 
 def sample_cohorts(archive: Archive, controls: Sequence[str] = ()) -> DataFrame:
     """The ``(cohort, image_id)`` of the sample's pneumonia and contrast cohorts, among adults."""
-    members = contrast_cohorts(adults(sample_list(archive), "finding_labels"), controls=controls)
-    return members.select("cohort", "image_id")
+    members = contrast_cohorts(filter_range(sample_list(archive)), controls=controls)
+    return members.select("cohort", "image_id").distinct()

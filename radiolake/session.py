@@ -1,5 +1,10 @@
-"""Spark sessions, and the settings of a session that the jobs size their work by."""
+"""Starting a Spark session, and keeping its cluster busy."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -23,3 +28,14 @@ def task_count(spark: SparkSession) -> int:
     """The number of tasks that a wide stage should have to keep the cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def concurrent_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A function that starts ``action(*arguments)`` in the background; the block waits for all."""
+    with ThreadPoolExecutor() as pool:
+
+        def start(action: Callable, *arguments) -> Future:
+            return pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
+        yield start

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from radiolake.operators.cleaning import union_rows
 from radiolake.operators.ordering import first_per_key
+from radiolake.session import concurrent_jobs
 from radiolake.sources.locations import Location
-from radiolake.sources.tables import COMPLETE_MARK, write_parquet
+from radiolake.sources.tables import COMPLETE_MARK, cached, write_parquet
 
 COMMITS_PER_SNAPSHOT = 32
 _SCHEMA_FILE = "_schema.json"
@@ -65,6 +65,9 @@ class IncrementalTable(ABC):
 
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Fold ``rows`` into the table. Repeating the last ``number`` changes nothing."""
+        if self._schema is None:
+            self._location.add_file(_SCHEMA_FILE, rows.schema.json().encode())
+            self._schema = rows.schema
         number = self.last_commit + 1 if number is None else number
         if number == self.last_commit:
             return
@@ -72,9 +75,6 @@ class IncrementalTable(ABC):
             raise ValueError(
                 f"{self._location.path} is at commit {self.last_commit}, not {number - 1}"
             )
-        if self._schema is None:
-            self._schema = rows.schema
-            self._location.add_file(_SCHEMA_FILE, rows.schema.json().encode())
 
         live = self._live(number)
         is_snapshot = not live or len(live) >= self._commits_per_snapshot
@@ -85,16 +85,21 @@ class IncrementalTable(ABC):
         write_parquet(self.fold(rows), folder, self._partition_by)
         self._commits.append(_Commit(number, is_snapshot, folder))
 
-    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows after commit ``as_of``, by default the newest.
+    def read(self) -> DataFrame:
+        """The table's current rows."""
+        live = self._live(self.last_commit)
+        rows = self._scan(live)
+        return self.fold(rows).select(*rows.columns) if len(live) > 1 else rows
+
+    def stored_before(self, number: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """What the table held before commit ``number`` under the ``keys`` of its ``rows``.
 
-        ``matching`` holds key columns; only rows with those keys are combined and returned.
+        The answer is the same whether or not that commit has been made.
         """
-        live = self._live(self.last_commit if as_of is None else as_of)
-        rows = self._scan(live)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        return (self.fold(rows) if len(live) > 1 else rows).select(*self._schema.names)
+        if not (live := self._live(number - 1)):
+            return rows.limit(0)
+        wanted = rows.select(*keys).distinct()
+        return self.fold(self._scan(live).join(wanted, list(keys), "left_semi"))
 
     def superseded(self) -> list[str]:
         """Folders that neither readers nor a repeated last commit need, and that may be expired."""
@@ -133,17 +138,22 @@ class UpsertTable(IncrementalTable):
     def fold(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self._keys, self._order)
 
-    def replace(self, rows: DataFrame, number: int) -> DataFrame:
-        """Commit ``rows``, and return the rows that this took out (``sign`` -1) and put in (1).
-
-        The result is the same when the last commit is repeated. ``rows`` is read several times.
-        """
-        self.commit(rows, number)
-        stored = self.read(as_of=number - 1, matching=rows.select(*self._keys))
-        rivals = union_rows(
-            stored.withColumn("_stored", F.lit(1)), self.fold(rows).withColumn("_stored", F.lit(0))
-        )
-        wins = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*self._order)) == 1
+    def upsert(self, rows: DataFrame) -> None:
+        """Commit just the rows that are news to the table, and nothing at all if none are."""
+        if self.last_commit < 0:
+            self.commit(rows)
+            return
+        stored = self.stored_before(self.last_commit + 1, rows, self._keys)
+        with cached(self.fold(stored.unionByName(rows)).subtract(stored)) as news:
+            if not news.isEmpty():
+                self.commit(news)
+
+    def changes(self, rows: DataFrame, number: int) -> DataFrame:
+        """The rows that committing ``rows`` takes out (``sign`` -1) and puts in (1)."""
+        stored = self.stored_before(number, rows, self._keys).withColumn("_stored", F.lit(1))
+        rivals = stored.unionByName(self.fold(rows).withColumn("_stored", F.lit(0)))
+        contest = Window.partitionBy(*self._keys).orderBy(*self._order, F.desc("_stored"))
+        wins = F.row_number().over(contest) == 1
         signed = rivals.withColumn("sign", wins.cast("bigint") - F.col("_stored"))
         return signed.where(F.col("sign") != 0).drop("_stored")
 
@@ -165,3 +175,12 @@ class DistinctTable(IncrementalTable):
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return rows.distinct()
+
+
+def commit_together(number: int, instalments: dict[IncrementalTable, DataFrame]) -> None:
+    """Make commit ``number`` of several tables as concurrent Spark jobs."""
+    spark = next(iter(instalments.values())).sparkSession
+    with concurrent_jobs(spark) as start:
+        commits = [start(table.commit, rows, number) for table, rows in instalments.items()]
+    for commit in commits:
+        commit.result()

@@ -6,13 +6,12 @@ version that was written to the end, so a job that stops half-way leaves the tab
 
 import re
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructType
 
+from radiolake.session import concurrent_jobs
 from radiolake.sources.locations import Location, new_folder
 
 COMPLETE_MARK = "_SUCCESS"
@@ -66,14 +65,9 @@ def write_results(rows: DataFrame, table: Location, partition_by: Sequence[str]
 
 def write_together(folder: Location, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write independent tables into ``folder`` as concurrent Spark jobs; return them by name."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        pending = {
-            name: pool.submit(
-                inheritable_thread_target(folder.spark)(write_results), rows, folder / name
-            )
-            for name, rows in tables.items()
-        }
-        return {name: written.result() for name, written in pending.items()}
+    with concurrent_jobs(folder.spark) as start:
+        writes = {name: start(write_results, rows, folder / name) for name, rows in tables.items()}
+    return {name: write.result() for name, write in writes.items()}
 
 
 def read_results(table: Location) -> DataFrame:
@@ -98,7 +92,11 @@ def tasks_for(stored: DataFrame) -> int:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors, in partitions sized to the data, for a ``with`` block."""
+    """Keep ``rows`` on the executors, in partitions sized to the data, for a ``with`` block.
+
+    They are computed up front, so that concurrent jobs in the block don't each compute them and
+    joins know their size. A lost partition is recomputed from its source.
+    """
     settings = rows.sparkSession.conf
     earlier = settings.get(_RESIZE_CACHED)
     settings.set(_RESIZE_CACHED, True)
@@ -107,6 +105,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     finally:
         settings.set(_RESIZE_CACHED, earlier)
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

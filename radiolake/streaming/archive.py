@@ -12,7 +12,7 @@ from radiolake.operators.cleaning import filter_range
 from radiolake.operators.labels import explode_labels
 from radiolake.operators.lookups import possibly_listed
 from radiolake.sources import exports
-from radiolake.sources.incremental import DistinctTable, TotalsTable, UpsertTable
+from radiolake.sources.incremental import DistinctTable, TotalsTable, UpsertTable, commit_together
 from radiolake.sources.scans import decode_png, readable, select_scans
 from radiolake.sources.tables import cached
 from radiolake.streaming.feeds import StreamRun
@@ -29,11 +29,11 @@ def label_totals_stream(files: DataFrame, run: StreamRun) -> DataFrame:
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         with cached(batch) as lines:
-            quarantine.commit(exports.bad_lines(lines), number)
             columns = ("image_id", "finding_labels", "age", *exports.LINE_ORDER)
-            changes = entries.replace(exports.good_lines(lines).select(*columns), number)
-            labels = explode_labels(filter_range(changes), "sign")
-            totals.commit(labels.select("label", F.col("sign").alias("images")), number)
+            good, bad = exports.good_lines(lines).select(*columns), exports.bad_lines(lines)
+            labels = explode_labels(filter_range(entries.changes(good, number)), "sign")
+            added = labels.select("label", F.col("sign").alias("images"))
+            commit_together(number, {entries: good, quarantine: bad, totals: added})
 
     run.consume(exports.parse_exports(files), apply_batch)
     return totals.read().where(F.col("images") > 0)
@@ -49,8 +49,9 @@ def cohort_mode_stream(files: DataFrame, run: StreamRun, members: DataFrame) ->
 
     def apply_batch(scans: DataFrame, number: int) -> None:
         with cached(intensity.level_counts(decode_png(possibly_listed(scans, members)))) as counts:
-            changes = readable(entries.replace(counts, number)).join(members, "image_id")
-            pooled.commit(intensity.pool_levels(changes, weight=F.col("sign")), number)
+            changes = readable(entries.changes(counts, number)).join(members, "image_id")
+            added = intensity.pool_levels(changes, weight=F.col("sign"))
+            commit_together(number, {entries: counts, pooled: added})
 
     with cached(members):
         run.consume(select_scans(files, "content"), apply_batch)

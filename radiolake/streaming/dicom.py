@@ -7,7 +7,7 @@ from radiolake.functions.dates import utc_day
 from radiolake.operators.eligibility import UNREADABLE, check_eligibility
 from radiolake.operators.screening import Screener, set_aside
 from radiolake.sources.dicom import parse_dicom
-from radiolake.sources.incremental import DistinctTable, TotalsTable, UpsertTable
+from radiolake.sources.incremental import DistinctTable, TotalsTable, UpsertTable, commit_together
 from radiolake.sources.models import Model
 from radiolake.sources.tables import cached
 from radiolake.streaming.feeds import StreamRun
@@ -25,8 +25,7 @@ def screen_dicom_stream(files: DataFrame, run: StreamRun, model: Model) -> DataF
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         with cached(batch) as screened:
-            verdicts.commit(screened, number)
-            refused.commit(set_aside(screened), number)
+            commit_together(number, {verdicts: screened, refused: set_aside(screened)})
 
     run.consume(Screener(files.sparkSession, model).screen(files), apply_batch)
     return verdicts.read().select(*DELIVERY, "status", "score", "verdict")
@@ -51,10 +50,9 @@ def dicom_intake_stream(files: DataFrame, run: StreamRun) -> DataFrame:
     def apply_batch(batch: DataFrame, number: int) -> None:
         with cached(batch.distinct()) as deliveries:
             keys = deliveries.select(*DELIVERY)
-            seen.commit(keys, number)
-            repeats = seen.read(as_of=number - 1, matching=keys)
-            new = deliveries.join(repeats, DELIVERY, "left_anti")
-            daily.commit(new.groupBy(utc_day("sent_at").alias("day")).agg(*totals), number)
+            new = deliveries.join(seen.stored_before(number, keys, DELIVERY), DELIVERY, "left_anti")
+            added = new.groupBy(utc_day("sent_at").alias("day")).agg(*totals)
+            commit_together(number, {seen: keys, daily: added})
 
     checked = check_eligibility(parse_dicom(files, with_pixels=False))
     run.consume(checked.select(*DELIVERY, "eligible", "reject_reasons"), apply_batch)

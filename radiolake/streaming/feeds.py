@@ -37,13 +37,17 @@ class StreamRun:
 
     def consume(self, feed: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Pass each micro-batch and its number to ``apply_batch``."""
+        restart = self._paired_restart()
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = feed.writeStream.foreachBatch(apply_batch).trigger(**trigger)
-        query = writer.option("checkpointLocation", self._paired_restart().path).start()
+        query = writer.option("checkpointLocation", restart.path).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        if not (restart / "commits").names():
+            # Nothing has arrived yet. A batch ahead of the first declares the tables, empty.
+            apply_batch(feed.sparkSession.createDataFrame([], feed.schema), -1)
 
     def _paired_restart(self) -> Location:
         """The restart folder. Its batch numbers mean nothing to tables that another one filled."""

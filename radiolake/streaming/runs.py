@@ -8,7 +8,7 @@ from radiolake.functions.metrics import is_usable
 from radiolake.operators.decisions import CONFUSION_COLUMNS, confusion_cells
 from radiolake.operators.history import RUN, early_stop
 from radiolake.protocol import PATIENCE, VALIDATION_THRESHOLD
-from radiolake.sources.incremental import TotalsTable, UpsertTable
+from radiolake.sources.incremental import TotalsTable, UpsertTable, commit_together
 from radiolake.streaming.feeds import StreamRun
 
 
@@ -40,9 +40,9 @@ def early_stop_stream(logs: DataFrame, run: StreamRun, patience: int = PATIENCE)
     states = UpsertTable(run.output / "run_states", RUN, ["batch"])
 
     def apply_batch(logged: DataFrame, number: int) -> None:
-        entries.commit(logged, number)
-        judged = early_stop(entries.read(matching=logged.select(*RUN)), patience)
-        states.commit(judged.withColumn("batch", F.lit(number).cast("bigint")), number)
+        known = entries.stored_before(number, logged, RUN).unionByName(logged)
+        judged = early_stop(known, patience).withColumn("batch", F.lit(number).cast("bigint"))
+        commit_together(number, {entries: logged, states: judged})
 
     run.consume(logs.select(*RUN, "epoch", "logged_at", "val_loss"), apply_batch)
     return states.read().select(*RUN, "stop_epoch", "best_epoch", "best_val_loss")

@@ -104,4 +104,5 @@ def test_publishing_in_instalments_or_twice_changes_nothing(
         instalment = write_archive(tmp_path / str(number), predictions=rows)
         published = screening.publish_verdicts(spark, instalment, output.path)
     assert_same_rows(published, rows_of(screening.publish_verdicts(spark, awkward_archive)))
+    assert len(list(tmp_path.glob("output/verdicts/commit=*"))) == 2
     assert list(tmp_path.glob("output/verdicts/*/run_bucket=1/*.parquet"))

@@ -16,6 +16,7 @@ from radiolake.sources.archive import Archive
 from radiolake.streaming import archive as archive_streams
 from radiolake.streaming import dicom, runs
 from radiolake.streaming.feeds import StreamRun, read_feed
+from radiolake.streaming.jobs import STREAMS, watch_inbox
 from tests.support import slow
 from tests.support.archives import arrow_table, moment, read_rows
 from tests.support.compare import assert_same_rows, rows_of
@@ -139,3 +140,14 @@ def test_tables_are_not_continued_from_another_restart_folder(spark, tmp_path, o
     runs.confusion_stream(feed, StreamRun(output))
     with pytest.raises(ValueError, match="another restart folder"):
         runs.confusion_stream(feed, StreamRun(output, str(tmp_path / "elsewhere")))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_an_empty_inbox_gives_an_empty_table(spark, awkward_archive, tmp_path, output, name):
+    inbox = Inbox(spark, tmp_path, STREAMS[name][1])
+    watch = partial(
+        watch_inbox, spark, name, inbox.folder, output.path, archive_dir=awkward_archive
+    )
+    assert watch().isEmpty()
+    inbox.deliver(read_rows(awkward_archive, inbox.table))
+    assert not watch().isEmpty()
