@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from radiolake.functions import ColumnOrName, as_column
 from radiolake.functions.draws import seeded_hash
+from radiolake.operators.skew import find_large_groups
 from radiolake.session import task_count
 
-MIN_SLICE_ROWS = 20_000
 MAX_SLICES = 8_192
 SAMPLED_ROWS_PER_SLICE = 50
 # Where a row sorts within its slice's window.
@@ -44,26 +44,18 @@ def running_min(value: ColumnOrName) -> Running:
 def slice_large_groups(rows: DataFrame, by: Sequence[str], order: str) -> Column | None:
     """An expression that numbers the slices of groups too large for one task.
 
-    A group is large if it alone would overfill an average shuffle partition. The expression is
-    null for the rows of other groups, and None is returned if no group is large. The cuts are
+    It is null for the rows of other groups, and None is returned if no group is large. The cuts are
     quantiles of a sample, so values that crowd into a narrow range are still divided evenly.
     They only steer the partitioning, and are literals so that a retried task sees the same ones.
     """
-    tasks = min(task_count(rows.sparkSession), MAX_SLICES)
-    group = F.xxhash64(*by) if by else F.lit(0).cast("bigint")
-    sizes = rows.select(group.alias("group")).groupBy("group").count()
-    largest = sizes.orderBy(F.desc("count")).take(2 * tasks)
-    fair_share = max(MIN_SLICE_ROWS, sum(size for _, size in largest) / tasks)
-    large = {key: size for key, size in largest if size > fair_share}
-    if not large:
+    large = find_large_groups(rows, by)
+    if large is None:
         return None
-
-    is_large = group.isin(list(large))
-    wanted = min(4 * tasks, MAX_SLICES) * SAMPLED_ROWS_PER_SLICE
-    sample = rows.where(is_large).select(order).sample(min(1.0, wanted / sum(large.values())), 0)
+    wanted = _slice_count(rows) * SAMPLED_ROWS_PER_SLICE
+    sample = rows.where(large.contain).select(order).sample(min(1.0, wanted / large.rows), seed=0)
     values = sorted(value for (value,) in sample.collect())
     cuts = sorted(set(values[SAMPLED_ROWS_PER_SLICE::SAMPLED_ROWS_PER_SLICE]))
-    return F.when(is_large, _cuts_at_or_below(F.col(order), cuts))
+    return F.when(large.contain, _cuts_at_or_below(F.col(order), cuts))
 
 
 def accumulate(
@@ -106,7 +98,7 @@ def shuffle_order(
     rows: DataFrame, keys: Sequence[str], seed: int, purpose: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``place``: the row's position, from 0, in a repeatable random order of its group."""
-    slice_bits = min(4 * task_count(rows.sparkSession), MAX_SLICES).bit_length() - 1
+    slice_bits = _slice_count(rows).bit_length() - 1
     drawn = rows.withColumn("_draw", seeded_hash(seed, purpose, *by, *keys))
     slices = F.shiftright("_draw", 64 - slice_bits)
     ranked = accumulate(drawn, by, ["_draw", *keys], slices, place=running_count())
@@ -140,6 +132,11 @@ def first_rows(rows: DataFrame, n: int = 5, order: Sequence[str] = ("image_id",)
     return rows.orderBy(*order).limit(n)
 
 
+def _slice_count(rows: DataFrame) -> int:
+    """Several slices per task, so that hashing them to tasks evens out."""
+    return min(4 * task_count(rows.sparkSession), MAX_SLICES)
+
+
 def _stand_ins(
     rows: DataFrame, by: Sequence[str], descending: bool, aggregates: dict[str, Running]
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from radiolake.operators import curves, decisions
 from radiolake.operators.cleaning import distinct_images
 from radiolake.operators.history import RUN
 from radiolake.operators.profiling import attribute_values
+from radiolake.operators.skew import join_lookup
 from radiolake.plans.populations import GENDER_AND_VIEW
 from radiolake.protocol import (
     MAX_TRUSTED_AGE,
@@ -79,7 +80,7 @@ def performance_by_finding(
 
 def _scores_with(archive: Archive, *columns: str) -> DataFrame:
     images = distinct_images(archive.read("studies"), *columns)
-    return archive.read("predictions").where(is_usable()).join(images, "image_id")
+    return join_lookup(archive.read("predictions").where(is_usable()), images, "image_id")
 
 
 def _performance(

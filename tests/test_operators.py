@@ -22,6 +22,7 @@ from radiolake.operators import (
     lookups,
     ordering,
     profiling,
+    skew,
 )
 from radiolake.plans.metadata.cleaning import multi_hot_labels
 from radiolake.plans.metadata.cohorts import resolve_cohort_files
@@ -213,7 +214,7 @@ def test_history_of_ten_epochs(spark):
 
 @pytest.mark.parametrize("descending", [False, True])
 def test_sliced_running_aggregates_match_a_loop(spark, monkeypatch, descending):
-    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 100)
+    monkeypatch.setattr(skew, "MIN_LARGE_ROWS", 100)
     draw = random.Random(0)
     rows = [
         (draw.choice([None, None, "a", str(n % 9)]), n, draw.randint(-99, 99)) for n in range(1_500)

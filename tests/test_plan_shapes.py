@@ -1,7 +1,6 @@
 """What keeps the jobs scalable: what is read, what is shuffled and how evenly."""
 
 import re
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +8,11 @@ from pyspark.sql import functions as F
 from radiolake.catalog import JOBS
 from radiolake.operators import curves, intensity, transforms
 from radiolake.operators.ordering import shuffle_order
+from radiolake.operators.skew import join_lookup
 from radiolake.plans.populations import sample_cohorts
 from radiolake.sources.archive import Archive
 from radiolake.sources.scans import measure_image_files
+from tests.support.compare import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -112,18 +113,12 @@ def test_a_random_order_within_two_classes_is_spread(spark, configure):
     assert largest_task_share(shuffle_order(rows, ["id"], 0, "test", by=["label"])) < 0.15
 
 
-def test_an_image_with_most_of_the_scores_is_split_in_the_join(
-    spark, awkward_archive, tmp_path, plan_of, configure
-):
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 10_000)
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000)
-    shutil.copy(f"{awkward_archive}/studies.parquet", tmp_path)
-    spark.range(20_000, numPartitions=8).selectExpr(
-        "id % 7 as run_id",
-        "format_string('%03d.png', if(id % 3 = 0, id % 200, 1)) as image_id",
-        "int(id % 2) as label",
-        "id / 20000 as score",
-    ).write.parquet(str(tmp_path / "predictions.parquet"))
-    result = JOBS["subgroup_performance"](spark, str(tmp_path))
-    result.collect()
-    assert "skew=true" in plan_of(result)
+def test_a_key_with_half_of_all_rows_is_joined_where_it_lies(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(100_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id % 1000) as key")
+    lookup = spark.range(900).selectExpr("id as key", "id + 1 as value")
+    joined = join_lookup(rows, lookup, "key")
+    assert largest_task_share(joined) < 0.15
+    expected = rows_of(rows.join(lookup, "key").groupBy("key", "value").count())
+    assert_same_rows(joined.groupBy("key", "value").count(), expected)

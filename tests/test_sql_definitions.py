@@ -6,7 +6,7 @@ import pytest
 
 from radiolake import plans
 from radiolake.catalog import JOBS
-from radiolake.operators import ordering
+from radiolake.operators import ordering, skew
 from tests.support.archives import write_archive
 from tests.support.compare import assert_same_rows, run_sql
 
@@ -40,7 +40,7 @@ def test_query_matches_its_definition_on_empty_tables(spark, tmp_path, name):
 
 @pytest.mark.parametrize("name", SLICED)
 def test_slicing_large_groups_changes_nothing(spark, awkward_archive, monkeypatch, configure, name):
-    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 5)
+    monkeypatch.setattr(skew, "MIN_LARGE_ROWS", 5)
     monkeypatch.setattr(ordering, "SAMPLED_ROWS_PER_SLICE", 3)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     check(spark, name, awkward_archive)
