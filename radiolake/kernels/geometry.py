@@ -37,17 +37,20 @@ def warp_affine(
     zoom_y: float,
     zoom_x: float,
 ) -> np.ndarray:
-    """Zoom, shear, shift and rotate the sampling grid about the centre, and resample once."""
+    """Zoom, shear, shift and rotate the sampling grid about the centre, and resample once.
+
+    Single-precision images are warped in single precision, all others in double.
+    """
     height, width, _ = pixels.shape
     turn, slant = math.radians(rotation), math.radians(shear)
     rotate = np.array([[math.cos(turn), -math.sin(turn)], [math.sin(turn), math.cos(turn)]])
     matrix = rotate @ [[zoom_y, -zoom_x * math.sin(slant)], [0.0, zoom_x * math.cos(slant)]]
     centre = np.array([height - 1, width - 1]) / 2
     origin = centre + rotate @ [shift_y * height, shift_x * width] - matrix @ centre
-    down, across = np.arange(height), np.arange(width)
-    rows = np.add.outer(origin[0] + matrix[0, 0] * down, matrix[0, 1] * across)
-    columns = np.add.outer(origin[1] + matrix[1, 0] * down, matrix[1, 1] * across)
-    return _interpolate(pixels, rows, columns)
+    real = np.float32 if pixels.dtype == np.float32 else np.float64
+    down = (origin[:, None] + np.outer(matrix[:, 0], np.arange(height))).astype(real)
+    across = np.outer(matrix[:, 1], np.arange(width)).astype(real)
+    return _interpolate(pixels.astype(real, copy=False), *(down[:, :, None] + across[:, None, :]))
 
 
 def _resample_rows(values: np.ndarray, size: int, anti_alias: bool) -> np.ndarray:
@@ -74,8 +77,7 @@ def _interpolate(pixels: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> n
     height, width, channels = pixels.shape
     top, down = _split_position(rows, height)
     left, right = _split_position(columns, width)
-    flat = np.asarray(pixels, np.float64).reshape(-1, channels)
-    first = top * width + left
+    flat, first = pixels.reshape(-1, channels), (top * width + left).astype(np.intp)
 
     def neighbour(offset: int) -> np.ndarray:
         # A neighbour past the last row or column has weight 0, so any finite value serves.
@@ -89,9 +91,9 @@ def _interpolate(pixels: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> n
 def _split_position(position: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The whole and fractional parts of positions clamped to an axis; reuses ``position``."""
     np.clip(position, 0, length - 1, out=position)
-    whole = position.astype(np.intp)
+    whole = np.floor(position)
     position -= whole
-    return whole, position
+    return whole.astype(np.int32), position
 
 
 def _blend(start: np.ndarray, end: np.ndarray, fraction: np.ndarray) -> np.ndarray:

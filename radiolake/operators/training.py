@@ -77,13 +77,14 @@ def fit_classifier(
     The ``examples`` hold the frozen layers' output. A run that finds its own checkpoints in
     ``folder`` resumes from the latest. Returns the best checkpoint as reloaded, and its metrics.
     """
-    members = F.bit_xor(F.xxhash64("image_id", "label"))
-    size, checksum = examples.training.agg(F.count("*"), members).first()
-    if not size or not examples.validation.count():
+    members = F.count("*"), F.bit_xor(F.xxhash64("image_id", "label"))
+    sets = [tuple(rows.agg(*members).first()) for rows in (examples.training, examples.validation)]
+    (size, _), (held_out, _) = sets
+    if not (size and held_out):
         raise ValueError("training needs at least one training and one validation image")
     # The budget is no part of a run's identity, so a finished run can be given more epochs.
     recipe = replace(settings, epochs=0, patience=0, hidden_units=tuple(settings.hidden_units))
-    journal = TrainingJournal(folder, f"{size} {checksum} {digest(base.layers)} {recipe}")
+    journal = TrainingJournal(folder, f"{sets} {digest(base.layers)} {recipe}")
     frozen = list(base.layers[: len(base.layers) - unfrozen])
 
     if resumed := journal.latest_checkpoint():

@@ -83,7 +83,7 @@ def rescale(divisor: float = FULL_SCALE) -> Transform:
 
 
 def single_precision() -> Transform:
-    """The samples as 32-bit floats, on which a network runs twice as fast."""
+    """The samples as 32-bit floats, on which warps and networks run much faster."""
     return Transform(lambda pixels: pixels.astype(np.float32))
 
 

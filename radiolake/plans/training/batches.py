@@ -55,7 +55,7 @@ def decoded_sets(archive: Archive, sets: Sequence[str], output: Location, seed:
     shrink = transforms.chain(transforms.grey(), transforms.shrink_nearest())
     with cached(splits.where(F.col("split").isin(list(sets)))) as wanted:
         decoded = measure_image_files(wanted, archive.read("png_files"), shrink)
-        images = materialize(decoded, "images")
+        images = materialize(decoded, "images", partition_by=["split"])
     write_results(unreadable(images, "split"), output / "unusable_images")
     return readable(images).select("image_id", "label", "split", *PIXEL_COLUMNS)
 

@@ -25,7 +25,7 @@ from radiolake.sources.archive import Archive
 from radiolake.sources.features import FEATURE_WIDTH, complete_vectors
 from radiolake.sources.locations import Location, output_folder
 from radiolake.sources.models import Model, backbone_of, save_model
-from radiolake.sources.tables import cached, materialize, tasks_for, write_results
+from radiolake.sources.tables import cached, materialize, spread, write_results
 
 
 def fit_dense_head(
@@ -39,7 +39,7 @@ def fit_dense_head(
     output = output_folder(spark, output_dir, "fit_dense_head")
     splits = sampling.balanced_splits(labelled_images(archive), seed=settings.seed)
     vectors = complete_vectors(archive.read("image_features"))
-    images = materialize(splits.join(vectors, "image_id", "left"), "examples")
+    images = materialize(splits.join(vectors, "image_id", "left"), "examples", ["split"])
     write_results(images.where(F.isnull("features")).drop("features"), output / "unusable_images")
 
     usable = images.where(F.isnotnull("features"))
@@ -49,7 +49,8 @@ def fit_dense_head(
     model, best = fit_classifier(base, 0, examples, output, settings)
     save_model(model, output / "model")
     score = feature_score(SharedLayers(spark, model.layers)).alias("score")
-    return usable.select("image_id", "label", "split", score, F.lit(best.epoch).alias("best_epoch"))
+    scored = spread(usable).select("image_id", "label", "split", score)
+    return scored.withColumn("best_epoch", F.lit(best.epoch))
 
 
 def train_pneumonia_classifier(
@@ -98,13 +99,13 @@ def _train_on_images(
     shape = forward(frozen.get(), np.zeros((1, *base.input_shape))).shape[1:]
     images = decoded_sets(archive, [TRAIN, VALIDATION], output, settings.seed)
     training, validation = (
-        images.where(F.col("split") == name).repartition(tasks_for(images), "image_id")
-        for name in (TRAIN, VALIDATION)
+        spread(images.where(F.col("split") == name)) for name in (TRAIN, VALIDATION)
     )
 
     def augmented(epoch: int) -> DataFrame:
         draws = transforms.augmentation_draws(epoch, settings.seed)
-        return extract_features(training, frozen, transforms.training_input(draws))
+        prepare = transforms.chain(transforms.single_precision(), transforms.training_input(draws))
+        return extract_features(training, frozen, prepare)
 
     plain, held_out = (
         extract_features(rows, frozen, transforms.validation_input())
@@ -117,7 +118,9 @@ def _train_on_images(
 
     prepare = transforms.PREPARATIONS[model.preparation]()
     scored = score_images(validation, SharedLayers(spark, model.layers), score=prepare).select(
-        *("image_id", "label", "score"),
+        "image_id",
+        "label",
+        "score",
         apply_threshold("score", model.threshold).alias("predicted"),
         F.lit(best.epoch).alias("best_epoch"),
         F.lit(best.val_loss).alias("val_loss"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from radiolake.sources.locations import Location
+from radiolake.sources.tables import spread
 
 # Spark doesn't cut files into parts smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -69,10 +70,7 @@ class Archive:
         Only a table too small for Spark to give each core a part of it is shuffled.
         """
         rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
-        few_files = len(rows.inputFiles()) < cores
-        if few_files and self.location(table).size() < cores * SMALLEST_SPLIT_BYTES:
-            return rows.repartition(cores)
-        return rows
+        return spread(rows) if self.location(table).size() < cores * SMALLEST_SPLIT_BYTES else rows
 
     def check(self, *tables: str) -> None:
         """Fail if a stored table lacks a declared column, which would otherwise read as null."""

@@ -78,10 +78,10 @@ def read_results(table: Location) -> DataFrame:
     raise FileNotFoundError(f"{table.path} has no complete version")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     folder = new_folder(rows.sparkSession, purpose)
-    write_parquet(rows, folder)
+    write_parquet(rows, folder, partition_by)
     return read_parquet(folder, rows.schema)
 
 
@@ -90,6 +90,12 @@ def tasks_for(stored: DataFrame) -> int:
     return max(len(stored.inputFiles()), stored.sparkSession.sparkContext.defaultParallelism)
 
 
+def spread(stored: DataFrame) -> DataFrame:
+    """A stored table dealt out to all cores if it has fewer files than that, else left as it is."""
+    tasks = tasks_for(stored)
+    return stored.repartition(tasks) if len(stored.inputFiles()) < tasks else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors, in partitions sized to the data, for a ``with`` block.

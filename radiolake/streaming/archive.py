@@ -42,8 +42,12 @@ def label_totals_stream(files: DataFrame, run: StreamRun) -> DataFrame:
 def cohort_mode_stream(files: DataFrame, run: StreamRun, members: DataFrame) -> DataFrame:
     """The size and mode of fixed cohorts over all PNG files so far, from their ``level_counts``.
 
-    ``members`` lists ``(cohort, image_id)``. Each image's own counts are kept in ``entries``.
+    ``members`` lists ``(cohort, image_id)``. It is stored at the first start and holds from then
+    on, since files that have passed can't be counted again. Each image's counts are in ``entries``.
     """
+    roster = DistinctTable(run.output / "members")
+    roster.commit(members, 0)
+    members = roster.read()
     entries = UpsertTable(run.output / "entries", ["image_id"], ["path"], keep="least")
     pooled = TotalsTable(run.output / "level_counts", ["cohort", "level"], commits_per_snapshot=1)
 
@@ -53,6 +57,5 @@ def cohort_mode_stream(files: DataFrame, run: StreamRun, members: DataFrame) ->
             added = intensity.pool_levels(changes, weight=F.col("sign"))
             commit_together(number, {entries: counts, pooled: added})
 
-    with cached(members):
-        run.consume(select_scans(files, "content"), apply_batch)
+    run.consume(select_scans(files, "content"), apply_batch)
     return intensity.cohort_mode(pooled.read()).where(F.col("images") > 0)

@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("radiolake-tests", "local[*]", settings)
+    session = build_session("radiolake-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_allclose
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from radiolake.operators import sampling
@@ -183,6 +184,17 @@ def test_choices_do_not_depend_on_order_or_partitioning(spark, configure, choose
     assert_same_rows(choose(rows.repartition(5).sortWithinPartitions(F.rand())), expected)
 
 
+def test_retried_tasks_make_the_same_choices(spark):
+    def fail_first_attempts(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 2 == 0:
+            raise OSError("made-up loss of an executor")
+
+    rows = population(spark, 2_000, 150)
+    flaky = rows.mapInArrow(fail_first_attempts, rows.schema)
+    assert_same_rows(sampling.balanced_splits(flaky), rows_of(sampling.balanced_splits(rows)))
+
+
 def test_every_stretch_of_the_table_is_equally_likely_to_be_chosen(spark):
     dealt = sampling.balanced_splits(population(spark, 44_000, 4_000)).where("label = 0")
     per_thousand = dealt.groupBy(F.substring("image_id", 1, 3), "split").count()

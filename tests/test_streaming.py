@@ -135,6 +135,15 @@ def test_a_smaller_path_replaces_an_image_even_if_it_is_unreadable(spark, tmp_pa
         )
 
 
+def test_cohorts_stay_as_they_were_at_the_first_start(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path, "png_files")
+    for level, cohort in [(60, "Edema"), (50, "Effusion")]:
+        members = spark.createDataFrame([(cohort, "a.png")], "cohort string, image_id string")
+        feed = inbox.deliver([{"path": f"images_{level}/a/a.png", "content": png_file([[level]])}])
+        modes = archive_streams.cohort_mode_stream(feed, StreamRun(output), members)
+        assert_same_rows(modes, [("Edema", 1, 1, level)])
+
+
 def test_tables_are_not_continued_from_another_restart_folder(spark, tmp_path, output):
     feed = Inbox(spark, tmp_path, "predictions").deliver([(1, "a.png", 1, 0.5, moment())])
     runs.confusion_stream(feed, StreamRun(output))
