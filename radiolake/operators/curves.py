@@ -22,19 +22,19 @@ def score_slices(scores: DataFrame, by: Sequence[str] = ()) -> Column | None:
     return slice_large_groups(scores.where(is_usable()), by, "score")
 
 
-def score_curve(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The curve table of the usable rows of ``(label, score)``."""
-    return sliced_curve(scores, by, score_slices(scores, by))
+def class_counts(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``pos`` and ``neg`` at each distinct ``score`` of the usable rows."""
+    label = F.col("label")
+    distinct = scores.where(is_usable()).groupBy(*by, "score")
+    return distinct.agg(F.sum(label).alias("pos"), F.sum(1 - label).alias("neg"))
 
 
-def sliced_curve(scores: DataFrame, by: Sequence[str], slices: Column | None) -> DataFrame:
-    """``score_curve`` with given slices, such as those of groups that contain these groups."""
-    label = F.col("label")
-    counts = (
-        scores.where(is_usable())
-        .groupBy(*by, "score")
-        .agg(F.sum(label).alias("pos"), F.sum(1 - label).alias("neg"))
-    )
+def score_curve(scores: DataFrame, by: Sequence[str] = (), small_groups: bool = False) -> DataFrame:
+    """The curve table of rows of ``(label, score)``.
+
+    Pass ``small_groups`` if every group is known to be small, to save looking for large ones.
+    """
+    counts, slices = class_counts(scores, by), None if small_groups else score_slices(scores, by)
     curve = accumulate(
         counts, by, ["score"], slices, descending=True, tp=running_sum("pos"), fp=running_sum("neg")
     )
@@ -101,17 +101,6 @@ def best_f1_point(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def group_performance(curve: DataFrame, threshold: float, by: Sequence[str] = ()) -> DataFrame:
-    """Sensitivity and specificity of deciding strictly above ``threshold``, and the ROC area."""
-    called = (F.col("threshold") > threshold).cast("int")
-    return curve.groupBy(*by).agg(
-        *class_sizes(),
-        F.try_divide(F.sum(F.col("pos") * called), F.sum("pos")).alias("sensitivity"),
-        F.try_divide(F.sum(F.col("neg") * (1 - called)), F.sum("neg")).alias("specificity"),
-        roc_auc(),
-    )
-
-
 def _exact_ratio(numerator: Column, denominator: Column) -> tuple[Column, Column]:
     """The first 120 binary digits of a ratio below 1, as two integers that sort like it.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiolake.functions.metrics import is_usable
-from radiolake.operators.curves import roc_auc, sliced_curve
+from radiolake.operators.curves import roc_auc, score_curve
 from radiolake.operators.labels import explode_labels
 
 # 2**14 HyperLogLog registers give a standard error of about 0.8% in at most 16 KiB.
@@ -57,7 +57,7 @@ def approx_roc_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     keys = [*by, "n", "ill"]
     points = groups.select(*keys, F.inline("classes")).withColumn("score", F.explode("score"))
-    areas = sliced_curve(points, keys, slices=None).groupBy(*keys).agg(roc_auc())
+    areas = score_curve(points, keys, small_groups=True).groupBy(*keys).agg(roc_auc())
     return areas.withColumnRenamed("ill", "positives")
 
 

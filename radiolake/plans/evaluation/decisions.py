@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from radiolake.functions import ColumnOrName
 from radiolake.functions.ages import age_band
 from radiolake.functions.labels import label_array
 from radiolake.functions.metrics import is_usable
-from radiolake.operators import curves, decisions
+from radiolake.operators import curves, decisions, subgroups
 from radiolake.operators.cleaning import distinct_images
 from radiolake.operators.history import RUN
-from radiolake.operators.profiling import attribute_values
 from radiolake.operators.skew import join_lookup
 from radiolake.plans.populations import GENDER_AND_VIEW
 from radiolake.protocol import (
@@ -58,35 +58,30 @@ def subgroup_performance(
     spark: SparkSession, archive_dir: str, threshold: float = VALIDATION_THRESHOLD
 ) -> DataFrame:
     """Each run's sensitivity, specificity and ROC area by age band, gender and view."""
-    archive = Archive(spark, archive_dir)
-    band = F.when(F.col("age").between(0, MAX_TRUSTED_AGE), age_band("age"))
-    scores = attribute_values(
-        _scores_with(archive, "age", *GENDER_AND_VIEW.values()),
-        {"age_band": band, **GENDER_AND_VIEW},
-        keep=[*RUN, "label", "score"],
-    )
-    return _performance(archive, scores, ["attribute", "value"], threshold)
+    band = F.when(F.col("age").between(0, MAX_TRUSTED_AGE), age_band("age")).alias("age_band")
+    attributes = {"age_band": "age_band", **GENDER_AND_VIEW}
+    values = F.map_from_arrays(F.lit(list(attributes)), F.array(*attributes.values()))
+    pairs = F.explode(values).alias("attribute", "value")
+    columns = [band, *GENDER_AND_VIEW.values()]
+    measured = _performance(Archive(spark, archive_dir), columns, pairs, threshold)
+    return measured.where(F.isnotnull("value"))
 
 
 def performance_by_finding(
     spark: SparkSession, archive_dir: str, threshold: float = VALIDATION_THRESHOLD
 ) -> DataFrame:
     """Each run's performance next to every other finding, to see which mimic or hide pneumonia."""
-    archive = Archive(spark, archive_dir)
-    finding = F.explode(F.array_remove(label_array(), TARGET_LABEL))
-    scores = _scores_with(archive, "finding_labels").withColumn("finding", finding)
-    return _performance(archive, scores, ["finding"], threshold)
-
-
-def _scores_with(archive: Archive, *columns: str) -> DataFrame:
-    images = distinct_images(archive.read("studies"), *columns)
-    return join_lookup(archive.read("predictions").where(is_usable()), images, "image_id")
+    findings = F.explode(F.array_remove(label_array(), TARGET_LABEL)).alias("finding")
+    return _performance(Archive(spark, archive_dir), ["finding_labels"], findings, threshold)
 
 
 def _performance(
-    archive: Archive, scores: DataFrame, subgroup: Sequence[str], threshold: float
+    archive: Archive, columns: Sequence[ColumnOrName], generator: Column, threshold: float
 ) -> DataFrame:
-    # A subgroup is no larger than its run, so the runs' slices serve and the join runs only once.
-    slices = curves.score_slices(archive.read("predictions"), RUN)
-    by = [*RUN, *subgroup]
-    return curves.group_performance(curves.sliced_curve(scores, by, slices), threshold, by)
+    """Each run's performance in the subgroups that ``generator`` makes of its images' columns."""
+    predictions = archive.read("predictions").where(is_usable()).drop("scored_at")
+    images = distinct_images(archive.read("studies"), *columns)
+    scores = join_lookup(predictions, images, "image_id").drop("image_id")
+    # Slices found before the join serve just as well, and the join then runs only once.
+    slices = curves.score_slices(predictions, RUN)
+    return subgroups.subgroup_performance(scores, RUN, generator, threshold, slices)
