@@ -33,6 +33,8 @@ class SharedLayers:
                 f"weights of {size} bytes are too large to broadcast; "
                 "load them inside the tasks with predict_images"
             )
+        last = layers[-1]
+        self.gives_probability = last.activation == "sigmoid" and np.size(last.bias) == 1
         self._broadcast = spark.sparkContext.broadcast([tuple(layer) for layer in layers])
 
     def get(self) -> list[Layer]:
@@ -90,6 +92,8 @@ def extract_features(images: DataFrame, backbone: SharedLayers, prepare: Transfo
 
 def score_images(images: DataFrame, network: SharedLayers, **scores: Transform) -> DataFrame:
     """Replace the pixel columns by the network's probability under each named preparation."""
+    if not network.gives_probability:
+        raise ValueError("to give scores, a network must end in a single sigmoid unit")
     predicted = predict_images(images, network.grey_predictor, scores)
     return predicted.withColumns({name: F.get(name, 0) for name in scores})
 

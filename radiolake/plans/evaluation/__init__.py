@@ -1 +1 @@
-"""Judging training runs by their logged scores and history."""
+"""Assessing training runs by their logged scores and history."""

@@ -34,7 +34,7 @@ def image_histogram(spark: SparkSession, archive_dir: str, bins: int = 256) -> D
 
 
 def otsu_threshold(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Each image's own background threshold, for judging whether the fixed mask suits it."""
+    """Each image's own background threshold, to see whether the fixed mask suits it."""
     return intensity.otsu_threshold(_images(spark, archive_dir))
 
 

@@ -78,7 +78,7 @@ current_epochs AS (
     SELECT * FROM epoch_logs
     QUALIFY row_number() OVER (PARTITION BY run_id, epoch ORDER BY logged_at DESC) = 1
 ),
-judged_epochs AS (
+marked_epochs AS (
     SELECT run_id, epoch, val_loss,
            coalesce(isfinite(val_loss) AND val_loss < coalesce(
                min(val_loss) FILTER (isfinite(val_loss)) OVER earlier, 'infinity'
@@ -91,6 +91,6 @@ run_stops AS (
     SELECT run_id, min(epoch) FILTER (idle = 7) AS stop_epoch
     FROM (SELECT *, count(*) FILTER (NOT improves)
                         OVER (PARTITION BY run_id ORDER BY epoch ROWS 6 PRECEDING) AS idle
-          FROM judged_epochs)
+          FROM marked_epochs)
     GROUP BY run_id
 )

@@ -51,7 +51,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     ``status`` is the first that applies of ``field_count``, ``no_image`` and ``bad_number``, else
     ``ok``. The fields are null unless it is ``ok``. Spark's own CSV reader can't draw these lines:
-    it repairs stray quotes, and judges a line only by the columns that a query selects.
+    it repairs stray quotes, and checks a line only in the columns that a query selects.
     """
     texts = {
         name: F.nullif(F.get("_fields", place), F.lit(""))

@@ -34,15 +34,15 @@ def early_stop_stream(logs: DataFrame, run: StreamRun, patience: int = PATIENCE)
     """Each run's best epoch and its stop, if any, kept in ``run_states``.
 
     A late or relogged epoch can move or withdraw a stop, so the current ``entries`` are stored and
-    the runs that a batch touches are judged again from them.
+    the runs that a batch touches are worked out again from them.
     """
     entries = UpsertTable(run.output / "entries", [*RUN, "epoch"], ["logged_at"])
     states = UpsertTable(run.output / "run_states", RUN, ["batch"])
 
     def apply_batch(logged: DataFrame, number: int) -> None:
         known = entries.stored_before(number, logged, RUN).unionByName(logged)
-        judged = early_stop(known, patience).withColumn("batch", F.lit(number).cast("bigint"))
-        commit_together(number, {entries: logged, states: judged})
+        revised = early_stop(known, patience).withColumn("batch", F.lit(number).cast("bigint"))
+        commit_together(number, {entries: logged, states: revised})
 
     run.consume(logs.select(*RUN, "epoch", "logged_at", "val_loss"), apply_batch)
     return states.read().select(*RUN, "stop_epoch", "best_epoch", "best_val_loss")

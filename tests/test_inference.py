@@ -1,5 +1,7 @@
 """Scoring and screening, against a slow version of the network."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
@@ -7,9 +9,11 @@ from numpy.testing import assert_allclose
 from radiolake.operators import transforms
 from radiolake.operators.scoring import predict_images
 from radiolake.plans.inference import scoring, screening
+from radiolake.plans.inference.models import scoring_model
 from radiolake.plans.training.splits import balanced_splits
 from radiolake.sources import tables
 from radiolake.sources.archive import SCHEMAS
+from radiolake.sources.models import backbone_of, save_model
 from radiolake.sources.tables import read_results
 from tests.support import slow
 from tests.support.archives import raster, read_rows, write_archive
@@ -76,6 +80,18 @@ def test_any_runtime_can_predict(spark):
     assert_same_rows(predicted, [("a", [2.0, 5.0], [5.0, 2.0]), ("b", None, None)])
 
 
+def test_a_model_that_cannot_score_images_is_refused(spark, awkward_archive, output):
+    model = scoring_model(spark, awkward_archive)
+    unfit = {
+        "single sigmoid unit": replace(model, layers=backbone_of(model.layers)),
+        "takes features": replace(model, preparation="features"),
+    }
+    for message, saved in unfit.items():
+        save_model(saved, output)
+        with pytest.raises(ValueError, match=message):
+            screening.screen_dicom(spark, awkward_archive, model_dir=output.path)
+
+
 def test_eligibility(spark, archive):
     deliveries = slow.current_deliveries(archive)
     reasons = {path: slow.reject_reasons(row["record"]) for path, row in deliveries.items()}
