@@ -4,17 +4,21 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from radiolake.catalog import JOBS
 from radiolake.session import build_session
+from radiolake.sources.incremental import read_table
 from radiolake.sources.locations import Location
 from radiolake.sources.tables import write_results
 from radiolake.streaming.feeds import FILES_PER_BATCH
 from radiolake.streaming.jobs import STREAMS, watch_inbox
 
+_EVERY_JOB = JOBS | {name: job for name, (job, _) in STREAMS.items()}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Carry out one command, by default that of this process's arguments."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("radiolake").setLevel(logging.INFO)
@@ -22,8 +26,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in (JOBS | {name: job for name, (job, _) in STREAMS.items()}).items():
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+    for name, job in _EVERY_JOB.items():
+        print(f"{name:30}{_description(job).splitlines()[0]}")
+
+
+def _describe(options: argparse.Namespace) -> None:
+    job = _EVERY_JOB[options.job]
+    print(_description(job))
+    if options.job in JOBS:
+        for name, parameter in inspect.signature(job).parameters.items():
+            if parameter.default is not parameter.empty and name != "output_dir":
+                print(f"  --set {name}={json.dumps(parameter.default)}")
+
+
+def _description(job: Callable) -> str:
+    return inspect.getdoc(job).replace("``", "`")
+
+
+def _show(options: argparse.Namespace) -> None:
+    spark = build_session("show", options.master)
+    read_table(Location(spark, options.table)).show(options.rows, truncate=40)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -72,7 +94,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("radiolake", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list", help="describe every job").set_defaults(action=_list)
+    commands.add_parser("list", help="list every job").set_defaults(action=_list)
+
+    describe = commands.add_parser("describe", help="say what a job does and what it can be told")
+    describe.set_defaults(action=_describe)
+    describe.add_argument("job", choices=_EVERY_JOB, metavar="JOB")
+
+    show = commands.add_parser("show", help="print rows of a table that a job has written")
+    show.set_defaults(action=_show)
+    show.add_argument("table", help="the table's folder")
+    show.add_argument("--rows", type=int, default=20)
 
     run = commands.add_parser("run", help="run a batch job over an archive")
     run.set_defaults(action=_run)

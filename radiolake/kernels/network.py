@@ -34,6 +34,7 @@ class Layer(NamedTuple):
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow for large inputs."""
     return np.exp(-np.logaddexp(0, -values))
 
 

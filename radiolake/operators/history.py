@@ -56,7 +56,7 @@ def best_checkpoints(logs: DataFrame) -> DataFrame:
 
 
 def early_stop(logs: DataFrame, patience: int = PATIENCE) -> DataFrame:
-    """Each run's stop after ``patience`` logged epochs without improving, and its best epoch.""",
+    """Each run's stop after ``patience`` logged epochs without improving, and its best epoch."""
     slices = slice_large_groups(logs, RUN, "epoch")
     epochs = accumulate(current_entries(logs), RUN, ["epoch"], slices, place=running_count())
     epochs = accumulate(epochs, RUN, ["epoch"], slices, best=_best_so_far("place"))

@@ -176,7 +176,7 @@ def nearest_profile(
 
 
 def profile_match_rate(assigned: DataFrame, target: str = TARGET_LABEL) -> DataFrame:
-    """How often ``nearest_profile`` gives a cohort's images to that cohort, and to the target.""",
+    """How often ``nearest_profile`` gives a cohort's images to that cohort, and to the target."""
     predicted = F.col("predicted")
     matches = predicted == F.col("cohort")
     return assigned.groupBy("cohort").agg(

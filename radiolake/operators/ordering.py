@@ -30,14 +30,17 @@ class Running(NamedTuple):
 
 
 def running_sum(value: ColumnOrName) -> Running:
+    """A sum, for ``accumulate``."""
     return Running(F.sum, as_column(value))
 
 
 def running_count() -> Running:
+    """A count of rows, for ``accumulate``."""
     return running_sum(F.lit(1))
 
 
 def running_min(value: ColumnOrName) -> Running:
+    """A minimum that ignores nulls, for ``accumulate``."""
     return Running(F.min, as_column(value))
 
 

@@ -13,20 +13,6 @@ from radiolake.sources.locations import Location, output_folder
 from radiolake.sources.tables import cached, write_together
 
 
-class StudyTable(UpsertTable):
-    """Each image's winning entry as a whole. An entry that came from no line loses to any line."""
-
-    def __init__(self, location: Location):
-        super().__init__(location, ["image_id"], LINE_ORDER)
-
-    def fold(self, rows: DataFrame) -> DataFrame:
-        winner = F.max_by(F.struct(*CLINICAL_COLUMNS, *LINE_ORDER), F.struct(*LINE_ORDER))
-        merged = rows.groupBy("image_id").agg(
-            winner.alias("entry"), F.bool_or("was_listed").alias("was_listed")
-        )
-        return merged.select("image_id", "entry.*", "was_listed")
-
-
 def ingest_full_csv(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -48,12 +34,13 @@ def merge_study_deliveries(
 ) -> DataFrame:
     """Upsert the exports' new and corrected entries into the stored table ``studies``.
 
-    A new table starts from the archive's full list. Each entry remembers the line it came from,
-    so exports may be applied in any order and any number of times. Bad lines go to ``quarantine``.
+    A new table starts from the archive's full list, whose entries lose to any line. Each entry
+    remembers the line it came from, so exports may be applied in any order and any number of
+    times. Bad lines go to ``quarantine``.
     """
     archive = Archive(spark, archive_dir)
     output = output_folder(spark, output_dir, "merge_study_deliveries")
-    table = StudyTable(output / "studies")
+    table = UpsertTable(output / "studies", ["image_id"], LINE_ORDER, sticky=["was_listed"])
     quarantine = UpsertTable(output / "quarantine", ["path", "line_no"], ["line"])
     with cached(exports.parse_exports(archive.read("metadata_files"))) as lines:
         quarantine.upsert(exports.bad_lines(lines))

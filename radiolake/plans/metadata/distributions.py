@@ -29,9 +29,10 @@ def raw_age_histogram(spark: SparkSession, archive_dir: str, bins: int = 10) ->
 
 
 def sample_age_spellings(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The images with each text age of the sample, and how converting or marking it decides.
+    """How many sample images have each text age, and what ``parse_age`` makes of it.
 
-    ``rules_disagree`` shows the spellings, such as ``000D``, that count as adult only one way.
+    Ages in months or days can be converted to years or marked as out of range. ``rules_disagree``
+    shows the spellings, such as ``000D``, that pass the adult filter only one of these ways.
     """
     images = distinct_images(Archive(spark, archive_dir).read("sample_studies"), "age_text")
     readings = {"age": parse_age("age_text"), "marked_age": parse_age("age_text", sentinel=True)}

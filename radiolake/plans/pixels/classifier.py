@@ -56,14 +56,14 @@ def intensity_classifier(
 
 
 def profile_match_rate(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """How often the rule gives each cohort's images to that cohort, and how often to pneumonia."""
+    """How often the nearest mode to a cohort's images is its own, and how often pneumonia's."""
     members = materialize(readable(_measured_members(Archive(spark, archive_dir))), "level_counts")
     verdicts = _verdicts(members, _modes(intensity.pool_levels(members)))
     return intensity.profile_match_rate(verdicts).withColumnRenamed("target_rate", "pneumonia_rate")
 
 
 def intensity_classifier_holdout(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """What the rule calls adults' images outside the sample, with and without pneumonia."""
+    """Test the nearest-mode rule on adults outside the sample, with and without pneumonia."""
     archive = Archive(spark, archive_dir)
     modes = _modes(intensity.pool_levels(readable(_measured_members(archive))))
     in_sample = archive.read("sample_studies").select("image_id").distinct()

@@ -48,6 +48,7 @@ SCHEMAS = {
 
 
 def declared_columns(table: str) -> list[str]:
+    """The names of an archive table's columns, in order."""
     return StructType.fromDDL(SCHEMAS[table]).names
 
 

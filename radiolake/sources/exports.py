@@ -50,7 +50,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``status``, the study fields and the ``age_text`` to rows of ``(layout, line)``.
 
     ``status`` is the first that applies of ``field_count``, ``no_image`` and ``bad_number``, else
-    ``ok``. The fields are null unless it is ``ok``. Spark's own CSV reader can't draw these lines:
+    ``ok``. The fields are null unless it is ``ok``. Spark's own CSV reader is too lenient for this:
     it repairs stray quotes, and checks a line only in the columns that a query selects.
     """
     texts = {

@@ -20,10 +20,10 @@ from pyspark.sql.types import StructType
 from radiolake.operators.ordering import first_per_key
 from radiolake.session import concurrent_jobs
 from radiolake.sources.locations import Location
-from radiolake.sources.tables import COMPLETE_MARK, cached, write_parquet
+from radiolake.sources.tables import COMPLETE_MARK, cached, read_results, write_parquet
 
 COMMITS_PER_SNAPSHOT = 32
-_SCHEMA_FILE = "_schema.json"
+_DEFINITION_FILE = "_table.json"
 _COMMIT_NAME = re.compile(r"commit=(\d+)-(changes|snapshot)-\w+")
 
 
@@ -34,15 +34,19 @@ class _Commit(NamedTuple):
 
 
 class IncrementalTable(ABC):
-    """A table whose rows are the ``fold`` of everything committed."""
+    """A table whose rows are the ``fold`` of everything committed.
+
+    ``rule`` holds the subclass's own arguments. They are stored, so that readers fold alike.
+    """
 
     def __init__(
         self,
         location: Location,
+        rule: dict,
         partition_by: Sequence[str] = (),
         commits_per_snapshot: int = COMMITS_PER_SNAPSHOT,
     ):
-        self._location, self._partition_by = location, partition_by
+        self._location, self._rule, self._partition_by = location, rule, partition_by
         self._commits_per_snapshot = commits_per_snapshot
         self._commits = [
             _Commit(int(match[1]), match[2] == "snapshot", location / name)
@@ -50,9 +54,8 @@ class IncrementalTable(ABC):
             if (match := _COMMIT_NAME.fullmatch(name))
             and (location / name / COMPLETE_MARK).exists()
         ]
-        self._schema = None
-        if (location / _SCHEMA_FILE).exists():
-            self._schema = StructType.fromJson(json.loads((location / _SCHEMA_FILE).read_text()))
+        stored = _stored_definition(location)
+        self._schema = StructType.fromJson(stored["schema"]) if stored else None
 
     @abstractmethod
     def fold(self, rows: DataFrame) -> DataFrame:
@@ -66,7 +69,9 @@ class IncrementalTable(ABC):
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Fold ``rows`` into the table. Repeating the last ``number`` changes nothing."""
         if self._schema is None:
-            self._location.add_file(_SCHEMA_FILE, rows.schema.json().encode())
+            kind, schema = type(self).__name__, rows.schema.jsonValue()
+            definition = json.dumps({"kind": kind, "rule": self._rule, "schema": schema})
+            self._location.add_file(_DEFINITION_FILE, definition.encode())
             self._schema = rows.schema
         number = self.last_commit + 1 if number is None else number
         if number == self.last_commit:
@@ -121,7 +126,10 @@ class IncrementalTable(ABC):
 
 
 class UpsertTable(IncrementalTable):
-    """A table that keeps, for each key, the row with the greatest or least ``version`` columns."""
+    """A table that keeps, for each key, the row with the greatest or least ``version`` columns.
+
+    A boolean column named in ``sticky`` stays true once any row of the key has had it true.
+    """
 
     def __init__(
         self,
@@ -129,14 +137,22 @@ class UpsertTable(IncrementalTable):
         keys: Sequence[str],
         version: Sequence[str],
         keep: Literal["greatest", "least"] = "greatest",
+        sticky: Sequence[str] = (),
         **options,
     ):
-        super().__init__(location, **options)
-        direction = {"greatest": F.desc, "least": F.asc}[keep]
-        self._keys, self._order = keys, [direction(name) for name in version]
+        rule = {"keys": keys, "version": version, "keep": keep, "sticky": sticky}
+        super().__init__(location, rule, **options)
+        direction, self._pick = {"greatest": (F.desc, F.max_by), "least": (F.asc, F.min_by)}[keep]
+        self._keys, self._version, self._sticky = keys, version, sticky
+        self._order = [direction(name) for name in version]
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self._keys, self._order)
+        if not self._sticky:
+            return first_per_key(rows, self._keys, self._order)
+        winner = self._pick(F.struct(*rows.columns), F.struct(*self._version)).alias("_winner")
+        flags = [F.bool_or(name).alias(name) for name in self._sticky]
+        columns = [name if name in self._sticky else f"_winner.{name}" for name in rows.columns]
+        return rows.groupBy(*self._keys).agg(winner, *flags).select(*columns)
 
     def upsert(self, rows: DataFrame) -> None:
         """Commit just the rows that are news to the table, and nothing at all if none are."""
@@ -162,7 +178,7 @@ class TotalsTable(IncrementalTable):
     """A table that adds up all its other columns for each key."""
 
     def __init__(self, location: Location, keys: Sequence[str], **options):
-        super().__init__(location, **options)
+        super().__init__(location, {"keys": keys}, **options)
         self._keys = keys
 
     def fold(self, rows: DataFrame) -> DataFrame:
@@ -173,6 +189,9 @@ class TotalsTable(IncrementalTable):
 class DistinctTable(IncrementalTable):
     """A table that keeps each different row once."""
 
+    def __init__(self, location: Location, **options):
+        super().__init__(location, {}, **options)
+
     def fold(self, rows: DataFrame) -> DataFrame:
         return rows.distinct()
 
@@ -184,3 +203,22 @@ def commit_together(number: int, instalments: dict[IncrementalTable, DataFrame])
         commits = [start(table.commit, rows, number) for table, rows in instalments.items()]
     for commit in commits:
         commit.result()
+
+
+def open_table(location: Location) -> IncrementalTable | None:
+    """The incremental table that is stored at a location, if there is one."""
+    if stored := _stored_definition(location):
+        kinds = {kind.__name__: kind for kind in IncrementalTable.__subclasses__()}
+        return kinds[stored["kind"]](location, **stored["rule"])
+    return None
+
+
+def read_table(location: Location) -> DataFrame:
+    """The current rows of any table that a job has written, even while a stream updates it."""
+    table = open_table(location)
+    return table.read() if table else read_results(location)
+
+
+def _stored_definition(location: Location) -> dict | None:
+    file = location / _DEFINITION_FILE
+    return json.loads(file.read_text()) if file.exists() else None

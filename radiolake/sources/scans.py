@@ -64,6 +64,6 @@ def readable(measured: DataFrame) -> DataFrame:
 
 
 def unreadable(measured: DataFrame, *columns: str) -> DataFrame:
-    """The rows of ``measure_image_files`` without a readable file, with the ``reason``.""",
+    """The rows of ``measure_image_files`` without a readable file, with the ``reason``."""
     failed = measured.where(F.isnotnull("error"))
     return failed.select(*columns, "image_id", "path", F.col("error").alias("reason"))

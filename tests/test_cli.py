@@ -9,8 +9,8 @@ from radiolake.catalog import JOBS
 from radiolake.plans.ingest.loose_files import import_files, import_rasters
 from radiolake.sources import files
 from radiolake.sources.exports import STUDY_FIELDS
-from radiolake.sources.incremental import UpsertTable
-from radiolake.sources.tables import read_results
+from radiolake.sources.incremental import TotalsTable, open_table
+from radiolake.sources.tables import read_results, write_results
 from radiolake.streaming.jobs import STREAMS
 from tests.support.archives import arrow_table, moment, raster, read_rows
 from tests.support.compare import assert_same_rows
@@ -113,7 +113,7 @@ def test_stream_command(spark, awkward_archive, tmp_path, output):
     folders = [f"--{name}={tmp_path / name}" for name in ("inbox", "output", "restart")]
     for _ in range(2):
         cli.main(["stream", "screen_dicom_stream", *folders, "--archive", awkward_archive])
-    verdicts = UpsertTable(output / "verdicts", ["path"], ["sent_at"])
+    verdicts = open_table(output / "verdicts")
     assert_same_rows(verdicts.read().select("path", "status"), [("1.dcm", "scored")])
     assert verdicts.last_commit == 0 and (tmp_path / "restart" / "commits").exists()
 
@@ -126,3 +126,19 @@ def test_list_describes_every_job(capsys):
 def test_an_unknown_parameter_is_refused():
     with pytest.raises(SystemExit, match="colour"):
         cli.main(["run", "image_stats", "--archive", "anywhere", "--set", "colour=red"])
+
+
+def test_describe_lists_the_parameters_of_a_job(capsys):
+    cli.main(["describe", "early_stop"])
+    assert "patience=7" in capsys.readouterr().out
+
+
+def test_show_reads_either_kind_of_table(spark, output, capsys):
+    rows = spark.createDataFrame([("a", 21)], "key string, n bigint")
+    totals = TotalsTable(output / "totals", ["key"])
+    for _ in range(2):
+        totals.commit(rows)
+        write_results(rows, output / "plain")
+    for table, n in (("totals", 42), ("plain", 21)):
+        cli.main(["show", (output / table).path])
+        assert capsys.readouterr().out.count(f"|  a| {n}|") == 1

@@ -87,7 +87,7 @@ def test_screening(spark, awkward_archive, rough_ride, output):
     refused = sum(
         received - eligible for _, received, _, eligible, *_ in slow.daily_intake(awkward_archive)
     )
-    assert incremental.DistinctTable(output / "set_aside").read().count() == refused
+    assert incremental.read_table(output / "set_aside").count() == refused
 
 
 @pytest.mark.parametrize("stop_in", ["entries", "label_totals"])
