@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,8 @@ def predict_images(
         present = [(pixels, values) for pixels, values in decoded if pixels is not None]
         columns = []
         for function, own in preparations if present else ():
-            stack = np.stack([function(pixels, *values[own]) for pixels, values in present])
+            prepared = (function(pixels, *values[own]) for pixels, values in present)
+            stack = _stack(prepared, len(present))
             columns.append(predict(stack).reshape(len(stack), -1).astype(dtype))
         results = zip(*columns)
         return [None if pixels is None else next(results) for pixels, _ in decoded]
@@ -109,3 +111,12 @@ def feature_score(head: SharedLayers, shape: Sequence[int] = (-1,)) -> Column:
             yield pa.array(forward(layers, inputs)[:, 0])
 
     return score("features")
+
+
+def _stack(images: Iterator[np.ndarray], count: int) -> np.ndarray:
+    """``np.stack`` that holds one loose image at a time, so their memory is reused while warm."""
+    first = next(images)
+    stack = np.empty((count, *first.shape), first.dtype)
+    for number, image in enumerate(chain([first], images)):
+        np.copyto(stack[number], image, casting="safe")
+    return stack

@@ -21,6 +21,7 @@ _VERSION = re.compile(r"version=(\d+)")
 # A row of pixels can take megabytes. Small row groups keep a reader's column batch in memory,
 # and dictionaries or statistics over such values only cost time.
 _WIDE_ROW_OPTIONS = {
+    "parquet.block.size": str(32 * 2**20),
     "parquet.block.row.count.limit": "256",
     "parquet.page.size.row.check.min": "1",
 }
