@@ -49,10 +49,7 @@ class IncrementalTable(ABC):
         self._location, self._rule, self._partition_by = location, rule, partition_by
         self._commits_per_snapshot = commits_per_snapshot
         self._commits = [
-            _Commit(int(match[1]), match[2] == "snapshot", location / name)
-            for name in location.names()
-            if (match := _COMMIT_NAME.fullmatch(name))
-            and (location / name / COMPLETE_MARK).exists()
+            commit for commit in self._attempts() if (commit.folder / COMPLETE_MARK).exists()
         ]
         stored = _stored_definition(location)
         self._schema = StructType.fromJson(stored["schema"]) if stored else None
@@ -109,7 +106,15 @@ class IncrementalTable(ABC):
     def superseded(self) -> list[str]:
         """Folders that neither readers nor a repeated last commit need, and that may be expired."""
         needed = self._live(self.last_commit) + self._live(self.last_commit - 1)
-        return [commit.folder.path for commit in self._commits if commit not in needed]
+        past = (folder for number, _, folder in self._attempts() if number <= self.last_commit)
+        return sorted({folder.path for folder in past} - {commit.folder.path for commit in needed})
+
+    def _attempts(self) -> list[_Commit]:
+        """Every commit that was begun, complete or not, in order."""
+        names = filter(None, map(_COMMIT_NAME.fullmatch, self._location.names()))
+        return [
+            _Commit(int(name[1]), name[2] == "snapshot", self._location / name[0]) for name in names
+        ]
 
     def _live(self, as_of: int) -> list[_Commit]:
         commits = [commit for commit in self._commits if commit.number <= as_of]
