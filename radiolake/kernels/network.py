@@ -3,11 +3,14 @@
 import math
 from collections.abc import Sequence
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from radiolake.protocol import FULL_SCALE, INPUT_CHANNELS
+
 KINDS = ("pool", "conv", "flatten", "normalize", "dropout", "dense")
 ACTIVATIONS = ("none", "relu", "sigmoid")
 # Images go through the layers in groups whose intermediate arrays stay near this many values.
@@ -50,7 +53,7 @@ def forward(layers: Sequence[Layer], values: np.ndarray) -> np.ndarray:
 
 
 def apply_layer(layer: Layer, values: np.ndarray) -> np.ndarray:
-    """One layer's output, computed in the precision of its input."""
+    """One layer's output, in single precision if its input is and otherwise in double."""
     if layer.kind == "pool":
         values = _max_pool(values, layer.size)
     elif layer.kind == "flatten":
@@ -58,8 +61,9 @@ def apply_layer(layer: Layer, values: np.ndarray) -> np.ndarray:
     elif layer.kind == "normalize":
         values = values * layer.weights + layer.bias
     elif layer.learns:
-        weights = layer.weights.astype(np.result_type(values, np.float32), copy=False)
-        outputs = weights.T @ receptive_fields(layer, values)
+        real = np.float32 if values.dtype == np.float32 else np.float64
+        fields = receptive_fields(layer, values.astype(real, copy=False))
+        outputs = layer.weights.astype(real, copy=False).T @ fields
         outputs += layer.bias[:, None]
         values = outputs.T.reshape(*values.shape[:-1], -1)
     if layer.activation == "relu":
@@ -80,17 +84,28 @@ def receptive_fields(layer: Layer, values: np.ndarray) -> np.ndarray:
     return windows.transpose(4, 5, 0, 1, 2, 3).reshape(len(layer.weights), -1)
 
 
-def for_grey_input(layers: Sequence[Layer], channels: int) -> list[Layer]:
-    """Layers that give on one channel what ``layers`` give on that channel repeated.
+def forward_grey(layers: Sequence[Layer], images: np.ndarray) -> np.ndarray:
+    """``forward`` on the ``network_input`` of grey images, if possible without building it.
 
-    Equal channels share their products, so the first weights are summed across channels.
+    Pooling only picks pixels, and equal channels share their products. So the images can stay as
+    small as they are up to the first convolution, whose weights are summed and scaled instead.
     """
-    folded = list(layers)
-    first = next(number for number, layer in enumerate(layers) if layer.learns)
-    weights = layers[first].weights
-    summed = weights.reshape(-1, channels, weights.shape[1]).sum(axis=1, dtype=np.float64)
-    folded[first] = layers[first]._replace(weights=summed)
-    return folded
+    pools = list(takewhile(lambda step: step.kind == "pool" and step.activation == "none", layers))
+    rest = list(layers[len(pools) :])
+    if not rest or rest[0].kind != "conv":
+        return forward(layers, network_input(images))
+    by_channel = rest[0].weights.reshape(-1, INPUT_CHANNELS, len(rest[0].bias))
+    rest[0] = rest[0]._replace(weights=by_channel.sum(axis=1, dtype=np.float64) / _scale(images))
+    return forward(pools + rest, images)
+
+
+def network_input(images: np.ndarray) -> np.ndarray:
+    """Grey images in three equal channels. Integers are grey levels, and are divided by 255."""
+    return np.concatenate([images / _scale(images)] * INPUT_CHANNELS, axis=-1)
+
+
+def _scale(images: np.ndarray) -> int:
+    return 1 if images.dtype.kind == "f" else FULL_SCALE
 
 
 def _widest_input(layers: Sequence[Layer], shape: tuple[int, ...]) -> int:

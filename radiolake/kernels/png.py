@@ -1,29 +1,40 @@
-"""Samples of a non-interlaced 8-bit PNG file, following the W3C PNG specification."""
+"""Samples of non-interlaced 8-bit PNG files, following the W3C PNG specification."""
 
 import struct
 import sys
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 from radiolake.kernels.pixels import UnreadableFile
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
+
 # Channels by PNG colour type: grey, RGB and RGBA.
 CHANNELS = {0: 1, 2: 3, 6: 4}
+
 # The row filters, by their number in the file.
 NONE, SUB, UP, AVERAGE, PAETH = range(5)
-# Restoring this many samples one by one takes as long as one vectorised diagonal.
-_SAMPLES_PER_DIAGONAL = 30
-# Two samples differ by -255 to 255.
-_GAPS = 511
-_NO_GAPS = 255 * _GAPS + 255
-_guess_memo = []
+
+
+class Filtered(NamedTuple):
+    """An image as stored: each row's filter, and each sample's difference from its prediction."""
+
+    filters: np.ndarray
+    residuals: np.ndarray
 
 
 def decode(content: bytes | None) -> np.ndarray:
-    """The stored samples as (height, width, channels), or ``UnreadableFile``."""
+    """One file's samples as (height, width, channels), or ``UnreadableFile``."""
+    return restore([read(content)])[0]
+
+
+def read(content: bytes | None) -> Filtered:
+    """Check and decompress a file, or raise ``UnreadableFile``."""
     if not content:
         raise UnreadableFile("no content")
     if not content.startswith(SIGNATURE):
@@ -36,15 +47,25 @@ def decode(content: bytes | None) -> np.ndarray:
         raise UnreadableFile("unsupported PNG format")
 
     channels = CHANNELS[colour]
-    compressed = b"".join(body for kind, body in chunks if kind == b"IDAT")
-    lines = _inflate(compressed, height * (1 + width * channels)).reshape(height, -1)
-    filters, residuals = lines[:, 0], lines[:, 1:].reshape(height, width, channels)
-    if filters.max() > PAETH:
+    line_bytes = 1 + width * channels
+    raw = _inflate(b"".join(body for kind, body in chunks if kind == b"IDAT"), height * line_bytes)
+    if max(raw[::line_bytes]) > PAETH:
         raise UnreadableFile("unknown row filter")
-    sequential_samples = np.count_nonzero(filters >= AVERAGE) * width * channels
-    if sequential_samples > _SAMPLES_PER_DIAGONAL * (height + width):
-        return _restore_by_diagonals(residuals, filters)
-    return _restore_by_rows(residuals, filters)
+    lines = np.frombuffer(raw, np.uint8).reshape(height, line_bytes)
+    return Filtered(lines[:, 0], lines[:, 1:].reshape(height, width, channels))
+
+
+def restore(images: Sequence[Filtered]) -> list[np.ndarray]:
+    """The samples of each image. Images of similar size share the same vectorised steps."""
+    restored, similar = [image.residuals for image in images], defaultdict(list)
+    for number, (filters, residuals) in enumerate(images):
+        if np.count_nonzero(filters):
+            height, width, _ = residuals.shape
+            similar[height.bit_length(), width.bit_length()].append(number)
+    for numbers in similar.values():
+        for number, pixels in zip(numbers, _restore_together([images[at] for at in numbers])):
+            restored[number] = pixels
+    return restored
 
 
 def _chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:
@@ -60,7 +81,7 @@ def _chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:
         start = end
 
 
-def _inflate(compressed: bytes, size: int) -> np.ndarray:
+def _inflate(compressed: bytes, size: int) -> bytes:
     stream = zlib.decompressobj()
     try:
         raw = stream.decompress(compressed, min(size + 1, sys.maxsize))
@@ -68,56 +89,59 @@ def _inflate(compressed: bytes, size: int) -> np.ndarray:
         raise UnreadableFile("damaged pixel data") from error
     if len(raw) != size or not stream.eof:
         raise UnreadableFile("wrong amount of pixel data")
-    return np.frombuffer(raw, np.uint8)
+    return raw
+
+
+def _restore_together(images: Sequence[Filtered]) -> list[np.ndarray]:
+    """Treat the images as the channels of a single one, padded below and to the right."""
+    heights, widths, channels = zip(*(image.residuals.shape for image in images))
+    planes = [slice(*ends) for ends in pairwise(accumulate(channels, initial=0))]
+    stack = np.zeros((sum(channels), 1 + max(heights), 1 + max(widths)), np.uint8)
+    filters = np.zeros((max(heights), len(stack)), np.uint8)
+    views = [
+        stack[own, 1 : 1 + height, 1 : 1 + width].transpose(1, 2, 0)
+        for own, height, width in zip(planes, heights, widths)
+    ]
+    for image, view, own in zip(images, views, planes):
+        view[:], filters[: len(view), own] = image.residuals, image.filters[:, None]
 
+    interleaved = np.ascontiguousarray(stack.transpose(1, 2, 0))
+    _add_predictions(interleaved, filters)
+    for number, row in enumerate(interleaved):
+        stack[:, number] = row.T
+    return views
 
-def _guesses() -> np.ndarray:
-    """What each filter predicts for a sample, relative to its upper left neighbour, the corner.
 
-    There is one row per filter, indexed by ``_NO_GAPS + (left - corner) * _GAPS + (up - corner)``.
+def _add_predictions(image: np.ndarray, filters: np.ndarray) -> None:
+    """Restore residuals in place. The image has a border of zeros above and to the left.
+
+    A pixel depends on its left and upper neighbours only, so an anti-diagonal is one step.
     """
-    if not _guess_memo:
-        left, up = np.indices((_GAPS, _GAPS), np.int16).reshape(2, -1) - 255
-        to_left, to_up, to_corner = abs(up), abs(left), abs(left + up)
-        paeth = np.where(to_left <= np.minimum(to_up, to_corner), left, up * (to_up <= to_corner))
-        _guess_memo.append(np.stack([0 * up, left, up, (left + up) >> 1, paeth]).astype(np.uint8))
-    return _guess_memo[0]
-
-
-def _restore_by_rows(residuals: np.ndarray, filters: np.ndarray) -> np.ndarray:
-    height, width, channels = residuals.shape
-    image = np.zeros((height + 1, width + 1, channels), np.uint8)
-    image[1:, 1:] = residuals
-    for number in np.flatnonzero(filters).tolist():
-        above, row, kind = image[number], image[number + 1], int(filters[number])
-        if kind == SUB:
-            np.add.accumulate(row, axis=0, dtype=np.uint8, out=row)
-        elif kind == UP:
-            row += above
-        else:
-            guesses, samples, upper = _guesses()[kind].data, row.ravel().data, above.tobytes()
-            for at, (corner, up) in enumerate(zip(upper, upper[channels:])):
-                guess = guesses[_NO_GAPS + (samples[at] - corner) * _GAPS + up - corner]
-                samples[at + channels] = (samples[at + channels] + corner + guess) & 0xFF
-    return image[1:, 1:]
-
-
-def _restore_by_diagonals(residuals: np.ndarray, filters: np.ndarray) -> np.ndarray:
-    """A pixel depends on its left and upper neighbours only, so an anti-diagonal is one step."""
-    height, width, channels = residuals.shape
-    image, plain = residuals.copy(), filters == NONE
-    # Unfiltered rows predict 0, which is no offset from the corner, so they become SUB rows.
-    image[plain, 1:] -= residuals[plain, :-1]
-    starts = (np.maximum(filters, SUB).astype(np.int32) * _GAPS**2 + _NO_GAPS)[:, None]
-    flat, guesses, stride = image.reshape(-1, channels), _guesses().ravel(), width - 1
-    older, previous, current = np.zeros((3, height + 1, channels), np.int32)
+    height, width = image.shape[0] - 1, image.shape[1] - 1
+    flat = image.reshape(-1, image.shape[2])
+    used = {kind: (filters == kind).view(np.uint8) for kind in np.unique(filters).tolist() if kind}
+    older, previous, current = np.zeros((3, height + 1, image.shape[2]), np.uint8)
     for diagonal in range(height + width - 1):
-        top, end = max(0, diagonal - stride), min(height, diagonal + 1)
-        here = flat[diagonal + top * stride : diagonal + (end - 1) * stride + 1 : stride]
-        left, up, corner = previous[top + 1 : end + 1], previous[top:end], older[top:end]
-        restored = guesses.take(starts[top:end] + (left - corner) * _GAPS + (up - corner))
-        restored += here
-        restored += corner.astype(np.uint8)
-        current[top + 1 : end + 1] = here[:] = restored
+        top, end = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        here = flat[diagonal + width + 2 :: width][top:end]
+        neighbours = previous[top + 1 : end + 1], previous[top:end], older[top:end]
+        samples = current[top + 1 : end + 1]
+        samples[:] = here
+        for kind, applies in used.items():
+            samples += _predict(kind, *neighbours) * applies[top:end]
+        here[:] = samples
         older, previous, current = previous, current, older
-    return image
+
+
+def _predict(kind: int, left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    if kind == SUB:
+        return left
+    if kind == UP:
+        return up
+    if kind == AVERAGE:
+        return (left & up) + (left ^ up) // 2
+    across, down = (np.subtract(side, corner, dtype=np.int16) for side in (up, left))
+    to_left, to_up, to_corner = np.abs(across), np.abs(down), np.abs(across + down)
+    # Arithmetic on wrapping bytes picks the nearest neighbour much faster than np.where.
+    other = corner + (up - corner) * (to_up <= to_corner).view(np.uint8)
+    return other + (left - other) * (to_left <= np.minimum(to_up, to_corner)).view(np.uint8)

@@ -1,6 +1,8 @@
 """Arrow stages that run a NumPy helper over the rows, groups or batches of a table."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -15,40 +17,40 @@ from radiolake.session import task_count
 PIXEL_SCHEMA = "height int, width int, channels int, dtype string, data binary"
 PIXEL_COLUMNS = ("height", "width", "channels", "dtype", "data")
 
-# Results can be far larger than their inputs, so they leave the task a few rows at a time.
-CHUNK_ROWS = 32
+# Results can be far larger than their inputs, so they leave the task in batches of about this size.
+RESULT_BATCH_BYTES = 2**22
 
-ChunkFunction = Callable[[list[tuple]], Sequence[tuple | None]]
+# Input values become Python objects this many rows at a time.
+_CONVERTED_ROWS = 256
 
+RowStream = Callable[[Iterator[tuple]], Iterable[tuple | None]]
 
-def map_chunks(
+
+def map_row_stream(
     rows: DataFrame,
     inputs: Sequence[str | Column],
-    make_function: Callable[[], ChunkFunction],
+    make_function: Callable[[], RowStream],
     returns: str,
-    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Replace the columns named in ``inputs`` by those declared in ``returns``.
 
-    ``make_function`` runs once per task. Its result maps a list of input tuples to as many result
-    tuples, with None for a row of nulls. Other columns pass through without being converted.
+    ``make_function`` runs once per task. Its result turns a stream of input tuples into as many
+    result tuples, with None for a row of nulls, and may read ahead to work on several rows at once.
+    Other columns pass through without being converted.
     """
     consumed = {name for name in inputs if isinstance(name, str)}
     passed = [field for field in rows.schema if field.name not in consumed]
     schema = StructType(passed + StructType.fromDDL(returns).fields)
     arrow_schema, first = to_arrow_schema(schema), len(passed)
-    result_types = arrow_schema.types[first:]
-    nulls = (None,) * len(result_types)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make_function()
         for batch in batches:
-            for start in range(0, batch.num_rows, chunk_rows):
-                columns = batch.slice(start, chunk_rows).columns
-                results = function(list(zip(*(column.to_pylist() for column in columns[first:]))))
-                by_column = zip(*(nulls if result is None else result for result in results))
-                added = [pa.array(values, kind) for values, kind in zip(by_column, result_types)]
-                yield pa.RecordBatch.from_arrays(columns[:first] + added, schema=arrow_schema)
+            done, results = 0, function(_as_tuples(batch.columns[first:]))
+            for added in _as_columns(results, arrow_schema.types[first:]):
+                kept = batch.slice(done, len(added[0])).columns[:first]
+                done += len(added[0])
+                yield pa.RecordBatch.from_arrays(kept + added, schema=arrow_schema)
 
     arguments = [
         value if isinstance(value, str) else value.alias(f"_argument_{number}")
@@ -63,12 +65,8 @@ def map_rows(
     function: Callable[..., tuple | None],
     returns: str,
 ) -> DataFrame:
-    """``map_chunks`` for a function of one row's input values."""
-
-    def on_chunk(chunk: list[tuple]) -> list[tuple | None]:
-        return [function(*row) for row in chunk]
-
-    return map_chunks(rows, inputs, lambda: on_chunk, returns)
+    """``map_row_stream`` for a function of one row's input values."""
+    return map_row_stream(rows, inputs, lambda: partial(starmap, function), returns)
 
 
 def map_images(
@@ -138,3 +136,39 @@ def sum_over_batches(
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     """A column of equally long arrays as one row per array."""
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def batched_by_size(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:
+    """Consecutive items in lists, each of which ends as soon as its size reaches ``limit``."""
+    batch, size = [], 0
+    for item in items:
+        batch.append(item)
+        size += size_of(item)
+        if size >= limit:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def _as_tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:
+    for start in range(0, len(columns[0]), _CONVERTED_ROWS):
+        yield from zip(*(column.slice(start, _CONVERTED_ROWS).to_pylist() for column in columns))
+
+
+def _as_columns(
+    results: Iterable[tuple | None], types: Sequence[pa.DataType]
+) -> Iterator[list[pa.Array]]:
+    """The columns of one batch of results after another."""
+    element_bytes = {
+        place: kind.value_type.byte_width if pa.types.is_list(kind) else 1
+        for place, kind in enumerate(types)
+        if pa.types.is_list(kind) or pa.types.is_binary(kind)
+    }
+
+    def size_of(row: tuple) -> int:
+        return sum(len(row[at]) * each for at, each in element_bytes.items() if row[at] is not None)
+
+    rows = (result or (None,) * len(types) for result in results)
+    for batch in batched_by_size(rows, size_of, RESULT_BATCH_BYTES):
+        yield [pa.array(values, kind) for values, kind in zip(zip(*batch), types)]

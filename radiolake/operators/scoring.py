@@ -2,25 +2,20 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiolake.kernels.network import Layer, for_grey_input, forward
-from radiolake.operators.arrow import (
-    CHUNK_ROWS,
-    PIXEL_COLUMNS,
-    as_matrix,
-    image_and_arguments,
-    map_chunks,
-)
+from radiolake.kernels.network import Layer, forward, forward_grey
+from radiolake.operators.arrow import PIXEL_COLUMNS, as_matrix, image_and_arguments, map_row_stream
 from radiolake.operators.transforms import Transform
-from radiolake.protocol import INPUT_CHANNELS
 from radiolake.sources.models import MAX_MODEL_BYTES
 
+IMAGES_PER_PREDICTION = 8
+
 Predictor = Callable[[np.ndarray], np.ndarray]
 
 
@@ -42,8 +37,8 @@ class SharedLayers:
         return [Layer(*fields) for fields in self._broadcast.value]
 
     def grey_predictor(self) -> Predictor:
-        """The network as a function of grey images, each standing for three equal channels."""
-        return partial(forward, for_grey_input(self.get(), INPUT_CHANNELS))
+        """The network as a function of grey images, which stand for their ``network_input``."""
+        return partial(forward_grey, self.get())
 
     def close(self) -> None:
         """Free the copies; plans that use them can't run afterwards."""
@@ -55,7 +50,7 @@ def predict_images(
     make_predictor: Callable[[], Predictor],
     outputs: dict[str, Transform],
     value_type: str = "double",
-    batch_size: int = CHUNK_ROWS,
+    batch_size: int = IMAGES_PER_PREDICTION,
 ) -> DataFrame:
     """Replace the pixel columns by one flat array of predictions per entry of ``outputs``.
 
@@ -69,22 +64,23 @@ def predict_images(
         arguments.extend(prepare.arguments)
     dtype = {"float": np.float32, "double": np.float64}[value_type]
 
-    def on_chunk(predict: Predictor, rows: list[tuple]) -> list[tuple | None]:
+    def on_batch(predict: Predictor, rows: Sequence[tuple]) -> list[tuple | None]:
         decoded = [image_and_arguments(*row) for row in rows]
         present = [(pixels, values) for pixels, values in decoded if pixels is not None]
         columns = []
         for function, own in preparations if present else ():
-            prepared = (function(pixels, *values[own]) for pixels, values in present)
-            stack = _stack(prepared, len(present))
+            stack = np.stack([function(pixels, *values[own]) for pixels, values in present])
             columns.append(predict(stack).reshape(len(stack), -1).astype(dtype))
         results = zip(*columns)
         return [None if pixels is None else next(results) for pixels, _ in decoded]
 
+    def on_stream(predict: Predictor, rows: Iterator[tuple]) -> Iterator[tuple | None]:
+        for batch in batched(rows, batch_size):
+            yield from on_batch(predict, batch)
+
     returns = ", ".join(f"{name} array<{value_type}>" for name in outputs)
     inputs = [*PIXEL_COLUMNS, *arguments]
-    return map_chunks(
-        images, inputs, lambda: partial(on_chunk, make_predictor()), returns, batch_size
-    )
+    return map_row_stream(images, inputs, lambda: partial(on_stream, make_predictor()), returns)
 
 
 def extract_features(images: DataFrame, backbone: SharedLayers, prepare: Transform) -> DataFrame:
@@ -111,12 +107,3 @@ def feature_score(head: SharedLayers, shape: Sequence[int] = (-1,)) -> Column:
             yield pa.array(forward(layers, inputs)[:, 0])
 
     return score("features")
-
-
-def _stack(images: Iterator[np.ndarray], count: int) -> np.ndarray:
-    """``np.stack`` that holds one loose image at a time, so their memory is reused while warm."""
-    first = next(images)
-    stack = np.empty((count, *first.shape), first.dtype)
-    for number, image in enumerate(chain([first], images)):
-        np.copyto(stack[number], image, casting="safe")
-    return stack

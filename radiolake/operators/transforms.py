@@ -84,7 +84,7 @@ def rescale(divisor: float = FULL_SCALE) -> Transform:
 
 def single_precision() -> Transform:
     """The samples as 32-bit floats, on which warps and networks run much faster."""
-    return Transform(lambda pixels: pixels.astype(np.float32))
+    return Transform(lambda pixels: pixels.astype(np.float32, copy=False))
 
 
 def standardize() -> Transform:
@@ -161,10 +161,21 @@ def validation_input() -> Transform:
     return chain(grey(), shrink_nearest(), rescale(), resize_nearest())
 
 
+def validation_levels() -> Transform:
+    """``validation_input`` as compact integers, which a shared network rescales by itself."""
+    return chain(grey(), Transform(_require_levels), resize_nearest())
+
+
 def screening_input() -> Transform:
     """The grey model input that screening scores: standardised, then smoothly resized."""
     return chain(grey(), standardize(), resize_bilinear())
 
 
+def _require_levels(pixels: np.ndarray) -> np.ndarray:
+    if pixels.dtype.kind == "f":
+        raise TypeError("these images hold real numbers; prepare them with validation_input")
+    return pixels
+
+
 # The preparations that a saved model can name as its own.
-PREPARATIONS = {"rescale": validation_input, "standardize": screening_input}
+PREPARATIONS = {"rescale": validation_levels, "standardize": screening_input}

@@ -32,7 +32,7 @@ def extract_features(
     images = _eight_bit(Archive(spark, archive_dir))
     output = output_folder(spark, output_dir, "extract_features")
     backbone = SharedLayers(spark, backbone_of(scoring_model(spark, archive_dir, model_dir).layers))
-    features = scoring.extract_features(images, backbone, transforms.validation_input())
+    features = scoring.extract_features(images, backbone, transforms.validation_levels())
     return write_results(features, output / "features")
 
 
@@ -82,7 +82,7 @@ def preprocessing_mismatch(
     scored = scoring.score_images(
         _eight_bit(archive),
         SharedLayers(spark, scoring_model(spark, archive_dir, model_dir).layers),
-        training_score=transforms.validation_input(),
+        training_score=transforms.validation_levels(),
         screening_score=transforms.screening_input(),
     )
     in_training = apply_threshold("training_score", VALIDATION_THRESHOLD)

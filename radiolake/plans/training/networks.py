@@ -108,7 +108,7 @@ def _train_on_images(
         return extract_features(training, frozen, prepare)
 
     plain, held_out = (
-        extract_features(rows, frozen, transforms.validation_input())
+        extract_features(rows, frozen, transforms.validation_levels())
         for rows in (training, validation)
     )
     with cached(training), cached(plain), cached(held_out):

@@ -1,19 +1,22 @@
 """PNG scans: the files at ``images*/*/*.png`` below the image root, named after their image."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiolake.kernels import png
 from radiolake.kernels.pixels import UnreadableFile, pack
-from radiolake.operators.arrow import PIXEL_SCHEMA, map_rows
+from radiolake.operators.arrow import PIXEL_COLUMNS, PIXEL_SCHEMA, batched_by_size, map_row_stream
 from radiolake.operators.lookups import possibly_listed
 from radiolake.operators.ordering import first_per_key
 
 SCAN_PATH = r"\Aimages[^/]*/[^/]*/[^/]*\.png\z"
 NO_FILE = "no file"
 
+# Files are decoded together until their samples take this much memory.
+DECODED_BYTES = 2**25
+
 
 def scan_name() -> Column:
     """The image that the file at ``path`` is a scan of; null for any other file."""
@@ -28,14 +31,7 @@ def select_scans(files: DataFrame, *columns: str) -> DataFrame:
 
 def decode_png(files: DataFrame) -> DataFrame:
     """Replace ``content`` by the pixel columns and ``error``, the reason why there are none."""
-
-    def decode(content: bytes | None) -> tuple:
-        try:
-            return *pack(png.decode(content)), None
-        except UnreadableFile as reason:
-            return None, None, None, None, None, str(reason)
-
-    return map_rows(files, ["content"], decode, f"{PIXEL_SCHEMA}, error string")
+    return map_row_stream(files, ["content"], lambda: _decode, f"{PIXEL_SCHEMA}, error string")
 
 
 def measure_image_files(
@@ -67,3 +63,20 @@ def unreadable(measured: DataFrame, *columns: str) -> DataFrame:
     """The rows of ``measure_image_files`` without a readable file, with the ``reason``."""
     failed = measured.where(F.isnotnull("error"))
     return failed.select(*columns, "image_id", "path", F.col("error").alias("reason"))
+
+
+def _decode(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def read(content: bytes | None) -> tuple[png.Filtered | None, str | None]:
+        try:
+            return png.read(content), None
+        except UnreadableFile as reason:
+            return None, str(reason)
+
+    def size_of(file: tuple) -> int:
+        image, _ = file
+        return image.residuals.size if image else 0
+
+    for files in batched_by_size((read(content) for (content,) in rows), size_of, DECODED_BYTES):
+        restored = map(pack, png.restore([image for image, _ in files if image]))
+        for image, error in files:
+            yield *(next(restored) if image else (None,) * len(PIXEL_COLUMNS)), error
