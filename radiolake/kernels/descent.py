@@ -11,6 +11,9 @@ from radiolake.protocol import SCORE_EPSILON
 # The constants of the Adam optimiser (Kingma and Ba, 2015).
 FIRST_DECAY, SECOND_DECAY, STABILISER = 0.9, 0.999, 1e-7
 
+# Parameters are updated this many at a time, so that they stay in the processor's cache.
+_BLOCK = 2**15
+
 
 def to_vector(layers: Sequence[Layer]) -> np.ndarray:
     """All weights and biases as one single-precision vector."""
@@ -43,7 +46,7 @@ def descend(
     Returns the new parameter vector, the examples seen, their summed loss and the correct calls.
     """
     vector = to_vector(layers)
-    gradient, mean, square, step = (np.zeros_like(vector) for _ in range(4))
+    gradient, mean, square = np.zeros((3, len(vector)), np.float32)
     layers, slopes = from_vector(layers, vector), from_vector(layers, gradient)
     examples, loss, correct = 0, 0.0, 0
     for number, (inputs, labels) in enumerate(batches, start=1):
@@ -53,18 +56,10 @@ def descend(
         loss -= float(np.log(np.maximum(likelihood, SCORE_EPSILON)).sum())
         correct += int(np.count_nonzero((scores > 0.5) == labels))
 
-        # The moments are plain decayed sums; their normalisation is folded into the step size.
-        mean *= FIRST_DECAY
-        mean += gradient
-        square *= SECOND_DECAY
-        square += np.square(gradient, out=gradient)
-        mean_weight = (1 - FIRST_DECAY**number) / (1 - FIRST_DECAY)
-        root_weight = math.sqrt((1 - SECOND_DECAY**number) / (1 - SECOND_DECAY))
-        np.sqrt(square, out=step)
-        step += STABILISER * root_weight
-        np.divide(mean, step, out=step)
-        step *= learning_rate * root_weight / mean_weight
-        vector -= step
+        for start in range(0, len(vector), _BLOCK):
+            block = slice(start, start + _BLOCK)
+            moments = mean[block], square[block]
+            vector[block] -= _adam_step(gradient[block], *moments, number, learning_rate)
     return vector, examples, loss, correct
 
 
@@ -100,7 +95,7 @@ def backpropagate(
             np.matmul(receptive_fields(layer, before), error, out=slopes[number].weights)
             error.sum(axis=0, out=slopes[number].bias)
             if number:
-                error = error @ layer.weights.T
+                error = (layer.weights @ error.T).T
         elif layer.kind == "normalize":
             error = error * layer.weights
         elif layer.kind == "dropout":
@@ -112,6 +107,25 @@ def backpropagate(
     return scores
 
 
+def _adam_step(
+    gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, number: int, learning_rate: float
+) -> np.ndarray:
+    """Add the gradient to both moments, and return step ``number`` in the gradient's place."""
+    mean *= FIRST_DECAY
+    mean += gradient
+    square *= SECOND_DECAY
+    square += np.square(gradient, out=gradient)
+
+    # The moments are plain decayed sums; their normalisation is folded into the step size.
+    mean_weight = (1 - FIRST_DECAY**number) / (1 - FIRST_DECAY)
+    root_weight = math.sqrt((1 - SECOND_DECAY**number) / (1 - SECOND_DECAY))
+    step = np.sqrt(square, out=gradient)
+    step += STABILISER * root_weight
+    np.divide(mean, step, out=step)
+    step *= learning_rate * root_weight / mean_weight
+    return step
+
+
 def _route_to_maxima(before: np.ndarray, after: np.ndarray, error: np.ndarray, size: int):
     """Hand each pooled value's error to the first input that attained the maximum."""
     routed = np.zeros_like(before)

@@ -18,14 +18,10 @@ def resize_bilinear(
     pixels: np.ndarray, height: int, width: int, anti_alias: bool = True
 ) -> np.ndarray:
     """Linear interpolation along both axes, after Gaussian smoothing of an axis that shrinks."""
-
-    def across(values: np.ndarray) -> np.ndarray:
-        return _resample_rows(values.swapaxes(0, 1), width, anti_alias).swapaxes(0, 1)
-
-    # Resampling across needs a transposed copy, so it is done while there are the fewest rows.
-    if pixels.shape[0] < height:
-        return _resample_rows(across(pixels), height, anti_alias)
-    return across(_resample_rows(pixels, height, anti_alias))
+    down = _resampling_matrix(pixels.shape[0], height, anti_alias)
+    across = _resampling_matrix(pixels.shape[1], width, anti_alias)
+    planes = np.ascontiguousarray(pixels.transpose(2, 0, 1), np.float64)
+    return (down @ planes @ across.T).transpose(1, 2, 0)
 
 
 def warp_affine(
@@ -53,15 +49,14 @@ def warp_affine(
     return _interpolate(pixels.astype(real, copy=False), *(down[:, :, None] + across[:, None, :]))
 
 
-def _resample_rows(values: np.ndarray, size: int, anti_alias: bool) -> np.ndarray:
-    """Each result row is a weighted sum of nearby rows, smoothing and interpolating at once."""
-    length = len(values)
+def _resampling_matrix(length: int, size: int, anti_alias: bool) -> np.ndarray:
+    """The weights of ``length`` pixels in each of ``size``, smoothing and interpolating at once."""
     below, fraction = _split_position((np.arange(size) + 0.5) * length / size - 0.5, length)
     bell = _gaussian((length / size - 1) / 2 if anti_alias else 0.0)
-    weights = np.outer(1 - fraction, [*bell, 0]) + np.outer(fraction, [0, *bell])
-    nearby = np.add.outer(below - len(bell) // 2, np.arange(len(bell) + 1))
-    rows = values.reshape(length, -1).take(nearby, axis=0, mode="clip")
-    return (weights[:, None, :] @ rows).reshape(size, *values.shape[1:])
+    weights = np.outer([*bell, 0], 1 - fraction) + np.outer([0, *bell], fraction)
+    nearby = np.add.outer(np.arange(len(weights)) - len(bell) // 2, below).clip(0, length - 1)
+    cells = nearby + length * np.arange(size)
+    return np.bincount(cells.ravel(), weights.ravel(), size * length).reshape(size, length)
 
 
 def _gaussian(sigma: float) -> np.ndarray:

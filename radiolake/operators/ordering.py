@@ -98,12 +98,20 @@ def accumulate(
 
 
 def shuffle_order(
-    rows: DataFrame, keys: Sequence[str], seed: int, purpose: str, by: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    seed: int,
+    purpose: str,
+    by: Sequence[str] = (),
+    small_groups: bool = False,
 ) -> DataFrame:
-    """Add ``place``: the row's position, from 0, in a repeatable random order of its group."""
+    """Add ``place``: the row's position, from 0, in a repeatable random order of its group.
+
+    Pass ``small_groups`` if every group is known to be small; the order is the same either way.
+    """
     slice_bits = _slice_count(rows).bit_length() - 1
     drawn = rows.withColumn("_draw", seeded_hash(seed, purpose, *by, *keys))
-    slices = F.shiftright("_draw", 64 - slice_bits)
+    slices = None if small_groups else F.shiftright("_draw", 64 - slice_bits)
     ranked = accumulate(drawn, by, ["_draw", *keys], slices, place=running_count())
     return ranked.select(*rows.columns, (F.col("place") - 1).alias("place"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from radiolake.functions.draws import seeded_hash
 from radiolake.operators.cleaning import collect_small
 from radiolake.operators.ordering import shuffle_order
+from radiolake.operators.skew import MIN_LARGE_ROWS
 from radiolake.protocol import (
     DEFAULT_SEED,
     TRAINING_NEGATIVES,
@@ -61,9 +62,10 @@ def stratified_split(
     key: str = "image_id",
 ) -> DataFrame:
     """Add ``split``, train or validation, so that both sides keep each class's prevalence."""
-    quotas = training_quotas(_class_sizes(rows, label), validation_fraction)
+    sizes = _class_sizes(rows, label)
+    quotas = training_quotas(sizes, validation_fraction)
     hands = {value: [(TRAIN, quota)] for value, quota in quotas.items()}
-    return _deal(rows, label, key, seed, hands, rest=VALIDATION)
+    return _deal(_shuffle_classes(rows, label, sizes, key, seed), label, hands, rest=VALIDATION)
 
 
 def grouped_split(
@@ -104,9 +106,9 @@ def sample_negatives(
     sizes = _class_sizes(rows, label)
     positives = sizes.get(1, 0)
     _require_negatives("the sample", ratio * positives, sizes.get(0, 0))
-    hands = {1: [(TRAIN, positives)], 0: [(TRAIN, ratio * positives)]}
-    dealt = _deal(rows, label, key, seed, hands, rest=UNUSED, into="_hand", purpose="negatives")
-    return dealt.where(F.col("_hand") != UNUSED).drop("_hand")
+    drawn = (F.col(label) == 0) & (F.col("place") < ratio * positives)
+    shuffled = _shuffle_classes(rows, label, sizes, key, seed, purpose="negatives")
+    return shuffled.where((F.col(label) == 1) | drawn).drop("place")
 
 
 def balanced_splits(
@@ -139,7 +141,7 @@ def balanced_splits(
             (VALIDATION, for_validation),
         ],
     }
-    return _deal(rows, label, key, seed, hands, rest=UNUSED)
+    return _deal(_shuffle_classes(rows, label, sizes, key, seed), label, hands, rest=UNUSED)
 
 
 def assign_batches(
@@ -177,22 +179,26 @@ def _require_negatives(taker: str, needed: int, available: int) -> None:
         raise ValueError(f"too few negatives: {taker} needs {needed} but has only {available}")
 
 
-def _deal(
+def _shuffle_classes(
     rows: DataFrame,
     label: str,
+    sizes: dict[Hashable, int],
     key: str,
     seed: int,
-    hands: dict[Hashable, Sequence[tuple[str, int]]],
-    rest: str,
-    into: str = "split",
     purpose: str = "split",
 ) -> DataFrame:
-    """Shuffle each class and hand out consecutive rows to its ``(name, count)`` entries."""
+    small = all(size <= MIN_LARGE_ROWS for size in sizes.values())
+    return shuffle_order(rows, [key], seed, purpose, by=[label], small_groups=small)
+
+
+def _deal(
+    shuffled: DataFrame, label: str, hands: dict[Hashable, Sequence[tuple[str, int]]], rest: str
+) -> DataFrame:
+    """Hand out each class's consecutive places to its ``(split, count)`` entries."""
     hand = F.when(F.lit(False), rest)
     for value, shares in hands.items():
         in_class, dealt = F.col(label).eqNullSafe(value), 0
         for name, count in shares:
             dealt += count
             hand = hand.when(in_class & (F.col("place") < dealt), name)
-    shuffled = shuffle_order(rows, [key], seed, purpose, by=[label])
-    return shuffled.withColumn(into, hand.otherwise(rest)).drop("place")
+    return shuffled.withColumn("split", hand.otherwise(rest)).drop("place")

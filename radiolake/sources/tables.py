@@ -19,8 +19,11 @@ _RESIZE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _VERSION = re.compile(r"version=(\d+)")
 
 # A row of pixels can take megabytes. Small row groups keep a reader's column batch in memory,
-# and dictionaries or statistics over such values only cost time.
+# and dictionaries or statistics over such values only cost time. The lightest Zstandard level is
+# as fast as Snappy on pixels and stores tensors in half the space.
 _WIDE_ROW_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     "parquet.block.size": str(32 * 2**20),
     "parquet.block.row.count.limit": "256",
     "parquet.page.size.row.check.min": "1",
@@ -112,7 +115,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     finally:
         settings.set(_RESIZE_CACHED, earlier)
     try:
-        rows.count()
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()
