@@ -7,6 +7,9 @@ import logging
 from collections.abc import Callable, Sequence
 
 from radiolake.catalog import JOBS
+from radiolake.operators.transforms import PREPARATIONS
+from radiolake.plans.inference.models import import_onnx
+from radiolake.protocol import VALIDATION_THRESHOLD
 from radiolake.session import build_session
 from radiolake.sources.incremental import read_table
 from radiolake.sources.locations import Location
@@ -80,6 +83,11 @@ def _stream(options: argparse.Namespace) -> None:
     result.show(truncate=40)
 
 
+def _import_model(options: argparse.Namespace) -> None:
+    spark = build_session("import-model", options.master)
+    import_onnx(spark, options.file, options.output, options.preparation, options.threshold)
+
+
 def _setting(text: str) -> tuple[str, object]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -126,7 +134,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help="folder for the job's tables")
     stream.add_argument("--restart", help="folder for the stream's position (OUTPUT/restart)")
     stream.add_argument("--archive", help="archive with the sample list or the network")
-    stream.add_argument("--model", help="folder of a model saved by training")
+    stream.add_argument("--model", help="folder of a trained or imported model")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+
+    model = commands.add_parser("import-model", help="make a model folder from an ONNX file")
+    model.set_defaults(action=_import_model)
+    model.add_argument("file", help="an exported classifier or backbone")
+    model.add_argument("--output", required=True, help="folder for the model")
+    model.add_argument("--preparation", choices=PREPARATIONS, default="rescale")
+    model.add_argument("--threshold", type=float, default=VALIDATION_THRESHOLD)
     return parser

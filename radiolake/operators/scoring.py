@@ -6,39 +6,53 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiolake.kernels.network import Layer, forward, forward_grey
+from radiolake.kernels.graph import GraphRunner
+from radiolake.kernels.network import Layer, forward, forward_grey, network_input
 from radiolake.operators.arrow import PIXEL_COLUMNS, as_matrix, image_and_arguments, map_row_stream
 from radiolake.operators.transforms import Transform
 from radiolake.sources.models import MAX_MODEL_BYTES
 
 IMAGES_PER_PREDICTION = 8
 
+_NO_PROBABILITY = "to give scores, a network must end in a single sigmoid unit"
+
 Predictor = Callable[[np.ndarray], np.ndarray]
 
 
 class SharedLayers:
-    """A network's layers, sent to each executor once after a check of their size."""
+    """A network's layers, sent to each executor once after a check of their size.
+
+    With an ONNX ``graph``, images go through that first and its output through the layers.
+    """
 
-    def __init__(self, spark: SparkSession, layers: Sequence[Layer]):
-        size = sum(layer.weights.nbytes for layer in layers if layer.weights is not None)
-        if size > MAX_MODEL_BYTES:
+    def __init__(self, spark: SparkSession, layers: Sequence[Layer], graph: bytes = b""):
+        weights = (layer.weights for layer in layers if layer.weights is not None)
+        if (size := len(graph) + sum(matrix.nbytes for matrix in weights)) > MAX_MODEL_BYTES:
             raise ValueError(
                 f"weights of {size} bytes are too large to broadcast; "
                 "load them inside the tasks with predict_images"
             )
-        last = layers[-1]
-        self.gives_probability = last.activation == "sigmoid" and np.size(last.bias) == 1
-        self._broadcast = spark.sparkContext.broadcast([tuple(layer) for layer in layers])
+        self.lacks_output_unit = any(
+            last.activation != "sigmoid" or np.size(last.bias) != 1 for last in layers[-1:]
+        )
+        self._broadcast = spark.sparkContext.broadcast((graph, [tuple(layer) for layer in layers]))
 
     def get(self) -> list[Layer]:
-        return [Layer(*fields) for fields in self._broadcast.value]
+        _, layers = self._broadcast.value
+        return [Layer(*fields) for fields in layers]
 
     def grey_predictor(self) -> Predictor:
         """The network as a function of grey images, which stand for their ``network_input``."""
-        return partial(forward_grey, self.get())
+        (graph, _), layers = self._broadcast.value, self.get()
+        if not graph:
+            return partial(forward_grey, layers)
+        task = TaskContext.get()
+        run_graph = GraphRunner(graph, threads=task.cpus() if task else 1)
+        return lambda images: forward(layers, run_graph(network_input(images)))
 
     def close(self) -> None:
         """Free the copies; plans that use them can't run afterwards."""
@@ -90,9 +104,11 @@ def extract_features(images: DataFrame, backbone: SharedLayers, prepare: Transfo
 
 def score_images(images: DataFrame, network: SharedLayers, **scores: Transform) -> DataFrame:
     """Replace the pixel columns by the network's probability under each named preparation."""
-    if not network.gives_probability:
-        raise ValueError("to give scores, a network must end in a single sigmoid unit")
-    predicted = predict_images(images, network.grey_predictor, scores)
+    if network.lacks_output_unit:
+        raise ValueError(_NO_PROBABILITY)
+    predicted = predict_images(
+        images, lambda: partial(_probabilities, network.grey_predictor()), scores
+    )
     return predicted.withColumns({name: F.get(name, 0) for name in scores})
 
 
@@ -107,3 +123,11 @@ def feature_score(head: SharedLayers, shape: Sequence[int] = (-1,)) -> Column:
             yield pa.array(forward(layers, inputs)[:, 0])
 
     return score("features")
+
+
+def _probabilities(predict: Predictor, images: np.ndarray) -> np.ndarray:
+    """Checked predictions, since what a graph ends in shows only when it runs."""
+    scores = predict(images)
+    if scores.size != len(images) or np.any((scores < 0) | (scores > 1)):
+        raise ValueError(_NO_PROBABILITY)
+    return scores

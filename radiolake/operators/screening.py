@@ -17,7 +17,7 @@ class Screener:
     """Screens any number of tables with one model, which is sent to the executors once."""
 
     def __init__(self, spark: SparkSession, model: Model):
-        self._network = SharedLayers(spark, model.layers)
+        self._network = SharedLayers(spark, model.layers, model.graph)
         self._prepare = PREPARATIONS[model.preparation]()
         self._threshold = model.threshold
 

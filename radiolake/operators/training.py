@@ -6,6 +6,7 @@ Shards, batch order and dropout follow from the seed alone, so a retried task, a
 cluster of another size all arrive at the same model, up to rounding.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
@@ -36,6 +37,8 @@ from radiolake.sources.models import Model, digest
 BASE_SHARDS = 8
 _UPDATE_SCHEMA = "shard int, examples bigint, loss double, correct bigint, vector binary"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -84,13 +87,14 @@ def fit_classifier(
         raise ValueError("training needs at least one training and one validation image")
     # The budget is no part of a run's identity, so a finished run can be given more epochs.
     recipe = replace(settings, epochs=0, patience=0, hidden_units=tuple(settings.hidden_units))
-    journal = TrainingJournal(folder, f"{sets} {digest(base.layers)} {recipe}")
+    journal = TrainingJournal(folder, f"{sets} {digest(base.layers, base.graph)} {recipe}")
     frozen = list(base.layers[: len(base.layers) - unfrozen])
 
     if resumed := journal.latest_checkpoint():
         model, best = resumed
         layers = model.layers[len(frozen) :]
         journal.log(best)
+        _log.info("resuming from the checkpoint of epoch %d", best.epoch)
         if journal.has_logged(settings.last_epoch(best.epoch)):
             return resumed
     else:
@@ -113,6 +117,7 @@ def fit_classifier(
                 best = metrics
                 journal.save_checkpoint(replace(base, layers=frozen + layers), metrics)
             journal.log(metrics)
+            _log.info("epoch %d: loss %.4f, accuracy %.3f; in validation %.4f, %.3f", *metrics)
     if not best.epoch:
         raise ValueError("no epoch reached a finite validation loss")
     return journal.latest_checkpoint()

@@ -1,13 +1,15 @@
-"""Choosing the model that an inference job applies."""
+"""Choosing the model that a job applies, and bringing one in from another framework."""
 
+import numpy as np
 from pyspark.sql import SparkSession
 
+from radiolake.kernels.graph import GraphRunner
 from radiolake.kernels.network import Layer
 from radiolake.operators.transforms import PREPARATIONS
 from radiolake.protocol import SCREENING_THRESHOLD, VALIDATION_THRESHOLD
 from radiolake.sources.archive import Archive
 from radiolake.sources.locations import Location
-from radiolake.sources.models import Model, load_model, read_layers
+from radiolake.sources.models import Model, load_model, read_graph, read_layers, save_model
 
 
 def scoring_model(spark: SparkSession, archive_dir: str, model_dir: str | None = None) -> Model:
@@ -24,6 +26,21 @@ def screening_model(spark: SparkSession, archive_dir: str, model_dir: str | None
     return Model(_archive_layers(spark, archive_dir), "standardize", SCREENING_THRESHOLD)
 
 
+def import_onnx(
+    spark: SparkSession,
+    onnx_file: str,
+    model_dir: str,
+    preparation: str = "rescale",
+    threshold: float = VALIDATION_THRESHOLD,
+) -> None:
+    """Save an exported classifier or backbone as a model, once it has run on a blank image."""
+    if preparation not in PREPARATIONS:
+        raise ValueError(f"preparation must be one of {', '.join(PREPARATIONS)}")
+    model = Model([], preparation, threshold, graph=read_graph(Location(spark, str(onnx_file))))
+    GraphRunner(model.graph)(np.zeros((1, *model.input_shape)))
+    save_model(model, Location(spark, str(model_dir)))
+
+
 def _archive_layers(spark: SparkSession, archive_dir: str) -> list[Layer]:
     return read_layers(Archive(spark, archive_dir).location("model_layers"))
 

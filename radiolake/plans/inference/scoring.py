@@ -1,6 +1,6 @@
 """Features and scores for the stored images.
 
-These jobs use the archive's own network unless ``model_dir`` names a model saved by training.
+These jobs use the archive's own network unless ``model_dir`` names a trained or imported model.
 """
 
 from collections.abc import Callable
@@ -16,7 +16,7 @@ from radiolake.plans.populations import labelled_images
 from radiolake.protocol import DEFAULT_SEED, SCREENING_THRESHOLD, VALIDATION_THRESHOLD
 from radiolake.sources.archive import Archive
 from radiolake.sources.locations import output_folder
-from radiolake.sources.models import Model, backbone_of
+from radiolake.sources.models import Model
 from radiolake.sources.rasters import sound_rasters
 from radiolake.sources.scans import measure_image_files
 from radiolake.sources.tables import cached, write_results
@@ -31,7 +31,7 @@ def extract_features(
     """The backbone's output for every 8-bit raster, written once as ``features`` for later fits."""
     images = _eight_bit(Archive(spark, archive_dir))
     output = output_folder(spark, output_dir, "extract_features")
-    backbone = SharedLayers(spark, backbone_of(scoring_model(spark, archive_dir, model_dir).layers))
+    backbone = _shared(spark, scoring_model(spark, archive_dir, model_dir).without_head())
     features = scoring.extract_features(images, backbone, transforms.validation_levels())
     return write_results(features, output / "features")
 
@@ -81,7 +81,7 @@ def preprocessing_mismatch(
     archive = Archive(spark, archive_dir)
     scored = scoring.score_images(
         _eight_bit(archive),
-        SharedLayers(spark, scoring_model(spark, archive_dir, model_dir).layers),
+        _shared(spark, scoring_model(spark, archive_dir, model_dir)),
         training_score=transforms.validation_levels(),
         screening_score=transforms.screening_input(),
     )
@@ -90,8 +90,12 @@ def preprocessing_mismatch(
     return scored.withColumn("verdict_differs", in_training != in_screening)
 
 
+def _shared(spark: SparkSession, model: Model) -> SharedLayers:
+    return SharedLayers(spark, model.layers, model.graph)
+
+
 def _scorer(spark: SparkSession, model: Model) -> Callable[[DataFrame], DataFrame]:
-    network, prepare = SharedLayers(spark, model.layers), transforms.PREPARATIONS[model.preparation]
+    network, prepare = _shared(spark, model), transforms.PREPARATIONS[model.preparation]
     return lambda images: scoring.score_images(images, network, score=prepare())
 
 

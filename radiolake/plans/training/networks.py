@@ -5,14 +5,13 @@ with the same ``output_dir``, they resume from the latest checkpoint. The backbo
 archive's network, or of the model in ``model_dir``. Other keywords are ``TrainingSettings``.
 """
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolake.functions.metrics import apply_threshold
-from radiolake.kernels.network import Layer, forward
 from radiolake.operators import curves, sampling, transforms
 from radiolake.operators.sampling import TRAIN, VALIDATION
 from radiolake.operators.scoring import SharedLayers, extract_features, feature_score, score_images
@@ -20,11 +19,11 @@ from radiolake.operators.training import Examples, TrainingSettings, fit_classif
 from radiolake.plans.inference.models import scoring_model
 from radiolake.plans.populations import labelled_images
 from radiolake.plans.training.batches import decoded_sets
-from radiolake.protocol import VALIDATION_THRESHOLD
+from radiolake.protocol import INPUT_SIDE, VALIDATION_THRESHOLD
 from radiolake.sources.archive import Archive
 from radiolake.sources.features import FEATURE_WIDTH, complete_vectors
 from radiolake.sources.locations import Location, output_folder
-from radiolake.sources.models import Model, backbone_of, save_model
+from radiolake.sources.models import Model, save_model
 from radiolake.sources.tables import cached, materialize, spread, write_results
 
 
@@ -67,7 +66,7 @@ def train_pneumonia_classifier(
     """
     archive = Archive(spark, archive_dir)
     output = output_folder(spark, output_dir, "train_pneumonia_classifier")
-    backbone = backbone_of(scoring_model(spark, archive_dir, model_dir).layers)
+    backbone = scoring_model(spark, archive_dir, model_dir).without_head()
     return _train_on_images(archive, backbone, 0, output, TrainingSettings(**settings))
 
 
@@ -81,22 +80,23 @@ def finetune_last_convolution(
     """Like ``train_pneumonia_classifier``, but the backbone's last convolution learns as well."""
     archive = Archive(spark, archive_dir)
     output = output_folder(spark, output_dir, "finetune_last_convolution")
-    backbone = backbone_of(scoring_model(spark, archive_dir, model_dir).layers)
-    unfrozen = 1 + [layer.kind for layer in reversed(backbone)].index("conv")
+    backbone = scoring_model(spark, archive_dir, model_dir).without_head()
+    last_first = [layer.kind for layer in reversed(backbone.layers)]
+    if "conv" not in last_first:
+        raise ValueError("the backbone has no convolution that can learn; ONNX graphs stay frozen")
+    unfrozen = 1 + last_first.index("conv")
     return _train_on_images(archive, backbone, unfrozen, output, TrainingSettings(**settings))
 
 
 def _train_on_images(
-    archive: Archive,
-    backbone: Sequence[Layer],
-    unfrozen: int,
-    output: Location,
-    settings: TrainingSettings,
+    archive: Archive, backbone: Model, unfrozen: int, output: Location, settings: TrainingSettings
 ) -> DataFrame:
     archive.check("studies", "png_files")
-    spark, base = archive.spark, Model(backbone, "rescale", VALIDATION_THRESHOLD)
-    frozen = SharedLayers(spark, backbone[: len(backbone) - unfrozen])
-    shape = forward(frozen.get(), np.zeros((1, *base.input_shape))).shape[1:]
+    spark = archive.spark
+    base = replace(backbone, preparation="rescale", threshold=VALIDATION_THRESHOLD)
+    frozen = SharedLayers(spark, base.layers[: len(base.layers) - unfrozen], base.graph)
+    shape = frozen.grey_predictor()(np.zeros((1, INPUT_SIDE, INPUT_SIDE, 1))).shape[1:]
+
     images = decoded_sets(archive, [TRAIN, VALIDATION], output, settings.seed)
     training, validation = (
         spread(images.where(F.col("split") == name)) for name in (TRAIN, VALIDATION)
@@ -117,7 +117,8 @@ def _train_on_images(
     save_model(model, output / "model")
 
     prepare = transforms.PREPARATIONS[model.preparation]()
-    scored = score_images(validation, SharedLayers(spark, model.layers), score=prepare).select(
+    network = SharedLayers(spark, model.layers, model.graph)
+    scored = score_images(validation, network, score=prepare).select(
         "image_id",
         "label",
         "score",

@@ -1,13 +1,15 @@
 """Saved models: ``model_layers.parquet`` with one row per layer, and ``model.json`` beside it.
 
-The settings file is written last and records a digest of the layers, so a folder from an
-interrupted or partial copy is refused instead of scoring with the wrong weights.
+A network exported from another framework lies beside them as ``model.onnx``. The settings file is
+written last and records a digest of the others, so a folder from an interrupted or partial copy
+is refused instead of scoring with the wrong weights.
 """
 
 import hashlib
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from radiolake.sources.locations import Location
 from radiolake.sources.tables import next_version, versions
 
 LAYERS_FILE = "model_layers.parquet"
+GRAPH_FILE = "model.onnx"
 SETTINGS_FILE = "model.json"
 MAX_MODEL_BYTES = 512 * 2**20
 
@@ -32,6 +35,7 @@ class Model:
     """A network with everything needed to use it: how to prepare input and where to decide.
 
     ``preparation`` names an image preparation, or is ``features`` for unscaled stored vectors.
+    An ONNX ``graph`` runs ahead of the ``layers``, as a frozen backbone or as the whole network.
     """
 
     layers: Sequence[Layer]
@@ -39,6 +43,11 @@ class Model:
     threshold: float
     input_shape: Sequence[int] = (INPUT_SIDE, INPUT_SIDE, INPUT_CHANNELS)
     notes: dict = field(default_factory=dict)
+    graph: bytes = field(default=b"", repr=False)
+
+    def without_head(self) -> Self:
+        """The part of the model that turns an image into features."""
+        return replace(self, layers=backbone_of(self.layers), notes={})
 
 
 def save_model(model: Model, folder: Location) -> None:
@@ -48,10 +57,13 @@ def save_model(model: Model, folder: Location) -> None:
         "threshold": model.threshold,
         "input_shape": list(model.input_shape),
         "notes": model.notes,
-        "digest": digest(model.layers),
+        "digest": digest(model.layers, model.graph),
     }
     target = next_version(folder)
-    target.add_file(LAYERS_FILE, parquet_bytes(_layer_table(model.layers)))
+    if model.graph:
+        target.add_file(GRAPH_FILE, model.graph)
+    if model.layers:
+        target.add_file(LAYERS_FILE, parquet_bytes(_layer_table(model.layers)))
     target.add_file(SETTINGS_FILE, json.dumps(settings, indent=2).encode())
 
 
@@ -63,19 +75,27 @@ def has_model(folder: Location) -> bool:
 def load_model(folder: Location) -> Model:
     """The model in this folder or its newest finished version, or ``IncompleteModel``."""
     saved = _newest_saved(folder)
-    if saved is None or not (saved / LAYERS_FILE).exists():
-        raise IncompleteModel(f"{folder.path} doesn't hold both {SETTINGS_FILE} and {LAYERS_FILE}")
+    if saved is None:
+        raise IncompleteModel(f"{folder.path} doesn't hold a {SETTINGS_FILE}")
     settings = json.loads((saved / SETTINGS_FILE).read_text())
-    layers = read_layers(saved / LAYERS_FILE)
-    if settings.pop("digest", None) != digest(layers):
-        raise IncompleteModel(f"the layers in {saved.path} are not the ones that were saved")
-    return Model(layers, **settings)
+    layers = read_layers(saved / LAYERS_FILE) if (saved / LAYERS_FILE).exists() else []
+    graph = read_graph(saved / GRAPH_FILE) if (saved / GRAPH_FILE).exists() else b""
+    if settings.pop("digest", None) != digest(layers, graph):
+        raise IncompleteModel(
+            f"the weights in {saved.path} are missing, or are not the ones that were saved"
+        )
+    return Model(layers, graph=graph, **settings)
+
+
+def read_graph(file: Location) -> bytes:
+    """The content of an ONNX file that holds its own weights."""
+    _check_size(file)
+    return file.read_bytes()
 
 
 def read_layers(table: Location) -> list[Layer]:
     """The architecture and weights in a table of layers, in order of application."""
-    if (size := table.size()) > MAX_MODEL_BYTES:
-        raise ValueError(f"{table.path} has {size} bytes, more than a shared model may have")
+    _check_size(table)
     rows = table.spark.read.parquet(table.path).toArrow().sort_by("layer_no")
     layers = []
     for number, row in enumerate(rows.drop_columns(["weights", "bias"]).to_pylist()):
@@ -96,9 +116,9 @@ def backbone_of(layers: Sequence[Layer]) -> list[Layer]:
     return [layer for layer in layers if layer.section == "backbone"]
 
 
-def digest(layers: Sequence[Layer]) -> str:
+def digest(layers: Sequence[Layer], graph: bytes = b"") -> str:
     """A checksum of the architecture and the weights."""
-    checksum = hashlib.sha256()
+    checksum = hashlib.sha256(graph)
     for *description, weights, bias in layers:
         checksum.update(json.dumps(description).encode())
         if weights is not None:
@@ -113,6 +133,11 @@ def parquet_bytes(table: pa.Table) -> bytes:
     return buffer.getvalue().to_pybytes()
 
 
+def _check_size(weights: Location) -> None:
+    if (size := weights.size()) > MAX_MODEL_BYTES:
+        raise ValueError(f"{weights.path} has {size} bytes, more than a shared model may have")
+
+
 def _newest_saved(folder: Location) -> Location | None:
     candidates = (folder, *versions(folder))
     return next((saved for saved in candidates if (saved / SETTINGS_FILE).exists()), None)
