@@ -44,6 +44,7 @@ def map_row_stream(
     arrow_schema, first = to_arrow_schema(schema), len(passed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _retain_freed_memory()
         function = make_function()
         for batch in batches:
             done, results = 0, function(_as_tuples(batch.columns[first:]))
@@ -151,6 +152,15 @@ def batched_by_size(items: Iterable, size_of: Callable[..., int], limit: int) ->
         yield batch
 
 
+def _retain_freed_memory() -> None:
+    """Let one image's temporary arrays be reused for the next, which halves the time of a warp.
+
+    glibc hands freed memory back to the system unless it has seen a larger block, of up to 32 MiB,
+    come and go (see mallopt(3)). This block is never touched, so it costs nothing.
+    """
+    np.empty(30 * 2**20, np.uint8)
+
+
 def _as_tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     for start in range(0, len(columns[0]), _CONVERTED_ROWS):
         yield from zip(*(column.slice(start, _CONVERTED_ROWS).to_pylist() for column in columns))

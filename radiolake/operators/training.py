@@ -11,8 +11,9 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import batched, chain, groupby
-from operator import itemgetter
+from operator import iadd, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -223,11 +224,10 @@ def _average_in_tiers(updates: DataFrame, shards: int, fan_in: int) -> tuple:
 
 def _average(updates: pa.Table) -> tuple:
     """One update that stands for several, their weights weighted by the examples they saw."""
-    rows = sorted(updates.to_pylist(), key=itemgetter("shard"))
-    seen, loss, correct = (
-        sum(row[name] for row in rows) for name in ("examples", "loss", "correct")
+    shards, seen, loss, correct = (
+        updates[name].to_numpy() for name in ("shard", "examples", "loss", "correct")
     )
-    vector = sum(
-        np.frombuffer(row["vector"], np.float32) * (row["examples"] / seen) for row in rows
-    )
-    return rows[0]["shard"], seen, loss, correct, vector.tobytes()
+    order, shares = np.argsort(shards), (seen / seen.sum()).astype(np.float32)
+    vectors = (np.frombuffer(updates["vector"][at].as_buffer(), np.float32) for at in order)
+    vector = reduce(iadd, map(np.multiply, vectors, shares[order]))
+    return shards.min(), int(seen.sum()), math.fsum(loss), int(correct.sum()), vector.tobytes()
