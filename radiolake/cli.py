@@ -4,9 +4,10 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from radiolake.catalog import JOBS
+from radiolake.operators.training import TrainingSettings
 from radiolake.operators.transforms import PREPARATIONS
 from radiolake.plans.inference.models import import_onnx
 from radiolake.protocol import VALIDATION_THRESHOLD
@@ -18,6 +19,7 @@ from radiolake.streaming.feeds import FILES_PER_BATCH
 from radiolake.streaming.jobs import STREAMS, watch_inbox
 
 _EVERY_JOB = JOBS | {name: job for name, (job, _) in STREAMS.items()}
+_GIVEN_BY_OPTIONS = ("spark", "archive_dir", "output_dir")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -37,9 +39,19 @@ def _describe(options: argparse.Namespace) -> None:
     job = _EVERY_JOB[options.job]
     print(_description(job))
     if options.job in JOBS:
-        for name, parameter in inspect.signature(job).parameters.items():
-            if parameter.default is not parameter.empty and name != "output_dir":
-                print(f"  --set {name}={json.dumps(parameter.default)}")
+        for parameter in _settable(job):
+            is_required = parameter.default is parameter.empty
+            value = "(required)" if is_required else json.dumps(parameter.default)
+            print(f"  --set {parameter.name}={value}")
+
+
+def _settable(job: Callable) -> Iterator[inspect.Parameter]:
+    """The parameters of a job that have no option of their own."""
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name == "settings":
+            yield from inspect.signature(TrainingSettings).parameters.values()
+        elif name not in _GIVEN_BY_OPTIONS and parameter.kind != parameter.VAR_KEYWORD:
+            yield parameter
 
 
 def _description(job: Callable) -> str:

@@ -16,6 +16,9 @@ from radiolake.kernels.network import Layer, sigmoid
 from radiolake.kernels.newton import logistic_terms, minimize, term_count
 from radiolake.operators.arrow import as_matrix, sum_over_batches
 
+# Each pass returns a Hessian per model to the application, which limits the vectors' length.
+MAX_TERMS = 2**23
+
 
 class LogisticFit(NamedTuple):
     """One fitted unit. ``parameters`` holds the weights followed by the intercept."""
@@ -52,6 +55,8 @@ def fit_logistic(
         return []
 
     size = width + 1
+    if len(models) * term_count(size) > MAX_TERMS:
+        raise ValueError(f"{width} features are too many for {len(models)} exact fits at once")
     ridge = np.diag([1.0] * width + [0.0])
 
     def terms_at(parameters: np.ndarray) -> np.ndarray:

@@ -1 +1 @@
-"""Turning CSV exports and image files into typed tables."""
+"""Turning CSV exports, image files and training runs into typed tables."""

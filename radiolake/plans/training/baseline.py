@@ -1,4 +1,8 @@
-"""A single sigmoid unit on the stored features: the baseline that a deeper head has to beat."""
+"""A single sigmoid unit on the stored features: the baseline that a deeper head has to beat.
+
+The features are the archive's ``image_features``, unless ``features_dir`` names the table that
+``extract_features`` wrote.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -13,7 +17,7 @@ from radiolake.operators.scoring import SharedLayers, feature_score
 from radiolake.plans.populations import labelled_images
 from radiolake.protocol import DEFAULT_SEED, VALIDATION_THRESHOLD
 from radiolake.sources.archive import Archive
-from radiolake.sources.features import FEATURE_WIDTH, complete_vectors
+from radiolake.sources.features import Vectors, stored_vectors
 from radiolake.sources.locations import output_folder
 from radiolake.sources.models import Model, load_model, save_model
 from radiolake.sources.tables import cached, materialize, write_results
@@ -25,14 +29,20 @@ _log = logging.getLogger(__name__)
 
 
 def fit_logistic_head(
-    spark: SparkSession, archive_dir: str, output_dir: str | None = None, penalty: float = PENALTY
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str | None = None,
+    penalty: float = PENALTY,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Fit the unit on all labelled vectors and score them; scores are null with only one class.
 
     Writes the ``model``, whose notes say whether the fit converged.
     """
-    examples = materialize(_examples(Archive(spark, archive_dir)), "examples")
-    model = _fit(examples, penalty)
+    archive = Archive(spark, archive_dir)
+    vectors = stored_vectors(archive, features_dir)
+    examples = materialize(_examples(archive, vectors), "examples")
+    model = _fit(examples, vectors.width, penalty)
     if model:
         save_model(model, output_folder(spark, output_dir, "fit_logistic_head") / "model")
     score = _score(spark, model) if model else F.lit(None).cast("double")
@@ -40,18 +50,22 @@ def fit_logistic_head(
 
 
 def model_save_and_reload(
-    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Score every complete vector before saving the ``model`` and after loading it again."""
     archive = Archive(spark, archive_dir)
-    with cached(_examples(archive)) as examples:
-        fitted = _fit(examples, PENALTY)
+    vectors = stored_vectors(archive, features_dir)
+    with cached(_examples(archive, vectors)) as examples:
+        fitted = _fit(examples, vectors.width, PENALTY)
     if fitted is None:
         raise ValueError("a classifier needs images both with and without pneumonia")
     folder = output_folder(spark, output_dir, "model_save_and_reload") / "model"
     save_model(fitted, folder)
     loaded = load_model(folder)
-    scored = complete_vectors(archive.read("image_features")).select(
+    scored = vectors.rows.select(
         "image_id",
         _score(spark, fitted).alias("fitted_score"),
         _score(spark, loaded).alias("score"),
@@ -67,15 +81,18 @@ def cross_validate_head(
     penalties: Sequence[float] = CANDIDATE_PENALTIES,
     folds: int = 5,
     seed: int = DEFAULT_SEED,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Each penalty's loss and mean ROC area on held-out patients; the lowest loss is ``chosen``.
 
     Writes ``held_out_scores``, with each image's fold and its score under every penalty.
     """
-    examples = _examples(Archive(spark, archive_dir), "patient_id")
+    archive = Archive(spark, archive_dir)
+    vectors = stored_vectors(archive, features_dir)
+    examples = _examples(archive, vectors, "patient_id")
     output = output_folder(spark, output_dir, "cross_validate_head")
     with cached(assign_folds(examples, folds, seed=seed)) as dealt:
-        fits = _reported(logistic.fit_logistic(dealt, FEATURE_WIDTH, penalties, folds))
+        fits = _reported(logistic.fit_logistic(dealt, vectors.width, penalties, folds))
         scores = logistic.held_out_scores(dealt, fits, penalties)
         scores = write_results(scores, output / "held_out_scores")
     return _compare_penalties(scores)
@@ -95,19 +112,18 @@ def _compare_penalties(scores: DataFrame) -> DataFrame:
     return compared.withColumn("chosen", F.col("penalty") == best.scalar())
 
 
-def _examples(archive: Archive, *columns: str) -> DataFrame:
-    vectors = complete_vectors(archive.read("image_features"))
-    return vectors.join(labelled_images(archive, *columns), "image_id")
+def _examples(archive: Archive, vectors: Vectors, *columns: str) -> DataFrame:
+    return vectors.rows.join(labelled_images(archive, *columns), "image_id")
 
 
-def _fit(examples: DataFrame, penalty: float) -> Model | None:
-    fits = _reported(logistic.fit_logistic(examples, FEATURE_WIDTH, [penalty]))
+def _fit(examples: DataFrame, width: int, penalty: float) -> Model | None:
+    fits = _reported(logistic.fit_logistic(examples, width, [penalty]))
     if not fits:
         _log.warning("nothing was fitted, because the images don't show both classes")
         return None
     (fit,) = fits
     notes = {"penalty": penalty, "objective": fit.objective, "converged": fit.converged}
-    return Model([fit.as_layer()], "features", VALIDATION_THRESHOLD, (FEATURE_WIDTH,), notes)
+    return Model([fit.as_layer()], "features", VALIDATION_THRESHOLD, (width,), notes)
 
 
 def _reported(fits: list[logistic.LogisticFit]) -> list[logistic.LogisticFit]:

@@ -21,30 +21,35 @@ from radiolake.plans.populations import labelled_images
 from radiolake.plans.training.batches import decoded_sets
 from radiolake.protocol import INPUT_SIDE, VALIDATION_THRESHOLD
 from radiolake.sources.archive import Archive
-from radiolake.sources.features import FEATURE_WIDTH, complete_vectors
+from radiolake.sources.features import stored_vectors
 from radiolake.sources.locations import Location, output_folder
 from radiolake.sources.models import Model, save_model
 from radiolake.sources.tables import cached, materialize, spread, write_results
 
 
 def fit_dense_head(
-    spark: SparkSession, archive_dir: str, output_dir: str | None = None, **settings
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Train the head on the stored features of the balanced sets, and score every labelled vector.
 
+    The features are the archive's, or those that ``extract_features`` wrote to ``features_dir``.
     Images whose vector is missing or incomplete are listed in ``unusable_images``.
     """
     archive, settings = Archive(spark, archive_dir), TrainingSettings(**settings)
     output = output_folder(spark, output_dir, "fit_dense_head")
     splits = sampling.balanced_splits(labelled_images(archive), seed=settings.seed)
-    vectors = complete_vectors(archive.read("image_features"))
+    vectors, width = stored_vectors(archive, features_dir)
     images = materialize(splits.join(vectors, "image_id", "left"), "examples", ["split"])
     write_results(images.where(F.isnull("features")).drop("features"), output / "unusable_images")
 
     usable = images.where(F.isnotnull("features"))
     training, validation = (usable.where(F.col("split") == name) for name in (TRAIN, VALIDATION))
-    base = Model([], "features", VALIDATION_THRESHOLD, (FEATURE_WIDTH,))
-    examples = Examples(training, lambda epoch: training, validation, (FEATURE_WIDTH,))
+    base = Model([], "features", VALIDATION_THRESHOLD, (width,))
+    examples = Examples(training, lambda epoch: training, validation, (width,))
     model, best = fit_classifier(base, 0, examples, output, settings)
     save_model(model, output / "model")
     score = feature_score(SharedLayers(spark, model.layers)).alias("score")

@@ -1,13 +1,36 @@
-"""Feature vectors delivered by a pretrained network."""
+"""Stored feature vectors of a pretrained network."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiolake.functions.metrics import is_finite
+from radiolake.sources.archive import Archive
+from radiolake.sources.locations import Location
+from radiolake.sources.tables import read_results
 
 FEATURE_WIDTH = 32
 
 
+class Vectors(NamedTuple):
+    """Rows of ``(image_id, features)``, and the length that all their vectors have."""
+
+    rows: DataFrame
+    width: int
+
+
+def stored_vectors(archive: Archive, features_dir: str | None = None) -> Vectors:
+    """The complete vectors in a table that ``extract_features`` wrote, or else the archive's."""
+    if not features_dir:
+        return Vectors(complete_vectors(archive.read("image_features")), FEATURE_WIDTH)
+    extracted = read_results(Location(archive.spark, str(features_dir)))
+    if (example := extracted.first()) is None:
+        raise ValueError(f"{features_dir} holds no vectors")
+    width = len(example.features)
+    return Vectors(complete_vectors(extracted, width), width)
+
+
 def complete_vectors(vectors: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
     """Each image once whose ``features`` are exactly ``width`` finite numbers."""
     is_complete = (F.size("features") == width) & F.forall("features", is_finite)

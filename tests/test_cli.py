@@ -128,9 +128,17 @@ def test_an_unknown_parameter_is_refused():
         cli.main(["run", "image_stats", "--archive", "anywhere", "--set", "colour=red"])
 
 
-def test_describe_lists_the_parameters_of_a_job(capsys):
-    cli.main(["describe", "early_stop"])
-    assert "patience=7" in capsys.readouterr().out
+@pytest.mark.parametrize(
+    ("job", "parameter"),
+    [
+        ("early_stop", "patience=7"),
+        ("fit_dense_head", "hidden_units=[1024, 512, 256]"),
+        ("import_run", "run_id=(required)"),
+    ],
+)
+def test_describe_lists_the_parameters_of_a_job(capsys, job, parameter):
+    cli.main(["describe", job])
+    assert parameter in capsys.readouterr().out
 
 
 def test_show_reads_either_kind_of_table(spark, output, capsys):

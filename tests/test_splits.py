@@ -177,14 +177,17 @@ def test_epoch_batches_are_independent_permutations(spark, archive):
     ],
     ids=["sample", "balanced", "grouped", "batches"],
 )
-def test_choices_do_not_depend_on_order_or_partitioning(spark, configure, choose):
+def test_choices_do_not_depend_on_order_or_partitioning(spark, configure, monkeypatch, choose):
     rows = population(spark, 2_000, 150)
     expected = rows_of(choose(rows))
     configure("spark.sql.shuffle.partitions", 37)
+    monkeypatch.setattr(sampling, "MIN_LARGE_ROWS", 0)
     assert_same_rows(choose(rows.repartition(5).sortWithinPartitions(F.rand())), expected)
 
 
-def test_retried_tasks_make_the_same_choices(spark):
+def test_retried_tasks_make_the_same_choices(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "MIN_LARGE_ROWS", 0)
+
     def fail_first_attempts(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 2 == 0:
