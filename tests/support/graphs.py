@@ -10,14 +10,19 @@ IR_VERSION, OPERATOR_SET = 8, 13
 # A step is an operator's name, its constant inputs and its attributes, which are integer lists.
 Step = tuple[str, Sequence[np.ndarray], dict[str, Sequence[int]]]
 
+TO_CHANNELS_FIRST = ("Transpose", [], {"perm": (0, 3, 1, 2)})
+TO_CHANNELS_LAST = ("Transpose", [], {"perm": (0, 2, 3, 1)})
+
 
 def exported(layers: Sequence[dict], channels_first: bool = False, batch: int | str = "n") -> bytes:
     """The rows of a ``model_layers`` table as another framework would export them."""
-    steps = [] if channels_first else [("Transpose", [], {"perm": (0, 3, 1, 2)})]
+    steps = [] if channels_first else [TO_CHANNELS_FIRST]
     for layer in layers:
         steps += _steps_of(layer)
         if layer["activation"] != "none":
             steps.append((layer["activation"].title(), [], {}))
+    if layers[-1]["section"] == "backbone" and not channels_first:
+        steps.append(TO_CHANNELS_LAST)
     return _model(steps, (batch, 3, 224, 224) if channels_first else (batch, 224, 224, 3))
 
 
@@ -30,7 +35,7 @@ def _steps_of(layer: dict) -> list[Step]:
             kernels = weights.reshape(size, size, -1, len(bias)).transpose(3, 2, 0, 1)
             return [("Conv", [kernels, bias], {"pads": [size // 2] * 4})]
         case "flatten":
-            return [("Transpose", [], {"perm": (0, 2, 3, 1)}), ("Flatten", [], {})]
+            return [TO_CHANNELS_LAST, ("Flatten", [], {})]
         case "dense":
             return [("Gemm", [weights.reshape(-1, len(bias)), bias], {})]
     return []

@@ -16,7 +16,8 @@ NEED_EXAMPLES = {
 ZERO_TOTALS = {
     "split_profile": [(name, "total", "images", 0, None, None) for name in ("train", "validation")]
 }
-OTHERS = sorted(JOBS.keys() - {*DEFINED, *NEED_EXAMPLES, "import_files", "import_rasters"})
+FILL_THE_ARCHIVE = {"import_files", "import_rasters", "import_run"}
+OTHERS = sorted(JOBS.keys() - {*DEFINED, *NEED_EXAMPLES, *FILL_THE_ARCHIVE})
 
 
 @pytest.fixture(scope="module")

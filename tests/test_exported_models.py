@@ -1,14 +1,17 @@
 """Networks exported to ONNX score, screen and serve as a backbone like the archive's own."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
 from radiolake import cli
+from radiolake.plans.inference.models import scoring_model
 from radiolake.plans.inference.scoring import score_images
 from radiolake.plans.inference.screening import screen_dicom
 from radiolake.plans.training.networks import finetune_last_convolution, train_pneumonia_classifier
-from radiolake.sources.models import SETTINGS_FILE, IncompleteModel, load_model
+from radiolake.sources.models import SETTINGS_FILE, IncompleteModel, load_model, save_model
 from tests.support import slow
 from tests.support.compare import assert_same_rows, keyed, rows_of
 from tests.support.graphs import exported
@@ -64,6 +67,20 @@ def test_a_head_trained_on_a_graph_is_saved_with_it(spark, awkward_archive, back
     assert [by_image[row["image_id"]]["score"] for row in rows] == pytest.approx(scores)
 
 
+def test_a_convolution_behind_a_graph_learns_as_it_would_behind_layers(
+    spark, awkward_archive, output
+):
+    whole = scoring_model(spark, awkward_archive).without_head()
+    cut = max(number for number, layer in enumerate(whole.layers) if layer.kind == "conv")
+    graph = exported(slow.network(awkward_archive)[:cut])
+    save_model(replace(whole, layers=whole.layers[cut:], graph=graph), output)
+    mixed, plain = (
+        finetune_last_convolution(spark, awkward_archive, None, model, hidden_units=(8,), epochs=1)
+        for model in (output.path, None)
+    )
+    assert_same_rows(mixed, rows_of(plain), TOLERANCE)
+
+
 def test_a_backbone_alone_gives_no_scores(spark, awkward_archive, backbone):
     with pytest.raises(PythonException, match="single sigmoid unit"):
         score_images(spark, awkward_archive, model_dir=backbone)
