@@ -54,11 +54,11 @@ def slice_large_groups(rows: DataFrame, by: Sequence[str], order: str) -> Column
     large = find_large_groups(rows, by)
     if large is None:
         return None
-    wanted = _slice_count(rows) * SAMPLED_ROWS_PER_SLICE
+    wanted = slice_count(rows) * SAMPLED_ROWS_PER_SLICE
     sample = rows.where(large.contain).select(order).sample(min(1.0, wanted / large.rows), seed=0)
     values = sorted(value for (value,) in sample.collect())
     cuts = sorted(set(values[SAMPLED_ROWS_PER_SLICE::SAMPLED_ROWS_PER_SLICE]))
-    return F.when(large.contain, _cuts_at_or_below(F.col(order), cuts))
+    return F.when(large.contain, cuts_at_or_below(F.col(order), cuts))
 
 
 def accumulate(
@@ -109,7 +109,7 @@ def shuffle_order(
 
     Pass ``small_groups`` if every group is known to be small; the order is the same either way.
     """
-    slice_bits = _slice_count(rows).bit_length() - 1
+    slice_bits = slice_count(rows).bit_length() - 1
     drawn = rows.withColumn("_draw", seeded_hash(seed, purpose, *by, *keys))
     slices = None if small_groups else F.shiftright("_draw", 64 - slice_bits)
     ranked = accumulate(drawn, by, ["_draw", *keys], slices, place=running_count())
@@ -143,7 +143,7 @@ def first_rows(rows: DataFrame, n: int = 5, order: Sequence[str] = ("image_id",)
     return rows.orderBy(*order).limit(n)
 
 
-def _slice_count(rows: DataFrame) -> int:
+def slice_count(rows: DataFrame) -> int:
     """Several slices per task, so that hashing them to tasks evens out."""
     return min(4 * task_count(rows.sparkSession), MAX_SLICES)
 
@@ -169,7 +169,7 @@ def _stand_ins(
     return per_slice.withColumn("_both", both).select(*by, "_slice", F.inline("_both"))
 
 
-def _cuts_at_or_below(value: Column, cuts: list) -> Column:
+def cuts_at_or_below(value: Column, cuts: list) -> Column:
     """How many of the sorted ``cuts`` don't exceed ``value``, by binary search."""
     if not cuts:
         return F.lit(0)
