@@ -28,8 +28,7 @@ class Design:
     min_steps: int = 300
     batch_size: int = 32
     rate: float = 0.02
-    embedding_rate: float = 0.05
-    word_dropout: float = 0.1
+    embedding_rate: float = 0.005
 
 
 @dataclass(frozen=True)
@@ -74,7 +73,6 @@ def fit(texts: Sequence[bytes], labels: np.ndarray, design: Design, seed: int) -
     for step in range(steps):
         batch = order[step * design.batch_size : (step + 1) * design.batch_size]
         rows = np.concatenate([encoded[text] for text in batch], axis=1)
-        rows[:, random.random(rows.shape[1]) < design.word_dropout] = _PADDING
         bounds = np.cumsum([0, *(encoded[text].shape[1] for text in batch)])
         gradients, used_rows, row_gradients = _backward(network, rows, bounds, labels[batch])
         remaining = 1 - step / steps

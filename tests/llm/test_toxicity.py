@@ -50,7 +50,7 @@ def test_word_order_is_learned_and_found_anywhere_in_a_long_text():
 
     phrases = ["you dolt", "dolt you", "", ""] * 150
     labels = np.array([phrase == "you dolt" for phrase in phrases], int)
-    design = convnet.Design(buckets=2**16, min_steps=400, word_dropout=0)
+    design = convnet.Design(buckets=2**16, min_steps=400)
     network = convnet.fit([text(phrase, 6) for phrase in phrases], labels, design, seed=0)
     unseen = [text("you dolt", 9), text("dolt you", 9), text("you dolt", 2**14 - 1), text("", 50_000)]
     assert (convnet.predict(network, unseen) >= 0.5).tolist() == [True, False, True, False]
