@@ -9,13 +9,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from radiolake.session import concurrent_jobs
 from radiolake.sources.locations import Location, new_folder
 
 COMPLETE_MARK = "_SUCCESS"
-_RESIZE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _VERSION = re.compile(r"version=(\d+)")
 
 # A row of pixels can take megabytes. Small row groups keep a reader's column batch in memory,
@@ -74,12 +74,21 @@ def write_together(folder: Location, **tables: DataFrame) -> dict[str, DataFrame
     return {name: write.result() for name, write in writes.items()}
 
 
+def newest_version(table: Location) -> Location | None:
+    """The folder of a table's newest complete version, if it has one."""
+    return next((folder for folder in versions(table) if (folder / COMPLETE_MARK).exists()), None)
+
+
 def read_results(table: Location) -> DataFrame:
     """The newest complete version of a table."""
-    for folder in versions(table):
-        if (folder / COMPLETE_MARK).exists():
-            return table.spark.read.parquet(folder.path)
-    raise FileNotFoundError(f"{table.path} has no complete version")
+    if (folder := newest_version(table)) is None:
+        raise FileNotFoundError(f"{table.path} has no complete version")
+    return table.spark.read.parquet(folder.path)
+
+
+def checksum(rows: DataFrame, *columns: str) -> str:
+    """A summary of the columns' values that doesn't depend on the order of the distinct rows."""
+    return "{}:{}".format(*rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*columns))).first())
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -102,18 +111,12 @@ def spread(stored: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors, in partitions sized to the data, for a ``with`` block.
+    """Keep ``rows`` on the executors for a ``with`` block.
 
     They are computed up front, so that concurrent jobs in the block don't each compute them and
     joins know their size. A lost partition is recomputed from its source.
     """
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_RESIZE_CACHED)
-    settings.set(_RESIZE_CACHED, True)
-    try:
-        rows.persist()
-    finally:
-        settings.set(_RESIZE_CACHED, earlier)
+    rows.persist()
     try:
         rows.select().write.format("noop").mode("append").save()
         yield rows
