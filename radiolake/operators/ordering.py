@@ -6,6 +6,9 @@ the rest of the group there: one for all earlier slices and one for all later on
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import batched
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -138,6 +141,43 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return first_per_key(rows, keys, [F.desc(name) for name in version])
 
 
+def with_previous(rows: DataFrame, by: Sequence[str], order: str, value: str) -> DataFrame:
+    """Add ``previous``, the ``value`` of the group's row before; ``order`` is a unique key."""
+    slices = slice_large_groups(rows, by, order)
+    if slices is None:
+        whole = Window.partitionBy(*by).orderBy(order)
+        return rows.withColumn("previous", F.lag(value).over(whole))
+    sliced = rows.withColumn("_slice", slices)
+    stand_ins = (
+        sliced.where(F.isnotnull("_slice"))
+        .groupBy(*by, "_slice")
+        .agg(F.max_by(value, order).alias(value))
+        .withColumn(value, F.lag(value).over(Window.partitionBy(*by).orderBy("_slice")))
+    )
+    piece = Window.partitionBy(*by, "_slice").orderBy(F.asc_nulls_first(order))
+    both = sliced.unionByName(stand_ins, allowMissingColumns=True)
+    paired = both.withColumn("previous", F.lag(value).over(piece))
+    return paired.where(F.isnotnull(order)).drop("_slice")
+
+
+def near_values_of(rows: DataFrame, column: str, ranges: int = 128) -> Column:
+    """A filter that passes every value that ``rows`` have in a column, and can be pushed down.
+
+    It names the values themselves if they are few, or else so many ranges that enclose them.
+    """
+    values = rows.select(column).dropna().distinct()
+    drawn = values.orderBy(F.xxhash64(column)).limit(ranges).toArrow()[column].to_pylist()
+    bounds = [(value, value) for value in drawn]
+    if len(drawn) == ranges:
+        slices = values.groupBy(cuts_at_or_below(F.col(column), sorted(drawn)))
+        _, lows, highs = slices.agg(F.min(column), F.max(column)).toArrow().columns
+        bounds = zip(lows.to_pylist(), highs.to_pylist())
+    tests = [F.col(column).between(low, high) for low, high in bounds] or [F.lit(False)]
+    while len(tests) > 1:
+        tests = [reduce(or_, pair) for pair in batched(tests, 2)]
+    return tests[0]
+
+
 def first_rows(rows: DataFrame, n: int = 5, order: Sequence[str] = ("image_id",)) -> DataFrame:
     """The first ``n`` rows in a stated order, for previews."""
     return rows.orderBy(*order).limit(n)

@@ -34,23 +34,23 @@ def merge_study_deliveries(
 ) -> DataFrame:
     """Upsert the exports' new and corrected entries into the stored table ``studies``.
 
-    A new table starts from the archive's full list, whose entries lose to any line. Each entry
+    Every run also offers the archive's full list, whose entries lose to any line. Each entry
     remembers the line it came from, so exports may be applied in any order and any number of
     times. Bad lines go to ``quarantine``.
     """
     archive = Archive(spark, archive_dir)
     output = output_folder(spark, output_dir, "merge_study_deliveries")
-    table = UpsertTable(output / "studies", ["image_id"], LINE_ORDER, sticky=["was_listed"])
-    quarantine = UpsertTable(output / "quarantine", ["path", "line_no"], ["line"])
+    table = UpsertTable(
+        output / "studies", ["image_id"], LINE_ORDER, sticky=["was_listed"], sorted_by="image_id"
+    )
+    quarantine = UpsertTable(output / "quarantine", ["path", "line_no"], ["line"], sorted_by="path")
     with cached(exports.parse_exports(archive.read("metadata_files"))) as lines:
         quarantine.upsert(exports.bad_lines(lines))
         entries = exports.good_lines(lines).select(
             "image_id", *CLINICAL_COLUMNS, *LINE_ORDER, F.lit(False).alias("was_listed")
         )
-        if table.last_commit < 0:
-            listed = archive.read("studies").select("image_id", *CLINICAL_COLUMNS)
-            entries = union_rows(entries, listed.withColumn("was_listed", F.lit(True)))
-        table.upsert(entries)
+        listed = archive.read("studies").select("image_id", *CLINICAL_COLUMNS)
+        table.upsert(union_rows(entries, listed.withColumn("was_listed", F.lit(True))))
 
     from_line = F.when(F.col("was_listed"), "updated").otherwise("inserted")
     origin = F.when(F.isnull("path"), "kept").otherwise(from_line)

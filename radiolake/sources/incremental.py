@@ -2,8 +2,10 @@
 
 An instalment is written as its own numbered Parquet folder, a *commit*, which counts only once it
 is complete. The table's rows are its commits combined by a ``fold``, such as the latest row or the
-sum per key. Every few commits one holds the whole table, so readers never combine many. A table
-has one writer at a time.
+sum per key. Every few commits one also takes in the latest before it, so readers never combine
+many. It stops at a much larger one, so a row is rewritten only as often as the table doubles.
+Commits are sorted by the column that is looked up, and a lookup reads just the Parquet pages
+around the values that it asks for. A table has one writer at a time.
 """
 
 import json
@@ -17,19 +19,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from radiolake.operators.ordering import first_per_key
+from radiolake.operators.ordering import first_per_key, near_values_of
 from radiolake.session import concurrent_jobs
 from radiolake.sources.locations import Location
 from radiolake.sources.tables import COMPLETE_MARK, cached, read_results, write_parquet
 
 COMMITS_PER_SNAPSHOT = 32
+# A smaller table is read whole, which is faster than working out what to skip.
+MIN_PRUNED_BYTES = 2**22
 _DEFINITION_FILE = "_table.json"
-_COMMIT_NAME = re.compile(r"commit=(\d+)-(changes|snapshot)-\w+")
+_COMMIT_NAME = re.compile(r"commit=(\d+)-(changes|snapshot|since(\d+))-\w+")
 
 
 class _Commit(NamedTuple):
+    """A folder that holds the fold of the instalments from ``first`` to ``number``."""
+
     number: int
-    is_snapshot: bool
+    first: int
     folder: Location
 
 
@@ -37,6 +43,8 @@ class IncrementalTable(ABC):
     """A table whose rows are the ``fold`` of everything committed.
 
     ``rule`` holds the subclass's own arguments. They are stored, so that readers fold alike.
+    ``sorted_by`` names the column by which rows are looked up. ``settings`` are whatever else the
+    rows depend on; a table that was begun with other ones is refused.
     """
 
     def __init__(
@@ -45,14 +53,20 @@ class IncrementalTable(ABC):
         rule: dict,
         partition_by: Sequence[str] = (),
         commits_per_snapshot: int = COMMITS_PER_SNAPSHOT,
+        sorted_by: str | None = None,
+        settings: dict | None = None,
     ):
         self._location, self._rule, self._partition_by = location, rule, partition_by
         self._commits_per_snapshot = commits_per_snapshot
+        self._sorted_by, self._settings = sorted_by, settings
         self._commits = [
             commit for commit in self._attempts() if (commit.folder / COMPLETE_MARK).exists()
         ]
         stored = _stored_definition(location)
         self._schema = StructType.fromJson(stored["schema"]) if stored else None
+        if stored and settings and stored.get("settings") != settings:
+            earlier = stored.get("settings")
+            raise ValueError(f"{location.path} was made with {earlier}, not with {settings}")
 
     @abstractmethod
     def fold(self, rows: DataFrame) -> DataFrame:
@@ -67,7 +81,9 @@ class IncrementalTable(ABC):
         """Fold ``rows`` into the table. Repeating the last ``number`` changes nothing."""
         if self._schema is None:
             kind, schema = type(self).__name__, rows.schema.jsonValue()
-            definition = json.dumps({"kind": kind, "rule": self._rule, "schema": schema})
+            definition = json.dumps(
+                {"kind": kind, "rule": self._rule, "schema": schema, "settings": self._settings}
+            )
             self._location.add_file(_DEFINITION_FILE, definition.encode())
             self._schema = rows.schema
         number = self.last_commit + 1 if number is None else number
@@ -79,13 +95,18 @@ class IncrementalTable(ABC):
             )
 
         live = self._live(number)
-        is_snapshot = not live or len(live) >= self._commits_per_snapshot
-        if is_snapshot and live:
-            rows = self._scan(live).unionByName(rows)
-        kind = "snapshot" if is_snapshot else "changes"
-        folder = self._location / f"commit={number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        write_parquet(self.fold(rows), folder, self._partition_by)
-        self._commits.append(_Commit(number, is_snapshot, folder))
+        absorbed = self._to_absorb(live)
+        if absorbed:
+            rows = self._scan(absorbed).unionByName(rows)
+        kind = f"since{absorbed[0].first}" if absorbed else "changes"
+        kind = "snapshot" if absorbed == live else kind
+        name = f"commit={number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        rows = self.fold(rows)
+        if self._sorted_by:
+            order = [*self._partition_by, self._sorted_by]
+            rows = rows.sortWithinPartitions(*order) if kind == "changes" else rows.orderBy(*order)
+        write_parquet(rows, self._location / name, self._partition_by)
+        self._commits.append(self._named(name))
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -100,8 +121,10 @@ class IncrementalTable(ABC):
         """
         if not (live := self._live(number - 1)):
             return rows.limit(0)
-        wanted = rows.select(*keys).distinct()
-        return self.fold(self._scan(live).join(wanted, list(keys), "left_semi"))
+        wanted, stored = rows.select(*keys).distinct(), self._scan(live)
+        if self._sorted_by in keys and sum(at.folder.size() for at in live) >= MIN_PRUNED_BYTES:
+            stored = stored.where(near_values_of(rows, self._sorted_by))
+        return self.fold(stored.join(wanted, list(keys), "left_semi"))
 
     def superseded(self) -> list[str]:
         """Folders that neither readers nor a repeated last commit need, and that may be expired."""
@@ -111,15 +134,31 @@ class IncrementalTable(ABC):
 
     def _attempts(self) -> list[_Commit]:
         """Every commit that was begun, complete or not, in order."""
-        names = filter(None, map(_COMMIT_NAME.fullmatch, self._location.names()))
-        return [
-            _Commit(int(name[1]), name[2] == "snapshot", self._location / name[0]) for name in names
-        ]
+        return list(filter(None, map(self._named, self._location.names())))
+
+    def _named(self, name: str) -> _Commit | None:
+        if not (parts := _COMMIT_NAME.fullmatch(name)):
+            return None
+        first = {"snapshot": 0, "changes": parts[1]}.get(parts[2], parts[3])
+        return _Commit(int(parts[1]), int(first), self._location / name)
 
     def _live(self, as_of: int) -> list[_Commit]:
-        commits = [commit for commit in self._commits if commit.number <= as_of]
-        snapshots = [place for place, commit in enumerate(commits) if commit.is_snapshot]
-        return commits[max(snapshots, default=0) :]
+        """The commits that together hold every instalment up to ``as_of`` once, oldest first."""
+        live = []
+        for commit in reversed(self._commits):
+            if commit.number <= as_of:
+                live.insert(0, commit)
+                as_of = commit.first - 1
+        return live
+
+    def _to_absorb(self, live: list[_Commit]) -> list[_Commit]:
+        """If there are too many commits: the newer half, and older ones while sizes are alike."""
+        if len(live) < self._commits_per_snapshot:
+            return []
+        sizes, start = [commit.folder.size() for commit in live], len(live) // 2
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return live[start:]
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if self._schema is None:

@@ -16,7 +16,8 @@ def confusion_stream(
     predictions: DataFrame, run: StreamRun, threshold: float = VALIDATION_THRESHOLD
 ) -> DataFrame:
     """Each run's confusion matrix and mean score per UTC day, kept in ``daily_counts``."""
-    daily = TotalsTable(run.output / "daily_counts", [*RUN, "day"])
+    settings = {"threshold": threshold}
+    daily = TotalsTable(run.output / "daily_counts", [*RUN, "day"], settings=settings)
     totals = [
         *confusion_cells(threshold), F.count("*").alias("n"), F.sum("score").alias("score_sum")
     ]
@@ -36,8 +37,10 @@ def early_stop_stream(logs: DataFrame, run: StreamRun, patience: int = PATIENCE)
     A late or relogged epoch can move or withdraw a stop, so the current ``entries`` are stored and
     the runs that a batch touches are worked out again from them.
     """
-    entries = UpsertTable(run.output / "entries", [*RUN, "epoch"], ["logged_at"])
-    states = UpsertTable(run.output / "run_states", RUN, ["batch"])
+    entries = UpsertTable(
+        run.output / "entries", [*RUN, "epoch"], ["logged_at"], sorted_by="run_id"
+    )
+    states = UpsertTable(run.output / "run_states", RUN, ["batch"], settings={"patience": patience})
 
     def apply_batch(logged: DataFrame, number: int) -> None:
         known = entries.stored_before(number, logged, RUN).unionByName(logged)

@@ -38,8 +38,9 @@ class Inbox:
 
 
 @pytest.fixture
-def rough_ride(spark, awkward_archive, tmp_path, output):
+def rough_ride(spark, awkward_archive, tmp_path, output, monkeypatch):
     """Run a job over a shuffled table, stopping it once while it writes the named stored table."""
+    monkeypatch.setattr(incremental, "MIN_PRUNED_BYTES", 0)
 
     def ride(table, job, stop_in):
         rows, inbox = read_rows(awkward_archive, table), Inbox(spark, tmp_path, table)
