@@ -91,6 +91,7 @@ def _stream(options: argparse.Namespace) -> None:
         model_dir=options.model,
         interval=options.every,
         files_per_batch=options.files_per_batch,
+        reader=options.reader,
     )
     result.show(truncate=40)
 
@@ -147,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--restart", help="folder for the stream's position (OUTPUT/restart)")
     stream.add_argument("--archive", help="archive with the sample list or the network")
     stream.add_argument("--model", help="folder of a trained or imported model")
+    stream.add_argument("--reader", metavar="MODULE:FUNCTION", help="a fuller DICOM reader")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 

@@ -1,8 +1,9 @@
 """Arrow stages that run a NumPy helper over the rows, groups or batches of a table."""
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,21 @@ _CONVERTED_ROWS = 256
 RowStream = Callable[[Iterator[tuple]], Iterable[tuple | None]]
 
 
+class EncodedImages(NamedTuple):
+    """Files that stand in for a table of images, and are decoded by the stage that uses them.
+
+    ``decode`` turns a stream of ``content`` values into pairs of the pixels, or None, and the
+    values of the ``header`` columns. So full-size pixels never leave the Python worker.
+    """
+
+    files: DataFrame
+    decode: Callable[[Iterator[bytes | None]], Iterable[tuple[np.ndarray | None, tuple]]]
+    header: str
+
+
+Images = DataFrame | EncodedImages
+
+
 def map_row_stream(
     rows: DataFrame,
     inputs: Sequence[str | Column],
@@ -60,36 +76,47 @@ def map_row_stream(
     return rows.select(*[field.name for field in passed], *arguments).mapInArrow(run, schema)
 
 
-def map_rows(
-    rows: DataFrame,
-    inputs: Sequence[str | Column],
-    function: Callable[..., tuple | None],
+def map_image_stream(
+    images: Images,
+    make_function: Callable[[], RowStream],
     returns: str,
+    arguments: Sequence[Column] = (),
 ) -> DataFrame:
-    """``map_row_stream`` for a function of one row's input values."""
-    return map_row_stream(rows, inputs, lambda: partial(starmap, function), returns)
+    """``map_row_stream`` over pairs of an image's pixels, or None, and its ``arguments``."""
+    if not isinstance(images, EncodedImages):
+
+        def on_stored(function: RowStream, rows: Iterator[tuple]) -> Iterable[tuple | None]:
+            return function(_image_and_arguments(*row) for row in rows)
+
+        inputs = [*PIXEL_COLUMNS, *arguments]
+        return map_row_stream(images, inputs, lambda: partial(on_stored, make_function()), returns)
+
+    files, decode, header = images
+    nothing = (None,) * len(StructType.fromDDL(returns))
+
+    def on_files(function: RowStream, rows: Iterator[tuple]) -> Iterator[tuple]:
+        values, headers = deque(), deque()
+        contents = _setting_aside(((row[0], row[1:]) for row in rows), values)
+        decoded = _setting_aside(decode(contents), headers)
+        for result in function((pixels, values.popleft()) for pixels in decoded):
+            yield *(result or nothing), *headers.popleft()
+
+    inputs, returns = ["content", *arguments], f"{returns}, {header}"
+    return map_row_stream(files, inputs, lambda: partial(on_files, make_function()), returns)
 
 
 def map_images(
-    images: DataFrame,
+    images: Images,
     function: Callable[..., tuple],
     returns: str,
     arguments: Sequence[Column] = (),
 ) -> DataFrame:
     """Replace the pixel columns by ``function(pixels, *arguments)``; nulls without pixels."""
 
-    def on_row(*row) -> tuple | None:
-        pixels, values = image_and_arguments(*row)
-        return None if pixels is None else function(pixels, *values)
-
-    return map_rows(images, [*PIXEL_COLUMNS, *arguments], on_row, returns)
-
+    def on_stream(rows: Iterator[tuple]) -> Iterator[tuple | None]:
+        return (None if pixels is None else function(pixels, *values) for pixels, values in rows)
 
-def image_and_arguments(
-    height: int, width: int, channels: int, dtype: str, data: bytes | None, *values
-) -> tuple[np.ndarray | None, tuple]:
-    """Split a row that starts with the pixel columns into its array, if any, and the rest."""
-    return None if data is None else unpack(height, width, channels, dtype, data), values
+    return map_image_stream(images, lambda: on_stream, returns, arguments)
 
 
 def map_groups(
@@ -152,6 +179,19 @@ def batched_by_size(items: Iterable, size_of: Callable[..., int], limit: int) ->
         yield batch
 
 
+def _image_and_arguments(
+    height: int, width: int, channels: int, dtype: str, data: bytes | None, *values
+) -> tuple[np.ndarray | None, tuple]:
+    return None if data is None else unpack(height, width, channels, dtype, data), values
+
+
+def _setting_aside(pairs: Iterable[tuple], queue: deque) -> Iterator:
+    """The first of each pair, while the second waits in ``queue`` for a step that reads ahead."""
+    for first, second in pairs:
+        queue.append(second)
+        yield first
+
+
 def _retain_freed_memory() -> None:
     """Let one image's temporary arrays be reused for the next, which halves the time of a warp.
 

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from radiolake.kernels.levels import Mask, bin_levels, count_levels, mode, otsu
-from radiolake.operators.arrow import map_images
+from radiolake.operators.arrow import Images, map_images
 from radiolake.protocol import TARGET_LABEL, TISSUE_MASK
 
 
-def mask_pixels(images: DataFrame, lo: int = TISSUE_MASK[0], hi: int = TISSUE_MASK[1]) -> DataFrame:
+def mask_pixels(images: Images, lo: int = TISSUE_MASK[0], hi: int = TISSUE_MASK[1]) -> DataFrame:
     """The levels strictly between the bounds, in order, and how many fell on either side."""
 
     def split(pixels: np.ndarray) -> tuple:
@@ -27,7 +27,7 @@ def mask_pixels(images: DataFrame, lo: int = TISSUE_MASK[0], hi: int = TISSUE_MA
     return map_images(images, split, "kept array<int>, too_dark bigint, too_bright bigint")
 
 
-def image_stats(images: DataFrame) -> DataFrame:
+def image_stats(images: Images) -> DataFrame:
     """Each image's size, mean, population deviation and range of unmasked levels."""
 
     def describe(pixels: np.ndarray) -> tuple:
@@ -38,7 +38,7 @@ def image_stats(images: DataFrame) -> DataFrame:
     return map_images(images, describe, returns)
 
 
-def image_mode(images: DataFrame, mask: Mask = TISSUE_MASK) -> DataFrame:
+def image_mode(images: Images, mask: Mask = TISSUE_MASK) -> DataFrame:
     """Each image's most frequent level inside the mask, the smallest on ties; null if none."""
 
     def describe(pixels: np.ndarray) -> tuple:
@@ -48,13 +48,13 @@ def image_mode(images: DataFrame, mask: Mask = TISSUE_MASK) -> DataFrame:
     return map_images(images, describe, "mode_level int, mode_pixels bigint, kept_pixels bigint")
 
 
-def otsu_threshold(images: DataFrame) -> DataFrame:
+def otsu_threshold(images: Images) -> DataFrame:
     """The level that best divides each image into two classes, and the share of pixels above."""
     returns = "threshold int, foreground_share double"
     return map_images(images, lambda pixels: otsu(*count_levels(pixels)), returns)
 
 
-def image_histogram(images: DataFrame, bins: int = 256, mask: Mask = None) -> DataFrame:
+def image_histogram(images: Images, bins: int = 256, mask: Mask = None) -> DataFrame:
     """Equal-width bins over each image's own range of levels, as ``(bin, lo, hi, n)``."""
 
     def describe(pixels: np.ndarray) -> tuple | None:
@@ -72,7 +72,7 @@ def image_histogram(images: DataFrame, bins: int = 256, mask: Mask = None) -> Da
     )
 
 
-def level_counts(images: DataFrame, mask: Mask = TISSUE_MASK) -> DataFrame:
+def level_counts(images: Images, mask: Mask = TISSUE_MASK) -> DataFrame:
     """Each image's ``levels`` inside the mask, their ``counts`` and its ``image_mode``."""
 
     def describe(pixels: np.ndarray) -> tuple:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from radiolake.kernels.graph import GraphRunner
 from radiolake.kernels.network import Layer, forward, forward_grey, network_input
-from radiolake.operators.arrow import PIXEL_COLUMNS, as_matrix, image_and_arguments, map_row_stream
+from radiolake.operators.arrow import Images, as_matrix, map_image_stream
 from radiolake.operators.transforms import Transform
 from radiolake.sources.models import MAX_MODEL_BYTES
 
@@ -60,7 +60,7 @@ class SharedLayers:
 
 
 def predict_images(
-    images: DataFrame,
+    images: Images,
     make_predictor: Callable[[], Predictor],
     outputs: dict[str, Transform],
     value_type: str = "double",
@@ -78,8 +78,7 @@ def predict_images(
         arguments.extend(prepare.arguments)
     dtype = {"float": np.float32, "double": np.float64}[value_type]
 
-    def on_batch(predict: Predictor, rows: Sequence[tuple]) -> list[tuple | None]:
-        decoded = [image_and_arguments(*row) for row in rows]
+    def on_batch(predict: Predictor, decoded: Sequence[tuple]) -> list[tuple | None]:
         present = [(pixels, values) for pixels, values in decoded if pixels is not None]
         columns = []
         for function, own in preparations if present else ():
@@ -93,16 +92,17 @@ def predict_images(
             yield from on_batch(predict, batch)
 
     returns = ", ".join(f"{name} array<{value_type}>" for name in outputs)
-    inputs = [*PIXEL_COLUMNS, *arguments]
-    return map_row_stream(images, inputs, lambda: partial(on_stream, make_predictor()), returns)
+    return map_image_stream(
+        images, lambda: partial(on_stream, make_predictor()), returns, arguments
+    )
 
 
-def extract_features(images: DataFrame, backbone: SharedLayers, prepare: Transform) -> DataFrame:
+def extract_features(images: Images, backbone: SharedLayers, prepare: Transform) -> DataFrame:
     """Replace the pixel columns by ``features``, the backbone's output row by row."""
     return predict_images(images, backbone.grey_predictor, {"features": prepare}, "float")
 
 
-def score_images(images: DataFrame, network: SharedLayers, **scores: Transform) -> DataFrame:
+def score_images(images: Images, network: SharedLayers, **scores: Transform) -> DataFrame:
     """Replace the pixel columns by the network's probability under each named preparation."""
     if network.lacks_output_unit:
         raise ValueError(_NO_PROBABILITY)

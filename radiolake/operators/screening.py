@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolake.functions.metrics import verdict
+from radiolake.kernels import dicom
 from radiolake.operators.eligibility import UNREADABLE, check_eligibility
 from radiolake.operators.scoring import SharedLayers, score_images
 from radiolake.operators.transforms import PREPARATIONS
-from radiolake.sources.dicom import parse_dicom
+from radiolake.protocol import ELIGIBILITY_RULES
+from radiolake.sources.dicom import DicomReader, dicom_images
 from radiolake.sources.models import Model
 
 SCORED, REJECTED = "scored", "rejected"
@@ -16,17 +18,16 @@ SCORED, REJECTED = "scored", "rejected"
 class Screener:
     """Screens any number of tables with one model, which is sent to the executors once."""
 
-    def __init__(self, spark: SparkSession, model: Model):
+    def __init__(self, spark: SparkSession, model: Model, reader: DicomReader = dicom.read):
         self._network = SharedLayers(spark, model.layers, model.graph)
         self._prepare = PREPARATIONS[model.preparation]()
-        self._threshold = model.threshold
+        self._threshold, self._reader = model.threshold, reader
 
     def screen(self, files: DataFrame) -> DataFrame:
         """Replace ``content`` by tags, a ``status`` with reasons, ``score`` and ``verdict``."""
         eligible = F.col("eligible")
-        checked = check_eligibility(parse_dicom(files))
-        admitted = checked.withColumn("data", F.when(eligible, F.col("data")))
-        scored = score_images(admitted, self._network, score=self._prepare)
+        admitted = dicom_images(files, self._reader, only=ELIGIBILITY_RULES)
+        scored = check_eligibility(score_images(admitted, self._network, score=self._prepare))
         status = F.when(eligible, SCORED).when(F.isnull("error"), REJECTED).otherwise(UNREADABLE)
         decided = scored.withColumns(
             {"status": status, "verdict": verdict("score", self._threshold)}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from radiolake.functions.draws import uniform
 from radiolake.kernels import geometry
 from radiolake.kernels import pixels as arrays
-from radiolake.operators.arrow import PIXEL_SCHEMA, map_images
+from radiolake.operators.arrow import PIXEL_SCHEMA, Images, map_images
 from radiolake.protocol import (
     AUGMENTATION_RANGES,
     DEFAULT_SEED,
@@ -32,11 +32,11 @@ class Transform:
     function: Callable[..., np.ndarray]
     arguments: tuple[Column, ...] = ()
 
-    def __call__(self, images: DataFrame) -> DataFrame:
+    def __call__(self, images: Images) -> DataFrame:
         """The table with every image transformed; other columns are kept."""
         return self.measure(images, arrays.pack, PIXEL_SCHEMA)
 
-    def to_tensors(self, images: DataFrame) -> DataFrame:
+    def to_tensors(self, images: Images) -> DataFrame:
         """The transformed images with their samples in ``pixels``, an array of floats."""
         return self.measure(
             images,
@@ -45,7 +45,7 @@ class Transform:
         )
 
     def measure(
-        self, images: DataFrame, describe: Callable[[np.ndarray], tuple], returns: str
+        self, images: Images, describe: Callable[[np.ndarray], tuple], returns: str
     ) -> DataFrame:
         """Replace the pixel columns by what ``describe`` returns for each transformed image."""
         function = self.function

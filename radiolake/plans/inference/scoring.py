@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from radiolake.functions.metrics import apply_threshold
 from radiolake.operators import curves, sampling, scoring, transforms
+from radiolake.operators.arrow import Images
 from radiolake.operators.scoring import SharedLayers
 from radiolake.plans.inference.models import scoring_model
 from radiolake.plans.populations import labelled_images
@@ -63,7 +64,8 @@ def validate_saved_model(
 ) -> DataFrame:
     """A model's ROC area, average precision and F1 near its threshold on the two balanced sets.
 
-    A gap between the sets shows overfitting. Writes the ``scores`` behind the figures.
+    A gap between the sets shows overfitting. Writes the ``scores`` behind the figures, and their
+    ROC, precision-recall and F1 ``curve_points``.
     """
     archive, model = Archive(spark, archive_dir), scoring_model(spark, archive_dir, model_dir)
     output = output_folder(spark, output_dir, "validate_saved_model")
@@ -71,7 +73,9 @@ def validate_saved_model(
     with cached(splits.where(F.col("split") != sampling.UNUSED)) as used:
         scored = measure_image_files(used, archive.read_spread("png_files"), _scorer(spark, model))
         scores = write_results(scored, output / "scores")
-    return curves.operating_point(curves.score_curve(scores, ["split"]), model.threshold, ["split"])
+    points = curves.f1_curve(curves.roc_curve(curves.score_curve(scores, ["split"])))
+    stored = write_results(points, output / "curve_points")
+    return curves.operating_point(stored, model.threshold, ["split"])
 
 
 def preprocessing_mismatch(
@@ -94,7 +98,7 @@ def _shared(spark: SparkSession, model: Model) -> SharedLayers:
     return SharedLayers(spark, model.layers, model.graph)
 
 
-def _scorer(spark: SparkSession, model: Model) -> Callable[[DataFrame], DataFrame]:
+def _scorer(spark: SparkSession, model: Model) -> Callable[[Images], DataFrame]:
     network, prepare = _shared(spark, model), transforms.PREPARATIONS[model.preparation]
     return lambda images: scoring.score_images(images, network, score=prepare())
 

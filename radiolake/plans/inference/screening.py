@@ -1,15 +1,19 @@
-"""Screening DICOM files, and publishing verdicts."""
+"""Screening DICOM files, and publishing verdicts.
+
+Give a job a fuller ``reader`` for files in other transfer syntaxes than the built-in one knows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolake.functions.metrics import is_probability, verdict
+from radiolake.kernels import dicom
 from radiolake.operators.eligibility import check_eligibility
 from radiolake.operators.screening import Screener, set_aside
 from radiolake.plans.inference.models import screening_model
 from radiolake.protocol import SCREENING_THRESHOLD
 from radiolake.sources.archive import Archive
-from radiolake.sources.dicom import TAG_COLUMNS, current_results, parse_dicom
+from radiolake.sources.dicom import TAG_COLUMNS, DicomReader, current_results, parse_dicom
 from radiolake.sources.incremental import UpsertTable
 from radiolake.sources.locations import output_folder
 from radiolake.sources.tables import write_results
@@ -18,9 +22,12 @@ from radiolake.sources.tables import write_results
 RUN_BUCKETS = 8
 
 
-def dicom_eligibility(spark: SparkSession, archive_dir: str) -> DataFrame:
+def dicom_eligibility(
+    spark: SparkSession, archive_dir: str, reader: DicomReader = dicom.read
+) -> DataFrame:
     """Whether the model may be used on each file's latest version, with every reason why not."""
-    tags = parse_dicom(Archive(spark, archive_dir).read("dicom_files"), with_pixels=False)
+    files = Archive(spark, archive_dir).read("dicom_files")
+    tags = parse_dicom(files, with_pixels=False, reader=reader)
     return check_eligibility(current_results(tags)).select("path", "eligible", "reject_reasons")
 
 
@@ -29,6 +36,7 @@ def screen_dicom(
     archive_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
+    reader: DicomReader = dicom.read,
 ) -> DataFrame:
     """Give each DICOM file's latest version a verdict, or say why it gets none.
 
@@ -37,7 +45,7 @@ def screen_dicom(
     archive = Archive(spark, archive_dir)
     archive.check("dicom_files")
     output = output_folder(spark, output_dir, "screen_dicom")
-    screener = Screener(spark, screening_model(spark, archive_dir, model_dir))
+    screener = Screener(spark, screening_model(spark, archive_dir, model_dir), reader)
     screened = current_results(screener.screen(archive.read_spread("dicom_files")))
     verdicts = write_results(screened, output / "verdicts")
     write_results(set_aside(verdicts), output / "set_aside")
@@ -50,7 +58,10 @@ def publish_verdicts(
     output_dir: str | None = None,
     threshold: float = SCREENING_THRESHOLD,
 ) -> DataFrame:
-    """Upsert the logged scores into ``verdicts``, which keeps the latest per run and image."""
+    """Upsert the logged scores into ``verdicts``, which keeps the latest per run and image.
+
+    The table remembers its threshold and refuses another, which would leave it with mixed verdicts.
+    """
     keys = ["run_id", "image_id"]
     scores = Archive(spark, archive_dir).read("predictions").dropna(subset=keys)
     verdicts = scores.where(is_probability()).select(
@@ -65,6 +76,8 @@ def publish_verdicts(
         keys=["run_bucket", *keys],
         version=["scored_at", "score"],
         partition_by=["run_bucket"],
+        sorted_by="run_id",
+        settings={"threshold": threshold},
     )
     table.upsert(verdicts)
     return table.read().drop("run_bucket")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from radiolake.kernels import dicom
 from radiolake.operators import lookups
 from radiolake.operators.arrow import PIXEL_COLUMNS
 from radiolake.sources.archive import Archive
-from radiolake.sources.dicom import TAG_COLUMNS, current_files, parse_dicom
+from radiolake.sources.dicom import TAG_COLUMNS, DicomReader, current_files, parse_dicom
 from radiolake.sources.locations import Location, output_folder
 from radiolake.sources.scans import decode_png, scan_name, select_scans
 from radiolake.sources.tables import write_results
@@ -38,11 +39,15 @@ def ingest_png_images(
 
 
 def ingest_dicom_files(
-    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str | None = None,
+    reader: DicomReader = dicom.read,
 ) -> DataFrame:
     """Read each DICOM file's latest version into ``images``; bad ones go to ``quarantine``."""
     files = current_files(Archive(spark, archive_dir).read("dicom_files"))
-    images = _store(parse_dicom(files), output_folder(spark, output_dir, "ingest_dicom_files"))
+    output = output_folder(spark, output_dir, "ingest_dicom_files")
+    images = _store(parse_dicom(files, reader=reader), output)
     return images.select("path", "readable", *TAG_COLUMNS, *PIXEL_COLUMNS)
 
 

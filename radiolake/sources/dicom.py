@@ -1,6 +1,8 @@
 """DICOM files sent in for screening."""
 
-from collections.abc import Callable
+import pkgutil
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -8,36 +10,55 @@ from pyspark.sql import functions as F
 
 from radiolake.kernels import dicom
 from radiolake.kernels.pixels import UnreadableFile, pack
-from radiolake.operators.arrow import PIXEL_COLUMNS, PIXEL_SCHEMA, map_rows
+from radiolake.operators.arrow import PIXEL_SCHEMA, EncodedImages, map_images, map_row_stream
 from radiolake.operators.lookups import without_rivals
 from radiolake.operators.ordering import latest_per_key
 
 TAG_COLUMNS = ("modality", "body_part", "patient_position")
 
-DicomReader = Callable[[bytes | None], tuple[str | None, str | None, str | None, np.ndarray]]
+_HEADER = ", ".join(f"{name} string" for name in ("error", *TAG_COLUMNS))
 
+# Returns a file's three tags and its pixels, or raises ``UnreadableFile``. Jobs take another one
+# than the built-in to support further transfer syntaxes, as a function or as "module:function".
+DicomReader = Callable[[bytes | None], tuple[str | None, str | None, str | None, np.ndarray]] | str
 
-def parse_dicom(
-    files: DataFrame, with_pixels: bool = True, reader: DicomReader = dicom.read
-) -> DataFrame:
-    """Replace ``content`` by ``error``, the three screening tags and the pixel columns.
 
-    An unreadable file has an ``error`` and nothing else. Pass another ``reader``, which raises
-    ``UnreadableFile`` likewise, to support further transfer syntaxes.
+def dicom_images(
+    files: DataFrame,
+    reader: DicomReader = dicom.read,
+    only: Mapping[str, Sequence[str]] | None = None,
+) -> EncodedImages:
+    """The images in ``content``. Any operator on them adds ``error`` and the three screening tags.
+
+    An unreadable file has an ``error`` and nothing else. With ``only``, a file has pixels only if
+    each of these tags has one of the listed values.
     """
-    returns = ["error string", *(f"{name} string" for name in TAG_COLUMNS)]
-    nothing = (None,) * (len(TAG_COLUMNS) + with_pixels * len(PIXEL_COLUMNS))
-    if with_pixels:
-        returns.append(PIXEL_SCHEMA)
+    read = pkgutil.resolve_name(reader) if isinstance(reader, str) else reader
+    rules = [(TAG_COLUMNS.index(name), values) for name, values in (only or {}).items()]
 
-    def parse(content: bytes | None) -> tuple:
+    def parse(content: bytes | None) -> tuple[np.ndarray | None, tuple]:
         try:
-            *tags, pixels = reader(content)
+            *tags, pixels = read(content)
         except UnreadableFile as reason:
-            return str(reason), *nothing
-        return None, *tags, *(pack(pixels) if with_pixels else ())
+            return None, (str(reason), *[None] * len(TAG_COLUMNS))
+        return pixels if all(tags[at] in values for at, values in rules) else None, (None, *tags)
+
+    return EncodedImages(files, partial(map, parse), _HEADER)
+
+
+def parse_dicom(
+    files: DataFrame, with_pixels: bool = True, reader: DicomReader = dicom.read
+) -> DataFrame:
+    """Replace ``content`` by the pixel columns, if wanted, ``error`` and the screening tags."""
+    images = dicom_images(files, reader)
+    if with_pixels:
+        return map_images(images, pack, PIXEL_SCHEMA)
+    decode = images.decode
+
+    def headers(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return (header for _, header in decode(content for (content,) in rows))
 
-    return map_rows(files, ["content"], parse, ", ".join(returns))
+    return map_row_stream(files, ["content"], lambda: headers, _HEADER)
 
 
 def current_results(results: DataFrame) -> DataFrame:

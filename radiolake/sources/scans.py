@@ -1,13 +1,14 @@
 """PNG scans: the files at ``images*/*/*.png`` below the image root, named after their image."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiolake.kernels import png
 from radiolake.kernels.pixels import UnreadableFile, pack
-from radiolake.operators.arrow import PIXEL_COLUMNS, PIXEL_SCHEMA, batched_by_size, map_row_stream
+from radiolake.operators.arrow import PIXEL_SCHEMA, EncodedImages, batched_by_size, map_images
 from radiolake.operators.lookups import possibly_listed
 from radiolake.operators.ordering import first_per_key
 
@@ -29,29 +30,41 @@ def select_scans(files: DataFrame, *columns: str) -> DataFrame:
     return scans.select(F.substring_index("path", "/", -1).alias("image_id"), "path", *columns)
 
 
+def png_images(files: DataFrame) -> EncodedImages:
+    """The images in ``content``. Any operator on them adds ``error``, why a file has none."""
+    return EncodedImages(files, _decode, "error string")
+
+
 def decode_png(files: DataFrame) -> DataFrame:
     """Replace ``content`` by the pixel columns and ``error``, the reason why there are none."""
-    return map_row_stream(files, ["content"], lambda: _decode, f"{PIXEL_SCHEMA}, error string")
+    return map_images(png_images(files), pack, PIXEL_SCHEMA)
 
 
 def measure_image_files(
     wanted: DataFrame,
     files: DataFrame,
-    measure: Callable[[DataFrame], DataFrame],
+    measure: Callable[[EncodedImages], DataFrame],
     selective: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Give each ``wanted`` row the ``path`` of its image's file and what ``measure`` makes of it.
 
     An image's file is its scan with the smallest path, readable or not. ``error`` says why a row
     has no measurements. Files are decoded and measured where they are read, so only the results
-    are shuffled. Pass ``selective=False`` if nearly all files are wanted anyway.
+    are shuffled. Pass ``selective=False`` if nearly all files are wanted anyway, and name in
+    ``keep`` any further columns of the files to bring along.
     """
-    scans = select_scans(files, "content")
+    scans = select_scans(files, "content", *keep)
     if selective:
         scans = possibly_listed(scans, wanted)
-    measured = first_per_key(measure(decode_png(scans)), ["image_id"], ["path"])
+    return join_image_files(wanted, measure(png_images(scans)))
+
+
+def join_image_files(wanted: DataFrame, measured: DataFrame) -> DataFrame:
+    """Each ``wanted`` row with the measured scan that is its image's file, or else an ``error``."""
+    chosen = first_per_key(measured, ["image_id"], ["path"])
     error = F.when(F.col("path").isNull(), NO_FILE).otherwise(F.col("error"))
-    return wanted.join(measured, "image_id", "left").withColumn("error", error)
+    return wanted.join(chosen, "image_id", "left").withColumn("error", error)
 
 
 def readable(measured: DataFrame) -> DataFrame:
@@ -65,7 +78,7 @@ def unreadable(measured: DataFrame, *columns: str) -> DataFrame:
     return failed.select(*columns, "image_id", "path", F.col("error").alias("reason"))
 
 
-def _decode(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _decode(contents: Iterator[bytes | None]) -> Iterator[tuple[np.ndarray | None, tuple]]:
     def read(content: bytes | None) -> tuple[png.Filtered | None, str | None]:
         try:
             return png.read(content), None
@@ -76,7 +89,7 @@ def _decode(rows: Iterator[tuple]) -> Iterator[tuple]:
         image, _ = file
         return image.residuals.size if image else 0
 
-    for files in batched_by_size((read(content) for (content,) in rows), size_of, DECODED_BYTES):
-        restored = map(pack, png.restore([image for image, _ in files if image]))
+    for files in batched_by_size(map(read, contents), size_of, DECODED_BYTES):
+        restored = iter(png.restore([image for image, _ in files if image]))
         for image, error in files:
-            yield *(next(restored) if image else (None,) * len(PIXEL_COLUMNS)), error
+            yield next(restored) if image else None, (error,)

@@ -13,7 +13,7 @@ from radiolake.operators.labels import explode_labels
 from radiolake.operators.lookups import possibly_listed
 from radiolake.sources import exports
 from radiolake.sources.incremental import DistinctTable, TotalsTable, UpsertTable, commit_together
-from radiolake.sources.scans import decode_png, readable, select_scans
+from radiolake.sources.scans import png_images, readable, select_scans
 from radiolake.sources.tables import cached
 from radiolake.streaming.feeds import StreamRun
 
@@ -23,7 +23,9 @@ def label_totals_stream(files: DataFrame, run: StreamRun) -> DataFrame:
 
     Each image's latest line is kept in ``entries``, and bad lines go to ``quarantine``.
     """
-    entries = UpsertTable(run.output / "entries", ["image_id"], exports.LINE_ORDER)
+    entries = UpsertTable(
+        run.output / "entries", ["image_id"], exports.LINE_ORDER, sorted_by="image_id"
+    )
     totals = TotalsTable(run.output / "label_totals", ["label"], commits_per_snapshot=1)
     quarantine = DistinctTable(run.output / "quarantine")
 
@@ -48,11 +50,13 @@ def cohort_mode_stream(files: DataFrame, run: StreamRun, members: DataFrame) ->
     roster = DistinctTable(run.output / "members")
     roster.commit(members, 0)
     members = roster.read()
-    entries = UpsertTable(run.output / "entries", ["image_id"], ["path"], keep="least")
+    entries = UpsertTable(
+        run.output / "entries", ["image_id"], ["path"], keep="least", sorted_by="image_id"
+    )
     pooled = TotalsTable(run.output / "level_counts", ["cohort", "level"], commits_per_snapshot=1)
 
     def apply_batch(scans: DataFrame, number: int) -> None:
-        with cached(intensity.level_counts(decode_png(possibly_listed(scans, members)))) as counts:
+        with cached(intensity.level_counts(png_images(possibly_listed(scans, members)))) as counts:
             changes = readable(entries.changes(counts, number)).join(members, "image_id")
             added = intensity.pool_levels(changes, weight=F.col("sign"))
             commit_together(number, {entries: counts, pooled: added})

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiolake.functions.dates import utc_day
+from radiolake.kernels import dicom
 from radiolake.operators.eligibility import UNREADABLE, check_eligibility
 from radiolake.operators.screening import Screener, set_aside
-from radiolake.sources.dicom import parse_dicom
+from radiolake.sources.dicom import DicomReader, parse_dicom
 from radiolake.sources.incremental import DistinctTable, TotalsTable, UpsertTable, commit_together
 from radiolake.sources.models import Model
 from radiolake.sources.tables import cached
@@ -15,7 +16,9 @@ from radiolake.streaming.feeds import StreamRun
 DELIVERY = ["path", "sent_at"]
 
 
-def screen_dicom_stream(files: DataFrame, run: StreamRun, model: Model) -> DataFrame:
+def screen_dicom_stream(
+    files: DataFrame, run: StreamRun, model: Model, reader: DicomReader = dicom.read
+) -> DataFrame:
     """The verdict on each path's latest version, kept in ``verdicts``.
 
     Every delivery that is unreadable or rejected is recorded in ``set_aside`` with its reasons.
@@ -27,16 +30,18 @@ def screen_dicom_stream(files: DataFrame, run: StreamRun, model: Model) -> DataF
         with cached(batch) as screened:
             commit_together(number, {verdicts: screened, refused: set_aside(screened)})
 
-    run.consume(Screener(files.sparkSession, model).screen(files), apply_batch)
+    run.consume(Screener(files.sparkSession, model, reader).screen(files), apply_batch)
     return verdicts.read().select(*DELIVERY, "status", "score", "verdict")
 
 
-def dicom_intake_stream(files: DataFrame, run: StreamRun) -> DataFrame:
+def dicom_intake_stream(
+    files: DataFrame, run: StreamRun, reader: DicomReader = dicom.read
+) -> DataFrame:
     """The deliveries received, unreadable, eligible and breaking each rule per UTC day.
 
     Keeps the ``daily_counts``, and the ``deliveries`` seen so that a repeat never counts again.
     """
-    seen = DistinctTable(run.output / "deliveries")
+    seen = DistinctTable(run.output / "deliveries", sorted_by="sent_at")
     daily = TotalsTable(run.output / "daily_counts", ["day"], commits_per_snapshot=1)
     totals = [
         F.count("*").alias("received"),
@@ -54,6 +59,6 @@ def dicom_intake_stream(files: DataFrame, run: StreamRun) -> DataFrame:
             added = new.groupBy(utc_day("sent_at").alias("day")).agg(*totals)
             commit_together(number, {seen: keys, daily: added})
 
-    checked = check_eligibility(parse_dicom(files, with_pixels=False))
+    checked = check_eligibility(parse_dicom(files, with_pixels=False, reader=reader))
     run.consume(checked.select(*DELIVERY, "eligible", "reject_reasons"), apply_batch)
     return daily.read()

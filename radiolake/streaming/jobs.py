@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from radiolake.plans.inference.models import screening_model
 from radiolake.plans.populations import sample_cohorts
 from radiolake.sources.archive import Archive
+from radiolake.sources.dicom import DicomReader
 from radiolake.sources.locations import Location
 from radiolake.streaming.archive import cohort_mode_stream, label_totals_stream
 from radiolake.streaming.dicom import dicom_intake_stream, screen_dicom_stream
@@ -32,14 +33,17 @@ def watch_inbox(
     model_dir: str | None = None,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    reader: DicomReader | None = None,
 ) -> DataFrame:
     """Run the named job over an inbox and return its table.
 
     Cohort profiles take their members from ``archive_dir``. Screening takes its model from
-    ``model_dir``, or else from ``archive_dir``.
+    ``model_dir``, or else from ``archive_dir``. The jobs on DICOM files take a fuller ``reader``.
     """
     job, table = STREAMS[name]
-    static = {}
+    if reader and table != "dicom_files":
+        raise ValueError(f"{name} reads no DICOM files")
+    static = {"reader": reader} if reader else {}
     if job is screen_dicom_stream:
         if not (model_dir or archive_dir):
             raise ValueError(f"{name} needs a model folder or an archive")

@@ -10,13 +10,15 @@ from radiolake.operators import transforms
 from radiolake.operators.scoring import predict_images
 from radiolake.plans.inference import scoring, screening
 from radiolake.plans.inference.models import scoring_model
+from radiolake.plans.ingest.images import ingest_dicom_files
 from radiolake.plans.training.splits import balanced_splits
 from radiolake.sources import tables
 from radiolake.sources.archive import SCHEMAS
 from radiolake.sources.models import backbone_of, save_model
 from radiolake.sources.tables import read_results
+from radiolake.streaming.jobs import watch_inbox
 from tests.support import slow
-from tests.support.archives import raster, read_rows, write_archive
+from tests.support.archives import moment, raster, read_rows, write_archive
 from tests.support.compare import assert_same_rows, keyed, rows_of
 from tests.support.failures import Stopped, stop_at_write
 
@@ -45,7 +47,7 @@ def test_score_images(spark, archive):
     assert_same_rows(scoring.score_images(spark, archive), expected)
 
 
-def test_validate_saved_model(spark, archive):
+def test_validate_saved_model(spark, archive, output):
     greys, expected = slow.image_greys(archive), []
     dealt = [row for row in rows_of(balanced_splits(spark, archive)) if row["image_id"] in greys]
     for split in ("train", "validation"):
@@ -60,7 +62,11 @@ def test_validate_saved_model(spark, archive):
         f1 = 2 * called.sum() / (len(called) + truth.sum()) or None
         point = threshold, called.mean(), called.sum() / truth.sum(), f1
         expected.append((split, len(used), truth.sum(), *areas, *point))
-    assert_same_rows(scoring.validate_saved_model(spark, archive), expected)
+    assert_same_rows(scoring.validate_saved_model(spark, archive, output.path), expected)
+    scores = read_results(output / "scores").select("split", "score").dropna().distinct()
+    points = read_results(output / "curve_points")
+    assert {"tpr", "fpr", "precision", "recall", "f1"} <= set(points.columns)
+    assert_same_rows(points.select("split", "threshold"), [tuple(row) for row in scores.collect()])
 
 
 def test_preprocessing_mismatch(spark, archive):
@@ -122,3 +128,28 @@ def test_publishing_in_instalments_or_twice_changes_nothing(
     assert_same_rows(published, rows_of(screening.publish_verdicts(spark, awkward_archive)))
     assert len(list(tmp_path.glob("output/verdicts/commit=*"))) == 2
     assert list(tmp_path.glob("output/verdicts/*/run_bucket=1/*.parquet"))
+    with pytest.raises(ValueError, match="was made with"):
+        screening.publish_verdicts(spark, awkward_archive, output.path, threshold=0.9)
+
+
+def test_every_job_on_dicom_files_takes_a_fuller_reader(spark, tmp_path, monkeypatch):
+    def read_grey_bytes(content: bytes) -> tuple:
+        return "DX", "CHEST", "PA", np.frombuffer(content, np.uint8).reshape(2, -1, 1)
+
+    # The file is in a format made up for the test: nothing but two rows of levels.
+    archive = write_archive(tmp_path / "archive", dicom_files=[("a", moment(), bytes(range(6)))])
+    score = slow.probability(archive, slow.bilinear(slow.z_scores(np.arange(6).reshape(2, 3))))
+    monkeypatch.setattr(slow, "read_grey_bytes", read_grey_bytes, raising=False)
+    by_name, inbox = "tests.support.slow:read_grey_bytes", tmp_path / "inbox"
+    spark.read.parquet(f"{archive}/dicom_files.parquet").write.parquet(str(inbox))
+
+    def streamed(name: str):
+        return watch_inbox(spark, name, inbox, tmp_path / name, archive_dir=archive, reader=by_name)
+
+    assert screening.screen_dicom(spark, archive).first().status == "unreadable"
+    screened = screening.screen_dicom(spark, archive, reader=read_grey_bytes)
+    assert screened.first().score == pytest.approx(score)
+    assert streamed("screen_dicom_stream").first().score == pytest.approx(score)
+    assert streamed("dicom_intake_stream").first().eligible == 1
+    assert screening.dicom_eligibility(spark, archive, reader=by_name).first().eligible
+    assert ingest_dicom_files(spark, archive, reader=by_name).first().data == bytes(range(6))
