@@ -8,7 +8,7 @@ from collections.abc import Hashable, Sequence
 from fractions import Fraction
 from math import floor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from radiolake.functions.draws import seeded_hash
@@ -60,9 +60,13 @@ def stratified_split(
     validation_fraction: float = VALIDATION_FRACTION,
     seed: int = DEFAULT_SEED,
     key: str = "image_id",
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
-    """Add ``split``, train or validation, so that both sides keep each class's prevalence."""
-    sizes = _class_sizes(rows, label)
+    """Add ``split``, train or validation, so that both sides keep each class's prevalence.
+
+    The classes' sizes are fetched, so more than ``max_classes`` of them are an error.
+    """
+    sizes = _class_sizes(rows, label, max_classes)
     quotas = training_quotas(sizes, validation_fraction)
     hands = {value: [(TRAIN, quota)] for value, quota in quotas.items()}
     return _deal(_shuffle_classes(rows, label, sizes, key, seed), label, hands, rest=VALIDATION)
@@ -75,6 +79,7 @@ def grouped_split(
     validation_fraction: float = VALIDATION_FRACTION,
     seed: int = DEFAULT_SEED,
     key: str = "image_id",
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Split whole groups, stratified by their highest label; adds ``group_label`` and ``split``.
 
@@ -90,7 +95,9 @@ def grouped_split(
     groups = salted.groupBy("_group").agg(
         F.max(label).alias("group_label"), F.collect_set("_salt").alias("_salts")
     )
-    decided = stratified_split(groups, "group_label", validation_fraction, seed, key="_group")
+    decided = stratified_split(
+        groups, "group_label", validation_fraction, seed, "_group", max_classes
+    )
     per_salt = decided.select("_group", F.explode("_salts").alias("_salt"), "group_label", "split")
     return salted.join(per_salt, ["_group", "_salt"]).drop("_group", "_salt")
 
@@ -156,6 +163,31 @@ def assign_batches(
     )
 
 
+def fill_batches(
+    batches: DataFrame, contents: DataFrame, seed: int = DEFAULT_SEED, key: str = "image_id"
+) -> DataFrame:
+    """Join the result of ``assign_batches`` to large rows, and leave them in batch order.
+
+    The tables match on their common columns, which include ``epoch`` and ``key``. Each row knows
+    its own draw, so one shuffle by ranges of the draw serves both the join and the order.
+    """
+    common = [name for name in contents.columns if name in batches.columns]
+    added = [name for name in batches.columns if name not in common]
+    tickets = batches.select(*common, F.struct(*added).alias("_ticket"))
+    draw, tasks = seeded_hash(seed, "batches", "epoch", key), task_count(batches.sparkSession)
+    part = F.shiftright((F.shiftright("_draw", 32) + 2**31) * tasks, 32).cast("int")
+    pair = Window.partitionBy("_part", "_draw", *common).orderBy(F.isnull("_ticket"))
+    return (
+        contents.unionByName(tickets, allowMissingColumns=True)
+        .withColumn("_draw", draw)
+        .withColumn("_part", part)
+        .repartitionById(tasks, "_part")
+        .withColumn("_ticket", F.lag("_ticket").over(pair))
+        .where(F.isnotnull("_ticket"))
+        .select(*contents.columns, "_ticket.*")
+    )
+
+
 def assign_folds(
     rows: DataFrame,
     folds: int,
@@ -168,9 +200,9 @@ def assign_folds(
     return rows.withColumn("fold", F.pmod(draw, folds).cast("int"))
 
 
-def _class_sizes(rows: DataFrame, label: str) -> dict[Hashable, int]:
+def _class_sizes(rows: DataFrame, label: str, at_most: int = MAX_CLASSES) -> dict[Hashable, int]:
     """The rows of each class, in the order of the classes with null first."""
-    sizes = collect_small(rows.groupBy(label).count(), MAX_CLASSES, "classes")
+    sizes = collect_small(rows.groupBy(label).count(), at_most, "classes")
     return dict(sorted(sizes, key=lambda row: (row[0] is not None, row[0])))
 
 

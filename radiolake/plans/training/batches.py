@@ -1,7 +1,5 @@
 """Model input for the balanced sets, stored as labelled and batched tensors."""
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +7,14 @@ from pyspark.sql import functions as F
 from radiolake.kernels.pixels import pack, with_channels
 from radiolake.operators import sampling, transforms
 from radiolake.operators.arrow import PIXEL_COLUMNS, PIXEL_SCHEMA
+from radiolake.operators.lookups import possibly_listed
 from radiolake.operators.sampling import TRAIN, VALIDATION
 from radiolake.plans.populations import labelled_images
 from radiolake.protocol import DEFAULT_SEED, INPUT_CHANNELS, TRAINING_BATCH, VALIDATION_BATCH
 from radiolake.sources.archive import Archive
 from radiolake.sources.locations import Location, output_folder
-from radiolake.sources.scans import measure_image_files, readable, unreadable
-from radiolake.sources.tables import cached, materialize, tasks_for, write_results
+from radiolake.sources.scans import join_image_files, png_images, readable, select_scans, unreadable
+from radiolake.sources.tables import cached, materialize, write_results
 
 
 def training_batches(
@@ -27,10 +26,9 @@ def training_batches(
 ) -> DataFrame:
     """One epoch of augmented training input, written as ``tensors`` beside ``unusable_images``."""
     output = output_folder(spark, output_dir, "training_batches")
-    images = decoded_sets(Archive(spark, archive_dir), [TRAIN], output, seed)
-    draws = transforms.augmentation_draws(epoch, seed)
-    batches = _in_batches(images, TRAINING_BATCH, epoch, seed).withColumns(draws)
-    tensors = _store_tensors(batches, transforms.training_input(draws), output)
+    archive, draws = Archive(spark, archive_dir), transforms.augmentation_draws(epoch, seed)
+    batches = _batched_images(archive, TRAIN, TRAINING_BATCH, epoch, seed, output)
+    tensors = _store_tensors(batches.withColumns(draws), transforms.training_input(draws), output)
     return tensors.select("image_id", "label", "batch_id", *draws, "tensor_mean", "corner_mean")
 
 
@@ -39,33 +37,31 @@ def validation_batches(
 ) -> DataFrame:
     """The unaugmented validation input, written as ``tensors`` beside ``unusable_images``."""
     output = output_folder(spark, output_dir, "validation_batches")
-    images = decoded_sets(Archive(spark, archive_dir), [VALIDATION], output, seed)
-    batches = _in_batches(images, VALIDATION_BATCH, 1, seed)
+    archive = Archive(spark, archive_dir)
+    batches = _batched_images(archive, VALIDATION, VALIDATION_BATCH, 1, seed, output)
     tensors = _store_tensors(batches, transforms.validation_input(), output)
     return tensors.select("image_id", "label", "batch_id", "tensor_mean", "corner_mean")
 
 
-def decoded_sets(archive: Archive, sets: Sequence[str], output: Location, seed: int) -> DataFrame:
-    """The ``label``, ``split`` and grey pixels of the named balanced sets, decoded once.
+def _batched_images(
+    archive: Archive, split: str, batch_size: int, epoch: int, seed: int, output: Location
+) -> DataFrame:
+    """A balanced set's grey pixels with ``label``, ``batch_id`` and ``slot``, in batch order.
 
-    Images are shrunk to the model's size before they are shuffled or stored. Those without a
-    readable file are left out and listed in ``unusable_images``.
+    Files are decoded and shrunk to the model's size where they are read. Choosing each image's
+    file and ranking the readable ones takes their keys alone, so the pixels are shuffled once.
+    Images without a readable file are left out and listed in ``unusable_images``.
     """
     splits = sampling.balanced_splits(labelled_images(archive), seed=seed)
     shrink = transforms.chain(transforms.grey(), transforms.shrink_nearest())
-    with cached(splits.where(F.col("split").isin(list(sets)))) as wanted:
-        decoded = measure_image_files(wanted, archive.read("png_files"), shrink)
-        images = materialize(decoded, "images", partition_by=["split"])
-    write_results(unreadable(images, "split"), output / "unusable_images")
-    return readable(images).select("image_id", "label", "split", *PIXEL_COLUMNS)
-
-
-def _in_batches(images: DataFrame, batch_size: int, epoch: int, seed: int) -> DataFrame:
-    """Number the batches and lay the rows out in their order, while the images are still small."""
-    batches = sampling.assign_batches(images.withColumn("epoch", F.lit(epoch)), batch_size, seed)
-    part = F.floor(F.col("slot") / TRAINING_BATCH)
-    spread = batches.repartition(tasks_for(images), "batch_id", part)
-    return spread.sortWithinPartitions("batch_id", "slot")
+    with cached(splits.where(F.col("split") == split)) as wanted:
+        scans = possibly_listed(select_scans(archive.read("png_files"), "content"), wanted)
+        decoded = materialize(shrink(png_images(scans)), "images")
+        members = materialize(join_image_files(wanted, decoded.drop(*PIXEL_COLUMNS)), "members")
+    write_results(unreadable(members, "split"), output / "unusable_images")
+    keys = readable(members).drop("error").withColumn("epoch", F.lit(epoch))
+    pixels = readable(decoded).drop("error").withColumn("epoch", F.lit(epoch))
+    return sampling.fill_batches(sampling.assign_batches(keys, batch_size, seed), pixels, seed)
 
 
 def _store_tensors(

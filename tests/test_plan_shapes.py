@@ -1,14 +1,18 @@
 """What keeps the jobs scalable: what is read, what is shuffled and how evenly."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from radiolake.catalog import JOBS
-from radiolake.operators import curves, intensity, transforms
+from radiolake.operators import curves, intensity, sampling, transforms
 from radiolake.operators.ordering import shuffle_order
+from radiolake.operators.scoring import SharedLayers, score_images
+from radiolake.operators.screening import Screener
 from radiolake.operators.skew import join_lookup
+from radiolake.plans.inference.models import screening_model
 from radiolake.plans.populations import sample_cohorts
 from radiolake.sources.archive import Archive
 from radiolake.sources.scans import measure_image_files
@@ -83,6 +87,31 @@ def test_chosen_files_are_found_without_moving_their_content(spark, awkward_arch
     assert not shuffled_columns(plan_of(measured)) & {"content", "data"}
 
 
+def test_files_are_decoded_by_the_stage_that_measures_them(spark, awkward_archive, plan_of):
+    archive, model = Archive(spark, awkward_archive), screening_model(spark, awkward_archive)
+    network = SharedLayers(spark, model.layers)
+    score = partial(score_images, network=network, score=transforms.validation_levels())
+    results = [
+        measure_image_files(sample_cohorts(archive), archive.read("png_files"), measure)
+        for measure in (intensity.level_counts, score)
+    ]
+    results.append(Screener(spark, model).screen(archive.read("dicom_files")))
+    assert [plan_of(result).count(") MapInArrow") for result in results] == [1, 1, 1]
+
+
+def test_pixels_are_shuffled_once_and_arrive_in_batch_order(spark, plan_of):
+    name = F.col("id").cast("string")
+    images = spark.range(100).select(
+        name.alias("image_id"), F.lit(1).alias("epoch"), name.cast("binary").alias("data")
+    )
+    batches = sampling.assign_batches(images.drop("data").where("image_id != '7'"), 8)
+    filled = sampling.fill_batches(batches, images)
+    assert len(re.findall(r"\) Exchange\nInput .*\bdata#", plan_of(filled))) == 1
+    rows = filled.collect()
+    assert [8 * row.batch_id + row.slot for row in rows] == list(range(99))
+    assert all(row.data == row.image_id.encode() for row in rows)
+
+
 def test_a_chain_of_transforms_is_one_stage(spark, awkward_archive, plan_of):
     prepare = transforms.training_input(transforms.augmentation_draws(epoch=1))
     plan = plan_of(Archive(spark, awkward_archive).read("rasters").transform(prepare))
