@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,6 +16,18 @@ FIRST_DECAY, SECOND_DECAY, STABILISER = 0.9, 0.999, 1e-7
 _BLOCK = 2**15
 
 
+class Moments(NamedTuple):
+    """Adam's state: decayed ``sums`` of the gradients and of their squares, over ``steps``."""
+
+    sums: np.ndarray
+    steps: float
+
+
+def no_moments(layers: Sequence[Layer]) -> Moments:
+    """The state before the first step."""
+    return Moments(np.zeros((2, len(to_vector(layers))), np.float32), 0)
+
+
 def to_vector(layers: Sequence[Layer]) -> np.ndarray:
     """All weights and biases as one single-precision vector."""
     learning = (layer for layer in layers if layer.learns)
@@ -36,20 +49,23 @@ def from_vector(layers: Sequence[Layer], vector: np.ndarray) -> list[Layer]:
 
 def descend(
     layers: Sequence[Layer],
+    moments: Moments,
     batches: Iterable[tuple[np.ndarray, np.ndarray]],
     learning_rate: float,
     dropout: float,
     random: np.random.Generator,
-) -> tuple[np.ndarray, int, float, int]:
+) -> tuple[np.ndarray, float, int, float, int]:
     """Take one Adam step per ``(inputs, labels)`` batch.
 
-    Returns the new parameter vector, the examples seen, their summed loss and the correct calls.
+    Returns the new parameter vector stacked on the moments' sums, the steps that those now cover,
+    the examples seen, their summed loss and the correct calls.
     """
-    vector = to_vector(layers)
-    gradient, mean, square = np.zeros((3, len(vector)), np.float32)
+    state, number = np.vstack([to_vector(layers), moments.sums]), moments.steps
+    (vector, mean, square), gradient = state, np.zeros_like(state[0])
     layers, slopes = from_vector(layers, vector), from_vector(layers, gradient)
     examples, loss, correct = 0, 0.0, 0
-    for number, (inputs, labels) in enumerate(batches, start=1):
+    for inputs, labels in batches:
+        number += 1
         scores = backpropagate(layers, slopes, inputs, labels, dropout, random)
         likelihood = np.where(labels == 1, scores, 1 - scores.astype(np.float64))
         examples += len(labels)
@@ -58,9 +74,9 @@ def descend(
 
         for start in range(0, len(vector), _BLOCK):
             block = slice(start, start + _BLOCK)
-            moments = mean[block], square[block]
-            vector[block] -= _adam_step(gradient[block], *moments, number, learning_rate)
-    return vector, examples, loss, correct
+            sums = mean[block], square[block]
+            vector[block] -= _adam_step(gradient[block], *sums, number, learning_rate)
+    return state, number, examples, loss, correct
 
 
 def backpropagate(
@@ -108,7 +124,7 @@ def backpropagate(
 
 
 def _adam_step(
-    gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, number: int, learning_rate: float
+    gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, number: float, learning_rate: float
 ) -> np.ndarray:
     """Add the gradient to both moments, and return step ``number`` in the gradient's place."""
     mean *= FIRST_DECAY

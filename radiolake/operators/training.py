@@ -1,15 +1,17 @@
 """Data-parallel training of a network's last layers, with checkpoints and early stopping.
 
-In every epoch Spark deals the examples into fresh random shards. Each shard takes mini-batch Adam
-steps from the same weights, and the shards' weights are then averaged (McDonald et al., 2010).
-Shards, batch order and dropout follow from the seed alone, so a retried task, a resumed run and a
-cluster of another size all arrive at the same model, up to rounding.
+In every epoch Spark deals the examples into fresh random shards of a fixed size, and works them
+off in rounds of one shard per worker. In a round the workers take mini-batch Adam steps from the
+same weights and moments, which are then averaged (Stich, 2019). More examples mean more rounds,
+so the steps that follow one another grow with the data while no task does. Shards, batch order
+and dropout follow from the settings alone, so a retried task, a resumed run and a cluster of
+another size all arrive at the same model, up to rounding.
 """
 
 import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import batched, chain, groupby
@@ -23,38 +25,46 @@ from pyspark.sql import functions as F
 
 from radiolake import protocol
 from radiolake.functions.draws import seeded_hash
-from radiolake.kernels.descent import descend, from_vector, to_vector
+from radiolake.kernels.descent import Moments, descend, from_vector, no_moments, to_vector
 from radiolake.kernels.network import Layer, forward
 from radiolake.operators.arrow import as_matrix, map_groups, sum_over_batches
 from radiolake.operators.decisions import loss_and_accuracy
 from radiolake.operators.scoring import SharedLayers, feature_score
 from radiolake.session import concurrent_jobs
-from radiolake.sources.journal import Epoch, TrainingJournal
-from radiolake.sources.locations import Location
+from radiolake.sources.journal import Checkpoint, Epoch, TrainingJournal
+from radiolake.sources.locations import Location, new_folder
 from radiolake.sources.models import Model, digest
+from radiolake.sources.tables import read_parquet, write_parquet
 
-# Even a small training set is split this many ways. Averaging shortens the path that an epoch
-# covers, so the learning rate grows with the shards up to this number (Goyal et al., 2017).
-BASE_SHARDS = 8
-_UPDATE_SCHEMA = "shard int, examples bigint, loss double, correct bigint, vector binary"
+WORKERS = 8
+_UPDATE_COLUMNS = ["shard", "steps", "examples", "loss", "correct", "state"]
+_UPDATE_SCHEMA = (
+    "shard int, steps double, examples bigint, loss double, correct bigint, state binary"
+)
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The shape of the head, how it learns and for how long."""
+    """The shape of the head, how it learns and for how long.
+
+    ``workers`` tasks each take about ``steps_per_round`` steps between two averagings. More of
+    either means fewer rounds per epoch, and more workers also mean fewer steps in sequence, which
+    a higher rate makes up for (Goyal et al., 2017). The default rate suits the default workers.
+    ``merge_bytes`` bounds the results that are averaged in one place.
+    """
 
     hidden_units: Sequence[int] = protocol.HIDDEN_UNITS
     dropout: float = protocol.DROPOUT
-    learning_rate: float = protocol.LEARNING_RATE
+    learning_rate: float = protocol.LEARNING_RATE * WORKERS
     batch_size: int = protocol.TRAINING_BATCH
     epochs: int = protocol.MAX_EPOCHS
     patience: int = protocol.PATIENCE
     seed: int = protocol.DEFAULT_SEED
-    # The examples per shard of a large training set, and the most weights averaged in one place.
-    shard_rows: int = 4_096
-    merge_bytes: int = 64 * 2**20
+    workers: int = WORKERS
+    steps_per_round: int = 128
+    merge_bytes: int = 128 * 2**20
 
     def last_epoch(self, best_epoch: int) -> int:
         """The epoch that ends the run, unless one after ``best_epoch`` improves on it."""
@@ -64,13 +74,23 @@ class TrainingSettings:
 class Examples(NamedTuple):
     """Rows of ``(image_id, label, features)``, where ``features`` is a flat array of ``shape``.
 
-    ``for_epoch`` gives the rows of ``training`` as augmented for one epoch.
+    ``for_epoch`` gives the ``size`` rows of ``training`` as augmented for one epoch. ``identity``
+    changes with the members, labels or content of either set.
     """
 
     training: DataFrame
     for_epoch: Callable[[int], DataFrame]
     validation: DataFrame
     shape: tuple[int, ...]
+    size: int
+    identity: str
+
+
+class Progress(NamedTuple):
+    """The layers that learn, and the optimiser's memory of how they got there."""
+
+    layers: Sequence[Layer]
+    moments: Moments
 
 
 def fit_classifier(
@@ -81,90 +101,129 @@ def fit_classifier(
     The ``examples`` hold the frozen layers' output. A run that finds its own checkpoints in
     ``folder`` resumes from the latest. Returns the best checkpoint as reloaded, and its metrics.
     """
-    members = F.count("*"), F.bit_xor(F.xxhash64("image_id", "label"))
-    sets = [tuple(rows.agg(*members).first()) for rows in (examples.training, examples.validation)]
-    (size, _), (held_out, _) = sets
-    if not (size and held_out):
+    if not examples.size or examples.validation.isEmpty():
         raise ValueError("training needs at least one training and one validation image")
     # The budget is no part of a run's identity, so a finished run can be given more epochs.
     recipe = replace(settings, epochs=0, patience=0, hidden_units=tuple(settings.hidden_units))
-    journal = TrainingJournal(folder, f"{sets} {digest(base.layers, base.graph)} {recipe}")
+    identity = f"{examples.identity} {examples.shape} {digest(base.layers, base.graph)} {recipe}"
+    journal = TrainingJournal(folder, identity)
     frozen = list(base.layers[: len(base.layers) - unfrozen])
 
     if resumed := journal.latest_checkpoint():
-        model, best = resumed
-        layers = model.layers[len(frozen) :]
+        model, best, moments = resumed
+        progress = Progress(model.layers[len(frozen) :], moments)
         journal.log(best)
         _log.info("resuming from the checkpoint of epoch %d", best.epoch)
         if journal.has_logged(settings.last_epoch(best.epoch)):
-            return resumed
+            return model, best
     else:
-        layers = _with_new_head(base.layers[len(frozen) :], examples, size, settings)
+        layers = _with_new_head(base.layers[len(frozen) :], examples, settings)
+        progress = Progress(layers, no_moments(layers))
         best = Epoch(0, math.nan, math.nan, math.inf, math.nan)
 
-    def train(layers: Sequence[Layer], epoch: int) -> tuple[list[Layer], float, float]:
-        return train_epoch(examples.for_epoch(epoch), examples.shape, size, layers, epoch, settings)
+    def train(progress: Progress, epoch: int) -> tuple[Progress, float, float]:
+        rows = examples.for_epoch(epoch)
+        return train_epoch(rows, examples.shape, examples.size, progress, epoch, settings)
 
     epoch, upcoming = best.epoch, None
     with concurrent_jobs(folder.spark) as start:
         while epoch < settings.last_epoch(best.epoch):
             epoch += 1
-            layers, *fit = upcoming.result() if upcoming else train(layers, epoch)
+            progress, *fit = upcoming.result() if upcoming else train(progress, epoch)
             # An epoch that is sure to be needed trains while this one is validated and saved.
             is_needed = epoch < settings.last_epoch(best.epoch)
-            upcoming = start(train, layers, epoch + 1) if is_needed else None
-            metrics = Epoch(epoch, *fit, *_validate(examples, layers))
+            upcoming = start(train, progress, epoch + 1) if is_needed else None
+            metrics = Epoch(epoch, *fit, *_validate(examples, progress.layers))
             if metrics.val_loss < best.val_loss:
-                best = metrics
-                journal.save_checkpoint(replace(base, layers=frozen + layers), metrics)
+                best, model = metrics, replace(base, layers=[*frozen, *progress.layers])
+                journal.save_checkpoint(Checkpoint(model, metrics, progress.moments))
             journal.log(metrics)
             _log.info("epoch %d: loss %.4f, accuracy %.3f; in validation %.4f, %.3f", *metrics)
     if not best.epoch:
         raise ValueError("no epoch reached a finite validation loss")
-    return journal.latest_checkpoint()
+    kept = journal.latest_checkpoint()
+    return kept.model, kept.metrics
 
 
 def train_epoch(
     examples: DataFrame,
     shape: tuple[int, ...],
     size: int,
-    layers: Sequence[Layer],
+    progress: Progress,
     epoch: int,
     settings: TrainingSettings,
-) -> tuple[list[Layer], float, float]:
-    """One pass over ``size`` examples: the averaged layers, the mean loss and the accuracy."""
-    base_shards = min(BASE_SHARDS, math.ceil(size / settings.batch_size))
-    shards = max(base_shards, math.ceil(size / settings.shard_rows))
-    draw = seeded_hash(settings.seed, f"shards:{epoch}", "image_id")
+) -> tuple[Progress, float, float]:
+    """One pass over ``size`` examples: the progress after it, the mean loss and the accuracy."""
+    totals = np.zeros(3)
+    for number, rows in enumerate(_rounds(examples, size, epoch, settings)):
+        progress, *results = _train_round(rows, shape, progress, [epoch, number], settings)
+        totals += results
+    seen, loss, correct = totals.tolist()
+    return progress, loss / seen, correct / seen
+
+
+def _rounds(
+    examples: DataFrame, size: int, epoch: int, settings: TrainingSettings
+) -> Iterator[DataFrame]:
+    """The examples of each round with their ``draw``. Their features are computed only once."""
+    per_round = settings.workers * settings.steps_per_round * settings.batch_size
+    draw = seeded_hash(settings.seed, f"shards:{epoch}", "image_id").alias("draw")
+    drawn = examples.select("image_id", "label", "features", draw)
+    if size <= per_round:
+        yield drawn
+        return
+    turn = seeded_hash(settings.seed, f"rounds:{epoch}", "image_id")
+    dealt = drawn.withColumn("round", F.pmod(turn, math.ceil(size / per_round)))
+    folder = new_folder(examples.sparkSession, "rounds")
+    write_parquet(dealt.repartition("round", F.pmod("draw", settings.workers)), folder, ["round"])
+    for name in folder.names():
+        if name.startswith("round="):
+            yield read_parquet(folder / name, drawn.schema)
+
+
+def _train_round(
+    rows: DataFrame,
+    shape: tuple[int, ...],
+    progress: Progress,
+    when: list[int],
+    settings: TrainingSettings,
+) -> tuple[Progress, int, float, int]:
+    """The workers' averaged progress, and the examples, summed loss and correct calls behind it."""
+    spark = rows.sparkSession
     dealt = (
-        examples.withColumn("shard", F.pmod(draw, shards).cast("int"))
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions("shard", draw, "image_id")
+        rows.withColumn("shard", F.pmod("draw", settings.workers).cast("int"))
+        .repartitionById(settings.workers, "shard")
+        .sortWithinPartitions("shard", "draw", "image_id")
         .select("shard", "label", "features")
     )
-    with closing(SharedLayers(examples.sparkSession, layers)) as shared:
+    with ExitStack() as broadcasts:
+        shared = broadcasts.enter_context(closing(SharedLayers(spark, progress.layers)))
+        # The moments are twice as large as the weights, whose size has just been checked.
+        moments = spark.sparkContext.broadcast(tuple(progress.moments))
+        broadcasts.callback(moments.destroy)
 
         def fit_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, rows in groupby(chain.from_iterable(map(_rows, batches)), itemgetter(0)):
-                vector, *totals = descend(
+            for shard, own in groupby(chain.from_iterable(map(_rows, batches)), itemgetter(0)):
+                state, steps, *totals = descend(
                     shared.get(),
-                    _mini_batches(rows, shape, settings.batch_size),
-                    settings.learning_rate * base_shards,
+                    Moments(*moments.value),
+                    _mini_batches(own, shape, settings.batch_size),
+                    settings.learning_rate,
                     settings.dropout,
-                    np.random.default_rng([settings.seed, epoch, shard]),
+                    np.random.default_rng([settings.seed, *when, shard]),
                 )
-                update = np.int32(shard), *totals, vector.tobytes()
-                names = ["shard", "examples", "loss", "correct", "vector"]
-                yield pa.record_batch([[value] for value in update], names=names)
+                update = np.int32(shard), float(steps), *totals, state.tobytes()
+                yield pa.record_batch([[value] for value in update], names=_UPDATE_COLUMNS)
 
         updates = dealt.mapInArrow(fit_shards, _UPDATE_SCHEMA)
-        fan_in = max(2, settings.merge_bytes // to_vector(layers).nbytes)
-        _, seen, loss, correct, vector = _average_in_tiers(updates, shards, fan_in)
-    return from_vector(layers, np.frombuffer(vector, np.float32)), loss / seen, correct / seen
+        fan_in = max(2, settings.merge_bytes // (3 * progress.moments.sums[0].nbytes))
+        _, steps, *results, state = _average_in_tiers(updates, settings.workers, fan_in)
+    state = np.frombuffer(state, np.float32).reshape(3, -1)
+    return Progress(from_vector(progress.layers, state[0]), Moments(state[1:], steps)), *results
 
 
 def _with_new_head(
-    tail: Sequence[Layer], examples: Examples, size: int, settings: TrainingSettings
+    tail: Sequence[Layer], examples: Examples, settings: TrainingSettings
 ) -> list[Layer]:
     """``tail``, a normalisation fitted to its output, and Glorot-initialised dense layers."""
     layers = [*tail, Layer("flatten", "head", "flatten")]
@@ -176,7 +235,7 @@ def _with_new_head(
         total += values.sum(axis=0), np.square(values).sum(axis=0)
 
     features = examples.training.select("features")
-    mean, square = sum_over_batches(features, add_moments, (2, width)) / size
+    mean, square = sum_over_batches(features, add_moments, (2, width)) / examples.size
     deviation = math.sqrt(max(np.mean(square - mean**2), 0.0)) or 1.0
     scale, shift = np.full((1, width), 1 / deviation, np.float32), np.float32(-mean / deviation)
     layers.append(Layer("normalize", "head", "normalize", weights=scale, bias=shift))
@@ -223,11 +282,10 @@ def _average_in_tiers(updates: DataFrame, shards: int, fan_in: int) -> tuple:
 
 
 def _average(updates: pa.Table) -> tuple:
-    """One update that stands for several, their weights weighted by the examples they saw."""
-    shards, seen, loss, correct = (
-        updates[name].to_numpy() for name in ("shard", "examples", "loss", "correct")
-    )
-    order, shares = np.argsort(shards), (seen / seen.sum()).astype(np.float32)
-    vectors = (np.frombuffer(updates["vector"][at].as_buffer(), np.float32) for at in order)
-    vector = reduce(iadd, map(np.multiply, vectors, shares[order]))
-    return shards.min(), int(seen.sum()), math.fsum(loss), int(correct.sum()), vector.tobytes()
+    """One update that stands for several, their states weighted by the examples they saw."""
+    shards, steps, seen, loss, correct = (updates[name].to_numpy() for name in _UPDATE_COLUMNS[:-1])
+    order, shares = np.argsort(shards), seen / seen.sum()
+    states = (np.frombuffer(updates["state"][at].as_buffer(), np.float32) for at in order)
+    state = reduce(iadd, map(np.multiply, states, shares[order].astype(np.float32)))
+    totals = int(seen.sum()), math.fsum(loss), int(correct.sum())
+    return shards.min(), math.fsum(steps * shares), *totals, state.tobytes()

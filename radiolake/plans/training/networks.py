@@ -1,8 +1,9 @@
 """Training the dense classifier head.
 
 All three jobs write the ``history`` per epoch, ``checkpoints`` and the kept ``model``. Run again
-with the same ``output_dir``, they resume from the latest checkpoint. The backbone is that of the
-archive's network, or of the model in ``model_dir``. Other keywords are ``TrainingSettings``.
+with the same ``output_dir``, they resume from the latest checkpoint, and refuse to if the images,
+their content or the settings have changed. The backbone is that of the archive's network, or of
+the model in ``model_dir``. Other keywords are ``TrainingSettings``.
 """
 
 from dataclasses import replace
@@ -13,18 +14,30 @@ from pyspark.sql import functions as F
 
 from radiolake.functions.metrics import apply_threshold
 from radiolake.operators import curves, sampling, transforms
-from radiolake.operators.sampling import TRAIN, VALIDATION
+from radiolake.operators.ordering import first_per_key
+from radiolake.operators.sampling import TRAIN, UNUSED, VALIDATION
 from radiolake.operators.scoring import SharedLayers, extract_features, feature_score, score_images
 from radiolake.operators.training import Examples, TrainingSettings, fit_classifier
 from radiolake.plans.inference.models import scoring_model
 from radiolake.plans.populations import labelled_images
-from radiolake.plans.training.batches import decoded_sets
 from radiolake.protocol import INPUT_SIDE, VALIDATION_THRESHOLD
 from radiolake.sources.archive import Archive
 from radiolake.sources.features import stored_vectors
 from radiolake.sources.locations import Location, output_folder
 from radiolake.sources.models import Model, save_model
-from radiolake.sources.tables import cached, materialize, spread, write_results
+from radiolake.sources.scans import measure_image_files, readable, select_scans, unreadable
+from radiolake.sources.tables import (
+    cached,
+    checksum,
+    materialize,
+    newest_version,
+    read_parquet,
+    spread,
+    write_results,
+)
+
+# What decides whether two runs learn from the same images; ``file_hash`` stands for the content.
+_IMAGE_IDENTITY = ("image_id", "label", "split", "file_hash")
 
 
 def fit_dense_head(
@@ -49,7 +62,10 @@ def fit_dense_head(
     usable = images.where(F.isnotnull("features"))
     training, validation = (usable.where(F.col("split") == name) for name in (TRAIN, VALIDATION))
     base = Model([], "features", VALIDATION_THRESHOLD, (width,))
-    examples = Examples(training, lambda epoch: training, validation, (width,))
+    identity = checksum(training.union(validation), "image_id", "label", "split", "features")
+    examples = Examples(
+        training, lambda epoch: training, validation, (width,), training.count(), identity
+    )
     model, best = fit_classifier(base, 0, examples, output, settings)
     save_model(model, output / "model")
     score = feature_score(SharedLayers(spark, model.layers)).alias("score")
@@ -67,7 +83,8 @@ def train_pneumonia_classifier(
     """Train the head on the frozen backbone, from PNG files augmented afresh in every epoch.
 
     Returns the ``validation_scores`` of the reloaded best checkpoint, and also writes their ROC,
-    precision-recall and F1 ``curve_points`` and the ``unusable_images``.
+    precision-recall and F1 ``curve_points``, the ``unusable_images``, and the decoded ``images``,
+    which a resumed run reads instead of the files.
     """
     archive = Archive(spark, archive_dir)
     output = output_folder(spark, output_dir, "train_pneumonia_classifier")
@@ -102,7 +119,7 @@ def _train_on_images(
     frozen = SharedLayers(spark, base.layers[: len(base.layers) - unfrozen], base.graph)
     shape = frozen.grey_predictor()(np.zeros((1, INPUT_SIDE, INPUT_SIDE, 1))).shape[1:]
 
-    images = decoded_sets(archive, [TRAIN, VALIDATION], output, settings.seed)
+    images = _decoded_sets(archive, output, settings.seed)
     training, validation = (
         spread(images.where(F.col("split") == name)) for name in (TRAIN, VALIDATION)
     )
@@ -116,8 +133,9 @@ def _train_on_images(
         extract_features(rows, frozen, transforms.validation_levels())
         for rows in (training, validation)
     )
-    with cached(training), cached(plain), cached(held_out):
-        examples = Examples(plain, augmented, held_out, shape)
+    size = images.where(F.col("split") == TRAIN).count()
+    examples = Examples(plain, augmented, held_out, shape, size, checksum(images, *_IMAGE_IDENTITY))
+    with cached(training), cached(held_out):
         model, best = fit_classifier(base, unfrozen, examples, output, settings)
     save_model(model, output / "model")
 
@@ -135,3 +153,25 @@ def _train_on_images(
     points = curves.f1_curve(curves.roc_curve(curves.score_curve(scores, ["best_epoch"])))
     write_results(points, output / "curve_points")
     return scores
+
+
+def _decoded_sets(archive: Archive, output: Location, seed: int) -> DataFrame:
+    """The readable images of both balanced sets, grey and shrunk to the model's size.
+
+    They are decoded into ``images`` once. Later runs only check that the files are still the same.
+    """
+    splits = sampling.balanced_splits(labelled_images(archive), seed=seed)
+    files = archive.read("png_files").withColumn("file_hash", F.xxhash64("content"))
+    shrink = transforms.chain(transforms.grey(), transforms.shrink_nearest())
+    with cached(splits.where(F.col("split") != UNUSED)) as wanted:
+        decoded = measure_image_files(wanted, files, shrink, keep=["file_hash"])
+        if stored := newest_version(output / "images"):
+            images = read_parquet(stored, decoded.schema)
+            chosen = first_per_key(select_scans(files, "file_hash"), ["image_id"], ["path"])
+            current = wanted.join(chosen, "image_id", "left")
+            if checksum(current, *_IMAGE_IDENTITY) != checksum(images, *_IMAGE_IDENTITY):
+                raise ValueError(f"{output.path} belongs to a run with other data or settings")
+        else:
+            images = write_results(decoded, output / "images", ["split"])
+    write_results(unreadable(images, "split"), output / "unusable_images")
+    return readable(images).drop("path", "error")

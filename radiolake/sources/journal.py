@@ -1,10 +1,13 @@
 """The durable record of one training run: its history and its checkpoints."""
 
+import uuid
 from dataclasses import replace
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 
+from radiolake.kernels.descent import Moments
 from radiolake.sources.locations import Location
 from radiolake.sources.models import Model, has_model, load_model, parquet_bytes, save_model
 
@@ -19,6 +22,14 @@ class Epoch(NamedTuple):
     val_binary_accuracy: float
 
 
+class Checkpoint(NamedTuple):
+    """All that a run needs to go on from the end of an epoch."""
+
+    model: Model
+    metrics: Epoch
+    moments: Moments
+
+
 class TrainingJournal:
     """Keeps ``history``, a Parquet table with a file per epoch, and ``checkpoints`` in a folder.
 
@@ -38,19 +49,27 @@ class TrainingJournal:
             content = parquet_bytes(pa.Table.from_pylist([metrics._asdict()]))
             self._history.add_file(f"epoch-{metrics.epoch:04d}.parquet", content)
 
-    def save_checkpoint(self, model: Model, metrics: Epoch) -> None:
-        notes = {"identity": self._identity, "metrics": metrics._asdict()}
-        name = f"epoch-{metrics.epoch:04d}-loss-{metrics.val_loss:.4f}"
-        save_model(replace(model, notes=notes), self._checkpoints / name)
+    def save_checkpoint(self, checkpoint: Checkpoint) -> None:
+        """Store the optimiser's state, then the model, which marks the checkpoint complete."""
+        model, metrics, moments = checkpoint
+        folder = self._checkpoints / f"epoch-{metrics.epoch:04d}-loss-{metrics.val_loss:.4f}"
+        sums = f"moments-{uuid.uuid4().hex}.bin"
+        folder.add_file(sums, moments.sums.astype("<f4").tobytes())
+        state = {"sums": sums, "steps": moments.steps}
+        notes = {"identity": self._identity, "metrics": metrics._asdict(), "moments": state}
+        save_model(replace(model, notes=notes), folder)
 
-    def latest_checkpoint(self) -> tuple[Model, Epoch] | None:
+    def latest_checkpoint(self) -> Checkpoint | None:
         """The last checkpoint, which is also the best, loaded from its files."""
         for name in reversed(self._checkpoints.names()):
-            if has_model(self._checkpoints / name):
-                model = load_model(self._checkpoints / name)
+            if has_model(folder := self._checkpoints / name):
+                model = load_model(folder)
                 if model.notes["identity"] != self._identity:
                     raise ValueError(
                         f"{self._checkpoints.path} belongs to a run with other data or settings"
                     )
-                return model, Epoch(**model.notes["metrics"])
+                state = model.notes["moments"]
+                sums = np.frombuffer((folder / state["sums"]).read_bytes(), "<f4").reshape(2, -1)
+                metrics = Epoch(**model.notes["metrics"])
+                return Checkpoint(model, metrics, Moments(sums, state["steps"]))
         return None

@@ -4,20 +4,24 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
 from radiolake.kernels import descent
-from radiolake.kernels.network import Layer
+from radiolake.kernels.network import Layer, forward
 from radiolake.operators import training
 from radiolake.operators.training import TrainingSettings
 from radiolake.plans.inference.screening import screen_dicom
 from radiolake.plans.training import networks, splits
+from radiolake.sources import scans
 from radiolake.sources.journal import TrainingJournal
-from radiolake.sources.models import load_model
-from radiolake.sources.tables import read_results
+from radiolake.sources.models import Model, load_model
+from radiolake.sources.tables import materialize, read_results
 from tests.support import slow
+from tests.support.archives import read_rows, write_archive
 from tests.support.compare import assert_same_rows, keyed, rows_of
+from tests.support.encoders import png_file
 from tests.support.failures import Stopped
 
 SMALL = {"hidden_units": (8, 4), "epochs": 4, "learning_rate": 0.01}
@@ -67,26 +71,53 @@ def test_steps_match_textbook_adam():
         gradient = loss_and_gradient(expected, dropout=0.0)[1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         expected -= 0.01 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-7)
-    vector, seen, *_ = descent.descend(
-        small_network(), [small_batch()] * 5, 0.01, 0.0, np.random.default_rng()
-    )
-    assert seen == 30
-    assert_allclose(vector, expected, atol=1e-5)
+    layers, moments = small_network(), descent.no_moments(small_network())
+    for batches in (2, 3):
+        state, steps, seen, *_ = descent.descend(
+            layers, moments, [small_batch()] * batches, 0.01, 0.0, np.random.default_rng()
+        )
+        layers, moments = descent.from_vector(layers, state[0]), descent.Moments(state[1:], steps)
+        assert seen == 6 * batches
+    assert_allclose(state[0], expected, atol=1e-5)
 
 
 def test_averaging_in_tiers_and_partitioning_do_not_change_an_epoch(spark):
     rows = [(str(n), int(y), x.ravel().tolist()) for n, (x, y) in enumerate(zip(*small_batch(200)))]
     examples = spark.createDataFrame(rows, "image_id string, label int, features array<float>")
-    at_once = TrainingSettings(shard_rows=20, batch_size=8, learning_rate=0.01)
+    at_once = TrainingSettings(workers=5, steps_per_round=3, batch_size=8, learning_rate=0.01)
+    start = training.Progress(small_network(), descent.no_moments(small_network()))
     (first, *first_fit), (second, *second_fit) = (
-        training.train_epoch(table, (5, 5, 2), 200, small_network(), 1, settings)
+        training.train_epoch(table, (5, 5, 2), 200, start, 1, settings)
         for table, settings in [
             (examples, at_once), (examples.repartition(3), replace(at_once, merge_bytes=1))
         ]
     )
-    assert_allclose(descent.to_vector(first), descent.to_vector(second), atol=1e-6)
+    assert_allclose(descent.to_vector(first.layers), descent.to_vector(second.layers), atol=1e-6)
     assert first_fit == pytest.approx(second_fit)
 
+    still = replace(at_once, learning_rate=0.0, dropout=0.0)
+    _, loss, _ = training.train_epoch(examples, (5, 5, 2), 200, start, 1, still)
+    inputs, truth = small_batch(200)
+    assert loss == pytest.approx(slow.log_loss(truth, forward(small_network(), inputs)[:, 0]))
+
+
+def test_four_times_the_examples_give_a_clearly_better_model(spark, output):
+    def examples(size: int, seed: int):
+        features = np.random.default_rng(seed).normal(size=(size, 8)).astype(np.float32)
+        label = (features[:, :3].prod(axis=1) > 0).astype(np.int32)
+        columns = {"image_id": np.arange(size).astype(str), "label": label, "features": [*features]}
+        return materialize(spark.createDataFrame(pa.table(columns)), "examples")
+
+    settings = TrainingSettings(hidden_units=(64, 32), dropout=0.0, epochs=1)
+    held_out, losses = examples(4_096, seed=0), []
+    for size in (32_768, 131_072):
+        rows = examples(size, seed=1)
+        sets = training.Examples(rows, lambda epoch: rows, held_out, (8,), size, "made up")
+        base = Model([], "features", 0.5, (8,))
+        _, best = training.fit_classifier(base, 0, sets, output / str(size), settings)
+        losses.append(best.val_loss)
+    assert losses[1] < losses[0] - 0.1
+
 
 def history(spark, folder) -> list[dict]:
     return rows_of(spark.read.parquet(f"{folder}/history").orderBy("epoch"))
@@ -178,11 +209,24 @@ def test_training_stops_once_patience_runs_out(spark, awkward_archive, output):
     assert checkpoint_epochs(output.path) == [1]
 
 
-def test_a_stopped_run_resumes_to_the_same_model(spark, awkward_archive, tmp_path, monkeypatch):
-    def run(folder, **settings):
-        return networks.fit_dense_head(
-            spark, awkward_archive, str(tmp_path / folder), **SMALL | settings
-        )
+def with_other_content(archive: str, folder: Path) -> str:
+    """The same images and labels, with other pixels in readable files and negated vectors."""
+    files, vectors = read_rows(archive, "png_files"), read_rows(archive, "image_features")
+    for file in files:
+        if slow.png_pixels(file["content"]) is not None:
+            file["content"] = png_file([[1, 2], [3, 4]])
+    for row in vectors:
+        row["features"] = row["features"] and [value and -value for value in row["features"]]
+    studies = read_rows(archive, "studies")
+    return write_archive(folder, studies=studies, png_files=files, image_features=vectors)
+
+
+@pytest.mark.parametrize("job", [networks.fit_dense_head, networks.train_pneumonia_classifier])
+def test_a_stopped_run_resumes_to_the_same_model(
+    spark, awkward_archive, tmp_path, monkeypatch, job
+):
+    def run(folder, archive=awkward_archive, **settings):
+        return job(spark, archive, str(tmp_path / folder), **SMALL | settings)
 
     expected = rows_of(run("whole"))
     log, train_epoch, trained = TrainingJournal.log, training.train_epoch, []
@@ -201,9 +245,12 @@ def test_a_stopped_run_resumes_to_the_same_model(spark, awkward_archive, tmp_pat
         run("stopped")
     latest = checkpoint_epochs(tmp_path / "stopped")[-1]
     monkeypatch.setattr(training, "train_epoch", counted)
+    monkeypatch.setattr(scans, "_decode", None)
     for _ in range(2):
         assert_same_rows(run("stopped"), expected)
         assert trained == list(range(latest + 1, 5))
     assert_same_rows(history(spark, tmp_path / "stopped"), history(spark, tmp_path / "whole"))
     with pytest.raises(ValueError, match="other data or settings"):
         run("stopped", seed=1)
+    with pytest.raises(ValueError, match="other data or settings"):
+        run("stopped", with_other_content(awkward_archive, tmp_path / "changed"))
