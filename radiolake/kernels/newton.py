@@ -1,4 +1,4 @@
-"""Newton's method for small logistic models, several at a time."""
+"""Newton's method for logistic models, several at a time."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -10,6 +10,8 @@ MAX_PASSES = 60
 _TOLERANCE = 1e-13
 # A loss that rises by less than this share has only been summed in another order.
 _NOISE = 1e-11
+# Nor has a fit converged while its gradient has a larger entry outside the subspace in use.
+_FLAT = 1e-10
 
 
 class Minimum(NamedTuple):
@@ -20,48 +22,75 @@ class Minimum(NamedTuple):
     converged: np.ndarray
 
 
-def term_count(size: int) -> int:
-    """The length of ``logistic_terms`` for a model with ``size`` parameters."""
-    return 1 + size + size * size
+def term_count(size: int, directions: int | None = None) -> int:
+    """The length of ``logistic_terms`` for ``size`` parameters and a basis of ``directions``."""
+    return 1 + size + (directions or size) ** 2
 
 
 def logistic_terms(
-    design: np.ndarray, positives: np.ndarray, totals: np.ndarray | float, parameters: np.ndarray
+    design: np.ndarray,
+    positives: np.ndarray,
+    totals: np.ndarray | float,
+    parameters: np.ndarray,
+    basis: np.ndarray | None = None,
 ) -> np.ndarray:
     """Cross-entropy, gradient and Hessian, summed over rows and laid end to end.
 
     A row weighs ``totals``, of which ``positives`` belong to class 1. Terms of disjoint rows add.
+    With a ``basis``, the Hessian is that along its columns only.
     """
     margin = design @ parameters
     softplus = np.logaddexp(0, margin)
     probability = np.exp(margin - softplus)
     loss = np.sum(totals * softplus - positives * margin)
     gradient = (totals * probability - positives) @ design
-    hessian = (design.T * (totals * probability * (1 - probability))) @ design
+    along = design if basis is None else design @ basis
+    hessian = (along.T * (totals * probability * (1 - probability))) @ along
     return np.concatenate([[loss], gradient, hessian.ravel()])
 
 
 def minimize(
     terms_at: Callable[[np.ndarray], np.ndarray], start: np.ndarray, max_passes: int = MAX_PASSES
 ) -> Minimum:
-    """Minimise each model's loss, halving any step that overshoots.
+    """Minimise the loss of each small model, halving any step that overshoots.
 
     ``terms_at`` maps one row of parameters per model to one row of ``logistic_terms`` per model,
     so that a single pass over the data serves all of them.
     """
+    return minimize_in_subspaces(lambda at, _: terms_at(at), start, start.shape[1], max_passes)
+
+
+def minimize_in_subspaces(
+    terms_at: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    start: np.ndarray,
+    directions: int,
+    max_passes: int,
+) -> Minimum:
+    """``minimize`` at a cost that is linear in the parameters (Narkiss and Zibulevsky, 2005).
+
+    Each step is Newton's within a few ``directions``, those of the latest gradients and steps.
+    ``terms_at`` also gets their basis for each model.
+    """
     models, size = start.shape
     best, step = start.astype(np.float64), np.zeros((models, size))
     best_loss, converged = np.full(models, np.inf), np.zeros(models, bool)
+    bases = np.tile(np.eye(size, directions), (models, 1, 1))
     for _ in range(max_passes):
-        loss, gradient, hessian = np.split(terms_at(best + step), [1, 1 + size], axis=1)
+        loss, gradients, hessians = np.split(terms_at(best + step, bases), [1, 1 + size], axis=1)
         improved = ~converged & (loss[:, 0] <= best_loss * (1 + _NOISE))
         step[~converged & ~improved] /= 2
         best[improved] += step[improved]
         best_loss[improved] = loss[improved, 0]
-        inverse = np.linalg.pinv(hessian[improved].reshape(-1, size, size), hermitian=True)
-        step[improved] = -np.einsum("mij,mj->mi", inverse, gradient[improved])
-        gain = -np.einsum("mi,mi->m", step, gradient) / 2
-        converged |= improved & (gain <= _TOLERANCE * best_loss)
+        for model in np.flatnonzero(improved):
+            basis, gradient = bases[model], gradients[model]
+            inverse = np.linalg.pinv(hessians[model].reshape(directions, -1), hermitian=True)
+            step[model] = -basis @ (inverse @ (gradient @ basis))
+            gain, unseen = -step[model] @ gradient / 2, gradient - basis @ (gradient @ basis)
+            if np.abs(unseen).max() > _FLAT:
+                newest_first = np.column_stack([unseen, step[model], basis])
+                bases[model], _ = np.linalg.qr(newest_first[:, :directions])
+            else:
+                converged[model] = gain <= _TOLERANCE * best_loss[model]
         if converged.all():
             break
     return Minimum(best + step * converged[:, None], best_loss, converged)

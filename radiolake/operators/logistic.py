@@ -1,7 +1,8 @@
 """Ridge-penalised logistic regression on rows of ``(label, features)``.
 
-A Newton step needs only a sum over the rows, so a fit takes a handful of distributed passes, and
-all folds and penalties of a cross-validation share the same passes.
+A Newton step needs only a sum over the rows, so a fit is a series of distributed passes, which all
+folds and penalties of a cross-validation share. Curvature is measured along a fixed number of
+directions, so time and memory are linear in the length of the vectors.
 """
 
 from collections.abc import Sequence
@@ -13,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiolake.kernels.network import Layer, sigmoid
-from radiolake.kernels.newton import logistic_terms, minimize, term_count
+from radiolake.kernels.newton import logistic_terms, minimize_in_subspaces, term_count
 from radiolake.operators.arrow import as_matrix, sum_over_batches
 
-# Each pass returns a Hessian per model to the application, which limits the vectors' length.
-MAX_TERMS = 2**23
+DIRECTIONS = 40
+MAX_PASSES = 1_000
 
 
 class LogisticFit(NamedTuple):
@@ -54,29 +55,27 @@ def fit_logistic(
     if not models:
         return []
 
-    size = width + 1
-    if len(models) * term_count(size) > MAX_TERMS:
-        raise ValueError(f"{width} features are too many for {len(models)} exact fits at once")
-    ridge = np.diag([1.0] * width + [0.0])
+    size, directions = width + 1, min(width + 1, DIRECTIONS)
 
-    def terms_at(parameters: np.ndarray) -> np.ndarray:
+    def terms_at(parameters: np.ndarray, bases: np.ndarray) -> np.ndarray:
         def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
             in_fold, labels = batch["fold"].to_numpy(), batch["label"].to_numpy()
             design = _design(batch["features"])
-            for model, (held_out, _) in enumerate(models):
+            for own, (held_out, _), at, basis in zip(total, models, parameters, bases):
                 weight = (in_fold != held_out) / remaining[held_out].sum()
-                total[model] += logistic_terms(design, labels * weight, weight, parameters[model])
+                own += logistic_terms(design, labels * weight, weight, at, basis)
 
-        terms = sum_over_batches(rows, add_batch, (len(models), term_count(size)))
-        for model, ((_, penalty), at) in enumerate(zip(models, parameters)):
-            terms[model] += penalty * np.hstack([at @ ridge @ at / 2, ridge @ at, ridge.ravel()])
+        terms = sum_over_batches(rows, add_batch, (len(models), term_count(size, directions)))
+        for own, (_, penalty), at, basis in zip(terms, models, parameters[:, :-1], bases[:, :-1]):
+            own += penalty * np.hstack([at @ at / 2, at, 0, (basis.T @ basis).ravel()])
         return terms
 
     start = np.zeros((len(models), size))
     start[:, -1] = [np.log(remaining[out][1] / remaining[out][0]) for out, _ in models]
+    minimum = minimize_in_subspaces(terms_at, start, directions, MAX_PASSES)
     return [
         LogisticFit(*model, parameters, float(objective), bool(converged))
-        for model, parameters, objective, converged in zip(models, *minimize(terms_at, start))
+        for model, parameters, objective, converged in zip(models, *minimum)
     ]
 
 

@@ -109,7 +109,7 @@ def _compare_penalties(scores: DataFrame) -> DataFrame:
     mean_areas = areas.groupBy("penalty").agg(F.avg("roc_auc").alias("roc_auc"))
     best = losses.orderBy(F.asc_nulls_last("loss"), F.desc("penalty")).limit(1).select("penalty")
     compared = losses.join(mean_areas, "penalty", "left")
-    return compared.withColumn("chosen", F.col("penalty") == best.scalar())
+    return compared.withColumn("chosen", F.isnotnull("loss") & (F.col("penalty") == best.scalar()))
 
 
 def _examples(archive: Archive, vectors: Vectors, *columns: str) -> DataFrame:

@@ -21,13 +21,18 @@ class Vectors(NamedTuple):
 
 
 def stored_vectors(archive: Archive, features_dir: str | None = None) -> Vectors:
-    """The complete vectors in a table that ``extract_features`` wrote, or else the archive's."""
+    """The complete vectors in a table that ``extract_features`` wrote, or else the archive's.
+
+    An extracted table's width is the length that most of its vectors have, the greater on ties.
+    """
     if not features_dir:
         return Vectors(complete_vectors(archive.read("image_features")), FEATURE_WIDTH)
     extracted = read_results(Location(archive.spark, str(features_dir)))
-    if (example := extracted.first()) is None:
+    widths = extracted.groupBy(F.array_size("features").alias("width")).count()
+    commonest = widths.where(F.col("width") > 0).orderBy(F.desc("count"), F.desc("width")).first()
+    if commonest is None:
         raise ValueError(f"{features_dir} holds no vectors")
-    width = len(example.features)
+    width = commonest.width
     return Vectors(complete_vectors(extracted, width), width)
 
 

@@ -3,6 +3,7 @@
 import shutil
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from radiolake.kernels import newton
@@ -10,7 +11,7 @@ from radiolake.plans.training import baseline
 from radiolake.sources.archive import Archive
 from radiolake.sources.locations import Location
 from radiolake.sources.models import IncompleteModel, Model, load_model, read_layers, save_model
-from radiolake.sources.tables import read_results
+from radiolake.sources.tables import read_results, write_results
 from tests.support import slow
 from tests.support.archives import write_archive
 from tests.support.compare import assert_same_rows, keyed, rows_of
@@ -42,10 +43,24 @@ def test_one_class_gives_no_scores(spark, tmp_path):
     assert_same_rows(baseline.fit_logistic_head(spark, archive), [("a.png", 0, None)])
     assert_same_rows(
         baseline.cross_validate_head(spark, archive, penalties=[0.1, 1.0]),
-        [(0.1, 0, 0, None, None, False), (1.0, 0, 0, None, None, True)],
+        [(0.1, 0, 0, None, None, False), (1.0, 0, 0, None, None, False)],
     )
 
 
+def test_wide_extracted_vectors_fit_whatever_comes_first(spark, tmp_path, output):
+    features = np.random.default_rng(0).normal(0, 0.01, (12, 25_088)).astype(np.float32)
+    truth, names = np.arange(12) % 2, [f"{number:02d}.png" for number in range(12)]
+    table = {"image_id": ["null", "short", *names], "features": [None, features[0, :2], *features]}
+    write_results(spark.createDataFrame(pa.table(table)).coalesce(1), output / "features")
+    studies = [(name, "Pneumonia" * label) for name, label in zip(names, truth)]
+    archive, stored = write_archive(tmp_path, studies=studies), f"{output.path}/features"
+    assert baseline.fit_logistic_head(spark, archive, output.path, 0.01, stored).count() == 12
+
+    (unit,) = load_model(output / "model").layers
+    errors = probabilities(features, np.append(unit.weights, unit.bias)) - truth
+    assert abs(errors @ features / 12 + 0.01 * unit.weights[:, 0]).max() < 1e-8
+
+
 def test_cross_validation(spark, archive, output):
     report = baseline.cross_validate_head(spark, archive, output.path)
     stored = read_results(output / "held_out_scores")
