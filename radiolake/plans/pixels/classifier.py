@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radiolake.functions.labels import label_flag
-from radiolake.kernels.levels import Mask
 from radiolake.operators import intensity
+from radiolake.operators.cleaning import union_rows
 from radiolake.operators.cohorts import cohort_examples
 from radiolake.operators.profiling import histogram, value_counts
 from radiolake.plans.populations import adults, sample_cohorts
-from radiolake.protocol import TISSUE_MASK
 from radiolake.sources.archive import Archive
 from radiolake.sources.locations import output_folder
 from radiolake.sources.scans import measure_image_files, readable, unreadable
@@ -19,14 +18,13 @@ from radiolake.sources.tables import cached, materialize, write_together
 
 
 def cohort_example_histograms(
-    spark: SparkSession, archive_dir: str, n: int = 1, bins: int = 256
+    spark: SparkSession, archive_dir: str, n: int = 1, bins: int = 256, offset: int = 0
 ) -> DataFrame:
-    """The unmasked histograms of each cohort's first ``n`` readable PNG files, side by side.
+    """The unmasked histograms of ``n`` readable PNG files per cohort, after the first ``offset``.
 
     Single cases show the background and saturation peaks that the mask has to cut off.
     """
-    members = _measured_members(Archive(spark, archive_dir), mask=None)
-    examples = cohort_examples(readable(members), n)
+    examples = cohort_examples(_first_readable(Archive(spark, archive_dir), offset + n), n, offset)
     by = ["cohort", "place", "image_id"]
     levels = examples.select(*by, F.inline(F.arrays_zip("levels", "counts")))
     return histogram(levels, "levels", bins, weight="counts", by=by)
@@ -79,9 +77,27 @@ def intensity_classifier_holdout(spark: SparkSession, archive_dir: str) -> DataF
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("label")))
 
 
-def _measured_members(archive: Archive, mask: Mask = TISSUE_MASK) -> DataFrame:
-    count = partial(intensity.level_counts, mask=mask)
-    return measure_image_files(sample_cohorts(archive), archive.read("png_files"), count)
+def _first_readable(archive: Archive, needed: int) -> DataFrame:
+    """The unmasked counts of each cohort's leading readable images, ``needed`` if it has as many.
+
+    Only the leaders are decoded. A cohort that is left short goes on with twice as many.
+    """
+    members, files = sample_cohorts(archive), archive.read("png_files")
+    count, measured, tried = partial(intensity.level_counts, mask=None), [], 0
+    while True:
+        with cached(cohort_examples(members, 2 * needed + tried, tried).drop("place")) as leaders:
+            measured.append(materialize(measure_image_files(leaders, files, count), "examples"))
+        tried += 2 * needed + tried
+        may_have_more = (F.count("*") == tried) & (F.count_if(F.isnull("error")) < needed)
+        states = union_rows(*measured).groupBy("cohort").agg(may_have_more).collect()
+        if not (short := [cohort for cohort, is_short in states if is_short]):
+            return readable(union_rows(*measured))
+        members = members.where(F.col("cohort").isin(short))
+
+
+def _measured_members(archive: Archive) -> DataFrame:
+    files = archive.read("png_files")
+    return measure_image_files(sample_cohorts(archive), files, intensity.level_counts)
 
 
 def _modes(pooled: DataFrame) -> dict[str, int]:
