@@ -9,13 +9,13 @@ from radiolake.plans.evaluation import curves, decisions, history
 from radiolake.plans.inference import scoring, screening
 from radiolake.plans.ingest import exports, images, loose_files, runs
 from radiolake.plans.metadata import cleaning, cohorts, distributions, report
-from radiolake.plans.pixels import classifier, levels, preparation
+from radiolake.plans.pixels import classifier, levels, pictures, preparation
 from radiolake.plans.training import baseline, batches, networks, splits
 
 _MODULES = (
     *(loose_files, runs, exports, images),
     *(cleaning, distributions, cohorts, report),
-    *(preparation, levels, classifier),
+    *(preparation, levels, classifier, pictures),
     *(splits, batches, baseline, networks),
     *(scoring, screening),
     *(curves, decisions, history),

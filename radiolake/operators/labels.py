@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radiolake.functions.labels import disease_array, has_label, label_array
@@ -14,6 +14,7 @@ from radiolake.operators.ordering import (
     running_count,
     slice_large_groups,
     top_per_group,
+    with_previous,
 )
 from radiolake.operators.profiling import value_counts
 
@@ -43,9 +44,9 @@ def label_vocabulary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return numbered.withColumnsRenamed({"index": "label_index", "size": "vocabulary_size"})
 
 
-def flag_vocabulary(rows: DataFrame) -> list[str]:
-    """The sorted labels of a table, as the list that ``multi_hot`` takes."""
-    labels = collect_small(explode_labels(rows).distinct(), MAX_FLAGS, "labels to flag")
+def flag_vocabulary(rows: DataFrame, max_flags: int = MAX_FLAGS) -> list[str]:
+    """The sorted labels of a table, for ``multi_hot``; more than ``max_flags`` are an error."""
+    labels = collect_small(explode_labels(rows).distinct(), max_flags, "labels to flag")
     return sorted(label for (label,) in labels)
 
 
@@ -131,6 +132,33 @@ def label_cooccurrence(rows: DataFrame) -> DataFrame:
     )
 
 
+def label_transitions(images: DataFrame) -> DataFrame:
+    """How often ``from_label`` on a patient's image is followed by ``to_label`` on their next.
+
+    Images are ordered by ``follow_up``, then name, and left out without a patient or a number.
+    ``n`` counts the steps and ``patients`` who made them; ``share`` is that of all steps from the
+    label, those to an image without labels included.
+    """
+    # One sortable key, so that a patient with a large part of all images can be cut into slices.
+    number = F.lpad((F.col("follow_up").cast("bigint") + 2**31).cast("string"), 10, "0")
+    visits = images.dropna(subset=["patient_id", "follow_up"]).select(
+        "patient_id", F.concat(number, "image_id").alias("visit"), label_array().alias("labels")
+    )
+    pairs = (
+        with_previous(visits, ["patient_id"], "visit", "labels")
+        .withColumn("from_label", F.explode("previous"))
+        .select("patient_id", "from_label", F.posexplode_outer("labels").alias("place", "to_label"))
+        .groupBy("from_label", "to_label")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_distinct("patient_id").alias("patients"),
+            F.count_if(F.zeroifnull("place") == 0).alias("steps"),
+        )
+    )
+    share = F.col("n") / F.sum("steps").over(Window.partitionBy("from_label"))
+    return pairs.withColumn("share", share).where(F.isnotnull("to_label")).drop("steps")
+
+
 def _text_array(values: Sequence[str]) -> Column:
     """A constant array of text, sent to the JVM in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from radiolake.operators import calibration, curves, decisions, sketches
 from radiolake.operators.bootstrap import bootstrap_intervals
+from radiolake.operators.comparison import compare_paired
 from radiolake.operators.history import RUN
+from radiolake.operators.skew import join_lookup
+from radiolake.plans.populations import latest_scores
 from radiolake.protocol import DEFAULT_SEED, VALIDATION_THRESHOLD
 from radiolake.sources.archive import Archive
 from radiolake.sources.locations import output_folder
-from radiolake.sources.tables import write_results, write_together
+from radiolake.sources.tables import materialize, write_results, write_together
 
 _log = logging.getLogger(__name__)
 
@@ -67,6 +70,29 @@ def bootstrap_metric_intervals(
     return bootstrap_intervals(_curve(spark, archive_dir), threshold, RUN, seed=seed)
 
 
+def compare_runs_paired(
+    spark: SparkSession, archive_dir: str, threshold: float = VALIDATION_THRESHOLD
+) -> DataFrame:
+    """Whether each run really beats the one that scored the most images.
+
+    The two are compared on the images that both scored under the same label: by ROC area, with
+    the standard error of the difference, and by the decisions that each alone gets right.
+    """
+    scores = materialize(latest_scores(Archive(spark, archive_dir)), "scores")
+    runs = scores.groupBy(*RUN).count()
+    widest = runs.orderBy(F.desc("count"), *RUN).first()
+    baseline_run = F.lit(widest and widest.run_id).cast("bigint")
+    is_baseline = F.col("run_id") == baseline_run
+    baseline = scores.where(is_baseline).select(
+        "image_id", F.col("label").alias("baseline_label"), F.col("score").alias("baseline")
+    )
+    shared = join_lookup(scores.where(~is_baseline), baseline, "image_id")
+    pairs = materialize(shared.where(F.col("label") == F.col("baseline_label")), "pairs")
+    others = runs.where(~is_baseline).select(*RUN, baseline_run.alias("baseline_run"))
+    compared = others.join(compare_paired(pairs, threshold, RUN), list(RUN), "left")
+    return compared.fillna(0, ["n", "positives", "gained", "lost"])
+
+
 def calibrate_scores(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None
 ) -> DataFrame:

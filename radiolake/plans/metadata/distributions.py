@@ -68,6 +68,12 @@ def label_cooccurrence(spark: SparkSession, archive_dir: str) -> DataFrame:
     return labels.label_cooccurrence(images)
 
 
+def follow_up_transitions(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Which findings follow which from one image of an adult patient to their next."""
+    studies = Archive(spark, archive_dir).read("studies")
+    return labels.label_transitions(adults(studies, "patient_id", "follow_up", "finding_labels"))
+
+
 def diseases_per_patient(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Each patient's images, distinct diseases, most diseases at once and pneumonia images."""
     studies = Archive(spark, archive_dir).read("studies").dropna(subset=["patient_id"])

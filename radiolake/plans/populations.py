@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from radiolake.functions import ColumnOrName
 from radiolake.functions.ages import parse_age
 from radiolake.functions.labels import label_flag
+from radiolake.functions.metrics import is_usable
 from radiolake.operators.cleaning import distinct_images, filter_range, union_rows
 from radiolake.operators.cohorts import contrast_cohorts
+from radiolake.operators.ordering import latest_per_key
 from radiolake.sources.archive import Archive
 from radiolake.sources.exports import FULL, SAMPLE
 
@@ -50,3 +52,10 @@ def sample_cohorts(archive: Archive, controls: Sequence[str] = ()) -> DataFrame:
     """The ``(cohort, image_id)`` of the sample's pneumonia and contrast cohorts, among adults."""
     members = contrast_cohorts(filter_range(sample_list(archive)), controls=controls)
     return members.select("cohort", "image_id").distinct()
+
+
+def latest_scores(archive: Archive) -> DataFrame:
+    """Each run's last usable ``label`` and ``score`` of each named image, the highest on ties."""
+    scores = archive.read("predictions").where(is_usable() & F.isnotnull("image_id"))
+    latest = latest_per_key(scores, ["run_id", "image_id"], ["scored_at", "score", "label"])
+    return latest.drop("scored_at")

@@ -14,7 +14,9 @@ DEFINED = sorted(path.stem for path in Path(plans.__file__).parent.glob("*/*.sql
 SLICED = [
     "best_checkpoints",
     "best_f1_threshold",
+    "compare_runs_paired",
     "early_stop",
+    "follow_up_transitions",
     "label_vocabulary",
     "model_evaluation_report",
     "performance_by_finding",
