@@ -90,11 +90,14 @@ def label_vocabulary(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def multi_hot_labels(
-    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str | None = None,
+    max_flags: int = labels.MAX_FLAGS,
 ) -> DataFrame:
     """A 0/1 flag per image and finding. Writes ``vocabulary``, which names the flags."""
     studies = Archive(spark, archive_dir).read("studies")
-    vocabulary = labels.flag_vocabulary(studies)
+    vocabulary = labels.flag_vocabulary(studies, max_flags)
     output = output_folder(spark, output_dir, "multi_hot_labels")
     write_results(labels.vocabulary_table(spark, vocabulary), output / "vocabulary")
     return labels.multi_hot(distinct_images(studies, "finding_labels"), vocabulary)

@@ -21,7 +21,10 @@ from radiolake.sources.tables import write_results, write_together
 
 
 def metadata_exploration_report(
-    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str | None = None,
+    max_flags: int = labels.MAX_FLAGS,
 ) -> DataFrame:
     """Clean both lists and report their adults' ages, genders, views, findings and combinations.
 
@@ -32,7 +35,7 @@ def metadata_exploration_report(
     archive.check("studies", "sample_studies")
     output = output_folder(spark, output_dir, "metadata_exploration_report")
     lists = metadata_lists(archive)
-    vocabulary = labels.flag_vocabulary(lists[FULL])
+    vocabulary = labels.flag_vocabulary(lists[FULL], max_flags)
     cleaned = {
         f"{source}_adults": labels.multi_hot(adults(rows, *CLINICAL_COLUMNS), vocabulary)
         for source, rows in lists.items()

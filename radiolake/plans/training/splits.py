@@ -19,7 +19,10 @@ from radiolake.sources.tables import write_results, write_together
 
 
 def training_manifest(
-    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str | None = None,
+    max_flags: int = labels.MAX_FLAGS,
 ) -> DataFrame:
     """Every image with its file, findings and class, and with untrusted ages blanked.
 
@@ -28,7 +31,7 @@ def training_manifest(
     """
     archive = Archive(spark, archive_dir)
     studies = archive.read("studies")
-    vocabulary = labels.flag_vocabulary(studies)
+    vocabulary = labels.flag_vocabulary(studies, max_flags)
     images = null_outliers(distinct_images(studies, *CLINICAL_COLUMNS))
     linked = attach_paths(images, select_scans(archive.read("png_files")))
     manifest = labels.multi_hot(linked, vocabulary).select(
