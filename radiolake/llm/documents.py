@@ -30,7 +30,7 @@ def with_results(docs: DataFrame, results: Column) -> DataFrame:
 
 
 def packed(docs: DataFrame, **working: Column) -> DataFrame:
-    """Working columns beside a struct ``row``, in which the caller's names can't clash with them."""
+    """Working columns beside a struct ``row``, where the caller's names can't clash with them."""
     columns = [value.alias(name) for name, value in working.items()]
     return docs.select(F.struct("*").alias("row"), *columns)
 

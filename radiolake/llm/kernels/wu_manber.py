@@ -39,7 +39,8 @@ def compile_patterns(source: Words, starts: np.ndarray, length: int) -> Patterns
         to_pattern_end[starts + length - 1 - shift] = shift
     block_ends = np.flatnonzero(to_pattern_end < longest_shift)
 
-    shifts = np.full(max(_SHIFT_ENTRIES_PER_BLOCK * len(block_ends), 2**18), longest_shift, np.uint8)
+    size = max(_SHIFT_ENTRIES_PER_BLOCK * len(block_ends), 2**18)
+    shifts = np.full(size, longest_shift, np.uint8)
     entries = _block_hashes(source, block_ends, length) % len(shifts)
     np.minimum.at(shifts, entries, to_pattern_end[block_ends])
 

@@ -46,7 +46,10 @@ class Rule(NamedTuple):
 _LICENSE = "licen[sc]e"
 _VERSION = "(version |ver |v |v)?"
 _LATER = "or (at your option )?(any )?(later|newer|higher)( version)?"
-_UNDER = "(licen[sc]ed|released|distributed|published|available|provided) under( the terms of)?( the| an?)?"
+_UNDER = (
+    "(licen[sc]ed|released|distributed|published|available|provided) under"
+    "( the terms of)?( the| an?)?"
+)
 _SPDX = "SPDX license identifier"
 _CC = "creative COMMONS attribution"
 _CC_URL = "CREATIVECOMMONS org licenses"
@@ -85,59 +88,155 @@ _TAGS = [
 ]
 
 _LEGAL_TEXTS = [
-    ("0bsd", "distribute this software for any purpose with or without FEE is HEREBY granted the software is"),
-    ("afl-3.0", f"this ACADEMIC free {_LICENSE} the {_LICENSE} applies to any original work of AUTHORSHIP"),
-    ("agpl-3.0", "specifically designed to ensure COOPERATION with the community in the case of NETWORK server"),
+    (
+        "0bsd",
+        "distribute this software for any purpose with or without FEE is HEREBY granted"
+        " the software is",
+    ),
+    (
+        "afl-3.0",
+        f"this ACADEMIC free {_LICENSE} the {_LICENSE} applies to any original work of AUTHORSHIP",
+    ),
+    (
+        "agpl-3.0",
+        "specifically designed to ensure COOPERATION with the community in the case of"
+        " NETWORK server",
+    ),
     ("agpl-3.0-or-later", f"gnu AFFERO general public {_LICENSE} {_BY_FSF} either version 3"),
     ("apache-1.1", "this product includes software developed by the APACHE software FOUNDATION"),
-    ("apache-2.0", f"APACHE {_LICENSE} version 2 0 the {_LICENSE} you may not use this file except in COMPLIANCE"),
+    (
+        "apache-2.0",
+        f"APACHE {_LICENSE} version 2 0 the {_LICENSE} you may not use this file except"
+        " in COMPLIANCE",
+    ),
     ("apache-2.0", "licensed to the APACHE software foundation ASF under one or more contributor"),
-    ("artistic-1.0", "the INTENT of this document is to state the conditions under which a PACKAGE may be copied"),
-    ("artistic-2.0", "ESTABLISHES the terms under which a given free software PACKAGE may be copied"),
+    (
+        "artistic-1.0",
+        "the INTENT of this document is to state the conditions under which a PACKAGE"
+        " may be copied",
+    ),
+    (
+        "artistic-2.0",
+        "ESTABLISHES the terms under which a given free software PACKAGE may be copied",
+    ),
     ("beerware", "you think this STUFF is worth it you can buy me a BEER in return"),
-    ("bsd", "REDISTRIBUTION and use in source and BINARY forms with or without modification are permitted"),
+    (
+        "bsd",
+        "REDISTRIBUTION and use in source and BINARY forms with or without modification"
+        " are permitted",
+    ),
     ("bsd-3-clause", "may be used to ENDORSE or PROMOTE products derived from this software"),
-    ("bsd-4-clause", "all ADVERTISING materials MENTIONING features or use of this software must display"),
-    ("bsl-1.0", "permission is HEREBY granted free of charge to any person or ORGANIZATION obtaining a copy"),
-    ("busl-1.1", "effective on the change date or the FOURTH ANNIVERSARY of the first publicly available"),
-    ("cc0-1.0", "has (waived all copyright|dedicated all copyright) and RELATED (or|and) neighbou?ring RIGHTS"),
+    (
+        "bsd-4-clause",
+        "all ADVERTISING materials MENTIONING features or use of this software must display",
+    ),
+    (
+        "bsl-1.0",
+        "permission is HEREBY granted free of charge to any person or ORGANIZATION"
+        " obtaining a copy",
+    ),
+    (
+        "busl-1.1",
+        "effective on the change date or the FOURTH ANNIVERSARY of the first publicly available",
+    ),
+    (
+        "cc0-1.0",
+        "has (waived all copyright|dedicated all copyright) and RELATED (or|and)"
+        " neighbou?ring RIGHTS",
+    ),
     ("cddl-1.0", "when distributing COVERED code include this CDDL header in each file"),
     ("cecill", f"this software is GOVERNED by the CECILL( [bc])? {_LICENSE} under french law"),
-    ("elastic-2.0", "you may not provide the software to third parties as a HOSTED or MANAGED service"),
-    ("epl", f"the ACCOMPANYING program is provided under the terms of this ECLIPSE public {_LICENSE}"),
-    ("fsfap", "COPYING and distribution of this file with or without modification are permitted in any MEDIUM"),
-    ("fsful", "the free software FOUNDATION gives UNLIMITED permission to copy( and or)? distribute"),
-    ("gfdl", "with no INVARIANT sections (with )?no front cover texts and (with )?no back cover texts"),
+    (
+        "elastic-2.0",
+        "you may not provide the software to third parties as a HOSTED or MANAGED service",
+    ),
+    (
+        "epl",
+        f"the ACCOMPANYING program is provided under the terms of this ECLIPSE public {_LICENSE}",
+    ),
+    (
+        "fsfap",
+        "COPYING and distribution of this file with or without modification are"
+        " permitted in any MEDIUM",
+    ),
+    (
+        "fsful",
+        "the free software FOUNDATION gives UNLIMITED permission to copy( and or)? distribute",
+    ),
+    (
+        "gfdl",
+        "with no INVARIANT sections (with )?no front cover texts and (with )?no back cover texts",
+    ),
     ("gpl-2.0", f"gnu GENERAL public {_LICENSE} (version 2 {_BY_FSF}|{_BY_FSF} version 2)"),
     ("gpl-2.0-or-later", f"gnu GENERAL public {_LICENSE} {_BY_FSF} either version 2"),
     ("gpl-3.0", f"gnu GENERAL public {_LICENSE} is a free COPYLEFT {_LICENSE} for software"),
     ("gpl-3.0-or-later", f"gnu GENERAL public {_LICENSE} {_BY_FSF} either version 3"),
     ("gutenberg", "this EBOOK is for the use of anyone ANYWHERE"),
-    ("hpnd", "both that copyright notice and this permission notice APPEAR in SUPPORTING documentation"),
-    ("isc", "distribute this software for any purpose with or without FEE is HEREBY granted provided that"),
+    (
+        "hpnd",
+        "both that copyright notice and this permission notice APPEAR in SUPPORTING documentation",
+    ),
+    (
+        "isc",
+        "distribute this software for any purpose with or without FEE is HEREBY granted"
+        " provided that",
+    ),
     ("json", "the software SHALL be used for good not EVIL"),
     ("lgpl-2.0-or-later", f"gnu LIBRARY general public {_LICENSE} {_BY_FSF} either version 2"),
     ("lgpl-2.1-or-later", f"gnu LESSER general public {_LICENSE} {_BY_FSF} either version 2 1"),
     ("lgpl-3.0-or-later", f"gnu LESSER general public {_LICENSE} {_BY_FSF} either version 3"),
     ("lppl", "this work has the LPPL maintenance status"),
-    ("mit", "permission is HEREBY granted free of charge to any person OBTAINING a copy of this software"),
-    ("mit", "this permission notice shall be included in all copies or SUBSTANTIAL PORTIONS of the software"),
-    ("mpl-1.1", f"the contents of this file are subject to the MOZILLA public {_LICENSE} version 1 1"),
-    ("mpl-2.0", f"this source code form is subject to the terms of the MOZILLA public {_LICENSE} v 2 0"),
+    (
+        "mit",
+        "permission is HEREBY granted free of charge to any person OBTAINING a copy of"
+        " this software",
+    ),
+    (
+        "mit",
+        "this permission notice shall be included in all copies or SUBSTANTIAL PORTIONS"
+        " of the software",
+    ),
+    (
+        "mpl-1.1",
+        f"the contents of this file are subject to the MOZILLA public {_LICENSE} version 1 1",
+    ),
+    (
+        "mpl-2.0",
+        f"this source code form is subject to the terms of the MOZILLA public {_LICENSE} v 2 0",
+    ),
     ("ms-pl", f"this {_LICENSE} GOVERNS use of the ACCOMPANYING software if you use the software"),
     ("ncsa", "to DEAL with the software without RESTRICTION including without limitation"),
-    ("ofl-1.1", "the OFL allows the licensed FONTS to be used studied modified and redistributed freely"),
-    ("openssl", "includes software developed by the OPENSSL project for use in the openssl toolkit"),
+    (
+        "ofl-1.1",
+        "the OFL allows the licensed FONTS to be used studied modified and redistributed freely",
+    ),
+    (
+        "openssl",
+        "includes software developed by the OPENSSL project for use in the openssl toolkit",
+    ),
     ("php-3.01", "this product includes PHP( software)? FREELY available from"),
     ("postgresql", "for any purpose without FEE and without a written AGREEMENT is hereby granted"),
-    ("proprietary", "no PART of this (publication|book|work|document|website|material) may be REPRODUCED"),
-    ("proprietary", "unauthori[sz]ed COPYING of this (file|software)( via any medium)? is( strictly)? PROHIBITED"),
+    (
+        "proprietary",
+        "no PART of this (publication|book|work|document|website|material) may be REPRODUCED",
+    ),
+    (
+        "proprietary",
+        "unauthori[sz]ed COPYING of this (file|software)( via any medium)? is("
+        " strictly)? PROHIBITED",
+    ),
     ("proprietary", "may not be published BROADCAST REWRITTEN or redistributed"),
-    ("sspl-1.0", "you must make the SERVICE source code available via network DOWNLOAD to everyone"),
+    (
+        "sspl-1.0",
+        "you must make the SERVICE source code available via network DOWNLOAD to everyone",
+    ),
     ("unicode", "to any person OBTAINING a copy of the UNICODE data files"),
     ("unlicense", "this is free and UNENCUMBERED software released into the public domain"),
     ("upl-1.0", "any piece of software and or hardware listed in the LRGRWRKS txt file"),
-    ("w3c", "by OBTAINING( using)? and or copying this work you the LICENSEE agree that you have read"),
+    (
+        "w3c",
+        "by OBTAINING( using)? and or copying this work you the LICENSEE agree that you have read",
+    ),
     ("x11", "except as contained in this notice the name of the x CONSORTIUM shall not be used"),
     ("zlib", "the origin of this software must not be MISREPRESENTED"),
 ]
@@ -300,7 +399,10 @@ _NAMES = [
     ("ms-pl", f"MICROSOFT public {_LICENSE}"),
     ("ms-rl", f"MICROSOFT RECIPROCAL {_LICENSE}"),
     ("ncsa", f"(university of illinois )?NCSA open source {_LICENSE}"),
-    ("no-ai-training", "(may|must|shall) not be used (for|to) TRAIN (ai|artificial intelligence|machine learning)"),
+    (
+        "no-ai-training",
+        "(may|must|shall) not be used (for|to) TRAIN (ai|artificial intelligence|machine learning)",
+    ),
     ("no-ai-training", "including (those |rights )?for text and data MINING( and)? (ai )?TRAINING"),
     ("non-commercial", "for (personal (and )?)?non COMMERCIAL (use|purposes) only"),
     ("non-commercial", "for (personal (and )?)?NONCOMMERCIAL (use|purposes) only"),

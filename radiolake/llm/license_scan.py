@@ -37,9 +37,10 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     keywords = constant(sorted({word for rule in rules for word in rule.keywords}), "array<string>")
 
     def possible_rules(present: Column) -> Column:
-        return F.filter(
-            table, lambda rule: F.forall(rule["keywords"], lambda word: F.array_contains(present, word))
-        )
+        def is_present(word: Column) -> Column:
+            return F.array_contains(present, word)
+
+        return F.filter(table, lambda rule: F.forall(rule["keywords"], is_present))
 
     def results(words: Column) -> Column:
         possible = let(F.array_intersect(words, keywords), possible_rules)
@@ -73,14 +74,16 @@ def _detect(text: Column, rules: Column) -> Column:
             def sortable(span: Column) -> Column:
                 fields = {name: rule[name] for name in ("rule", "label", "priority", "confidence")}
                 order = F.array(span["start"], -span["end"], -rule["priority"])
-                return record(order=order, found=record(**fields, start=span["start"], end=span["end"]))
+                found = record(**fields, start=span["start"], end=span["end"])
+                return record(order=order, found=found)
 
             return F.transform(match_spans(normalised, rule["pattern"], words_in), sortable)
 
         return F.sort_array(F.flatten(F.transform(rules, of_rule)))["found"]
 
     padded = F.concat(F.lit(" "), lower_ascii(text), F.lit(" "))
-    return let(F.when(F.size(rules) > 0, F.regexp_replace(padded, f"[{_SEPARATORS}]+", " ")), matched)
+    normalised = F.regexp_replace(padded, f"[{_SEPARATORS}]+", " ")
+    return let(F.when(F.size(rules) > 0, normalised), matched)
 
 
 def _with_suppression(detections: Column) -> Column:
@@ -89,7 +92,7 @@ def _with_suppression(detections: Column) -> Column:
 
     def nearest(edge: str, combine, in_order: Column) -> Column:
         def from_priority(least: Column) -> Column:
-            edges = F.transform(in_order, lambda found: F.when(found["priority"] >= least, found[edge]))
+            edges = F.transform(in_order, lambda at: F.when(at["priority"] >= least, at[edge]))
             return running(edges, combine)
 
         return F.transform(priorities, from_priority)

@@ -35,7 +35,8 @@ class Mix:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.share < 0 or min(self.max_epochs, self.shards, self.block_words, self.min_blocks) < 1:
+        amounts = self.max_epochs, self.shards, self.block_words, self.min_blocks
+        if self.share < 0 or min(amounts) < 1:
             raise ValueError("share must not be negative, and the other amounts must be positive")
 
 
@@ -47,7 +48,7 @@ def mix_sources(
     - ``size``: the text's words between white space, unless a column of token counts is given
     - ``source_size``, ``target``: the words that the row's source has and should supply
     - ``pieces``: each ``shard`` that takes the words from ``start`` up to ``end``
-    - ``taken``: the words in these pieces; over a source they come within about a block of the target
+    - ``taken``: the words in these pieces; a source's come within about a block of its target
     - ``copies``: the pieces that hold the middle word, for a mix of whole documents
 
     A null source is one source. One without a positive weight gives nothing, and weights listed
@@ -57,7 +58,8 @@ def mix_sources(
     size = word_count("text") if size is None else F.greatest(as_column(size), F.lit(0))
     rows = packed(docs, source=F.col("source"), doc=document_number(), size=size.cast("bigint"))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    plan = materialize(_plan(materialize(source_targets(sizes, weights, mix), "targets"), mix), "mix")
+    targets = materialize(source_targets(sizes, weights, mix), "targets")
+    plan = materialize(_plan(targets, mix), "quotas")
 
     drawn = rows.withColumn("draw", uniform(mix.seed, "ring", "doc", "size"))
     slices = F.floor(F.col("draw") * ordering.slice_count(rows))
@@ -75,7 +77,7 @@ def whole_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Da
 
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
-    """``source`` and ``weight``: the sources in code point order, null last, take the cycle in turn."""
+    """``source`` and ``weight``: by code point, null last, sources take the cycle in turn."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = constant(cycle, "array<double>")[place % len(cycle)]
     return docs.select("source").distinct().withColumn("weight", weight)
@@ -99,11 +101,11 @@ def source_targets(sizes: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Da
     level = (F.sum("source_size").over(everything) * mix.share - full) / rest
     target = F.coalesce(F.least(ceiling, F.max("level").over(everything) * weight), F.lit(0.0))
     weighed = sizes.join(summed, F.col("source").eqNullSafe(F.col("weighed")), "left")
-    return weighed.withColumn("level", level).select("source", "source_size", target.alias("target"))
+    return weighed.withColumn("level", level).select(*sizes.columns, target.alias("target"))
 
 
 def apportion(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
-    """``source``, ``shard``, its ``quota`` of blocks there, and those ``so_far``, this one included.
+    """``source``, ``shard``, its ``quota`` of blocks there, and its blocks ``so_far`` in all.
 
     Equal quotients go by source, null last. Among ``n`` sources each is sure of nearly its share
     of all blocks but ``n / 2``, so only a few quotients per source are ranked, however many blocks
@@ -130,7 +132,7 @@ def apportion(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
 
 
 def _plan(targets: DataFrame, mix: Mix) -> DataFrame:
-    """Per source, the word of its ring to begin at, and the ``runs`` from there that shards take."""
+    """Per source, the word of its ring to begin at, and each shard's ``runs`` from there."""
     words = round(targets.agg(F.sum("target")).first()[0] or 0)
     block = min(max(words // mix.min_blocks, 1), mix.block_words)
     quotas = (

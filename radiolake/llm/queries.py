@@ -35,7 +35,7 @@ def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """The secrets in each text as ``kind:start:end``, with counts and a digest of the rules' own."""
+    """Each text's secrets as ``kind:start:end``, with counts and a digest of the rules' own."""
     docs = _texts(spark, corpus_dir)
     models = secret_scan.fit_models(secret_scan.labelled_samples(docs))
     by_rules = F.filter("secrets", lambda secret: secret["kind"] != secret_scan.RANDOM)
@@ -45,7 +45,7 @@ def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
         return F.size(found).cast("bigint").alias(f"n_{kind}")
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        spans = F.transform(secrets, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
         return F.array_join(spans, ",")
 
     return secret_scan.scan_secrets(docs, models).select(
@@ -82,8 +82,8 @@ def shard_assignment(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document, at weights 1, 2, 3."""
-    sizes = read_table(spark, corpus_dir).select("doc_id", "source", word_count("text").alias("size"))
-    sizes = materialize(sizes, "sizes")
+    docs = read_table(spark, corpus_dir)
+    sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
     mixed = mixing.mix_sources(sizes, mixing.cyclic_weights(sizes), size="size")
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "pieces")
 
@@ -119,7 +119,8 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
     ``predicted`` cuts the score at a half, and ``rejected`` at its language's ``threshold``.
     """
-    screened = toxicity.screen_toxicity(read_table(spark, corpus_dir), training_labels(spark, corpus_dir))
+    docs = read_table(spark, corpus_dir)
+    screened = toxicity.screen_toxicity(docs, training_labels(spark, corpus_dir))
     predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
     return screened.select("doc_id", _held_out(), "score", predicted, "threshold", "rejected")
 

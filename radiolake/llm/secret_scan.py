@@ -22,7 +22,7 @@ RANDOM = "random"
 
 
 class Rule(NamedTuple):
-    """The secret is ``group`` of the pattern, ends with the match and has ``min_length`` or more."""
+    """The secret is the pattern's ``group``, which ends the match, if of ``min_length``."""
 
     kind: str
     pattern: str
@@ -113,7 +113,8 @@ def fit_models(samples: DataFrame, smoothing: float = 0.5) -> MarkovModels:
     """
     overlapping = F.regexp_extract_all("token", F.lit(f"(?=({_IN_ALPHABET}{{2}}))"), 1)
     pairs = samples.select("random", F.explode(overlapping).alias("pair"))
-    counts = {(random, pair): n for random, pair, n in pairs.groupBy(*pairs.columns).count().collect()}
+    counted = pairs.groupBy("random", "pair").count().collect()
+    counts = {(random, pair): count for random, pair, count in counted}
 
     def log_probabilities(random: bool, first: str) -> list[float]:
         smoothed = [counts.get((random, first + second), 0) + smoothing for second in ALPHABET]
@@ -141,7 +142,8 @@ def labelled_samples(docs: DataFrame, size: int = 2_000, seed: int = 0) -> DataF
         return F.array(*(F.get(vocabulary, F.pmod(pick, choices).cast("int")) for pick in picks))
 
     def labelled(rows: DataFrame, tokens: list[Column], random: bool) -> DataFrame:
-        return rows.select(F.explode(F.array(*tokens)).alias("token"), F.lit(random).alias("random"))
+        token = F.explode(F.array(*tokens)).alias("token")
+        return rows.select(token, F.lit(random).alias("random"))
 
     draws = docs.sparkSession.range(size).select(seeded_hash(seed, "samples", "id").alias("draw"))
     texts = docs.select(seeded_hash(seed, "texts", "doc_id", "text").alias("draw"), "text")
@@ -214,7 +216,8 @@ def _without_covered_tokens(spans: Column) -> Column:
 def _redacted(secrets: Column) -> Column:
     def masked(characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+            length = F.greatest(end - start, F.lit(0))
+            return F.array_join(F.slice(characters, start + 1, length), "")
 
         def up_to_end(secret: Column, reach: Column) -> Column:
             stars = F.repeat(F.lit("*"), secret["end"] - F.greatest(secret["start"], reach))

@@ -60,13 +60,13 @@ def assign_shards(
     weight = F.lit(1) if weight is None else F.greatest(as_column(weight), F.lit(1))
     rows = packed(docs, doc=document_number(), weight=weight.cast("bigint"))
     plain = (StringType, BinaryType, NumericType)
-    values = [F.col("row")[field.name] for field in docs.schema if isinstance(field.dataType, plain)]
+    values = [F.col("row")[own.name] for own in docs.schema if isinstance(own.dataType, plain)]
     rows = rows.withColumn("version", F.xxhash64("doc", *values))
 
     copy = F.explode(F.sequence(F.lit(1), "count")).alias("copy")
     entries = materialize(rows.groupBy(*_ROW).count().select(*_ROW, copy), "shard-entries")
     total = entries.agg(F.sum("weight")).first()[0] or 0
-    capacities = [total * (shard + 1) // shards - total * shard // shards for shard in range(shards)]
+    capacities = [(total + shard) // shards for shard in range(shards)]
 
     placement = _propagate(entries, links, capacities, rounds, seed)
     placed = materialize(entries.join(placement, "doc", "left"), "placed")
@@ -80,7 +80,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, table: Location) -> DataFrame:
-    """Store the result of ``assign_shards`` as a folder per shard, whose files are in slot order."""
+    """Store the result of ``assign_shards`` as a folder per shard, with files in slot order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     return write_results(ordered, table, partition_by=["shard"])
 
@@ -88,7 +88,7 @@ def write_shards(sharded: DataFrame, table: Location) -> DataFrame:
 def _propagate(
     entries: DataFrame, links: DataFrame, capacities: list[int], rounds: int, seed: int
 ) -> DataFrame:
-    """For linked documents, the ``shard`` and the neighbours ``attached`` there, at the least cut."""
+    """Linked documents' ``shard``, and their neighbours ``attached`` there, at the least cut."""
     one, other = (links[side].cast("bigint") for side in (0, 1))
     both_ways = F.array(record(doc=one, neighbour=other), record(doc=other, neighbour=one))
     edges = materialize(links.where(one != other).select(F.inline(both_ways)).distinct(), "edges")
@@ -99,8 +99,11 @@ def _propagate(
     best, least_cut, idle = None, math.inf, 0
     for number in range(rounds + 1):
         state = _with_requests(materialize(placement, "placement"), edges, seed, number)
-        sums = F.sum("weight").alias("load"), F.sum("cut").alias("cut"), F.count("target").alias("n")
-        by_shard = state.groupBy("shard").agg(*sums).collect()
+        by_shard = (
+            state.groupBy("shard")
+            .agg(F.sum("weight").alias("load"), F.sum("cut").alias("cut"), F.count("*").alias("n"))
+            .collect()
+        )
         cut = sum(shard.cut for shard in by_shard)
         best, least_cut, idle = (state, cut, 0) if cut < least_cut else (best, least_cut, idle + 1)
         if cut == 0 or idle == _IDLE_ROUNDS:
@@ -112,7 +115,7 @@ def _propagate(
 
 
 def _with_requests(placement: DataFrame, edges: DataFrame, seed: int, number: int) -> DataFrame:
-    """Add each document's ``attached`` and ``cut`` links, the ``target`` it asks for and its ``gain``.
+    """Add a document's ``attached`` and ``cut`` links, the ``target`` it asks for and the ``gain``.
 
     Neighbours must not trade places for ever, so the one with the larger id follows the other.
     The smaller one moves only in later rounds, on the toss of a coin.
@@ -171,7 +174,7 @@ def _admit(state: DataFrame, room: list[int], lanes: int) -> DataFrame:
 
 
 def _settle(placed: DataFrame, capacities: list[int], seed: int) -> DataFrame:
-    """Take the least attached rows out of overfull shards, and pour all loose ones into the room."""
+    """Take the least attached rows out of overfull shards, and pour loose ones into the room."""
     draw, load = uniform(seed, "settle", *_ENTRY), ordering.running_sum("weight")
     room = _room(capacities, dict(placed.groupBy("shard").sum("weight").collect()))
     held, loose = placed.where(F.isnotnull("shard")), placed.where(F.isnull("shard"))
@@ -184,7 +187,8 @@ def _settle(placed: DataFrame, capacities: list[int], seed: int) -> DataFrame:
         return _settle(materialize(trimmed.union(loose), "trimmed"), capacities, seed)
 
     slices = F.floor(F.col("draw") * ordering.slice_count(placed))
-    line = ordering.accumulate(loose.withColumn("draw", draw), [], ["draw", *_ENTRY], slices, end=load)
+    drawn = loose.withColumn("draw", draw)
+    line = ordering.accumulate(drawn, [], ["draw", *_ENTRY], slices, end=load)
     middle = F.col("end") - F.ceil(F.col("weight") / 2)
     shard = ordering.cuts_at_or_below(middle, list(running_totals(room[:-1])))
     return held.select(*_ENTRY, "shard").union(line.select(*_ENTRY, shard))

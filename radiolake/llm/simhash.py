@@ -74,7 +74,9 @@ def group_fingerprints(
     A task holds a shard of about ``shard_points`` fingerprints and as many visitors at a time.
     """
     rows = hashed.select("doc_id", "fingerprint", document_number().alias("node"))
-    distinct = rows.groupBy("fingerprint").agg(F.min("node").alias("first"), F.count("*").alias("n"))
+    distinct = rows.groupBy("fingerprint").agg(
+        F.min("node").alias("first"), F.count("*").alias("n")
+    )
     points = materialize(distinct, "distinct-fingerprints")
     copies = rows.join(points.where(F.col("n") > 1), "fingerprint").select("node", "first")
     links = copies.union(_close_links(points, max_distance, shard_points))
@@ -119,7 +121,7 @@ def _field_bounds(max_distance: int) -> list[Bound]:
 
 
 def _close_links(points: DataFrame, max_distance: int, shard_points: int) -> DataFrame:
-    """Links between the ``first`` ids of distinct fingerprints, enough to connect all close ones."""
+    """Links between distinct fingerprints' ``first`` ids, enough to connect all close ones."""
     bounds = _field_bounds(max_distance)
     sample, per_shard = _sample(points, shard_points)
     trees = [grow(sample, [bound, Bound(ALL_BITS, max_distance)], per_shard) for bound in bounds]

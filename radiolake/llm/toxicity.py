@@ -55,7 +55,9 @@ def screen_toxicity(
     own = thresholds.withColumnRenamed("lang", "language")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return scores.join(own, F.col("lang").eqNullSafe(F.col("language")), "left").select(
-        *scores.columns, threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")
+        *scores.columns,
+        threshold.alias("threshold"),
+        (F.col("score") >= threshold).alias("rejected"),
     )
 
 

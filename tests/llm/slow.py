@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterable
 from fractions import Fraction
 from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -35,7 +36,7 @@ def as_spans(positions: Iterable[int]) -> list[dict]:
 def within_edits(one: str, other: str, edits: int) -> bool:
     if abs(len(one) - len(other)) > edits or one == other:
         return one == other
-    same = next((at for at, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
+    same = len(commonprefix([one, other]))
     one, other = one[same:], other[same:]
     rests = (one[1:], other), (one, other[1:]), (one[1:], other[1:])
     return edits > 0 and any(within_edits(a, b, edits - 1) for a, b in rests)
@@ -56,7 +57,8 @@ def removed_lines(texts: list[str | None], edits: int) -> list[list[int]]:
 
 
 def secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
         ("assign", re.compile(assign, re.IGNORECASE | re.ASCII), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
@@ -127,7 +129,7 @@ def benchmark_windows(items: list[dict], length: int) -> dict[tuple, set]:
     return owners
 
 
-def contamination(text: str | None, owners: dict[tuple, set], lengths: set[int]) -> tuple[set, list]:
+def contamination(text: str | None, owners: dict, lengths: set[int]) -> tuple[set, list]:
     hit, items = set(), set()
     for length in lengths:
         for at, window in enumerate(windows(plain_words(text), length)):

@@ -46,7 +46,9 @@ def ungated_detections(text: str, rules) -> list[tuple]:
         lead = rules[one[2]].priority - rules[other[2]].priority
         if lead:
             return lead > 0 and one[0] < other[1] and other[0] < one[1]
-        return one[2] < other[2] if one[:2] == other[:2] else one[0] <= other[0] and one[1] >= other[1]
+        if one[:2] == other[:2]:
+            return one[2] < other[2]
+        return one[0] <= other[0] and one[1] >= other[1]
 
     return sorted((*own, any(beats(rival, own) for rival in found)) for own in found)
 

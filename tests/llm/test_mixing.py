@@ -20,7 +20,8 @@ def test_the_report_meets_the_capped_targets(spark, corpus, documents):
     for document in documents:
         row, source = rows[document["doc_id"]], document["source"]
         assert row["size"] == len(slow.spaced_words(document["text"]))
-        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         assert 0 <= row["taken"] <= 3 * row["size"]
         taken[source] += row["taken"]
     block = max(sizes.total() // 10_000, 1)

@@ -54,7 +54,8 @@ def odd_docs(spark):
     long = " ".join(f"w{number}" for number in range(60))
     rows = [(1, long, "en", "s"), (1, long, "en", "s"), (2, long, None, None), (None,) * 4]
     docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
-    extras = [F.create_map(F.lit(name), "doc_id").alias(name) for name in WORKING_NAMES + RESULT_NAMES]
+    names = WORKING_NAMES + RESULT_NAMES
+    extras = [F.create_map(F.lit(name), "doc_id").alias(name) for name in names]
     return docs.select("*", *extras)
 
 

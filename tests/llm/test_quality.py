@@ -48,7 +48,7 @@ def test_suffixes_and_maximal_repeats_match_brute_force(symbols, min_length):
     maximal = [
         own
         for own in repeats
-        if not any(rival != own and rival[0] <= own[0] and sum(rival) >= sum(own) for rival in repeats)
+        if sum(rival[0] <= own[0] and sum(rival) >= sum(own) for rival in repeats) == 1
     ]
     assert list(zip(*maximal_repeats(np.array(symbols, np.uint64), min_length))) == maximal
 

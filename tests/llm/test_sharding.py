@@ -9,7 +9,7 @@ from tests.support.compare import keyed, rows_of
 
 
 def assert_even_and_gapless(rows: list[dict], shards: int) -> None:
-    slots = [sorted(row["slot"] for row in rows if row["shard"] == shard) for shard in range(shards)]
+    slots = [sorted(row["slot"] for row in rows if row["shard"] == at) for at in range(shards)]
     assert sum(map(len, slots)) == len(rows)
     assert all(own == list(range(len(own))) for own in slots)
     assert max(map(len, slots)) - min(map(len, slots)) <= 1

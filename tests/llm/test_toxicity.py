@@ -22,7 +22,8 @@ def test_held_out_documents_are_classified_well(spark, data_dir):
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5)
         assert row["rejected"] == (row["score"] >= row["threshold"])
     labels = corpora.read_rows(data_dir / "sf0.1", "labels")
-    held_out = [(rows[at["doc_id"]], at["toxic"]) for at in labels if rows[at["doc_id"]]["held_out"]]
+    labelled = [(rows[label["doc_id"]], label["toxic"]) for label in labels]
+    held_out = [(row, label) for row, label in labelled if row["held_out"]]
     for verdict in ("predicted", "rejected"):
         caught = sum(row[verdict] and label for row, label in held_out)
         assert 2 * caught / sum(row[verdict] + label for row, label in held_out) > 0.9
@@ -35,7 +36,8 @@ def test_scores_ignore_held_out_labels_and_other_columns(spark, awkward_corpus,
         if first[label["doc_id"]]["held_out"]:
             label["toxic"] = int(not label["toxic"])
     tables["documents"] = [row | {"lang": "xx", "source": "y"} for row in tables["documents"][::-1]]
-    second = keyed(queries.toxicity_scores(spark, corpora.write_corpus(tmp_path, **tables)), "doc_id")
+    altered = corpora.write_corpus(tmp_path, **tables)
+    second = keyed(queries.toxicity_scores(spark, altered), "doc_id")
     assert {at: row["score"] for at, row in first.items()} == {
         at: row["score"] for at, row in second.items()
     }
@@ -52,7 +54,7 @@ def test_word_order_is_learned_and_found_anywhere_in_a_long_text():
     labels = np.array([phrase == "you dolt" for phrase in phrases], int)
     design = convnet.Design(buckets=2**16, min_steps=400)
     network = convnet.fit([text(phrase, 6) for phrase in phrases], labels, design, seed=0)
-    unseen = [text("you dolt", 9), text("dolt you", 9), text("you dolt", 2**14 - 1), text("", 50_000)]
+    unseen = [text(phrase, at) for at in (9, 2**14 - 1) for phrase in ("you dolt", "dolt you")]
     assert (convnet.predict(network, unseen) >= 0.5).tolist() == [True, False, True, False]
 
 
