@@ -20,27 +20,31 @@ class LargeGroups(NamedTuple):
     rows: int
 
 
-def find_large_groups(rows: DataFrame, by: Sequence[str]) -> LargeGroups | None:
+def find_large_groups(
+    rows: DataFrame, by: Sequence[str], size: str | None = None
+) -> LargeGroups | None:
     """The groups that would each overfill an average shuffle partition, if there are any.
 
-    Fewer groups than there are partitions can be that large, so the answer is small.
+    Fewer groups than there are partitions can be that large, so the answer is small. A row stands
+    for as many as its column ``size`` says, if one is named.
     """
     tasks = min(task_count(rows.sparkSession), MAX_LARGE_GROUPS)
     group = F.xxhash64(*by) if by else F.lit(0).cast("bigint")
-    sizes = rows.select(group.alias("group")).groupBy("group").count()
+    sizes = rows.groupBy(group).agg(F.sum(size or F.lit(1)).alias("count"))
     largest = sizes.orderBy(F.desc("count")).take(2 * tasks)
     fair_share = max(MIN_LARGE_ROWS, sum(size for _, size in largest) / tasks)
     large = {key: size for key, size in largest if size > fair_share}
     return LargeGroups(group.isin(list(large)), sum(large.values())) if large else None
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, uses: str | None = None) -> DataFrame:
     """An inner join to a table with one row per key, however unevenly ``rows`` use the keys.
 
-    The rows of the heaviest keys stay where they are, and their few partners are broadcast.
+    The rows of the heaviest keys stay where they are, and their few partners are broadcast. If a
+    column of the lookup says how many rows use each key, name it in ``uses`` to save counting them.
     """
     rows = rows.where(F.isnotnull(key))
-    heavy = find_large_groups(rows, [key])
+    heavy = find_large_groups(lookup if uses else rows, [key], uses)
     if heavy is None:
         return rows.join(lookup, key)
     in_place = rows.where(heavy.contain).join(F.broadcast(lookup.where(heavy.contain)), key)
