@@ -48,6 +48,15 @@ def unpacked(rows: DataFrame, results: Column) -> DataFrame:
     return rows.select("row", results.alias("results")).select(*kept, F.inline(F.array("results")))
 
 
+def bounded_sample(rows: DataFrame, size: int, draw: Column) -> DataFrame:
+    """At most ``size`` rows, those with the lowest uniform ``draw``, which is added as a column.
+
+    Rows with no real chance are left behind first, or every task would send its own lowest.
+    """
+    hopeful = F.col("draw") < (2 * size + 100) / max(rows.count(), 1)
+    return rows.withColumn("draw", draw).where(hopeful).orderBy("draw").limit(size)
+
+
 def probably_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """Without a shuffle, all rows whose integer ``key`` is in ``listed``, and possibly others.
 

@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radiolake.functions.draws import seeded_hash
-from radiolake.llm.documents import with_results
+from radiolake.functions.draws import uniform
+from radiolake.llm.documents import bounded_sample, with_results
 from radiolake.llm.expressions import constant, let, match_spans, record, running
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
@@ -145,10 +145,10 @@ def labelled_samples(docs: DataFrame, size: int = 2_000, seed: int = 0) -> DataF
         token = F.explode(F.array(*tokens)).alias("token")
         return rows.select(token, F.lit(random).alias("random"))
 
-    draws = docs.sparkSession.range(size).select(seeded_hash(seed, "samples", "id").alias("draw"))
-    texts = docs.select(seeded_hash(seed, "texts", "doc_id", "text").alias("draw"), "text")
+    draws = docs.sparkSession.range(size).select(uniform(seed, "samples", "id").alias("draw"))
+    texts = bounded_sample(docs, size, uniform(seed, "texts", "doc_id", "text"))
     own_words = F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), 0)
-    from_texts = texts.orderBy("draw").limit(size).select("draw", let(own_words, phrase))
+    from_texts = texts.select("draw", let(own_words, phrase))
     from_code = draws.withColumn("words", phrase(constant(CODE_WORDS, "array<string>")))
     key = F.sha2(F.col("draw").cast("string"), 256)
     ordinary = labelled(from_code.union(from_texts), _identifier_styles(key), random=False)

@@ -7,11 +7,12 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from radiolake.functions.draws import seeded_hash, uniform
+from radiolake.functions.draws import uniform
 from radiolake.llm.batches import map_texts
-from radiolake.llm.documents import with_results
+from radiolake.llm.documents import bounded_sample, with_results
 from radiolake.llm.expressions import record, utf8
 from radiolake.llm.kernels import convnet
+from radiolake.operators.skew import join_lookup
 from radiolake.sources.tables import materialize
 
 DEFAULT_THRESHOLD = 0.5
@@ -51,13 +52,19 @@ def screen_toxicity(
     calibrates = uniform(training.seed, "calibration", "doc_id") < calibration_share
     network = fit_classifier(docs, known.where(~calibrates), training)
     scores = materialize(score_texts(docs, network).select("doc_id", "lang", "score"), "toxicity")
-    thresholds = materialize(calibrate(scores, known.where(calibrates)), "thresholds")
-    own = thresholds.withColumnRenamed("lang", "language")
+    calibrated = calibrate(scores, known.where(calibrates))
+    # As an array, a null language is a key like any other.
+    language = F.array("lang").alias("language")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return scores.join(own, F.col("lang").eqNullSafe(F.col("language")), "left").select(
-        *scores.columns,
-        threshold.alias("threshold"),
-        (F.col("score") >= threshold).alias("rejected"),
+    languages = (
+        scores.groupBy(language)
+        .count()
+        .join(calibrated.select(language, "threshold"), "language", "left")
+        .withColumn("threshold", threshold)
+    )
+    rows, thresholds = scores.select("*", language), materialize(languages, "thresholds")
+    return join_lookup(rows, thresholds, "language", uses="count").select(
+        *scores.columns, "threshold", (F.col("score") >= F.col("threshold")).alias("rejected")
     )
 
 
@@ -68,13 +75,11 @@ def fit_classifier(
 
     Labels other than 0 and 1, or without a document, are ignored, and of conflicting ones 1 wins.
     """
-    draw = seeded_hash(training.seed, "sample", "doc_id")
-    labelled = _known_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
+    draw = uniform(training.seed, "sample", "doc_id")
+    present = _known_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
+    labelled = materialize(present, "labelled")
     clean, toxic = (
-        labelled.where(F.col("toxic") == label)
-        .withColumn("draw", draw)
-        .orderBy("draw")
-        .limit(training.max_texts_per_class)
+        bounded_sample(labelled.where(F.col("toxic") == label), training.max_texts_per_class, draw)
         for label in (0, 1)
     )
     texts = docs.select("doc_id", utf8("text").alias("text"))
