@@ -38,11 +38,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each link's smaller end to that end's own smallest neighbour."""
-    lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lower"))
-    # A join between two plain shuffles lets adaptive execution split the partition of a hub.
-    moved = edges.join(materialize(lowest, "neighbours"), "root", "left")
-    return moved.select("node", F.coalesce("lower", "root").alias("root"))
+    """Link each node's larger neighbours to the smallest node of its neighbourhood."""
+    around = edges.toDF("centre", "node").union(edges.select("root", "node"))
+    larger = with_group_min(around, "centre", "node").where(F.col("node") > F.col("centre"))
+    return larger.select("node", F.least("centre", "smallest").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Each source's documents are shuffled into a ring, which is cut into blocks. Bloc
 sources one after another by the highest quotient, ``target / (2 * blocks so far + 1)``, and fill
 the shards in turn, so every shard has whole quotas close to the weights, and so has every run of
 shards from the first. A source supplies its quotas going round its ring from a seeded block. All
-of it is built-in Spark functions.
+of it is built-in Spark functions, and only tables with a few rows per source are ranked whole.
 """
 
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ from radiolake.functions import ColumnOrName, as_column
 from radiolake.functions.draws import uniform
 from radiolake.llm.documents import document_number, packed, unpacked
 from radiolake.llm.expressions import constant, let, record, word_count
-from radiolake.operators import ordering
+from radiolake.operators.ordering import slice_count
 from radiolake.sources.tables import materialize
 
 
@@ -57,15 +57,18 @@ def mix_sources(
     """
     size = word_count("text") if size is None else F.greatest(as_column(size), F.lit(0))
     rows = packed(docs, source=F.col("source"), doc=document_number(), size=size.cast("bigint"))
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = materialize(source_targets(sizes, weights, mix), "targets")
-    plan = materialize(_plan(targets, mix), "quotas")
-
-    drawn = rows.withColumn("draw", uniform(mix.seed, "ring", "doc", "size"))
-    slices = F.floor(F.col("draw") * ordering.slice_count(rows))
-    order, end = ["draw", "doc", "size"], ordering.running_sum("size")
-    ring = ordering.accumulate(drawn, ["source"], order, slices, end=end)
-    planned = ring.join(plan, F.col("source").eqNullSafe(F.col("planned")))
+    # A ring is cut into arcs by the draw that orders it, so no source has to pass through one task.
+    draw = uniform(mix.seed, "ring", "doc", "size")
+    rows = rows.withColumn("arc", record(source=rows.source, at=F.floor(draw * slice_count(rows))))
+    arcs = materialize(rows.groupBy("arc").agg(F.sum("size").alias("words")), "arcs")
+    sizes = arcs.groupBy("arc.source").agg(F.sum("words").alias("source_size"))
+    plan = _plan(materialize(source_targets(sizes, weights, mix), "targets"), mix)
+
+    passed = F.sum("words").over(Window.partitionBy("arc.source").orderBy("arc.at")) - arcs.words
+    starts = arcs.withColumn("passed", passed).join(plan, arcs.arc.source.eqNullSafe(plan.planned))
+    in_arc = Window.partitionBy("arc").orderBy(draw, "doc", "size")
+    end = F.sum("size").over(in_arc.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    planned = rows.withColumn("end", end).join(starts, "arc")
     return unpacked(planned, let(_pieces(mix.max_epochs), _summary))
 
 
@@ -165,7 +168,7 @@ def _pieces(max_epochs: int) -> Column:
 
         return F.transform(F.filter("runs", lambda run: _overlaps(run, start)), piece)
 
-    position = F.col("end") - F.col("size") - F.col("origin")
+    position = F.col("passed") + F.col("end") - F.col("size") - F.col("origin")
     starts = F.array(*(position + lap * F.col("source_size") for lap in range(max_epochs + 1)))
     return F.flatten(F.transform(starts, on_lap))
 

@@ -26,6 +26,7 @@ from radiolake.llm.kernels import minimisers
 from radiolake.llm.kernels.minimisers import Spacing
 from radiolake.llm.kernels.words import AT_WHITE_SPACE, merge_spans, split_words
 from radiolake.operators.arrow import batched_by_size
+from radiolake.operators.skew import join_lookup
 from radiolake.sources.tables import materialize
 
 _PLACE = [*IDENTITY, "position"]
@@ -88,11 +89,9 @@ def remove_repeated_passages(
 def _shared_anchors(texts: DataFrame, spacing: Spacing, max_bucket: int) -> DataFrame:
     """Per document, the ``anchors`` whose words are also an anchor somewhere else."""
     anchors = materialize(texts.mapInArrow(partial(_emit_anchors, spacing), _ANCHORS), "anchors")
-    sizes = anchors.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = sizes.select("bucket", (F.col("count") > max_bucket).alias("crowded"))
-    # A join between two plain shuffles lets adaptive execution split a crowded bucket's partition.
-    members = materialize(anchors.join(materialize(shared, "buckets"), "bucket"), "bucket-members")
-    anchor = F.struct("position", "bucket", "leads", "crowded")
+    shared = materialize(anchors.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
+    members = join_lookup(anchors, shared, "bucket", uses="count")
+    anchor = F.struct("position", "bucket", "leads", (F.col("count") > max_bucket).alias("crowded"))
     return members.groupBy(*IDENTITY).agg(F.collect_list(anchor).alias("anchors"))
 
 

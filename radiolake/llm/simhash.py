@@ -26,6 +26,7 @@ from radiolake.llm.graphs import connected_components
 from radiolake.llm.kernels.vantage import ALL_BITS, Bound, Shard, Split, descend, grow
 from radiolake.operators.arrow import batched_by_size
 from radiolake.operators.ordering import first_per_key
+from radiolake.operators.skew import join_lookup
 from radiolake.sources.tables import materialize
 
 HASH_SEED = 42
@@ -78,9 +79,9 @@ def group_fingerprints(
         F.min("node").alias("first"), F.count("*").alias("n")
     )
     points = materialize(distinct, "distinct-fingerprints")
-    copies = rows.join(points.where(F.col("n") > 1), "fingerprint").select("node", "first")
-    links = copies.union(_close_links(points, max_distance, shard_points))
-    roots = connected_components(materialize(links, "close-fingerprints"))
+    copies = join_lookup(rows, points.where(F.col("n") > 1), "fingerprint", uses="n")
+    close = materialize(_close_links(points, max_distance, shard_points), "close-fingerprints")
+    roots = connected_components(close.union(copies.select("node", "first")))
     component = F.coalesce("root", F.col("doc_id").cast("bigint")).alias("component_id")
     return rows.join(roots, "node", "left").select("doc_id", "fingerprint", component)
 
