@@ -19,6 +19,7 @@ from radiolake.llm.documents import IDENTITY, document_number, packed, unpacked
 from radiolake.llm.expressions import constant, digest, record
 from radiolake.llm.graphs import with_group_min
 from radiolake.operators import ordering
+from radiolake.operators.skew import join_lookup
 from radiolake.sources.locations import Location
 from radiolake.sources.tables import materialize, write_results
 
@@ -37,6 +38,12 @@ def link_by(docs: DataFrame, key: ColumnOrName = "text") -> DataFrame:
     return links.select("doc_id", F.col("smallest").alias("neighbour"))
 
 
+def longest_line(text: ColumnOrName = "text") -> Column:
+    """A key that equal texts share, and so do most that are built around the same passage."""
+    sized = F.transform(F.split(text, "\n"), lambda line: record(n=F.octet_length(line), line=line))
+    return F.array_max(sized)["line"]
+
+
 def assign_shards(
     docs: DataFrame,
     links: DataFrame,
@@ -92,9 +99,14 @@ def _propagate(
     one, other = (links[side].cast("bigint") for side in (0, 1))
     both_ways = F.array(record(doc=one, neighbour=other), record(doc=other, neighbour=one))
     edges = materialize(links.where(one != other).select(F.inline(both_ways)).distinct(), "edges")
-    nodes = entries.groupBy("doc").agg(F.sum("weight").alias("weight"))
+    nodes = (
+        entries.unionByName(edges.select("doc"), allowMissingColumns=True)
+        .groupBy("doc")
+        .agg(F.sum("weight").alias("weight"), (F.count("*") > 1).alias("linked_or_repeated"))
+        .where(F.col("linked_or_repeated") & F.isnotnull("weight"))
+    )
     start = F.pmod(seeded_hash(seed, "shard", "doc"), F.lit(len(capacities))).cast("int")
-    placement = nodes.join(edges.select("doc").distinct(), "doc").withColumn("shard", start)
+    placement = nodes.select("doc", "weight", start.alias("shard"))
 
     best, least_cut, idle = None, math.inf, 0
     for number in range(rounds + 1):
@@ -122,7 +134,7 @@ def _with_requests(placement: DataFrame, edges: DataFrame, seed: int, number: in
     """
     homes = placement.select(F.col("doc").alias("neighbour"), "shard")
     votes = (
-        edges.join(homes, "neighbour")
+        join_lookup(edges, homes, "neighbour")
         .groupBy("doc", "shard")
         .agg(F.count("*").alias("n"), F.min("neighbour").alias("first"))
         .groupBy("doc")
@@ -131,12 +143,12 @@ def _with_requests(placement: DataFrame, edges: DataFrame, seed: int, number: in
 
     def links_where(at_home: bool) -> Column:
         counted = F.filter("votes", lambda vote: (vote["shard"] == F.col("shard")) == at_home)
-        return F.aggregate(counted, F.lit(0).cast("bigint"), lambda total, vote: total + vote["n"])
+        return F.zeroifnull(F.aggregate(counted["n"], F.lit(0).cast("bigint"), lambda a, b: a + b))
 
     favourite = F.array_max("votes")
     coin = F.lit(number > 0) & (uniform(seed, f"round {number}", "doc") < 0.5)
     asks = (favourite["shard"] != F.col("shard")) & ((favourite["first"] < F.col("doc")) | coin)
-    state = placement.join(votes, "doc").select(
+    state = placement.join(votes, "doc", "left").select(
         *placement.columns,
         links_where(True).alias("attached"),
         links_where(False).alias("cut"),

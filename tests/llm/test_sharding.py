@@ -28,6 +28,11 @@ def test_the_report_is_even_and_keeps_equal_texts_together(spark, corpus, docume
     assert all(len(shards) == 1 for text, shards in homes.items() if text is not None)
 
 
+def test_texts_can_be_linked_by_their_longest_line(make_docs):
+    docs = make_docs(["a\nshared passage", "shared passage\nb", "a", None, None, "shared passage"])
+    assert sorted(sharding.link_by(docs, sharding.longest_line()).collect()) == [(1, 0), (5, 0)]
+
+
 def test_communities_are_found_when_no_shard_has_room(spark, make_docs):
     rng = random.Random(1)
     links = [(node, rng.randrange(10) * 40 + node % 40) for node in range(400) for _ in range(5)]
@@ -46,7 +51,11 @@ def test_a_huge_group_is_split_and_every_odd_row_gets_a_slot(make_docs, output):
     rows = rows_of(sharding.write_shards(sharded, output))
     assert Counter((row["doc_id"], row["text"]) for row in rows) == Counter(texts)
     assert_even_and_gapless(rows, 8)
-    assert max(Counter(row["shard"] for row in rows if row["text"] == "hot").values()) >= 38
+    homes = {at: {row["shard"] for row in rows if row["doc_id"] == at} for at in (0, 1, None)}
+    assert [len(shards) for shards in homes.values()] == [1, 1, 1]
+    # The group has taken all the room in the shard of its first document.
+    beside_first = [row for row in rows if row["shard"] in homes[0] and row["doc_id"] not in homes]
+    assert {row["text"] for row in beside_first} == {"hot"}
     assert len([name for name in (output / "version=1").names() if name.startswith("shard=")]) == 8
 
 
