@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``. Equal texts stay together, so a shard can be held out cleanly."""
-    return sharding.assign_shards(docs, sharding.link_by(docs, "text"))
+    """Add ``shard`` and ``slot``. Related texts stay together, so held-out shards leak less."""
+    return sharding.assign_shards(docs, sharding.link_by(docs, sharding.longest_line()))
 
 
 STAGES = [
