@@ -4,6 +4,9 @@ The folder holds ``documents.parquet`` and, where needed, ``labels.parquet`` and
 ``benchmark.parquet``. Each report has one row per document.
 """
 
+from collections.abc import Callable
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,6 +158,25 @@ def deduplicated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return passages.remove_repeated_passages(_texts(spark, corpus_dir))
 
 
+REPORTS = (
+    deduplicated_lines,
+    deduplicated_passages,
+    near_duplicate_components,
+    secret_findings,
+    license_findings,
+    toxicity_scores,
+    repetition_quality,
+    benchmark_contamination,
+    source_mix,
+    shard_assignment,
+)
+
+
+def sql_definition(report: Callable) -> str:
+    """The DuckDB statement, over views named like the corpus's tables, that defines a report."""
+    return resources.files(__package__).joinpath(f"{report.__name__}.sql").read_text()
+
+
 def training_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The corpus's labels without those that are held out for evaluation."""
     return read_table(spark, corpus_dir, "labels").where(~_held_out())

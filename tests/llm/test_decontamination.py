@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import duckdb
 import pytest
 
 from radiolake.llm import queries
@@ -22,6 +23,15 @@ def test_the_report_matches_looking_up_every_window(spark, corpus, documents):
     assert_same_rows(queries.benchmark_contamination(spark, corpus), expected)
 
 
+def test_the_report_matches_its_sql_definition(spark, corpus):
+    report = queries.benchmark_contamination
+    with duckdb.connect() as connection:
+        for table in corpora.SCHEMAS:
+            connection.read_parquet(f"{corpus}/{table}.parquet").create_view(table)
+        expected = connection.sql(queries.sql_definition(report)).to_arrow_table().to_pylist()
+    assert_same_rows(report(spark, corpus), expected)
+
+
 @pytest.mark.parametrize("part_bytes", [2**20, 600])
 def test_overlapping_patterns_of_all_lengths_in_any_number_of_parts(spark, make_docs, part_bytes):
     rng = random.Random(1)

@@ -45,6 +45,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert all(row in unseen for row in mixed)
     assert [{name: row[name] for name in mixed[0]} for row in sharded] == mixed
     assert len({(row["shard"], row["slot"]) for row in sharded}) == len(mixed)
+    homes = {(row["doc_id"], row["shard"]) for row in sharded}
+    assert len(homes) < len({row["doc_id"] for row in sharded}) + 10 < len(sharded)
 
 
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus):

@@ -5,10 +5,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from radiolake.llm import queries
+from radiolake.llm.__main__ import main
 from radiolake.llm.kernels.suffixes import maximal_repeats, suffix_array
 from radiolake.llm.quality import check_repetition
+from radiolake.sources.tables import read_results
 from tests.llm import slow
-from tests.llm.corpora import prose
+from tests.llm.corpora import prose, read_rows
 from tests.support.compare import keyed
 
 
@@ -68,3 +70,8 @@ def test_each_limit_rejects_on_its_own(make_docs):
     assert rows[0]["covered_fraction"] < 0.2 < rows[1]["covered_fraction"]
     assert rows[2]["covered_fraction"] == 10 / rows[2]["word_chars"]
     assert rows[2]["repeats"] == [{"start": 0, "end": 5}, {"start": 107, "end": 112}]
+
+
+def test_the_command_stores_a_report(spark, awkward_corpus, output):
+    main(["repetition_quality", awkward_corpus, output.path])
+    assert read_results(output).count() == len(read_rows(awkward_corpus, "documents"))
