@@ -31,8 +31,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
+    width = max(map(len, _EVERY_JOB))
     for name, job in _EVERY_JOB.items():
-        print(f"{name:30}{_description(job).splitlines()[0]}")
+        print(f"{name:{width}}  {_description(job).splitlines()[0]}")
 
 
 def _describe(options: argparse.Namespace) -> None:

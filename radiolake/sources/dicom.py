@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from radiolake.kernels import dicom
 from radiolake.kernels.pixels import UnreadableFile, pack
-from radiolake.operators.arrow import PIXEL_SCHEMA, EncodedImages, map_images, map_row_stream
+from radiolake.operators.arrow import (
+    PIXEL_COLUMNS,
+    PIXEL_SCHEMA,
+    EncodedImages,
+    map_images,
+    map_row_stream,
+)
 from radiolake.operators.lookups import without_rivals
 from radiolake.operators.ordering import latest_per_key
 
@@ -49,10 +55,11 @@ def dicom_images(
 def parse_dicom(
     files: DataFrame, with_pixels: bool = True, reader: DicomReader = dicom.read
 ) -> DataFrame:
-    """Replace ``content`` by the pixel columns, if wanted, ``error`` and the screening tags."""
+    """Replace ``content`` by ``error``, the screening tags and, if wanted, the pixel columns."""
     images = dicom_images(files, reader)
     if with_pixels:
-        return map_images(images, pack, PIXEL_SCHEMA)
+        parsed = map_images(images, pack, PIXEL_SCHEMA)
+        return parsed.select(*parsed.drop(*PIXEL_COLUMNS).columns, *PIXEL_COLUMNS)
     decode = images.decode
 
     def headers(rows: Iterator[tuple]) -> Iterator[tuple]:
