@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from radiolake.functions import ColumnOrName, as_column
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# Any character but ASCII white space. A word is a run of these.
+NOT_WHITE_SPACE = r"[^\x20\x09-\x0D]"
 
 
 def record(**fields: Column) -> Column:
@@ -35,7 +35,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def widen(partial: Column, power: Column) -> Column:
         step = F.pow(2, power).cast("int")
         return F.transform(
-            partial, lambda own, at: F.when(at < step, own).otherwise(combine(partial[at - step], own))
+            partial,
+            lambda own, at: F.when(at < step, own).otherwise(combine(partial[at - step], own)),
         )
 
     def scan(array: Column) -> Column:
@@ -69,7 +70,8 @@ def match_spans(
 
 def word_count(text: ColumnOrName) -> Column:
     """The number of words between white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+    words = F.regexp_count(text, F.lit(f"{NOT_WHITE_SPACE}+"))
+    return F.coalesce(words, F.lit(0)).cast("bigint")
 
 
 def lower_ascii(text: ColumnOrName) -> Column:

@@ -1,22 +1,33 @@
 """Removing lines that equal, or nearly equal, an earlier line of the corpus.
 
 Two lines are within a few edits of each other exactly if they have a *variant* in common: what is
-left after deleting the characters that only one has and blanking those that were replaced. So
-lines emit their variants as hashed keys, and each is joined to the earliest line with the same
-key, never to all of them. A line has twice as many variants per edit as characters, so two
-lossless steps come first: equal lines are merged, and lines that share no long segment with
-another are set aside. All of it is built-in Spark functions.
+left after deleting the characters that only one has and those that were replaced. So lines emit
+their variants as hashed keys, and each is joined to the earliest line with the same key, never to
+all of them, before the distance is verified.
+
+A line has two variants per character and edit, too many to shuffle for a whole corpus. So equal
+lines are merged, and the neighbourhood is then searched from coarse to fine: a line first deletes
+whole parts of itself, and only where what is left equals that of another line does it go on to
+delete within those parts, its *core*. No pair is lost. All of it is built-in Spark functions.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+from itertools import accumulate, combinations, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiolake.llm.documents import IDENTITY, identified, probably_listed, unpacked
-from radiolake.llm.expressions import WORD, digest, let, record, running
-from radiolake.session import task_count
+from radiolake.llm.expressions import NOT_WHITE_SPACE, constant, digest, let, record
+from radiolake.operators.skew import join_lookup
 from radiolake.sources.tables import materialize
 
 _PLACE = [*IDENTITY, "number"]
+_MASKS = "array<struct<parts: array<int>, shifts: array<int>>>"
+# Each step shortens a core by about this factor, until it is short enough to emit its variants.
+_NARROWING = 16
+_SHORT_CORE = 32
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -24,8 +35,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
     Lines end at ``\\n``. An edit inserts, deletes or replaces a code point, and "earlier" goes by
     ``doc_id``, then by position. Lines of only white space are layout and always stay. Adds
-    ``n_lines``, ``removed_lines`` (their numbers, from 0) and ``n_removed_lines``. The variants of
-    a line grow as its length to the power ``max_edits``, so go beyond 1 only for short lines.
+    ``n_lines``, ``removed_lines`` (their numbers, from 0) and ``n_removed_lines``. The work on
+    lines that are alike grows steeply with ``max_edits``.
 
     Every row is returned: null stays null and has no lines, and a text that loses every line
     becomes empty. Rows equal in id and text are one document and get the same result. Different
@@ -51,37 +62,24 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
 
 def _first_occurrences(texts: DataFrame, max_edits: int) -> DataFrame:
-    """The earliest place of each distinct line, with the hashes of its ``segments``."""
-    lines = texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    summaries = lines.where(F.col("line").rlike(WORD)).select(
-        digest("line").alias("digest"),
-        F.struct(*_PLACE, _segments(F.col("line"), max_edits).alias("segments")).alias("summary"),
+    """The earliest place of each distinct line, with the ``keys`` of its coarsest deletions."""
+    lines = texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("number", "core"))
+    keys = [_masked(mask, max_edits + 1, max_edits)[0] for mask in _masks(max_edits + 1, max_edits)]
+    summary = F.struct(*_PLACE, F.array_distinct(F.array(*keys)).alias("keys"))
+    return (
+        lines.where(F.col("core").rlike(NOT_WHITE_SPACE))
+        .withColumn("length", F.length("core"))
+        .select(digest("core").alias("digest"), summary.alias("summary"))
+        .groupBy("digest")
+        .agg(F.min("summary").alias("first"))
+        .select("first.*")
     )
-    return summaries.groupBy("digest").agg(F.min("summary").alias("first")).select("first.*")
-
-
-def _segments(line: Column, max_edits: int) -> Column:
-    """Hashes of which any two lines within ``max_edits`` have at least one in common.
-
-    Cut the shorter line into one segment more than there are edits: one of them is untouched, and
-    the other line has it at nearly the same offset (Li et al., Pass-Join, 2011).
-    """
-    hashes, parts = [], max_edits + 1
-    for surplus in range(parts):
-        shorter = F.length(line) - surplus
-        for part in range(parts):
-            start, end = (F.floor(shorter * edge / parts).cast("int") for edge in (part, part + 1))
-            later = max_edits - part
-            for shift in range(max(-part, surplus - later), min(part, surplus + later) + 1):
-                segment = F.substring(line, start + shift + 1, end - start)
-                hashes.append(F.xxhash64(shorter, F.lit(part), segment))
-    return F.array_distinct(F.array(*hashes))
 
 
 def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``place`` and ``line`` of the distinct lines that share a segment with another."""
-    segments = _with_shared_key(distinct.select(*_PLACE, F.explode("segments").alias("key")))
-    numbers = segments.groupBy(*IDENTITY).agg(F.collect_set("number").alias("numbers"))
+    """``place`` and ``line`` of the distinct lines that share a key with another."""
+    sharing = _with_shared_key(distinct.select(*_PLACE, F.explode("keys").alias("key")))
+    numbers = sharing.groupBy(*IDENTITY).agg(F.collect_set("number").alias("numbers"))
     wanted = materialize(numbers, "suspect-places")
 
     def picked(lines: Column) -> Column:
@@ -89,14 +87,12 @@ def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
 
     sources = probably_listed(texts, wanted, "doc").join(wanted, IDENTITY)
     lines = sources.select(*IDENTITY, F.inline(let(F.split("text", "\n"), picked)))
-    placed = lines.select(F.struct(*_PLACE).alias("place"), "line")
-    spread = placed.repartition(task_count(texts.sparkSession), "place").distinct()
-    return materialize(spread, "suspect-lines")
+    return materialize(lines.select(F.struct(*_PLACE).alias("place"), "line"), "suspect-lines")
 
 
 def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     """The places of the lines that are within ``max_edits`` of an earlier one."""
-    emitted = suspects.select("place", F.inline(_variants(F.col("line"), max_edits))).drop("next")
+    emitted = _variants(_short_cores(suspects, max_edits), max_edits)
     variants = materialize(_with_shared_key(emitted), "shared-variants")
     earliest = variants.groupBy("key", F.col("deleted").alias("inserted")).agg(
         F.min("place").alias("earlier")
@@ -114,54 +110,90 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
 
 def _with_shared_key(rows: DataFrame) -> DataFrame:
     """The rows whose ``key`` occurs more than once. Of the others, only the key is shuffled."""
-    repeated = rows.groupBy("key").count().where(F.col("count") > 1).select("key")
-    shared = materialize(repeated, "shared-keys")
-    return probably_listed(rows, shared, "key").join(shared, "key", "left_semi")
+    shared = materialize(rows.groupBy("key").count().where(F.col("count") > 1), "shared-keys")
+    return join_lookup(probably_listed(rows, shared, "key"), shared, "key", "count").drop("count")
 
 
-def _variants(line: Column, max_edits: int) -> Column:
-    """Every variant's ``key``, its number of ``edits``, and how many of those ``deleted``.
+def _short_cores(suspects: DataFrame, max_edits: int) -> DataFrame:
+    """Each line's ``place`` with every short ``core`` outside which it equals another line.
 
-    A key is the XOR of a hash per character and position, with the empty string marking the end.
-    Given that XOR over each tail of the line, at each shift, an edit changes a key in two steps
-    however long the line is.
+    ``key`` is a hash of what lies outside. Of two cores the shorter decides if they go on.
     """
+    parts, short = max(_NARROWING // max(max_edits, 1), 2 * max_edits), _SHORT_CORE + 6 * max_edits
+    mask = F.col("mask")
+    outside, inside = _masked(mask, parts, max_edits)
+    levels = [suspects.toDF("place", "core").withColumn("key", F.lit(0).cast("bigint"))]
+    while not (long := levels[-1].where(F.length("core") > short)).isEmpty():
+        narrowed = (
+            long.withColumn("length", F.length("core"))
+            .withColumn("mask", F.explode(constant(_masks(parts, max_edits), _MASKS)))
+            .where(F.col("length") - mask["shifts"][max_edits] > short)
+            .select("place", F.xxhash64("key", outside).alias("key"), inside.alias("core"))
+        )
+        levels.append(materialize(_with_shared_key(narrowed), "cores"))
+    return reduce(DataFrame.unionByName, levels).where(F.length("core") <= short + max_edits)
 
-    def tail_hashes(characters: Column) -> Column:
-        def shifted(shift: int) -> Column:
-            marks = F.transform(characters, lambda character, at: F.xxhash64(at - shift, character))
-            return F.reverse(running(F.reverse(marks), lambda a, b: a.bitwiseXOR(b)))
-
-        return F.array(*map(shifted, range(max_edits + 1)))
-
-    def enumerated(tails: Column) -> Column:
-        def edited(variant: Column, deletes: int) -> Column:
-            def at(position: Column) -> Column:
-                old_tail = tails[variant["deleted"]][position]
-                new_tail = tails[variant["deleted"] + deletes][position + 1]
-                return record(
-                    key=variant["key"].bitwiseXOR(old_tail).bitwiseXOR(new_tail),
-                    edits=variant["edits"] + 1,
-                    deleted=variant["deleted"] + deletes,
-                    next=position + 1,
-                )
-
-            end = F.size(tails[0]) - 1
-            return F.transform(F.slice(F.sequence(variant["next"], end), 1, end - variant["next"]), at)
-
-        def both_ways(variant: Column) -> Column:
-            return F.concat(edited(variant, deletes=0), edited(variant, deletes=1))
 
-        levels = [F.array(record(key=tails[0][0], edits=F.lit(0), deleted=F.lit(0), next=F.lit(0)))]
-        for _ in range(max_edits):
-            levels.append(F.flatten(F.transform(levels[-1], both_ways)))
-        return F.concat(*levels)
+def _masks(parts: int, max_edits: int) -> list[dict]:
+    """Every way for edits to fall into the equal parts of a string without making it shorter.
 
-    return let(let(F.array_append(F.split(line, ""), ""), tail_hashes), enumerated)
+    A mask lists the ``parts`` that are touched, and the ``shifts`` of the stretches around them.
+    """
+    changes = product(range(-max_edits, max_edits + 1), repeat=max_edits)
+    possible = [own for own in changes if sum(own) >= 0 and sum(map(abs, own)) <= max_edits]
+    return [
+        {"parts": touched, "shifts": list(accumulate(own, initial=0))}
+        for touched in combinations(range(parts), max_edits)
+        for own in possible
+    ]
+
+
+def _masked(mask: Mapping | Column, parts: int, max_edits: int) -> tuple[Column, Column]:
+    """A hash of ``core`` outside the mask's parts, and those parts, joined by line breaks."""
+    shifts, touched = mask["shifts"], [F.lit(mask["parts"][at]) for at in range(max_edits)]
+    unedited = F.col("length") - shifts[max_edits]
+    edges = [
+        F.floor(unedited * ((part + side) / parts)).cast("int") + shifts[at + side]
+        for at, part in enumerate(touched)
+        for side in (0, 1)
+    ]
+    stretches = [
+        F.substring("core", start + 1, end - start)
+        for start, end in zip([F.lit(0), *edges], [*edges, F.col("length")])
+    ]
+    outside, inside = stretches[::2], stretches[1::2]
+    breaks = [F.regexp_count(part, F.lit("\n")) for part in inside[1:]]
+    return F.xxhash64(unedited, *touched, *outside, *breaks), F.concat_ws("\n", *inside)
+
+
+def _variants(cores: DataFrame, max_edits: int) -> DataFrame:
+    """``place``, the ``key`` of each variant, its ``edits`` and how many of those ``deleted``.
+
+    A replaced character is left out like a deleted one, but its position enters the key.
+    """
+    rows = cores.withColumns({name: F.lit(0) for name in ("edits", "deleted", "next")})
+    for _ in range(max_edits):
+        # Two choices for each character that is still open, and a last one to edit no further.
+        choice, last = F.col("choice"), 2 * F.length("core")
+        position, edits, deletes = F.shiftright(choice, 1), choice < last, choice % 2 == 1
+        marked = F.when(edits & ~deletes, F.xxhash64("key", position)).otherwise(F.col("key"))
+        rows = (
+            rows.withColumn("choice", F.explode(F.sequence(2 * F.col("next"), last)))
+            .where(F.substring("core", position + 1, 1) != "\n")
+            .select(
+                "place",
+                marked.alias("key"),
+                F.overlay("core", F.lit(""), position + 1, 1).alias("core"),
+                (F.col("edits") + edits.cast("int")).alias("edits"),
+                (F.col("deleted") + deletes.cast("int")).alias("deleted"),
+                position.alias("next"),
+            )
+        )
+    return rows.select("place", F.xxhash64("key", "core").alias("key"), "edits", "deleted")
 
 
 def _within_edits(one: Column, other: Column, max_edits: int) -> Column:
-    """A Levenshtein test of what lies between the common prefix and suffix, so long lines are cheap."""
+    """A Levenshtein test between the common prefix and suffix, which keeps long lines cheap."""
 
     def common(side, most: Column) -> Column:
         def extended(agreed: Column, power: Column) -> Column:
@@ -171,14 +203,15 @@ def _within_edits(one: Column, other: Column, max_edits: int) -> Column:
         return F.aggregate(F.sequence(F.floor(F.log2(most + 1)), F.lit(0)), F.lit(0), extended)
 
     def tested(prefix: Column, suffix: Column) -> Column:
-        cores = [F.substring(line, prefix + 1, F.length(line) - prefix - suffix) for line in (one, other)]
+        shared = prefix + suffix
+        cores = [F.substring(line, prefix + 1, F.length(line) - shared) for line in (one, other)]
         return F.levenshtein(*cores, max_edits) >= 0
 
+    def after_prefix(prefix: Column) -> Column:
+        return let(common(F.right, shorter - prefix), lambda suffix: tested(prefix, suffix))
+
     shorter = F.least(F.length(one), F.length(other))
-    return let(
-        common(F.left, shorter),
-        lambda prefix: let(common(F.right, shorter - prefix), lambda suffix: tested(prefix, suffix)),
-    )
+    return let(common(F.left, shorter), after_prefix)
 
 
 def _rebuilt(lines: Column) -> Column:
@@ -193,5 +226,5 @@ def _rebuilt(lines: Column) -> Column:
 
     numbers = F.transform(lines, lambda _, number: number)
     unlisted = F.array_except(numbers, F.coalesce("kept", F.array()))
-    removed = F.filter(unlisted, lambda number: lines[number].rlike(WORD))
+    removed = F.filter(unlisted, lambda number: lines[number].rlike(NOT_WHITE_SPACE))
     return let(F.coalesce(removed, F.array()), results)

@@ -38,6 +38,25 @@ def test_crowded_neighbourhoods_match_brute_force(make_docs, edits):
     assert_matches_brute_force(result, dict(enumerate(texts)), edits)
 
 
+@pytest.mark.parametrize(
+    ("edits", "lengths"), [(1, [*range(6, 12), 40, 200, 2_500] * 10), (2, [*range(12, 20), 64])]
+)
+def test_edits_survive_several_steps_of_narrowing(make_docs, monkeypatch, edits, lengths):
+    monkeypatch.setattr("radiolake.llm.line_dedup._SHORT_CORE", 2)
+    rng = random.Random(edits)
+
+    def edited(line: str) -> str:
+        at = rng.randint(0, len(line))
+        return line[:at] + rng.choice(["", "a", "😀"]) + line[at + rng.randint(0, 1) :]
+
+    texts = []
+    for length in lengths:
+        line = "".join(rng.choices("ab😀", k=length))
+        texts += [line, edited(edited(line)), edited(edited(edited(line))), edited(line)]
+    result = remove_repeated_lines(make_docs(texts), edits)
+    assert_matches_brute_force(result, dict(enumerate(texts)), edits)
+
+
 def test_a_worked_example_with_odd_ids(make_docs):
     docs = make_docs(
         [
