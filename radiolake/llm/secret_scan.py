@@ -61,6 +61,7 @@ CODE_WORDS = """
 """.split()
 
 _IN_ALPHABET = "[A-Za-z0-9+/_-]"
+_IDENTIFIER_WORD = "[a-z]{1,32}"
 _WORDS_PER_IDENTIFIER = 3
 
 
@@ -147,7 +148,7 @@ def labelled_samples(docs: DataFrame, size: int = 2_000, seed: int = 0) -> DataF
 
     draws = docs.sparkSession.range(size).select(uniform(seed, "samples", "id").alias("draw"))
     texts = bounded_sample(docs, size, uniform(seed, "texts", "doc_id", "text"))
-    own_words = F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), 0)
+    own_words = F.regexp_extract_all(F.lower("text"), F.lit(_IDENTIFIER_WORD), 0)
     from_texts = texts.select("draw", let(own_words, phrase))
     from_code = draws.withColumn("words", phrase(constant(CODE_WORDS, "array<string>")))
     key = F.sha2(F.col("draw").cast("string"), 256)
