@@ -25,7 +25,9 @@ from radiolake.llm import (
 )
 from radiolake.llm.documents import read_table
 from radiolake.llm.expressions import digest, utf8, word_count
-from radiolake.sources.tables import materialize
+from radiolake.sources.archive import SMALLEST_SPLIT_BYTES
+from radiolake.sources.locations import Location
+from radiolake.sources.tables import materialize, spread
 
 HELD_OUT_FOLDS = 5
 MIN_WORDS = 10
@@ -187,4 +189,8 @@ def _held_out() -> Column:
 
 
 def _texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    return read_table(spark, corpus_dir).select("doc_id", "text")
+    """Ids and texts, dealt out to all cores if they are too few for Spark to do so by itself."""
+    texts = read_table(spark, corpus_dir).select("doc_id", "text")
+    size = (Location(spark, str(corpus_dir)) / "documents.parquet").size()
+    is_small = size < spark.sparkContext.defaultParallelism * SMALLEST_SPLIT_BYTES
+    return spread(texts) if is_small else texts
