@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from radiolake import protocol
 from radiolake.functions.draws import seeded_hash
-from radiolake.kernels.descent import Moments, descend, from_vector, no_moments, to_vector
+from radiolake.kernels.descent import Moments, descend, from_vector, no_moments
 from radiolake.kernels.network import Layer, forward
 from radiolake.operators.arrow import as_matrix, map_groups, sum_over_batches
 from radiolake.operators.decisions import loss_and_accuracy
