@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,7 +19,7 @@ _BLOCK_WORDS = 2**14
 
 @dataclass(frozen=True)
 class Design:
-    """The network's shape and its training budget. The defaults give 32 MiB of weights."""
+    """The network's shape and its training budget. By default it takes at most 36 MiB."""
 
     buckets: int = 2**20
     dimensions: int = 8
@@ -31,10 +32,13 @@ class Design:
     embedding_rate: float = 0.005
 
 
-@dataclass(frozen=True)
-class Network:
-    """``kernels[tap, filter]`` weighs the word ``tap`` places on; taps past a width are zero."""
+class Network(NamedTuple):
+    """The weights. ``row_of`` gives each hash bucket's row of ``embeddings``.
+
+    ``kernels[tap, filter]`` weighs the word ``tap`` places on; taps past a filter's width are zero.
+    """
 
+    row_of: np.ndarray
     embeddings: np.ndarray
     kernels: np.ndarray
     biases: np.ndarray
@@ -44,8 +48,8 @@ class Network:
 
 def predict(network: Network, texts: Sequence[bytes]) -> np.ndarray:
     """The probability of label 1 for each text."""
-    rows, bounds = _encode(texts, len(network.embeddings), len(network.kernels))
-    return _forward(network, rows, bounds)[0]
+    buckets, bounds = _encode(texts, len(network.row_of), len(network.kernels))
+    return _forward(network, network.row_of.take(buckets), bounds)[0]
 
 
 def fit(texts: Sequence[bytes], labels: np.ndarray, design: Design, seed: int) -> Network:
@@ -62,7 +66,7 @@ def fit(texts: Sequence[bytes], labels: np.ndarray, design: Design, seed: int) -
     network.output_bias[:] = np.log((positives + 0.5) / (len(labels) - positives + 1))
     if positives in (0, len(labels)):
         network.output[:] = 0
-        return network
+        return _compacted(network)
 
     network.embeddings[:, 0] = _evidence(encoded, labels, design.buckets)
     dense = network.kernels, network.biases, network.output, network.output_bias
@@ -84,11 +88,19 @@ def fit(texts: Sequence[bytes], labels: np.ndarray, design: Design, seed: int) -
             network.embeddings, used_rows, design.embedding_rate * remaining * row_gradients
         )
         network.embeddings[_PADDING] = 0
-    return network
+    return _compacted(network)
+
+
+def _compacted(network: Network) -> Network:
+    """The same network, in which all buckets that learned nothing share the padding's row."""
+    learned = np.append(_PADDING, np.flatnonzero(network.embeddings.any(axis=1)))
+    row_of = np.zeros_like(network.row_of)
+    row_of[learned] = np.arange(len(learned))
+    return network._replace(row_of=row_of, embeddings=network.embeddings[learned])
 
 
 def _encode(texts: Sequence[bytes], buckets: int, taps: int) -> tuple[np.ndarray, np.ndarray]:
-    """A column of embedding rows per word, ``taps`` of padding after each text, and the bounds."""
+    """A column of hash buckets per word, ``taps`` of padding after each text, and the bounds."""
     words = split_words(texts, AT_PUNCTUATION)
     heads = words.heads()
     stems = [mix(heads << (64 - 8 * size) | size) for size in _STEM_BYTES]
@@ -143,6 +155,7 @@ def _untrained(design: Design, live_taps: np.ndarray, random: np.random.Generato
     kernels = random.normal(0, 0.1, (taps, filters, design.dimensions))
     kernels[0, :, 0] += 0.3
     return Network(
+        row_of=np.arange(design.buckets, dtype=np.int32),
         embeddings=np.zeros((design.buckets, design.dimensions), np.float32),
         kernels=(kernels * live_taps).astype(np.float32),
         biases=np.zeros(filters, np.float32),

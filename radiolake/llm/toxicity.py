@@ -1,9 +1,12 @@
 """Scoring texts for toxicity with a convolutional classifier, and a threshold for each language."""
 
+import io
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,7 +74,7 @@ def screen_toxicity(
 def fit_classifier(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> convnet.Network:
-    """Train on a bounded sample of the labelled documents, in which equal texts count once.
+    """Train, in one task, on a bounded sample of the labelled documents; equal texts count once.
 
     Labels other than 0 and 1, or without a document, are ignored, and of conflicting ones 1 wins.
     """
@@ -93,9 +96,19 @@ def fit_classifier(
         .where(F.col("place") <= training.max_texts_per_class)
         .where(F.col("bytes") <= training.max_bytes_per_class)
     )
-    rows = sorted(sample.select("toxic", "place", "text").collect())
-    classes = np.array([row.toxic for row in rows], np.int64)
-    return convnet.fit([row.text for row in rows], classes, training.design, training.seed)
+
+    def fit(rows: list[tuple[int, int, bytes]]) -> convnet.Network:
+        classes = np.array([label for label, _, _ in rows], np.int64)
+        return convnet.fit([text for _, _, text in rows], classes, training.design, training.seed)
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = fit(sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist()))
+        np.savez(stored := io.BytesIO(), **network._asdict())
+        yield pa.record_batch({"weights": [stored.getvalue()]})
+
+    examples = sample.select("toxic", "place", "text").repartition(1)
+    fitted = examples.mapInArrow(in_task, "weights binary").collect()
+    return convnet.Network(**np.load(io.BytesIO(fitted[0].weights))) if fitted else fit([])
 
 
 def score_texts(docs: DataFrame, network: convnet.Network) -> DataFrame:

@@ -4,7 +4,6 @@ import random
 import zlib
 
 import numpy as np
-import pytest
 
 from radiolake.llm import queries, toxicity
 from radiolake.llm.kernels import convnet
