@@ -10,9 +10,10 @@ from radiolake.sources.tables import materialize
 def with_group_min(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Add ``smallest``, the least ``value`` among the rows of the same non-null ``key``.
 
-    Each group is salted by its values, so only one row per salt ever meets in a task.
+    Each group is salted by its values, with enough salts that a third of all rows is spread as
+    thinly as the rest. Only one row per salt ever meets in a task.
     """
-    salt = F.pmod(F.xxhash64(value), F.lit(task_count(rows.sparkSession)))
+    salt = F.pmod(F.xxhash64(value), F.lit(task_count(rows.sparkSession) // 3 + 1))
     salted = rows.withColumn("salt", salt)
     parts = salted.groupBy(key, "salt").agg(F.min(value).alias("smallest"))
     whole = parts.withColumn("smallest", F.min("smallest").over(Window.partitionBy(key)))
