@@ -27,6 +27,7 @@ from radiolake.llm.kernels.minimisers import Spacing
 from radiolake.llm.kernels.words import AT_WHITE_SPACE, merge_spans, split_words
 from radiolake.operators.arrow import batched_by_size
 from radiolake.operators.skew import join_lookup
+from radiolake.session import task_count
 from radiolake.sources.tables import materialize
 
 _PLACE = [*IDENTITY, "position"]
@@ -55,8 +56,8 @@ def remove_repeated_passages(
     - ``repeated``, ``n_repeated_words``: all places of such runs, the first one included
     - ``removed``, ``n_removed_words``: the places that were cut
 
-    If more than ``max_bucket`` suffixes begin with the same words, they are dealt out by their
-    whole windows instead. That bounds a task's memory and changes no result.
+    If more suffixes begin with the same words than ``max_bucket``, or than a task's fair share,
+    they are dealt out by their whole windows instead. That changes no result.
 
     Every row is returned: null stays null, and a text that is all repeats becomes empty. Rows
     equal in id and text are one document and get the same result. Different texts under one id are
@@ -91,7 +92,9 @@ def _shared_anchors(texts: DataFrame, spacing: Spacing, max_bucket: int) -> Data
     anchors = materialize(texts.mapInArrow(partial(_emit_anchors, spacing), _ANCHORS), "anchors")
     shared = materialize(anchors.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
     members = join_lookup(anchors, shared, "bucket", uses="count")
-    anchor = F.struct("position", "bucket", "leads", (F.col("count") > max_bucket).alias("crowded"))
+    fair_share = (shared.agg(F.sum("count")).first()[0] or 0) // task_count(texts.sparkSession)
+    crowded = F.col("count") > min(max_bucket, fair_share)
+    anchor = F.struct("position", "bucket", "leads", crowded.alias("crowded"))
     return members.groupBy(*IDENTITY).agg(F.collect_list(anchor).alias("anchors"))
 
 
@@ -106,13 +109,13 @@ def _emit_anchors(spacing: Spacing, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _emit_suffixes(spacing: Spacing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The anchors with their contexts; copies that a task sees close together leave it once."""
-    pieces = (_suffixes_of(texts, spacing) for texts in _in_chunks(batches))
+    pieces = (piece for texts in _in_chunks(batches) for piece in _suffixes_of(texts, spacing))
     for group in batched_by_size(pieces, len, _SUFFIXES_AT_ONCE):
         order = [(name, "ascending") for name in (*_CONTEXT, *_PLACE)]
         yield from _without_copies(pa.Table.from_batches(group).sort_by(order)).to_batches()
 
 
-def _suffixes_of(texts: pa.RecordBatch, spacing: Spacing) -> pa.RecordBatch:
+def _suffixes_of(texts: pa.RecordBatch, spacing: Spacing) -> Iterator[pa.RecordBatch]:
     words = split_words(texts["text"].to_pylist(), AT_WHITE_SPACE)
     owners = np.repeat(np.arange(len(texts)), texts["anchors"].value_lengths())
     positions, buckets, leads, crowded = map(np.asarray, texts["anchors"].flatten().flatten())
@@ -122,18 +125,20 @@ def _suffixes_of(texts: pa.RecordBatch, spacing: Spacing) -> pa.RecordBatch:
     rows = np.concatenate([split, np.flatnonzero(~crowded)])
     leads = np.concatenate([1 << lead, leads[~crowded]])
     owners, positions, buckets = owners[rows], positions[rows], buckets[rows]
-    starts = words.bounds[owners] + positions
+    starts, hashes = words.bounds[owners] + positions, words.hashes()
     if len(split):
-        windows = minimisers.run_hashes(words.hashes(), spacing.window)
+        windows = minimisers.run_hashes(hashes, spacing.window)
         buckets[: len(split)] = windows[starts[: len(split)] - lead].view(np.int64)
 
-    after, before = minimisers.contexts(words, starts, leads, spacing)
-    return pa.record_batch(
-        {name: texts[name].take(owners) for name in IDENTITY}
-        | {"position": positions, "bucket": buckets, "leads": leads}
-        | {"after": _as_binary(after), "before": _as_binary(before)}
-        | {"copied": np.zeros(len(rows), bool)}
-    )
+    for first in range(0, len(rows), _SUFFIXES_AT_ONCE):
+        own = slice(first, first + _SUFFIXES_AT_ONCE)
+        after, before = minimisers.contexts(hashes, starts[own], leads[own], spacing)
+        yield pa.record_batch(
+            {name: texts[name].take(owners[own]) for name in IDENTITY}
+            | {"position": positions[own], "bucket": buckets[own], "leads": leads[own]}
+            | {"after": _as_binary(after), "before": _as_binary(before)}
+            | {"copied": np.zeros(len(after), bool)}
+        )
 
 
 def _compare_neighbours(
