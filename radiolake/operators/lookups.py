@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from radiolake.functions import ColumnOrName
 from radiolake.operators.ordering import first_per_key
 
-# The key bitmap has at most this many 64-bit words, which bounds its broadcast at 64 MiB of
-# values however many keys there are.
+# A bitmap has at most this many 64-bit words. With their addresses, that bounds its broadcast at
+# 96 MiB of values however many keys there are.
 BITMAP_WORDS = 2**22
 
 
@@ -25,12 +25,12 @@ def possibly_listed(rows: DataFrame, keys: DataFrame, key: str = "image_id") ->
     Use it to thin out a table of pixels before costly work, and join exactly once the pixels
     have been reduced to something small.
     """
-    return _probe_bitmap(rows, keys, key, "left_semi")
+    return _probe_bitmap(rows, keys, *_bitmap_position(key), "left_semi")
 
 
 def surely_unlisted(rows: DataFrame, keys: DataFrame, key: str = "image_id") -> DataFrame:
     """Exactly the rows that ``possibly_listed`` leaves out."""
-    return _probe_bitmap(rows, keys, key, "left_anti")
+    return _probe_bitmap(rows, keys, *_bitmap_position(key), "left_anti")
 
 
 def without_rivals(rows: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -40,6 +40,22 @@ def without_rivals(rows: DataFrame, key: str, order: Sequence[ColumnOrName]) ->
     return surely_unlisted(rows, repeated, key).unionByName(winners)
 
 
+def first_in_place(stored: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
+    """``without_rivals`` for a whole Parquet table, whose large columns are read once, in place.
+
+    The winners are chosen from the narrow columns and broadcast as one bit per stored row. A table
+    with more rows than the bitmap may hold is left to ``without_rivals``.
+    """
+    if stored.count() // 64 + len(stored.inputFiles()) > BITMAP_WORDS:
+        return without_rivals(stored, key, order)
+    origin = stored.metadataColumn("_metadata")
+    rows = stored.withColumns({"_file": F.xxhash64(origin.file_path), "_row": origin.row_index})
+    winners = first_per_key(rows, [key], [*order, "_file", "_row"])
+    word = F.struct(F.col("_file"), F.shiftright("_row", 6).alias("_number"))
+    kept = _probe_bitmap(rows, winners, word, _bit(F.col("_row")), "left_semi")
+    return kept.select(*stored.columns)
+
+
 def file_catalog(scans: DataFrame) -> DataFrame:
     """One row per image: its smallest ``path``, that file's ``length``, and its ``copies``."""
     return scans.groupBy("image_id").agg(
@@ -89,8 +105,9 @@ def reconcile_files(studies: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _probe_bitmap(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
-    word, bit = _bitmap_position(key)
+def _probe_bitmap(
+    rows: DataFrame, keys: DataFrame, word: Column, bit: Column, how: str
+) -> DataFrame:
     bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
     return rows.join(F.broadcast(bitmap), is_set, how)
@@ -98,5 +115,8 @@ def _probe_bitmap(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataF
 
 def _bitmap_position(key: str) -> tuple[Column, Column]:
     code = F.xxhash64(key)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
-    return F.shiftrightunsigned(code, 6) % BITMAP_WORDS, bit
+    return F.shiftrightunsigned(code, 6) % BITMAP_WORDS, _bit(code)
+
+
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))

@@ -13,7 +13,13 @@ from radiolake.operators.screening import Screener, set_aside
 from radiolake.plans.inference.models import screening_model
 from radiolake.protocol import SCREENING_THRESHOLD
 from radiolake.sources.archive import Archive
-from radiolake.sources.dicom import TAG_COLUMNS, DicomReader, current_results, parse_dicom
+from radiolake.sources.dicom import (
+    TAG_COLUMNS,
+    DicomReader,
+    current_files,
+    current_results,
+    parse_dicom,
+)
 from radiolake.sources.incremental import UpsertTable
 from radiolake.sources.locations import output_folder
 from radiolake.sources.tables import write_results
@@ -46,8 +52,8 @@ def screen_dicom(
     archive.check("dicom_files")
     output = output_folder(spark, output_dir, "screen_dicom")
     screener = Screener(spark, screening_model(spark, archive_dir, model_dir), reader)
-    screened = current_results(screener.screen(archive.read_spread("dicom_files")))
-    verdicts = write_results(screened, output / "verdicts")
+    files = archive.spread_rows("dicom_files", current_files(archive.read("dicom_files")))
+    verdicts = write_results(screener.screen(files), output / "verdicts")
     write_results(set_aside(verdicts), output / "set_aside")
     return verdicts.select("path", "status", *TAG_COLUMNS, "score", "verdict")
 

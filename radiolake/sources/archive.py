@@ -66,11 +66,12 @@ class Archive:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.location(table).path)
 
     def read_spread(self, table: str) -> DataFrame:
-        """Read a table for costly per-row work, using every core.
+        """Read a table for costly per-row work, using every core."""
+        return self.spread_rows(table, self.read(table))
 
-        Only a table too small for Spark to give each core a part of it is shuffled.
-        """
-        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
+    def spread_rows(self, table: str, rows: DataFrame) -> DataFrame:
+        """Rows of a table, shuffled only if it is too small for Spark to give each core a part."""
+        cores = self.spark.sparkContext.defaultParallelism
         return spread(rows) if self.location(table).size() < cores * SMALLEST_SPLIT_BYTES else rows
 
     def check(self, *tables: str) -> None:

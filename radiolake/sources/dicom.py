@@ -17,7 +17,7 @@ from radiolake.operators.arrow import (
     map_images,
     map_row_stream,
 )
-from radiolake.operators.lookups import without_rivals
+from radiolake.operators.lookups import first_in_place
 from radiolake.operators.ordering import latest_per_key
 
 TAG_COLUMNS = ("modality", "body_part", "patient_position")
@@ -74,5 +74,5 @@ def current_results(results: DataFrame) -> DataFrame:
 
 
 def current_files(files: DataFrame) -> DataFrame:
-    """Each path's latest delivery, shuffling only the content of paths that were sent again."""
-    return without_rivals(files, "path", [F.desc("sent_at")])
+    """Each path's latest delivery in a stored table, chosen before any content is parsed."""
+    return first_in_place(files, "path", [F.desc("sent_at")])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from radiolake.catalog import JOBS
-from radiolake.operators import curves, intensity, sampling, transforms
+from radiolake.operators import curves, intensity, lookups, sampling, transforms
 from radiolake.operators.ordering import shuffle_order
 from radiolake.operators.scoring import SharedLayers, score_images
 from radiolake.operators.screening import Screener
@@ -15,7 +15,9 @@ from radiolake.operators.skew import join_lookup
 from radiolake.plans.inference.models import screening_model
 from radiolake.plans.populations import sample_cohorts
 from radiolake.sources.archive import Archive
+from radiolake.sources.dicom import current_files
 from radiolake.sources.scans import measure_image_files
+from radiolake.sources.tables import materialize
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -87,6 +89,24 @@ def test_chosen_files_are_found_without_moving_their_content(spark, awkward_arch
     assert not shuffled_columns(plan_of(measured)) & {"content", "data"}
 
 
+@pytest.mark.parametrize("bitmap_words, scans", [(100, 1), (4, 2)])
+def test_latest_deliveries_take_one_scan_while_their_bitmap_fits(
+    spark, plan_of, monkeypatch, bitmap_words, scans
+):
+    monkeypatch.setattr(lookups, "BITMAP_WORDS", bitmap_words)
+    sent = spark.range(500, numPartitions=3).selectExpr(
+        "string(nullif(id % 150, 0)) as path",
+        "timestamp_seconds(nullif(id, 499)) as sent_at",
+        "binary(string(id)) as content",
+    )
+    latest = current_files(materialize(sent.union(sent), "deliveries"))
+    plan = plan_of(latest)
+    assert len(re.findall(r"ReadSchema: .*content", plan)) == scans
+    assert ("content" in shuffled_columns(plan)) == (scans == 2)
+    assert latest.columns == sent.columns
+    assert sorted(int(row["content"]) for row in rows_of(latest)) == list(range(349, 499))
+
+
 def test_files_are_decoded_by_the_stage_that_measures_them(spark, awkward_archive, plan_of):
     archive, model = Archive(spark, awkward_archive), screening_model(spark, awkward_archive)
     network = SharedLayers(spark, model.layers)
