@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from radiolake.operators.ordering import shuffle_order
+from radiolake.operators.skew import find_large_groups
 from radiolake.sources.tables import materialize
 
 IDENTITY = ["doc", "version"]
@@ -48,6 +50,22 @@ def unpacked(rows: DataFrame, results: Column) -> DataFrame:
     return rows.select("row", results.alias("results")).select(*kept, F.inline(F.array("results")))
 
 
+def with_repeat_numbers(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``repeat``, a salt for ``packed`` rows that are equal in ``doc`` and in the ``keys``.
+
+    Where one id has too many rows for a task, equal ones are numbered from 0, and stored so that
+    they keep their numbers. All other rows get null, which a hash ignores.
+    """
+    plain = rows.withColumn("repeat", F.lit(None).cast("bigint"))
+    crowded = find_large_groups(rows, ["doc"])
+    if crowded is None:
+        return plain
+    apart = rows.where(crowded.contain).withColumn("serial", F.monotonically_increasing_id())
+    ordered = shuffle_order(materialize(apart, "crowded"), ["serial"], 0, "repeat", ["doc", *keys])
+    numbered = ordered.select(*rows.columns, F.col("place").alias("repeat"))
+    return plain.where(~crowded.contain).union(materialize(numbered, "repeats"))
+
+
 def bounded_sample(rows: DataFrame, size: int, draw: Column) -> DataFrame:
     """At most ``size`` rows, those with the lowest uniform ``draw``, which is added as a column.
 

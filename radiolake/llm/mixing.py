@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from radiolake.functions import ColumnOrName, as_column
 from radiolake.functions.draws import uniform
-from radiolake.llm.documents import document_number, packed, unpacked
+from radiolake.llm.documents import document_number, packed, unpacked, with_repeat_numbers
 from radiolake.llm.expressions import constant, let, record, word_count
 from radiolake.operators.ordering import slice_count
 from radiolake.sources.tables import materialize
@@ -57,8 +57,9 @@ def mix_sources(
     """
     size = word_count("text") if size is None else F.greatest(as_column(size), F.lit(0))
     rows = packed(docs, source=F.col("source"), doc=document_number(), size=size.cast("bigint"))
+    rows = with_repeat_numbers(rows, ["source", "size"])
     # A ring is cut into arcs by the draw that orders it, so no source has to pass through one task.
-    draw = uniform(mix.seed, "ring", "doc", "size")
+    draw = uniform(mix.seed, "ring", "doc", "size", "repeat")
     rows = rows.withColumn("arc", record(source=rows.source, at=F.floor(draw * slice_count(rows))))
     arcs = materialize(rows.groupBy("arc").agg(F.sum("size").alias("words")), "arcs")
     sizes = arcs.groupBy("arc.source").agg(F.sum("words").alias("source_size"))

@@ -15,7 +15,7 @@ from pyspark.sql.types import BinaryType, NumericType, StringType
 
 from radiolake.functions import ColumnOrName, as_column
 from radiolake.functions.draws import seeded_hash, uniform
-from radiolake.llm.documents import IDENTITY, document_number, packed, unpacked
+from radiolake.llm.documents import IDENTITY, document_number, packed, unpacked, with_repeat_numbers
 from radiolake.llm.expressions import constant, digest, record
 from radiolake.llm.graphs import with_group_min
 from radiolake.operators import ordering
@@ -68,7 +68,8 @@ def assign_shards(
     rows = packed(docs, doc=document_number(), weight=weight.cast("bigint"))
     plain = (StringType, BinaryType, NumericType)
     values = [F.col("row")[own.name] for own in docs.schema if isinstance(own.dataType, plain)]
-    rows = rows.withColumn("version", F.xxhash64("doc", *values))
+    rows = with_repeat_numbers(rows.withColumn("version", F.xxhash64("doc", *values)), ["version"])
+    rows = rows.withColumn("version", F.col("version").bitwiseXOR(F.zeroifnull("repeat")))
 
     copy = F.explode(F.sequence(F.lit(1), "count")).alias("copy")
     entries = materialize(rows.groupBy(*_ROW).count().select(*_ROW, copy), "shard-entries")

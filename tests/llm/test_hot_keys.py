@@ -1,11 +1,14 @@
-"""Results don't change when a key is large enough to be joined where it lies."""
+"""A key with a large part of all rows is spread over many tasks, and the results stay right."""
+
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from radiolake.llm import queries
+from radiolake.llm import mixing, queries, sharding
 from radiolake.operators import skew
 from tests.llm import corpora, slow
-from tests.support.compare import keyed
+from tests.support.compare import keyed, rows_of
 
 PASSAGE = " ".join(f"word{number}" for number in range(51))
 TEXTS = [
@@ -39,3 +42,44 @@ def test_passages(report):
 def test_fingerprints(report):
     roots = slow.hamming_components(dict(enumerate(map(slow.simhash, TEXTS))), 4)
     assert report(queries.near_duplicate_components, "component_id") == list(roots.values())
+
+
+@pytest.fixture
+def crowded_docs(spark, monkeypatch, configure):
+    """1,200 rows of three words, half of them one and the same row without an id."""
+    monkeypatch.setattr(skew, "MIN_LARGE_ROWS", 50)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return spark.range(1_200, numPartitions=3).selectExpr(
+        "if(id % 2 = 0, null, id) as doc_id",
+        "'one two three' as text",
+        "if(id % 4 = 1, 'b', 'a') as source",
+        "map('k', id % 2) as `a.b`",
+    )
+
+
+def most_in_one_task(rows: list[dict]) -> int:
+    return max(Counter(row["task"] for row in rows if row["doc_id"] is None).values())
+
+
+def test_a_much_repeated_row_gets_its_slots_in_many_tasks(crowded_docs):
+    links = crowded_docs.select("doc_id", F.col("doc_id").alias("neighbour"))
+    sharded = sharding.assign_shards(crowded_docs, links, shards=4)
+    rows = rows_of(sharded.withColumn("task", F.spark_partition_id()))
+    seats = sorted((row["shard"], row["slot"]) for row in rows)
+    assert seats == [divmod(number, 300) for number in range(1_200)]
+    assert max(Counter(row["shard"] for row in rows if row["doc_id"] is None).values()) == 300
+    assert most_in_one_task(rows) < 200
+
+
+def test_a_much_repeated_row_is_mixed_in_many_tasks_and_alike_in_any_layout(crowded_docs):
+    def mixed(docs) -> list[dict]:
+        result = mixing.mix_sources(docs, mixing.cyclic_weights(docs))
+        return rows_of(result.withColumn("task", F.spark_partition_id()))
+
+    rows, taken = mixed(crowded_docs), Counter()
+    for row in rows:
+        taken[row["source"]] += row["taken"]
+    assert len(rows) == 1_200 and taken == {"a": 1_200, "b": 2_400}
+    assert most_in_one_task(rows) < 200
+    assert sorted(map(str, mixed(crowded_docs.repartition(5)))) == sorted(map(str, rows))
