@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from radiolake.llm.documents import IDENTITY, identified, probably_listed, unpacked
 from radiolake.llm.expressions import NOT_WHITE_SPACE, constant, digest, let, record
+from radiolake.operators.ordering import first_per_key
 from radiolake.operators.skew import join_lookup
 from radiolake.sources.tables import materialize
 
@@ -86,7 +87,9 @@ def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         return F.transform("numbers", lambda number: record(number=number, line=lines[number]))
 
     sources = probably_listed(texts, wanted, "doc").join(wanted, IDENTITY)
-    lines = sources.select(*IDENTITY, F.inline(let(F.split("text", "\n"), picked)))
+    chosen = sources.select(*IDENTITY, let(F.split("text", "\n"), picked).alias("lines"))
+    # One row stands for all its repeats, which would otherwise be compared pair by pair.
+    lines = first_per_key(chosen, IDENTITY, ["doc"]).select(*IDENTITY, F.inline("lines"))
     return materialize(lines.select(F.struct(*_PLACE).alias("place"), "line"), "suspect-lines")
 
 

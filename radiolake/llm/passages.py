@@ -95,7 +95,8 @@ def _shared_anchors(texts: DataFrame, spacing: Spacing, max_bucket: int) -> Data
     fair_share = (shared.agg(F.sum("count")).first()[0] or 0) // task_count(texts.sparkSession)
     crowded = F.col("count") > min(max_bucket, fair_share)
     anchor = F.struct("position", "bucket", "leads", crowded.alias("crowded"))
-    return members.groupBy(*IDENTITY).agg(F.collect_list(anchor).alias("anchors"))
+    # A set, or each repeat of a row would be joined to the anchors of all its repeats.
+    return members.groupBy(*IDENTITY).agg(F.collect_set(anchor).alias("anchors"))
 
 
 def _emit_anchors(spacing: Spacing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

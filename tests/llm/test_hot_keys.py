@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from radiolake.llm import mixing, queries, sharding
+from radiolake.llm import line_dedup, mixing, passages, queries, sharding
 from radiolake.operators import skew
+from radiolake.sources.tables import materialize
 from tests.llm import corpora, slow
 from tests.support.compare import keyed, rows_of
 
@@ -83,3 +84,32 @@ def test_a_much_repeated_row_is_mixed_in_many_tasks_and_alike_in_any_layout(crow
     assert len(rows) == 1_200 and taken == {"a": 1_200, "b": 2_400}
     assert most_in_one_task(rows) < 200
     assert sorted(map(str, mixed(crowded_docs.repartition(5)))) == sorted(map(str, rows))
+
+
+@pytest.fixture
+def stored(monkeypatch) -> dict:
+    """The intermediate tables of line and passage deduplication, by their purpose."""
+    tables = {}
+
+    def store(rows, purpose: str):
+        tables[purpose] = materialize(rows, purpose)
+        return tables[purpose]
+
+    for module in (line_dedup, passages):
+        monkeypatch.setattr(module, "materialize", store)
+    return tables
+
+
+def test_the_lines_of_a_repeated_row_are_compared_once(make_docs, stored):
+    docs = make_docs([(7, "the same line\nthe same lime")] * 100)
+    rows = rows_of(line_dedup.remove_repeated_lines(docs))
+    assert [row["text"] for row in rows] == ["the same line"] * 100
+    assert stored["suspect-lines"].count() == 2
+
+
+def test_the_anchors_of_a_repeated_row_are_listed_once(make_docs, stored):
+    docs = make_docs([(1, PASSAGE)] + [(7, PASSAGE)] * 100)
+    rows = rows_of(passages.remove_repeated_passages(docs))
+    assert Counter((row["doc_id"], row["text"]) for row in rows) == {(1, PASSAGE): 1, (7, ""): 100}
+    sent = keyed(stored["shared-anchors"], "doc")
+    assert len(sent[7]["anchors"]) == len(sent[1]["anchors"])
