@@ -43,8 +43,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, uses: str | None =
     The rows of the heaviest keys stay where they are, and their few partners are broadcast. If a
     column of the lookup says how many rows use each key, name it in ``uses`` to save counting them.
     """
+    counted = lookup if uses else rows.where(F.isnotnull(key))
+    return join_around(rows, lookup, key, find_large_groups(counted, [key], uses))
+
+
+def join_around(
+    rows: DataFrame, lookup: DataFrame, key: str, heavy: LargeGroups | None
+) -> DataFrame:
+    """``join_lookup`` for keys that are joined repeatedly, so the ``heavy`` ones are known."""
     rows = rows.where(F.isnotnull(key))
-    heavy = find_large_groups(lookup if uses else rows, [key], uses)
     if heavy is None:
         return rows.join(lookup, key)
     in_place = rows.where(heavy.contain).join(F.broadcast(lookup.where(heavy.contain)), key)
