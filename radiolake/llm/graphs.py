@@ -1,6 +1,6 @@
 """Grouping and connected components for graphs in which one node may have a third of the links."""
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from radiolake.session import task_count
@@ -23,18 +23,15 @@ def with_group_min(rows: DataFrame, key: str, value: str) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``root``, the smallest node it is connected to; roots have no row.
 
-    ``links`` has two integer columns. Large-star and small-star steps alternate until nothing
-    changes (Kiveris et al., 2014), which takes few rounds even on long chains and never adds to
-    the number of links. Each round is stored, so a lost executor costs one round at most.
+    ``links`` has two integer columns. Large-star and small-star steps alternate until only stars
+    are left (Kiveris et al., 2014), which takes few rounds even on long chains and never adds to
+    the number of links. Each step is stored, so a lost executor costs one step at most.
     """
     node, root = F.greatest(*links.columns), F.least(*links.columns)
     directed = links.where(node != root).select(node.alias("node"), root.alias("root"))
-    edges, earlier = _stored(directed.distinct())
-    while earlier["links"]:
-        edges, summary = _stored(_small_star(materialize(_large_star(edges), "stars")))
-        if summary == earlier:
-            break
-        earlier = summary
+    edges = materialize(directed.distinct(), "links")
+    while not _only_stars(edges):
+        edges = materialize(_small_star(materialize(_large_star(edges), "stars")), "links")
     return edges
 
 
@@ -52,9 +49,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return ranked.select(node.alias("node"), F.col("smallest").alias("root")).distinct()
 
 
-def _stored(edges: DataFrame) -> tuple[DataFrame, dict]:
-    """The links as written to the shared folder, with their count and checksum."""
-    summary = Observation()
-    checksum = F.bit_xor(F.xxhash64("node", "root")).alias("checksum")
-    stored = materialize(edges.observe(summary, F.count("*").alias("links"), checksum), "links")
-    return stored, summary.get
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that is linked to a smaller one has no other link."""
+    ends = edges.select(F.posexplode(F.array("root", "node")).alias("larger", "end"))
+    nodes = ends.groupBy("end").agg(((F.max("larger") == 1) & (F.count("*") > 1)).alias("inner"))
+    return nodes.where(F.col("inner")).isEmpty()

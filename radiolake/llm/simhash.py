@@ -21,12 +21,12 @@ from xxhash import xxh64_intdigest
 
 from radiolake.functions import ColumnOrName
 from radiolake.llm.batches import map_texts
-from radiolake.llm.documents import document_number, identified, join_sparse
+from radiolake.llm.documents import document_number, identified, join_sparse, probably_listed
 from radiolake.llm.graphs import connected_components
 from radiolake.llm.kernels.vantage import ALL_BITS, Bound, Shard, Split, descend, grow
 from radiolake.operators.arrow import batched_by_size
 from radiolake.operators.ordering import first_per_key
-from radiolake.operators.skew import join_lookup
+from radiolake.operators.skew import find_large_groups, join_around
 from radiolake.sources.tables import materialize
 
 HASH_SEED = 42
@@ -58,7 +58,7 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that links lead to, the document's own included. Equal
-    fingerprints enter the search once, and no text is shuffled.
+    fingerprints enter the search and the graph of links once, and no text is shuffled.
 
     Null and empty texts have the fingerprint 0 and are linked like any other. Rows with the same
     id are in the same group. A null id counts as one id, after all others.
@@ -79,11 +79,15 @@ def group_fingerprints(
         F.min("node").alias("first"), F.count("*").alias("n")
     )
     points = materialize(distinct, "distinct-fingerprints")
-    copies = join_lookup(rows, points.where(F.col("n") > 1), "fingerprint", uses="n")
-    close = materialize(_close_links(points, max_distance, shard_points), "close-fingerprints")
-    roots = connected_components(close.union(copies.select("node", "first")))
-    component = F.coalesce("root", F.col("doc_id").cast("bigint")).alias("component_id")
-    return rows.join(roots, "node", "left").select("doc_id", "fingerprint", component)
+    heavy = find_large_groups(points, ["fingerprint"], "n")
+    bridging = probably_listed(rows, _ids_with_several_fingerprints(rows), "node")
+    bridges = join_around(bridging, points.where(F.col("n") > 1), "fingerprint", heavy)
+    links = _close_links(points, max_distance, shard_points).union(bridges.select("node", "first"))
+    roots = connected_components(links).withColumnRenamed("node", "first")
+    grouped = join_around(rows, points.join(roots, "first", "left"), "fingerprint", heavy)
+    root = F.coalesce("root", "first")
+    component = F.when(root == F.col("node"), F.col("doc_id").cast("bigint")).otherwise(root)
+    return grouped.select("doc_id", "fingerprint", component.alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
@@ -112,6 +116,11 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > count), "little", signed=True)
 
 
+def _ids_with_several_fingerprints(rows: DataFrame) -> DataFrame:
+    several = (F.min("fingerprint") != F.max("fingerprint")).alias("several")
+    return rows.groupBy("node").agg(several).where("several")
+
+
 def _field_bounds(max_distance: int) -> list[Bound]:
     """Fields of which a pair can't exceed every reach without differing in too many bits."""
     if not 0 <= max_distance < 64:

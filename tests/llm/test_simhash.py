@@ -56,6 +56,24 @@ def test_components_of_a_chain_and_a_hub(spark):
     assert found == {node: root for node, root in roots.items() if node != root}
 
 
+def test_copies_stay_out_of_the_graph_unless_their_id_joins_two_groups(spark, monkeypatch):
+    sizes = []
+
+    def counted_components(links):
+        sizes.append(links.distinct().count())
+        return graphs.connected_components(links)
+
+    monkeypatch.setattr(simhash, "connected_components", counted_components)
+    one, other, third = 0xFFFF, 0xFFFF << 16, 0xFFFF << 32
+    joined = [(at, one) for at in range(10, 500)] + [(at, other) for at in range(499, 900)]
+    joined += [(3, other + 1), (None, one)]
+    apart = [(at, third) for at in range(900, 1_000)]
+    hashed = spark.createDataFrame(joined + apart, "doc_id bigint, fingerprint bigint")
+    expected = [(*row, 3) for row in joined] + [(*row, 900) for row in apart]
+    assert_same_rows(simhash.group_fingerprints(hashed), expected)
+    assert sizes == [3]
+
+
 def test_one_row_of_each_group_stays(make_docs):
     rng = random.Random(6)
     long, other, third = prose(rng, 3_000), prose(rng, 50), prose(rng, 50)
