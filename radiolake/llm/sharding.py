@@ -9,7 +9,7 @@ the room that is left. All of it is built-in Spark functions.
 import math
 from itertools import accumulate as running_totals
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType
 
@@ -19,14 +19,13 @@ from radiolake.llm.documents import IDENTITY, document_number, packed, unpacked,
 from radiolake.llm.expressions import constant, digest, record
 from radiolake.llm.graphs import with_group_min
 from radiolake.operators import ordering
-from radiolake.operators.skew import join_lookup
+from radiolake.operators.skew import LargeGroups, find_large_groups, join_around
 from radiolake.sources.locations import Location
 from radiolake.sources.tables import materialize, write_results
 
 _ROW = [*IDENTITY, "weight"]
 _ENTRY = [*_ROW, "copy"]
-# Requests between two shards are ranked in lanes of at most about this many.
-_LANE_REQUESTS = 500_000
+_LANE = ["shard", "target", "gain", "lane"]
 _IDLE_ROUNDS = 2
 
 
@@ -109,25 +108,24 @@ def _propagate(
     start = F.pmod(seeded_hash(seed, "shard", "doc"), F.lit(len(capacities))).cast("int")
     placement = nodes.select("doc", "weight", start.alias("shard"))
 
+    hubs = find_large_groups(edges, ["neighbour"])
     best, least_cut, idle = None, math.inf, 0
     for number in range(rounds + 1):
-        state = _with_requests(materialize(placement, "placement"), edges, seed, number)
-        by_shard = (
-            state.groupBy("shard")
-            .agg(F.sum("weight").alias("load"), F.sum("cut").alias("cut"), F.count("*").alias("n"))
-            .collect()
-        )
+        state = _with_requests(materialize(placement, "placement"), edges, hubs, seed, number)
+        totals = F.sum("weight").alias("load"), F.sum("cut").alias("cut")
+        by_shard = state.groupBy("shard").agg(*totals).collect()
         cut = sum(shard.cut for shard in by_shard)
         best, least_cut, idle = (state, cut, 0) if cut < least_cut else (best, least_cut, idle + 1)
         if cut == 0 or idle == _IDLE_ROUNDS:
             break
         room = _room(capacities, {shard.shard: shard.load for shard in by_shard})
-        lanes = max(shard.n for shard in by_shard) // _LANE_REQUESTS + 1
-        placement = _admit(state, room, lanes)
+        placement = _admit(state, room, seed)
     return best.select("doc", "shard", "attached")
 
 
-def _with_requests(placement: DataFrame, edges: DataFrame, seed: int, number: int) -> DataFrame:
+def _with_requests(
+    placement: DataFrame, edges: DataFrame, hubs: LargeGroups | None, seed: int, number: int
+) -> DataFrame:
     """Add a document's ``attached`` and ``cut`` links, the ``target`` it asks for and the ``gain``.
 
     Neighbours must not trade places for ever, so the one with the larger id follows the other.
@@ -135,7 +133,7 @@ def _with_requests(placement: DataFrame, edges: DataFrame, seed: int, number: in
     """
     homes = placement.select(F.col("doc").alias("neighbour"), "shard")
     votes = (
-        join_lookup(edges, homes, "neighbour")
+        join_around(edges, homes, "neighbour", hubs)
         .groupBy("doc", "shard")
         .agg(F.count("*").alias("n"), F.min("neighbour").alias("first"))
         .groupBy("doc")
@@ -159,33 +157,48 @@ def _with_requests(placement: DataFrame, edges: DataFrame, seed: int, number: in
     return materialize(state, "requests")
 
 
-def _admit(state: DataFrame, room: list[int], lanes: int) -> DataFrame:
+def _admit(state: DataFrame, room: list[int], seed: int) -> DataFrame:
     """The placement after the requests that fit their quota.
 
-    Two shards may exchange as much as both ask for. Beyond that, a shard's free room goes to the
-    flows with the highest gain per weight.
+    Requests from one shard for another queue by gain, then by a draw. The draw also cuts the queue
+    into lanes, so no queue passes through one task. Their number doesn't change who is admitted.
     """
-    flow = ["shard", "target", "lane"]
-    lane = F.pmod(F.xxhash64("doc"), F.lit(lanes))
-    requests = state.where(F.isnotnull("target")).withColumn("lane", lane)
-    pair = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"), "lane")
-    exchanged = F.when(F.count("*").over(pair) == 2, F.min("demand").over(pair)).otherwise(0)
-    excess = F.col("demand") - F.col("exchanged")
-    queue = Window.partitionBy("target").orderBy(F.desc("merit"), "shard", "lane")
-    free = constant(room, "array<bigint>")[F.col("target")] - (F.sum(excess).over(queue) - excess)
-    quota = F.col("exchanged") + F.least(excess, F.greatest(free, F.lit(0)))
-    quotas = (
-        requests.groupBy(*flow)
-        .agg(F.sum("weight").alias("demand"), (F.sum("gain") / F.sum("weight")).alias("merit"))
-        .withColumn("exchanged", exchanged)
-        .select(*flow, quota.alias("quota"))
-    )
-    queued = F.sum("weight").over(Window.partitionBy(*flow).orderBy(F.desc("gain"), "doc"))
+    draw = uniform(seed, "queue", "doc")
+    lanes = ordering.slice_count(state) // len(room) + 1
+    requests = state.where(F.isnotnull("target")).withColumn("lane", F.floor(draw * lanes))
+    quotas = _quotas(requests.groupBy(*_LANE).agg(F.sum("weight").alias("demand")), room)
+    queued = F.sum("weight").over(Window.partitionBy(*_LANE).orderBy(draw, "doc"))
     shard = F.when(queued <= F.col("quota"), F.col("target")).otherwise(F.col("shard"))
-    answered = requests.join(quotas, flow).select("doc", "weight", shard.alias("shard"))
+    # A broadcast of the requests would leave them partitioned like the quotas, by target alone.
+    in_lanes = requests.join(quotas.hint("merge"), _LANE)
+    answered = in_lanes.select("doc", "weight", shard.alias("shard"))
     return answered.union(state.where(F.isnull("target")).select("doc", "weight", "shard"))
 
 
+def _quotas(lanes: DataFrame, room: list[int]) -> DataFrame:
+    """The ``quota`` of each lane, given its ``demand``.
+
+    Two shards may exchange as much as both ask for. Beyond that, a shard's free room goes to the
+    requests with the highest gains.
+    """
+
+    def served(wanted: Column, supply: Column, queue: WindowSpec) -> Column:
+        ahead = F.sum(wanted).over(queue.orderBy(F.desc("gain"), "shard", "lane")) - wanted
+        return F.least(wanted, F.greatest(supply - ahead, F.lit(0)))
+
+    demand, exchanged = F.col("demand"), F.col("exchanged")
+    pair, one_way = Window.partitionBy("pair"), Window.partitionBy("pair", "shard")
+    upwards = F.sum(F.when(F.col("shard") < F.col("target"), demand).otherwise(0)).over(pair)
+    free = constant(room, "array<bigint>")[F.col("target")]
+    beyond = served(demand - exchanged, free, Window.partitionBy("target"))
+    return (
+        lanes.withColumn("pair", F.sort_array(F.array("shard", "target")))
+        .withColumn("mutual", F.least(upwards, F.sum(demand).over(pair) - upwards))
+        .withColumn("exchanged", served(demand, F.col("mutual"), one_way))
+        .select(*_LANE, (exchanged + beyond).alias("quota"))
+    )
+
+
 def _settle(placed: DataFrame, capacities: list[int], seed: int) -> DataFrame:
     """Take the least attached rows out of overfull shards, and pour loose ones into the room."""
     draw, load = uniform(seed, "settle", *_ENTRY), ordering.running_sum("weight")

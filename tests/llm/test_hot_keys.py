@@ -86,6 +86,36 @@ def test_a_much_repeated_row_is_mixed_in_many_tasks_and_alike_in_any_layout(crow
     assert sorted(map(str, mixed(crowded_docs.repartition(5)))) == sorted(map(str, rows))
 
 
+def test_requests_for_one_shard_are_admitted_by_gain_in_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    # 1,000 documents of shard 0 ask for shard 1, which has room for 100 and 200 that want to leave.
+    state = spark.range(1_200).selectExpr(
+        "id as doc",
+        "1L as weight",
+        "int(id >= 1000) as shard",
+        "int(id < 1000) as target",
+        "id % 4 as gain",
+    )
+
+    def admitted(tasks: int) -> set[int]:
+        configure("spark.sql.shuffle.partitions", tasks)
+        placement = sharding._admit(state, [0, 100], seed=0)
+        rows = rows_of(placement.withColumn("task", F.spark_partition_id()))
+        assert max(Counter(row["task"] for row in rows).values()) < 300
+        return {row["doc"] for row in rows if row["shard"] == 1}
+
+    moved = admitted(8)
+    assert len(moved) == 300 and set(range(3, 1_000, 4)) < moved
+    assert all(doc < 1_000 and doc % 4 >= 2 for doc in moved)
+    assert admitted(31) == moved
+
+
+def test_a_hub_draws_its_neighbours_into_its_shard_until_that_is_full(report):
+    shards = report(queries.shard_assignment, "shard")
+    assert {text for text, shard in zip(TEXTS, shards) if shard == shards[1]} == {PASSAGE}
+    assert set(Counter(shards).values()) == {9, 10}
+
+
 @pytest.fixture
 def stored(monkeypatch) -> dict:
     """The intermediate tables of line and passage deduplication, by their purpose."""
