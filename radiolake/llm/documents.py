@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType
 
-from radiolake.operators.ordering import shuffle_order
+from radiolake.operators.ordering import first_per_key, shuffle_order
 from radiolake.operators.skew import find_large_groups
 from radiolake.sources.tables import materialize
 
@@ -100,6 +101,34 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return marked.where(F.isnull("unwanted")).select("row.*")
 
 
+def keep_once(docs: DataFrame, identities: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One unchanged row of ``docs`` for each ``IDENTITY`` in ``chosen``.
+
+    ``identities`` is a stored table with that of every row. Rows that are chosen and not repeated,
+    as most are, stay where they lie.
+    """
+    marked = identities.select(*IDENTITY, F.lit(False).alias("chosen"))
+    marked = marked.union(chosen.select(*IDENTITY, F.lit(True)))
+    verdicts = marked.groupBy(*IDENTITY).agg(
+        F.bool_or("chosen").alias("kept"), F.count_if(~F.col("chosen")).alias("n")
+    )
+    surplus = materialize(verdicts.where(~F.col("kept") | (F.col("n") > 1)), "surplus")
+    rows, repeated = identified(docs), surplus.where(F.col("n") > 1)
+    if not repeated.isEmpty():
+        probed = _probe_bitmap(rows, repeated, "doc")
+        once = first_per_key(probed.where("_listed"), IDENTITY, [row_hash(rows)])
+        rows = probed.where(~F.col("_listed")).union(once).select(*rows.columns)
+    judged = join_sparse(rows, surplus.where(~F.col("kept")), IDENTITY)
+    return judged.where(F.isnull("kept")).select("row.*")
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash that tells ``packed`` rows apart by their strings, numbers and bytes."""
+    fields, kinds = rows.schema["row"].dataType, (StringType, BinaryType, NumericType)
+    plain = (own for own in fields if isinstance(own.dataType, kinds))
+    return F.xxhash64(F.lit(0), *(F.col("row")[own.name] for own in plain))
+
+
 def _field_names(rows: DataFrame, struct: Column) -> list[str]:
     return rows.select(struct.alias("results")).schema["results"].dataType.names
 

@@ -1,11 +1,13 @@
 """Grouping and connected components for graphs in which one node may have a third of the links."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from radiolake.session import task_count
 from radiolake.sources.tables import materialize
 
+_REPEATS_AT_ONCE = 2**16
+
 
 def with_group_min(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Add ``smallest``, the least ``value`` among the rows of the same non-null ``key``.
@@ -13,13 +15,35 @@ def with_group_min(rows: DataFrame, key: str, value: str) -> DataFrame:
     Each group is salted by its values, with enough salts that a third of all rows is spread as
     thinly as the rest. Only one row per salt ever meets in a task.
     """
-    salt = F.pmod(F.xxhash64(value), F.lit(task_count(rows.sparkSession) // 3 + 1))
-    salted = rows.withColumn("salt", salt)
+    salted = _salted(rows, value)
     parts = salted.groupBy(key, "salt").agg(F.min(value).alias("smallest"))
     whole = parts.withColumn("smallest", F.min("smallest").over(Window.partitionBy(key)))
     return salted.join(whole, [key, "salt"]).drop("salt")
 
 
+def with_group_sums(rows: DataFrame, key: str, **values: Column) -> DataFrame:
+    """Add the sums of the ``values`` over each non-null ``key``, salted like ``with_group_min``."""
+    salted, group = _salted(rows, *rows.columns), Window.partitionBy(key)
+    parts = salted.groupBy(key, "salt").agg(*(F.sum(values[name]).alias(name) for name in values))
+    whole = parts.withColumns({name: F.sum(name).over(group) for name in values})
+    return salted.join(whole, [key, "salt"]).drop("salt")
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of narrow ``rows`` that may crowd on one key, or all be the same row.
+
+    Equal rows travel as one, the others are salted, and ``lookup`` is repeated only for the salts
+    that a key really has.
+    """
+    salted = _salted(rows.groupBy(*rows.columns).agg(F.count("*").alias("equals")), *rows.columns)
+    partners = salted.select(key, "salt").distinct().join(lookup, key)
+    joined = salted.join(partners, [key, "salt"], how)
+    # Repeating in two steps keeps the arrays short, however many equal rows there were.
+    left = F.explode(F.sequence("equals", F.lit(1), F.lit(-_REPEATS_AT_ONCE)))
+    again = F.explode(F.sequence(F.lit(1), F.least("equals", F.lit(_REPEATS_AT_ONCE))))
+    return joined.withColumn("equals", left).withColumn("salt", again).drop("equals", "salt")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``root``, the smallest node it is connected to; roots have no row.
 
@@ -35,6 +59,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
+def _salted(rows: DataFrame, *by: str) -> DataFrame:
+    salts = task_count(rows.sparkSession) // 3 + 1
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*by), F.lit(salts)))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
     around = edges.toDF("centre", "node").union(edges.select("root", "node"))
