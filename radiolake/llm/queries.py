@@ -1,20 +1,24 @@
 """Reports that apply one operator, with its production settings, to a whole corpus folder.
 
-The folder holds ``documents.parquet`` and, where needed, ``labels.parquet`` and
-``benchmark.parquet``. Each report has one row per document.
+The folder holds ``documents.parquet`` and, where needed, ``labels.parquet``, ``benchmark.parquet``
+and ``embeddings.parquet``. Each report on texts has one row per document.
 """
 
+import os
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolake.llm import (
+    alignment,
     decontamination,
     license_rules,
     license_scan,
     line_dedup,
+    minhash,
     mixing,
     passages,
     quality,
@@ -22,9 +26,11 @@ from radiolake.llm import (
     sharding,
     simhash,
     toxicity,
+    whitening,
 )
 from radiolake.llm.documents import read_table
-from radiolake.llm.expressions import digest, utf8, word_count
+from radiolake.llm.expressions import constant, digest, utf8, word_count
+from radiolake.llm.vocabularies import read_tokenizers
 from radiolake.sources.archive import SMALLEST_SPLIT_BYTES
 from radiolake.sources.locations import Location
 from radiolake.sources.tables import materialize, spread
@@ -32,6 +38,8 @@ from radiolake.sources.tables import materialize, spread
 HELD_OUT_FOLDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+WHITENED_COMPONENTS = 16
+TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -160,10 +168,56 @@ def deduplicated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return passages.remove_repeated_passages(_texts(spark, corpus_dir))
 
 
+def similar_text_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each text's group among those that share 80% of their 4-word shingles, and who stays."""
+    matching = minhash.Matching(shingle_words=4)
+    groups = minhash.near_duplicate_groups(_texts(spark, corpus_dir), matching)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def whitened_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """A row for each usable embedding and each of its 16 leading whitened coordinates.
+
+    Along a component without variance, ``whitened`` is null and ``explained`` 0, and it has no
+    part in ``identity_error``. A ``deviation`` that 64 bits can't hold is null.
+    """
+    embeddings = read_table(spark, corpus_dir, "embeddings").select("vec_id", "embedding")
+    vectors = whitening.distinct_vectors(embeddings)
+    fitted = whitening.fit_whitening(vectors, WHITENED_COMPONENTS)
+    shares = fitted.explained.tolist()
+    shares += [0.0] * (min(WHITENED_COMPONENTS, len(fitted.sums)) - len(shares))
+    components = F.posexplode(constant(shares, "array<double>")).alias("at", "explained")
+    listed = whitening.whiten(embeddings, fitted).select("*", components)
+    return listed.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.count).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        F.get("whitened", "at").alias("whitened"),
+        "explained",
+        F.lit(whitening.identity_error(vectors, fitted)).alias("identity_error"),
+    )
+
+
+def token_alignment(
+    spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each text's tokens line up under two vocabularies, and how usual its pairs of them are.
+
+    The tokenizers' files lie in ``tokenizer_dir``, or else where ``TOKENIZER_DIR`` says.
+    """
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    tokenizers = read_tokenizers(*(folder / name for name in TOKENIZER_FILES))
+    docs = read_table(spark, corpus_dir)
+    aligned = alignment.align_corpus(docs, tokenizers)
+    return alignment.document_measures(docs, aligned).drop("groups")
+
+
 REPORTS = (
     deduplicated_lines,
     deduplicated_passages,
     near_duplicate_components,
+    similar_text_components,
     secret_findings,
     license_findings,
     toxicity_scores,
@@ -171,6 +225,8 @@ REPORTS = (
     benchmark_contamination,
     source_mix,
     shard_assignment,
+    whitened_embeddings,
+    token_alignment,
 )
 
 
