@@ -6,16 +6,17 @@ same weights and moments, which are then averaged (Stich, 2019). More examples m
 so the steps that follow one another grow with the data while no task does. Shards, batch order
 and dropout follow from the settings alone, so a retried task, a resumed run and a cluster of
 another size all arrive at the same model, up to rounding.
+
+Weights and moments stay on the cluster, as a stored table of ``parameters`` that each round
+replaces. The application sees a few metrics per round, and the weights only for a checkpoint.
 """
 
 import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, closing
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import batched, chain, groupby
-from operator import iadd, itemgetter
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -25,22 +26,24 @@ from pyspark.sql import functions as F
 
 from radiolake import protocol
 from radiolake.functions.draws import seeded_hash
-from radiolake.kernels.descent import Moments, descend, from_vector, no_moments
+from radiolake.kernels.descent import Moments, descend
 from radiolake.kernels.network import Layer, forward
-from radiolake.operators.arrow import as_matrix, map_groups, sum_over_batches
+from radiolake.operators import parameters
+from radiolake.operators.arrow import as_matrix, sum_over_batches
 from radiolake.operators.decisions import loss_and_accuracy
-from radiolake.operators.scoring import SharedLayers, feature_score
+from radiolake.operators.parameters import Parameters
 from radiolake.session import concurrent_jobs
 from radiolake.sources.journal import Checkpoint, Epoch, TrainingJournal
-from radiolake.sources.locations import Location, new_folder
+from radiolake.sources.locations import Location, scratch_folder
 from radiolake.sources.models import Model, digest
 from radiolake.sources.tables import read_parquet, write_parquet
 
-WORKERS = 8
-_UPDATE_COLUMNS = ["shard", "steps", "examples", "loss", "correct", "state"]
-_UPDATE_SCHEMA = (
-    "shard int, steps double, examples bigint, loss double, correct bigint, state binary"
-)
+# A worker is used only if it gets this many mini-batches, or moving its weights would be the work.
+MIN_STEPS_PER_WORKER = 16
+# Up to this many workers the default rate grows in proportion, and beyond it as their square root.
+LINEAR_RATE_WORKERS = 32
+
+_SCORE_SCHEMA = "label int, score double"
 
 _log = logging.getLogger(__name__)
 
@@ -49,22 +52,30 @@ _log = logging.getLogger(__name__)
 class TrainingSettings:
     """The shape of the head, how it learns and for how long.
 
-    ``workers`` tasks each take about ``steps_per_round`` steps between two averagings. More of
-    either means fewer rounds per epoch, and more workers also mean fewer steps in sequence, which
-    a higher rate makes up for (Goyal et al., 2017). The default rate suits the default workers.
-    ``merge_bytes`` bounds the results that are averaged in one place.
+    Up to ``workers`` tasks each take about ``steps_per_round`` steps between two averagings. More
+    of either means fewer rounds per epoch. More workers also mean fewer steps in sequence, so the
+    rate rises with those at work (Goyal et al., 2017) unless a ``learning_rate`` is given.
     """
 
     hidden_units: Sequence[int] = protocol.HIDDEN_UNITS
     dropout: float = protocol.DROPOUT
-    learning_rate: float = protocol.LEARNING_RATE * WORKERS
+    learning_rate: float | None = None
     batch_size: int = protocol.TRAINING_BATCH
     epochs: int = protocol.MAX_EPOCHS
     patience: int = protocol.PATIENCE
     seed: int = protocol.DEFAULT_SEED
-    workers: int = WORKERS
+    workers: int = 8
     steps_per_round: int = 128
-    merge_bytes: int = 128 * 2**20
+
+    def workers_for(self, size: int) -> int:
+        """The workers that ``size`` examples keep busy."""
+        return max(1, min(self.workers, size // (MIN_STEPS_PER_WORKER * self.batch_size)))
+
+    def rate_for(self, workers: int) -> float:
+        """The learning rate with so many workers."""
+        if self.learning_rate is not None:
+            return self.learning_rate
+        return protocol.LEARNING_RATE * min(workers, math.sqrt(LINEAR_RATE_WORKERS * workers))
 
     def last_epoch(self, best_epoch: int) -> int:
         """The epoch that ends the run, unless one after ``best_epoch`` improves on it."""
@@ -86,13 +97,6 @@ class Examples(NamedTuple):
     identity: str
 
 
-class Progress(NamedTuple):
-    """The layers that learn, and the optimiser's memory of how they got there."""
-
-    layers: Sequence[Layer]
-    moments: Moments
-
-
 def fit_classifier(
     base: Model, unfrozen: int, examples: Examples, folder: Location, settings: TrainingSettings
 ) -> tuple[Model, Epoch]:
@@ -109,34 +113,35 @@ def fit_classifier(
     journal = TrainingJournal(folder, identity)
     frozen = list(base.layers[: len(base.layers) - unfrozen])
 
-    if resumed := journal.latest_checkpoint():
-        model, best, moments = resumed
-        progress = Progress(model.layers[len(frozen) :], moments)
-        journal.log(best)
-        _log.info("resuming from the checkpoint of epoch %d", best.epoch)
-        if journal.has_logged(settings.last_epoch(best.epoch)):
-            return model, best
-    else:
-        layers = _with_new_head(base.layers[len(frozen) :], examples, settings)
-        progress = Progress(layers, no_moments(layers))
-        best = Epoch(0, math.nan, math.nan, math.inf, math.nan)
-
-    def train(progress: Progress, epoch: int) -> tuple[Progress, float, float]:
-        rows = examples.for_epoch(epoch)
-        return train_epoch(rows, examples.shape, examples.size, progress, epoch, settings)
-
-    epoch, upcoming = best.epoch, None
-    with concurrent_jobs(folder.spark) as start:
+    with scratch_folder(folder.spark, "epochs") as scratch, concurrent_jobs(folder.spark) as start:
+        if resumed := journal.latest_checkpoint():
+            model, best, blocks = resumed
+            state = Parameters(parameters.outline_of(model.layers[len(frozen) :]), blocks)
+            journal.log(best)
+            _log.info("resuming from the checkpoint of epoch %d", best.epoch)
+            if journal.has_logged(settings.last_epoch(best.epoch)):
+                return model, best
+        else:
+            layers = _with_new_head(base.layers[len(frozen) :], examples, settings)
+            state = parameters.store_untrained(layers, scratch / "untrained")
+            best = Epoch(0, math.nan, math.nan, math.inf, math.nan)
+
+        def train(state: Parameters, epoch: int) -> tuple[Parameters, float, float]:
+            rows, target = examples.for_epoch(epoch), scratch / f"epoch-{epoch}"
+            return train_epoch(rows, examples.shape, examples.size, state, epoch, settings, target)
+
+        epoch, upcoming, workers = best.epoch, None, settings.workers_for(examples.size)
         while epoch < settings.last_epoch(best.epoch):
             epoch += 1
-            progress, *fit = upcoming.result() if upcoming else train(progress, epoch)
+            state, *fit = upcoming.result() if upcoming else train(state, epoch)
             # An epoch that is sure to be needed trains while this one is validated and saved.
             is_needed = epoch < settings.last_epoch(best.epoch)
-            upcoming = start(train, progress, epoch + 1) if is_needed else None
-            metrics = Epoch(epoch, *fit, *_validate(examples, progress.layers))
+            upcoming = start(train, state, epoch + 1) if is_needed else None
+            metrics = Epoch(epoch, *fit, *_validate(examples, state, workers))
             if metrics.val_loss < best.val_loss:
-                best, model = metrics, replace(base, layers=[*frozen, *progress.layers])
-                journal.save_checkpoint(Checkpoint(model, metrics, progress.moments))
+                model = replace(base, layers=[*frozen, *parameters.fetch_layers(state)])
+                journal.save_checkpoint(Checkpoint(model, metrics, state.blocks))
+                best = metrics
             journal.log(metrics)
             _log.info("epoch %d: loss %.4f, accuracy %.3f; in validation %.4f, %.3f", *metrics)
     if not best.epoch:
@@ -149,77 +154,75 @@ def train_epoch(
     examples: DataFrame,
     shape: tuple[int, ...],
     size: int,
-    progress: Progress,
+    state: Parameters,
     epoch: int,
     settings: TrainingSettings,
-) -> tuple[Progress, float, float]:
-    """One pass over ``size`` examples: the progress after it, the mean loss and the accuracy."""
-    totals = np.zeros(3)
-    for number, rows in enumerate(_rounds(examples, size, epoch, settings)):
-        progress, *results = _train_round(rows, shape, progress, [epoch, number], settings)
-        totals += results
+    folder: Location,
+) -> tuple[Parameters, float, float]:
+    """One pass over ``size`` examples: the state after it, the mean loss and the accuracy.
+
+    That state is stored in the new ``folder``. Nothing else that the pass writes outlasts it.
+    """
+    totals, workers = np.zeros(len(parameters.TOTALS)), settings.workers_for(size)
+    with scratch_folder(folder.spark, "rounds") as dealt, ExitStack() as interim:
+        rounds = _rounds(examples, size, epoch, settings, dealt)
+        for number, rows in enumerate(rounds, start=1):
+            # A round's state is removed as soon as the next one's has been written.
+            with interim.pop_all():
+                target = folder
+                if number < len(rounds):
+                    target = interim.enter_context(scratch_folder(folder.spark, "state"))
+                updates = _fit_shards(rows, shape, state, [epoch, number], workers, settings)
+                state = parameters.average(updates, state.outline, target)
+            totals += state.blocks.select(*parameters.TOTALS).first()
     seen, loss, correct = totals.tolist()
-    return progress, loss / seen, correct / seen
+    return state, loss / seen, correct / seen
 
 
 def _rounds(
-    examples: DataFrame, size: int, epoch: int, settings: TrainingSettings
-) -> Iterator[DataFrame]:
+    examples: DataFrame, size: int, epoch: int, settings: TrainingSettings, folder: Location
+) -> list[DataFrame]:
     """The examples of each round with their ``draw``. Their features are computed only once."""
-    per_round = settings.workers * settings.steps_per_round * settings.batch_size
+    workers = settings.workers_for(size)
+    per_round = workers * settings.steps_per_round * settings.batch_size
     draw = seeded_hash(settings.seed, f"shards:{epoch}", "image_id").alias("draw")
     drawn = examples.select("image_id", "label", "features", draw)
     if size <= per_round:
-        yield drawn
-        return
+        return [drawn]
     turn = seeded_hash(settings.seed, f"rounds:{epoch}", "image_id")
     dealt = drawn.withColumn("round", F.pmod(turn, math.ceil(size / per_round)))
-    folder = new_folder(examples.sparkSession, "rounds")
-    write_parquet(dealt.repartition("round", F.pmod("draw", settings.workers)), folder, ["round"])
-    for name in folder.names():
-        if name.startswith("round="):
-            yield read_parquet(folder / name, drawn.schema)
+    write_parquet(dealt.repartition("round", F.pmod("draw", workers)), folder, ["round"])
+    names = (name for name in folder.names() if name.startswith("round="))
+    return [read_parquet(folder / name, drawn.schema) for name in names]
 
 
-def _train_round(
+def _fit_shards(
     rows: DataFrame,
     shape: tuple[int, ...],
-    progress: Progress,
+    state: Parameters,
     when: list[int],
+    workers: int,
     settings: TrainingSettings,
-) -> tuple[Progress, int, float, int]:
-    """The workers' averaged progress, and the examples, summed loss and correct calls behind it."""
-    spark = rows.sparkSession
-    dealt = (
-        rows.withColumn("shard", F.pmod("draw", settings.workers).cast("int"))
-        .repartitionById(settings.workers, "shard")
-        .sortWithinPartitions("shard", "draw", "image_id")
-        .select("shard", "label", "features")
-    )
-    with ExitStack() as broadcasts:
-        shared = broadcasts.enter_context(closing(SharedLayers(spark, progress.layers)))
-        # The moments are twice as large as the weights, whose size has just been checked.
-        moments = spark.sparkContext.broadcast(tuple(progress.moments))
-        broadcasts.callback(moments.destroy)
-
-        def fit_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, own in groupby(chain.from_iterable(map(_rows, batches)), itemgetter(0)):
-                state, steps, *totals = descend(
-                    shared.get(),
-                    Moments(*moments.value),
-                    _mini_batches(own, shape, settings.batch_size),
-                    settings.learning_rate,
-                    settings.dropout,
-                    np.random.default_rng([settings.seed, *when, shard]),
-                )
-                update = np.int32(shard), float(steps), *totals, state.tobytes()
-                yield pa.record_batch([[value] for value in update], names=_UPDATE_COLUMNS)
-
-        updates = dealt.mapInArrow(fit_shards, _UPDATE_SCHEMA)
-        fan_in = max(2, settings.merge_bytes // (3 * progress.moments.sums[0].nbytes))
-        _, steps, *results, state = _average_in_tiers(updates, settings.workers, fan_in)
-    state = np.frombuffer(state, np.float32).reshape(3, -1)
-    return Progress(from_vector(progress.layers, state[0]), Moments(state[1:], steps)), *results
+) -> DataFrame:
+    """Every worker's version of every block, after its steps on one shard of the rows."""
+
+    def fit(
+        shard: int, layers: list[Layer], moments: Moments, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        learned, steps, *seen = descend(
+            layers,
+            moments,
+            _mini_batches(batches, shape, settings.batch_size),
+            settings.rate_for(workers),
+            settings.dropout,
+            np.random.default_rng([settings.seed, *when, shard]),
+        )
+        totals = dict(zip(parameters.TOTALS, map(float, seen)))
+        return parameters.as_blocks(learned, steps, **totals, shard=np.int32(shard))
+
+    sharded = rows.withColumn("shard", F.pmod("draw", workers).cast("int"))
+    order, returns = ["draw", "image_id"], parameters.UPDATE_SCHEMA
+    return parameters.map_shards(sharded, workers, order, state, fit, returns, with_moments=True)
 
 
 def _with_new_head(
@@ -253,39 +256,26 @@ def _with_new_head(
     return layers
 
 
-def _validate(examples: Examples, layers: Sequence[Layer]) -> tuple[float, float]:
+def _validate(examples: Examples, state: Parameters, workers: int) -> tuple[float, float]:
     """The loss and accuracy on all validation examples; NaN if any score isn't a number."""
-    with closing(SharedLayers(examples.validation.sparkSession, layers)) as shared:
-        scores = examples.validation.withColumn("score", feature_score(shared, examples.shape))
-        (result,) = loss_and_accuracy(scores).collect()
+    shape = examples.shape
+
+    def score(
+        shard: int, layers: list[Layer], moments: None, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = as_matrix(batch["features"]).reshape(-1, *shape).astype(np.float64)
+            yield pa.record_batch({"label": batch["label"], "score": forward(layers, inputs)[:, 0]})
+
+    shard = F.pmod(F.xxhash64("image_id"), workers).cast("int").alias("shard")
+    rows = examples.validation.select("image_id", F.col("label").cast("int"), "features", shard)
+    scores = parameters.map_shards(rows, workers, ["image_id"], state, score, _SCORE_SCHEMA)
+    (result,) = loss_and_accuracy(scores).collect()
     return (math.nan, math.nan) if result.skipped else (result.loss, result.accuracy)
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    return zip(batch["shard"].to_pylist(), batch["label"].to_numpy(), as_matrix(batch["features"]))
-
-
-def _mini_batches(rows: Iterator[tuple], shape: tuple[int, ...], batch_size: int):
-    for batch in batched(rows, batch_size):
-        _, labels, features = zip(*batch)
+def _mini_batches(batches: Iterator[pa.RecordBatch], shape: tuple[int, ...], batch_size: int):
+    parts = (zip(batch["label"].to_numpy(), as_matrix(batch["features"])) for batch in batches)
+    for batch in batched(chain.from_iterable(parts), batch_size):
+        labels, features = zip(*batch)
         yield np.reshape(features, (-1, *shape)), np.array(labels)
-
-
-def _average_in_tiers(updates: DataFrame, shards: int, fan_in: int) -> tuple:
-    """Average on the executors until at most ``fan_in`` updates are left to fetch."""
-    span = 1
-    while math.ceil(shards / span) > fan_in:
-        span *= fan_in
-        tiers = updates.withColumn("tier", F.floor(F.col("shard") / span))
-        updates = map_groups(tiers, ["tier"], lambda tier: [_average(tier)], _UPDATE_SCHEMA)
-    return _average(updates.toArrow())
-
-
-def _average(updates: pa.Table) -> tuple:
-    """One update that stands for several, their states weighted by the examples they saw."""
-    shards, steps, seen, loss, correct = (updates[name].to_numpy() for name in _UPDATE_COLUMNS[:-1])
-    order, shares = np.argsort(shards), seen / seen.sum()
-    states = (np.frombuffer(updates["state"][at].as_buffer(), np.float32) for at in order)
-    state = reduce(iadd, map(np.multiply, states, shares[order].astype(np.float32)))
-    totals = int(seen.sum()), math.fsum(loss), int(correct.sum())
-    return shards.min(), math.fsum(steps * shares), *totals, state.tobytes()

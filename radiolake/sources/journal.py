@@ -4,12 +4,12 @@ import uuid
 from dataclasses import replace
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from radiolake.kernels.descent import Moments
 from radiolake.sources.locations import Location
 from radiolake.sources.models import Model, has_model, load_model, parquet_bytes, save_model
+from radiolake.sources.tables import write_parquet
 
 
 class Epoch(NamedTuple):
@@ -23,11 +23,11 @@ class Epoch(NamedTuple):
 
 
 class Checkpoint(NamedTuple):
-    """All that a run needs to go on from the end of an epoch."""
+    """All that a run needs to go on from the end of an epoch; ``state`` is the optimiser's."""
 
     model: Model
     metrics: Epoch
-    moments: Moments
+    state: DataFrame
 
 
 class TrainingJournal:
@@ -51,12 +51,11 @@ class TrainingJournal:
 
     def save_checkpoint(self, checkpoint: Checkpoint) -> None:
         """Store the optimiser's state, then the model, which marks the checkpoint complete."""
-        model, metrics, moments = checkpoint
+        model, metrics, state = checkpoint
         folder = self._checkpoints / f"epoch-{metrics.epoch:04d}-loss-{metrics.val_loss:.4f}"
-        sums = f"moments-{uuid.uuid4().hex}.bin"
-        folder.add_file(sums, moments.sums.astype("<f4").tobytes())
-        state = {"sums": sums, "steps": moments.steps}
-        notes = {"identity": self._identity, "metrics": metrics._asdict(), "moments": state}
+        name = f"state-{uuid.uuid4().hex}"
+        write_parquet(state, folder / name)
+        notes = {"identity": self._identity, "metrics": metrics._asdict(), "state": name}
         save_model(replace(model, notes=notes), folder)
 
     def latest_checkpoint(self) -> Checkpoint | None:
@@ -68,8 +67,6 @@ class TrainingJournal:
                     raise ValueError(
                         f"{self._checkpoints.path} belongs to a run with other data or settings"
                     )
-                state = model.notes["moments"]
-                sums = np.frombuffer((folder / state["sums"]).read_bytes(), "<f4").reshape(2, -1)
-                metrics = Epoch(**model.notes["metrics"])
-                return Checkpoint(model, metrics, Moments(sums, state["steps"]))
+                state = folder.spark.read.parquet((folder / model.notes["state"]).path)
+                return Checkpoint(model, Epoch(**model.notes["metrics"]), state)
         return None

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
@@ -87,6 +89,17 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
+    """A ``new_folder`` for one ``with`` block, after which it is removed again."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        system, path = folder._resolve()
+        system.delete(path, True)
+
+
 def output_folder(spark: SparkSession, path: str | None, job: str) -> Location:
     """Where a job puts its tables: ``path`` if given, else a new folder in the shared one."""
     return Location(spark, str(path)) if path else new_folder(spark, job)

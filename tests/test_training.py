@@ -1,5 +1,6 @@
 """Training the dense head: gradients, averaging, checkpoints, resuming and held-out accuracy."""
 
+import pickle
 from dataclasses import replace
 from pathlib import Path
 
@@ -10,12 +11,13 @@ from numpy.testing import assert_allclose
 
 from radiolake.kernels import descent
 from radiolake.kernels.network import Layer, forward
-from radiolake.operators import training
+from radiolake.operators import parameters, training
 from radiolake.operators.training import TrainingSettings
 from radiolake.plans.inference.screening import screen_dicom
 from radiolake.plans.training import networks, splits
 from radiolake.sources import scans
 from radiolake.sources.journal import TrainingJournal
+from radiolake.sources.locations import shared_folder
 from radiolake.sources.models import Model, load_model
 from radiolake.sources.tables import materialize, read_results
 from tests.support import slow
@@ -81,44 +83,100 @@ def test_steps_match_textbook_adam():
     assert_allclose(state[0], expected, atol=1e-5)
 
 
-def test_averaging_in_tiers_and_partitioning_do_not_change_an_epoch(spark):
+def test_block_size_and_partitioning_do_not_change_an_epoch(spark, output, monkeypatch):
+    monkeypatch.setattr(training, "MIN_STEPS_PER_WORKER", 1)
     rows = [(str(n), int(y), x.ravel().tolist()) for n, (x, y) in enumerate(zip(*small_batch(200)))]
     examples = spark.createDataFrame(rows, "image_id string, label int, features array<float>")
-    at_once = TrainingSettings(workers=5, steps_per_round=3, batch_size=8, learning_rate=0.01)
-    start = training.Progress(small_network(), descent.no_moments(small_network()))
-    (first, *first_fit), (second, *second_fit) = (
-        training.train_epoch(table, (5, 5, 2), 200, start, 1, settings)
-        for table, settings in [
-            (examples, at_once), (examples.repartition(3), replace(at_once, merge_bytes=1))
-        ]
-    )
-    assert_allclose(descent.to_vector(first.layers), descent.to_vector(second.layers), atol=1e-6)
+    settings = TrainingSettings(workers=5, steps_per_round=3, batch_size=8, learning_rate=0.01)
+    folders = shared_folder(spark).names()
+
+    def epoch(table, settings, block: int) -> tuple:
+        monkeypatch.setattr(parameters, "BLOCK_PARAMETERS", block)
+        start = parameters.store_untrained(small_network(), output / f"start-{block}")
+        target = output / f"end-{block}"
+        state, *fit = training.train_epoch(table, (5, 5, 2), 200, start, 1, settings, target)
+        return descent.to_vector(parameters.fetch_layers(state)), *fit
+
+    first, *first_fit = epoch(examples, settings, 1_000)
+    second, *second_fit = epoch(examples.repartition(3), settings, 10)
+    assert_allclose(first, second, atol=1e-6)
     assert first_fit == pytest.approx(second_fit)
 
-    still = replace(at_once, learning_rate=0.0, dropout=0.0)
-    _, loss, _ = training.train_epoch(examples, (5, 5, 2), 200, start, 1, still)
+    _, loss, _ = epoch(examples, replace(settings, learning_rate=0.0, dropout=0.0), 50)
     inputs, truth = small_batch(200)
     assert loss == pytest.approx(slow.log_loss(truth, forward(small_network(), inputs)[:, 0]))
+    assert shared_folder(spark).names() == folders
+
+
+def test_blocks_are_averaged_by_the_examples_behind_them(spark, output, monkeypatch):
+    monkeypatch.setattr(parameters, "BLOCK_PARAMETERS", 9)
+    size, seen = len(descent.to_vector(small_network())), [5.0, 1.0, 4.0]
+    states = np.random.default_rng(3).normal(size=(3, 3, size)).astype(np.float32)
+    updates = pa.Table.from_batches(
+        block
+        for shard, (state, n) in enumerate(zip(states, seen))
+        for block in parameters.as_blocks(
+            state, n, examples=n, loss=0.5, correct=1.0, shard=np.int32(shard)
+        )
+    )
+    outline = parameters.outline_of(small_network())
+    mean = parameters.average(spark.createDataFrame(updates), outline, output)
+    rows, expected = rows_of(mean.blocks.orderBy("block")), np.average(states, 0, seen)
+    moments = np.hstack([np.frombuffer(row["moments"], "<f4").reshape(2, -1) for row in rows])
+    assert_allclose(descent.to_vector(parameters.fetch_layers(mean)), expected[0], atol=1e-6)
+    assert_allclose(moments, expected[1:], atol=1e-6)
+    totals = [rows[-1][name] for name in ("steps", *parameters.TOTALS)]
+    assert totals == pytest.approx([4.2, 10, 1.5, 3])
+    assert len(mean.blocks.inputFiles()) == 8
+
 
+def fit_signs(output, size: int, **settings) -> float:
+    """The held-out loss after learning the sign of a product of three features."""
 
-def test_four_times_the_examples_give_a_clearly_better_model(spark, output):
     def examples(size: int, seed: int):
         features = np.random.default_rng(seed).normal(size=(size, 8)).astype(np.float32)
         label = (features[:, :3].prod(axis=1) > 0).astype(np.int32)
         columns = {"image_id": np.arange(size).astype(str), "label": label, "features": [*features]}
-        return materialize(spark.createDataFrame(pa.table(columns)), "examples")
-
-    settings = TrainingSettings(hidden_units=(64, 32), dropout=0.0, epochs=1)
-    held_out, losses = examples(4_096, seed=0), []
-    for size in (32_768, 131_072):
-        rows = examples(size, seed=1)
-        sets = training.Examples(rows, lambda epoch: rows, held_out, (8,), size, "made up")
-        base = Model([], "features", 0.5, (8,))
-        _, best = training.fit_classifier(base, 0, sets, output / str(size), settings)
-        losses.append(best.val_loss)
+        return materialize(output.spark.createDataFrame(pa.table(columns)), "examples")
+
+    rows, base = examples(size, seed=1), Model([], "features", 0.5, (8,))
+    sets = training.Examples(rows, lambda epoch: rows, examples(4_096, 0), (8,), size, "made up")
+    chosen = replace(TrainingSettings(hidden_units=(64, 32), dropout=0.0, epochs=1), **settings)
+    return training.fit_classifier(base, 0, sets, output, chosen)[1].val_loss
+
+
+def test_four_times_the_examples_give_a_clearly_better_model(output):
+    losses = [fit_signs(output / str(size), size) for size in (32_768, 131_072)]
     assert losses[1] < losses[0] - 0.1
 
 
+def test_32_workers_learn_about_as_well_as_8_in_a_quarter_of_the_steps(output):
+    few, many = (
+        fit_signs(output / str(n), 131_072, epochs=2, workers=n, steps_per_round=1_024 // n)
+        for n in (8, 32)
+    )
+    assert few < 0.3 and many < few + 0.03
+
+
+def test_weights_reach_the_application_only_for_a_checkpoint(spark, output, monkeypatch):
+    fetched = []
+
+    def watched(action):
+        def run(frame):
+            fetched.append(len(pickle.dumps(result := action(frame))))
+            return result
+
+        return run
+
+    frame = type(spark.range(0))
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(frame, name, watched(getattr(frame, name)))
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", None)
+    fit_signs(output, 4_096, hidden_units=(512, 512), workers=4, steps_per_round=8)
+    # There are four rounds. The weights are saved once, and read back once.
+    assert [size // 2**20 for size in fetched if size > 10_000] == [1, 1]
+
+
 def history(spark, folder) -> list[dict]:
     return rows_of(spark.read.parquet(f"{folder}/history").orderBy("epoch"))
 
