@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiolake.functions import ColumnOrName
+from radiolake.operators.bloom import bit_of, key_filter
 from radiolake.operators.ordering import first_per_key
+from radiolake.sources.tables import materialize
 
-# A bitmap has at most this many 64-bit words. With their addresses, that bounds its broadcast at
-# 96 MiB of values however many keys there are.
+# A bitmap of rows has at most this many 64-bit words, or 96 MiB with their addresses.
 BITMAP_WORDS = 2**22
+# A filter that would pass more of the unlisted rows than this isn't worth its broadcast.
+MAX_PASS_RATE = 0.25
 
 
 def rows_by_key(rows: DataFrame, keys: DataFrame, key: str = "image_id") -> DataFrame:
@@ -20,40 +23,44 @@ def rows_by_key(rows: DataFrame, keys: DataFrame, key: str = "image_id") -> Data
 
 
 def possibly_listed(rows: DataFrame, keys: DataFrame, key: str = "image_id") -> DataFrame:
-    """Every row whose key is listed, and a few others, without shuffling ``rows``.
+    """Every row whose key is listed, and about a thousandth of the others, without a shuffle.
 
-    Use it to thin out a table of pixels before costly work, and join exactly once the pixels
-    have been reduced to something small.
+    Use it to thin out a table of pixels before costly work, and join exactly once the pixels have
+    been reduced to something small. With over a hundred million keys no filter of bounded size
+    does much good, and the rows are chosen by an exact join instead.
     """
-    return _probe_bitmap(rows, keys, *_bitmap_position(key), "left_semi")
-
-
-def surely_unlisted(rows: DataFrame, keys: DataFrame, key: str = "image_id") -> DataFrame:
-    """Exactly the rows that ``possibly_listed`` leaves out."""
-    return _probe_bitmap(rows, keys, *_bitmap_position(key), "left_anti")
+    listed = key_filter(keys, key)
+    if listed.pass_rate > MAX_PASS_RATE:
+        return rows_by_key(rows, keys, key).select(*rows.columns)
+    return listed.passing(rows)
 
 
 def without_rivals(rows: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
     """``first_per_key`` for large rows, shuffling little more than those whose key repeats."""
     repeated = rows.groupBy(key).count().where(F.col("count") > 1)
-    winners = first_per_key(possibly_listed(rows, repeated, key), [key], order)
-    return surely_unlisted(rows, repeated, key).unionByName(winners)
+    contested = key_filter(materialize(repeated, "repeated-keys"), key)
+    winners = first_per_key(contested.passing(rows), [key], order)
+    return contested.held_back(rows).unionByName(winners)
 
 
 def first_in_place(stored: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
     """``without_rivals`` for a whole Parquet table, whose large columns are read once, in place.
 
-    The winners are chosen from the narrow columns and broadcast as one bit per stored row. A table
-    with more rows than the bitmap may hold is left to ``without_rivals``.
+    The winners are chosen from the narrow columns, and only the rows that lose are broadcast, as a
+    bit each. If they are more than the bitmap may hold, the table is left to ``without_rivals``.
     """
-    if stored.count() // 64 + len(stored.inputFiles()) > BITMAP_WORDS:
-        return without_rivals(stored, key, order)
     origin = stored.metadataColumn("_metadata")
     rows = stored.withColumns({"_file": F.xxhash64(origin.file_path), "_row": origin.row_index})
-    winners = first_per_key(rows, [key], [*order, "_file", "_row"])
     word = F.struct(F.col("_file"), F.shiftright("_row", 6).alias("_number"))
-    kept = _probe_bitmap(rows, winners, word, _bit(F.col("_row")), "left_semi")
-    return kept.select(*stored.columns)
+    bit = bit_of(F.col("_row"))
+    # A winner's bit comes up twice, and so cancels.
+    twice = rows.union(first_per_key(rows, [key], [*order, "_file", "_row"]))
+    words = twice.groupBy(word.alias("_word")).agg(F.bit_xor(bit).alias("_bits"))
+    losers = materialize(words.where(F.col("_bits") != 0), "superseded-rows")
+    if losers.count() > BITMAP_WORDS:
+        return without_rivals(stored, key, order)
+    loses = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(losers), loses, "left_anti").select(*stored.columns)
 
 
 def file_catalog(scans: DataFrame) -> DataFrame:
@@ -103,20 +110,3 @@ def reconcile_files(studies: DataFrame, files: DataFrame) -> DataFrame:
         F.count_if(scanned & ~listed).alias("without_study"),
         F.zeroifnull(F.sum(F.when(~named, F.col("files")))).alias("ignored_files"),
     )
-
-
-def _probe_bitmap(
-    rows: DataFrame, keys: DataFrame, word: Column, bit: Column, how: str
-) -> DataFrame:
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, how)
-
-
-def _bitmap_position(key: str) -> tuple[Column, Column]:
-    code = F.xxhash64(key)
-    return F.shiftrightunsigned(code, 6) % BITMAP_WORDS, _bit(code)
-
-
-def _bit(number: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiolake.operators.lookups import possibly_listed, surely_unlisted, without_rivals
+from radiolake.operators.bloom import key_filter
+from radiolake.operators.lookups import without_rivals
 from radiolake.operators.profiling import table_shape
 from radiolake.plans.populations import by_source
 from radiolake.sources import exports, files
@@ -77,6 +78,7 @@ def _import_list(lines: DataFrame, archive: Archive, table: str, output: Locatio
 def _add_files(found: DataFrame, archive: Archive, table: str, *version: str) -> None:
     if archive.location(table).exists():
         stored = archive.read(table).select("path", *version)
-        doubtful = possibly_listed(found, stored, "path").join(stored, stored.columns, "left_anti")
-        found = surely_unlisted(found, stored, "path").unionByName(doubtful)
+        known = key_filter(stored, "path")
+        doubtful = known.passing(found).join(stored, stored.columns, "left_anti")
+        found = known.held_back(found).unionByName(doubtful)
     write_parquet(found, archive.location(table), append=True)
