@@ -15,7 +15,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,8 @@ from radiolake.sources.tables import COMPLETE_MARK, cached, read_results, write_
 COMMITS_PER_SNAPSHOT = 32
 # A smaller table is read whole, which is faster than working out what to skip.
 MIN_PRUNED_BYTES = 2**22
+# An upsert looks into a larger table only while that has at most this many bytes per offered row.
+COMPARED_BYTES_PER_ROW = 512
 _DEFINITION_FILE = "_table.json"
 _COMMIT_NAME = re.compile(r"commit=(\d+)-(changes|snapshot|since(\d+))-\w+")
 
@@ -199,24 +201,22 @@ class UpsertTable(IncrementalTable):
         return rows.groupBy(*self._keys).agg(winner, *flags).select(*columns)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Commit just the rows that are news to the table, and nothing at all if none are."""
+        """Make ``rows`` count where they are the latest, at a cost that follows their own number.
+
+        A batch that is small beside the table is committed without a look at it, since reading
+        settles every key anyway. Of any other, only the news are committed, or nothing at all.
+        """
         if self.last_commit < 0:
             self.commit(rows)
             return
-        stored = self.stored_before(self.last_commit + 1, rows, self._keys)
-        with cached(self.fold(stored.unionByName(rows)).subtract(stored)) as news:
+        size = sum(commit.folder.size() for commit in self._live(self.last_commit))
+        if size < MIN_PRUNED_BYTES or size <= COMPARED_BYTES_PER_ROW * rows.count():
+            stored = self.stored_before(self.last_commit + 1, rows, self._keys)
+            rows = self.fold(stored.unionByName(rows)).subtract(stored)
+        with cached(rows) as news:
             if not news.isEmpty():
                 self.commit(news)
 
-    def changes(self, rows: DataFrame, number: int) -> DataFrame:
-        """The rows that committing ``rows`` takes out (``sign`` -1) and puts in (1)."""
-        stored = self.stored_before(number, rows, self._keys).withColumn("_stored", F.lit(1))
-        rivals = stored.unionByName(self.fold(rows).withColumn("_stored", F.lit(0)))
-        contest = Window.partitionBy(*self._keys).orderBy(*self._order, F.desc("_stored"))
-        wins = F.row_number().over(contest) == 1
-        signed = rivals.withColumn("sign", wins.cast("bigint") - F.col("_stored"))
-        return signed.where(F.col("sign") != 0).drop("_stored")
-
 
 class TotalsTable(IncrementalTable):
     """A table that adds up all its other columns for each key."""

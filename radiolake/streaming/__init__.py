@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep stored tables current as deliveries arrive.
 
-No row is ever too late to count, so a watermark could never expire anything. The jobs therefore
-keep their state in stored tables rather than in executor memory. Each micro-batch is committed to
-those tables under its own number, which makes a batch that is repeated after a stop harmless.
+No row is ever too late to count, so a watermark could never expire anything. What a job must look
+up by key lies in Spark's state store, and what it reports lies in stored tables, to which it only
+adds. Each micro-batch is committed to those tables under its own number, which makes a batch that
+is repeated after a stop harmless.
 
 Every job takes a streaming DataFrame, usually from ``feeds.read_feed``, and a ``StreamRun``.
 """

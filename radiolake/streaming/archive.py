@@ -1,6 +1,6 @@
 """Keeping summaries of the archive current while files and corrections arrive.
 
-Both jobs store the entry that currently counts for each image. A batch takes the earlier entries
+Both jobs keep the entry that currently counts for each image. A batch takes the earlier entries
 of its images out of the totals and puts the current ones in, so nothing is counted from scratch.
 """
 
@@ -12,10 +12,12 @@ from radiolake.operators.cleaning import filter_range
 from radiolake.operators.labels import explode_labels
 from radiolake.operators.lookups import possibly_listed
 from radiolake.sources import exports
+from radiolake.sources.exports import LINE_ORDER
 from radiolake.sources.incremental import DistinctTable, TotalsTable, UpsertTable, commit_together
 from radiolake.sources.scans import png_images, readable, select_scans
 from radiolake.sources.tables import cached
 from radiolake.streaming.feeds import StreamRun
+from radiolake.streaming.state import entering, revisions
 
 
 def label_totals_stream(files: DataFrame, run: StreamRun) -> DataFrame:
@@ -23,21 +25,24 @@ def label_totals_stream(files: DataFrame, run: StreamRun) -> DataFrame:
 
     Each image's latest line is kept in ``entries``, and bad lines go to ``quarantine``.
     """
-    entries = UpsertTable(
-        run.output / "entries", ["image_id"], exports.LINE_ORDER, sorted_by="image_id"
-    )
+    entries = UpsertTable(run.output / "entries", ["image_id"], LINE_ORDER, sorted_by="image_id")
     totals = TotalsTable(run.output / "label_totals", ["label"], commits_per_snapshot=1)
     quarantine = DistinctTable(run.output / "quarantine")
 
+    lines = exports.parse_exports(files)
+    good = exports.good_lines(lines).select("image_id", "finding_labels", "age", *LINE_ORDER)
+    revised, bad = revisions(good, ["image_id"], LINE_ORDER), exports.bad_lines(lines)
+
     def apply_batch(batch: DataFrame, number: int) -> None:
-        with cached(batch) as lines:
-            columns = ("image_id", "finding_labels", "age", *exports.LINE_ORDER)
-            good, bad = exports.good_lines(lines).select(*columns), exports.bad_lines(lines)
-            labels = explode_labels(filter_range(entries.changes(good, number)), "sign")
+        with cached(batch):
+            refused = batch.where(F.isnull("sign")).select(*bad.columns)
+            changes = batch.where(F.isnotnull("sign")).select(*revised.columns)
+            labels = explode_labels(filter_range(changes), "sign")
             added = labels.select("label", F.col("sign").alias("images"))
-            commit_together(number, {entries: good, quarantine: bad, totals: added})
+            latest = entering(changes)
+            commit_together(number, {entries: latest, quarantine: refused, totals: added})
 
-    run.consume(exports.parse_exports(files), apply_batch)
+    run.consume(revised.unionByName(bad, allowMissingColumns=True), apply_batch)
     return totals.read().where(F.col("images") > 0)
 
 
@@ -55,11 +60,13 @@ def cohort_mode_stream(files: DataFrame, run: StreamRun, members: DataFrame) ->
     )
     pooled = TotalsTable(run.output / "level_counts", ["cohort", "level"], commits_per_snapshot=1)
 
-    def apply_batch(scans: DataFrame, number: int) -> None:
-        with cached(intensity.level_counts(png_images(possibly_listed(scans, members)))) as counts:
-            changes = readable(entries.changes(counts, number)).join(members, "image_id")
-            added = intensity.pool_levels(changes, weight=F.col("sign"))
-            commit_together(number, {entries: counts, pooled: added})
+    def apply_batch(changes: DataFrame, number: int) -> None:
+        with cached(changes):
+            in_cohorts = readable(changes).join(members, "image_id")
+            added = intensity.pool_levels(in_cohorts, weight=F.col("sign"))
+            commit_together(number, {entries: entering(changes), pooled: added})
 
-    run.consume(select_scans(files, "content"), apply_batch)
+    scans = possibly_listed(select_scans(files, "content"), members)
+    counts = intensity.level_counts(png_images(scans))
+    run.consume(revisions(counts, ["image_id"], ["path"], keep="least"), apply_batch)
     return intensity.cohort_mode(pooled.read()).where(F.col("images") > 0)

@@ -39,7 +39,7 @@ def dicom_intake_stream(
 ) -> DataFrame:
     """The deliveries received, unreadable, eligible and breaking each rule per UTC day.
 
-    Keeps the ``daily_counts``, and the ``deliveries`` seen so that a repeat never counts again.
+    Keeps the ``daily_counts`` and the ``deliveries`` behind them. A repeat never counts again.
     """
     seen = DistinctTable(run.output / "deliveries", sorted_by="sent_at")
     daily = TotalsTable(run.output / "daily_counts", ["day"], commits_per_snapshot=1)
@@ -53,12 +53,11 @@ def dicom_intake_stream(
     ]
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        with cached(batch.distinct()) as deliveries:
-            keys = deliveries.select(*DELIVERY)
-            new = deliveries.join(seen.stored_before(number, keys, DELIVERY), DELIVERY, "left_anti")
+        with cached(batch) as new:
             added = new.groupBy(utc_day("sent_at").alias("day")).agg(*totals)
-            commit_together(number, {seen: keys, daily: added})
+            commit_together(number, {seen: new.select(*DELIVERY), daily: added})
 
     checked = check_eligibility(parse_dicom(files, with_pixels=False, reader=reader))
-    run.consume(checked.select(*DELIVERY, "eligible", "reject_reasons"), apply_batch)
+    deliveries = checked.select(*DELIVERY, "eligible", "reject_reasons")
+    run.consume(deliveries.dropDuplicates(DELIVERY), apply_batch)
     return daily.read()

@@ -9,7 +9,9 @@ from radiolake.operators.decisions import CONFUSION_COLUMNS, confusion_cells
 from radiolake.operators.history import RUN, early_stop
 from radiolake.protocol import PATIENCE, VALIDATION_THRESHOLD
 from radiolake.sources.incremental import TotalsTable, UpsertTable, commit_together
+from radiolake.sources.tables import cached
 from radiolake.streaming.feeds import StreamRun
+from radiolake.streaming.state import entering, revisions
 
 
 def confusion_stream(
@@ -34,7 +36,7 @@ def confusion_stream(
 def early_stop_stream(logs: DataFrame, run: StreamRun, patience: int = PATIENCE) -> DataFrame:
     """Each run's best epoch and its stop, if any, kept in ``run_states``.
 
-    A late or relogged epoch can move or withdraw a stop, so the current ``entries`` are stored and
+    A late or relogged epoch can move or withdraw a stop, so the current ``entries`` are kept, and
     the runs that a batch touches are worked out again from them.
     """
     entries = UpsertTable(
@@ -42,10 +44,12 @@ def early_stop_stream(logs: DataFrame, run: StreamRun, patience: int = PATIENCE)
     )
     states = UpsertTable(run.output / "run_states", RUN, ["batch"], settings={"patience": patience})
 
-    def apply_batch(logged: DataFrame, number: int) -> None:
-        known = entries.stored_before(number, logged, RUN).unionByName(logged)
-        revised = early_stop(known, patience).withColumn("batch", F.lit(number).cast("bigint"))
-        commit_together(number, {entries: logged, states: revised})
+    def apply_batch(touched: DataFrame, number: int) -> None:
+        with cached(touched):
+            current = touched.where(F.col("sign") >= 0)
+            revised = early_stop(current, patience).withColumn("batch", F.lit(number).cast("long"))
+            commit_together(number, {entries: entering(touched), states: revised})
 
-    run.consume(logs.select(*RUN, "epoch", "logged_at", "val_loss"), apply_batch)
+    losses = logs.select(*RUN, "epoch", "logged_at", "val_loss")
+    run.consume(revisions(losses, RUN, ["logged_at"], within=["epoch"]), apply_batch)
     return states.read().select(*RUN, "stop_epoch", "best_epoch", "best_val_loss")
