@@ -17,8 +17,7 @@ from radiolake.operators.transforms import Transform
 from radiolake.sources.models import MAX_MODEL_BYTES
 
 IMAGES_PER_PREDICTION = 8
-
-_NO_PROBABILITY = "to give scores, a network must end in a single sigmoid unit"
+NO_PROBABILITY = "to give scores, a network must end in a single sigmoid unit"
 
 Predictor = Callable[[np.ndarray], np.ndarray]
 
@@ -104,15 +103,20 @@ def extract_features(images: Images, backbone: SharedLayers, prepare: Transform)
 
 def score_images(images: Images, network: SharedLayers, **scores: Transform) -> DataFrame:
     """Replace the pixel columns by the network's probability under each named preparation."""
-    if network.lacks_output_unit:
-        raise ValueError(_NO_PROBABILITY)
-    predicted = predict_images(
-        images, lambda: partial(_probabilities, network.grey_predictor()), scores
-    )
+    predicted = predict_images(images, probabilities(network), scores)
     return predicted.withColumns({name: F.get(name, 0) for name in scores})
 
 
-def feature_score(head: SharedLayers, shape: Sequence[int] = (-1,)) -> Column:
+def probabilities(network: SharedLayers) -> Callable[[], Predictor]:
+    """What ``predict_images`` needs to get one checked probability per image from a network."""
+    if network.lacks_output_unit:
+        raise ValueError(NO_PROBABILITY)
+    return lambda: partial(_probabilities, network.grey_predictor())
+
+
+def feature_score(
+    head: SharedLayers, shape: Sequence[int] = (-1,), features: str | Column = "features"
+) -> Column:
     """The head's probability for the complete vectors in ``features``, each read as ``shape``."""
 
     @F.arrow_udf("double")
@@ -122,12 +126,12 @@ def feature_score(head: SharedLayers, shape: Sequence[int] = (-1,)) -> Column:
             inputs = as_matrix(vectors).reshape(len(vectors), *shape).astype(np.float64)
             yield pa.array(forward(layers, inputs)[:, 0])
 
-    return score("features")
+    return score(features)
 
 
 def _probabilities(predict: Predictor, images: np.ndarray) -> np.ndarray:
     """Checked predictions, since what a graph ends in shows only when it runs."""
     scores = predict(images)
     if scores.size != len(images) or np.any((scores < 0) | (scores > 1)):
-        raise ValueError(_NO_PROBABILITY)
+        raise ValueError(NO_PROBABILITY)
     return scores

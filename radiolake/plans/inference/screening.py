@@ -3,6 +3,7 @@
 Give a job a fuller ``reader`` for files in other transfer syntaxes than the built-in one knows.
 """
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,19 +11,20 @@ from radiolake.functions.metrics import is_probability, verdict
 from radiolake.kernels import dicom
 from radiolake.operators.eligibility import check_eligibility
 from radiolake.operators.screening import Screener, set_aside
+from radiolake.operators.stages import as_pipeline
 from radiolake.plans.inference.models import screening_model
 from radiolake.protocol import SCREENING_THRESHOLD
 from radiolake.sources.archive import Archive
 from radiolake.sources.dicom import (
     TAG_COLUMNS,
     DicomReader,
-    current_files,
     current_results,
     parse_dicom,
+    read_current_files,
 )
 from radiolake.sources.incremental import UpsertTable
 from radiolake.sources.locations import output_folder
-from radiolake.sources.tables import write_results
+from radiolake.sources.tables import next_version, write_results
 
 # Published verdicts are partitioned by run_id modulo this, so a reader of one run skips the rest.
 RUN_BUCKETS = 8
@@ -52,12 +54,29 @@ def screen_dicom(
     archive.check("dicom_files")
     output = output_folder(spark, output_dir, "screen_dicom")
     screener = Screener(spark, screening_model(spark, archive_dir, model_dir), reader)
-    files = archive.spread_rows("dicom_files", current_files(archive.read("dicom_files")))
-    verdicts = write_results(screener.screen(files), output / "verdicts")
+    verdicts = write_results(screener.screen(read_current_files(archive)), output / "verdicts")
     write_results(set_aside(verdicts), output / "set_aside")
     return verdicts.select("path", "status", *TAG_COLUMNS, "score", "verdict")
 
 
+def export_screening_pipeline(
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Save screening as a Spark ML ``pipeline``, and give the reloaded one's verdict on each file.
+
+    Any application can then load it with ``PipelineModel.load`` and apply it to DICOM ``content``.
+    The verdicts are those of ``screen_dicom``, and null for unreadable and rejected files.
+    """
+    output = output_folder(spark, output_dir, "export_screening_pipeline")
+    folder = next_version(output / "pipeline")
+    as_pipeline(screening_model(spark, archive_dir, model_dir), "dicom").save(folder.path)
+    files = read_current_files(Archive(spark, archive_dir))
+    return PipelineModel.load(folder.path).transform(files).select("path", "score", "verdict")
+
+
 def publish_verdicts(
     spark: SparkSession,
     archive_dir: str,

@@ -7,7 +7,7 @@ from radiolake.kernels import dicom
 from radiolake.operators import lookups
 from radiolake.operators.arrow import PIXEL_COLUMNS
 from radiolake.sources.archive import Archive
-from radiolake.sources.dicom import TAG_COLUMNS, DicomReader, current_files, parse_dicom
+from radiolake.sources.dicom import TAG_COLUMNS, DicomReader, parse_dicom, read_current_files
 from radiolake.sources.locations import Location, output_folder
 from radiolake.sources.scans import decode_png, scan_name, select_scans
 from radiolake.sources.tables import write_results
@@ -45,7 +45,7 @@ def ingest_dicom_files(
     reader: DicomReader = dicom.read,
 ) -> DataFrame:
     """Read each DICOM file's latest version into ``images``; bad ones go to ``quarantine``."""
-    files = current_files(Archive(spark, archive_dir).read("dicom_files"))
+    files = read_current_files(Archive(spark, archive_dir))
     output = output_folder(spark, output_dir, "ingest_dicom_files")
     images = _store(parse_dicom(files, reader=reader), output)
     return images.select("path", "readable", *TAG_COLUMNS, *PIXEL_COLUMNS)

@@ -67,12 +67,12 @@ class Archive:
 
     def read_spread(self, table: str) -> DataFrame:
         """Read a table for costly per-row work, using every core."""
-        return self.spread_rows(table, self.read(table))
+        return spread(self.read(table)) if self.is_small(table) else self.read(table)
 
-    def spread_rows(self, table: str, rows: DataFrame) -> DataFrame:
-        """Rows of a table, shuffled only if it is too small for Spark to give each core a part."""
+    def is_small(self, table: str) -> bool:
+        """Whether a table is too small for Spark to give each core a part of it."""
         cores = self.spark.sparkContext.defaultParallelism
-        return spread(rows) if self.location(table).size() < cores * SMALLEST_SPLIT_BYTES else rows
+        return self.location(table).size() < cores * SMALLEST_SPLIT_BYTES
 
     def check(self, *tables: str) -> None:
         """Fail if a stored table lacks a declared column, which would otherwise read as null."""

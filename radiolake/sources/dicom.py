@@ -19,6 +19,7 @@ from radiolake.operators.arrow import (
 )
 from radiolake.operators.lookups import first_in_place
 from radiolake.operators.ordering import latest_per_key
+from radiolake.sources.archive import Archive
 
 TAG_COLUMNS = ("modality", "body_part", "patient_position")
 
@@ -76,3 +77,14 @@ def current_results(results: DataFrame) -> DataFrame:
 def current_files(files: DataFrame) -> DataFrame:
     """Each path's latest delivery in a stored table, chosen before any content is parsed."""
     return first_in_place(files, "path", [F.desc("sent_at")])
+
+
+def read_current_files(archive: Archive) -> DataFrame:
+    """The archive's ``current_files``, on every core.
+
+    A small table has to be dealt out anyway, and dealing it by path picks the versions for free.
+    """
+    files, cores = archive.read("dicom_files"), archive.spark.sparkContext.defaultParallelism
+    if archive.is_small("dicom_files"):
+        return current_results(files.repartition(cores, "path"))
+    return current_files(files)

@@ -28,12 +28,17 @@ def stored_vectors(archive: Archive, features_dir: str | None = None) -> Vectors
     if not features_dir:
         return Vectors(complete_vectors(archive.read("image_features")), FEATURE_WIDTH)
     extracted = read_results(Location(archive.spark, str(features_dir)))
-    widths = extracted.groupBy(F.array_size("features").alias("width")).count()
+    width = commonest_width(extracted, features_dir)
+    return Vectors(complete_vectors(extracted, width), width)
+
+
+def commonest_width(vectors: DataFrame, name: str = "the table") -> int:
+    """The length that most ``features`` have, the greater on ties."""
+    widths = vectors.groupBy(F.array_size("features").alias("width")).count()
     commonest = widths.where(F.col("width") > 0).orderBy(F.desc("count"), F.desc("width")).first()
     if commonest is None:
-        raise ValueError(f"{features_dir} holds no vectors")
-    width = commonest.width
-    return Vectors(complete_vectors(extracted, width), width)
+        raise ValueError(f"{name} holds no vectors")
+    return commonest.width
 
 
 def complete_vectors(vectors: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
