@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from radiolake.plans.evaluation import curves, decisions, history
-from radiolake.plans.inference import scoring, screening
+from radiolake.plans.inference import monitoring, scoring, screening
 from radiolake.plans.ingest import exports, images, loose_files, runs
 from radiolake.plans.metadata import cleaning, cohorts, distributions, report
 from radiolake.plans.pixels import classifier, levels, pictures, preparation
@@ -17,7 +17,7 @@ _MODULES = (
     *(cleaning, distributions, cohorts, report),
     *(preparation, levels, classifier, pictures),
     *(splits, batches, baseline, networks),
-    *(scoring, screening),
+    *(scoring, screening, monitoring),
     *(curves, decisions, history),
 )
 

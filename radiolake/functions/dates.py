@@ -1,4 +1,4 @@
-"""Calendar days."""
+"""Calendar days and weeks."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +11,8 @@ _SECONDS_PER_DAY = 86_400
 def utc_day(instant: ColumnOrName) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
+def utc_week(instant: ColumnOrName) -> Column:
+    """The Monday on or before a timestamp's ``utc_day``."""
+    return F.date_sub(utc_day(instant), F.weekday(utc_day(instant)))

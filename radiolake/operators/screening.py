@@ -1,11 +1,15 @@
 """From the bytes of DICOM files to verdicts, without a shuffle."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolake.functions.metrics import verdict
 from radiolake.kernels import dicom
+from radiolake.operators.arrow import Images
 from radiolake.operators.eligibility import UNREADABLE, check_eligibility
+from radiolake.operators.occlusion import TILE_SIDE, occlusion_maps
 from radiolake.operators.scoring import SharedLayers, score_images
 from radiolake.operators.transforms import PREPARATIONS
 from radiolake.protocol import ELIGIBILITY_RULES
@@ -25,14 +29,26 @@ class Screener:
 
     def screen(self, files: DataFrame) -> DataFrame:
         """Replace ``content`` by tags, a ``status`` with reasons, ``score`` and ``verdict``."""
-        eligible = F.col("eligible")
-        admitted = dicom_images(files, self._reader, only=ELIGIBILITY_RULES)
-        scored = check_eligibility(score_images(admitted, self._network, score=self._prepare))
-        status = F.when(eligible, SCORED).when(F.isnull("error"), REJECTED).otherwise(UNREADABLE)
-        decided = scored.withColumns(
-            {"status": status, "verdict": verdict("score", self._threshold)}
-        )
-        return decided.drop("eligible")
+        network, prepare = self._network, self._prepare
+        return self._decide(files, lambda own: score_images(own, network, score=prepare))
+
+    def explain(self, files: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+        """``screen``, with the ``hidden_scores`` and ``top_tile`` of ``occlusion_maps``."""
+        network, prepare = self._network, self._prepare
+        return self._decide(files, lambda own: occlusion_maps(own, network, prepare, tile_side))
+
+    def _decide(self, files: DataFrame, score: Callable[[Images], DataFrame]) -> DataFrame:
+        scored = measure_eligible(files, score, self._reader)
+        return scored.withColumn("verdict", verdict("score", self._threshold))
+
+
+def measure_eligible(
+    files: DataFrame, measure: Callable[[Images], DataFrame], reader: DicomReader = dicom.read
+) -> DataFrame:
+    """Replace ``content`` by tags, a ``status`` with reasons and, if eligible, measurements."""
+    measured = check_eligibility(measure(dicom_images(files, reader, only=ELIGIBILITY_RULES)))
+    status = F.when(F.col("eligible"), SCORED).when(F.isnull("error"), REJECTED)
+    return measured.withColumn("status", status.otherwise(UNREADABLE)).drop("eligible")
 
 
 def set_aside(screened: DataFrame) -> DataFrame:
