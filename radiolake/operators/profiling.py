@@ -11,16 +11,28 @@ from radiolake.functions import ColumnOrName, as_column
 from radiolake.operators.cleaning import union_rows
 
 
-def table_shape(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``row_count`` and the list of ``columns``."""
+def table_shape(
+    rows: DataFrame, by: Sequence[str] = (), repeats: str | None = None, **measures: Column
+) -> DataFrame:
+    """``row_count``, the list of ``columns``, and any further aggregates from the same pass.
+
+    A row counts as often as its column ``repeats`` says, if one is named.
+    """
     return rows.groupBy(*by).agg(
-        F.count("*").alias("row_count"), F.lit(rows.columns).alias("columns")
+        (F.zeroifnull(F.sum(repeats)) if repeats else F.count("*")).alias("row_count"),
+        F.lit([name for name in rows.columns if name != repeats]).alias("columns"),
+        *(measure.alias(name) for name, measure in measures.items()),
     )
 
 
+def extremes(column: str, least: str = "least", greatest: str = "greatest") -> dict[str, Column]:
+    """Aggregates for both ends of a column's range, by name; null if it has no values."""
+    return {least: F.min(column), greatest: F.max(column)}
+
+
 def column_range(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """The ``least`` and ``greatest`` value of a column; null if it has no values."""
-    return rows.groupBy(*by).agg(F.min(column).alias("least"), F.max(column).alias("greatest"))
+    """The ``least`` and ``greatest`` value of a column."""
+    return table_shape(rows, by, **extremes(column)).select(*by, "least", "greatest")
 
 
 def value_counts(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:

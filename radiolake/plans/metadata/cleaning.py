@@ -9,7 +9,7 @@ from radiolake.operators import labels
 from radiolake.operators.cleaning import distinct_images, project
 from radiolake.operators.lookups import rows_by_key
 from radiolake.operators.ordering import first_rows
-from radiolake.operators.profiling import filter_funnel
+from radiolake.operators.profiling import extremes, filter_funnel, table_shape
 from radiolake.plans.populations import (
     CLINICAL_COLUMNS,
     adults,
@@ -37,15 +37,14 @@ def study_table_profile(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The rows, images, patients and age range of both raw lists, to spot repeats and bad ages."""
 
     def profile(rows: DataFrame) -> DataFrame:
-        images = rows.groupBy("image_id", "patient_id", "age").count()
-        return images.agg(
-            F.zeroifnull(F.sum("count")).alias("row_count"),
-            F.count("*").alias("images"),
-            F.count_distinct("patient_id").alias("patients"),
-            F.min("age").alias("min_age"),
-            F.max("age").alias("max_age"),
-            F.count_if(F.isnull("age")).alias("unknown_ages"),
-        )
+        return table_shape(
+            rows.groupBy("image_id", "patient_id", "age").count(),
+            repeats="count",
+            images=F.count("*"),
+            patients=F.count_distinct("patient_id"),
+            **extremes("age", "min_age", "max_age"),
+            unknown_ages=F.count_if(F.isnull("age")),
+        ).drop("columns")
 
     lists = metadata_lists(Archive(spark, archive_dir))
     return by_source({source: profile(rows) for source, rows in lists.items()})
