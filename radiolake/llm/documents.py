@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType
 
+from radiolake.functions import ColumnOrName, as_column
 from radiolake.operators.ordering import first_per_key, shuffle_order
 from radiolake.operators.skew import find_large_groups
 from radiolake.sources.tables import materialize
 
 IDENTITY = ["doc", "version"]
+# A counted table of a few numbers per row is broadcast if it has no more rows than this.
+MAX_BROADCAST_ROWS = 2**18
 
 # A prime just under 2**26, so a key bitmap has at most 2**20 words of 64 bits.
 _BITMAP_BITS = 67_108_859
@@ -20,9 +23,9 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{str(corpus_dir).rstrip('/')}/{name}.parquet")
 
 
-def document_number() -> Column:
-    """``doc_id`` as a key that is never null: rows without an id come after all others."""
-    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
+def document_number(column: ColumnOrName = "doc_id") -> Column:
+    """An integer id as a key that is never null: rows without one come after all others."""
+    return F.coalesce(as_column(column).cast("bigint"), F.lit(_LAST_ID))
 
 
 def with_results(docs: DataFrame, results: Column) -> DataFrame:
@@ -93,14 +96,6 @@ def join_sparse(rows: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame
     return joined.unionByName(alone, allowMissingColumns=True)
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` isn't in ``unwanted``; null counts as one id."""
-    ids = unwanted.select(document_number().alias("doc"), F.lit(True).alias("unwanted"))
-    rows = packed(docs, doc=document_number())
-    marked = join_sparse(rows, materialize(ids.distinct(), "unwanted"), ["doc"])
-    return marked.where(F.isnull("unwanted")).select("row.*")
-
-
 def keep_once(docs: DataFrame, identities: DataFrame, chosen: DataFrame) -> DataFrame:
     """One unchanged row of ``docs`` for each ``IDENTITY`` in ``chosen``.
 

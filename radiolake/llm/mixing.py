@@ -4,7 +4,7 @@ Each source's documents are shuffled into a ring, which is cut into blocks. Bloc
 sources one after another by the highest quotient, ``target / (2 * blocks so far + 1)``, and fill
 the shards in turn, so every shard has whole quotas close to the weights, and so has every run of
 shards from the first. A source supplies its quotas going round its ring from a seeded block. All
-of it is built-in Spark functions, and only tables with a few rows per source are ranked whole.
+of it is built-in Spark functions, and neither a source nor the list of them has to fit one task.
 """
 
 from dataclasses import dataclass
@@ -14,9 +14,22 @@ from pyspark.sql import functions as F
 
 from radiolake.functions import ColumnOrName, as_column
 from radiolake.functions.draws import uniform
-from radiolake.llm.documents import document_number, packed, unpacked, with_repeat_numbers
+from radiolake.llm.documents import (
+    MAX_BROADCAST_ROWS,
+    document_number,
+    packed,
+    unpacked,
+    with_repeat_numbers,
+)
 from radiolake.llm.expressions import constant, let, record, word_count
-from radiolake.operators.ordering import slice_count
+from radiolake.operators.ordering import (
+    accumulate,
+    running_count,
+    running_sum,
+    slice_count,
+    slice_large_groups,
+)
+from radiolake.operators.skew import join_lookup
 from radiolake.sources.tables import materialize
 
 
@@ -24,19 +37,18 @@ from radiolake.sources.tables import materialize
 class Mix:
     """The mix has ``share`` times the corpus's words, and no word over ``max_epochs`` times.
 
-    Blocks have ``block_words`` words, or fewer where that is needed to get ``min_blocks`` of them.
+    Blocks have ``block_words`` words at any size of corpus. Small ones cost no more than large
+    ones, and let small sources meet their targets too.
     """
 
     share: float = 1.0
     max_epochs: int = 3
     shards: int = 16
-    block_words: int = 2_048
-    min_blocks: int = 10_000
+    block_words: int = 4
     seed: int = 0
 
     def __post_init__(self) -> None:
-        amounts = self.max_epochs, self.shards, self.block_words, self.min_blocks
-        if self.share < 0 or min(amounts) < 1:
+        if self.share < 0 or min(self.max_epochs, self.shards, self.block_words) < 1:
             raise ValueError("share must not be negative, and the other amounts must be positive")
 
 
@@ -48,12 +60,15 @@ def mix_sources(
     - ``size``: the text's words between white space, unless a column of token counts is given
     - ``source_size``, ``target``: the words that the row's source has and should supply
     - ``pieces``: each ``shard`` that takes the words from ``start`` up to ``end``
-    - ``taken``: the words in these pieces; a source's come within about a block of its target
+    - ``taken``: the words in these pieces. A source's miss its target by at most half a block and
+      its proportional share of what rounding the other sources to blocks leaves over.
     - ``copies``: the pieces that hold the middle word, for a mix of whole documents
 
     A null source is one source. One without a positive weight gives nothing, and weights listed
-    twice add up. Null and empty texts have size 0 and aren't taken. Repeated rows are separate
-    documents. The outcome depends on the seed, but not on row order or partitioning.
+    twice add up. Null and empty texts have size 0 and aren't taken, and a very long one may give
+    pieces to several shards. Repeated rows are separate documents, an empty table gives no rows,
+    and columns named like the results are replaced. The outcome depends on the seed, but not on
+    row order or partitioning.
     """
     size = word_count("text") if size is None else F.greatest(as_column(size), F.lit(0))
     rows = packed(docs, source=F.col("source"), doc=document_number(), size=size.cast("bigint"))
@@ -63,7 +78,7 @@ def mix_sources(
     rows = rows.withColumn("arc", record(source=rows.source, at=F.floor(draw * slice_count(rows))))
     arcs = materialize(rows.groupBy("arc").agg(F.sum("size").alias("words")), "arcs")
     sizes = arcs.groupBy("arc.source").agg(F.sum("words").alias("source_size"))
-    plan = _plan(materialize(source_targets(sizes, weights, mix), "targets"), mix)
+    plan = _plan(source_targets(sizes, weights, mix), mix)
 
     passed = F.sum("words").over(Window.partitionBy("arc.source").orderBy("arc.at")) - arcs.words
     starts = arcs.withColumn("passed", passed).join(plan, arcs.arc.source.eqNullSafe(plan.planned))
@@ -74,17 +89,46 @@ def mix_sources(
 
 
 def whole_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """Each row of ``docs``, unchanged, as often as ``mix_sources`` gives it ``copies``."""
-    needed = {name: F.col(name) for name in ("doc_id", "source")}
-    mixed = mix_sources(packed(docs, **needed, size=word_count("text")), weights, mix, "size")
+    """Each row of ``docs``, unchanged, as often as ``mix_sources`` gives it ``copies``.
+
+    The mix is planned on sizes alone. All of a source's rows get the same copies but for one
+    stretch of its ring, so a rule per source then decides each row where it lies. Only if a stretch
+    ends among rows that are equal in id and size are the texts shuffled to tell those apart.
+    """
+    rows = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=word_count("text"))
+    ring, doc = F.xxhash64("source").alias("ring"), document_number()
+    place = record(draw=uniform(mix.seed, "ring", doc, "size"), doc=doc).alias("place")
+    mixed = mix_sources(materialize(rows.drop("row"), "sizes"), weights, mix, "size")
+    planned = materialize(mixed.where(F.col("size") > 0).select(ring, place, "copies"), "copies")
+
+    stretch = record(first=F.min("place"), last=F.max("place"), copies=F.col("copies"))
+    stretches = planned.groupBy("ring", "copies").agg(stretch.alias("at"), F.count("*").alias("n"))
+    rule = F.max("at").alias("inner"), F.min("at")["copies"].alias("outer"), F.sum("n").alias("n")
+    rules = materialize(stretches.groupBy("ring").agg(*rule), "mix-rules")
+    are_few, inner = rules.count() <= MAX_BROADCAST_ROWS, F.col("inner")
+    within = F.col("place").between(inner["first"], inner["last"])
+    copies = F.when(within, inner["copies"]).otherwise(F.col("outer"))
+
+    def with_rules(placed: DataFrame) -> DataFrame:
+        if are_few:
+            return placed.join(F.broadcast(rules), "ring")
+        return join_lookup(placed, rules, "ring", uses="n")
+
+    if with_rules(planned).where(copies != F.col("copies")).isEmpty():
+        ruled = with_rules(rows.select("row", "size", ring, place))
+        mixed = ruled.withColumn("copies", F.when(F.col("size") > 0, copies))
+    else:
+        mixed = mix_sources(rows, weights, mix, "size")
     return mixed.select(F.inline(F.array_repeat("row", "copies")))
 
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """``source`` and ``weight``: by code point, null last, sources take the cycle in turn."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = constant(cycle, "array<double>")[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = materialize(docs.select("source").distinct().withColumn("name", _name()), "sources")
+    slices = slice_large_groups(sources, [], "name")
+    ranked = accumulate(sources, [], ["name"], slices, place=running_count())
+    weight = constant(cycle, "array<double>")[((F.col("place") - 1) % len(cycle)).cast("int")]
+    return ranked.select("source", weight.alias("weight"))
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -98,14 +142,21 @@ def source_targets(sizes: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Da
     summed = usable.groupBy(F.col("source").alias("weighed")).agg(F.sum("weight").alias("weight"))
     weight = F.col("weight").cast("double")
     ceiling = F.when(F.isnotnull(weight), F.col("source_size") * float(mix.max_epochs))
-    in_order = Window.orderBy(ceiling / weight, "source")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    full = F.sum(ceiling).over(in_order) - ceiling
-    rest = F.sum(weight).over(Window.orderBy(F.desc(ceiling / weight), F.desc("source")))
-    level = (F.sum("source_size").over(everything) * mix.share - full) / rest
-    target = F.coalesce(F.least(ceiling, F.max("level").over(everything) * weight), F.lit(0.0))
     weighed = sizes.join(summed, F.col("source").eqNullSafe(F.col("weighed")), "left")
-    return weighed.withColumn("level", level).select(*sizes.columns, target.alias("target"))
+    weighed = materialize(weighed.withColumn("limit", F.zeroifnull(ceiling / weight)), "weighed")
+    ranked = accumulate(
+        weighed,
+        [],
+        ["limit", "source"],
+        slice_large_groups(weighed, [], "limit"),
+        full=running_sum(ceiling),
+        spent=running_sum(weight),
+        words=running_sum("source_size"),
+    )
+    left = F.col("words_total") * mix.share - (F.col("full") - ceiling)
+    (level,) = ranked.agg(F.max(left / (F.col("spent_total") - F.col("spent") + weight))).first()
+    target = F.coalesce(F.least(ceiling, weight * level), F.lit(0.0))
+    return weighed.select(*sizes.columns, target.alias("target"))
 
 
 def apportion(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
@@ -121,24 +172,35 @@ def apportion(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
     share = F.col("target") / total
     sure = F.greatest(F.floor((F.col("given") - sources / 2) * share - 0.5), F.lit(0))
     most = F.ceil((F.col("given") + sources / 2) * share + 0.5)
-    in_shard, in_source = Window.partitionBy("shard"), Window.partitionBy("source").orderBy("shard")
-    quotient = F.col("target") / (2 * F.col("block") - 1)
-    place = F.row_number().over(in_shard.orderBy(F.desc(quotient), F.asc_nulls_last("source")))
-    return (
-        claims.select("source", "target", F.posexplode(given).alias("shard", "given"))
-        .withColumns({"sure": sure, "open": F.col("given") - F.sum(sure).over(in_shard)})
+    claims = claims.select("source", "target", F.posexplode(given).alias("shard", "given"))
+    unsure = claims.groupBy("shard").agg(F.max("given") - F.sum(sure)).collect()
+    contested = constant([count for _, count in sorted(unsure)], "array<bigint>")[F.col("shard")]
+    # Many sources tie, so the quotient and the name make one key by which the queue can be sliced.
+    inverse = F.format_string("%060.32f", (2 * F.col("block") - 1) / F.col("target"))
+    queue = (
+        claims.withColumn("sure", sure)
         .withColumn("block", F.explode(F.sequence(F.col("sure") + 1, most)))
-        .withColumn("won", place <= F.col("open"))
+        .withColumn("turn", F.concat(inverse, _name()))
+    )
+    slices = slice_large_groups(queue, ["shard"], "turn")
+    in_source = Window.partitionBy("source").orderBy("shard")
+    return (
+        accumulate(queue, ["shard"], ["turn"], slices, place=running_count())
+        .withColumn("won", F.col("place") <= contested)
         .groupBy("source", "shard")
         .agg((F.max("sure") + F.count_if("won")).alias("so_far"))
         .withColumn("quota", F.col("so_far") - F.lag("so_far", 1, 0).over(in_source))
     )
 
 
+def _name() -> Column:
+    """A string that sorts like ``source`` by code point, with null last."""
+    return F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
+
+
 def _plan(targets: DataFrame, mix: Mix) -> DataFrame:
     """Per source, the word of its ring to begin at, and each shard's ``runs`` from there."""
-    words = round(targets.agg(F.sum("target")).first()[0] or 0)
-    block = min(max(words // mix.min_blocks, 1), mix.block_words)
+    words, block = round(targets.agg(F.sum("target")).first()[0] or 0), mix.block_words
     quotas = (
         apportion(targets, round(words / block), mix.shards)
         .groupBy(F.col("source").alias("served"))

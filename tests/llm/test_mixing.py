@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from radiolake.llm import mixing, queries
+from radiolake.operators import skew
 from tests.llm import slow
 from tests.support.compare import keyed, rows_of
 
@@ -24,7 +25,7 @@ def test_the_report_meets_the_capped_targets(spark, corpus, documents):
         assert row["target"] == pytest.approx(targets[source])
         assert 0 <= row["taken"] <= 3 * row["size"]
         taken[source] += row["taken"]
-    block = max(sizes.total() // 10_000, 1)
+    block = mixing.Mix().block_words
     assert all(abs(taken[source] - target) <= block for source, target in targets.items())
 
 
@@ -54,7 +55,7 @@ def sources(spark):
 
 def test_pieces_use_every_word_equally_often_and_fill_shards_evenly(sources):
     docs, weights = sources
-    mix = mixing.Mix(shards=4, block_words=8, min_blocks=1)
+    mix = mixing.Mix(shards=4, block_words=8)
     rows = rows_of(mixing.mix_sources(docs, weights, mix))
     uses, loads = {}, Counter()
     for row in rows:
@@ -78,3 +79,30 @@ def test_whole_documents_come_within_one_document_of_the_targets(sources):
     assert mixed.columns == docs.columns
     taken = dict(mixed.groupBy("source").agg(words).collect())
     assert taken == pytest.approx(targets, abs=41)
+
+
+@pytest.mark.parametrize("equal_rows", [0, 5_000])
+def test_whole_documents_move_only_if_equal_rows_must_be_told_apart(spark, sources, equal_rows):
+    docs, weights = sources
+    docs = docs.union(spark.range(equal_rows).selectExpr("7L", "'w w'", "'books'"))
+    copies = Counter()
+    for row in rows_of(mixing.mix_sources(docs, weights)):
+        copies[row["doc_id"], row["text"], row["source"]] += row["copies"]
+    mixed = mixing.whole_documents(docs, weights)
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert ("hashpartitioning" in plan) == bool(equal_rows)
+    assert Counter(map(tuple, mixed.collect())) == copies
+
+
+def test_thousands_of_small_sources_and_three_huge_ones_all_meet_their_targets(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_LARGE_ROWS", 500)
+    sizes = {f"host{at}": 30 + at % 7 * 45 for at in range(2_000)}
+    sizes |= {"books": 10**9, "web": 3 * 10**12, None: 10**11}
+    rows = [(at, *source) for at, source in enumerate(sizes.items())]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, words bigint")
+    in_order = sorted(sizes, key=lambda source: (source is None, source))
+    weights = {source: place % 3 + 1 for place, source in enumerate(in_order)}
+    assert dict((cycled := mixing.cyclic_weights(docs)).collect()) == weights
+    mixed = mixing.mix_sources(docs, cycled, size="words")
+    targets = slow.targets(sizes, weights, sum(sizes.values()), max_epochs=3)
+    assert dict(mixed.select("source", "taken").collect()) == pytest.approx(targets, 1e-6, 2)
