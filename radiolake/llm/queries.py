@@ -72,6 +72,7 @@ def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's place in 16 shards of equal row counts that keep equal texts together.
 
+    Null texts are one group too, and groups that share their longest line are linked.
     ``size`` and ``text_crc32`` let a reader check a shard's records. ``grown_shard`` is null, as
     shards that are balanced by rows make no promise about where a row goes when one is added.
     """
@@ -79,10 +80,12 @@ def shard_assignment(spark: SparkSession, corpus_dir: str) -> DataFrame:
         "doc_id",
         (F.length(utf8("text")).cast("bigint") + 1).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),
-        digest("text").alias("digest"),
+        F.xxhash64("text").alias("group"),
+        F.hex(digest(sharding.longest_line())).alias("line"),
     )
     records = materialize(records, "records")
-    return sharding.assign_shards(records, sharding.link_by(records, "digest")).select(
+    links = sharding.link_by(records, "line", "group")
+    return sharding.assign_shards(records, links, group="group").select(
         "doc_id",
         "size",
         "text_crc32",

@@ -1,38 +1,54 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Linked documents start in random shards. In each round a document asks for the shard that holds
-most of its neighbours, and quotas admit the requests with the highest gains, so far as that keeps
-the shards within their capacity (Ugander and Backstrom, 2013). Documents without links then fill
-the room that is left. All of it is built-in Spark functions.
+Each group of rows that belong together, such as the copies of a text, is contracted to one weighted
+node. Nodes with links or several rows start in random shards. In each round a node asks for the
+shard that holds most of its neighbours, and quotas admit the requests with the highest gains, so
+far as that keeps the shards within their capacity (Ugander and Backstrom, 2013). Overfull shards
+then give up whole nodes, which are laid end to end with the single rows to fill the room that is
+left. All of it is built-in Spark functions.
 """
 
+import logging
 import math
 from itertools import accumulate as running_totals
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, NumericType, StringType
 
 from radiolake.functions import ColumnOrName, as_column
 from radiolake.functions.draws import seeded_hash, uniform
-from radiolake.llm.documents import IDENTITY, document_number, packed, unpacked, with_repeat_numbers
+from radiolake.llm.documents import (
+    IDENTITY,
+    document_number,
+    packed,
+    row_hash,
+    unpacked,
+    with_repeat_numbers,
+)
 from radiolake.llm.expressions import constant, digest, record
-from radiolake.llm.graphs import with_group_min
+from radiolake.llm.graphs import join_salted, with_group_min
 from radiolake.operators import ordering
 from radiolake.operators.skew import LargeGroups, find_large_groups, join_around
 from radiolake.sources.locations import Location
 from radiolake.sources.tables import materialize, write_results
 
-_ROW = [*IDENTITY, "weight"]
+_ROW = ["node", *IDENTITY, "weight"]
 _ENTRY = [*_ROW, "copy"]
 _LANE = ["shard", "target", "gain", "lane"]
 _IDLE_ROUNDS = 2
 
+_log = logging.getLogger(__name__)
 
-def link_by(docs: DataFrame, key: ColumnOrName = "text") -> DataFrame:
-    """``doc_id`` and ``neighbour``: a link to the smallest id with the same non-null string key."""
-    keyed = docs.select(document_number().alias("doc_id"), digest(key).alias("key"))
-    stored = materialize(keyed, "link-keys").where(F.isnotnull("key"))
+
+def link_by(
+    docs: DataFrame, key: ColumnOrName = "text", group: ColumnOrName | None = None
+) -> DataFrame:
+    """``doc_id`` and ``neighbour``: a link to the smallest id with the same non-null string key.
+
+    With a ``group``, as ``assign_shards`` takes it, its values stand in place of the ids.
+    """
+    keyed = docs.select(_node(group).alias("doc_id"), F.hex(digest(key)).alias("key"))
+    stored = materialize(keyed.distinct(), "link-keys").where(F.isnotnull("key"))
     links = with_group_min(stored, "key", "doc_id").where(F.col("doc_id") != F.col("smallest"))
     return links.select("doc_id", F.col("smallest").alias("neighbour"))
 
@@ -50,24 +66,28 @@ def assign_shards(
     weight: ColumnOrName | None = None,
     rounds: int = 10,
     seed: int = 0,
+    group: ColumnOrName | None = None,
 ) -> DataFrame:
     """Add ``shard``, and ``slot``: the row's place, from 0, in a random order of its shard.
 
-    ``links`` has two columns of ids. Without ``weight`` the shards' row counts are at most one
+    Rows with the same integer ``group``, by default their id, move as one, and null is one group.
+    ``links`` has two columns of groups. Without ``weight`` the shards' row counts are at most one
     apart. With it, such as the text's bytes, each shard's total is within the largest weight of
-    an even share. Balance comes first: a group too large for one shard is split.
+    an even share. Balance comes first, but it splits fewer groups than there are shards.
 
-    Every row gets a slot of its own, also a repeated one. Rows with the same id move together
-    while there is room, and null counts as one id. A weight that is null or under 1 is 1. Links
-    that are repeated, loop, or name no document change nothing.
+    Propagation is a local search. It ends after ``rounds``, or once two in a row have cut no fewer
+    links, keeps the best placement that it has seen, and logs how many links that cuts.
+
+    Every row gets a slot of its own, also a repeated one, whatever its text; an empty table gives
+    no rows. A weight that is null or under 1 is 1. Links that are repeated, loop, or name no group
+    change nothing. Columns named ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     weight = F.lit(1) if weight is None else F.greatest(as_column(weight), F.lit(1))
-    rows = packed(docs, doc=document_number(), weight=weight.cast("bigint"))
-    plain = (StringType, BinaryType, NumericType)
-    values = [F.col("row")[own.name] for own in docs.schema if isinstance(own.dataType, plain)]
-    rows = with_repeat_numbers(rows.withColumn("version", F.xxhash64("doc", *values)), ["version"])
+    rows = packed(docs, doc=document_number(), node=_node(group), weight=weight.cast("bigint"))
+    version = F.xxhash64(row_hash(rows), "node")
+    rows = with_repeat_numbers(rows.withColumn("version", version), ["version"])
     rows = rows.withColumn("version", F.col("version").bitwiseXOR(F.zeroifnull("repeat")))
 
     copy = F.explode(F.sequence(F.lit(1), "count")).alias("copy")
@@ -75,9 +95,9 @@ def assign_shards(
     total = entries.agg(F.sum("weight")).first()[0] or 0
     capacities = [(total + shard) // shards for shard in range(shards)]
 
-    placement = _propagate(entries, links, capacities, rounds, seed)
-    placed = materialize(entries.join(placement, "doc", "left"), "placed")
-    settled = materialize(_settle(placed, capacities, seed), "settled")
+    weights = entries.select(F.col("node").alias("doc"), "weight")
+    placement = _propagate(weights, links, capacities, rounds, seed)
+    settled = materialize(_settle(entries, placement, capacities, seed), "settled")
     slotted = ordering.shuffle_order(settled, _ENTRY, seed, "slot", by=["shard"])
     seat = record(shard=F.col("shard"), slot=F.col("place"))
     seats = slotted.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(seat)).alias("seats"))
@@ -92,10 +112,17 @@ def write_shards(sharded: DataFrame, table: Location) -> DataFrame:
     return write_results(ordered, table, partition_by=["shard"])
 
 
+def _node(group: ColumnOrName | None) -> Column:
+    return document_number("doc_id" if group is None else group)
+
+
 def _propagate(
     entries: DataFrame, links: DataFrame, capacities: list[int], rounds: int, seed: int
 ) -> DataFrame:
-    """Linked documents' ``shard``, and their neighbours ``attached`` there, at the least cut."""
+    """Each node's ``shard`` at the least cut, and its neighbours ``attached`` there.
+
+    Nodes are named in ``doc``. Single rows without links, and nodes that fit no shard, get none.
+    """
     one, other = (links[side].cast("bigint") for side in (0, 1))
     both_ways = F.array(record(doc=one, neighbour=other), record(doc=other, neighbour=one))
     edges = materialize(links.where(one != other).select(F.inline(both_ways)).distinct(), "edges")
@@ -103,7 +130,7 @@ def _propagate(
         entries.unionByName(edges.select("doc"), allowMissingColumns=True)
         .groupBy("doc")
         .agg(F.sum("weight").alias("weight"), (F.count("*") > 1).alias("linked_or_repeated"))
-        .where(F.col("linked_or_repeated") & F.isnotnull("weight"))
+        .where(F.col("linked_or_repeated") & (F.col("weight") <= max(capacities)))
     )
     start = F.pmod(seeded_hash(seed, "shard", "doc"), F.lit(len(capacities))).cast("int")
     placement = nodes.select("doc", "weight", start.alias("shard"))
@@ -120,13 +147,14 @@ def _propagate(
             break
         room = _room(capacities, {shard.shard: shard.load for shard in by_shard})
         placement = _admit(state, room, seed)
-    return best.select("doc", "shard", "attached")
+    _log.info("label propagation ends after %d rounds, cutting %d links", number, least_cut // 2)
+    return best.select(F.col("doc").alias("node"), "weight", "shard", "attached")
 
 
 def _with_requests(
     placement: DataFrame, edges: DataFrame, hubs: LargeGroups | None, seed: int, number: int
 ) -> DataFrame:
-    """Add a document's ``attached`` and ``cut`` links, the ``target`` it asks for and the ``gain``.
+    """Add a node's ``attached`` and ``cut`` links, the ``target`` it asks for and the ``gain``.
 
     Neighbours must not trade places for ever, so the one with the larger id follows the other.
     The smaller one moves only in later rounds, on the toss of a coin.
@@ -199,26 +227,43 @@ def _quotas(lanes: DataFrame, room: list[int]) -> DataFrame:
     )
 
 
-def _settle(placed: DataFrame, capacities: list[int], seed: int) -> DataFrame:
-    """Take the least attached rows out of overfull shards, and pour loose ones into the room."""
-    draw, load = uniform(seed, "settle", *_ENTRY), ordering.running_sum("weight")
-    room = _room(capacities, dict(placed.groupBy("shard").sum("weight").collect()))
+def _settle(
+    entries: DataFrame, placement: DataFrame, capacities: list[int], seed: int
+) -> DataFrame:
+    """Every entry's ``shard``: its node's, or else the one whose room its place in line falls in.
+
+    Nodes stand in that line whole, so only one can reach across each border between two shards.
+    """
+    placement, room = _trim(placement, capacities, seed)
+    placed = join_salted(entries, placement.select("node", "shard"), "node", "left")
+    placed = materialize(placed, "placed")
     held, loose = placed.where(F.isnotnull("shard")), placed.where(F.isnull("shard"))
-    if min(room) < 0:
-        ranked = held.withColumn("rank", draw - F.col("attached"))
-        slices = ordering.slice_large_groups(ranked, ["shard"], "rank")
-        loads = ordering.accumulate(ranked, ["shard"], ["rank", *_ENTRY], slices, load=load)
-        fits = F.col("load") <= constant(capacities, "array<bigint>")[F.col("shard")]
-        trimmed = loads.withColumn("shard", F.when(fits, F.col("shard"))).select(*placed.columns)
-        return _settle(materialize(trimmed.union(loose), "trimmed"), capacities, seed)
-
-    slices = F.floor(F.col("draw") * ordering.slice_count(placed))
-    drawn = loose.withColumn("draw", draw)
-    line = ordering.accumulate(drawn, [], ["draw", *_ENTRY], slices, end=load)
+
+    # Large nodes stand first. A stretch of the line is one part of such a node, or many others.
+    stretches, large = ordering.slice_count(placed), find_large_groups(loose, ["node"])
+    turn = uniform(seed, "line", "node") - (large.contain.cast("int") if large else 0)
+    drawn = loose.withColumns({"turn": turn, "draw": uniform(seed, "settle", *_ENTRY)})
+    part = F.array("turn", F.floor(F.col("draw") * stretches))
+    stretch = F.when(F.col("turn") < 0, part).otherwise(F.array(F.floor(F.col("turn") * stretches)))
+    order, load = ["turn", "draw", *_ENTRY], ordering.running_sum("weight")
+    line = ordering.accumulate(drawn, [], order, stretch, end=load)
     middle = F.col("end") - F.ceil(F.col("weight") / 2)
     shard = ordering.cuts_at_or_below(middle, list(running_totals(room[:-1])))
     return held.select(*_ENTRY, "shard").union(line.select(*_ENTRY, shard))
 
 
+def _trim(placement: DataFrame, capacities: list[int], seed: int) -> tuple[DataFrame, list[int]]:
+    """The placement without the least attached nodes of overfull shards, and the room it leaves."""
+    room = _room(capacities, dict(placement.groupBy("shard").sum("weight").collect()))
+    if min(room) >= 0:
+        return placement, room
+    ranked = placement.withColumn("rank", uniform(seed, "trim", "node") - F.col("attached"))
+    slices = ordering.slice_large_groups(ranked, ["shard"], "rank")
+    load = ordering.running_sum("weight")
+    loads = ordering.accumulate(ranked, ["shard"], ["rank", "node"], slices, load=load)
+    fitting = loads.where(F.col("load") <= constant(capacities, "array<bigint>")[F.col("shard")])
+    return _trim(materialize(fitting.select(*placement.columns), "trimmed"), capacities, seed)
+
+
 def _room(capacities: list[int], loads: dict[int | None, int]) -> list[int]:
     return [capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities)]

@@ -1,10 +1,12 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from radiolake.llm import queries, sharding
+from radiolake.operators import skew
 from tests.support.compare import keyed, rows_of
 
 
@@ -25,7 +27,7 @@ def test_the_report_is_even_and_keeps_equal_texts_together(spark, corpus, docume
         assert row["text_crc32"] == zlib.crc32((text or "").encode())
         assert row["grown_shard"] is None
         homes[text].add(row["shard"])
-    assert all(len(shards) == 1 for text, shards in homes.items() if text is not None)
+    assert all(len(shards) == 1 for shards in homes.values())
 
 
 def test_texts_can_be_linked_by_their_longest_line(make_docs):
@@ -71,3 +73,26 @@ def test_weights_are_balanced_whatever_the_partitioning(make_docs):
     for row in first.values():
         loads[row["shard"]] += len(row["text"] or " ")
     assert all(abs(loads[shard] - loads.total() / 5) <= 90 for shard in range(5))
+
+
+def test_a_corpus_of_nothing_but_copies_splits_a_group_per_border_at_most(make_docs, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_LARGE_ROWS", 100)
+    rng = random.Random(3)
+    docs = make_docs([str(min(rng.randrange(600), 399)) for _ in range(8_000)])
+    links = sharding.link_by(docs, group=F.xxhash64("text"))
+    rows = rows_of(sharding.assign_shards(docs, links, group=F.xxhash64("text")))
+    assert_even_and_gapless(rows, 16)
+    assert len({(row["text"], row["shard"]) for row in rows}) <= 400 + 15
+
+
+def test_a_small_graph_with_room_to_move_is_cut_as_by_exhaustive_search(spark, make_docs):
+    links = [pair for team in ((0, 2, 4), (1, 3, 5, 6)) for pair in combinations(team, 2)]
+
+    def cut(side: set[int]) -> int:
+        return sum((one in side) != (other in side) for one, other in links)
+
+    table = spark.createDataFrame(links, "one bigint, other bigint")
+    rows = rows_of(sharding.assign_shards(make_docs(["t"] * 14), table, shards=2))
+    found = {row["doc_id"] for row in rows if row["shard"] == 0}
+    assert len(found) == 7
+    assert cut(found) == min(cut(set(side)) for side in combinations(range(14), 7))
