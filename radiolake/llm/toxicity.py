@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from radiolake.functions.draws import uniform
 from radiolake.llm.batches import map_texts
-from radiolake.llm.documents import bounded_sample, with_results
+from radiolake.llm.documents import (
+    MAX_BROADCAST_ROWS,
+    bounded_sample,
+    packed,
+    probably_listed,
+    with_results,
+)
 from radiolake.llm.expressions import record, utf8
 from radiolake.llm.kernels import convnet
-from radiolake.operators.skew import join_lookup
 from radiolake.sources.tables import materialize
 
 DEFAULT_THRESHOLD = 0.5
@@ -27,7 +32,8 @@ class Training:
     """How the classifier is fitted.
 
     The sample that it learns from is bounded: at most ``max_texts_per_class`` whole texts of each
-    class, drawn at random, with at most ``max_bytes_per_class`` between them.
+    class are drawn at random, and the longest of them are passed over until the others have at
+    most ``max_bytes_per_class`` between them.
     """
 
     max_texts_per_class: int = 4_000
@@ -48,27 +54,24 @@ def screen_toxicity(
     the thresholds, and the network is fitted on a sample of the others. A score depends on the
     text alone; the language only decides from which score on a document is rejected.
 
-    There is a result for every row of ``docs``, repeated or not. Null scores like the empty text,
-    and a null language is a language of its own. Without labels nothing is rejected.
+    There is a result for every row of ``docs``, whether it is repeated or shares or lacks an id,
+    and none for an empty table. Long texts are scored whole, null scores like the empty text, and
+    a null language is a language of its own. Other columns are ignored. Without labels nothing is
+    rejected.
     """
-    known = _known_labels(labels)
-    calibrates = uniform(training.seed, "calibration", "doc_id") < calibration_share
-    network = fit_classifier(docs, known.where(~calibrates), training)
-    scores = materialize(score_texts(docs, network).select("doc_id", "lang", "score"), "toxicity")
-    calibrated = calibrate(scores, known.where(calibrates))
-    # As an array, a null language is a key like any other.
-    language = F.array("lang").alias("language")
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    languages = (
-        scores.groupBy(language)
-        .count()
-        .join(calibrated.select(language, "threshold"), "language", "left")
-        .withColumn("threshold", threshold)
-    )
-    rows, thresholds = scores.select("*", language), materialize(languages, "thresholds")
-    return join_lookup(rows, thresholds, "language", uses="count").select(
-        *scores.columns, "threshold", (F.col("score") >= F.col("threshold")).alias("rejected")
-    )
+    judged = _judged(docs.select("doc_id", "lang", "text"), labels, training, calibration_share)
+    return judged.select("row.doc_id", "row.lang", "score", "threshold", "rejected")
+
+
+def drop_toxic(
+    docs: DataFrame,
+    labels: DataFrame,
+    training: Training = Training(),
+    calibration_share: float = 0.15,
+) -> DataFrame:
+    """The rows, unchanged, that ``screen_toxicity`` passes. Each is judged where it lies."""
+    judged = _judged(docs, labels, training, calibration_share)
+    return judged.where(~F.col("rejected")).select("row.*")
 
 
 def fit_classifier(
@@ -77,6 +80,7 @@ def fit_classifier(
     """Train, in one task, on a bounded sample of the labelled documents; equal texts count once.
 
     Labels other than 0 and 1, or without a document, are ignored, and of conflicting ones 1 wins.
+    If a class is labelled but none of its texts fits the sample, that is an error.
     """
     draw = uniform(training.seed, "sample", "doc_id")
     present = _known_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -88,13 +92,14 @@ def fit_classifier(
     texts = docs.select("doc_id", utf8("text").alias("text"))
     drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
     in_order = Window.partitionBy("toxic").orderBy("draw", "text")
+    shortest_first = Window.partitionBy("toxic").orderBy(F.length("text"), "place")
+    fits = F.sum(F.length("text")).over(shortest_first) <= training.max_bytes_per_class
     sample = (
         drawn.groupBy("toxic", "text")
         .agg(F.min("draw").alias("draw"))
         .withColumn("place", F.row_number().over(in_order))
-        .withColumn("bytes", F.sum(F.length("text")).over(in_order))
         .where(F.col("place") <= training.max_texts_per_class)
-        .where(F.col("bytes") <= training.max_bytes_per_class)
+        .select("toxic", "place", F.when(fits, F.col("text")).alias("text"))
     )
 
     def fit(rows: list[tuple[int, int, bytes]]) -> convnet.Network:
@@ -102,12 +107,15 @@ def fit_classifier(
         return convnet.fit([text for _, _, text in rows], classes, training.design, training.seed)
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = fit(sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist()))
-        np.savez(stored := io.BytesIO(), **network._asdict())
+        rows = sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
+        fitting, stored = [row for row in rows if row[2] is not None], io.BytesIO()
+        if {row[0] for row in fitting} == {row[0] for row in rows}:
+            np.savez(stored, **fit(fitting)._asdict())
         yield pa.record_batch({"weights": [stored.getvalue()]})
 
-    examples = sample.select("toxic", "place", "text").repartition(1)
-    fitted = examples.mapInArrow(in_task, "weights binary").collect()
+    fitted = sample.repartition(1).mapInArrow(in_task, "weights binary").collect()
+    if fitted and not fitted[0].weights:
+        raise ValueError("every drawn text of one class is longer than max_bytes_per_class")
     return convnet.Network(**np.load(io.BytesIO(fitted[0].weights))) if fitted else fit([])
 
 
@@ -124,8 +132,8 @@ def calibrate(scores: DataFrame, labels: DataFrame, min_per_class: int = 20) ->
     labels of either class gets no row.
     """
     step = F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step")
-    labelled = scores.select("doc_id", "lang", step).join(_known_labels(labels), "doc_id")
-    histogram = labelled.groupBy("lang", "toxic", "step").count()
+    labelled = scores.groupBy("doc_id", "lang", step).count().join(_known_labels(labels), "doc_id")
+    histogram = labelled.groupBy("lang", "toxic", "step").agg(F.sum("count").alias("count"))
     cuts = F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1)))
     toxic, rejected = F.col("toxic"), (F.col("step") >= F.col("cut")).cast("int")
     outcomes = (
@@ -145,6 +153,29 @@ def calibrate(scores: DataFrame, labels: DataFrame, min_per_class: int = 20) ->
     return outcomes.groupBy("lang").agg(F.min_by(threshold, preference).alias("threshold"))
 
 
+def _judged(
+    docs: DataFrame, labels: DataFrame, training: Training, calibration_share: float
+) -> DataFrame:
+    """``packed`` rows with ``score``, ``threshold`` and ``rejected``."""
+    known = _known_labels(labels)
+    calibrates = uniform(training.seed, "calibration", "doc_id") < calibration_share
+    network = fit_classifier(docs, known.where(~calibrates), training)
+    held_back = known.where(calibrates)
+    texts = probably_listed(docs.select("doc_id", "lang", "text"), held_back, "doc_id")
+    # As a hash, a null language is a key like any other.
+    language = F.xxhash64("lang")
+    calibrated = calibrate(score_texts(texts, network), held_back).withColumn("language", language)
+    thresholds = materialize(calibrated.select("language", "threshold"), "thresholds")
+    if thresholds.count() <= MAX_BROADCAST_ROWS:
+        thresholds = F.broadcast(thresholds)
+    return (
+        score_texts(packed(docs, text=F.col("text"), language=language), network)
+        .join(thresholds, "language", "left")
+        .withColumn("threshold", F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)))
+        .withColumn("rejected", F.col("score") >= F.col("threshold"))
+    )
+
+
 def _known_labels(labels: DataFrame) -> DataFrame:
     typed = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int"))
     usable = typed.where(F.isnotnull("doc_id") & F.col("toxic").isin(0, 1))

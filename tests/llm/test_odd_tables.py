@@ -9,6 +9,7 @@ from radiolake.llm import (
     decontamination,
     license_scan,
     line_dedup,
+    minhash,
     mixing,
     passages,
     quality,
@@ -17,7 +18,6 @@ from radiolake.llm import (
     simhash,
     toxicity,
 )
-from radiolake.llm.documents import without_documents
 from radiolake.llm.kernels.convnet import Design
 from tests.support.compare import rows_of
 
@@ -32,11 +32,9 @@ NATIVE = {
 }
 OPERATORS = NATIVE | {
     "simhash": simhash.drop_near_duplicates,
-    "toxicity": lambda docs: without_documents(
-        docs,
-        toxicity.screen_toxicity(
-            docs, docs.withColumn("toxic", F.lit(0)), toxicity.Training(design=Design(buckets=64))
-        ).where("rejected"),
+    "minhash": minhash.drop_near_duplicates,
+    "toxicity": lambda docs: toxicity.drop_toxic(
+        docs, docs.withColumn("toxic", F.lit(0)), toxicity.Training(design=Design(buckets=64))
     ),
     "benchmark": lambda docs: decontamination.find_contamination(
         docs, docs.withColumnRenamed("doc_id", "item_id")
@@ -64,7 +62,7 @@ def test_other_columns_pass_through(odd_docs, name):
     result = OPERATORS[name](odd_docs)
     assert len({column.lower() for column in result.columns}) == len(result.columns)
     rows = rows_of(result)
-    expected = [1, None] if name == "simhash" else [1, 1, 2, None]
+    expected = [1, None] if name in ("simhash", "minhash") else [1, 1, 2, None]
     assert Counter(row["doc_id"] for row in rows) == Counter(expected)
     assert all(row[extra] == [(extra, row["doc_id"])] for row in rows for extra in WORKING_NAMES)
     if name in NATIVE:

@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 
 from radiolake.llm import queries, toxicity
 from radiolake.llm.kernels import convnet
@@ -77,3 +78,62 @@ def test_repeated_rows_and_unusable_labels(spark):
     labels = spark.createDataFrame([(1, None), (None, 1), (2, 7), (8, 1)], "doc_id long, toxic int")
     screened = rows_of(toxicity.screen_toxicity(docs, labels, toxicity.Training(design=SMALL)))
     assert [row["rejected"] for row in screened] == [False] * 4
+
+
+def test_an_oversized_text_is_passed_over_and_an_emptied_class_is_an_error(make_docs):
+    rng = random.Random(1)
+    texts = [f"{corpora.prose(rng, 8)} {'dolt' * (at % 2)}" for at in range(120)]
+    texts += [f"{corpora.prose(rng, 2_000)} {'dolt' * (at % 2)}" for at in range(120)]
+    docs, training = make_docs(texts), toxicity.Training(max_bytes_per_class=8_000, design=SMALL)
+    labels = docs.selectExpr("doc_id", "doc_id % 2 as toxic")
+    with_long, without = (
+        convnet.predict(toxicity.fit_classifier(docs, known, training), [b"ka dolt", b"ka lo"])
+        for known in (labels, labels.where("doc_id < 120"))
+    )
+    assert with_long.tolist() == without.tolist() and with_long[0] > 0.5 > with_long[1]
+    with pytest.raises(ValueError, match="max_bytes_per_class"):
+        toxicity.fit_classifier(docs, labels.where("toxic = 0 or doc_id > 120"), training)
+
+
+def random_network() -> convnet.Network:
+    draws = np.random.default_rng(0)
+    weights = [draws.normal(0, 0.5, shape) for shape in [(16, 3), (3, 4, 3), 4, 4, 1]]
+    return convnet.Network(np.arange(16), *weights)
+
+
+def plain_score(network: convnet.Network, text: bytes) -> float:
+    buckets, _ = convnet._encode([text], 16, 3)
+    words, logit = network.embeddings[buckets].sum(axis=0), network.output_bias[0]
+    for number, (bias, weight) in enumerate(zip(network.biases, network.output)):
+        responses = [
+            sum(network.kernels[tap, number] @ words[at + tap] for tap in range(3))
+            for at in range(len(words) - 2)
+        ]
+        logit += weight * max(max(responses) + bias, 0)
+    return 1 / (1 + np.exp(-logit))
+
+
+def test_scores_match_a_plain_loop_across_blocks(monkeypatch):
+    monkeypatch.setattr(convnet, "_BLOCK_WORDS", 4)
+    rng, network = random.Random(2), random_network()
+    texts = [corpora.prose(rng, words).encode() for words in range(15)]
+    expected = [plain_score(network, text) for text in texts]
+    assert convnet.predict(network, texts) == pytest.approx(expected, abs=1e-6)
+
+
+def test_gradients_match_finite_differences():
+    network, texts = random_network(), [b"one two three four five", b"six seven"]
+
+    def loss() -> float:
+        return -np.log(plain_score(network, texts[0]) * (1 - plain_score(network, texts[1])))
+
+    encoded = convnet._encode(texts, 16, 3)
+    dense, rows, by_row = convnet._backward(network, *encoded, labels=np.array([1, 0]))
+    of_embeddings = np.zeros_like(network.embeddings)
+    np.add.at(of_embeddings, rows, by_row)
+    for weights, gradient in zip(network[1:], (of_embeddings, *dense)):
+        for at in np.ndindex(weights.shape):
+            before = loss()
+            weights[at] += 1e-7
+            assert gradient[at] == pytest.approx((loss() - before) / 1e-7, abs=1e-4)
+            weights[at] -= 1e-7
