@@ -2,26 +2,31 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from radiolake.llm.batches import map_texts
-from radiolake.llm.documents import packed, unpacked
-from radiolake.llm.expressions import utf8
-from radiolake.llm.kernels.words import AT_PUNCTUATION, merge_spans, split_words
+from radiolake.llm.documents import join_sparse, packed, row_hash, unpacked
+from radiolake.llm.expressions import digest, utf8
+from radiolake.llm.kernels.words import AT_PUNCTUATION, Words, merge_spans, split_words
 from radiolake.llm.kernels.wu_manber import Patterns, compile_patterns, search
 from radiolake.operators.arrow import batched_by_size
 from radiolake.sources.tables import materialize
 
+# The search tables of one part of the benchmark, which take about seven times its text.
+MAX_TABLE_BYTES = 512 * 2**20
+
 _FOUND = """struct<
     n_words: bigint, hits: array<struct<start: bigint, end: bigint>>, n_hit: bigint,
     items: array<string>, contaminated: boolean
 >"""
 # What an item costs in memory beside its text.
 _ITEM_OVERHEAD_BYTES = 32
+_KEYS = ["row_hash", "text_digest"]
 
 
 def find_contamination(
@@ -41,18 +46,21 @@ def find_contamination(
     - ``items``: the ids, as sorted strings, of the items with a window in the text
     - ``contaminated``: some words, and at least ``min_percent`` of all, are hit
 
-    The corpus isn't shuffled. The search tables go to the tasks in parts of about ``part_bytes``
-    of item text, and a benchmark with more takes one pass over the corpus per part.
+    The search tables are broadcast in parts of about ``part_bytes`` of item text. With one part the
+    corpus isn't shuffled. Each further part takes a pass that stores nothing but its hits, and
+    these are merged once and joined to the rows that have any.
 
     Null and empty texts have no words, on either side. An item without an id hits words but isn't
-    listed, and a repeated item counts once. Every row of ``docs`` is searched alone and whole.
+    listed, and a repeated item counts once. Every row of ``docs`` is searched alone and whole, an
+    empty table gives no rows, and columns named like the results are replaced.
     """
     return unpacked(_searched(docs, benchmark, window, min_percent, part_bytes), F.col("found"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows, unchanged, that ``find_contamination`` with these settings finds clean."""
-    judged = find_contamination(packed(docs, text=F.col("text")), benchmark, **settings)
+    rows = packed(docs, text=F.col("text"))
+    judged = find_contamination(rows.withColumn("hash", row_hash(rows)), benchmark, **settings)
     return judged.where(~F.col("contaminated")).select("row.*")
 
 
@@ -61,16 +69,26 @@ def _searched(
 ) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least 1")
-    rows = packed(docs, found=F.lit(None).cast(_FOUND))
-    for number, items in enumerate(_parts(benchmark, part_bytes)):
-        if number:
-            # Ending the stage here keeps the tables of only one part in a task's memory.
-            rows = materialize(rows, "benchmark-hits")
-        tables = _search_tables([item.text for item in items], window)
-        scan = partial(_add_hits, tables, [item.item_id for item in items], min_percent)
-        found = map_texts(scan, _FOUND, "row.text", "found.hits", "found.items")
-        rows = rows.withColumn("found", found)
-    return rows
+    rows, nothing = packed(docs), F.lit(None).cast(_FOUND)
+
+    def searched(table: DataFrame, part: Broadcast, earlier: Column) -> DataFrame:
+        scan = partial(_add_hits, part, min_percent)
+        found = map_texts(scan, _FOUND, "row.text", earlier["hits"], earlier["items"])
+        return table.withColumn("found", found)
+
+    keyed = rows.withColumns(dict(zip(_KEYS, [row_hash(rows), F.hex(digest(utf8("row.text")))])))
+    parts, stored = _parts(benchmark, part_bytes), []
+    part = _shared_tables(docs.sparkSession, next(parts), window)
+    for items in parts:
+        hit = searched(keyed, part, nothing).where(F.col("found.n_hit") > 0)
+        stored.append(materialize(hit.select(*_KEYS, "found.hits", "found.items"), "part-hits"))
+        part.destroy()
+        part = _shared_tables(docs.sparkSession, items, window)
+    if not stored:
+        return searched(rows, part, nothing)
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("hits", "items"))
+    merged = reduce(DataFrame.union, stored).groupBy(*_KEYS).agg(F.struct(*lists).alias("earlier"))
+    return searched(join_sparse(keyed, materialize(merged, "hits"), _KEYS), part, F.col("earlier"))
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[Row]]:
@@ -83,27 +101,34 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[Row]]:
     yield from parts
 
 
-def _search_tables(texts: list[bytes], window: int) -> list[Patterns]:
-    """Tables for each length of window, so that a short item doesn't shorten every skip."""
-    words = split_words(texts, AT_PUNCTUATION)
+def _shared_tables(spark: SparkSession, items: list[Row], window: int) -> Broadcast:
+    """The items' ids, their ``Words`` and their ``Patterns``, as plain values.
+
+    Each length of window has its own tables, so that a short item doesn't shorten every skip.
+    """
+    words = split_words([item.text for item in items], AT_PUNCTUATION)
     starts = {length: words.bounds[:-1][words.counts() == length] for length in range(1, window)}
     starts[window] = words.window_starts(window)
-    return [compile_patterns(words, at, length) for length, at in starts.items() if len(at)]
+    compiled = (compile_patterns(words, at, length) for length, at in starts.items() if len(at))
+    tables = [(own.length, own.shifts, own.keys, own.starts) for own in compiled]
+    arrays = [*vars(words).values(), *(array for _, *own in tables for array in own)]
+    if (size := sum(memoryview(array).nbytes for array in arrays)) > MAX_TABLE_BYTES:
+        raise ValueError(f"search tables of {size} bytes are too large; use smaller parts or items")
+    return spark.sparkContext.broadcast(([item.item_id for item in items], vars(words), tables))
 
 
 def _add_hits(
-    tables: list[Patterns],
-    item_ids: list[str | None],
+    part: Broadcast,
     min_percent: float,
     texts: list[bytes],
     earlier_hits: list[list[dict] | None],
     earlier_items: list[list[str] | None],
 ) -> list[tuple]:
-    words = split_words(texts, AT_PUNCTUATION)
+    (item_ids, source, tables), words = part.value, split_words(texts, AT_PUNCTUATION)
     spans = [[(hit["start"], hit["end"]) for hit in hits or ()] for hits in earlier_hits]
     items = [set(names or ()) for names in earlier_items]
-    for patterns in tables:
-        matched = defaultdict(set)
+    for table in tables:
+        patterns, matched = Patterns(Words(**source), *table), defaultdict(set)
         for start, windows in search(patterns, words):
             text = words.text_of(start)
             offset = start - words.bounds[text]

@@ -4,8 +4,9 @@ import random
 import duckdb
 import pytest
 
-from radiolake.llm import queries
+from radiolake.llm import decontamination, queries
 from radiolake.llm.decontamination import drop_contaminated, find_contamination
+from radiolake.sources.tables import materialize
 from tests.llm import corpora, slow
 from tests.support.compare import assert_same_rows
 
@@ -53,3 +54,21 @@ def test_a_twentieth_of_the_words_is_contamination(spark, make_docs):
     rows = [(1, at_limit), (2, under), (2, under), (None, None), (3, "key"), (4, "phrase")]
     assert_same_rows(drop_contaminated(make_docs(rows), benchmark), rows[1:])
     assert_same_rows(drop_contaminated(make_docs(rows), benchmark.limit(0)), rows)
+
+
+def test_further_parts_store_only_the_hits(spark, make_docs, monkeypatch):
+    stored = []
+
+    def store(rows, purpose: str):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", store)
+    benchmark = spark.range(5).selectExpr("id as item_id", "concat('item', id) as text")
+    rows = [(1, "item0 item3" + " w" * 38), (1, "item0" + " w" * 39), (None, "clean"), (2, None)]
+    assert_same_rows(drop_contaminated(make_docs(rows), benchmark, part_bytes=1), rows[1:])
+    assert [table.count() for table in stored] == [2, 0, 0, 1, 2]
+    assert all(table.columns[2:] in (["hits", "items"], ["earlier"]) for table in stored)
+    monkeypatch.setattr(decontamination, "MAX_TABLE_BYTES", 1_000)
+    with pytest.raises(ValueError, match="too large"):
+        drop_contaminated(make_docs(rows), benchmark)
