@@ -17,15 +17,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from radiolake.functions import ColumnOrName
 from radiolake.llm.batches import map_texts
-from radiolake.llm.documents import document_number, identified, join_sparse, probably_listed
+from radiolake.llm.documents import (
+    IDENTITY,
+    document_number,
+    identified,
+    keep_once,
+    probably_listed,
+)
 from radiolake.llm.graphs import connected_components
 from radiolake.llm.kernels.vantage import ALL_BITS, Bound, Shard, Split, descend, grow
 from radiolake.operators.arrow import batched_by_size
-from radiolake.operators.ordering import first_per_key
 from radiolake.operators.skew import find_large_groups, join_around
 from radiolake.sources.tables import materialize
 
@@ -61,7 +65,8 @@ def near_duplicate_groups(
     fingerprints enter the search and the graph of links once, and no text is shuffled.
 
     Null and empty texts have the fingerprint 0 and are linked like any other. Rows with the same
-    id are in the same group. A null id counts as one id, after all others.
+    id are in the same group. A null id counts as one id, after all others. Long texts count whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     hashed = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     return group_fingerprints(materialize(hashed, "fingerprints"), max_distance, shard_points)
@@ -90,20 +95,28 @@ def group_fingerprints(
     return grouped.select("doc_id", "fingerprint", component.alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """One unchanged row of each of the ``near_duplicate_groups``: that with the smallest id."""
-    groups = near_duplicate_groups(docs, **settings)
-    leads = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("leads")
-    by_id = groups.groupBy(document_number().alias("doc"), leads).count()
-    surplus = materialize(by_id.where(~F.col("leads") | (F.col("count") > 1)), "surplus")
-    rows = join_sparse(identified(docs), surplus, ["doc"])
-    sole = rows.where(F.isnull("leads"))
-    if surplus.where("leads").isEmpty():
-        return sole.select("row.*")
-    return sole.union(first_per_key(rows.where("leads"), ["doc"], ["version"])).select("row.*")
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, shard_points: int = 2**20
+) -> DataFrame:
+    """One unchanged row of each group of linked fingerprints: that with the smallest id.
+
+    Unlike in ``near_duplicate_groups``, an id links nothing, so unlike texts all stay even if they
+    share an id or have none.
+    """
+    simhashes = fingerprint("row.text", shingle_words).alias("fingerprint")
+    hashed = materialize(identified(docs).select(*IDENTITY, simhashes), "fingerprints")
+    distinct = hashed.groupBy("fingerprint").agg(F.min(F.struct(*IDENTITY)).alias("earliest"))
+    points = materialize(distinct.withColumn("first", hashed.fingerprint), "distinct-fingerprints")
+    roots = connected_components(_close_links(points, max_distance, shard_points))
+    grouped = points.join(roots, points["first"] == roots.node, "left")
+    leaders = grouped.groupBy(F.coalesce("root", "first")).agg(F.min("earliest").alias("leader"))
+    return keep_once(docs, hashed, leaders.select("leader.*"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
+    # Imported here, since no other operator needs this package installed.
+    from xxhash import xxh64_intdigest
+
     words = text.lower().split()
     width = min(shingle_words, len(words))
     count = len(words) - width + 1 if words else 0
