@@ -52,11 +52,11 @@ def unpack_leads(masks: np.ndarray, spacing: Spacing) -> np.ndarray:
 def contexts(
     hashes: np.ndarray, positions: np.ndarray, masks: np.ndarray, spacing: Spacing
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix at each position, and the words before it backwards, as rows of 32-bit symbols.
+    """The suffix at each position, and the words before it backwards, as rows of 64-bit symbols.
 
     Both go as far as the position's windows do, and are filled up with zeros.
     """
-    symbols = np.pad((hashes >> 32).astype(np.uint32) | 1, spacing.window)
+    symbols = np.pad(np.maximum(hashes, 1), spacing.window)
     flags = unpack_leads(masks, spacing)
     shortest, longest = flags.argmax(axis=1), spacing.leads - 1 - flags[:, ::-1].argmax(axis=1)
     after = sliding_window_view(symbols, spacing.window)[positions + spacing.window]

@@ -49,7 +49,7 @@ def remove_repeated_passages(
     """Cut from ``text`` every run of ``min_words`` or more words that has occurred before.
 
     "Before" goes by ``doc_id``, then by position, so a text also loses what it repeats of itself.
-    Words lie between ASCII white space, keep their case, and are compared by 32-bit hashes. A cut
+    Words lie between ASCII white space, keep their case, and are compared by 64-bit hashes. A cut
     takes the white space after it along. These columns are added, with spans in words of the
     original text and their ends excluded:
 
@@ -61,7 +61,8 @@ def remove_repeated_passages(
 
     Every row is returned: null stays null, and a text that is all repeats becomes empty. Rows
     equal in id and text are one document and get the same result. Different texts under one id are
-    ordered by a hash, and rows without an id come last.
+    ordered by a hash, and rows without an id come last. Long texts count whole, an empty table
+    gives no rows, and columns named like the results are replaced.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -230,4 +231,4 @@ def _as_binary(rows: np.ndarray) -> pa.Array:
 
 
 def _as_symbols(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(len(column), -1)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)

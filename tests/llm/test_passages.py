@@ -62,3 +62,12 @@ def test_a_worked_example_with_odd_ids(make_docs):
             (3, "another text", 0),
         ],
     )
+
+
+def test_words_whose_hashes_share_31_bits_are_told_apart(make_docs):
+    rng = random.Random(1)
+    starts = [prose(rng, 49) for _ in range(20)]
+    texts = [f"{start} {last}" for start in starts for last in ("w36779", "w144958")]
+    texts.append(texts[0])
+    result = remove_repeated_passages(make_docs(texts))
+    assert_matches_brute_force(result, dict(enumerate(texts)), 50)
