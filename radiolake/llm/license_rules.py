@@ -7,6 +7,7 @@ pattern is tried only on texts that have them all. Labels follow SPDX identifier
 """
 
 import re
+from collections.abc import Iterator
 from enum import IntEnum
 from typing import NamedTuple
 
@@ -31,16 +32,21 @@ CONFIDENCE = {
 
 
 class Rule(NamedTuple):
-    """A signature. Its pattern is lower-cased as a whole, so it can't use escapes like ``\\S``."""
+    """A signature. Its pattern is lower-cased as a whole, so it can't use escapes like ``\\S``.
+
+    With ``after``, a pattern of bounded length, it matches only directly behind such words.
+    """
 
     label: str
     pattern: str
     priority: Evidence
+    after: str = ""
 
     @property
     def keywords(self) -> list[str]:
         """The words that a text must have for the pattern to be tried."""
-        return [word.lower() for word in re.findall(r"\b[A-Z0-9]*[A-Z][A-Z0-9]*\b", self.pattern)]
+        capitals = re.findall(r"\b[A-Z0-9]*[A-Z][A-Z0-9]*\b", f"{self.after} {self.pattern}")
+        return [word.lower() for word in capitals]
 
 
 _LICENSE = "licen[sc]e"
@@ -63,29 +69,15 @@ COMMON_PHRASES = (
     Rule("reserved", "all RIGHTS RESERVED", Evidence.NAME),
 )
 
-_TAGS = [
-    ("0bsd", f"{_SPDX} 0BSD"),
-    ("agpl-3.0", f"{_SPDX} AGPL 3 0( only)?"),
-    ("agpl-3.0-or-later", f"{_SPDX} AGPL 3 0 or later"),
-    ("apache-2.0", f"{_SPDX} APACHE 2 0( with llvm exception)?"),
-    ("bsd-2-clause", f"{_SPDX} BSD 2 clause"),
-    ("bsd-3-clause", f"{_SPDX} BSD 3 clause"),
-    ("bsl-1.0", f"{_SPDX} BSL 1 0"),
-    ("cc0-1.0", f"{_SPDX} CC0 1 0"),
-    ("epl-2.0", f"{_SPDX} EPL 2 0"),
-    ("gpl-2.0", f"{_SPDX} GPL 2 0( only)?"),
-    ("gpl-2.0-or-later", f"{_SPDX} GPL 2 0 or later"),
-    ("gpl-3.0", f"{_SPDX} GPL 3 0( only)?"),
-    ("gpl-3.0-or-later", f"{_SPDX} GPL 3 0 or later"),
-    ("isc", f"{_SPDX} ISC"),
-    ("lgpl-2.1", f"{_SPDX} LGPL 2 1( only| or later)?"),
-    ("lgpl-3.0", f"{_SPDX} LGPL 3 0( only| or later)?"),
-    ("mit", f"{_SPDX} MIT"),
-    ("mit-0", f"{_SPDX} MIT 0"),
-    ("mpl-2.0", f"{_SPDX} MPL 2 0"),
-    ("unlicense", f"{_SPDX} UNLICENSE"),
-    ("zlib", f"{_SPDX} ZLIB"),
-]
+# The labels below that are SPDX identifiers although they have no digit.
+_UNVERSIONED_IDENTIFIERS = (
+    "beerware fsfap fsful hpnd isc json mit ms-pl ms-rl ncsa openssl postgresql ruby unlicense vim"
+    " wtfpl zlib"
+).split()
+# One licence of an SPDX expression with its operator, and a tag as far as its third operator.
+_QUALIFIER = "( ([0-9][^ ]{0,3}|only|or later|clause|by|nc|nd|sa|pl|rl|with .{1,20} exception))?"
+_OPERAND = f" [^ ]{{1,20}}{_QUALIFIER * 6} (and|or)"
+_EARLIER_OPERANDS = f"{_SPDX}{_OPERAND}({_OPERAND})?({_OPERAND})?"
 
 _LEGAL_TEXTS = [
     (
@@ -450,8 +442,21 @@ _MENTIONS = [
     ("unknown", "SEE (the )?(accompanying )?(file LICENSE|LICENSE (file|txt|md))"),
 ]
 
+
+def _tag_rules() -> Iterator[Rule]:
+    """For each known SPDX identifier, a rule for the start of a tag and one for after AND or OR."""
+    labels = {label for label, _ in (*_LEGAL_TEXTS, *_VERSIONED_NAMES, *_NAMES, *_MENTIONS)}
+    versioned = {label for label in labels if re.search("[0-9]", label)}
+    for label in sorted({*versioned, *_UNVERSIONED_IDENTIFIERS}):
+        name, *rest = re.split("[-.]", label)
+        identifier = " ".join([name.upper(), *rest]) + "( only)?( with [^ ]+ exception)?"
+        yield Rule(label, f"{_SPDX} {identifier}", Evidence.TAG)
+        yield Rule(label, identifier, Evidence.TAG, after=_EARLIER_OPERANDS)
+    yield Rule("unknown", f"{_SPDX} [^ ]+", Evidence.TAG)
+
+
 RULES = (
-    *(Rule(*signature, Evidence.TAG) for signature in _TAGS),
+    *_tag_rules(),
     *(Rule(*signature, Evidence.LEGAL_TEXT) for signature in _LEGAL_TEXTS),
     *(Rule(*signature, Evidence.VERSIONED_NAME) for signature in _VERSIONED_NAMES),
     *COMMON_PHRASES,

@@ -31,6 +31,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     has the distinct sorted labels of the others, and ``score`` their highest confidence, or 0.
 
     Every row is scanned alone and whole. Null and empty texts have no words and no detections.
+    An empty table gives no rows, and columns named like the results are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     table = constant([_compiled(number, rule) for number, rule in enumerate(rules)], _RULE_TABLE)
@@ -53,13 +54,15 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def _compiled(number: int, rule: Rule) -> dict:
+    phrase = f" (?:{rule.pattern})(?= )"
+    pattern = f"(?={phrase})(?<= {rule.after}){phrase}" if rule.after else phrase
     return {
         "rule": number,
         "label": rule.label,
         "priority": int(rule.priority),
         "confidence": CONFIDENCE[rule.priority],
         "keywords": rule.keywords,
-        "pattern": f" (?:{rule.pattern.encode().lower().decode()})(?= )",
+        "pattern": pattern.encode().lower().decode(),
     }
 
 

@@ -40,6 +40,7 @@ def ungated_detections(text: str, rules) -> list[tuple]:
         (spaced.count(" ", 0, match.start()), spaced.count(" ", 0, match.end()), number)
         for number, rule in enumerate(rules)
         for match in re.finditer(f" (?:{slow.lower_ascii(rule.pattern)})(?= )", spaced)
+        if not rule.after or re.search(f" {rule.after.lower()}$", spaced[: match.start()])
     ]
 
     def beats(one: tuple, other: tuple) -> bool:
@@ -80,6 +81,23 @@ def test_well_known_notices_get_their_most_specific_label(make_docs):
     assert_matches_brute_force(make_docs([*NOTICES, " ".join(NOTICES)]), RULES)
 
 
+def test_every_licence_of_an_spdx_expression_is_read(make_docs):
+    expressions = {
+        "SSPL-1.0": ["sspl-1.0"],
+        "BUSL-1.1": ["busl-1.1"],
+        "LGPL-2.1-or-later": ["lgpl-2.1-or-later"],
+        "MIT OR Apache-2.0": ["apache-2.0", "mit"],
+        "(GPL-2.0-only AND BSD-3-Clause) OR MIT-0": ["bsd-3-clause", "gpl-2.0", "mit-0"],
+        "Apache-2.0 WITH LLVM-exception OR Zlib": ["apache-2.0", "zlib"],
+        "Frobnicate-9.9 OR ISC": ["isc", "unknown"],
+        "MIT\nReads plain files or JSON, in Python and Ruby": ["mit"],
+    }
+    docs = make_docs([f"// SPDX-License-Identifier: {tag}" for tag in expressions])
+    rows = scan_licenses(docs).orderBy("doc_id").collect()
+    assert [row.licenses for row in rows] == list(expressions.values())
+    assert_matches_brute_force(docs, RULES)
+
+
 def test_suppression_matches_comparing_all_pairs(make_docs):
     rng = random.Random(4)
     phrases = [" ".join(rng.choices("ABC", k=rng.randint(1, 4))) for _ in range(25)]
@@ -96,7 +114,8 @@ def test_a_text_of_many_notices(make_docs):
 @pytest.mark.parametrize("priority", Evidence)
 def test_every_match_of_a_rule_has_its_keywords(priority):
     for rule in (rule for rule in RULES if rule.priority == priority):
-        matches = st.from_regex(slow.lower_ascii(rule.pattern), fullmatch=True)
+        in_context = f"{rule.after} ({rule.pattern})".lstrip()
+        matches = st.from_regex(slow.lower_ascii(in_context), fullmatch=True)
 
         @settings(max_examples=8, deadline=None, database=None, suppress_health_check=HealthCheck)
         @given(matches)
