@@ -3,17 +3,18 @@
     python corpus_pipeline.py CORPUS_DIR OUTPUT_DIR
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the one before it kept, and is
-stored before the next begins. All but the last return the documents' own columns. Null and empty
-texts pass the first stage, count as one text in the second, and are left out of the mix, which is
-made of words. An empty corpus gives an empty result.
+stored before the next begins. All but the last return the documents' own columns, whatever else
+these are named. Every stage takes texts of any length whole, judges rows and not ids, so that a
+null or shared id costs no row its place, and turns an empty corpus into an empty result.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from radiolake.llm import decontamination, mixing, sharding, simhash, toxicity
-from radiolake.llm.documents import read_table, without_documents
+from radiolake.llm.documents import read_table
 from radiolake.llm.queries import training_labels
 from radiolake.session import build_session
 from radiolake.sources.locations import Location
@@ -21,29 +22,46 @@ from radiolake.sources.tables import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score under their language's threshold."""
-    screened = toxicity.screen_toxicity(docs, training_labels(spark, sf_dir))
-    return without_documents(docs, screened.where("rejected"))
+    """Keep the documents that score under their language's threshold.
+
+    A null text scores like the empty one, and repeated rows stay or go together.
+    """
+    return toxicity.drop_toxic(docs, training_labels(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose 4-word SimHashes link at up to four bits."""
+    """Keep the first document of each group whose 4-word SimHashes link at up to four bits.
+
+    Null and empty texts are one group, a repeated row stays once, and a null id comes last.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents of which less than a twentieth comes from the benchmark."""
+    """Keep the documents of which less than a twentieth comes from the benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until the sources weigh 1, 2, 3 in turn."""
+    """Leave out or repeat whole documents until the sources weigh 1, 2, 3 in turn.
+
+    Texts without words are left out, null is one source, and repeated rows count separately.
+    """
     return mixing.whole_documents(docs, mixing.cyclic_weights(docs))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``. Related texts stay together, so held-out shards leak less."""
-    return sharding.assign_shards(docs, sharding.link_by(docs, sharding.longest_line()))
+    """Add ``shard`` and ``slot``. Related texts stay together, so held-out shards leak less.
+
+    Equal texts, null included, move as one, and each repeat gets its own slot. Columns with these
+    two names are replaced. The sources' weights hold for all shards together, not for each.
+    """
+    same_text = F.xxhash64("text")
+    links = sharding.link_by(docs, sharding.longest_line(), same_text)
+    return sharding.assign_shards(docs, links, group=same_text)
 
 
 STAGES = [
