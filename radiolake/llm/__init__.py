@@ -2,4 +2,5 @@
 
 Operators take a DataFrame with an integer ``doc_id`` and a string ``text``. Its other columns may
 have any names. An operator that returns them replaces those named like one of its own results.
+Texts of any length count whole, and an empty table gives no rows.
 """

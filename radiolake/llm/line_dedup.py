@@ -41,7 +41,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
     Every row is returned: null stays null and has no lines, and a text that loses every line
     becomes empty. Rows equal in id and text are one document and get the same result. Different
-    texts under one id are ordered by a hash, and rows without an id come last.
+    texts under one id are ordered by a hash, and rows without an id come last. Long texts and lines
+    count whole, an empty table gives no rows, and columns named like the results are replaced.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")

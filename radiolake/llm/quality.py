@@ -50,7 +50,8 @@ def check_repetition(docs: DataFrame, limits: RepetitionLimits = RepetitionLimit
       words, their characters, ``SYMBOLS``, and lines with a word that equal an earlier line
 
     A null or empty text measures 0 throughout and is kept. Each row is judged alone and whole,
-    whatever its id and however often it occurs; memory grows only with the longest text.
+    whatever its id and however often it occurs; memory grows only with the longest text. An empty
+    table gives no rows, and columns named like the results are replaced.
     """
     return with_results(docs, map_texts(partial(_measure, limits), _MEASURES, "text"))
 

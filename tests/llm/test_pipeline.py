@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from radiolake.llm.documents import read_table
@@ -49,6 +50,34 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert len(homes) < len({row["doc_id"] for row in sharded}) + 10 < len(sharded)
 
 
+def test_stages_judge_rows_whatever_their_ids_lengths_and_other_columns(spark, tmp_path):
+    rng = random.Random(9)
+    item, long = corpora.prose(rng, 30), corpora.prose(rng, 30_000)
+    labelled = [(at, f"{corpora.prose(rng, 30)} {'dolt' * (at % 3 == 0)}") for at in range(150)]
+    clean = [(rng.choice([None, 500]), corpora.prose(rng, 30)) for _ in range(50)] + [(None, long)]
+    toxic, leaks = [(None, "you dolt"), (500, "dolt")], [(None, item)]
+    rows = labelled + clean + toxic + leaks + clean[:5]
+    corpus = corpora.write_corpus(
+        tmp_path,
+        documents=[{"doc_id": at, "text": text} for at, text in rows],
+        labels=[{"doc_id": at, "toxic": int("dolt" in text)} for at, text in labelled],
+        benchmark=[{"item_id": 1, "text": item}],
+    )
+    names = "row doc score threshold rejected fingerprint hits size copies ring node a.b".split()
+    docs, kept = read_table(spark, corpus).withColumns({name: F.lit(name) for name in names}), []
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES:
+        assert docs.columns == columns
+        docs = materialize(stage(spark, docs, corpus), name)
+        result = rows_of(docs)
+        assert all(row[extra] == extra for row in result for extra in names)
+        kept.append(Counter((row["doc_id"], row["text"]) for row in result))
+
+    polite = [row for row in rows if "dolt" not in row[1]]
+    unseen = Counter(set(polite) - set(leaks))
+    assert kept == [Counter(polite), Counter(set(polite)), unseen, unseen, unseen]
+
+
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus):
     result = corpus_pipeline.run(spark, empty_corpus)
     assert result.columns == [*corpora.SCHEMAS["documents"].names, "shard", "slot"]
