@@ -175,7 +175,8 @@ def _with_requests(
     favourite = F.array_max("votes")
     coin = F.lit(number > 0) & (uniform(seed, f"round {number}", "doc") < 0.5)
     asks = (favourite["shard"] != F.col("shard")) & ((favourite["first"] < F.col("doc")) | coin)
-    state = placement.join(votes, "doc", "left").select(
+    # Votes grow with the corpus, and a broadcast would leave the nodes as unevenly as they lie.
+    state = placement.join(votes.hint("merge"), "doc", "left").select(
         *placement.columns,
         links_where(True).alias("attached"),
         links_where(False).alias("cut"),
