@@ -10,6 +10,7 @@ left. All of it is built-in Spark functions.
 
 import logging
 import math
+from collections.abc import Callable
 from itertools import accumulate as running_totals
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -36,7 +37,10 @@ _ROW = ["node", *IDENTITY, "weight"]
 _ENTRY = [*_ROW, "copy"]
 _LANE = ["shard", "target", "gain", "lane"]
 _IDLE_ROUNDS = 2
+# The tables of keys are rewritten many times, so they aren't cut into files smaller than this.
+_ROWS_PER_FILE = 2**13
 
+_Store = Callable[[DataFrame, str], DataFrame]
 _log = logging.getLogger(__name__)
 
 
@@ -48,7 +52,7 @@ def link_by(
     With a ``group``, as ``assign_shards`` takes it, its values stand in place of the ids.
     """
     keyed = docs.select(_node(group).alias("doc_id"), F.hex(digest(key)).alias("key"))
-    stored = materialize(keyed.distinct(), "link-keys").where(F.isnotnull("key"))
+    stored = materialize(keyed, "link-keys").where(F.isnotnull("key")).distinct()
     links = with_group_min(stored, "key", "doc_id").where(F.col("doc_id") != F.col("smallest"))
     return links.select("doc_id", F.col("smallest").alias("neighbour"))
 
@@ -92,12 +96,15 @@ def assign_shards(
 
     copy = F.explode(F.sequence(F.lit(1), "count")).alias("copy")
     entries = materialize(rows.groupBy(*_ROW).count().select(*_ROW, copy), "shard-entries")
-    total = entries.agg(F.sum("weight")).first()[0] or 0
+    count, total = entries.agg(F.count("*"), F.zeroifnull(F.sum("weight"))).first()
     capacities = [(total + shard) // shards for shard in range(shards)]
 
+    def store(keys: DataFrame, purpose: str) -> DataFrame:
+        return materialize(keys.coalesce(count // _ROWS_PER_FILE + 1), purpose)
+
     weights = entries.select(F.col("node").alias("doc"), "weight")
-    placement = _propagate(weights, links, capacities, rounds, seed)
-    settled = materialize(_settle(entries, placement, capacities, seed), "settled")
+    placement = _propagate(weights, links, capacities, rounds, seed, store)
+    settled = store(_settle(entries, placement, capacities, seed, store), "settled")
     slotted = ordering.shuffle_order(settled, _ENTRY, seed, "slot", by=["shard"])
     seat = record(shard=F.col("shard"), slot=F.col("place"))
     seats = slotted.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(seat)).alias("seats"))
@@ -117,7 +124,12 @@ def _node(group: ColumnOrName | None) -> Column:
 
 
 def _propagate(
-    entries: DataFrame, links: DataFrame, capacities: list[int], rounds: int, seed: int
+    entries: DataFrame,
+    links: DataFrame,
+    capacities: list[int],
+    rounds: int,
+    seed: int,
+    store: _Store,
 ) -> DataFrame:
     """Each node's ``shard`` at the least cut, and its neighbours ``attached`` there.
 
@@ -125,7 +137,7 @@ def _propagate(
     """
     one, other = (links[side].cast("bigint") for side in (0, 1))
     both_ways = F.array(record(doc=one, neighbour=other), record(doc=other, neighbour=one))
-    edges = materialize(links.where(one != other).select(F.inline(both_ways)).distinct(), "edges")
+    edges = store(links.where(one != other).select(F.inline(both_ways)).distinct(), "edges")
     nodes = (
         entries.unionByName(edges.select("doc"), allowMissingColumns=True)
         .groupBy("doc")
@@ -138,7 +150,8 @@ def _propagate(
     hubs = find_large_groups(edges, ["neighbour"])
     best, least_cut, idle = None, math.inf, 0
     for number in range(rounds + 1):
-        state = _with_requests(materialize(placement, "placement"), edges, hubs, seed, number)
+        placement = store(placement, "placement")
+        state = store(_with_requests(placement, edges, hubs, seed, number), "requests")
         totals = F.sum("weight").alias("load"), F.sum("cut").alias("cut")
         by_shard = state.groupBy("shard").agg(*totals).collect()
         cut = sum(shard.cut for shard in by_shard)
@@ -176,14 +189,13 @@ def _with_requests(
     coin = F.lit(number > 0) & (uniform(seed, f"round {number}", "doc") < 0.5)
     asks = (favourite["shard"] != F.col("shard")) & ((favourite["first"] < F.col("doc")) | coin)
     # Votes grow with the corpus, and a broadcast would leave the nodes as unevenly as they lie.
-    state = placement.join(votes.hint("merge"), "doc", "left").select(
+    return placement.join(votes.hint("merge"), "doc", "left").select(
         *placement.columns,
         links_where(True).alias("attached"),
         links_where(False).alias("cut"),
         F.when(asks, favourite["shard"]).alias("target"),
         (favourite["n"] - links_where(True)).alias("gain"),
     )
-    return materialize(state, "requests")
 
 
 def _admit(state: DataFrame, room: list[int], seed: int) -> DataFrame:
@@ -229,15 +241,15 @@ def _quotas(lanes: DataFrame, room: list[int]) -> DataFrame:
 
 
 def _settle(
-    entries: DataFrame, placement: DataFrame, capacities: list[int], seed: int
+    entries: DataFrame, placement: DataFrame, capacities: list[int], seed: int, store: _Store
 ) -> DataFrame:
     """Every entry's ``shard``: its node's, or else the one whose room its place in line falls in.
 
     Nodes stand in that line whole, so only one can reach across each border between two shards.
     """
-    placement, room = _trim(placement, capacities, seed)
-    placed = join_salted(entries, placement.select("node", "shard"), "node", "left")
-    placed = materialize(placed, "placed")
+    placement, room = _trim(placement, capacities, seed, store)
+    homes = placement.select("node", "shard")
+    placed = store(join_salted(entries, homes, "node", "left"), "placed")
     held, loose = placed.where(F.isnotnull("shard")), placed.where(F.isnull("shard"))
 
     # Large nodes stand first. A stretch of the line is one part of such a node, or many others.
@@ -253,7 +265,9 @@ def _settle(
     return held.select(*_ENTRY, "shard").union(line.select(*_ENTRY, shard))
 
 
-def _trim(placement: DataFrame, capacities: list[int], seed: int) -> tuple[DataFrame, list[int]]:
+def _trim(
+    placement: DataFrame, capacities: list[int], seed: int, store: _Store
+) -> tuple[DataFrame, list[int]]:
     """The placement without the least attached nodes of overfull shards, and the room it leaves."""
     room = _room(capacities, dict(placement.groupBy("shard").sum("weight").collect()))
     if min(room) >= 0:
@@ -263,7 +277,7 @@ def _trim(placement: DataFrame, capacities: list[int], seed: int) -> tuple[DataF
     load = ordering.running_sum("weight")
     loads = ordering.accumulate(ranked, ["shard"], ["rank", "node"], slices, load=load)
     fitting = loads.where(F.col("load") <= constant(capacities, "array<bigint>")[F.col("shard")])
-    return _trim(materialize(fitting.select(*placement.columns), "trimmed"), capacities, seed)
+    return _trim(store(fitting.select(*placement.columns), "trimmed"), capacities, seed, store)
 
 
 def _room(capacities: list[int], loads: dict[int | None, int]) -> list[int]:
