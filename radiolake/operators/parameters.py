@@ -4,10 +4,14 @@ Tasks receive the blocks through the same shuffle as their examples, and return
 second shuffle brings all versions of a block to one task, which averages them one at a time. So
 the averaging is spread over the cluster, its memory doesn't depend on the number of workers, and
 no weights have to pass through the application.
+
+The mean of many workers is steadier than that of a few, but no further ahead. With block momentum
+(Chen and Huo, 2016) the averaging task therefore steps past it, along the line from the last mean.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -34,6 +38,8 @@ _AVERAGE_SCHEMA = (
 UPDATE_SCHEMA = f"{_AVERAGE_SCHEMA}, shard int"
 
 _REAL = np.dtype("<f4")
+# Under momentum, the column with the workers' plain mean, which the weights have stepped past.
+_MEAN = "mean"
 
 ShardFunction = Callable[
     [int, list[Layer], Moments | None, Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]
@@ -114,10 +120,30 @@ def map_shards(
 
 def average(updates: DataFrame, outline: Sequence[Layer], folder: Location) -> Parameters:
     """Store the mean of each block's updates, weighted by their examples, with the ``TOTALS``."""
+    averaged = _by_block(updates, outline).mapInArrow(_average_blocks, _AVERAGE_SCHEMA)
+    return _store(outline, averaged, folder)
+
+
+def advance(state: Parameters, updates: DataFrame, momentum: float, folder: Location) -> Parameters:
+    """Store the ``average`` of a round's updates, plus ``momentum`` times its lead on the last one.
+
+    That is Nesterov's method with a round's mean change as the gradient. The last mean is kept
+    beside the weights, so checkpoints hold it, and goes to the averaging tasks but to no worker.
+    """
+    if not momentum:
+        return average(updates, state.outline, folder)
+    last = F.col(_MEAN if _MEAN in state.blocks.columns else "weights").alias("weights")
+    versions = updates.unionByName(state.blocks.select("block", last), allowMissingColumns=True)
+    in_task, returns = partial(_advance_blocks, momentum), f"{_AVERAGE_SCHEMA}, {_MEAN} binary"
+    advanced = _by_block(versions, state.outline).mapInArrow(in_task, returns)
+    return _store(state.outline, advanced, folder)
+
+
+def _by_block(versions: DataFrame, outline: Sequence[Layer]) -> DataFrame:
+    """All versions of each block together in one task, that of no shard first."""
     size = sum(layer.weights.size + layer.bias.size for layer in outline if layer.learns)
-    tasks = min(math.ceil(size / BLOCK_PARAMETERS), task_count(folder.spark))
-    by_block = updates.repartitionById(tasks, "block").sortWithinPartitions("block", "shard")
-    return _store(outline, by_block.mapInArrow(_average_blocks, _AVERAGE_SCHEMA), folder)
+    tasks = min(math.ceil(size / BLOCK_PARAMETERS), task_count(versions.sparkSession))
+    return versions.repartitionById(tasks, "block").sortWithinPartitions("block", "shard")
 
 
 def _store(outline: Sequence[Layer], blocks: DataFrame, folder: Location) -> Parameters:
@@ -134,15 +160,32 @@ def _assemble(outline: Sequence[Layer], blocks: pa.Table) -> tuple[list[Layer],
 
 
 def _average_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(zip(*batch.columns) for batch in batches)
-    for block, updates in groupby(rows, itemgetter(0)):
-        totals, means = np.zeros(len(TOTALS)), [0.0, 0.0, 0.0]
-        for _, steps, weights, moments, *seen, _ in updates:
-            totals += [value.as_py() for value in seen]
-            share = seen[0].as_py() / float(totals[0])
-            values = steps.as_py(), _values(weights), _values(moments)
-            means = [mean + (value - mean) * share for mean, value in zip(means, values)]
-        yield _block_row(block.as_py(), *means, **dict(zip(TOTALS, totals)))
+    for block, updates in _blocks(batches):
+        *means, totals = _mean_of(updates)
+        yield _block_row(block.as_py(), *means, **totals)
+
+
+def _advance_blocks(momentum: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, versions in _blocks(batches):
+        _, _, last, *_ = next(versions)
+        steps, mean, moments, totals = _mean_of(versions)
+        ahead, kept = mean + momentum * (mean - _values(last)), mean.astype(_REAL).tobytes()
+        yield _block_row(block.as_py(), steps, ahead, moments, **totals, **{_MEAN: kept})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, Iterator[tuple]]]:
+    return groupby(chain.from_iterable(zip(*batch.columns) for batch in batches), itemgetter(0))
+
+
+def _mean_of(updates: Iterator[tuple]) -> tuple[float, np.ndarray, np.ndarray, dict[str, float]]:
+    """The mean steps, weights and moments of one block's updates, and their ``TOTALS``."""
+    totals, means = np.zeros(len(TOTALS)), [0.0, 0.0, 0.0]
+    for _, steps, weights, moments, *seen, _ in updates:
+        totals += [value.as_py() for value in seen]
+        share = seen[0].as_py() / float(totals[0])
+        values = steps.as_py(), _values(weights), _values(moments)
+        means = [mean + (value - mean) * share for mean, value in zip(means, values)]
+    return *means, dict(zip(TOTALS, totals))
 
 
 def _block_row(

@@ -9,13 +9,16 @@ another size all arrive at the same model, up to rounding.
 
 Weights and moments stay on the cluster, as a stored table of ``parameters`` that each round
 replaces. The application sees a few metrics per round, and the weights only for a checkpoint.
+While the workers train, the rest of the cluster prepares the examples of the next epoch.
 """
 
 import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack
+from concurrent.futures import Future
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
+from functools import cache
 from itertools import batched, chain
 from typing import NamedTuple
 
@@ -42,6 +45,9 @@ from radiolake.sources.tables import read_parquet, write_parquet
 MIN_STEPS_PER_WORKER = 16
 # Up to this many workers the default rate grows in proportion, and beyond it as their square root.
 LINEAR_RATE_WORKERS = 32
+# Beyond this many workers the default block momentum rises from 0 towards its limit.
+PLAIN_AVERAGE_WORKERS = 8
+MAX_BLOCK_MOMENTUM = 0.9
 
 _SCORE_SCHEMA = "label int, score double"
 
@@ -54,7 +60,8 @@ class TrainingSettings:
 
     Up to ``workers`` tasks each take about ``steps_per_round`` steps between two averagings. More
     of either means fewer rounds per epoch. More workers also mean fewer steps in sequence, so the
-    rate rises with those at work (Goyal et al., 2017) unless a ``learning_rate`` is given.
+    rate rises with those at work (Goyal et al., 2017) unless a ``learning_rate`` is given, and so
+    does ``block_momentum``, the share of a round's progress that is carried into the next.
     """
 
     hidden_units: Sequence[int] = protocol.HIDDEN_UNITS
@@ -66,6 +73,11 @@ class TrainingSettings:
     seed: int = protocol.DEFAULT_SEED
     workers: int = 8
     steps_per_round: int = 128
+    block_momentum: float | None = None
+
+    def __post_init__(self) -> None:
+        if not 0 <= (self.block_momentum or 0) < 1:
+            raise ValueError("block_momentum must be at least 0 and under 1")
 
     def workers_for(self, size: int) -> int:
         """The workers that ``size`` examples keep busy."""
@@ -77,6 +89,12 @@ class TrainingSettings:
             return self.learning_rate
         return protocol.LEARNING_RATE * min(workers, math.sqrt(LINEAR_RATE_WORKERS * workers))
 
+    def momentum_for(self, workers: int) -> float:
+        """The block momentum with so many workers. It lengthens the stride as their square root."""
+        if self.block_momentum is not None:
+            return self.block_momentum
+        return min(max(1 - math.sqrt(PLAIN_AVERAGE_WORKERS / workers), 0.0), MAX_BLOCK_MOMENTUM)
+
     def last_epoch(self, best_epoch: int) -> int:
         """The epoch that ends the run, unless one after ``best_epoch`` improves on it."""
         return min(self.epochs, best_epoch + self.patience)
@@ -113,7 +131,11 @@ def fit_classifier(
     journal = TrainingJournal(folder, identity)
     frozen = list(base.layers[: len(base.layers) - unfrozen])
 
-    with scratch_folder(folder.spark, "epochs") as scratch, concurrent_jobs(folder.spark) as start:
+    with (
+        scratch_folder(folder.spark, "epochs") as scratch,
+        _trainer(examples, settings, scratch) as train,
+        concurrent_jobs(folder.spark) as start,
+    ):
         if resumed := journal.latest_checkpoint():
             model, best, blocks = resumed
             state = Parameters(parameters.outline_of(model.layers[len(frozen) :]), blocks)
@@ -126,17 +148,12 @@ def fit_classifier(
             state = parameters.store_untrained(layers, scratch / "untrained")
             best = Epoch(0, math.nan, math.nan, math.inf, math.nan)
 
-        def train(state: Parameters, epoch: int) -> tuple[Parameters, float, float]:
-            rows, target = examples.for_epoch(epoch), scratch / f"epoch-{epoch}"
-            return train_epoch(rows, examples.shape, examples.size, state, epoch, settings, target)
-
         epoch, upcoming, workers = best.epoch, None, settings.workers_for(examples.size)
-        while epoch < settings.last_epoch(best.epoch):
+        while epoch < (last := settings.last_epoch(best.epoch)):
             epoch += 1
-            state, *fit = upcoming.result() if upcoming else train(state, epoch)
+            state, *fit = upcoming.result() if upcoming else train(state, epoch, last)
             # An epoch that is sure to be needed trains while this one is validated and saved.
-            is_needed = epoch < settings.last_epoch(best.epoch)
-            upcoming = start(train, state, epoch + 1) if is_needed else None
+            upcoming = start(train, state, epoch + 1, last) if epoch < last else None
             metrics = Epoch(epoch, *fit, *_validate(examples, state, workers))
             if metrics.val_loss < best.val_loss:
                 model = replace(base, layers=[*frozen, *parameters.fetch_layers(state)])
@@ -150,8 +167,26 @@ def fit_classifier(
     return kept.model, kept.metrics
 
 
+def deal_rounds(
+    examples: DataFrame, size: int, epoch: int, settings: TrainingSettings, folder: Location
+) -> list[DataFrame]:
+    """An epoch's ``size`` examples with their ``draw``, stored by round in the new ``folder``."""
+    workers = settings.workers_for(size)
+    rounds = math.ceil(size / (workers * settings.steps_per_round * settings.batch_size))
+    draw = seeded_hash(settings.seed, f"shards:{epoch}", "image_id").alias("draw")
+    drawn = examples.select("image_id", "label", "features", draw)
+    if rounds == 1:
+        write_parquet(drawn, folder)
+        return [read_parquet(folder, drawn.schema)]
+    turn = seeded_hash(settings.seed, f"rounds:{epoch}", "image_id")
+    dealt = drawn.withColumn("round", F.pmod(turn, rounds))
+    write_parquet(dealt.repartition("round", F.pmod("draw", workers)), folder, ["round"])
+    names = (name for name in folder.names() if name.startswith("round="))
+    return [read_parquet(folder / name, drawn.schema) for name in names]
+
+
 def train_epoch(
-    examples: DataFrame,
+    rounds: Sequence[DataFrame],
     shape: tuple[int, ...],
     size: int,
     state: Parameters,
@@ -159,13 +194,12 @@ def train_epoch(
     settings: TrainingSettings,
     folder: Location,
 ) -> tuple[Parameters, float, float]:
-    """One pass over ``size`` examples: the state after it, the mean loss and the accuracy.
+    """One pass over the result of ``deal_rounds``: the state after it, mean loss and accuracy.
 
     That state is stored in the new ``folder``. Nothing else that the pass writes outlasts it.
     """
     totals, workers = np.zeros(len(parameters.TOTALS)), settings.workers_for(size)
-    with scratch_folder(folder.spark, "rounds") as dealt, ExitStack() as interim:
-        rounds = _rounds(examples, size, epoch, settings, dealt)
+    with ExitStack() as interim:
         for number, rows in enumerate(rounds, start=1):
             # A round's state is removed as soon as the next one's has been written.
             with interim.pop_all():
@@ -173,27 +207,43 @@ def train_epoch(
                 if number < len(rounds):
                     target = interim.enter_context(scratch_folder(folder.spark, "state"))
                 updates = _fit_shards(rows, shape, state, [epoch, number], workers, settings)
-                state = parameters.average(updates, state.outline, target)
+                state = parameters.advance(state, updates, settings.momentum_for(workers), target)
             totals += state.blocks.select(*parameters.TOTALS).first()
     seen, loss, correct = totals.tolist()
     return state, loss / seen, correct / seen
 
 
-def _rounds(
-    examples: DataFrame, size: int, epoch: int, settings: TrainingSettings, folder: Location
-) -> list[DataFrame]:
-    """The examples of each round with their ``draw``. Their features are computed only once."""
-    workers = settings.workers_for(size)
-    per_round = workers * settings.steps_per_round * settings.batch_size
-    draw = seeded_hash(settings.seed, f"shards:{epoch}", "image_id").alias("draw")
-    drawn = examples.select("image_id", "label", "features", draw)
-    if size <= per_round:
-        return [drawn]
-    turn = seeded_hash(settings.seed, f"rounds:{epoch}", "image_id")
-    dealt = drawn.withColumn("round", F.pmod(turn, math.ceil(size / per_round)))
-    write_parquet(dealt.repartition("round", F.pmod("draw", workers)), folder, ["round"])
-    names = (name for name in folder.names() if name.startswith("round="))
-    return [read_parquet(folder / name, drawn.schema) for name in names]
+@contextmanager
+def _trainer(
+    examples: Examples, settings: TrainingSettings, states: Location
+) -> Iterator[Callable[[Parameters, int, int], tuple[Parameters, float, float]]]:
+    """A function that trains an epoch and meanwhile deals the next, unless it is the ``last``.
+
+    An epoch's examples are removed once it is over, so those of two at most are stored at a time.
+    """
+    spark, shape, size = states.spark, examples.shape, examples.size
+
+    def deal(epoch: int, folder: Location) -> list[DataFrame]:
+        # In a pool of its own this wide job shares the cluster, instead of holding up the rounds.
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", "examples")
+        return deal_rounds(examples.for_epoch(epoch), size, epoch, settings, folder)
+
+    with ExitStack() as leftovers, concurrent_jobs(spark) as start:
+
+        @cache
+        def dealing(epoch: int) -> tuple[ExitStack, Future]:
+            held = leftovers.enter_context(ExitStack())
+            return held, start(deal, epoch, held.enter_context(scratch_folder(spark, "rounds")))
+
+        def train(state: Parameters, epoch: int, last: int) -> tuple[Parameters, float, float]:
+            held, dealt = dealing(epoch)
+            with held:
+                rounds, target = dealt.result(), states / f"epoch-{epoch}"
+                if epoch < last:
+                    dealing(epoch + 1)
+                return train_epoch(rounds, shape, size, state, epoch, settings, target)
+
+        yield train
 
 
 def _fit_shards(

@@ -1,6 +1,7 @@
 """Training the dense head: gradients, averaging, checkpoints, resuming and held-out accuracy."""
 
 import pickle
+import threading
 from dataclasses import replace
 from pathlib import Path
 
@@ -94,7 +95,8 @@ def test_block_size_and_partitioning_do_not_change_an_epoch(spark, output, monke
         monkeypatch.setattr(parameters, "BLOCK_PARAMETERS", block)
         start = parameters.store_untrained(small_network(), output / f"start-{block}")
         target = output / f"end-{block}"
-        state, *fit = training.train_epoch(table, (5, 5, 2), 200, start, 1, settings, target)
+        rounds = training.deal_rounds(table, 200, 1, settings, output / f"rounds-{block}")
+        state, *fit = training.train_epoch(rounds, (5, 5, 2), 200, start, 1, settings, target)
         return descent.to_vector(parameters.fetch_layers(state)), *fit
 
     first, *first_fit = epoch(examples, settings, 1_000)
@@ -130,6 +132,34 @@ def test_blocks_are_averaged_by_the_examples_behind_them(spark, output, monkeypa
     assert len(mean.blocks.inputFiles()) == 8
 
 
+def test_block_momentum_matches_textbook_nesterov_steps(spark, output, monkeypatch):
+    monkeypatch.setattr(parameters, "BLOCK_PARAMETERS", 50)
+    state = parameters.store_untrained(small_network(), output / "0")
+    expected, velocity, random = descent.to_vector(small_network()), 0.0, np.random.default_rng(4)
+    for number in (1, 2, 3):
+        learned = random.normal(size=(2, 3, len(expected))).astype(np.float32)
+        updates = pa.Table.from_batches(
+            block
+            for shard, own in enumerate(learned)
+            for block in parameters.as_blocks(
+                own, number, examples=1.0, loss=0.5, correct=1.0, shard=np.int32(shard)
+            )
+        )
+        state = parameters.advance(state, spark.createDataFrame(updates), 0.7, output / str(number))
+        change = learned[:, 0].mean(axis=0) - expected
+        velocity = 0.7 * velocity + change
+        expected = expected + change + 0.7 * velocity
+        assert_allclose(descent.to_vector(parameters.fetch_layers(state)), expected, atol=1e-5)
+
+
+def test_block_momentum_follows_the_workers_unless_it_is_given():
+    defaults = [TrainingSettings().momentum_for(workers) for workers in (1, 8, 32, 128, 4_096)]
+    assert defaults == [0, 0, 0.5, 0.75, 0.9]
+    assert TrainingSettings(block_momentum=0.0).momentum_for(32) == 0
+    with pytest.raises(ValueError, match="block_momentum"):
+        TrainingSettings(block_momentum=1.0)
+
+
 def fit_signs(output, size: int, **settings) -> float:
     """The held-out loss after learning the sign of a product of three features."""
 
@@ -150,12 +180,48 @@ def test_four_times_the_examples_give_a_clearly_better_model(output):
     assert losses[1] < losses[0] - 0.1
 
 
-def test_32_workers_learn_about_as_well_as_8_in_a_quarter_of_the_steps(output):
-    few, many = (
-        fit_signs(output / str(n), 131_072, epochs=2, workers=n, steps_per_round=1_024 // n)
-        for n in (8, 32)
+def test_32_workers_learn_as_well_as_8_in_a_quarter_of_the_steps_or_of_the_rounds(output):
+    few, *many = (
+        fit_signs(output / f"{n}-{steps}", 131_072, epochs=2, workers=n, steps_per_round=steps)
+        for n, steps in [(8, 128), (32, 32), (32, 128)]
     )
-    assert few < 0.3 and many < few + 0.03
+    assert max(many) < few < 0.3
+
+
+def test_a_checkpoint_carries_the_block_momentum_on(output):
+    def loss(name: str, **budget) -> float:
+        return fit_signs(output / name, 1_024, block_momentum=0.8, learning_rate=0.01, **budget)
+
+    first = loss("resumed", epochs=1)
+    assert first > loss("resumed", epochs=2) == pytest.approx(loss("whole", epochs=2))
+
+
+def test_the_next_epoch_is_dealt_during_training_and_removed_after_a_stop(
+    spark, output, monkeypatch
+):
+    deal_rounds, train_epoch = training.deal_rounds, training.train_epoch
+    dealt, stored = {epoch: threading.Event() for epoch in (1, 2, 3)}, []
+
+    def stored_epochs() -> int:
+        return sum(name.startswith("rounds-") for name in shared_folder(spark).names())
+
+    def deal(*arguments):
+        rounds = deal_rounds(*arguments)
+        dealt[arguments[2]].set()
+        return rounds
+
+    def train(*arguments):
+        assert dealt[arguments[4] + 1].wait(60)
+        stored.append(stored_epochs())
+        if arguments[4] == 2:
+            raise Stopped
+        return train_epoch(*arguments)
+
+    monkeypatch.setattr(training, "deal_rounds", deal)
+    monkeypatch.setattr(training, "train_epoch", train)
+    with pytest.raises(Stopped):
+        fit_signs(output, 256, epochs=5)
+    assert stored == [2, 2] and stored_epochs() == 0
 
 
 def test_weights_reach_the_application_only_for_a_checkpoint(spark, output, monkeypatch):
