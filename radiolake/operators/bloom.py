@@ -6,13 +6,15 @@ A filter is a table of blocks of eight 64-bit words. A key sets one bit in each
 
 import math
 from bisect import bisect_left
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from radiolake.sources.tables import materialize
+
 HASHES = 8
 # A filter has at most this many words, 64 MiB, which hold 33 million keys at the default rate.
 MAX_WORDS = 2**23
@@ -40,6 +42,10 @@ class KeyFilter:
         """The share of unlisted keys that are expected to pass."""
         return _pass_rate(self.keys / self.blocks)
 
+    def stored(self) -> "KeyFilter":
+        """The same filter for repeated use, as in a stream: it never reads the keys again."""
+        return replace(self, words=materialize(self.words, "key-filter"))
+
     def passing(self, rows: DataFrame) -> DataFrame:
         """Every row whose key is listed, and a few others. Keys must have the listed ones' type."""
         return self._probe(rows, "left_semi")

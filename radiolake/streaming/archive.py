@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiolake.operators import intensity
+from radiolake.operators.bloom import key_filter
 from radiolake.operators.cleaning import filter_range
 from radiolake.operators.labels import explode_labels
-from radiolake.operators.lookups import possibly_listed
 from radiolake.sources import exports
 from radiolake.sources.exports import LINE_ORDER
 from radiolake.sources.incremental import DistinctTable, TotalsTable, UpsertTable, commit_together
 from radiolake.sources.scans import png_images, readable, select_scans
 from radiolake.sources.tables import cached
-from radiolake.streaming.feeds import StreamRun
+from radiolake.streaming.feeds import StreamRun, fixed_list
 from radiolake.streaming.state import entering, revisions
 
 
@@ -51,22 +51,28 @@ def cohort_mode_stream(files: DataFrame, run: StreamRun, members: DataFrame) ->
 
     ``members`` lists ``(cohort, image_id)``. It is stored at the first start and holds from then
     on, since files that have passed can't be counted again. Each image's counts are in ``entries``.
+
+    An image's memberships lie in the state store beside its counts, so a batch finds those of its
+    own images without reading the list. A stored Bloom filter spares most others their decoding.
     """
-    roster = DistinctTable(run.output / "members")
-    roster.commit(members, 0)
-    members = roster.read()
+    roster, joining = fixed_list(members.select("cohort", "image_id"), run.output / "members")
     entries = UpsertTable(
         run.output / "entries", ["image_id"], ["path"], keep="least", sorted_by="image_id"
     )
     pooled = TotalsTable(run.output / "level_counts", ["cohort", "level"], commits_per_snapshot=1)
 
-    def apply_batch(changes: DataFrame, number: int) -> None:
-        with cached(changes):
-            in_cohorts = readable(changes).join(members, "image_id")
+    scans = key_filter(roster).stored().passing(select_scans(files, "content"))
+    counts = intensity.level_counts(png_images(scans))
+    both = counts.unionByName(joining.withColumn("member", F.lit(True)), allowMissingColumns=True)
+    revised = revisions(both, ["image_id"], ["path"], keep="least", within=["member", "cohort"])
+
+    def apply_batch(touched: DataFrame, number: int) -> None:
+        with cached(touched):
+            memberships = touched.where("member").select(*roster.columns)
+            changes = touched.where(F.isnull("member")).select(*counts.columns, "sign")
+            in_cohorts = readable(changes).join(memberships, "image_id")
             added = intensity.pool_levels(in_cohorts, weight=F.col("sign"))
             commit_together(number, {entries: entering(changes), pooled: added})
 
-    scans = possibly_listed(select_scans(files, "content"), members)
-    counts = intensity.level_counts(png_images(scans))
-    run.consume(revisions(counts, ["image_id"], ["path"], keep="least"), apply_batch)
+    run.consume(revised, apply_batch)
     return intensity.cohort_mode(pooled.read()).where(F.col("images") > 0)

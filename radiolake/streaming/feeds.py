@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from radiolake.sources.archive import SCHEMAS
 from radiolake.sources.locations import Location
+from radiolake.sources.tables import newest_version, read_parquet, write_results
 
 FILES_PER_BATCH = 1_000
 _PAIRING_FILE = "_stream"
@@ -23,6 +24,18 @@ def read_feed(
     return reader.parquet(str(inbox_dir), recursiveFileLookup=True)
 
 
+def fixed_list(rows: DataFrame, table: Location) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` as they were at a job's first start, both as a table and as a stream.
+
+    The stream brings them all in the first batch and never again, which loads them into keyed
+    state. A join with the table would read all of it in every batch.
+    """
+    if newest_version(table) is None:
+        write_results(rows, table)
+    folder, reader = newest_version(table), table.spark.readStream.schema(rows.schema)
+    return read_parquet(folder, rows.schema), reader.parquet(folder.path)
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a streaming job keeps its tables and its position in the feed, and how long it runs.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from radiolake.operators import lookups
 from radiolake.operators.bloom import key_filter
+from radiolake.sources.tables import materialize
 from tests.support.compare import keyed
 
 
@@ -39,6 +40,14 @@ def test_null_is_a_key_and_an_empty_filter_passes_nothing(spark):
     assert key_filter(rows.limit(0)).held_back(rows).count() == 3
 
 
+def test_a_stored_filter_passes_the_same_rows_without_reading_the_keys(spark):
+    rows, keys = names(spark, 0, 2_000), materialize(names(spark, 100, 340), "keys")
+    listed = key_filter(keys)
+    passed = listed.stored().passing(rows)
+    assert keyed(passed, "image_id") == keyed(listed.passing(rows), "image_id")
+    assert passed.inputFiles() and set(passed.inputFiles()).isdisjoint(keys.inputFiles())
+
+
 def test_too_many_keys_for_a_filter_are_joined_exactly(spark, monkeypatch, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(lookups, "key_filter", partial(key_filter, max_words=8))

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from radiolake.plans.inference.models import screening_model
 from radiolake.plans.populations import sample_cohorts
 from radiolake.sources import incremental
 from radiolake.sources.archive import Archive
+from radiolake.sources.tables import cached
 from radiolake.streaming import archive as archive_streams
 from radiolake.streaming import dicom, runs
 from radiolake.streaming.feeds import StreamRun, read_feed
@@ -145,6 +147,36 @@ def test_cohorts_stay_as_they_were_at_the_first_start(spark, tmp_path, output):
         assert_same_rows(modes, [("Edema", 1, 1, level)])
 
 
+def test_a_later_batch_sees_only_the_memberships_of_its_own_images(
+    spark, tmp_path, output, monkeypatch
+):
+    listed = [("Edema", f"{number}.png") for number in range(500)]
+    listed += [("Mass", "7.png"), ("Mass", "7.png"), (None, "7.png"), ("Mass", None)]
+    members = spark.createDataFrame(listed, "cohort string, image_id string")
+    inbox, batches, files = Inbox(spark, tmp_path, "png_files"), [], []
+
+    def deliver(name: str, level: int):
+        feed = inbox.deliver([{"path": f"images/images/{name}", "content": png_file([[level]])}])
+        return archive_streams.cohort_mode_stream(feed, StreamRun(output), members)
+
+    @contextmanager
+    def counted(batch):
+        with cached(batch):
+            batches.append(batch.count())
+            yield batch
+
+    def watched(number, instalments):
+        files.extend(file for rows in instalments.values() for file in rows.inputFiles())
+        incremental.commit_together(number, instalments)
+
+    deliver("1.png", 50)
+    monkeypatch.setattr(archive_streams, "cached", counted)
+    monkeypatch.setattr(archive_streams, "commit_together", watched)
+    expected = [("Edema", 2, 2, 50), ("Mass", 1, 1, 60), (None, 1, 1, 60)]
+    assert_same_rows(deliver("7.png", 60), expected)
+    assert batches == [1 + 3] and not files
+
+
 def test_tables_are_not_continued_from_another_restart_folder(spark, tmp_path, output):
     feed = Inbox(spark, tmp_path, "predictions").deliver([(1, "a.png", 1, 0.5, moment())])
     runs.confusion_stream(feed, StreamRun(output))
