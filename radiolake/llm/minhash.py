@@ -28,10 +28,13 @@ from radiolake.llm.expressions import record, utf8
 from radiolake.llm.graphs import connected_components, join_salted, with_group_min, with_group_sums
 from radiolake.llm.kernels.shingles import COLLECTION_BITS, shingle_sets, sketch, spanning_links
 from radiolake.operators.arrow import map_groups
+from radiolake.session import task_count
 from radiolake.sources.tables import materialize
 
 # What a set weighs in a tile beside its shingles, which bounds the number of very short ones.
 _SET_OVERHEAD = 256
+# A lane is never cut lighter than this part of the side that it faces, which is copied for it.
+_FINEST_CUT = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,7 @@ class Matching:
 
     There are ``collections`` of ``minhashes`` each. By default 72 minhashes make 276 tables, which
     overlook a pair at the very threshold less than once in a million. A task compares sets of
-    about ``tile_shingles`` shingles in all with as many others.
+    up to about ``tile_shingles`` shingles in all with as many others.
     """
 
     shingle_words: int = 5
@@ -201,7 +204,8 @@ def _meetings(parties: DataFrame) -> DataFrame:
 def _compare(seats: DataFrame, suspects: DataFrame, matching: Matching) -> DataFrame:
     """Links from each ``node`` that ``visits`` a ``host`` to the similar nodes that are at home.
 
-    Both sides are cut into lanes by ``weight``, and each pair of lanes is one task's tile.
+    Both sides are cut into lanes by ``weight``, and each pair of lanes is one task's tile. A side
+    with more than a task's even share of all seats is cut even if it would fit one tile.
     """
     visits, weight = F.col("visits"), F.col("weight")
     loads = with_group_sums(
@@ -210,18 +214,20 @@ def _compare(seats: DataFrame, suspects: DataFrame, matching: Matching) -> DataF
         visiting=F.when(visits, weight),
         at_home=F.when(~visits, weight),
     )
+    loads = materialize(loads, "seats")
+    share = loads.agg(F.zeroifnull(F.sum(weight))).first()[0] / task_count(seats.sparkSession)
 
-    def lanes(load: str, is_own_side: Column) -> Column:
-        count = F.ceil(F.col(load) / matching.tile_shingles)
+    def lanes(load: str, facing: str, is_own_side: Column) -> Column:
+        wanted = F.greatest(F.lit(share), F.col(facing) * _FINEST_CUT)
+        count = F.ceil(F.col(load) / F.least(wanted, F.lit(matching.tile_shingles)))
         own = F.array(F.pmod(F.xxhash64("node"), count))
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), count - 1)))
 
-    loads = materialize(loads, "seats")
     texts = probably_listed(suspects.select("node", utf8("text").alias("text")), loads, "node")
     tiles = (
         loads.join(texts, "node")
-        .withColumn("host_lane", lanes("at_home", ~visits))
-        .withColumn("guest_lane", lanes("visiting", visits))
+        .withColumn("host_lane", lanes("at_home", "visiting", ~visits))
+        .withColumn("guest_lane", lanes("visiting", "at_home", visits))
     )
     tile = ["host", "host_lane", "guest_lane"]
     in_tile, returns = partial(_tile_links, matching), "node bigint, partner bigint"

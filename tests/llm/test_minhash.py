@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from radiolake.llm import graphs, minhash, queries
 from radiolake.llm.kernels import shingles
 from radiolake.llm.minhash import Matching
+from radiolake.operators.arrow import map_groups
 from radiolake.sources.tables import materialize
 from tests.llm import corpora, slow
 from tests.support.compare import assert_same_rows, rows_of
@@ -101,6 +102,19 @@ def test_a_large_group_and_a_common_passage_cost_one_comparison_a_text(make_docs
     assert [seats.count() for seats in stored["seats"]] == [401, 0]
 
 
+def test_a_dominant_group_is_spread_although_it_would_fit_one_tile(make_docs, monkeypatch):
+    original, tiles = corpora.prose(random.Random(7), 60), []
+
+    def counted(rows, tile, *arguments):
+        tiles.extend(row["count"] for row in rows.groupBy(*tile).count().collect())
+        return map_groups(rows, tile, *arguments)
+
+    monkeypatch.setattr(minhash, "map_groups", counted)
+    groups = minhash.near_duplicate_groups(make_docs([f"{original} {at}" for at in range(800)]))
+    assert_same_rows(groups.groupBy("component_id").count(), [(0, 800)])
+    assert max(tiles) < 200 and sum(tiles) < 900
+
+
 def test_pairs_share_a_bucket_as_often_as_the_settings_predict():
     assert Matching().miss_rate(0.8) < 1e-6
     matching, draws = Matching(collections=6), np.random.default_rng(0)
