@@ -77,20 +77,22 @@ def scan_secrets(
     rules: Sequence[Rule] = RULES,
     min_length: int = 16,
     min_log_ratio: float = 0.5,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, structs of ``kind``, ``start`` and ``end``, and the ``redacted`` text.
 
     Each rule gives its leftmost non-overlapping matches, less those too short. The models add the
     kind ``random``: runs of ``min_length`` or more characters of ``ALPHABET`` whose log-likelihood
     ratio per character exceeds ``min_log_ratio``, unless a rule's span covers them. Offsets count
-    code points and exclude the end; spans are ordered by start, then by rule. In ``redacted`` each
-    character of a secret is an asterisk.
+    code points and exclude the end; spans are ordered by start, then by rule. A rule's span is its
+    secret alone, or with ``whole_matches`` all that it matched, such as an assignment from its name
+    on. In ``redacted`` each character of a span is an asterisk.
 
     Every row is scanned alone and whole. Null and empty texts have no secrets and stay as they are.
     An empty table gives no rows, and columns named like the results are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    by_rule = [_rule_spans(text, rule, rank) for rank, rule in enumerate(rules)]
+    by_rule = [_rule_spans(text, rule, rank, whole_matches) for rank, rule in enumerate(rules)]
     tokens = match_spans(text, F.lit(f"{_IN_ALPHABET}{{{max(min_length, 2)},}}"))
     random = F.filter(tokens, lambda token: log_ratio(token["match"], models) > min_log_ratio)
     by_model = F.transform(random, lambda at: _ranked(at["start"], len(rules), at["end"], RANDOM))
@@ -192,13 +194,16 @@ def _ranked(start: Column, rank: int, end: Column, kind: str) -> Column:
     return record(start=start, rank=F.lit(rank), end=end, kind=F.lit(kind))
 
 
-def _rule_spans(text: Column, rule: Rule, rank: int) -> Column:
-    def secret(match: Column) -> Column:
-        length = F.length(F.regexp_extract(match["match"], rule.pattern, rule.group))
-        return _ranked(match["end"] - length, rank, match["end"], rule.kind)
+def _rule_spans(text: Column, rule: Rule, rank: int, whole_matches: bool) -> Column:
+    def secret_length(match: Column) -> Column:
+        return F.length(F.regexp_extract(match["match"], rule.pattern, rule.group))
 
-    spans = F.transform(match_spans(text, F.lit(rule.pattern)), secret)
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)
+    def span(match: Column) -> Column:
+        start = match["start"] if whole_matches else match["end"] - secret_length(match)
+        return _ranked(start, rank, match["end"], rule.kind)
+
+    matches = match_spans(text, F.lit(rule.pattern))
+    return F.transform(F.filter(matches, lambda at: secret_length(at) >= rule.min_length), span)
 
 
 def _earlier_reach(spans: Column) -> Column:

@@ -56,7 +56,7 @@ def removed_lines(texts: list[str | None], edits: int) -> list[list[int]]:
     return removed
 
 
-def secrets(text: str | None) -> list[tuple[str, int, int]]:
+def secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     names = "(password|passwd|secret|token|api_?key)"
     assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
@@ -65,7 +65,7 @@ def secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
