@@ -1,7 +1,7 @@
 """A network's weights and its optimiser's state as a table, with a row per block of parameters.
 
-Tasks receive the blocks through the same shuffle as their examples, and return them changed. A
-second shuffle brings all versions of a block to one task, which averages them one at a time. So
+Each task reads the stored blocks beside its stored shard of examples, and returns them changed.
+The only shuffle brings all versions of a block to one task, which averages them one at a time. So
 the averaging is spread over the cluster, its memory doesn't depend on the number of workers, and
 no weights have to pass through the application.
 
@@ -11,7 +11,7 @@ The mean of many workers is steadier than that of a few, but no further ahead. W
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -93,14 +93,16 @@ def map_shards(
     function: ShardFunction,
     returns: str,
     with_moments: bool = False,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Run ``function(shard, layers, moments, batches)`` in one task per ``shard`` that has rows.
 
-    Shards are numbered from 0, and their rows arrive in ``order``.
+    Shards are numbered from 0, and their rows arrive in ``order``. Nothing is shuffled, so ``rows``
+    should be stored partitioned by shard. ``prepare`` is a row-by-row stage that they pass first,
+    in the same task; it must let other columns and rows of nulls through.
     """
     blocks = parameters.blocks.select("block", "steps", "weights", *["moments"] * with_moments)
-    copies = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    outline, columns = parameters.outline, rows.columns
+    outline, block_columns = parameters.outline, blocks.columns
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = []
@@ -110,12 +112,16 @@ def map_shards(
             if leading < len(batch):
                 state = _assemble(outline, pa.Table.from_batches(received))
                 received.clear()
-                own = (part.select(columns) for part in chain([batch[leading:]], batches))
-                yield from function(batch["shard"][0].as_py(), *state, own)
-
-    dealt = copies.unionByName(rows, allowMissingColumns=True).repartitionById(shards, "shard")
+                rest = chain([batch[leading:]], batches)
+                own = (part.drop_columns(block_columns) for part in rest)
+                yield from function(batch["shard"][leading].as_py(), *state, own)
+
+    both, shard = blocks.unionByName(rows, allowMissingColumns=True), F.col("shard")
+    tasks = (both.where(F.isnull(shard) | (shard == n)).coalesce(1) for n in range(shards))
+    # Spark merges a union of nothing but single partitions into one; this empty scan prevents that.
+    dealt = reduce(lambda left, right: left.union(right), tasks, both.where(shard < 0))
     blocks_first = dealt.sortWithinPartitions(F.asc_nulls_last("block"), *order)
-    return blocks_first.mapInArrow(in_task, returns)
+    return (prepare(blocks_first) if prepare else blocks_first).mapInArrow(in_task, returns)
 
 
 def average(updates: DataFrame, outline: Sequence[Layer], folder: Location) -> Parameters:

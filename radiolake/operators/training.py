@@ -9,7 +9,8 @@ another size all arrive at the same model, up to rounding.
 
 Weights and moments stay on the cluster, as a stored table of ``parameters`` that each round
 replaces. The application sees a few metrics per round, and the weights only for a checkpoint.
-While the workers train, the rest of the cluster prepares the examples of the next epoch.
+While the workers train, the rest of the cluster deals the examples of the next epoch. Those are
+stored by round and shard, and the validation examples once by shard, for the workers to read.
 """
 
 import logging
@@ -18,7 +19,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, partial
 from itertools import batched, chain
 from typing import NamedTuple
 
@@ -105,6 +106,9 @@ class Examples(NamedTuple):
 
     ``for_epoch`` gives the ``size`` rows of ``training`` as augmented for one epoch. ``identity``
     changes with the members, labels or content of either set.
+
+    With ``in_worker``, the rows of ``for_epoch`` may hold something smaller than their features.
+    They are dealt like that, and ``in_worker(epoch, rows)`` adds the features where they are used.
     """
 
     training: DataFrame
@@ -113,6 +117,7 @@ class Examples(NamedTuple):
     shape: tuple[int, ...]
     size: int
     identity: str
+    in_worker: Callable[[int, DataFrame], DataFrame] | None = None
 
 
 def fit_classifier(
@@ -123,8 +128,6 @@ def fit_classifier(
     The ``examples`` hold the frozen layers' output. A run that finds its own checkpoints in
     ``folder`` resumes from the latest. Returns the best checkpoint as reloaded, and its metrics.
     """
-    if not examples.size or examples.validation.isEmpty():
-        raise ValueError("training needs at least one training and one validation image")
     # The budget is no part of a run's identity, so a finished run can be given more epochs.
     recipe = replace(settings, epochs=0, patience=0, hidden_units=tuple(settings.hidden_units))
     identity = f"{examples.identity} {examples.shape} {digest(base.layers, base.graph)} {recipe}"
@@ -136,6 +139,10 @@ def fit_classifier(
         _trainer(examples, settings, scratch) as train,
         concurrent_jobs(folder.spark) as start,
     ):
+        workers = settings.workers_for(examples.size)
+        held_out = _store_by_shard(examples.validation, workers, scratch / "validation")
+        if not examples.size or held_out.isEmpty():
+            raise ValueError("training needs at least one training and one validation image")
         if resumed := journal.latest_checkpoint():
             model, best, blocks = resumed
             state = Parameters(parameters.outline_of(model.layers[len(frozen) :]), blocks)
@@ -148,13 +155,13 @@ def fit_classifier(
             state = parameters.store_untrained(layers, scratch / "untrained")
             best = Epoch(0, math.nan, math.nan, math.inf, math.nan)
 
-        epoch, upcoming, workers = best.epoch, None, settings.workers_for(examples.size)
+        epoch, upcoming = best.epoch, None
         while epoch < (last := settings.last_epoch(best.epoch)):
             epoch += 1
             state, *fit = upcoming.result() if upcoming else train(state, epoch, last)
             # An epoch that is sure to be needed trains while this one is validated and saved.
             upcoming = start(train, state, epoch + 1, last) if epoch < last else None
-            metrics = Epoch(epoch, *fit, *_validate(examples, state, workers))
+            metrics = Epoch(epoch, *fit, *_validate(held_out, examples.shape, state, workers))
             if metrics.val_loss < best.val_loss:
                 model = replace(base, layers=[*frozen, *parameters.fetch_layers(state)])
                 journal.save_checkpoint(Checkpoint(model, metrics, state.blocks))
@@ -170,17 +177,19 @@ def fit_classifier(
 def deal_rounds(
     examples: DataFrame, size: int, epoch: int, settings: TrainingSettings, folder: Location
 ) -> list[DataFrame]:
-    """An epoch's ``size`` examples with their ``draw``, stored by round in the new ``folder``."""
+    """An epoch's ``size`` examples and their ``draw``, by round and shard in a new ``folder``."""
     workers = settings.workers_for(size)
     rounds = math.ceil(size / (workers * settings.steps_per_round * settings.batch_size))
-    draw = seeded_hash(settings.seed, f"shards:{epoch}", "image_id").alias("draw")
-    drawn = examples.select("image_id", "label", "features", draw)
+    draw = seeded_hash(settings.seed, f"shards:{epoch}", "image_id")
+    if "features" in examples.columns:
+        examples = examples.select("image_id", "label", "features")
+    drawn = examples.withColumns({"draw": draw, "shard": F.pmod(draw, workers).cast("int")})
     if rounds == 1:
-        write_parquet(drawn, folder)
+        write_parquet(drawn, folder, ["shard"])
         return [read_parquet(folder, drawn.schema)]
     turn = seeded_hash(settings.seed, f"rounds:{epoch}", "image_id")
     dealt = drawn.withColumn("round", F.pmod(turn, rounds))
-    write_parquet(dealt.repartition("round", F.pmod("draw", workers)), folder, ["round"])
+    write_parquet(dealt.repartition("round", "shard"), folder, ["round", "shard"])
     names = (name for name in folder.names() if name.startswith("round="))
     return [read_parquet(folder / name, drawn.schema) for name in names]
 
@@ -193,10 +202,12 @@ def train_epoch(
     epoch: int,
     settings: TrainingSettings,
     folder: Location,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[Parameters, float, float]:
     """One pass over the result of ``deal_rounds``: the state after it, mean loss and accuracy.
 
     That state is stored in the new ``folder``. Nothing else that the pass writes outlasts it.
+    If the rows were dealt without features, ``prepare`` adds them in the workers' tasks.
     """
     totals, workers = np.zeros(len(parameters.TOTALS)), settings.workers_for(size)
     with ExitStack() as interim:
@@ -206,7 +217,8 @@ def train_epoch(
                 target = folder
                 if number < len(rounds):
                     target = interim.enter_context(scratch_folder(folder.spark, "state"))
-                updates = _fit_shards(rows, shape, state, [epoch, number], workers, settings)
+                when = [epoch, number]
+                updates = _fit_shards(rows, shape, state, when, workers, settings, prepare)
                 state = parameters.advance(state, updates, settings.momentum_for(workers), target)
             totals += state.blocks.select(*parameters.TOTALS).first()
     seen, loss, correct = totals.tolist()
@@ -241,7 +253,8 @@ def _trainer(
                 rounds, target = dealt.result(), states / f"epoch-{epoch}"
                 if epoch < last:
                     dealing(epoch + 1)
-                return train_epoch(rounds, shape, size, state, epoch, settings, target)
+                prepare = examples.in_worker and partial(examples.in_worker, epoch)
+                return train_epoch(rounds, shape, size, state, epoch, settings, target, prepare)
 
         yield train
 
@@ -253,6 +266,7 @@ def _fit_shards(
     when: list[int],
     workers: int,
     settings: TrainingSettings,
+    prepare: Callable[[DataFrame], DataFrame] | None,
 ) -> DataFrame:
     """Every worker's version of every block, after its steps on one shard of the rows."""
 
@@ -270,9 +284,10 @@ def _fit_shards(
         totals = dict(zip(parameters.TOTALS, map(float, seen)))
         return parameters.as_blocks(learned, steps, **totals, shard=np.int32(shard))
 
-    sharded = rows.withColumn("shard", F.pmod("draw", workers).cast("int"))
     order, returns = ["draw", "image_id"], parameters.UPDATE_SCHEMA
-    return parameters.map_shards(sharded, workers, order, state, fit, returns, with_moments=True)
+    return parameters.map_shards(
+        rows, workers, order, state, fit, returns, with_moments=True, prepare=prepare
+    )
 
 
 def _with_new_head(
@@ -306,9 +321,17 @@ def _with_new_head(
     return layers
 
 
-def _validate(examples: Examples, state: Parameters, workers: int) -> tuple[float, float]:
+def _store_by_shard(examples: DataFrame, workers: int, folder: Location) -> DataFrame:
+    shard = F.pmod(F.xxhash64("image_id"), workers).cast("int").alias("shard")
+    rows = examples.select("image_id", F.col("label").cast("int"), "features", shard)
+    write_parquet(rows, folder, ["shard"])
+    return read_parquet(folder, rows.schema)
+
+
+def _validate(
+    rows: DataFrame, shape: tuple[int, ...], state: Parameters, workers: int
+) -> tuple[float, float]:
     """The loss and accuracy on all validation examples; NaN if any score isn't a number."""
-    shape = examples.shape
 
     def score(
         shard: int, layers: list[Layer], moments: None, batches: Iterator[pa.RecordBatch]
@@ -317,8 +340,6 @@ def _validate(examples: Examples, state: Parameters, workers: int) -> tuple[floa
             inputs = as_matrix(batch["features"]).reshape(-1, *shape).astype(np.float64)
             yield pa.record_batch({"label": batch["label"], "score": forward(layers, inputs)[:, 0]})
 
-    shard = F.pmod(F.xxhash64("image_id"), workers).cast("int").alias("shard")
-    rows = examples.validation.select("image_id", F.col("label").cast("int"), "features", shard)
     scores = parameters.map_shards(rows, workers, ["image_id"], state, score, _SCORE_SCHEMA)
     (result,) = loss_and_accuracy(scores).collect()
     return (math.nan, math.nan) if result.skipped else (result.loss, result.accuracy)

@@ -6,6 +6,7 @@ their content or the settings have changed. The backbone is that of the archive'
 the model in ``model_dir``. Other keywords are ``TrainingSettings``.
 """
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from radiolake.functions.metrics import apply_threshold
 from radiolake.operators import curves, sampling, transforms
+from radiolake.operators.arrow import PIXEL_COLUMNS
 from radiolake.operators.ordering import first_per_key
 from radiolake.operators.sampling import TRAIN, UNUSED, VALIDATION
 from radiolake.operators.scoring import SharedLayers, extract_features, feature_score, score_images
@@ -38,6 +40,9 @@ from radiolake.sources.tables import (
 
 # What decides whether two runs learn from the same images; ``file_hash`` stands for the content.
 _IMAGE_IDENTITY = ("image_id", "label", "split", "file_hash")
+# The training workers take over the frozen layers only if the cluster has no more cores than this
+# for each of them; a larger one would stand mostly idle.
+MAX_CORES_PER_WORKER = 2
 
 
 def fit_dense_head(
@@ -123,11 +128,12 @@ def _train_on_images(
     training, validation = (
         spread(images.where(F.col("split") == name)) for name in (TRAIN, VALIDATION)
     )
+    pixels = training.select("image_id", "label", *PIXEL_COLUMNS)
 
-    def augmented(epoch: int) -> DataFrame:
+    def augmented(epoch: int, rows: DataFrame = pixels) -> DataFrame:
         draws = transforms.augmentation_draws(epoch, settings.seed)
         prepare = transforms.chain(transforms.single_precision(), transforms.training_input(draws))
-        return extract_features(training, frozen, prepare)
+        return extract_features(rows, frozen, prepare)
 
     plain, held_out = (
         extract_features(rows, frozen, transforms.validation_levels())
@@ -135,7 +141,9 @@ def _train_on_images(
     )
     size = images.where(F.col("split") == TRAIN).count()
     examples = Examples(plain, augmented, held_out, shape, size, checksum(images, *_IMAGE_IDENTITY))
-    with cached(training), cached(held_out):
+    with cached(training):
+        if _pixels_are_cheaper(pixels, shape, settings.workers_for(size)):
+            examples = examples._replace(for_epoch=lambda epoch: pixels, in_worker=augmented)
         model, best = fit_classifier(base, unfrozen, examples, output, settings)
     save_model(model, output / "model")
 
@@ -155,6 +163,14 @@ def _train_on_images(
     return scores
 
 
+def _pixels_are_cheaper(images: DataFrame, shape: tuple[int, ...], workers: int) -> bool:
+    """Whether to deal the workers the images instead of their features. The model is the same."""
+    if images.sparkSession.sparkContext.defaultParallelism > MAX_CORES_PER_WORKER * workers:
+        return False
+    feature_bytes = math.prod(shape) * np.dtype(np.float32).itemsize
+    return bool(images.agg(F.avg(F.octet_length("data")) < feature_bytes).first()[0])
+
+
 def _decoded_sets(archive: Archive, output: Location, seed: int) -> DataFrame:
     """The readable images of both balanced sets, grey and shrunk to the model's size.
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
+from pyspark import TaskContext
 
 from radiolake.kernels import descent
 from radiolake.kernels.network import Layer, forward
@@ -110,6 +111,24 @@ def test_block_size_and_partitioning_do_not_change_an_epoch(spark, output, monke
     assert shared_folder(spark).names() == folders
 
 
+def test_each_shard_meets_the_weights_in_its_own_task_without_a_shuffle(spark, output, capsys):
+    rows = materialize(spark.range(40).selectExpr("id", "int(id % 4) shard"), "rows", ["shard"])
+    state = parameters.store_untrained(small_network(), output)
+
+    def describe(shard, layers, moments, batches):
+        ids = [value for batch in batches for value in batch["id"].to_pylist()]
+        task, weights = TaskContext.get().partitionId(), descent.to_vector(layers).tobytes()
+        yield pa.record_batch({"shard": [shard], "ids": [ids], "w": [weights], "task": [task]})
+
+    returns = "shard long, ids array<long>, w binary, task long"
+    described = parameters.map_shards(rows, 5, ["id"], state, describe, returns)
+    described.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    found, weights = sorted(described.collect()), descent.to_vector(small_network()).tobytes()
+    assert [row[:3] for row in found] == [(n, list(range(n, 40, 4)), weights) for n in range(4)]
+    assert len({row.task for row in found}) == 4
+
+
 def test_blocks_are_averaged_by_the_examples_behind_them(spark, output, monkeypatch):
     monkeypatch.setattr(parameters, "BLOCK_PARAMETERS", 9)
     size, seen = len(descent.to_vector(small_network())), [5.0, 1.0, 4.0]
@@ -325,6 +344,26 @@ def test_the_saved_model_gives_the_scores_and_can_screen(spark, awkward_archive,
         assert row["verdict"] == ("positive" if score > 0.35 else "negative")
 
 
+def test_small_images_are_dealt_in_place_of_their_features(spark, awkward_archive, monkeypatch):
+    deal_rounds, dealt = training.deal_rounds, []
+
+    def deal(*arguments):
+        rounds = deal_rounds(*arguments)
+        dealt.append((len(rounds) > 1, {"data", "features"} & set(rounds[0].columns)))
+        return rounds
+
+    def scores(cores_per_worker: int) -> dict:
+        monkeypatch.setattr(networks, "MAX_CORES_PER_WORKER", cores_per_worker)
+        settings = SMALL | {"epochs": 2, "workers": 2, "batch_size": 4, "steps_per_round": 4}
+        scored = networks.finetune_last_convolution(spark, awkward_archive, **settings)
+        return dict(scored.select("image_id", "score").collect())
+
+    monkeypatch.setattr(training, "deal_rounds", deal)
+    monkeypatch.setattr(training, "MIN_STEPS_PER_WORKER", 1)
+    assert scores(spark.sparkContext.defaultParallelism) == pytest.approx(scores(0))
+    assert dealt == [(True, {"data"})] * 2 + [(True, {"features"})] * 2
+
+
 def test_training_stops_once_patience_runs_out(spark, awkward_archive, output):
     stuck = SMALL | {"learning_rate": 0.0, "epochs": 10, "patience": 2, "batch_size": 1_000}
     scored = networks.fit_dense_head(spark, awkward_archive, output.path, **stuck)
