@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from radiolake.kernels import residuals
 from radiolake.kernels.pixels import pack
 from radiolake.operators import transforms
 from radiolake.operators.arrow import PIXEL_SCHEMA
@@ -14,7 +15,7 @@ from radiolake.protocol import DEFAULT_SEED
 from radiolake.sources.archive import Archive
 from radiolake.sources.locations import output_folder
 from radiolake.sources.rasters import sound_rasters
-from radiolake.sources.tables import write_results
+from radiolake.sources.tables import RESIDUALS, write_results
 
 # The most that augmentation may distort an image, for checking that the anatomy stays in view.
 STRONGEST_WARP = {
@@ -85,15 +86,20 @@ def resize_nearest(
 def resize_bilinear(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write ``images`` at the model's size as screening resizes them; return a summary of each."""
+    """Write ``images`` at the model's size as screening resizes them; return a summary of each.
+
+    The samples are stored without loss as residuals, from which ``read_results`` restores them.
+    """
 
     def with_summary(pixels: np.ndarray) -> tuple:
         diagonal = pixels[:, :, 0].diagonal().astype(np.float32)
-        return *pack(pixels), pixels.mean(), pixels.min(), pixels.max(), diagonal
+        image = *pixels.shape, "float32", residuals.encode(pixels)
+        return *image, pixels.mean(), pixels.min(), pixels.max(), diagonal
 
+    coded = f"height int, width int, channels int, dtype string, {RESIDUALS} binary"
     summary = "mean double, min_value double, max_value double, diagonal array<float>"
     resized = chain(grey(), transforms.resize_bilinear()).measure(
-        _images(spark, archive_dir), with_summary, f"{PIXEL_SCHEMA}, {summary}"
+        _images(spark, archive_dir), with_summary, f"{coded}, {summary}"
     )
     stored = write_results(resized, output_folder(spark, output_dir, "resize_bilinear") / "images")
     return stored.select("image_id", "mean", "min_value", "max_value", "diagonal")

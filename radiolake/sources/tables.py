@@ -8,14 +8,18 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
+from radiolake.kernels import residuals
 from radiolake.session import concurrent_jobs
 from radiolake.sources.locations import Location, new_folder
 
 COMPLETE_MARK = "_SUCCESS"
+# Single-precision images may be stored in this column, as ``residuals``, in place of ``data``.
+RESIDUALS = "data_residuals"
 _VERSION = re.compile(r"version=(\d+)")
 
 # A row of pixels can take megabytes. Small row groups keep a reader's column batch in memory,
@@ -80,10 +84,11 @@ def newest_version(table: Location) -> Location | None:
 
 
 def read_results(table: Location) -> DataFrame:
-    """The newest complete version of a table."""
+    """The newest complete version of a table, with any ``RESIDUALS`` decoded into ``data``."""
     if (folder := newest_version(table)) is None:
         raise FileNotFoundError(f"{table.path} has no complete version")
-    return table.spark.read.parquet(folder.path)
+    rows = table.spark.read.parquet(folder.path)
+    return _with_samples(rows) if RESIDUALS in rows.columns else rows
 
 
 def checksum(rows: DataFrame, *columns: str) -> str:
@@ -124,5 +129,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _with_samples(images: DataFrame) -> DataFrame:
+    @F.arrow_udf("binary")
+    def samples(height: pa.Array, width: pa.Array, channels: pa.Array, coded: pa.Array) -> pa.Array:
+        rows = ([value.as_py() for value in row] for row in zip(height, width, channels, coded))
+        plain = [None if None in row else residuals.decode(*row).tobytes() for row in rows]
+        return pa.array(plain, pa.binary())
+
+    decoded = images.withColumn(RESIDUALS, samples("height", "width", "channels", RESIDUALS))
+    return decoded.withColumnRenamed(RESIDUALS, "data")
+
+
 def _version_numbers(table: Location) -> list[int]:
     return sorted(int(match[1]) for name in table.names() if (match := _VERSION.fullmatch(name)))
