@@ -364,6 +364,24 @@ def test_small_images_are_dealt_in_place_of_their_features(spark, awkward_archiv
     assert dealt == [(True, {"data"})] * 2 + [(True, {"features"})] * 2
 
 
+def test_a_frozen_backbone_trains_and_validates_on_stored_shards(
+    spark, awkward_archive, monkeypatch, capsys
+):
+    map_shards, sources = parameters.map_shards, []
+
+    def explained(rows, *arguments, **options):
+        sources.append(frozenset(rows.inputFiles()))
+        result = map_shards(rows, *arguments, **options)
+        result.explain()
+        return result
+
+    monkeypatch.setattr(parameters, "map_shards", explained)
+    networks.train_pneumonia_classifier(spark, awkward_archive, **SMALL | {"epochs": 2})
+    assert "Exchange" not in capsys.readouterr().out
+    # Each epoch has its own examples, and both are validated on the same files.
+    assert len(sources) == 4 and len(set(sources)) == 3
+
+
 def test_training_stops_once_patience_runs_out(spark, awkward_archive, output):
     stuck = SMALL | {"learning_rate": 0.0, "epochs": 10, "patience": 2, "batch_size": 1_000}
     scored = networks.fit_dense_head(spark, awkward_archive, output.path, **stuck)
