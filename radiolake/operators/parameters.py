@@ -3,7 +3,7 @@
 Each task reads the stored blocks beside its stored shard of examples, and returns them changed.
 The only shuffle brings all versions of a block to one task, which averages them one at a time. So
 the averaging is spread over the cluster, its memory doesn't depend on the number of workers, and
-no weights have to pass through the application.
+no weights have to pass through the application. The versions travel compressed, without loss.
 
 The mean of many workers is steadier than that of a few, but no further ahead. With block momentum
 (Chen and Huo, 2016) the averaging task therefore steps past it, along the line from the last mean.
@@ -38,6 +38,8 @@ _AVERAGE_SCHEMA = (
 UPDATE_SCHEMA = f"{_AVERAGE_SCHEMA}, shard int"
 
 _REAL = np.dtype("<f4")
+# Compressed values start with their plain size, in this many bytes.
+_SIZE_BYTES = 4
 # Under momentum, the column with the workers' plain mean, which the weights have stepped past.
 _MEAN = "mean"
 
@@ -68,7 +70,8 @@ def store_untrained(layers: Sequence[Layer], folder: Location) -> Parameters:
     vector = to_vector(layers)
     if vector.nbytes > MAX_MODEL_BYTES:
         raise ValueError(f"weights of {vector.nbytes} bytes are too large to give to every worker")
-    rows = pa.Table.from_batches(as_blocks(np.pad(vector[None], [(0, 2), (0, 0)]), 0))
+    blocks = enumerate(_split(np.pad(vector[None], [(0, 2), (0, 0)])))
+    rows = pa.Table.from_batches(_block_row(number, 0, own[0], own[1:]) for number, own in blocks)
     return _store(outline_of(layers), folder.spark.createDataFrame(rows), folder)
 
 
@@ -79,10 +82,9 @@ def fetch_layers(parameters: Parameters) -> list[Layer]:
 
 
 def as_blocks(state: np.ndarray, steps: float, **others) -> Iterator[pa.RecordBatch]:
-    """The rows for a vector of weights stacked on its two moments, with ``others`` in each."""
-    for number, start in enumerate(range(0, state.shape[1], BLOCK_PARAMETERS)):
-        own = state[:, start : start + BLOCK_PARAMETERS]
-        yield _block_row(number, steps, own[0], own[1:], **others)
+    """The compressed updates for weights stacked on their two moments, with ``others`` in each."""
+    for number, own in enumerate(_split(state)):
+        yield _row(number, steps, _compress(own[0]), _compress(own[1:]), **others)
 
 
 def map_shards(
@@ -189,18 +191,39 @@ def _mean_of(updates: Iterator[tuple]) -> tuple[float, np.ndarray, np.ndarray, d
     for _, steps, weights, moments, *seen, _ in updates:
         totals += [value.as_py() for value in seen]
         share = seen[0].as_py() / float(totals[0])
-        values = steps.as_py(), _values(weights), _values(moments)
+        values = steps.as_py(), _decompress(weights), _decompress(moments)
         means = [mean + (value - mean) * share for mean, value in zip(means, values)]
     return *means, dict(zip(TOTALS, totals))
 
 
+def _split(state: np.ndarray) -> list[np.ndarray]:
+    return np.hsplit(state, range(BLOCK_PARAMETERS, state.shape[1], BLOCK_PARAMETERS))
+
+
 def _block_row(
     number: int, steps: float, weights: np.ndarray, moments: np.ndarray, **others
 ) -> pa.RecordBatch:
     weights, moments = (part.astype(_REAL, copy=False).tobytes() for part in (weights, moments))
+    return _row(number, steps, weights, moments, **others)
+
+
+def _row(number: int, steps: float, weights: bytes, moments: bytes, **others) -> pa.RecordBatch:
     row = {"block": np.int32(number), "steps": float(steps), "weights": weights, "moments": moments}
     return pa.record_batch({name: [value] for name, value in (row | others).items()})
 
 
 def _values(block: pa.BinaryScalar) -> np.ndarray:
     return np.frombuffer(block.as_buffer(), _REAL)
+
+
+def _compress(values: np.ndarray) -> bytes:
+    """All first bytes of the values, then all second and so on, so that the exponents shrink."""
+    planes = np.ascontiguousarray(values, _REAL).view(np.uint8).reshape(-1, _REAL.itemsize).T
+    return planes.size.to_bytes(_SIZE_BYTES) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _decompress(update: pa.BinaryScalar) -> np.ndarray:
+    content = update.as_buffer()
+    planes = pa.decompress(content[_SIZE_BYTES:], int.from_bytes(content[:_SIZE_BYTES]), "zstd")
+    by_place = np.frombuffer(planes, np.uint8).reshape(_REAL.itemsize, -1)
+    return np.stack(by_place, axis=1).view(_REAL).ravel()

@@ -49,6 +49,8 @@ LINEAR_RATE_WORKERS = 32
 # Beyond this many workers the default block momentum rises from 0 towards its limit.
 PLAIN_AVERAGE_WORKERS = 8
 MAX_BLOCK_MOMENTUM = 0.9
+# Each task writes its own file of every shard, unless those would hold fewer examples than this.
+MIN_EXAMPLES_PER_FILE = 64
 
 _SCORE_SCHEMA = "label int, score double"
 
@@ -189,7 +191,9 @@ def deal_rounds(
         return [read_parquet(folder, drawn.schema)]
     turn = seeded_hash(settings.seed, f"rounds:{epoch}", "image_id")
     dealt = drawn.withColumn("round", F.pmod(turn, rounds))
-    write_parquet(dealt.repartition("round", "shard"), folder, ["round", "shard"])
+    if size < MIN_EXAMPLES_PER_FILE * examples.rdd.getNumPartitions() * rounds * workers:
+        dealt = dealt.repartition("round", "shard")
+    write_parquet(dealt, folder, ["round", "shard"])
     names = (name for name in folder.names() if name.startswith("round="))
     return [read_parquet(folder / name, drawn.schema) for name in names]
 

@@ -151,6 +151,42 @@ def test_blocks_are_averaged_by_the_examples_behind_them(spark, output, monkeypa
     assert len(mean.blocks.inputFiles()) == 8
 
 
+def test_updates_travel_compressed_and_arrive_bit_for_bit(spark, output):
+    state = np.random.default_rng(5).normal(0, 0.03, (3, 200_000)).astype(np.float32)
+    limits = np.finfo(np.float32)
+    state[:, :4] = 0, limits.smallest_subnormal, limits.min, np.inf
+    seen = {"examples": 1.0, "loss": 0.5, "correct": 1.0, "shard": np.int32(0)}
+    updates = pa.Table.from_batches(parameters.as_blocks(state, 1, **seen))
+    assert updates.nbytes < 0.87 * state.nbytes
+
+    outline = parameters.outline_of(small_network())
+    mean = parameters.average(spark.createDataFrame(updates), outline, output)
+    blocks = [row["weights"] + row["moments"] for row in rows_of(mean.blocks.orderBy("block"))]
+    stored = np.hstack([np.frombuffer(block, "<f4").reshape(3, -1) for block in blocks])
+    assert stored.tobytes() == state.tobytes()
+
+
+def test_rounds_are_shuffled_only_to_avoid_tiny_files(spark, output, monkeypatch, capsys):
+    write_parquet = training.write_parquet
+    settings = TrainingSettings(workers=2, steps_per_round=16)
+
+    def explained(rows, *arguments):
+        rows.explain()
+        write_parquet(rows, *arguments)
+
+    def deal(tasks: int) -> tuple[bool, list]:
+        ids = spark.range(0, 3_000, numPartitions=tasks)
+        rows = ids.selectExpr("string(id) image_id", "id % 2 label", "array(float(id)) features")
+        rounds = training.deal_rounds(rows, 3_000, 1, settings, output / str(tasks))
+        assert sum(len(own.inputFiles()) for own in rounds) <= 24
+        return "Exchange" in capsys.readouterr().out, [sorted(own.collect()) for own in rounds]
+
+    monkeypatch.setattr(training, "write_parquet", explained)
+    shuffled, (direct, gathered) = zip(deal(4), deal(40))
+    assert shuffled == (False, True)
+    assert direct == gathered and len(direct) == 3 and sum(map(len, direct)) == 3_000
+
+
 def test_block_momentum_matches_textbook_nesterov_steps(spark, output, monkeypatch):
     monkeypatch.setattr(parameters, "BLOCK_PARAMETERS", 50)
     state = parameters.store_untrained(small_network(), output / "0")
