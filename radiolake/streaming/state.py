Spend less pandas work per image in label_totals_stream

Symptom: label_totals_stream took 96.3 CPU s for 6,000 small CSV exports, 81.4 s of it in Python.
Evidence: The keyed state step held 89 of 104 task seconds. For every image, Spark converted four columns to pandas, and pandas inferred types and a header for the answer.
Fix: Exchange the plainest frames with that step: one text beside the key going in, one untyped block with a shared header coming out. The stored state keeps its format.
Effect: at 1 GB of input CPU 2566 -> 2027 s, shuffle 0.31 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10138 -> 7843 s, shuffle 1.57 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.74 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2431 -> 2175 s, shuffle 0.31 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import Literal
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ _JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _OFFER = pa.schema(dict.fromkeys(["group", "slot", "version", "entry"], pa.string()))
+_REVISION = pd.Index(["entry", "sign"])
 
 
 def revisions(
@@ -44,7 +46,10 @@ def revisions(
     parts = zip(_OFFER.names, (by, within, version, rows.columns))
     offers = rows.select(*(_as_json(columns).alias(name) for name, columns in parts))
     thinned = offers.mapInArrow(partial(_best_offers, pick), offers.schema)
-    revised = thinned.groupBy("group").applyInPandasWithState(
+    # Spark converts each column to pandas anew for every key, so an offer travels as one text.
+    # JSON escapes the line breaks within its values.
+    lines = thinned.select("group", F.concat_ws("\n", "slot", "version", "entry").alias("offer"))
+    revised = lines.groupBy("group").applyInPandasWithState(
         partial(_revise, pick),
         outputStructType="entry string, sign bigint",
         stateStructType="held string",
@@ -82,10 +87,12 @@ def _revise(
     before = json.loads(state.get[0]) if state.exists else {}
     after = dict(before)
     for part in parts:
-        for _, slot, *offer in part.to_numpy().tolist():
+        for _, text in part.to_numpy().tolist():
+            slot, *offer = text.split("\n")
             after[slot] = pick(after[slot], offer) if slot in after else offer
     if after != before:
         state.update((json.dumps(after),))
         signed = [(offer[1], -1) for slot, offer in before.items() if offer != after[slot]]
         signed += [(offer[1], int(offer != before.get(slot))) for slot, offer in after.items()]
-        yield pd.DataFrame(signed, columns=["entry", "sign"])
+        # With one given type and a shared header, pandas has nothing to infer or align per key.
+        yield pd.DataFrame(np.array(signed, object), columns=_REVISION, dtype=object)

@@ -1,6 +1,7 @@
 """Revisions from the state store: what they report, and that they touch only a batch's keys."""
 
 import math
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -60,3 +61,25 @@ def test_a_batch_looks_up_only_its_own_keys_however_many_are_stored(spark, revis
     assert len(found) == 200 and (store.numRowsTotal, store.numRowsUpdated) == (10_000, 100)
     assert store.customMetrics["rocksdbGetCount"] <= 300
     assert store.customMetrics["rocksdbTotalBytesReadThroughIterator"] < 10_000
+
+
+def test_the_keyed_step_gets_one_column_beside_its_key(spark, tmp_path, capsys):
+    feed = spark.readStream.schema("run int, epoch int, version int").parquet(str(tmp_path))
+    revisions(feed, ["run"], ["version"], within=["epoch"]).explain("formatted")
+    step = r"\) FlatMapGroupsInPandasWithState\nInput \[(\d+)\]"
+    assert re.findall(step, capsys.readouterr().out) == ["2"]
+
+
+def test_line_breaks_nulls_and_copies_may_stand_in_any_column(spark, revise):
+    def batch(*rows):
+        table = spark.createDataFrame(rows, "key string, slot string, version string, note string")
+        return revise(table, ["key"], ["version"], within=["slot"])[0]
+
+    # Made up for the test: texts that look like the boundary between an offer's parts.
+    texts = [None, "", "\n", "\\n", "a\r\nb", "}\n{", "\u2028"]
+    first = [(key, slot, "\n", slot) for key in texts for slot in texts]
+    assert_same_rows(batch(*first, *first), [(*row, 1) for row in first])
+    later = (None, "\n", "\n\n", None)
+    earlier = [(*row, -1 if row[1] == "\n" else 0) for row in first if row[0] is None]
+    assert_same_rows(batch(*first, later, later), [*earlier, (*later, 1)])
+    assert batch(*first, later) == []
