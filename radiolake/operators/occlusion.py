@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from radiolake.kernels.network import fit_to_grey
+from radiolake.kernels.tiles import forward_hidden
 from radiolake.operators.arrow import Images
 from radiolake.operators.scoring import Predictor, SharedLayers, predict_images, probabilities
 from radiolake.operators.transforms import Transform
@@ -26,7 +28,9 @@ def occlusion_maps(
         raise ValueError("tile_side must be at least 1")
     make_predictor = probabilities(network)
     scored = predict_images(
-        images, lambda: partial(_whole_and_hidden, make_predictor(), tile_side), {"score": prepare}
+        images,
+        lambda: partial(_whole_and_hidden, network, make_predictor(), tile_side),
+        {"score": prepare},
     )
     hidden = F.slice("score", 2, F.size("score"))
     top_tile = (F.array_position(hidden, F.array_min(hidden)) - 1).cast("int")
@@ -35,9 +39,22 @@ def occlusion_maps(
     )
 
 
-def _whole_and_hidden(predict: Predictor, side: int, images: np.ndarray) -> np.ndarray:
-    """A row of scores per image. Only one tile's variants exist at a time."""
+def _whole_and_hidden(
+    network: SharedLayers, predict: Predictor, side: int, images: np.ndarray
+) -> np.ndarray:
+    """A row of scores per image."""
     scores = [predict(images)]
+    if network.has_graph:
+        # How far a tile's effect reaches inside a graph is unknown, so all of it runs again.
+        scores += _predict_hidden(predict, images, side)
+    else:
+        scores += forward_hidden(*fit_to_grey(network.get(), images), side)
+    return np.column_stack([own.ravel() for own in scores])
+
+
+def _predict_hidden(predict: Predictor, images: np.ndarray, side: int) -> list[np.ndarray]:
+    """The scores with each tile hidden. Only one tile's variants exist at a time."""
+    scores = []
     for top in range(0, images.shape[1], side):
         for left in range(0, images.shape[2], side):
             tile = images[:, top : top + side, left : left + side]
@@ -45,4 +62,4 @@ def _whole_and_hidden(predict: Predictor, side: int, images: np.ndarray) -> np.n
             tile[...] = 0
             scores.append(predict(images))
             tile[...] = shown
-    return np.column_stack([own.ravel() for own in scores])
+    return scores

@@ -35,6 +35,7 @@ class SharedLayers:
                 f"weights of {size} bytes are too large to broadcast; "
                 "load them inside the tasks with predict_images"
             )
+        self.has_graph = bool(graph)
         self.lacks_output_unit = any(
             last.activation != "sigmoid" or np.size(last.bias) != 1 for last in layers[-1:]
         )

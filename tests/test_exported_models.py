@@ -8,6 +8,7 @@ from pyspark.errors import PythonException
 
 from radiolake import cli
 from radiolake.plans.inference.models import scoring_model
+from radiolake.plans.inference.monitoring import explain_screening_verdicts
 from radiolake.plans.inference.scoring import score_images
 from radiolake.plans.inference.screening import screen_dicom
 from radiolake.plans.training.networks import finetune_last_convolution, train_pneumonia_classifier
@@ -53,6 +54,16 @@ def test_a_graph_for_one_image_with_channels_first_screens(spark, awkward_archiv
     assert_same_rows(verdicts.select("path", "status", "score", "verdict"), expected, TOLERANCE)
 
 
+def test_a_graph_is_explained_like_its_layers(spark, awkward_archive, imported):
+    graph = exported(slow.network(awkward_archive))
+    model_dir = imported(graph, "--preparation", "standardize", "--threshold", "0.32")
+    by_graph, by_layers = (
+        explain_screening_verdicts(spark, awkward_archive, model_dir=folder, tile_side=60)
+        for folder in (model_dir, None)
+    )
+    assert_same_rows(by_graph.drop("top_tile"), rows_of(by_layers.drop("top_tile")), TOLERANCE)
+
+
 def test_a_head_trained_on_a_graph_is_saved_with_it(spark, awkward_archive, backbone, output):
     trained = train_pneumonia_classifier(
         spark, awkward_archive, output.path, backbone, hidden_units=(8,), epochs=2

@@ -2,13 +2,18 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from radiolake.operators import skew
+from radiolake.kernels import network
+from radiolake.operators import occlusion, skew, transforms
+from radiolake.operators.arrow import PIXEL_SCHEMA
 from radiolake.operators.drift import compare_with_baseline
+from radiolake.operators.scoring import SharedLayers
 from radiolake.plans.inference import monitoring
+from radiolake.plans.inference.models import screening_model
 from radiolake.sources.tables import read_results
 from tests.support import slow
 from tests.support.compare import assert_same_rows, keyed
@@ -49,6 +54,21 @@ def test_each_tile_is_hidden_alone(spark, awkward_archive, output):
     assert refused.keys() == slow.current_deliveries(awkward_archive).keys() - inputs.keys()
 
 
+def test_49_tiles_take_the_products_of_a_few_whole_images(spark, awkward_archive):
+    shared = SharedLayers(spark, screening_model(spark, awkward_archive).layers)
+    with patch.object(occlusion, "predict_images", wraps=occlusion.predict_images) as stage:
+        occlusion.occlusion_maps(spark.createDataFrame([], PIXEL_SCHEMA), shared, transforms.grey())
+    _, make_predictor, _ = stage.call_args.args
+
+    def products(predict) -> int:
+        with patch.object(network, "receptive_fields", wraps=network.receptive_fields) as fields:
+            predict(np.ones((2, 224, 224, 1)))
+        calls = (call.args for call in fields.call_args_list)
+        return sum(layer.weights.size * values[..., 0].size for layer, values in calls)
+
+    assert products(make_predictor()) < 15 * products(shared.grey_predictor())
+
+
 def test_weeks_are_compared_with_the_readable_studies(spark, archive, output, configure):
     configure("spark.sql.session.timeZone", "Pacific/Auckland")
     backbone = [layer for layer in slow.network(archive) if layer["section"] == "backbone"]
