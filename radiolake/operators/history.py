Shuffle each batch once by run in early_stop_stream

Symptom: early_stop_stream took 13.7 CPU s for 22,166 log rows, 7.0 s of it in the JVM.
Evidence: After the keyed state step, each batch was shuffled three times: for the stored entries, the latest entry per epoch and the windows per run.
Fix: Keep the batch's current entries partitioned by run, which serves all three. The windows of a very long run are still spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2028 -> 1651 s, shuffle 0.53 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.39 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7413 -> 5817 s, shuffle 2.95 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.26 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 2051 -> 1579 s, shuffle 0.53 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.39 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -58,7 +58,11 @@ def best_checkpoints(logs: DataFrame) -> DataFrame:
 def early_stop(logs: DataFrame, patience: int = PATIENCE) -> DataFrame:
     """Each run's stop after ``patience`` logged epochs without improving, and its best epoch."""
     slices = slice_large_groups(logs, RUN, "epoch")
-    epochs = accumulate(current_entries(logs), RUN, ["epoch"], slices, place=running_count())
+    entries = current_entries(logs)
+    if slices is not None:
+        # Logs that come partitioned by run would keep all slices of a long run in one task.
+        entries = entries.repartition(*RUN, "epoch")
+    epochs = accumulate(entries, RUN, ["epoch"], slices, place=running_count())
     epochs = accumulate(epochs, RUN, ["epoch"], slices, best=_best_so_far("place"))
     waited = F.col("place") - F.zeroifnull("best.place")
     runs = epochs.groupBy(*RUN).agg(

@@ -45,10 +45,10 @@ def early_stop_stream(logs: DataFrame, run: StreamRun, patience: int = PATIENCE)
     states = UpsertTable(run.output / "run_states", RUN, ["batch"], settings={"patience": patience})
 
     def apply_batch(touched: DataFrame, number: int) -> None:
-        with cached(touched):
-            current = touched.where(F.col("sign") >= 0)
+        # Every window and fold below is keyed by the run, so this one shuffle serves them all.
+        with cached(touched.where(F.col("sign") >= 0).repartition(*RUN)) as current:
             revised = early_stop(current, patience).withColumn("batch", F.lit(number).cast("long"))
-            commit_together(number, {entries: entering(touched), states: revised})
+            commit_together(number, {entries: entering(current), states: revised})
 
     losses = logs.select(*RUN, "epoch", "logged_at", "val_loss")
     run.consume(revisions(losses, RUN, ["logged_at"], within=["epoch"]), apply_batch)
